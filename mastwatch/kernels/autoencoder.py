@@ -14,7 +14,10 @@ class Autoencoder:
 
     Encoder and decoder are each a linear map plus a layer of `hidden` softsign units. Training starts
     from the best linear projection, with the hidden layers silent, and learns the curvature from there.
-    Errors beyond `error_limit` pull no harder than that, so outliers aren't learnt as normal.
+
+    Rare faults hold much of a KPI's variance, so a network that only minimised its error would learn to
+    reconstruct them, and miss them. This one damps its code beyond `typical` standard deviations and
+    takes no lesson from readings out there, as far as that costs at most `slack` in mean error.
     """
 
     bottleneck: int = 2
@@ -22,21 +25,24 @@ class Autoencoder:
     min_steps: int = 300
     batch_size: int = 256
     learning_rate: float = 0.005
-    error_limit: float = 3.0
+    typical: float = 2.5
+    slack: float = 0.12
     seed: int = 0
 
     name = "autoencoder"
 
     def fit(self, features: np.ndarray, mean: np.ndarray, std: np.ndarray, covariance: np.ndarray) -> np.ndarray:
-        """Train on all of `features`, at least once over. Keeps the linear start if training doesn't beat it."""
+        """Train on `features`, going through them at least once. Keeps the start if training overspends the slack."""
         # Single precision drops the last digits of the scaling, which depend on summation order.
         rows = _standardise(features, mean, std).astype(np.float32).astype(float)
         random = np.random.default_rng(self.seed)
-        start = self._linear_start(std, covariance, random)
+        variances, axes = _principal_axes(std, covariance, self.bottleneck)
+        start = self._start(variances, axes, random)
         steps = max(self.min_steps, math.ceil(len(rows) / self.batch_size))
         batches = np.resize(random.permutation(len(rows)), (steps, self.batch_size))
         trained = adam(start, lambda weights, step: self._gradient(weights, rows[batches[step]]), steps, self.learning_rate)
-        return min(start, trained, key=lambda weights: np.mean((self._reconstruct(weights, rows) - rows) ** 2))
+        allowed = np.mean((rows @ axes @ axes.T - rows) ** 2) + self.slack
+        return trained if np.mean((self._reconstruct(trained, rows) - rows) ** 2) <= allowed else start
 
     def score(self, weights: np.ndarray, features: np.ndarray, mean: np.ndarray, std: np.ndarray):
         """The mean squared error of each reading's reconstruction, and the reconstructions."""
@@ -44,39 +50,46 @@ class Autoencoder:
         outputs = self._reconstruct(weights, rows)
         return sum(((outputs - rows) ** 2).T) / rows.shape[1], list(outputs)
 
-    def _halves(self, weights: np.ndarray, width: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Encoder and decoder, each as: linear map, its bias, input weights, their bias, output weights."""
-        shapes = [
+    def _shapes(self, width: int) -> list[tuple[int, ...]]:
+        """Encoder and decoder, each as linear map, bias, input weights, bias and output weights; then the damping."""
+        halves = [
             shape
             for inputs, outputs in ((width, self.bottleneck), (self.bottleneck, width))
             for shape in ((inputs, outputs), (outputs,), (inputs, self.hidden), (self.hidden,), (self.hidden, outputs))
         ]
-        parts = unflatten(weights, shapes)
-        return parts[:5], parts[5:]
-
-    def _linear_start(self, std: np.ndarray, covariance: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        width = len(std)
-        scale = np.divide(1, std, out=np.zeros(width), where=std > 0)
-        correlation = np.nan_to_num(covariance.reshape(width, width) * np.outer(scale, scale), posinf=0, neginf=0)
-        axes = np.linalg.eigh(correlation.round(6))[1][:, ::-1][:, : self.bottleneck]
-        weights = np.zeros((2 * self.hidden + 1) * (width + self.bottleneck) + 2 * (width * self.bottleneck + self.hidden))
-        for (linear, _, inward, inward_bias, _), projection in zip(self._halves(weights, width), (axes, axes.T)):
+        return [*halves, (2, self.bottleneck)]
+
+    def _parts(self, weights: np.ndarray, width: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        *halves, damping = unflatten(weights, self._shapes(width))
+        return halves[:5], halves[5:], damping
+
+    def _start(self, variances: np.ndarray, axes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        width = len(axes)
+        weights = np.zeros(sum(math.prod(shape) for shape in self._shapes(width)))
+        encoder, decoder, (limit, loss) = self._parts(weights, width)
+        for (linear, _, inward, inward_bias, _), projection in ((encoder, axes), (decoder, axes.T)):
             linear[:] = projection
             inward[:] = random.normal(0, len(inward) ** -0.5, inward.shape)
             inward_bias[:] = random.normal(0, 0.5, self.hidden)
+        # Losing this share of a unit's excess costs at most its part of the slack, whatever the data.
+        budget = self.slack * width / self.bottleneck
+        limit[:], loss[:] = self.typical * np.sqrt(variances), np.sqrt(budget / np.maximum(variances, budget))
         return weights
 
     def _reconstruct(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        for half in self._halves(weights, rows.shape[1]):
-            rows, _ = _layer(half, rows, _product_by_rows)
-        return rows
+        encoder, decoder, (limit, loss) = self._parts(weights, rows.shape[1])
+        code, _ = _layer(encoder, rows, _product_by_rows)
+        return _layer(decoder, code - loss * (code - np.clip(code, -limit, limit)), _product_by_rows)[0]
 
     def _gradient(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        encoder, decoder = self._halves(weights, rows.shape[1])
+        """The slope of half the squared error of the typical readings, whose code isn't damped."""
+        encoder, decoder, damping = self._parts(weights, rows.shape[1])
         code, encoder_units = _layer(encoder, rows, np.matmul)
         outputs, decoder_units = _layer(decoder, code, np.matmul)
-        error, slopes = np.clip(outputs - rows, -self.error_limit, self.error_limit) / len(rows), []
-        for (linear, _, inward, _, outward), inputs, units in ((decoder, code, decoder_units), (encoder, rows, encoder_units)):
+        is_typical = (np.abs(code) <= damping[0]).all(axis=1) & (np.abs(outputs - rows) <= self.typical).all(axis=1)
+        error, slopes = (outputs - rows) * is_typical[:, None] / len(rows), [np.zeros_like(damping)]
+        for half, inputs, units in ((decoder, code, decoder_units), (encoder, rows, encoder_units)):
+            linear, _, inward, _, outward = half
             on_units = error @ outward.T * (1 - np.abs(units)) ** 2
             slopes[:0] = [inputs.T @ error, error.sum(axis=0), inputs.T @ on_units, on_units.sum(axis=0), units.T @ error]
             error = error @ linear.T + on_units @ inward.T
@@ -87,6 +100,14 @@ def _standardise(features: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.
     return np.divide(features - mean, std, out=np.zeros(features.shape), where=std > 0)
 
 
+def _principal_axes(std: np.ndarray, covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest variances of the standardised features, and their directions as columns."""
+    scale = np.divide(1, std, out=np.zeros(len(std)), where=std > 0)
+    correlation = np.nan_to_num(covariance.reshape(len(std), -1) * np.outer(scale, scale), posinf=0, neginf=0)
+    variances, axes = np.linalg.eigh(correlation.round(6))
+    return np.maximum(variances[::-1][:count], 0), axes[:, ::-1][:, :count]
+
+
 def _layer(half: list[np.ndarray], inputs: np.ndarray, product) -> tuple[np.ndarray, np.ndarray]:
     linear, bias, inward, inward_bias, outward = half
     raw = product(inputs, inward) + inward_bias

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import format_iso, midnight, parse_day
-from mastwatch.functions.geo import fill_coordinate, is_missing, make_location, out_of_range
+from mastwatch.functions.geo import fill_coordinate, is_missing, is_real_position, make_location, out_of_range
 from mastwatch.functions.values import is_finite
 from mastwatch.schema import EXPORT_FIELDS
 
@@ -68,6 +68,12 @@ def keyed(readings: DataFrame) -> DataFrame:
     return with_day(readings).where(has_reading_key())
 
 
+def has_position(readings: DataFrame) -> Column:
+    """Whether a reading's `latitude` and `longitude` are a real position, and neither was filled in. Never null."""
+    is_real = F.coalesce(is_real_position(F.col("latitude"), F.col("longitude")), F.lit(False))
+    return is_real & ~F.col("geo_imputed") if "geo_imputed" in readings.columns else is_real
+
+
 def with_point(readings: DataFrame) -> DataFrame:
     """Add `lat` and `lon`, the position at which the map shows the reading, and `geo_imputed`."""
     if "location" in readings.columns:

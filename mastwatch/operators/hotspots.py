@@ -7,9 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.functions.geo import is_real_position, tile_x, tile_y
+from mastwatch.functions.geo import tile_x, tile_y
 from mastwatch.functions.values import is_finite
 from mastwatch.kernels.tiles import merge_touching
+from mastwatch.operators.cleaning import has_position
 from mastwatch.operators.monitoring import LOAD
 from mastwatch.operators.skew import lookup_join, rows_per_task
 from mastwatch.schema import OVERLOAD
@@ -24,7 +25,7 @@ _HOTSPOT = ("zoom", "label")
 def hot_tiles(readings: DataFrame, zooms: Sequence[int], threshold: float = OVERLOAD) -> DataFrame:
     """Per zoom and tile, `n_hot`: its readings with a real position and a load of at least `threshold`."""
     lat, lon, finest = F.col("latitude"), F.col("longitude"), max(zooms)
-    hot = readings.where((F.col(LOAD) >= threshold) & is_finite(LOAD) & is_real_position(lat, lon))
+    hot = readings.where((F.col(LOAD) >= threshold) & is_finite(LOAD) & has_position(readings))
     tiles = hot.groupBy(tile_x(lon, finest).alias("x"), tile_y(lat, finest).alias("y")).count()
     return (
         tiles.withColumn("zoom", F.explode(F.lit(list(zooms))))

@@ -99,12 +99,7 @@ def load_map(readings: DataFrame, box: Box) -> DataFrame:
     return with_severity(in_box(readings, box), scale_from=readings)
 
 
-def reading_ids(readings: DataFrame) -> list[str]:
-    """The columns that identify a reading: its number on receipt or, in the store, where it came from."""
-    return ["row_id"] if "row_id" in readings.columns else ["source", "source_id", "line_no"]
-
-
 def top_hits(readings: DataFrame, key: str = "cell_name", n: int = 1) -> DataFrame:
     """Each key's `n` most recent readings, numbered by `recency`. Within a day, the last received comes first."""
-    newest_first = [F.desc(name) for name in ("day", "received_at", *reading_ids(readings))]
+    newest_first = [F.desc(name) for name in ("day", "received_at", "row_id")]
     return first_per_key(dated(readings, key), [key], newest_first, n, position="recency")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.functions.geo import cartesian_km, distance_km, is_real_position
+from mastwatch.functions.geo import cartesian_km, distance_km
 from mastwatch.functions.values import comparable, finite
+from mastwatch.operators.cleaning import has_position
 from mastwatch.operators.monitoring import LOAD
 from mastwatch.operators.skew import first_per_key, lookup_join
 from mastwatch.session import checkpoint
@@ -18,16 +19,12 @@ _PLACE = ("lat", "lon")
 _TIE_KM = 2e-6
 
 
-def _has_position() -> Column:
-    return F.coalesce(is_real_position(F.col("latitude"), F.col("longitude")), F.lit(False))
-
-
 def site_summary(readings: DataFrame) -> DataFrame:
     """Per site with a known position: `lat` and `lon`, the point it reported most often, and its mean `load`.
 
     Ties between points go to the lower latitude, then the lower longitude.
     """
-    point = F.when(_has_position(), F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
+    point = F.when(has_position(readings), F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
     votes = (
         readings.dropna(subset=["enodeb_name"])
         .groupBy("enodeb_name", point.alias("point"))
@@ -45,12 +42,12 @@ def repair_coordinates(readings: DataFrame) -> DataFrame:
 
     Only the readings that need a repair take part in the join.
     """
-    own = readings.where(_has_position()).withColumns(
+    own = readings.where(has_position(readings)).withColumns(
         {"lat": F.col("latitude"), "lon": F.col("longitude"), "origin": F.lit("own")}
     )
     positions = site_summary(readings).drop("load")
     repaired = (
-        lookup_join(readings.where(~_has_position()), positions, ["enodeb_name"], "left")
+        lookup_join(readings.where(~has_position(readings)), positions, ["enodeb_name"], "left")
         .withColumn("origin", F.when(F.isnull("lat"), "none").otherwise("site"))
         .fillna(0.0, ["lat", "lon"])
     )

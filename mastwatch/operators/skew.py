@@ -18,6 +18,7 @@ BROADCAST_BYTES = "spark.mastwatch.broadcastBytes"
 
 # A low guess at the compressed size of a narrow row.
 _BYTES_PER_ROW = 8
+_BYTES_PER_SPLIT = 128 * 2**20
 # Any key outside the 1,000 biggest holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
 # Spark applies a top-n filter before the shuffle up to this n.
@@ -34,13 +35,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate shows that all of `rows` is no more than one task's share.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which costs no job. An unknown size is huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    It costs no job. An unknown size counts as large.
-    """
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all of `rows` together are no more than one task's share, so that no key can be too big."""
+    return estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -49,9 +51,12 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, source: DataFrame, *by: str) -> DataFrame:
-    """Share `rows` between all cores if the scan `source` that they come from has too few splits to do so."""
+    """Share `rows` between all cores before costly parsing, unless the scan of their `source` already does.
+
+    In a small source, one big file would leave the other cores idle. A large one needs no such shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if source.rdd.getNumPartitions() >= 4 * cores else rows.repartition(cores, *by)
+    return rows if estimated_bytes(source) >= 4 * cores * _BYTES_PER_SPLIT else rows.repartition(cores, *by)
 
 
 def first_per_key(

@@ -7,10 +7,12 @@ from mastwatch.functions.text import typed_field_sql
 from mastwatch.schema import EXPORT_COLUMNS, EXPORT_FIELDS, EXPORT_HEADERS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A line's place in the scan of its file. A task that is run again reads the same lines in the same order.
+_LINE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, monotonically_increasing_id())"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files as the 68 typed columns, bound by position.
+    """Headed CSV files as readings: the 68 typed columns, bound by position, after ids for the row and its file.
 
     This is the reader for big exports: Spark splits a file between tasks, so it can be of any size.
     Headers repeated inside a file are dropped. It can't number lines or judge a file as a whole;
@@ -19,7 +21,10 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     as_text = ", ".join(f"{column} string" for column in EXPORT_COLUMNS)
     fields = spark.read.csv(path, schema=as_text, header=True, escape='"', mode="PERMISSIVE")
     return fields.where(~F.col("date_text").eqNullSafe(EXPORT_HEADERS[0])).selectExpr(
-        *(f"{typed_field_sql(field.column, field.type)} AS {field.column}" for field in EXPORT_FIELDS)
+        f"{_LINE_ID} AS row_id",
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS batch_id",
+        "_metadata.file_modification_time AS received_at",
+        *(f"{typed_field_sql(field.column, field.type)} AS {field.column}" for field in EXPORT_FIELDS),
     )
 
 
@@ -52,12 +57,7 @@ def write_ndjson(documents: DataFrame, path: str) -> None:
 
 
 def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines as waiting documents: `document_id`, `received_at` and `document`.
-
-    The id is derived from the file and the text, so it is the same whenever the file is read.
-    """
-    return spark.read.text(path).select(
-        F.xxhash64("_metadata.file_path", "value").alias("document_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("document"),
+    """JSON lines as waiting documents: `document_id`, `received_at` and `document`."""
+    return spark.read.text(path).selectExpr(
+        f"{_LINE_ID} AS document_id", "_metadata.file_modification_time AS received_at", "value AS document"
     )

@@ -16,13 +16,13 @@ from mastwatch.session import run_together
 from mastwatch.sources.table import Step, Table
 
 STORE_DDL = (
-    f"source string, source_id bigint, line_no int, received_at timestamp, {EXPORT_DDL}, ts timestamp, "
+    f"row_id bigint, source string, source_id bigint, line_no int, received_at timestamp, {EXPORT_DDL}, ts timestamp, "
     "location struct<lat: double, lon: double>, geo_imputed boolean, other_fields map<string, string>, day date"
 )
 
 # A stored reading says where it came from. The kind of source is recognised by its id column.
-_SOURCES = {"row_id": "table", "batch_id": "file", "document_id": "document"}
-_ORIGIN = ("source", "source_id", "line_no")
+_SOURCES = {"batch_id": "file", "document_id": "document", "row_id": "table"}
+_ORIGIN = ("source", "source_id", "line_no", "row_id")
 
 
 @dataclass(frozen=True)
@@ -110,14 +110,21 @@ class ReadingStore:
 
 
 def _as_stored(cleaned: DataFrame) -> DataFrame:
-    """Add the store's bookkeeping columns, and drop any that it doesn't keep."""
+    """Add the store's bookkeeping columns, and drop any that it doesn't keep.
+
+    A reading that has no `row_id` of its own gets a hash of where it came from.
+    """
     columns = cleaned.columns
     id_column = next((name for name in _SOURCES if name in columns), None)
+    if id_column is None:
+        raise ValueError(f"readings need one of the columns {', '.join(_SOURCES)} to be stored")
+    source = F.lit(_SOURCES[id_column])
+    line_no = F.col("line_no") if "line_no" in columns else F.lit(None).cast("int")
     defaults = {
-        "source": F.lit(_SOURCES.get(id_column, "file")),
-        "source_id": F.col(id_column) if id_column else F.lit(None).cast("long"),
-        "line_no": F.lit(None).cast("int"),
-        "received_at": F.current_timestamp(),
+        "row_id": F.xxhash64(source, id_column, line_no),
+        "source": source,
+        "source_id": F.col(id_column),
+        "line_no": line_no,
         "other_fields": F.lit(None).cast("map<string, string>"),
     }
     missing = {name: default for name, default in defaults.items() if name not in columns}

@@ -75,7 +75,8 @@ class Table:
             return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
         reader = self.spark.read.format(self._file_format).option("basePath", self.path)
         reader = reader.schema(StructType([*schema, StructField("write", StringType())]))
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).to(schema)
+        rows = reader.load([f"{self.path}/{folder}" for folder in folders])
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         self._write(rows, step, is_replaced=lambda folder: False)
