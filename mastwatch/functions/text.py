@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LINE_BREAKS = r"[\n\x0B\f\r\x1C-\x1E\x85\x{2028}\x{2029}]+"
+from mastwatch.schema import EXPORT_DDL, EXPORT_FIELDS
+
+# In a Java pattern, \v stands for LF, VT, FF, CR, U+0085, U+2028 and U+2029.
+_LINE_BREAKS = r"[\v\x1C-\x1E]"
 _VISIBLE = r"\P{IsWhite_Space}"
 
 # A field and the comma before it. Commas are protected from an opening quote to its closing one.
@@ -13,6 +16,10 @@ _QUOTED = r'\A"((?:[^"]++|"")*+)"?'
 # Stricter than a cast, which would also read 5d, 0x1p3 or infinity.
 _NUMBER = r"\A *+(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?Inf) *+\z"
 
+# Most lines are plain: all fields are there, none is quoted, and every number is a simple decimal.
+_PLAIN_FIELD = {"string": r'[^,"]*+', "double": r"(?:-?+\d++\.?+\d*+)?+"}
+_PLAIN_LINE = rf"\A{','.join(_PLAIN_FIELD[field.type] for field in EXPORT_FIELDS)}\z"
+
 
 def decode(body: Column) -> Column:
     """The bytes as text, or null if they aren't valid UTF-8."""
@@ -35,16 +42,30 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def is_number_sql(field: str) -> str:
-    """SQL that tells whether the SQL expression `field` is a readable number."""
-    return f"{field} RLIKE r'{_NUMBER}'"
+def is_plain(line: Column) -> Column:
+    """Whether the line certainly has 68 readable fields. Only the few other lines need a look at each field."""
+    return line.rlike(_PLAIN_LINE)
+
+
+def is_unreadable(field: Column, index: Column) -> Column:
+    """Whether the field at this index of a line should be a number, but holds other text."""
+    return _is_numeric(index) & (field != "") & ~field.rlike(_NUMBER)
 
 
-def typed_field_sql(field: str, data_type: str) -> str:
-    """SQL that reads the SQL expression `field` as a string or double; empty or unreadable text is null.
+def parse_line(line: Column) -> Column:
+    """The line as a struct of the 68 typed fields, bound by position; missing, empty and unreadable ones are null.
 
-    SQL rather than a Column, because it is needed 68 times a plan and each Column call is a trip to the JVM.
+    Spark's CSV parser is fast but lenient about numbers and quotes, so a line that isn't plain is
+    first rewritten with its unreadable numbers left out and its text quoted.
     """
-    if data_type == "double":
-        return f"CASE WHEN {is_number_sql(field)} THEN try_cast({field} AS double) END"
-    return f"nullif({field}, '')"
+
+    def rewritten(field: Column, index: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(_is_numeric(index), F.trim(F.regexp_extract(field, _NUMBER, 0))).otherwise(quoted)
+
+    tidy = F.array_join(F.transform(F.slice(split_fields(line), 1, len(EXPORT_FIELDS)), rewritten), ",")
+    return F.from_csv(F.when(is_plain(line), line).otherwise(tidy), EXPORT_DDL, {"escape": '"'})
+
+
+def _is_numeric(index: Column) -> Column:
+    return F.get(F.expr(f"array({', '.join(str(field.type == 'double') for field in EXPORT_FIELDS)})"), index)

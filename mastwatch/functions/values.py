@@ -40,3 +40,8 @@ def fingerprint(columns: Sequence[str]) -> Column:
     """
     values = ", ".join(f"isnull({name}), {name}" for name in columns)
     return F.expr(f"named_struct('high', xxhash64(1, {values}), 'low', xxhash64(2, {values}))")
+
+
+def computed_once(expression: Column) -> Column:
+    """A costly expression as a one-row generator, which stops later filters from each computing it again."""
+    return F.explode(F.array(expression))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from mastwatch.operators.filters import Box, TimeRange, apply_filters, in_time_range
 from mastwatch.operators.maps import tile_pyramid
-from mastwatch.operators.monitoring import TOOLTIP_FIELDS, CellRanking, load_counts, load_map
+from mastwatch.operators.monitoring import TOOLTIP_FIELDS, CellRanking, cell_loads, load_map
 from mastwatch.operators.sketches import daily_load_summaries
 from mastwatch.session import run_together
 from mastwatch.sources.table import Table
@@ -36,7 +36,7 @@ class Dashboard:
         other even while new loads arrive.
         """
         shown = apply_filters(in_time_range(readings, period), *filters)
-        ranking = CellRanking(load_counts(shown))
+        ranking = CellRanking(cell_loads(shown))
         map_columns = ["row_id", "lat", "lon", *TOOLTIP_FIELDS, "severity"]
         run_together(
             readings.sparkSession,

@@ -21,6 +21,7 @@ from mastwatch.operators.detection import (
     fit_detectors,
     flag_anomalies,
     score_readings,
+    scores_by_model,
 )
 from mastwatch.operators.forecasting import (
     DEFAULT_FORECASTERS,
@@ -78,23 +79,25 @@ def anomaly_experiment(readings: DataFrame, output: str, name: str | None = None
     scaling = checkpoint(feature_scaling(rows))
     big_enough = F.col("n_readings") >= MIN_READINGS
     models = fit_detectors(rows, scaling.where(big_enough), DEFAULT_DETECTORS)
-    flags = checkpoint(flag_anomalies(score_readings(rows, models).drop("reconstruction")))
+    flags = flag_anomalies(score_readings(rows, models), ["iforest", "autoencoder"])
+    counts = flags.groupBy(_KEY).agg(
+        F.count("*").alias("n_scored"),
+        F.expr("map('iforest', count_if(iforest_flag), 'autoencoder', count_if(autoencoder_flag))").alias("by_model"),
+    )
     log.finish(
         "detectors",
         models,
-        figures=flags.groupBy(_KEY, "model").agg(F.count("*").alias("n_scored"), F.count_if("is_anomaly").alias("n_flagged")),
+        figures=counts.select(_KEY, "n_scored", F.explode("by_model").alias("model", "n_flagged")),
         skipped=scaling.where(~big_enough).select(_KEY, _too_few("n_readings", "readings", MIN_READINGS)),
-        scores=flags.select(log.run_id, "row_id", "score"),
+        scores=scores_by_model(flags).select(log.run_id, "row_id", "score"),
     )
-
-    def of(model: str, column: str) -> Column:
-        return F.max(F.when(F.col("model") == model, F.col(column)))
-
-    forest, network = of("iforest", "is_anomaly"), of("autoencoder", "is_anomaly")
+    forest, network = F.col("iforest_flag"), F.col("autoencoder_flag")
     verdict = F.when(forest & network, "both").when(forest, "forest").when(network, "autoencoder").otherwise("neither")
-    return flags.groupBy("row_id", _KEY).agg(
-        of("iforest", "score").alias("forest_score"),
-        of("autoencoder", "score").alias("autoencoder_score"),
+    return flags.select(
+        "row_id",
+        _KEY,
+        F.col("iforest").alias("forest_score"),
+        F.col("autoencoder").alias("autoencoder_score"),
         verdict.alias("verdict"),
     )
 

@@ -9,18 +9,19 @@ from mastwatch.operators.cleaning import clean
 from mastwatch.operators.documents import check_documents, documents_as_readings
 from mastwatch.operators.monitoring import top_cells
 from mastwatch.operators.payloads import parse_files, undecodable_files, without_resent_files
-from mastwatch.session import run_together
+from mastwatch.session import cached, run_together
 from mastwatch.sources.store import ReadingStore
 from mastwatch.sources.table import Step, Table
 
 
 def load_files(files: DataFrame, store: ReadingStore, step: Step | None = None) -> None:
     """Parse, clean and append export files. Undecodable ones are kept in the store's `undecodable_files`."""
-    run_together(
-        store.spark,
-        lambda: store.load(clean(parse_files(files)), step),
-        lambda: Table(store.spark, f"{store.path}/undecodable_files").append(undecodable_files(files), step),
-    )
+    with cached(parse_files(files)) as parsed:
+        run_together(
+            store.spark,
+            lambda: store.load(clean(parsed), step),
+            lambda: Table(store.spark, f"{store.path}/undecodable_files").append(undecodable_files(files), step),
+        )
 
 
 def files_to_top_cells(files: DataFrame, store_path: str, n: int = 5, step: Step | None = None) -> DataFrame:
@@ -32,7 +33,8 @@ def files_to_top_cells(files: DataFrame, store_path: str, n: int = 5, step: Step
 
 def merge_files(files: DataFrame, store: ReadingStore) -> None:
     """Merge export files in, so that resent and corrected readings replace the older ones."""
-    store.merge(clean(parse_files(files)))
+    with cached(parse_files(files)) as parsed:
+        store.merge(clean(parsed))
 
 
 def backfill(archived_files: DataFrame, store: ReadingStore, first: date, last: date) -> None:
@@ -46,10 +48,10 @@ def rejected_documents(store: ReadingStore) -> Table:
 
 def index_documents(documents: DataFrame, store: ReadingStore, step: Step | None = None) -> None:
     """Append JSON documents. Those with bad JSON, a bad date or a bad location go to `rejected_documents`."""
-    checked = check_documents(documents)
-    refused = checked.where(F.isnotnull("reason")).select(*documents.columns, "reason")
-    run_together(
-        store.spark,
-        lambda: store.append(documents_as_readings(checked.where(F.isnull("reason"))), step),
-        lambda: rejected_documents(store).append(refused, step),
-    )
+    with cached(documents_as_readings(check_documents(documents))) as checked:
+        refused = checked.where(F.isnotnull("reason")).select("document_id", "received_at", "document", "reason")
+        run_together(
+            store.spark,
+            lambda: store.append(checked.where(F.isnull("reason")), step),
+            lambda: rejected_documents(store).append(refused, step),
+        )

@@ -1,6 +1,6 @@
 """The numerical steps that run inside Spark tasks, on data that Spark has already cut to a bounded size.
 
-They depend on NumPy alone and travel to the executors with the task, so the package doesn't have to be
+They depend on NumPy and Arrow alone and travel to the executors with the task, so the package doesn't have to be
 installed there.
 """
 

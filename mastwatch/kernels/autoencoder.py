@@ -31,12 +31,12 @@ class Autoencoder:
 
     name = "autoencoder"
 
-    def fit(self, features: np.ndarray, mean: np.ndarray, std: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    def fit(self, features: np.ndarray, mean: np.ndarray, std: np.ndarray, correlation: np.ndarray) -> np.ndarray:
         """Train on `features`, going through them at least once. Keeps the start if training overspends the slack."""
         # Single precision drops the last digits of the scaling, which depend on summation order.
         rows = _standardise(features, mean, std).astype(np.float32).astype(float)
         random = np.random.default_rng(self.seed)
-        variances, axes = _principal_axes(std, covariance, self.bottleneck)
+        variances, axes = _principal_axes(correlation.reshape(len(std), -1), self.bottleneck)
         start = self._start(variances, axes, random)
         steps = max(self.min_steps, math.ceil(len(rows) / self.batch_size))
         batches = np.resize(random.permutation(len(rows)), (steps, self.batch_size))
@@ -48,7 +48,7 @@ class Autoencoder:
         """The mean squared error of each reading's reconstruction, and the reconstructions."""
         rows = _standardise(features, mean, std)
         outputs = self._reconstruct(weights, rows)
-        return sum(((outputs - rows) ** 2).T) / rows.shape[1], list(outputs)
+        return sum(((outputs - rows) ** 2).T) / rows.shape[1], outputs
 
     def _shapes(self, width: int) -> list[tuple[int, ...]]:
         """Encoder and decoder, each as linear map, bias, input weights, bias and output weights; then the damping."""
@@ -100,11 +100,9 @@ def _standardise(features: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.
     return np.divide(features - mean, std, out=np.zeros(features.shape), where=std > 0)
 
 
-def _principal_axes(std: np.ndarray, covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _principal_axes(correlation: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The largest variances of the standardised features, and their directions as columns."""
-    scale = np.divide(1, std, out=np.zeros(len(std)), where=std > 0)
-    correlation = np.nan_to_num(covariance.reshape(len(std), -1) * np.outer(scale, scale), posinf=0, neginf=0)
-    variances, axes = np.linalg.eigh(correlation.round(6))
+    variances, axes = np.linalg.eigh(np.nan_to_num(correlation, posinf=0, neginf=0).round(6))
     return np.maximum(variances[::-1][:count], 0), axes[:, ::-1][:, :count]
 
 

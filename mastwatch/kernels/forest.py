@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROWS_PER_WALK = 512
+_ROWS_PER_WALK = 128
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,20 @@ class IsolationForest:
 
     def score(self, weights: np.ndarray, features: np.ndarray, mean: np.ndarray, std: np.ndarray):
         """2 to the power of minus the mean path length over its expected value. Splits need no scaling."""
-        feature, value, path = weights.reshape(3, -1)
-        feature, leaves = feature.astype(int), len(feature) // self.trees
-        roots, lengths = np.arange(self.trees)[:, None] * leaves, []
+        feature, value, path = weights.reshape(3, self.trees, -1)
+        # With each level's nodes of all trees side by side, the children of slot s are the slots 2s and 2s + 1.
+        levels = [slice(2**level, 2 ** (level + 1)) for level in range(path.shape[1].bit_length() - 1)]
+        levels = [(feature[:, level].ravel().astype(int), value[:, level].ravel()) for level in levels]
+        path, lengths = path.ravel(), []
         for start in range(0, len(features), _ROWS_PER_WALK):
             rows = features[start : start + _ROWS_PER_WALK]
-            firsts, node = np.arange(len(rows)) * rows.shape[1], np.ones((self.trees, len(rows)), dtype=int)
-            for _ in range(leaves.bit_length() - 1):
-                slot = roots + node
-                node = 2 * node + (rows.take(firsts + feature.take(slot)) > value.take(slot))
-            lengths.append(path.take(roots + node - leaves).sum(axis=0))
+            firsts = np.arange(len(rows)) * rows.shape[1]
+            slot = np.repeat(np.arange(self.trees)[:, None], len(rows), axis=1)
+            for split_feature, split_value in levels:
+                goes_right = rows.take(split_feature.take(slot) + firsts) > split_value.take(slot)
+                slot += slot
+                slot += goes_right
+            lengths.append(path.take(slot).sum(axis=0))
         return np.exp2(-np.concatenate(lengths) / self.trees), None
 
 

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from mastwatch.functions.values import comparable, finite
 from mastwatch.operators.cleaning import dated
 from mastwatch.operators.detection import feature_rows, feature_scaling
+from mastwatch.operators.percentiles import merge_values, narrow_down
 from mastwatch.operators.series import daily_means, days_away
-from mastwatch.operators.skew import lookup_join, reusable, running_totals
+from mastwatch.operators.skew import is_small, lookup_join, running_totals
 from mastwatch.schema import DETECTOR_FEATURES
 
 
 def zscore_anomalies(readings: DataFrame, features: Sequence[str] = DETECTOR_FEATURES, limit: float = 5.0) -> DataFrame:
     """Per reading, its largest absolute z-score within its governorate and the `feature` that has it."""
     rows = feature_rows(readings, features)
-    scaling = feature_scaling(rows, len(features)).select("governorate", "mean", "std")
+    scaling = feature_scaling(rows, len(features)).drop("n_readings")
     indexes = range(len(features))
     distances = lookup_join(rows, scaling, ["governorate"]).withColumns(
         {f"z{i}": F.expr(f"CASE WHEN std[{i}] > 0 THEN abs(features[{i}] - mean[{i}]) / std[{i}] ELSE 0D END") for i in indexes}
@@ -57,19 +58,35 @@ def feature_drift(readings: DataFrame, since: date, features: Sequence[str] = DE
 
     `ks` is the exact Kolmogorov-Smirnov distance, null if either period has no values.
     """
-    values = dated(readings, "governorate").select(
-        "governorate", (F.col("day") >= since).alias("is_recent"), F.posexplode(F.array(*features)).alias("index", "value")
+    keys, counts, sums = ["governorate", "index"], ["training", "recent"], ["training_sum", "recent_sum"]
+    unpivoted = dated(readings, "governorate").select(
+        "governorate", (F.col("day") >= since).alias("is_recent"), F.posexplode(F.array(*features)).alias("index", "raw")
     )
-    has_value = finite("value").isNotNull()
-    counts = values.groupBy("governorate", "index", finite("value").alias("at")).agg(
-        F.count_if(has_value & ~F.col("is_recent")).alias("training"), F.count_if(has_value & F.col("is_recent")).alias("recent")
+    values = unpivoted.withColumn("value", finite("raw")).selectExpr(
+        *keys,
+        "value",
+        "CAST(value IS NOT NULL AND NOT is_recent AS int) AS training",
+        "CAST(value IS NOT NULL AND is_recent AS int) AS recent",
+        "CASE WHEN NOT is_recent THEN value END AS training_sum",
+        "CASE WHEN is_recent THEN value END AS recent_sum",
     )
-    shares = running_totals(reusable(counts), ["governorate", "index"], [F.asc("at")], ["training", "recent"])
-    drift = shares.groupBy("governorate", "index").agg(
+
+    def gap(training: str = "training_so_far", recent: str = "recent_so_far") -> str:
+        return f"abs(try_divide({training}, training_total) - try_divide({recent}, recent_total))"
+
+    if is_small(values):
+        merged = merge_values(values, keys, counts + sums)
+    else:
+        # Inside a range of values the gap is widest if one period's values all come first. If even that
+        # doesn't beat the widest gap between ranges, the order inside can't matter.
+        at_most = f"greatest({gap(training='training_so_far - training')}, {gap(recent='recent_so_far - recent')})"
+        is_decisive = F.expr(f"{at_most} > max({gap()}) OVER (PARTITION BY {', '.join(keys)})")
+        merged = narrow_down(values, keys, counts + sums, is_decisive)
+    drift = running_totals(merged, keys, [F.asc("value")], counts).groupBy(*keys).agg(
         F.sum("training").alias("n_training"),
         F.sum("recent").alias("n_recent"),
-        F.expr("try_divide(sum(at * training), sum(training))").alias("mean_training"),
-        F.expr("try_divide(sum(at * recent), sum(recent))").alias("mean_recent"),
-        F.expr("max(abs(try_divide(training_so_far, training_total) - try_divide(recent_so_far, recent_total)))").alias("ks"),
+        F.try_divide(F.sum("training_sum"), F.sum("training")).alias("mean_training"),
+        F.try_divide(F.sum("recent_sum"), F.sum("recent")).alias("mean_recent"),
+        F.expr(f"max({gap()})").alias("ks"),
     )
     return drift.withColumn("index", F.lit(list(features))[F.col("index")]).withColumnRenamed("index", "feature")

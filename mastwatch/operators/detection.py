@@ -7,13 +7,13 @@ of bounded size by a hash of `row_id`, and each shard meets a copy of its govern
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from mastwatch.functions.values import is_finite, population_std
+from mastwatch.functions.values import population_std
 from mastwatch.kernels.autoencoder import Autoencoder
+from mastwatch.kernels.batches import to_lists, to_matrix, vector
 from mastwatch.kernels.forest import IsolationForest
 from mastwatch.kernels.settings import from_settings, settings_of
 from mastwatch.operators.percentiles import percentiles
@@ -28,134 +28,152 @@ MIN_READINGS = 100
 # One reading in this many is flagged.
 ONE_IN = 100
 
-_KINDS = {"iforest": IsolationForest, "autoencoder": Autoencoder}
-_SHARD = ("governorate", "shard")
-_SCORES = "row_id bigint, governorate string, model string, score double, reconstruction array<double>"
+_KINDS = {kind.name: kind for kind in (IsolationForest, Autoencoder)}
+_KEY = "governorate"
+_MODEL = (_KEY, "model")
+# Python holds a shard in memory several times over, so it gets less than a task's usual share of rows.
+_SHARDS_PER_TASK = 5
 
 
 def feature_rows(readings: DataFrame, features: Sequence[str] = DETECTOR_FEATURES) -> DataFrame:
     """`row_id`, `governorate` and the array `features`, for the readings with a governorate and all features finite."""
-    complete = reduce(lambda rows, name: rows.where(is_finite(name)), features, readings.dropna(subset=["governorate"]))
-    return complete.select("row_id", "governorate", F.array(*features).alias("features"))
+    complete = " AND ".join([f"{_KEY} IS NOT NULL", *(f"abs({name}) < double('infinity')" for name in features)])
+    return readings.where(complete).selectExpr("row_id", _KEY, f"array({', '.join(features)}) AS features")
 
 
 def feature_scaling(rows: DataFrame, width: int = len(DETECTOR_FEATURES)) -> DataFrame:
-    """Per governorate: `n_readings`, and the features' `mean`, `std` and flattened `covariance` matrix."""
-    values = [F.col("features")[index] for index in range(width)]
-    covariances = ", ".join(
-        f"covar_pop(features[{min(a, b)}], features[{max(a, b)}])" for a in range(width) for b in range(width)
-    )
-    return rows.groupBy("governorate").agg(
+    """Per governorate: `n_readings`, and the arrays `mean` and `std` of its features."""
+    values = [F.expr(f"features[{index}]") for index in range(width)]
+    return rows.groupBy(_KEY).agg(
         F.count("*").alias("n_readings"),
         F.array(*map(F.avg, values)).alias("mean"),
         F.array(*map(population_std, values)).alias("std"),
-        F.expr(f"array({covariances})").alias("covariance"),
     )
 
 
 def fit_detectors(rows: DataFrame, scaling: DataFrame, detectors: Sequence[Detector] = DEFAULT_DETECTORS) -> DataFrame:
     """Fit every detector for each governorate in `scaling`. Fits are computed once.
 
-    One row per governorate and `model`, with its `settings`, its scaling and its `weights`.
+    One row per governorate and `model`, with its `settings`, its `weights` and its scaling.
     """
-    fits = [
-        (_fit_forests if isinstance(detector, IsolationForest) else _fit_autoencoders)(rows, scaling, detector).select(
-            "governorate", F.lit(detector.name).alias("model"), F.lit(settings_of(detector)).alias("settings"), "weights"
-        )
-        for detector in detectors
-    ]
-    return checkpoint(reduce(DataFrame.union, fits).join(scaling.drop("covariance"), "governorate"))
+
+    def fitted(detector: Detector) -> DataFrame:
+        fit = _fit_forests if isinstance(detector, IsolationForest) else _fit_autoencoders
+        about = [F.lit(detector.name).alias("model"), F.lit(settings_of(detector)).alias("settings")]
+        return fit(rows, scaling, detector).select(_KEY, *about, "weights")
+
+    return checkpoint(reduce(DataFrame.union, map(fitted, detectors)).join(scaling, _KEY))
 
 
-def score_readings(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per reading and `model` of its governorate: the `score`, higher for the more unusual.
+def score_readings(rows: DataFrame, models: DataFrame, reconstruct: bool = False) -> DataFrame:
+    """Each reading's scores `iforest` and `autoencoder`, higher for the more unusual; null without such a model.
 
-    Autoencoders also give their `reconstruction` of the standardised features. A reading without any
-    model keeps one row, with nulls.
+    With `reconstruct`, the autoencoder's `reconstruction` of the standardised features is added.
     """
     kinds = _KINDS
 
-    def score(shard: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
-        ids = shard[["row_id", "governorate"]]
-        if shard.empty or fitted.empty:
-            return ids.assign(model=None, score=np.nan, reconstruction=None)
-        features, scored = np.stack(shard["features"]), []
-        for model in fitted.itertuples():
-            detector = from_settings(kinds[model.model], model.settings)
-            scores, outputs = detector.score(model.weights, features, model.mean, model.std)
-            scored.append(ids.assign(model=model.model, score=scores, reconstruction=outputs))
-        return pd.concat(scored)
+    def score(shard: pa.Table, fitted: pa.Table) -> pa.Table:
+        columns = {name: pa.nulls(len(shard), pa.float64()) for name in kinds}
+        if reconstruct:
+            columns["reconstruction"] = pa.nulls(len(shard), pa.list_(pa.float64()))
+        for row, name in enumerate(fitted["model"].to_pylist() if len(shard) else []):
+            detector = from_settings(kinds[name], fitted["settings"][row].as_py())
+            weights, mean, std = (vector(fitted[column], row) for column in ("weights", "mean", "std"))
+            columns[name], outputs = detector.score(weights, to_matrix(shard["features"]), mean, std)
+            if reconstruct and outputs is not None:
+                columns["reconstruction"] = to_lists(outputs)
+        return pa.table({"row_id": shard["row_id"], "governorate": shard["governorate"], **columns})
 
-    sizes = rows.groupBy("governorate").agg(F.count("*").alias("n_readings"))
-    fitted = models.select("governorate", "model", "settings", "mean", "std", "weights").join(sizes, "governorate")
-    return _per_shard(rows, sizes, fitted).applyInPandas(score, _SCORES)
+    schema = ", ".join(["row_id bigint", f"{_KEY} string", *(f"{name} double" for name in kinds)])
+    sizes = checkpoint(rows.groupBy(_KEY).agg(F.count("*").alias("n_readings")))
+    fitted = models.select(*_MODEL, "settings", "mean", "std", "weights").join(sizes, _KEY)
+    return _per_shard(rows, sizes, fitted).applyInArrow(score, schema + ", reconstruction array<double>" * reconstruct)
 
 
-def flag_anomalies(scores: DataFrame, one_in: int = ONE_IN) -> DataFrame:
-    """Add `is_anomaly` for the highest scores of each governorate and model; readings without a model are dropped."""
-    scored = checkpoint(scores.dropna(subset=["model"]))
-    return flag_highest(scored, ["governorate", "model"], "score", "row_id", one_in, "is_anomaly")
+def flag_anomalies(scores: DataFrame, names: Sequence[str], one_in: int = ONE_IN) -> DataFrame:
+    """Add `<name>_flag` per detector, true for its highest scores in each governorate. Unscored readings are dropped."""
+    scored = checkpoint(scores.dropna(subset=list(names)))
+    return flag_highest(scored, [_KEY], {f"{name}_flag": name for name in names}, "row_id", one_in)
+
+
+def scores_by_model(scores: DataFrame) -> DataFrame:
+    """One row per reading and `model` with its `score`. A reading without any model keeps one row, with nulls."""
+    entries = ", ".join(f"'{name}', {name}" for name in _KINDS)
+    present = f"map_filter(map({entries}), (model, score) -> score IS NOT NULL)"
+    return scores.selectExpr("row_id", _KEY, f"explode_outer({present}) AS (model, score)")
 
 
 def with_thresholds(models: DataFrame, training_rows: DataFrame, percent: float = 100 - 100 / ONE_IN) -> DataFrame:
     """Add each model's `threshold`: the exact percentile of the scores of its training readings."""
-    keys = ["governorate", "model"]
-    scores = score_readings(training_rows, models).dropna(subset=["model"])
-    return models.join(percentiles(scores, keys, "score", {"threshold": percent}).select(*keys, "threshold"), keys)
+    scores = scores_by_model(checkpoint(score_readings(training_rows, models)))
+    thresholds = percentiles(scores, _MODEL, "score", {"threshold": percent})
+    return models.join(thresholds.select(*_MODEL, "threshold"), list(_MODEL))
 
 
 def score_against_thresholds(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score new readings with models that have a `threshold`; `is_anomaly` tells whether the score exceeds it."""
-    keys = ["governorate", "model"]
-    scores = lookup_join(score_readings(rows, models).drop("reconstruction"), models.select(*keys, "threshold"), keys, "left")
-    return scores.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
+    """`scores_by_model` from models that have a `threshold`; `is_anomaly` tells whether the score exceeds it."""
+    scores = scores_by_model(score_readings(rows, models))
+    judged = lookup_join(scores, models.select(*_MODEL, "threshold"), _MODEL, "left")
+    return judged.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
 
 
 def _fit_forests(rows: DataFrame, scaling: DataFrame, forest: IsolationForest) -> DataFrame:
     """Each tree sees a small random sample by design, so a task needs only a random pool to draw those from."""
 
-    def fit(pool: pd.DataFrame) -> pd.DataFrame:
-        weights = forest.fit(np.stack(pool.sort_values("row_id")["features"]))
-        return pd.DataFrame({"governorate": pool["governorate"].iloc[:1], "weights": [weights]})
+    def fit(pool: pa.Table) -> pa.Table:
+        weights = forest.fit(to_matrix(pool.sort_by("row_id")["features"]))
+        return pa.table({"governorate": pool["governorate"][:1], "weights": to_lists(weights[None])})
 
     draw = F.pmod(F.xxhash64(F.lit(forest.seed), "row_id"), F.col("n_readings"))
-    pool = lookup_join(rows, scaling.select("governorate", "n_readings"), ["governorate"]).where(draw < forest.pool_size)
-    groups = pool.repartition(task_count(rows.sparkSession), "governorate").groupBy("governorate")
-    return groups.applyInPandas(fit, "governorate string, weights array<double>")
+    pool = lookup_join(rows, scaling.select(_KEY, "n_readings"), [_KEY]).where(draw < forest.pool_size)
+    groups = pool.repartition(task_count(rows.sparkSession), _KEY).groupBy(_KEY)
+    return groups.applyInArrow(fit, f"{_KEY} string, weights array<double>")
 
 
 def _fit_autoencoders(rows: DataFrame, scaling: DataFrame, network: Autoencoder) -> DataFrame:
     """Train on every reading: each shard trains from the governorate's common start, and the results are averaged."""
 
-    def train(shard: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        if shard.empty:
-            return pd.DataFrame()
-        scale = start.iloc[0]
-        features = np.stack(shard.sort_values("row_id")["features"])
-        weights = network.fit(features, scale["mean"], scale["std"], scale["covariance"])
-        return pd.DataFrame(
-            {"governorate": scale["governorate"], "index": range(len(weights)), "weight": weights, "n": len(shard)}
-        )
+    def train(shard: pa.Table, start: pa.Table) -> pa.Table:
+        weights = pa.nulls(1, pa.list_(pa.float64()))
+        if len(shard):
+            features = to_matrix(shard.sort_by("row_id")["features"])
+            mean, std, correlation = (vector(start[column]) for column in ("mean", "std", "correlation"))
+            weights = to_lists(network.fit(features, mean, std, correlation)[None])
+        return pa.table({"governorate": start["governorate"], "n": [len(shard)], "weights": weights})
+
+    starts = scaling.join(_feature_correlations(rows, scaling), _KEY)
+    trained = _per_shard(rows, scaling, starts).applyInArrow(train, f"{_KEY} string, n bigint, weights array<double>")
+    averaged = (
+        trained.select(_KEY, "n", F.posexplode("weights").alias("index", "weight"))
+        .groupBy(_KEY, "index")
+        .agg(F.expr("sum(weight * n) / sum(n)").alias("weight"))
+    )
+    return averaged.groupBy(_KEY).agg(F.sort_array(F.collect_list(F.struct("index", "weight")))["weight"].alias("weights"))
 
-    trained = _per_shard(rows, scaling, scaling).applyInPandas(train, "governorate string, index int, weight double, n int")
-    averaged = trained.groupBy("governorate", "index").agg(F.expr("sum(weight * n) / sum(n)").alias("weight"))
-    weights = F.sort_array(F.collect_list(F.struct("index", "weight")))["weight"]
-    return averaged.groupBy("governorate").agg(weights.alias("weights"))
+
+def _feature_correlations(rows: DataFrame, scaling: DataFrame) -> DataFrame:
+    """Per governorate, the flattened `correlation` matrix of its features; 0 for a constant one."""
+    indexes = range(scaling.select(F.max(F.array_size("mean"))).first()[0] or 1)
+    standardised = lookup_join(rows, scaling.select(_KEY, "mean", "std"), [_KEY]).selectExpr(
+        _KEY, *(f"coalesce(try_divide(features[{i}] - mean[{i}], std[{i}]), 0) AS z{i}" for i in indexes)
+    )
+    products = ", ".join(f"avg(z{min(a, b)} * z{max(a, b)})" for a in indexes for b in indexes)
+    return standardised.groupBy(_KEY).agg(F.expr(f"array({products})").alias("correlation"))
 
 
-def _per_shard(rows: DataFrame, sizes: DataFrame, shared: DataFrame):
+def _per_shard(rows: DataFrame, sizes: DataFrame, shared: DataFrame) -> PandasCogroupedOps:
     """Cogroup shards of `rows` with copies of their governorate's `shared` rows.
 
     Both `sizes` and `shared` carry `n_readings`. Rows of governorates missing from `sizes` are left out.
     """
     spark = rows.sparkSession
-    n_shards: Column = F.ceil(F.col("n_readings") / max(rows_per_task(spark) // 5, 1))
-    sized = lookup_join(rows, sizes.select("governorate", "n_readings"), ["governorate"])
+    n_shards = F.ceil(F.col("n_readings") * _SHARDS_PER_TASK / rows_per_task(spark))
+    sized = lookup_join(rows, sizes.select(_KEY, "n_readings"), [_KEY])
     shards = sized.select(*rows.columns, F.pmod(F.xxhash64("row_id"), n_shards).alias("shard"))
     copies = shared.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-
-    def grouped(side: DataFrame):
-        # Renaming gives the columns new identities, which a cogroup of two frames of one origin needs.
-        return side.toDF(*side.columns).repartition(task_count(spark), *_SHARD).groupBy(*_SHARD)
-
-    return grouped(shards).cogroup(grouped(copies))
+    # Renaming gives the columns new identities, which a cogroup of two frames of one origin needs.
+    left, right = (
+        side.toDF(*side.columns).repartition(task_count(spark), _KEY, "shard").groupBy(_KEY, "shard")
+        for side in (shards, copies)
+    )
+    return left.cogroup(right)

@@ -1,14 +1,14 @@
 """JSON documents on their way into the store: `document_id`, `received_at` and the `document` text."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import parse_instant, utc_day
 from mastwatch.functions.geo import is_on_earth, make_location
+from mastwatch.functions.values import computed_once
 from mastwatch.functions.variants import json_number, json_type, strict_members
-from mastwatch.operators.payloads import computed_once
 from mastwatch.operators.skew import spread
-from mastwatch.schema import EXPORT_FIELDS
+from mastwatch.schema import EXPORT_DDL, EXPORT_FIELDS
 
 
 def _with_members(documents: DataFrame) -> DataFrame:
@@ -45,40 +45,39 @@ def check_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def documents_as_readings(accepted: DataFrame) -> DataFrame:
-    """Checked documents in the shape of cleaned readings.
+def documents_as_readings(checked: DataFrame) -> DataFrame:
+    """Checked documents in the shape of cleaned readings. Refused ones keep their `reason` and their `document`.
 
     Members with other names, and values that don't fit their column's type, are kept as JSON text in
-    the map `other_fields`.
+    the map `other_fields`, which is null if there are none.
     """
+    by_header = ", ".join(f"`{field.header}` {field.type}" for field in EXPORT_FIELDS)
+    options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+    parsed = F.from_json("document", f"{by_header}, misfit string", options).cast(f"struct<{EXPORT_DDL}, misfit string>")
     types = ", ".join(f"'{field.header}', '{field.type}'" for field in EXPORT_FIELDS)
     column_types = F.expr(f"map({types}, 'location', 'point')")
 
-    def is_left_over(name, value):
+    def is_left_over(name: Column, value: Column) -> Column:
         expected = column_types[name]
         return expected.isNull() | ((expected == "double") & ~json_type(value).isin("number", "null"))
 
-    maps = accepted.withColumns(
-        {
-            "numbers": F.transform_values("members", lambda name, value: json_number(value)),
-            "other_fields": F.transform_values(F.map_filter("members", is_left_over), lambda _, value: F.to_json(value)),
-            "day": utc_day("ts"),
-        }
-    )
-    return maps.selectExpr(
-        "document_id",
-        "received_at",
-        *(
-            f"numbers['{field.header}'] AS {field.column}"
-            if field.type == "double"
-            else f"try_cast(members['{field.header}'] AS string) AS {field.column}"
-            for field in EXPORT_FIELDS
-        ),
-        "ts",
-        "location",
-        "false AS geo_imputed",
-        "other_fields",
-        "day",
+    has_other_names = F.array_size(F.array_except(F.map_keys("members"), F.map_keys(column_types))) > 0
+    left_over = F.transform_values(F.map_filter("members", is_left_over), lambda _, value: F.to_json(value))
+    return (
+        checked.withColumn("parsed", computed_once(parsed))
+        .select(
+            "document_id",
+            "received_at",
+            "parsed.*",
+            "ts",
+            "location",
+            F.lit(False).alias("geo_imputed"),
+            F.when(F.isnotnull("parsed.misfit") | has_other_names, left_over).alias("other_fields"),
+            utc_day("ts").alias("day"),
+            "reason",
+            F.when(F.isnotnull("reason"), F.col("document")).alias("document"),
+        )
+        .drop("misfit")
     )
 
 

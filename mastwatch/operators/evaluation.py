@@ -160,5 +160,5 @@ def _forecast_points(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
 def _logged_flags(runs: DataFrame, scores: DataFrame) -> DataFrame:
     """The runs' distinct finite scores, `flagged` if among their run's highest. Runs have scales of their own."""
     distinct = scores.where(is_finite("score")).groupBy("run_id", "row_id").agg(F.max("score").alias("score"))
-    flags = flag_highest(reusable(distinct), ["run_id"], "score", "row_id", LOGGED_ONE_IN, "flagged")
+    flags = flag_highest(reusable(distinct), ["run_id"], {"flagged": "score"}, "row_id", LOGGED_ONE_IN)
     return lookup_join(flags, runs.select("run_id", "model", "governorate"), ["run_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastwatch.functions.values import comparable, finite, is_finite, population_std
 from mastwatch.operators.cleaning import dated
 from mastwatch.operators.filters import Box, in_box
-from mastwatch.operators.percentiles import merge_counts, percentiles, percentiles_of_counts, value_counts
+from mastwatch.operators.percentiles import percentiles, percentiles_of_values, weighted_values
 from mastwatch.operators.skew import first_per_key, lookup_join, reusable
 
 LOAD = "prb_load_dl"
@@ -17,19 +17,19 @@ COLOUR_BREAKS = (50, 75, 90, 95, 99)
 SCALE_SIGMAS = 5.0
 
 
-def load_counts(readings: DataFrame, within: Sequence[str] = (), metric: str = LOAD) -> DataFrame:
-    """How often each named cell had each load: all that `CellRanking` needs to know about the readings."""
+def cell_loads(readings: DataFrame, within: Sequence[str] = (), metric: str = LOAD) -> DataFrame:
+    """The loads of the named cells as weighted values: all that `CellRanking` needs to know about the readings."""
     keys = [*within, "cell_name"]
-    return value_counts(readings.dropna(subset=keys), keys, metric)
+    return weighted_values(readings.dropna(subset=keys), keys, metric)
 
 
 class CellRanking:
     """Cells by exact median load, overall or `within` groups. Panels of several sizes share its medians."""
 
-    def __init__(self, counts: DataFrame, within: Sequence[str] = ()):
+    def __init__(self, loads: DataFrame, within: Sequence[str] = ()):
         self._within = list(within)
-        self._counts = reusable(counts)
-        self._medians = reusable(self._median(self._counts, [*within, "cell_name"]))
+        self._loads = loads
+        self._medians = reusable(self._median(loads, [*within, "cell_name"]))
 
     def top(self, n: int) -> DataFrame:
         """The `n` highest medians, nulls last and ties by name, then one `is_other` row if cells remain."""
@@ -40,12 +40,11 @@ class CellRanking:
     def other(self, shown: DataFrame) -> DataFrame:
         """One median over the readings of all cells that aren't `shown`; not a median of their medians."""
         keys = [*self._within, "cell_name"]
-        rest = lookup_join(self._counts, shown.select(*keys), keys, "left_anti")
-        return self._median(reusable(merge_counts(rest, self._within)), self._within)
+        return self._median(lookup_join(self._loads, shown.select(*keys), keys, "left_anti"), self._within)
 
     @staticmethod
-    def _median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return percentiles_of_counts(counts, keys, {"median_load": 50}).drop("n_values")
+    def _median(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return percentiles_of_values(loads, keys, {"median_load": 50}).drop("n_values")
 
 
 def with_other_row(top: DataFrame, other: DataFrame, n: int, within: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +56,7 @@ def with_other_row(top: DataFrame, other: DataFrame, n: int, within: Sequence[st
 
 def top_cells(readings: DataFrame, n: int, within: Sequence[str] = (), metric: str = LOAD) -> DataFrame:
     """The `n` cells with the highest median load and one row for all the rest."""
-    return CellRanking(load_counts(readings, within, metric), within).top(n)
+    return CellRanking(cell_loads(readings, within, metric), within).top(n)
 
 
 def field_stats(readings: DataFrame, metric: str = LOAD, sigmas: float = SCALE_SIGMAS) -> DataFrame:

@@ -5,23 +5,19 @@ first non-blank line is its header, whatever it holds, and so is every exact cop
 and numbered inside the file's own row, so none of this needs a window or a join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.functions.text import decode, is_number_sql, non_blank_lines, split_fields, typed_field_sql
+from mastwatch.functions.text import decode, is_plain, is_unreadable, non_blank_lines, parse_line, split_fields
+from mastwatch.functions.values import computed_once
 from mastwatch.operators.skew import lookup_join, spread
-from mastwatch.schema import EXPORT_FIELDS, EXPORT_HEADERS
+from mastwatch.schema import EXPORT_COLUMNS, EXPORT_HEADERS
 
 _UNDECODABLE = "the body is not valid UTF-8"
 
 _DELIVERY = ("batch_id", "file_name", "received_at")
 
 
-def computed_once(expression: Column) -> Column:
-    """The expression as a one-row generator, which stops later filters from each computing it again."""
-    return F.explode(F.array(expression))
-
-
 def _with_lines(files: DataFrame) -> DataFrame:
     """Add `lines`, the file's non-blank lines; null if the file can't be decoded."""
     return files.withColumn("lines", computed_once(non_blank_lines(decode(F.col("body")))))
@@ -36,24 +32,13 @@ def data_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(files: DataFrame) -> DataFrame:
-    lines = spread(data_lines(files), files, "batch_id", "line_no")
-    return lines.withColumn("fields", computed_once(split_fields(F.col("line"))))
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """One reading per data line, its fields bound to the 68 columns by position.
 
     No line is lost: missing, empty and unreadable fields are null, and extra ones are ignored.
     """
-    return _with_fields(files).selectExpr(
-        *_DELIVERY,
-        "line_no",
-        *(
-            f"{typed_field_sql(f'get(fields, {index})', field.type)} AS {field.column}"
-            for index, field in enumerate(EXPORT_FIELDS)
-        ),
-    )
+    lines = spread(data_lines(files), files, "batch_id", "line_no")
+    return lines.withColumn("parsed", computed_once(parse_line(F.col("line")))).select(*_DELIVERY, "line_no", "parsed.*")
 
 
 def file_status(files: DataFrame) -> DataFrame:
@@ -94,19 +79,15 @@ def malformed_lines(files: DataFrame) -> DataFrame:
     `n_fields` is the line's length, `n_bad` counts its unreadable numbers, `first_bad` names the first
     of them, and `reason` says it in words.
     """
-    numeric = ", ".join(
-        f"named_struct('index', {index}, 'name', '{field.column}')"
-        for index, field in enumerate(EXPORT_FIELDS)
-        if field.type == "double"
-    )
-    text = "get(fields, column.index)"
-    unreadable = F.expr(f"filter(array({numeric}), column -> {text} != '' AND NOT {is_number_sql(text)}).name")
-    checked = _with_fields(files).withColumn("bad", computed_once(unreadable))
+    suspects = spread(data_lines(files).where(~is_plain(F.col("line"))), files, "batch_id", "line_no")
+    columns = F.split(F.lit(",".join(EXPORT_COLUMNS)), ",")
+    unreadable = F.filter(columns, lambda _, index: is_unreadable(F.get("fields", index), index))
+    checked = suspects.withColumn("fields", computed_once(split_fields(F.col("line")))).withColumn("bad", unreadable)
     n_fields, n_bad = F.array_size("fields"), F.array_size("bad")
-    wrong_length = n_fields != len(EXPORT_FIELDS)
+    wrong_length = n_fields != len(EXPORT_COLUMNS)
     reason = F.concat_ws(
         "; ",
-        F.when(wrong_length, F.format_string(f"%d fields instead of {len(EXPORT_FIELDS)}", n_fields)),
+        F.when(wrong_length, F.format_string(f"%d fields instead of {len(EXPORT_COLUMNS)}", n_fields)),
         F.when(n_bad > 0, F.concat(F.lit("no number in "), F.array_join("bad", ", "))),
     )
     return checked.where(wrong_length | (n_bad > 0)).select(

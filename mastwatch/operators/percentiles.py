@@ -1,8 +1,11 @@
 """Exact medians and percentiles for groups of any size.
 
-Spark's own `median` holds all values of a group in one task's memory. Here the rows are first reduced
-to counts per distinct value, which combine on the map side, and the wanted positions are then read
-off a running total of those counts.
+Spark's own `median` holds all values of a group in one task's memory. Here the wanted positions are read
+off a running count in value order instead, and a group too big to sort in one task is first narrowed down
+to the few values around those positions.
+
+The functions pass around weighted values: the keys, a `value` (null where there is none), and the number
+of rows `n` that it stands for.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,47 +14,93 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.values import finite
-from mastwatch.operators.skew import reusable, running_totals
+from mastwatch.operators.skew import is_small, lookup_join, oversized_keys, running_totals
+from mastwatch.session import checkpoint
+
+# Buckets per doubling of the value, which makes each about 0.3% wide; the offset keeps tiny values apart from 0.
+_BUCKET = "coalesce(signum(value) * (floor(256 * log2(abs(value))) + 300000), value)"
+
+
+def weighted_values(rows: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
+    return rows.select(*keys, finite(metric).alias("value"), F.lit(1).alias("n"))
+
 
+def merge_values(values: DataFrame, keys: Sequence[str], weights: Sequence[str] = ("n",)) -> DataFrame:
+    """One row per key and distinct value. Loads have two decimals, so this shrinks a hot key on the map side."""
+    return values.groupBy(*keys, "value").agg(*(F.sum(weight).alias(weight) for weight in weights))
 
-def value_counts(rows: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
-    """How often (`n`) each key has each `value`. Rows without a finite value count under null."""
-    return rows.groupBy(*keys, finite(metric).alias("value")).agg(F.count("*").alias("n"))
 
+def narrow_down(values: DataFrame, keys: Sequence[str], weights: Sequence[str], is_decisive: Column) -> DataFrame:
+    """As `merge_values`, but keeping separate values only where the answer depends on them.
 
-def merge_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add up value counts from several batches, or from finer keys."""
-    return counts.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    One scan sums the weights per narrow range of values. `is_decisive` picks ranges by their
+    `running_totals`, and a second scan fetches the values in those. Every other range becomes a single
+    value with all its weight, so running totals stay exact and the rows themselves are never shuffled.
+    """
+    bucketed = values.withColumn("bucket", F.expr(_BUCKET))
+    sums = bucketed.groupBy(*keys, "bucket").agg(F.min("value").alias("value"), *(F.sum(w).alias(w) for w in weights))
+    totals = running_totals(checkpoint(sums), keys, [F.asc("value")], weights)
+    buckets = checkpoint(totals.withColumn("decisive", F.coalesce(is_decisive & F.isnotnull("value"), F.lit(False))))
+    decisive = buckets.where("decisive").select(*keys, "bucket")
+    exact = merge_values(lookup_join(bucketed, decisive, [*keys, "bucket"], "left_semi"), keys, weights)
+    return checkpoint(exact.unionByName(buckets.where("NOT decisive").select(*keys, "value", *weights)))
 
 
-def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, float]) -> DataFrame:
+def percentiles_of_values(values: DataFrame, keys: Sequence[str], percents: Mapping[str, float]) -> DataFrame:
     """Per key: `n_rows`, `n_values`, and one column per entry of `percents`, null without values.
 
     Percentiles interpolate linearly, so the median of an even count is the mean of the middle two.
+    Large inputs are scanned several times; checkpoint them if they are costly.
     """
-    valued = counts.withColumn("n_valued", F.when(F.isnull("value"), 0).otherwise(F.col("n")))
-    totals = running_totals(valued, keys, [F.asc("value")], ["n_valued"])
-    return totals.groupBy(*keys).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
-        F.coalesce(F.sum("n_valued"), F.lit(0)).alias("n_values"),
-        *(_percentile(percent).alias(name) for name, percent in percents.items()),
-    )
+    if not all(0 <= percent <= 100 for percent in percents.values()):
+        raise ValueError(f"percentiles must be from 0 to 100, not {dict(percents)}")
+    weights = ["n", "n_valued"]
+    values = values.withColumn("n_valued", F.expr("CASE WHEN value IS NULL THEN 0 ELSE n END"))
+
+    def read_off(rows: DataFrame, all_fit: bool = False) -> DataFrame:
+        return running_totals(rows, keys, [F.asc("value")], ["n_valued"], all_fit).groupBy(*keys).agg(
+            F.expr("coalesce(sum(n), 0)").alias("n_rows"),
+            F.expr("coalesce(sum(n_valued), 0)").alias("n_values"),
+            *(_percentile(percent).alias(name) for name, percent in percents.items()),
+        )
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return read_off(narrow_down(rows, keys, weights, F.expr(" OR ".join(map(_holds_position, percents.values())))))
+
+    if is_small(values):
+        return read_off(merge_values(values, keys, weights), all_fit=True)
+    if not keys:
+        return narrowed(values)
+    hot = oversized_keys(values, keys)
+    if hot.isEmpty():
+        return read_off(values, all_fit=True)
+    light = read_off(lookup_join(values, hot, keys, "left_anti"), all_fit=True)
+    return light.unionByName(narrowed(lookup_join(values, hot, keys, "left_semi")))
 
 
 def percentiles(rows: DataFrame, keys: Sequence[str], metric: str, percents: Mapping[str, float]) -> DataFrame:
-    """Exact percentiles of the finite values of `metric`; see `percentiles_of_counts`."""
-    return percentiles_of_counts(reusable(value_counts(rows, keys, metric)), keys, percents)
+    """Exact percentiles of the finite values of `metric` per key. Rows with a null key are left out."""
+    named = rows.dropna(subset=list(keys)) if keys else rows
+    return percentiles_of_values(weighted_values(named, keys, metric), keys, percents)
 
 
 def median_by_key(rows: DataFrame, keys: Sequence[str], metric: str, name: str = "median") -> DataFrame:
-    """The exact median of `metric` per key, with `n_rows` and `n_values`. Rows with a null key are left out."""
-    return percentiles(rows.dropna(subset=list(keys)), keys, metric, {name: 50})
+    """The exact median of `metric` per key, with `n_rows` and `n_values`."""
+    return percentiles(rows, keys, metric, {name: 50})
+
+
+def _position(percent: float) -> str:
+    """Where the percentile lies among a key's sorted values, counted from 0; between two of them if not whole."""
+    return f"(n_valued_total - 1) * {float(percent)}D / 100"
+
+
+def _holds_position(percent: float) -> str:
+    position = _position(percent)
+    return f"(n_valued_so_far > floor({position}) AND n_valued_so_far - n_valued <= ceil({position}))"
 
 
 def _percentile(percent: float) -> Column:
-    if not 0 <= percent <= 100:
-        raise ValueError(f"a percentile must be from 0 to 100, not {percent}")
-    position = f"(n_valued_total - 1) * {float(percent)}D / 100"
+    position = _position(percent)
     below = f"min(CASE WHEN n_valued_so_far > floor({position}) THEN value END)"
     above = f"min(CASE WHEN n_valued_so_far > ceil({position}) THEN value END)"
     share = f"max({position} - floor({position}))"

@@ -6,7 +6,7 @@ functions here check sizes first and split the work when a key is too big for th
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,14 +74,22 @@ def first_per_key(
     return first.withColumnRenamed("_position", position) if position else first.drop("_position")
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weights: Sequence[str]) -> DataFrame:
+def oversized_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should get, computed once."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    return checkpoint(sizes.where(F.col("_size") > rows_per_task(rows.sparkSession)).drop("_size"))
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weights: Sequence[str], all_fit: bool = False
+) -> DataFrame:
     """For each weight `w`, add `w_so_far` (its sum up to this row of the key) and `w_total` (over the key).
 
     `order` must be unique within a key. If a key is too big for one task, the rows are cut into
     consecutive slices, each of which is summed on its own and starts from the total of those before it.
-    Large inputs are read more than once, so pass them through `reusable` if they are costly.
+    Large inputs are read once more to check that, unless the caller knows that `all_fit`.
     """
-    slices = _slices_needed(rows, keys)
+    slices = 1 if all_fit else _slices_needed(rows, keys)
     if slices == 1:
         whole = Window.partitionBy(*keys)
         so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -129,30 +137,34 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     return lookup_join(rows, ranks, [*keys, value], "left")
 
 
-def flag_highest(rows: DataFrame, keys: Sequence[str], score: str, tie: str, one_in: int, flag: str) -> DataFrame:
-    """Add `flag`, true for the ceil(n / one_in) highest of a key's n scores; ties go to the lower `tie`.
+def flag_highest(rows: DataFrame, keys: Sequence[str], flags: Mapping[str, str], tie: str, one_in: int) -> DataFrame:
+    """Add each of `flags`: true for the ceil(n / one_in) highest of a key's n values in the column that it maps to.
 
-    Big keys aren't sorted whole: a quantile sketch rules out all but about twice the wanted share,
-    the exact cut-off is found among those, and every row is compared with it.
+    Ties go to the lower `tie`. Big keys aren't sorted whole: every row is compared with its key's cut-off.
     """
-    order = [F.desc(score), F.asc(tie)]
+    flagged = rows
     if _slices_needed(rows, keys) == 1:
         whole = Window.partitionBy(*keys)
-        ahead = F.row_number().over(whole.orderBy(*order)).cast("long") - 1
-        return rows.withColumn(flag, ahead * one_in < F.count("*").over(whole))
-
+        for flag, score in flags.items():
+            ahead = F.row_number().over(whole.orderBy(F.desc(score), tie)).cast("long") - 1
+            flagged = flagged.withColumn(flag, ahead * one_in < F.count("*").over(whole))
+        return flagged
+    for flag, score in flags.items():
+        made_it = F.expr(f"{score} > _score OR ({score} = _score AND {tie} <= _tie)")
+        cutoffs = _cutoffs(rows.select(*keys, score, tie), keys, score, tie, one_in)
+        flagged = lookup_join(flagged, cutoffs, keys).withColumn(flag, made_it).drop("_score", "_tie")
+    return flagged
+
+
+def _cutoffs(rows: DataFrame, keys: Sequence[str], score: str, tie: str, one_in: int) -> DataFrame:
+    """Each key's last flagged row. A sketch rules out all but twice the wanted share, and only the rest is sorted."""
     floors = rows.groupBy(*keys).agg(
         F.ceil(F.count("*") / one_in).alias("_wanted"),
-        F.percentile_approx(score, max(0.0, 1 - 2 / one_in), 100 * one_in).alias("_floor"),
-    )
-    candidates = lookup_join(rows.select(*keys, score, tie), floors, keys).where(F.col(score) >= F.col("_floor"))
-    cutoffs = (
-        with_position(checkpoint(candidates), keys, order)
-        .where(F.col("position") == F.col("_wanted"))
-        .select(*keys, F.col(score).alias("_score"), F.col(tie).alias("_tie"))
+        F.percentile_approx(score, max(0.0, 1 - 2 / one_in), 10 * one_in).alias("_floor"),
     )
-    made_it = (F.col(score) > F.col("_score")) | ((F.col(score) == F.col("_score")) & (F.col(tie) <= F.col("_tie")))
-    return lookup_join(rows, cutoffs, keys).withColumn(flag, made_it).drop("_score", "_tie")
+    candidates = checkpoint(lookup_join(rows, floors, keys).where(F.col(score) >= F.col("_floor")))
+    last = with_position(candidates, keys, [F.desc(score), F.asc(tie)]).where("position = _wanted")
+    return last.select(*keys, F.col(score).alias("_score"), F.col(tie).alias("_tie"))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -24,12 +24,12 @@ def anomaly_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_iforest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading with its governorate's isolation forest, and flag the highest one percent."""
-    return _detect(spark, data_dir, IsolationForest(), "score")
+    return _detect(spark, data_dir, IsolationForest()).drop("reconstruction")
 
 
 def anomaly_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading by its governorate's autoencoder's error, and flag the highest one percent."""
-    return _detect(spark, data_dir, Autoencoder(), "reconstruction", "score")
+    return _detect(spark, data_dir, Autoencoder())
 
 
 def anomaly_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def governorate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select("governorate", position.alias("position"), "row_id", "cell_name", "prb_load_dl", "weight")
 
 
-def _detect(spark: SparkSession, data_dir: str, detector: Detector, *outputs: str) -> DataFrame:
-    rows = feature_rows(read_readings(spark, data_dir))
-    models = train_detectors(rows, [detector], new_folder(spark, f"{detector.name}-models"))
-    return flag_anomalies(score_readings(rows, models)).select("row_id", "governorate", *outputs, "is_anomaly")
+def _detect(spark: SparkSession, data_dir: str, detector: Detector) -> DataFrame:
+    rows, name = feature_rows(read_readings(spark, data_dir)), detector.name
+    models = train_detectors(rows, [detector], new_folder(spark, f"{name}-models"))
+    flags = flag_anomalies(score_readings(rows, models, reconstruct=True), [name])
+    return flags.selectExpr("row_id", "governorate", "reconstruction", f"{name} AS score", f"{name}_flag AS is_anomaly")

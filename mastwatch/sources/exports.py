@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.functions.text import typed_field_sql
-from mastwatch.schema import EXPORT_COLUMNS, EXPORT_FIELDS, EXPORT_HEADERS
+from mastwatch.functions.text import parse_line
+from mastwatch.functions.values import computed_once
+from mastwatch.schema import EXPORT_HEADERS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BLANK_OR_HEADER = rf'\A(?:\p{{IsWhite_Space}}*+\z|\x{{FEFF}}?"?{EXPORT_HEADERS[0]}"?,)'
 # A line's place in the scan of its file. A task that is run again reads the same lines in the same order.
 _LINE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, monotonically_increasing_id())"
 
@@ -15,17 +17,16 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV files as readings: the 68 typed columns, bound by position, after ids for the row and its file.
 
     This is the reader for big exports: Spark splits a file between tasks, so it can be of any size.
-    Headers repeated inside a file are dropped. It can't number lines or judge a file as a whole;
-    `read_files` can.
+    No task sees a whole file, so a header is any line whose first field is 'Date', and lines end at
+    LF or CR only. To number lines or judge a file as a whole, use `read_files`.
     """
-    as_text = ", ".join(f"{column} string" for column in EXPORT_COLUMNS)
-    fields = spark.read.csv(path, schema=as_text, header=True, escape='"', mode="PERMISSIVE")
-    return fields.where(~F.col("date_text").eqNullSafe(EXPORT_HEADERS[0])).selectExpr(
-        f"{_LINE_ID} AS row_id",
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS batch_id",
-        "_metadata.file_modification_time AS received_at",
-        *(f"{typed_field_sql(field.column, field.type)} AS {field.column}" for field in EXPORT_FIELDS),
-    )
+    lines = spark.read.text(path).where(~F.col("value").rlike(_BLANK_OR_HEADER))
+    return lines.select(
+        F.expr(_LINE_ID).alias("row_id"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("batch_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        computed_once(parse_line(F.col("value"))).alias("parsed"),
+    ).select("row_id", "batch_id", "received_at", "parsed.*")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

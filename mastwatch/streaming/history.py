@@ -13,13 +13,14 @@ from mastwatch.functions.dates import week_of
 from mastwatch.functions.values import comparable, fingerprint
 from mastwatch.operators.cleaning import with_day
 from mastwatch.operators.filters import TimeRange, in_time_range
-from mastwatch.operators.monitoring import LOAD, CellRanking, load_counts
-from mastwatch.operators.percentiles import merge_counts
+from mastwatch.operators.monitoring import LOAD, CellRanking, cell_loads
+from mastwatch.operators.percentiles import merge_values
 from mastwatch.operators.series import measured
 from mastwatch.operators.skew import first_per_key
 from mastwatch.schema import EXPORT_COLUMNS, OVERLOAD
+from mastwatch.session import cached
 from mastwatch.sources.table import Step, Table
-from mastwatch.streaming.job import StreamJob, cached
+from mastwatch.streaming.job import StreamJob
 
 _WEEK = timedelta(7)
 
@@ -64,9 +65,8 @@ class TopCells(StreamJob):
         return in_time_range(stream, self._period).select("cell_name", LOAD)
 
     def write(self, batch: DataFrame, step: Step) -> None:
-        self.counts.append(load_counts(batch), step)
-        ranking = CellRanking(merge_counts(self.counts.read(), ["cell_name"]))
-        self.table.replace(ranking.top(self._n), step=step)
+        self.counts.append(merge_values(cell_loads(batch), ["cell_name"]), step)
+        self.table.replace(CellRanking(self.counts.read()).top(self._n), step=step)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,8 +1,6 @@
 """What all streaming jobs share: a checkpoint, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,13 +49,3 @@ class StreamJob(ABC):
         """Work off everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows`, computed once for all the writes of a batch. Lost partitions are recomputed from the source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

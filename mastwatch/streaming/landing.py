@@ -7,10 +7,10 @@ from mastwatch.functions.text import decode
 from mastwatch.functions.values import finite
 from mastwatch.operators.cleaning import clean, row_to_json, validate_geo
 from mastwatch.operators.payloads import decodable_files, parse_files, undecodable_files
-from mastwatch.session import run_together
+from mastwatch.session import cached, run_together
 from mastwatch.sources.store import ReadingStore
 from mastwatch.sources.table import Step, Table
-from mastwatch.streaming.job import StreamJob, cached
+from mastwatch.streaming.job import StreamJob
 
 
 class LandingIngest(StreamJob):

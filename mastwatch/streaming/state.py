@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from mastwatch.functions.values import finite
 from mastwatch.operators.cleaning import dated, keyed, with_point
 from mastwatch.schema import RADIO_CELL
+from mastwatch.session import cached
 from mastwatch.sources.table import Step, Table
-from mastwatch.streaming.job import StreamJob, cached
+from mastwatch.streaming.job import StreamJob
 
 
 class DailyKpis(StreamJob):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.jobs.experiments import anomaly_experiment
 from mastwatch.jobs.training import train_detectors
-from mastwatch.operators.detection import DEFAULT_DETECTORS, feature_rows, flag_anomalies, score_readings
+from mastwatch.operators.detection import DEFAULT_DETECTORS, feature_rows, flag_anomalies, score_readings, scores_by_model
 from mastwatch.operators.skew import ROWS_PER_TASK
 from mastwatch.plans.anomalies import queries
 from mastwatch.schema import DETECTOR_FEATURES
@@ -62,15 +62,17 @@ def test_far_readings_outscore_nearly_all_others_on_the_sample_tables(spark, que
 def test_sharded_training_and_scoring_find_the_faults_in_any_row_order(spark, planted, tmp_path):
     def detect(readings, name):
         rows = feature_rows(readings)
-        return flag_anomalies(score_readings(rows, train_detectors(rows, DEFAULT_DETECTORS, str(tmp_path / name))))
+        models = train_detectors(rows, DEFAULT_DETECTORS, str(tmp_path / name))
+        return flag_anomalies(score_readings(rows, models, reconstruct=True), ["iforest", "autoencoder"])
 
     with settings(spark, {**AS_IF_HUGE, ROWS_PER_TASK: "1000"}):
         flags = detect(planted, "first").checkpoint()
         assert_same_rows(flags, detect(planted.orderBy(F.desc("row_id")).repartition(3), "second"))
-    by_model = flags.toPandas().set_index("row_id").groupby("model")
+    flags = flags.toPandas().set_index("row_id")
     # A forest can't tell a reading beyond its sample from the sample's edge, so it ranks faults less sharply.
-    assert by_model.get_group("autoencoder").is_anomaly[range(5)].all()
-    for _, scored in by_model:
+    assert flags.autoencoder_flag[range(5)].all()
+    for name in ("iforest", "autoencoder"):
+        scored = flags.assign(score=flags[name], is_anomaly=flags[f"{name}_flag"])
         assert scored.groupby("governorate").score.rank(pct=True)[range(5)].mean() > 0.95
         assert len(scored) == 1750 and scored.is_anomaly[[1500, 1501, 1502]].all()
         assert scored[scored.governorate == "Same"].score.nunique() == 1
@@ -91,5 +93,5 @@ def test_an_experiment_logs_saves_and_reports(spark, planted, tmp_path):
     network = saved.where("governorate = 'Big' AND model = 'autoencoder'")
     expected = verdicts.where("governorate = 'Big'").selectExpr("row_id", "autoencoder_score AS score")
     assert_same_rows(tracker.scores_of(network.first().run_id).select("row_id", "score"), expected)
-    assert_same_rows(score_readings(feature_rows(planted), network).dropna(subset="model").select("row_id", "score"), expected)
+    assert_same_rows(scores_by_model(score_readings(feature_rows(planted), network)).dropna().select("row_id", "score"), expected)
     assert rows_of(Table(spark, str(tmp_path / "skipped")).read(), "governorate", "reason") == [("Tiny", "only 99 of the 100 readings needed")]

@@ -61,7 +61,7 @@ def test_exactly_the_highest_share_is_flagged(spark, any_size, one_in):
     for group in by_key(rows).values():
         ranked = sorted(group, key=lambda row: (-row[2], row[1]))
         expected |= {number for _, number, _ in ranked[: math.ceil(len(group) / one_in)]}
-    flags = rows_of(skew.flag_highest(table(spark, rows), ["key"], "value", "id", one_in, "flag"), "id", "flag")
+    flags = rows_of(skew.flag_highest(table(spark, rows), ["key"], {"flag": "value"}, "id", one_in), "id", "flag")
     assert flags == [(number, number in expected) for number in range(len(rows))]
 
 
