@@ -59,7 +59,9 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the load map, the top-five bar chart and the top-fifty table from the store."""
     panels = Dashboard(spark, args.output)
-    panels.refresh(_stored(spark, args), TimeRange(args.start, args.end or datetime.now(timezone.utc)), filters=args.where)
+    panels.refresh(
+        _stored(spark, args), TimeRange(args.start, args.end or datetime.now(timezone.utc)), filters=args.where
+    )
     return panels.bar.read().orderBy("rank")
 
 

@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def not_null(*names: str) -> Column:
+    """All the columns have a value. Unlike `dropna`, this reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names) or "true")
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and infinities, null for null."""
     return F.abs(value) < math.inf

@@ -28,7 +28,11 @@ class Dashboard:
         self.table = Table(spark, f"{path}/table")
 
     def refresh(
-        self, readings: DataFrame, period: TimeRange, viewport: Box = SAVED_VIEWPORT, filters: Sequence[Column | str] = ()
+        self,
+        readings: DataFrame,
+        period: TimeRange,
+        viewport: Box = SAVED_VIEWPORT,
+        filters: Sequence[Column | str] = (),
     ) -> None:
         """Recompute all panels and replace those of the previous refresh. The viewport applies to the map only.
 

@@ -112,7 +112,9 @@ class _Experiment:
         self._started_at = datetime.now(timezone.utc)
         self.run_id = F.xxhash64(F.lit(self._name), _KEY, "model").alias("run_id")
 
-    def finish(self, kind: str, models: DataFrame, figures: DataFrame, skipped: DataFrame, **artifacts: DataFrame) -> None:
+    def finish(
+        self, kind: str, models: DataFrame, figures: DataFrame, skipped: DataFrame, **artifacts: DataFrame
+    ) -> None:
         """Log the runs of `models`, with each further column of `figures` as a metric, and save the models."""
         now, step = F.lit(datetime.now(timezone.utc)), Step(f"{kind}-{self._name}")
         settings = F.map_entries(F.from_json("settings", "map<string, string>"))
@@ -128,9 +130,10 @@ class _Experiment:
         metrics = figures.unpivot([_KEY, "model"], None, "metric", "metric_value").select(
             self.run_id, "metric", F.lit(0).alias("step"), F.col("metric_value").cast("double"), now.alias("logged_at")
         )
+        tracker = Tracker(self._spark, f"{self._output}/tracking")
         run_together(
             self._spark,
-            lambda: Tracker(self._spark, f"{self._output}/tracking").record(runs, metrics, **artifacts),
+            lambda: tracker.record(runs, metrics, may_repeat=False, **artifacts),
             lambda: Table(self._spark, f"{self._output}/{kind}").append(models.select(self.run_id, "*"), step),
             lambda: Table(self._spark, f"{self._output}/skipped").append(
                 skipped.withColumn("experiment", F.lit(self._name)), step

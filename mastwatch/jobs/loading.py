@@ -39,7 +39,7 @@ def merge_files(files: DataFrame, store: ReadingStore) -> None:
 
 def backfill(archived_files: DataFrame, store: ReadingStore, first: date, last: date) -> None:
     """Rebuild the days from `first` to `last` from the archive. Files with identical bytes count once."""
-    store.rebuild_days(clean(parse_files(without_resent_files(archived_files))), first, last)
+    store.rebuild_days(clean(parse_files(without_resent_files(archived_files), (first, last))), first, last)
 
 
 def rejected_documents(store: ReadingStore) -> Table:

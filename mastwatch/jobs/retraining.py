@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.functions.values import comparable, root_mean_square
+from mastwatch.functions.values import comparable, not_null, root_mean_square
 from mastwatch.jobs.training import MIN_SERIES_DAYS
 from mastwatch.operators.autoregression import WEEK
 from mastwatch.operators.baselines import feature_drift
@@ -95,7 +95,9 @@ class ModelRegistry:
             F.min_by("model", F.struct("rank", "model")).alias("best")
         )
         candidates = with_models(hold_out(series.where(F.col("n_days") >= MIN_TRAINING_DAYS), 0), DEFAULT_FORECASTERS)
-        tasks = candidates.join(best, _KEY, "left").where(F.col("model") == F.coalesce("best", F.lit(_FALLBACK_FORECASTER)))
+        tasks = candidates.join(best, _KEY, "left").where(
+            F.col("model") == F.coalesce("best", F.lit(_FALLBACK_FORECASTER))
+        )
         self.forecasters.append(saved_forecasters(fit_forecasters(tasks, _KEY), _KEY))
 
     def _challenge_forecasters(self, readings: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ class ModelRegistry:
 
         def losses(models: DataFrame) -> DataFrame:
             alert_share = F.avg(F.col("is_anomaly").cast("int"))
-            scores = score_against_thresholds(held_out, models).dropna(subset=["model"])
+            scores = score_against_thresholds(held_out, models).where(not_null("model"))
             return scores.groupBy(*_MODEL).agg(F.abs(alert_share - 1 / ONE_IN).alias("loss"))
 
         new = checkpoint(_new_detectors(feature_rows(readings.where(~is_held_out))))
@@ -126,7 +128,7 @@ def _drift_by_governorate(readings: DataFrame, since: date, min_drift: float) ->
     by_chance = _CRITICAL_FACTOR * F.sqrt(F.try_divide(F.lit(1), "n_training") + F.try_divide(F.lit(1), "n_recent"))
     return (
         feature_drift(readings, since)
-        .dropna(subset=["ks"])
+        .where(not_null("ks"))
         .groupBy(_KEY)
         .agg(
             F.max_by("feature", F.struct("ks", "feature")).alias("drift_feature"),
@@ -148,7 +150,9 @@ def _without(rows: DataFrame, saved: Table) -> DataFrame:
     return lookup_join(rows, saved.read().select(_KEY).distinct(), [_KEY], "left_anti")
 
 
-def _promote(saved: Table, new_models: DataFrame, old_losses: DataFrame, new_losses: DataFrame, measure: str) -> DataFrame:
+def _promote(
+    saved: Table, new_models: DataFrame, old_losses: DataFrame, new_losses: DataFrame, measure: str
+) -> DataFrame:
     """Save the new models that beat the old ones, and return the comparison."""
     contest = checkpoint(
         old_losses.withColumnRenamed("loss", "old_loss")

@@ -8,6 +8,7 @@ import numpy as np
 _BOUND = 0.99
 _GRID = np.linspace(-0.95, 0.95, 39)
 _REFINEMENTS = 14
+_DAYS_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Arima:
         size = self.order[0] + self.order[2] + self.seasonal_order[0] + self.seasonal_order[2]
 
         def best_of(candidates: np.ndarray) -> tuple[np.ndarray, float]:
-            errors = (_residuals(changes - drift, *self._coefficients(candidates)) ** 2).sum(axis=0)
+            errors, _ = _one_step_errors(changes - drift, *self._coefficients(candidates))
             return candidates[errors.argmin()], float(errors.min())
 
         random = np.random.default_rng(0)
@@ -52,7 +53,7 @@ class Arima:
     def forecast(self, state: dict, history: np.ndarray, first_day: int, horizon: int) -> np.ndarray:
         differencing, ar, ma = self._differencing(), np.array(state["ar"]), np.array(state["ma"])
         changes = np.convolve(history, differencing, "valid") - state["drift"]
-        shocks = _residuals(changes, ar[None], ma[None])[:, 0]
+        shocks = _one_step_errors(changes, ar[None], ma[None])[1][:, 0]
         values, changes, shocks = list(history), list(changes), list(shocks)
         for _ in range(horizon):
             changes.append(_weigh_latest(changes, ar) + _weigh_latest(shocks, ma))
@@ -98,7 +99,7 @@ def _weigh_latest(values: list[float], weights: np.ndarray) -> float:
 
 
 def _lag_polynomial(plain: np.ndarray, seasonal: np.ndarray, period: int) -> np.ndarray:
-    """The product of the plain and the seasonal polynomial with these partial autocorrelations, without its leading 1."""
+    """The plain times the seasonal polynomial with these partial autocorrelations, without its leading 1."""
 
     def from_partials(partials: np.ndarray) -> np.ndarray:
         polynomial = np.ones((len(partials), 1))
@@ -114,14 +115,18 @@ def _lag_polynomial(plain: np.ndarray, seasonal: np.ndarray, period: int) -> np.
     return product[:, 1:]
 
 
-def _residuals(changes: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """The one-step errors by day and candidate; 0 for the first days, which only start the recursion."""
+def _one_step_errors(changes: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per candidate, the sum of the squared errors and the last errors, oldest first.
+
+    The first days only start the recursion and count as 0. Days go by in blocks, so that memory stays
+    bounded when a mistyped year makes a series very long.
+    """
     p, q = ar.shape[1], ma.shape[1]
-    shocks = np.zeros((q + len(changes), len(ar)))
-    if len(changes) > p:
-        windows = np.lib.stride_tricks.sliding_window_view(changes, p + 1)
-        shocks[q + p :] = windows[:, -1:] - windows[:, :-1] @ ar[:, ::-1].T
-    oldest_first = ma[:, ::-1].T
-    for day in range(q + p, len(shocks)):
-        shocks[day] -= (oldest_first * shocks[day - q : day]).sum(axis=0)
-    return shocks[q:]
+    oldest_first, sse, shocks = ma[:, ::-1].T, np.zeros(len(ar)), np.zeros((q, len(ar)))
+    for start in range(p, len(changes), _DAYS_PER_BLOCK):
+        windows = np.lib.stride_tricks.sliding_window_view(changes[start - p : start + _DAYS_PER_BLOCK], p + 1)
+        block = np.vstack([shocks, windows[:, -1:] - windows[:, :-1] @ ar[:, ::-1].T])
+        for day in range(q, len(block)):
+            block[day] -= (oldest_first * block[day - q : day]).sum(axis=0)
+        sse, shocks = sse + (block[q:] ** 2).sum(axis=0), block[len(block) - q :]
+    return sse, shocks

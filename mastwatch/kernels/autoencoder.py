@@ -40,7 +40,9 @@ class Autoencoder:
         start = self._start(variances, axes, random)
         steps = max(self.min_steps, math.ceil(len(rows) / self.batch_size))
         batches = np.resize(random.permutation(len(rows)), (steps, self.batch_size))
-        trained = adam(start, lambda weights, step: self._gradient(weights, rows[batches[step]]), steps, self.learning_rate)
+        trained = adam(
+            start, lambda weights, step: self._gradient(weights, rows[batches[step]]), steps, self.learning_rate
+        )
         allowed = np.mean((rows @ axes @ axes.T - rows) ** 2) + self.slack
         return trained if np.mean((self._reconstruct(trained, rows) - rows) ** 2) <= allowed else start
 
@@ -91,7 +93,13 @@ class Autoencoder:
         for half, inputs, units in ((decoder, code, decoder_units), (encoder, rows, encoder_units)):
             linear, _, inward, _, outward = half
             on_units = error @ outward.T * (1 - np.abs(units)) ** 2
-            slopes[:0] = [inputs.T @ error, error.sum(axis=0), inputs.T @ on_units, on_units.sum(axis=0), units.T @ error]
+            slopes[:0] = [
+                inputs.T @ error,
+                error.sum(axis=0),
+                inputs.T @ on_units,
+                on_units.sum(axis=0),
+                units.T @ error,
+            ]
             error = error @ linear.T + on_units @ inward.T
         return np.concatenate([slope.ravel() for slope in slopes])
 

@@ -41,7 +41,9 @@ class Lstm:
         windows = (windows / scale).astype(np.float32).astype(float)
 
         def gradient(current: np.ndarray, step: int) -> np.ndarray:
-            batch = windows if len(windows) <= self.batch_size else windows[random.integers(len(windows), size=self.batch_size)]
+            batch = windows
+            if len(windows) > self.batch_size:
+                batch = windows[random.integers(len(windows), size=self.batch_size)]
             return self._gradient(current, batch) + self.weight_decay * current
 
         return {"scale": scale, "weights": adam(weights, gradient, self.steps, self.learning_rate).tolist()}

@@ -43,7 +43,8 @@ def _batch_moments(rows: np.ndarray) -> tuple[np.ndarray, ...]:
     shifted = np.where(present, rows - origin, 0)
     n, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted**2).T @ mask
     offset = sums / np.maximum(n, 1)
-    mean, squares, products = origin[:, None] + offset, raw_squares - sums * offset, shifted.T @ shifted - sums * offset.T
+    mean = origin[:, None] + offset
+    squares, products = raw_squares - sums * offset, shifted.T @ shifted - sums * offset.T
     # A column that is (nearly) constant in just the rows shared with another is summed again, on those rows.
     for a, b in np.argwhere(squares < _CANCELLATION * raw_squares):
         pair = rows[present[:, a] & present[:, b]][:, [a, b]]

@@ -1,11 +1,14 @@
 """Forecasters with a closed-form fit, written in Spark SQL alone so that they scale to a model per cell."""
 
-from pyspark.sql import DataFrame, Window
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.values import comparable, root_mean_square
 from mastwatch.operators.series import daily_means
 from mastwatch.schema import OVERLOAD
+from mastwatch.session import checkpoint
 
 WEEK = 7
 MIN_DAYS = 28
@@ -14,7 +17,9 @@ MIN_DAYS = 28
 _RELATIVE_NOISE = 1e-12
 
 
-def forecast_differenced(series: DataFrame, key: str, lag: int, horizon: int = WEEK, min_days: int = MIN_DAYS) -> DataFrame:
+def forecast_differenced(
+    series: DataFrame, key: str, lag: int, horizon: int = WEEK, min_days: int = MIN_DAYS
+) -> DataFrame:
     """Forecast each `daily_series` by an AR(1) model with a constant on its differences over `lag` days.
 
     Lag 1 is ARIMA(1,1,0) with drift, and lag 7 is seasonal ARIMA(1,0,0)(0,1,0). One row per future `day`
@@ -52,6 +57,28 @@ def backtest_weekly(series: DataFrame, key: str, min_days: int = MIN_DAYS) -> Da
     )
 
 
+def forecast_with_intervals(series: DataFrame, key: str, confidence: float = 0.95) -> DataFrame:
+    """Next week's seasonal forecast, with the band from `low` to `high` in which the value should fall.
+
+    The band's width comes from the errors that the same model made at that horizon in the backtest, so
+    a series too short for a backtest has no rows.
+    """
+    series = checkpoint(series)
+    errors = backtest_weekly(series, key).where(F.col("model") == "sarima").drop("model")
+    horizon = F.row_number().over(Window.partitionBy(key).orderBy("day"))
+    forecasts = forecast_differenced(series, key, WEEK).withColumn("horizon", horizon)
+    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("rmse")
+    return forecasts.join(errors, [key, "horizon"]).select(
+        key,
+        "day",
+        "horizon",
+        "yhat",
+        (F.col("yhat") - margin).alias("low"),
+        (F.col("yhat") + margin).alias("high"),
+        "n_origins",
+    )
+
+
 def forecast_weekday_trend(
     readings: DataFrame, key: str, metric: str, horizon: int = WEEK, min_days: int = MIN_DAYS, limit: float = OVERLOAD
 ) -> DataFrame:
@@ -117,7 +144,7 @@ def _fit_at_every_day(series: DataFrame, key: str, lag: int) -> DataFrame:
     ).withColumn("intercept", F.expr("mean_change - phi * mean_previous"))
 
 
-def _forecast(lag: int, horizon: int):
+def _forecast(lag: int, horizon: int) -> Column:
     """The next `horizon` values: each is the value `lag` days before it plus the next predicted change."""
     change = "intercept + phi * state.change"
     return F.expr(

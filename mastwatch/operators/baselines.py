@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.functions.values import comparable, finite
+from mastwatch.functions.values import comparable, finite, not_null
 from mastwatch.operators.cleaning import dated
 from mastwatch.operators.detection import feature_rows, feature_scaling
 from mastwatch.operators.percentiles import merge_values, narrow_down
@@ -21,7 +21,10 @@ def zscore_anomalies(readings: DataFrame, features: Sequence[str] = DETECTOR_FEA
     scaling = feature_scaling(rows, len(features)).drop("n_readings")
     indexes = range(len(features))
     distances = lookup_join(rows, scaling, ["governorate"]).withColumns(
-        {f"z{i}": F.expr(f"CASE WHEN std[{i}] > 0 THEN abs(features[{i}] - mean[{i}]) / std[{i}] ELSE 0D END") for i in indexes}
+        {
+            f"z{i}": F.expr(f"CASE WHEN std[{i}] > 0 THEN abs(features[{i}] - mean[{i}]) / std[{i}] ELSE 0D END")
+            for i in indexes
+        }
     )
     scored = distances.withColumn("score", F.array_max(F.array(*(f"z{i}" for i in indexes))))
     # Only a z-score within a millionth of the largest can tie with it, which spares rounding the others.
@@ -48,9 +51,10 @@ def seasonal_anomalies(
     earlier = F.array(*(days_away("y", key, -7 * weeks) for weeks in range(1, 5)))
     days = daily_means(readings, key, metric).withColumn("earlier", F.sort_array(F.array_compact(earlier)))
     baseline = "CASE array_size(earlier) WHEN 3 THEN earlier[1] WHEN 4 THEN (earlier[1] + earlier[2]) / 2 END"
-    judged = days.withColumn("baseline", F.expr(baseline)).where("baseline > 0").withColumn("ratio", F.try_divide("y", "baseline"))
+    judged = days.withColumn("baseline", F.expr(baseline)).where("baseline > 0")
+    judged = judged.withColumn("ratio", F.try_divide("y", "baseline"))
     kind = F.when(comparable("ratio") < drop, "drop").when(comparable("ratio") > surge, "surge")
-    return judged.select(key, "day", "y", "baseline", "ratio", kind.alias("kind")).dropna(subset=["kind"])
+    return judged.select(key, "day", "y", "baseline", "ratio", kind.alias("kind")).where(not_null("kind"))
 
 
 def feature_drift(readings: DataFrame, since: date, features: Sequence[str] = DETECTOR_FEATURES) -> DataFrame:
@@ -60,7 +64,9 @@ def feature_drift(readings: DataFrame, since: date, features: Sequence[str] = DE
     """
     keys, counts, sums = ["governorate", "index"], ["training", "recent"], ["training_sum", "recent_sum"]
     unpivoted = dated(readings, "governorate").select(
-        "governorate", (F.col("day") >= since).alias("is_recent"), F.posexplode(F.array(*features)).alias("index", "raw")
+        "governorate",
+        (F.col("day") >= since).alias("is_recent"),
+        F.posexplode(F.array(*features)).alias("index", "raw"),
     )
     values = unpivoted.withColumn("value", finite("raw")).selectExpr(
         *keys,

@@ -4,12 +4,14 @@ Most operators take readings either as parsed or as cleaned and stored. `with_da
 derive what is missing, and use the stored columns where they exist so that filters on them prune.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import format_iso, midnight, parse_day
 from mastwatch.functions.geo import fill_coordinate, is_missing, is_real_position, make_location, out_of_range
-from mastwatch.functions.values import is_finite
+from mastwatch.functions.values import computed_once, is_finite, not_null
 from mastwatch.schema import EXPORT_FIELDS
 
 
@@ -54,8 +56,20 @@ def with_day(readings: DataFrame) -> DataFrame:
 
 
 def dated(readings: DataFrame, *required: str) -> DataFrame:
-    """The readings that have a valid `day` and a value in each of the `required` text columns."""
-    return with_day(readings).dropna(subset=["day", *required])
+    """The readings that have a valid `day` and a value in each of the `required` columns."""
+    if "day" not in readings.columns:
+        readings = readings.withColumn("day", computed_once(parse_day("date_text")))
+    return readings.where(not_null("day", *required))
+
+
+def aggregate_by_day(readings: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The aggregates per key and valid `day`.
+
+    A valid day has only one spelling, so parsed readings are grouped by the text and only the groups' dates are read.
+    """
+    date = "day" if "day" in readings.columns else "date_text"
+    groups = readings.groupBy(*keys, date).agg(*aggregates)
+    return dated(groups).select(*keys, "day", *groups.columns[len(keys) + 1 :])
 
 
 def has_reading_key() -> Column:
@@ -65,7 +79,7 @@ def has_reading_key() -> Column:
 
 def keyed(readings: DataFrame) -> DataFrame:
     """The readings with a `day`, a site and a finite local cell number."""
-    return with_day(readings).where(has_reading_key())
+    return dated(readings).where(has_reading_key())
 
 
 def has_position(readings: DataFrame) -> Column:

@@ -39,8 +39,9 @@ def correlate(readings: DataFrame, columns: Sequence[str] = KPI_COLUMNS) -> Data
     )
 
     def merged(sums: str, left: str, right: str) -> str:
-        between = f"sum(n * shift_{left} * shift_{right}) - try_divide(sum(n * shift_{left}) * sum(n * shift_{right}), sum(n))"
-        return f"(sum({sums}) + {between})"
+        """The sums within the tasks, plus what the differences between the tasks' means add."""
+        a, b = f"shift_{left}", f"shift_{right}"
+        return f"(sum({sums}) + sum(n * {a} * {b}) - try_divide(sum(n * {a}) * sum(n * {b}), sum(n)))"
 
     spread = f"sqrt({merged('squares_a', 'a', 'a')}) * sqrt({merged('squares_b', 'b', 'b')})"
     pairs = shifted.groupBy("a", "b").agg(

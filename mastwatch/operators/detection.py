@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from mastwatch.functions.values import population_std
+from mastwatch.functions.values import not_null, population_std
 from mastwatch.kernels.autoencoder import Autoencoder
 from mastwatch.kernels.batches import to_lists, to_matrix, vector
 from mastwatch.kernels.forest import IsolationForest
@@ -91,11 +91,31 @@ def score_readings(rows: DataFrame, models: DataFrame, reconstruct: bool = False
 
 
 def flag_anomalies(scores: DataFrame, names: Sequence[str], one_in: int = ONE_IN) -> DataFrame:
-    """Add `<name>_flag` per detector, true for its highest scores in each governorate. Unscored readings are dropped."""
-    scored = checkpoint(scores.dropna(subset=list(names)))
+    """Add `<name>_flag` per detector, true for its highest scores in a governorate. Unscored readings are dropped."""
+    scored = checkpoint(scores.where(not_null(*names)))
     return flag_highest(scored, [_KEY], {f"{name}_flag": name for name in names}, "row_id", one_in)
 
 
+def explain_reconstructions(
+    scored: DataFrame, readings: DataFrame, models: DataFrame, features: Sequence[str] = DETECTOR_FEATURES
+) -> DataFrame:
+    """For readings scored with `reconstruct`: the `feature` that the autoencoder got most wrong.
+
+    `value` is what was measured and `expected` what the network made of the reading, both in the feature's
+    own unit. `error_share` is that feature's part of the score. The readings' own columns are added.
+    """
+    scaling = models.where(F.col("model") == Autoencoder.name).select(_KEY, "mean", "std")
+    rows = lookup_join(scored.join(readings.drop(_KEY), "row_id"), scaling, [_KEY])
+    errors = ", ".join(
+        f"named_struct('squared', power({_standardised_sql(name, i)} - reconstruction[{i}], 2), "
+        f"'feature', '{name}', 'value', {name}, 'expected', mean[{i}] + std[{i}] * reconstruction[{i}])"
+        for i, name in enumerate(features)
+    )
+    worst = rows.withColumn("worst", F.expr(f"array_max(array({errors}))")).select("*", "worst.*")
+    share = F.try_divide("squared", F.col(Autoencoder.name) * len(features))
+    return worst.withColumn("error_share", share).drop("worst", "squared", "mean", "std", "reconstruction")
+
+
 def scores_by_model(scores: DataFrame) -> DataFrame:
     """One row per reading and `model` with its `score`. A reading without any model keeps one row, with nulls."""
     entries = ", ".join(f"'{name}', {name}" for name in _KINDS)
@@ -148,19 +168,25 @@ def _fit_autoencoders(rows: DataFrame, scaling: DataFrame, network: Autoencoder)
         .groupBy(_KEY, "index")
         .agg(F.expr("sum(weight * n) / sum(n)").alias("weight"))
     )
-    return averaged.groupBy(_KEY).agg(F.sort_array(F.collect_list(F.struct("index", "weight")))["weight"].alias("weights"))
+    return averaged.groupBy(_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("index", "weight")))["weight"].alias("weights")
+    )
 
 
 def _feature_correlations(rows: DataFrame, scaling: DataFrame) -> DataFrame:
     """Per governorate, the flattened `correlation` matrix of its features; 0 for a constant one."""
     indexes = range(scaling.select(F.max(F.array_size("mean"))).first()[0] or 1)
     standardised = lookup_join(rows, scaling.select(_KEY, "mean", "std"), [_KEY]).selectExpr(
-        _KEY, *(f"coalesce(try_divide(features[{i}] - mean[{i}], std[{i}]), 0) AS z{i}" for i in indexes)
+        _KEY, *(f"{_standardised_sql(f'features[{i}]', i)} AS z{i}" for i in indexes)
     )
     products = ", ".join(f"avg(z{min(a, b)} * z{max(a, b)})" for a in indexes for b in indexes)
     return standardised.groupBy(_KEY).agg(F.expr(f"array({products})").alias("correlation"))
 
 
+def _standardised_sql(value: str, index: int) -> str:
+    return f"coalesce(try_divide({value} - mean[{index}], std[{index}]), 0)"
+
+
 def _per_shard(rows: DataFrame, sizes: DataFrame, shared: DataFrame) -> PandasCogroupedOps:
     """Cogroup shards of `rows` with copies of their governorate's `shared` rows.
 

@@ -53,7 +53,8 @@ def documents_as_readings(checked: DataFrame) -> DataFrame:
     """
     by_header = ", ".join(f"`{field.header}` {field.type}" for field in EXPORT_FIELDS)
     options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-    parsed = F.from_json("document", f"{by_header}, misfit string", options).cast(f"struct<{EXPORT_DDL}, misfit string>")
+    parsed = F.from_json("document", f"{by_header}, misfit string", options)
+    renamed = parsed.cast(f"struct<{EXPORT_DDL}, misfit string>")
     types = ", ".join(f"'{field.header}', '{field.type}'" for field in EXPORT_FIELDS)
     column_types = F.expr(f"map({types}, 'location', 'point')")
 
@@ -64,7 +65,7 @@ def documents_as_readings(checked: DataFrame) -> DataFrame:
     has_other_names = F.array_size(F.array_except(F.map_keys("members"), F.map_keys(column_types))) > 0
     left_over = F.transform_values(F.map_filter("members", is_left_over), lambda _, value: F.to_json(value))
     return (
-        checked.withColumn("parsed", computed_once(parsed))
+        checked.withColumn("parsed", computed_once(renamed))
         .select(
             "document_id",
             "received_at",

@@ -5,10 +5,10 @@ Files are sometimes uploaded twice, so forecast and score rows are made distinct
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastwatch.functions.values import comparable, finite, is_finite
+from mastwatch.functions.values import comparable, finite, is_finite, not_null
 from mastwatch.operators.cleaning import with_day
 from mastwatch.operators.series import daily_means
 from mastwatch.operators.skew import flag_highest, lookup_join, reusable, with_position, with_rank
@@ -25,7 +25,7 @@ def actual_user_load(readings: DataFrame) -> DataFrame:
 
 def finished(runs: DataFrame, *required: str) -> DataFrame:
     """The runs that finished and have a value in each of the `required` columns."""
-    return runs.where(F.col("status") == "FINISHED").dropna(subset=list(required))
+    return runs.where(F.col("status") == "FINISHED").where(not_null(*required))
 
 
 def forecast_rmse(runs: DataFrame, forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -59,9 +59,10 @@ def forecast_overlay(
     """Per governorate and `day`, the `actual` beside one column per model with its newest forecast."""
     usable = finished(runs, "governorate").where(F.col("model").isin(*models))
     newest = [
-        F.max_by("yhat", F.when(F.col("model") == model, F.struct("started_at", "run_id"))).alias(model) for model in models
+        F.max_by("yhat", F.when(F.col("model") == model, F.struct("started_at", "run_id"))).alias(model)
+        for model in models
     ]
-    chart = _forecast_points(usable, forecasts).dropna(subset=["yhat"]).groupBy("governorate", "day").agg(*newest)
+    chart = _forecast_points(usable, forecasts).where(not_null("yhat")).groupBy("governorate", "day").agg(*newest)
     return chart.join(actuals, ["governorate", "day"], "left").select("governorate", "day", "actual", *models)
 
 
@@ -71,7 +72,7 @@ def param_effects(runs: DataFrame, forecasts: DataFrame, actuals: DataFrame) ->
     errors = forecast_rmse(usable, forecasts, actuals).where("n > 0").select("run_id", "rmse")
     settings = usable.join(errors, "run_id").select("model", "rmse", F.inline(F.array_distinct("params")))
     return (
-        settings.dropna(subset=["name", "value"])
+        settings.where(not_null("name", "value"))
         .groupBy("model", F.col("name").alias("param_name"), F.col("value").alias("param_value"))
         .agg(F.count("*").alias("n_runs"), F.avg("rmse").alias("mean_rmse"), F.min("rmse").alias("best_rmse"))
     )
@@ -80,14 +81,15 @@ def param_effects(runs: DataFrame, forecasts: DataFrame, actuals: DataFrame) ->
 def training_curves(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per run with a validation loss: its best step, and how far training went on past it."""
 
-    def latest(metric: str):
-        return F.max(F.when(F.col("metric") == metric, F.struct("logged_at", "metric_value")))["metric_value"].alias(metric)
+    def latest(metric: str) -> Column:
+        entry = F.when(F.col("metric") == metric, F.struct("logged_at", "metric_value"))
+        return F.max(entry)["metric_value"].alias(metric)
 
     steps = (
         metrics.where(F.col("metric").isin("loss", "val_loss") & is_finite("metric_value"))
         .groupBy("run_id", "step")
         .agg(latest("loss"), latest("val_loss"))
-        .dropna(subset=["val_loss"])
+        .where(not_null("val_loss"))
     )
     curves = with_position(reusable(steps), ["run_id"], [F.asc("step")]).groupBy("run_id").agg(
         F.count("*").alias("n_steps"),
@@ -117,7 +119,7 @@ def detector_agreement(runs: DataFrame, scores: DataFrame) -> DataFrame:
             F.expr("max(CASE WHEN model = 'iforest' THEN flagged END)").alias("forest"),
             F.expr("max(CASE WHEN model = 'autoencoder' THEN flagged END)").alias("network"),
         )
-        .dropna(subset=["forest", "network"])
+        .where(not_null("forest", "network"))
     )
     return verdicts.groupBy("governorate").agg(
         F.count("*").alias("n_compared"),
@@ -136,10 +138,12 @@ def anomalous_cells(runs: DataFrame, scores: DataFrame, readings: DataFrame) ->
         .groupBy("row_id")
         .agg(F.collect_set(F.when(F.col("flagged"), F.col("model"))).alias("models"))
     )
-    named = with_day(readings).dropna(subset=["cell_name"]).select("row_id", "cell_name", "day")
+    named = with_day(readings).where(not_null("cell_name")).select("row_id", "cell_name", "day")
     is_flagged = F.array_size("models") > 0
     by_models = flagged_by.join(named, "row_id").groupBy("cell_name", "models").agg(
-        F.count("*").alias("n_scored"), F.count_if(is_flagged).alias("n_flagged"), F.max(F.when(is_flagged, F.col("day"))).alias("last_day")
+        F.count("*").alias("n_scored"),
+        F.count_if(is_flagged).alias("n_flagged"),
+        F.max(F.when(is_flagged, F.col("day"))).alias("last_day"),
     )
     cells = by_models.groupBy("cell_name").agg(
         F.sum("n_scored").alias("n_scored"),

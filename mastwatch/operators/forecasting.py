@@ -43,7 +43,9 @@ def hold_out(series: DataFrame, days: int = WEEK) -> DataFrame:
 
 def with_models(rows: DataFrame, models: Sequence) -> DataFrame:
     """Repeat each row per model, adding its name as `model` and its `settings` as JSON."""
-    entries = [F.struct(F.lit(model.name).alias("model"), F.lit(settings_of(model)).alias("settings")) for model in models]
+    entries = [
+        F.struct(F.lit(model.name).alias("model"), F.lit(settings_of(model)).alias("settings")) for model in models
+    ]
     return rows.select("*", F.inline(F.array(*entries)))
 
 
@@ -79,7 +81,7 @@ def forecast(fitted: DataFrame, key: str, horizon: int = WEEK) -> DataFrame:
         )
 
     predicted = predict("model", "settings", "state", "history", F.unix_date("first_day"))
-    return fitted.select(key, "model", "first_day", "history", "held_out", F.posexplode(predicted).alias("index", "yhat")).select(
+    return fitted.select("*", F.posexplode(predicted).alias("index", "yhat")).select(
         key,
         "model",
         F.date_add("first_day", F.array_size("history") + F.col("index")).alias("day"),
@@ -128,7 +130,9 @@ def arima_estimates(series: DataFrame, key: str) -> DataFrame:
     )
 
 
-def search_orders(series: DataFrame, key: str, diff_lags: Sequence[int] = (1, WEEK), max_order: int = WEEK) -> DataFrame:
+def search_orders(
+    series: DataFrame, key: str, diff_lags: Sequence[int] = (1, WEEK), max_order: int = WEEK
+) -> DataFrame:
     """The held-out `rmse` of an autoregression per `diff_lag` and `ar_order`; `is_best` marks each key's winner.
 
     The error is null where the least-squares fit isn't unique. Ties go to the simpler model.

@@ -26,7 +26,12 @@ def geo_bounds(readings: DataFrame) -> DataFrame:
     """
 
     def extent(west: str, south: str, east: str, north: str) -> list[Column]:
-        return [F.min(west).alias("west"), F.min(south).alias("south"), F.max(east).alias("east"), F.max(north).alias("north")]
+        return [
+            F.min(west).alias("west"),
+            F.min(south).alias("south"),
+            F.max(east).alias("east"),
+            F.max(north).alias("north"),
+        ]
 
     parts = _mappable(readings).groupBy("governorate", "geo_imputed").agg(
         F.count("*").alias("n_rows"), *extent("lon", "lat", "lon", "lat")

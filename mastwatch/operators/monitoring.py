@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.functions.values import comparable, finite, is_finite, population_std
+from mastwatch.functions.values import comparable, finite, is_finite, not_null, population_std
 from mastwatch.operators.cleaning import dated
 from mastwatch.operators.filters import Box, in_box
 from mastwatch.operators.percentiles import percentiles, percentiles_of_values, weighted_values
-from mastwatch.operators.skew import first_per_key, lookup_join, reusable
+from mastwatch.operators.skew import first_per_key, lookup_join
+from mastwatch.session import checkpoint
 
 LOAD = "prb_load_dl"
 TOOLTIP_FIELDS = ("day", "cell_name", "enodeb_name", "dl_user_thrput_all", "prb_load_dl", "prb_load_ul")
@@ -20,7 +21,7 @@ SCALE_SIGMAS = 5.0
 def cell_loads(readings: DataFrame, within: Sequence[str] = (), metric: str = LOAD) -> DataFrame:
     """The loads of the named cells as weighted values: all that `CellRanking` needs to know about the readings."""
     keys = [*within, "cell_name"]
-    return weighted_values(readings.dropna(subset=keys), keys, metric)
+    return weighted_values(readings.where(not_null(*keys)), keys, metric)
 
 
 class CellRanking:
@@ -29,7 +30,7 @@ class CellRanking:
     def __init__(self, loads: DataFrame, within: Sequence[str] = ()):
         self._within = list(within)
         self._loads = loads
-        self._medians = reusable(self._median(loads, [*within, "cell_name"]))
+        self._medians = checkpoint(self._median(loads, [*within, "cell_name"]))
 
     def top(self, n: int) -> DataFrame:
         """The `n` highest medians, nulls last and ties by name, then one `is_other` row if cells remain."""

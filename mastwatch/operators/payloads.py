@@ -5,13 +5,17 @@ first non-blank line is its header, whatever it holds, and so is every exact cop
 and numbered inside the file's own row, so none of this needs a window or a join.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.functions.dates import parse_day
 from mastwatch.functions.text import decode, is_plain, is_unreadable, non_blank_lines, parse_line, split_fields
 from mastwatch.functions.values import computed_once
 from mastwatch.operators.skew import lookup_join, spread
 from mastwatch.schema import EXPORT_COLUMNS, EXPORT_HEADERS
+from mastwatch.session import checkpoint
 
 _UNDECODABLE = "the body is not valid UTF-8"
 
@@ -32,13 +36,18 @@ def data_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, days: tuple[date, date] | None = None) -> DataFrame:
     """One reading per data line, its fields bound to the 68 columns by position.
 
-    No line is lost: missing, empty and unreadable fields are null, and extra ones are ignored.
+    No line is lost: missing, empty and unreadable fields are null, and extra ones are ignored. Given a
+    first and last of `days`, lines of other dates are skipped before they are parsed.
     """
-    lines = spread(data_lines(files), files, "batch_id", "line_no")
-    return lines.withColumn("parsed", computed_once(parse_line(F.col("line")))).select(*_DELIVERY, "line_no", "parsed.*")
+    lines = data_lines(files)
+    if days:
+        first_field = F.get(split_fields(F.substring_index("line", ",", 1)), 0)
+        lines = lines.withColumn("day", computed_once(parse_day(first_field))).where(F.col("day").between(*days))
+    parsed = spread(lines, files, "batch_id", "line_no").withColumn("parsed", computed_once(parse_line(F.col("line"))))
+    return parsed.select(*_DELIVERY, "line_no", "parsed.*")
 
 
 def file_status(files: DataFrame) -> DataFrame:
@@ -129,6 +138,11 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def without_resent_files(files: DataFrame) -> DataFrame:
-    """Of the files with identical bytes, only the one with the lowest `batch_id`. Digests are compared, not bodies."""
-    originals = files.groupBy(F.sha2("body", 256)).agg(F.min("batch_id").alias("batch_id"))
-    return lookup_join(files, originals.select("batch_id"), ["batch_id"], "left_semi")
+    """Of the files with identical bytes, only the one with the lowest `batch_id`.
+
+    Digests are shuffled rather than bodies, and the list of resent files is usually short enough to broadcast.
+    """
+    digests = checkpoint(files.select("batch_id", F.sha2("body", 256).alias("digest")))
+    originals = digests.groupBy("digest").agg(F.min("batch_id").alias("batch_id"))
+    resent = digests.join(originals, "batch_id", "left_anti").select("batch_id")
+    return lookup_join(files, resent, ["batch_id"], "left_anti")

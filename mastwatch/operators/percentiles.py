@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.functions.values import finite
+from mastwatch.functions.values import finite, not_null
 from mastwatch.operators.skew import is_small, lookup_join, oversized_keys, running_totals
 from mastwatch.session import checkpoint
 
@@ -80,8 +80,7 @@ def percentiles_of_values(values: DataFrame, keys: Sequence[str], percents: Mapp
 
 def percentiles(rows: DataFrame, keys: Sequence[str], metric: str, percents: Mapping[str, float]) -> DataFrame:
     """Exact percentiles of the finite values of `metric` per key. Rows with a null key are left out."""
-    named = rows.dropna(subset=list(keys)) if keys else rows
-    return percentiles_of_values(weighted_values(named, keys, metric), keys, percents)
+    return percentiles_of_values(weighted_values(rows.where(not_null(*keys)), keys, metric), keys, percents)
 
 
 def median_by_key(rows: DataFrame, keys: Sequence[str], metric: str, name: str = "median") -> DataFrame:

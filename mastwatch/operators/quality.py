@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import utc_day
-from mastwatch.functions.values import fingerprint, finite, is_finite, population_std
-from mastwatch.operators.cleaning import dated, keyed
+from mastwatch.functions.values import computed_once, fingerprint, finite, is_finite, not_null, population_std
+from mastwatch.operators.cleaning import aggregate_by_day, dated, keyed
 from mastwatch.operators.series import fill_calendar
-from mastwatch.operators.skew import reusable
 from mastwatch.schema import EXPORT_COLUMNS, NUMERIC_COLUMNS, RADIO_CELL, READING_KEY
 
 RADIO_SETTINGS = ("frequency_band", "dl_earfcn", "dl_bandwidth", "tx_rx_mode")
@@ -66,8 +65,8 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     """The cell-days delivered more than once: 'resent' if all copies are equal, else 'corrected'."""
     arrival = F.struct("received_at", "row_id")
     versions = (
-        keyed(readings)
-        .groupBy(*READING_KEY, fingerprint(EXPORT_COLUMNS))
+        keyed(readings.withColumn("digest", computed_once(fingerprint(EXPORT_COLUMNS))))
+        .groupBy(*READING_KEY, "digest")
         .agg(F.count("*").alias("n_rows"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
     )
     groups = versions.groupBy(*READING_KEY).agg(
@@ -88,10 +87,10 @@ def latest_versions(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def reporting_gaps(readings: DataFrame) -> DataFrame:
     """The runs of days on which a cell sent nothing; `ongoing` if it has been silent up to the table's last day."""
-    reported = reusable(dated(readings).select("cell_name", "day").distinct())
-    last_day = F.lit(reported.agg(F.max("day")).first()[0]).cast("date")
+    last_day = F.lit(aggregate_by_day(readings, [], F.count("*").alias("n")).agg(F.max("day")).first()[0]).cast("date")
+    reported = aggregate_by_day(readings.where(not_null("cell_name")), ["cell_name"], F.count("*").alias("n"))
     next_report = F.lead("day").over(Window.partitionBy("cell_name").orderBy("day"))
-    gaps = reported.dropna(subset=["cell_name"]).select(
+    gaps = reported.select(
         "cell_name",
         F.date_add("day", 1).alias("gap_start"),
         F.coalesce(F.date_sub(next_report, 1), last_day).alias("gap_end"),
@@ -103,7 +102,7 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
 
 def config_history(readings: DataFrame) -> DataFrame:
     """Each radio cell's stretches of equal settings, numbered by `version`; `valid_to` is null for the current one."""
-    known = readings.where(is_finite("frequency_band") & is_finite("dl_earfcn")).dropna(subset=RADIO_SETTINGS)
+    known = readings.where(is_finite("frequency_band") & is_finite("dl_earfcn")).where(not_null(*RADIO_SETTINGS))
     by_day = Window.partitionBy(*RADIO_CELL).orderBy("day")
     settings = F.struct(*RADIO_SETTINGS)
     changes = (

@@ -9,18 +9,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastwatch.functions.values import is_finite
-from mastwatch.operators.cleaning import dated
+from mastwatch.functions.values import is_finite, not_null
+from mastwatch.operators.cleaning import aggregate_by_day
 
 
 def measured(readings: DataFrame, key: str, metric: str) -> DataFrame:
-    """The readings with a key, a valid `day` and a finite value of `metric`."""
-    return dated(readings.where(is_finite(metric)), key)
+    """The readings with a key and a finite value of `metric`."""
+    return readings.where(not_null(key) & is_finite(metric))
 
 
 def daily_means(readings: DataFrame, key: str, metric: str) -> DataFrame:
     """`y`, the mean of `metric` per key and day. Days without a value have no row."""
-    return measured(readings, key, metric).groupBy(key, "day").agg(F.avg(metric).alias("y"))
+    return aggregate_by_day(measured(readings, key, metric), [key], F.avg(metric).alias("y"))
 
 
 def fill_calendar(daily: DataFrame, key: str, gap_values: Mapping[str, int | None], step_days: int = 1) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.geo import cartesian_km, distance_km
-from mastwatch.functions.values import comparable, finite
+from mastwatch.functions.values import comparable, finite, not_null
 from mastwatch.operators.cleaning import has_position
 from mastwatch.operators.monitoring import LOAD
 from mastwatch.operators.skew import first_per_key, lookup_join
@@ -26,7 +26,7 @@ def site_summary(readings: DataFrame) -> DataFrame:
     """
     point = F.when(has_position(readings), F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
     votes = (
-        readings.dropna(subset=["enodeb_name"])
+        readings.where(not_null("enodeb_name"))
         .groupBy("enodeb_name", point.alias("point"))
         .agg(F.count("*").alias("n"), F.sum(finite(LOAD)).alias("load_sum"), F.count(finite(LOAD)).alias("n_loads"))
     )
@@ -124,7 +124,9 @@ def _cells_to_search(gridded: DataFrame, k: int, max_km: float) -> DataFrame:
         )
     )
     for axis in _AXES:
-        span = F.sequence(_grid_index(f"origin.{axis} - radius", max_km), _grid_index(f"origin.{axis} + radius", max_km))
+        span = F.sequence(
+            _grid_index(f"origin.{axis} - radius", max_km), _grid_index(f"origin.{axis} + radius", max_km)
+        )
         searches = searches.withColumn(f"cell_{axis}", F.explode(span))
     return searches
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import week_of
-from mastwatch.functions.values import finite, is_finite
-from mastwatch.operators.cleaning import dated
+from mastwatch.functions.values import finite, is_finite, not_null
+from mastwatch.operators.cleaning import aggregate_by_day, dated
 from mastwatch.operators.monitoring import COLOUR_BREAKS, LOAD, with_other_row
 from mastwatch.operators.skew import first_per_key, lookup_join
 from mastwatch.session import checkpoint
@@ -22,7 +22,7 @@ _HLL_BITS = 14
 
 def top_cells_approx(readings: DataFrame, n: int, metric: str = LOAD) -> DataFrame:
     """The top-`n` panel with estimated medians. The row counts stay exact."""
-    named = readings.dropna(subset=["cell_name"])
+    named = readings.where(not_null("cell_name"))
     figures = [
         F.count("*").alias("n_rows"),
         F.percentile_approx(finite(metric), 0.5, _MEDIAN_ACCURACY).alias("median_load"),
@@ -36,11 +36,8 @@ def top_cells_approx(readings: DataFrame, n: int, metric: str = LOAD) -> DataFra
 
 def daily_load_summaries(readings: DataFrame, metric: str = LOAD) -> DataFrame:
     """Per governorate (null included) and day: the count `n` and a `sketch` that merges with any other."""
-    return (
-        dated(readings.where(is_finite(metric)))
-        .groupBy("governorate", "day")
-        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double(metric, _KLL_SIZE).alias("sketch"))
-    )
+    summary = [F.count("*").alias("n"), F.kll_sketch_agg_double(metric, _KLL_SIZE).alias("sketch")]
+    return aggregate_by_day(readings.where(is_finite(metric)), ["governorate"], *summary)
 
 
 def percentiles_of_summaries(summaries: DataFrame, percents: Sequence[int] = COLOUR_BREAKS) -> DataFrame:
@@ -79,7 +76,7 @@ def sample_per_key(readings: DataFrame, key: str, size: int, seed: int = 0) -> D
     The rows with the lowest hash of seed and `row_id` are taken, so the draw doesn't depend on the
     order or layout of the input.
     """
-    rows = readings.dropna(subset=[key])
+    rows = readings.where(not_null(key))
     drawn = first_per_key(rows, [key], [F.xxhash64(F.lit(seed), "row_id"), F.col("row_id")], size)
     weights = rows.groupBy(key).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
     return drawn.join(weights, key)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import week_of
-from mastwatch.functions.values import comparable, finite, is_finite
-from mastwatch.operators.cleaning import dated
+from mastwatch.functions.values import comparable, finite, is_finite, not_null
+from mastwatch.operators.cleaning import aggregate_by_day, dated
 from mastwatch.operators.monitoring import LOAD
 from mastwatch.operators.percentiles import percentiles
 from mastwatch.operators.quality import latest_versions
@@ -23,12 +23,11 @@ def kpi_trend(readings: DataFrame, key: str, metrics: Mapping[str, str], grain:
 
     With the grain 'week', `day` is the week's Monday. Periods without readings have null means.
     """
-    period, step_days = {"day": (F.col("day"), 1), "week": (week_of("day"), 7)}[grain]
-    means = (
-        dated(readings, key)
-        .groupBy(key, period.alias("day"))
-        .agg(F.count("*").alias("n_rows"), *(F.avg(finite(metric)).alias(name) for name, metric in metrics.items()))
-    )
+    figures = [F.count("*").alias("n_rows"), *(F.avg(finite(metric)).alias(name) for name, metric in metrics.items())]
+    step_days = {"day": 1, "week": 7}[grain]
+    if grain == "week":
+        readings = dated(readings).withColumn("day", week_of("day"))
+    means = aggregate_by_day(readings.where(not_null(key)), [key], *figures)
     return fill_calendar(means, key, {"n_rows": 0, **dict.fromkeys(metrics)}, step_days)
 
 
@@ -45,7 +44,7 @@ def trailing_mean(value: str, key: str, periods: int) -> Column:
 
 def weekly_load_change(readings: DataFrame) -> DataFrame:
     """Each cell's weekly median load, its change on the calendar week before, and that rise's rank in the week."""
-    rows = measured(readings, "cell_name", LOAD).withColumn("week", week_of("day"))
+    rows = dated(measured(readings, "cell_name", LOAD)).withColumn("week", week_of("day"))
     medians = percentiles(rows, ["cell_name", "week"], LOAD, {"median_load": 50}).drop("n_rows")
     change = comparable(F.col("median_load") - days_away("median_load", "cell_name", -7, day="week"))
     ranked = with_rank(medians.withColumn("load_change", change), ["week"], "load_change", "rise_rank")
@@ -102,11 +101,8 @@ def quality_scorecard(readings: DataFrame) -> DataFrame:
 
 def congestion_episodes(readings: DataFrame, threshold: float = OVERLOAD, min_days: int = 3) -> DataFrame:
     """The unbroken runs of at least `min_days` days on which a cell's highest load reached `threshold`."""
-    congested = (
-        measured(readings.where(F.col(LOAD) >= threshold), "cell_name", LOAD)
-        .groupBy("cell_name", "day")
-        .agg(F.max(LOAD).alias("load"))
-    )
+    overloaded = measured(readings.where(F.col(LOAD) >= threshold), "cell_name", LOAD)
+    congested = aggregate_by_day(overloaded, ["cell_name"], F.max(LOAD).alias("load"))
     # Along a run the day and its row number grow together, so their difference names the run.
     run = F.date_sub("day", F.row_number().over(Window.partitionBy("cell_name").orderBy("day")))
     episodes = congested.withColumn("run", run).groupBy("cell_name", "run").agg(

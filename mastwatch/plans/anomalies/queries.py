@@ -8,7 +8,14 @@ from mastwatch.jobs.training import train_detectors
 from mastwatch.kernels.autoencoder import Autoencoder
 from mastwatch.kernels.forest import IsolationForest
 from mastwatch.operators import baselines
-from mastwatch.operators.detection import Detector, feature_rows, flag_anomalies, score_readings
+from mastwatch.operators.cleaning import with_day
+from mastwatch.operators.detection import (
+    Detector,
+    explain_reconstructions,
+    feature_rows,
+    flag_anomalies,
+    score_readings,
+)
 from mastwatch.operators.sketches import sample_per_key
 from mastwatch.plans.settings import TRAINING_ENDS
 from mastwatch.session import new_folder
@@ -24,12 +31,34 @@ def anomaly_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_iforest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading with its governorate's isolation forest, and flag the highest one percent."""
-    return _detect(spark, data_dir, IsolationForest()).drop("reconstruction")
+    _, flags = _detect(read_readings(spark, data_dir), IsolationForest())
+    return flags.selectExpr("row_id", "governorate", "iforest AS score", "iforest_flag AS is_anomaly")
 
 
 def anomaly_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading by its governorate's autoencoder's error, and flag the highest one percent."""
-    return _detect(spark, data_dir, Autoencoder())
+    _, flags = _detect(read_readings(spark, data_dir), Autoencoder())
+    return flags.selectExpr(
+        "row_id", "governorate", "reconstruction", "autoencoder AS score", "autoencoder_flag AS is_anomaly"
+    )
+
+
+def anomaly_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reading that the autoencoder flags, the KPI to look at: what it was, and what was expected."""
+    readings = read_readings(spark, data_dir)
+    models, flags = _detect(readings, Autoencoder())
+    causes = explain_reconstructions(flags.where("autoencoder_flag"), with_day(readings), models)
+    return causes.selectExpr(
+        "row_id",
+        "governorate",
+        "cell_name",
+        "day",
+        "autoencoder AS score",
+        "feature",
+        "value",
+        "expected",
+        "error_share",
+    )
 
 
 def anomaly_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +83,9 @@ def governorate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select("governorate", position.alias("position"), "row_id", "cell_name", "prb_load_dl", "weight")
 
 
-def _detect(spark: SparkSession, data_dir: str, detector: Detector) -> DataFrame:
-    rows, name = feature_rows(read_readings(spark, data_dir)), detector.name
-    models = train_detectors(rows, [detector], new_folder(spark, f"{name}-models"))
-    flags = flag_anomalies(score_readings(rows, models, reconstruct=True), [name])
-    return flags.selectExpr("row_id", "governorate", "reconstruction", f"{name} AS score", f"{name}_flag AS is_anomaly")
+def _detect(readings: DataFrame, detector: Detector) -> tuple[DataFrame, DataFrame]:
+    """The saved models, and the readings that they scored and flagged."""
+    rows = feature_rows(readings)
+    models = train_detectors(rows, [detector], new_folder(readings.sparkSession, f"{detector.name}-models"))
+    scores = score_readings(rows, models, reconstruct=isinstance(detector, Autoencoder))
+    return models, flag_anomalies(scores, [detector.name])

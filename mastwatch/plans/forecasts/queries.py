@@ -39,6 +39,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoregression.backtest_weekly(_daily(spark, data_dir), _KEY)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's user load by seasonal ARIMA, with a 95% band from the model's own past errors."""
+    return autoregression.forecast_with_intervals(_daily(spark, data_dir), _KEY)
+
+
 def arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full ARIMA(1,1,1) model of user load per governorate, and its forecast for the next day."""
     return forecasting.arima_estimates(_arrays(spark, data_dir).where(F.col("n_days") >= MIN_DAYS), _KEY)

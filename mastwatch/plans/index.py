@@ -16,7 +16,10 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def named_queries() -> dict[str, Query]:
     """The public functions of every topic's `queries` module."""
-    modules = [importlib.import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_PLANS.glob("*/queries.py"))]
+    modules = [
+        importlib.import_module(f"{__package__}.{path.parent.name}.queries")
+        for path in sorted(_PLANS.glob("*/queries.py"))
+    ]
     return {
         name: function
         for module in modules

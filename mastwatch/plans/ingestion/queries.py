@@ -22,7 +22,9 @@ def permissive_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file is usable, and how many rows it holds."""
-    return payloads.file_status(read_table(spark, data_dir, "kpi_files")).select("batch_id", "status", "n_rows", "n_bytes")
+    return payloads.file_status(read_table(spark, data_dir, "kpi_files")).select(
+        "batch_id", "status", "n_rows", "n_bytes"
+    )
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,9 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines with a wrong number of fields or an unreadable number."""
-    lines = cleaning.quarantine_malformed_lines(read_table(spark, data_dir, "kpi_files"), new_folder(spark, "malformed"))
+    lines = cleaning.quarantine_malformed_lines(
+        read_table(spark, data_dir, "kpi_files"), new_folder(spark, "malformed")
+    )
     return lines.select("batch_id", "line_no", "line", "n_fields", "n_bad", "first_bad")
 
 

@@ -18,7 +18,16 @@ def load_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's load layer: every reading in the saved viewport and time range, with tooltip and colour."""
     points = monitoring.load_map(in_time_range(read_readings(spark, data_dir), DASHBOARD_RANGE), SAVED_VIEWPORT)
     return points.select(
-        "row_id", "day", "cell_name", "enodeb_name", "lat", "lon", "dl_user_thrput_all", "prb_load_dl", "prb_load_ul", "severity"
+        "row_id",
+        "day",
+        "cell_name",
+        "enodeb_name",
+        "lat",
+        "lon",
+        "dl_user_thrput_all",
+        "prb_load_dl",
+        "prb_load_ul",
+        "severity",
     )
 
 

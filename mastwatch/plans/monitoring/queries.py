@@ -42,7 +42,11 @@ def dashboard_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median load of the cells whose names are allowed, and not denied, by a list and two patterns."""
     allowed = filters.filter_terms(
-        read_readings(spark, data_dir), "cell_name", allow=["CELL_0"], allow_pattern=".*_L(8|18)[A-C]", deny_pattern="OST.*"
+        read_readings(spark, data_dir),
+        "cell_name",
+        allow=["CELL_0"],
+        allow_pattern=".*_L(8|18)[A-C]",
+        deny_pattern="OST.*",
     )
     return median_by_key(allowed, ["cell_name"], LOAD, "median_load").drop("n_values")
 

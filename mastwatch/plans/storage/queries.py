@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.values import finite
 from mastwatch.jobs import loading
-from mastwatch.jobs.dashboard import BAR_SIZE
+from mastwatch.jobs.dashboard import BAR_SIZE, SAVED_VIEWPORT
 from mastwatch.operators.cleaning import clean, dated
-from mastwatch.plans.settings import BACKFILL_DAYS, SECOND_LOAD_STARTS
+from mastwatch.operators.filters import in_box
+from mastwatch.plans.settings import BACKFILL_DAYS, DASHBOARD_RANGE, SECOND_LOAD_STARTS
 from mastwatch.schema import READING_KEY
 from mastwatch.session import new_folder
 from mastwatch.sources.catalog import read_readings, read_table
@@ -40,6 +41,16 @@ def store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def data_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a store, and count what its view shows of each governorate in the dashboard's time range and viewport."""
+    store = ReadingStore(spark, new_folder(spark, "store"))
+    store.load(clean(read_readings(spark, data_dir)))
+    shown = in_box(store.view("dashboard_readings").rows(DASHBOARD_RANGE), SAVED_VIEWPORT)
+    return shown.groupBy("governorate").agg(
+        F.count("*").alias("n_rows"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+
+
 def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting documents into a new store, and tell what became of each."""
     store = ReadingStore(spark, new_folder(spark, "store"))

@@ -41,7 +41,9 @@ def stream_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct reading once, however often it was resent."""
     stored = DistinctReadings(spark, new_folder(spark, "distinct-readings")).catch_up(_arrivals(spark, data_dir))
-    return stored.select("date_text", "enodeb_name", "local_cell_id", "cell_name", "governorate", "avg_users", "prb_load_dl")
+    return stored.select(
+        "date_text", "enodeb_name", "local_cell_id", "cell_name", "governorate", "avg_users", "prb_load_dl"
+    )
 
 
 def stream_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mastwatch.functions.values import is_finite
+from mastwatch.functions.values import is_finite, not_null
 from mastwatch.operators.skew import lookup_join
 from mastwatch.session import run_together
 from mastwatch.sources.catalog import SCHEMAS
@@ -42,9 +42,12 @@ class Tracker:
         metrics: DataFrame | None = None,
         forecasts: DataFrame | None = None,
         scores: DataFrame | None = None,
+        may_repeat: bool = True,
     ) -> None:
         """Add the runs that aren't recorded yet, and ignore the rows of any others.
 
+        Repeated forecast and score rows are kept once. Without `may_repeat`, that shuffle is skipped.
+
         Each table takes a run's rows all at once or not at all, and the run itself is listed last. So
         recording again after a stop adds just what is missing.
         """
@@ -55,7 +58,8 @@ class Tracker:
         details = [(self.params, params), (self.metrics, metrics)]
         for table, rows, key in ((self.forecasts, forecasts, "target_day"), (self.scores, scores, "row_id")):
             if rows is not None:
-                details.append((table, rows.dropDuplicates(["run_id", key]).withColumn("run_folder", _run_folder())))
+                distinct = rows.dropDuplicates(["run_id", key]) if may_repeat else rows
+                details.append((table, distinct.withColumn("run_folder", _run_folder())))
         run_together(
             self.spark, *(partial(self._add, table, rows, new_runs) for table, rows in details if rows is not None)
         )
@@ -68,13 +72,13 @@ class Tracker:
         return _of_run(self.scores, run_id)
 
     def summary(self) -> DataFrame:
-        """One row per run, `kind` and `name`: its status, each parameter, each metric's last value, and artifact sizes."""
+        """One row per run, `kind` and `name`: its status, parameters, last metric values and artifact sizes."""
         runs = self.runs.read()
         last_metric = F.max_by("metric_value", F.struct("step", "logged_at", "metric_value"))
         entries = [
             runs.selectExpr("run_id", "'run' AS kind", "'status' AS name", "status AS text_value"),
             self.params.read()
-            .dropna(subset=["name"])
+            .where(not_null("name"))
             .groupBy("run_id", F.lit("param").alias("kind"), "name")
             .agg(F.max_by("value", "position").alias("text_value")),
             self.metrics.read()
@@ -89,7 +93,9 @@ class Tracker:
             ),
         ]
         log = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-        return log.join(runs, "run_id").select("run_id", "kind", "name", "model", "governorate", "text_value", "num_value")
+        return log.join(runs, "run_id").select(
+            "run_id", "kind", "name", "model", "governorate", "text_value", "num_value"
+        )
 
     @staticmethod
     def _add(table: Table, rows: DataFrame, new_runs: DataFrame) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import week_of
-from mastwatch.functions.values import comparable, fingerprint
-from mastwatch.operators.cleaning import with_day
+from mastwatch.functions.values import comparable, computed_once, fingerprint
+from mastwatch.operators.cleaning import dated, with_day
 from mastwatch.operators.filters import TimeRange, in_time_range
 from mastwatch.operators.monitoring import LOAD, CellRanking, cell_loads
 from mastwatch.operators.percentiles import merge_values
@@ -33,7 +33,7 @@ class DistinctReadings(StreamJob):
         self.table = Table(spark, f"{path}/readings", partition_by="day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_day(stream).withColumn("digest", fingerprint(EXPORT_COLUMNS))
+        return with_day(stream.withColumn("digest", computed_once(fingerprint(EXPORT_COLUMNS))))
 
     def write(self, batch: DataFrame, step: Step) -> None:
         fresh = first_per_key(batch, ["digest"], [F.asc("received_at"), F.asc("row_id")])
@@ -87,7 +87,7 @@ class LoadAlerts(StreamJob):
         self._min_values = min_values
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return measured(stream, "cell_name", LOAD).select("cell_name", "day", week_of("day").alias("week"), LOAD)
+        return dated(measured(stream, "cell_name", LOAD)).select("cell_name", "day", week_of("day").alias("week"), LOAD)
 
     def write(self, batch: DataFrame, step: Step) -> None:
         sums = batch.groupBy("cell_name", "day", "week").agg(

@@ -9,6 +9,8 @@ from mastwatch.session import build_session
 
 # With these, a few dozen rows make a hot key and nothing may be broadcast, as on a large cluster.
 AS_IF_HUGE = {ROWS_PER_TASK: "60", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The tests are many short jobs, on which the optimising compiler only wastes time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +20,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests are many short jobs, on which the optimising compiler only wastes time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so the tests run in an awkward one.

@@ -11,8 +11,27 @@ from tests.support import HEADER, INF, NAN, csv_line, date_text, deliveries, num
 START = datetime(2024, 5, 27, tzinfo=timezone.utc)
 DAYS = 56
 GOVERNORATES = ["Valmerrak", "Valmerrak", "Été", "valmerrak "]
-BAD_DATES = [None, "", "6-3-2024", "2024-06-03", "06-31-2024", "06-03-2024 ", "06-03-2024\n", "٠٦-03-2024", "01-01-0000"]
-BAD_POINTS = [(None, None), (NAN, 10.0), (36.0, None), (0.0, 0.0), (95.0, 10.0), (36.0, -INF), (-90.0, 180.0), (5.0, -175.0)]
+BAD_DATES = [
+    None,
+    "",
+    "6-3-2024",
+    "2024-06-03",
+    "06-31-2024",
+    "06-03-2024 ",
+    "06-03-2024\n",
+    "٠٦-03-2024",
+    "01-01-0000",
+]
+BAD_POINTS = [
+    (None, None),
+    (NAN, 10.0),
+    (36.0, None),
+    (0.0, 0.0),
+    (95.0, 10.0),
+    (36.0, -INF),
+    (-90.0, 180.0),
+    (5.0, -175.0),
+]
 
 
 def odd_readings(seed: int = 0) -> list[dict]:
@@ -31,10 +50,14 @@ def odd_readings(seed: int = 0) -> list[dict]:
             latitude, longitude = now_and_then((36.5 + 0.011 * site, 10.0 + 0.012 * site), *BAD_POINTS, share=0.08)
             row = {
                 **{name: now_and_then(round(level * rng.random(), 2), None, NAN, INF, 0.0) for name in KPI_COLUMNS},
-                "received_at": START + timedelta(days=day + now_and_then(1, 2, 15, share=0.1), hours=rng.choice([0, 23])),
+                "received_at": START + timedelta(
+                    days=day + now_and_then(1, 2, 15, share=0.1), hours=rng.choice([0, 23])
+                ),
                 "date_text": now_and_then(date_text(day, START.date()), *BAD_DATES),
                 "enodeb_name": now_and_then(f"ENB_{site}", None, "", f"enb_{site}"),
-                "cell_name": now_and_then("CELL_0" if cell % 3 == 0 else f"S{site}_L8{'AB'[cell % 2]}", None, "خلية", "𝒜", ""),
+                "cell_name": now_and_then(
+                    "CELL_0" if cell % 3 == 0 else f"S{site}_L8{'AB'[cell % 2]}", None, "خلية", "𝒜", ""
+                ),
                 "local_cell_id": now_and_then(float(cell % 2), None, NAN, INF),
                 "governorate": now_and_then(GOVERNORATES[site % 4], None, "Tiny"),
                 "frequency_band": now_and_then(3.0 if day < 30 else 7.0, None, NAN, 20.0),
@@ -74,11 +97,19 @@ def odd_files(seed: int = 0) -> list[tuple]:
         )
 
     def body(count: int, ending: str = "\n") -> bytes:
-        lines = [HEADER, *(rng.choice([line()] * 12 + [HEADER, " \t\xa0", line() + ",x", line()[:30]]) for _ in range(count))]
+        lines = [
+            HEADER,
+            *(rng.choice([line()] * 12 + [HEADER, " \t\xa0", line() + ",x", line()[:30]]) for _ in range(count)),
+        ]
         return ending.join(lines).encode()
 
     resent = body(20)
-    bodies = [body(150), resent, resent, *(body(8, ending) for ending in ("\r\n", "\r", "\x0b", "\x1c", "\x85", "\u2029"))]
+    bodies = [
+        body(150),
+        resent,
+        resent,
+        *(body(8, ending) for ending in ("\r\n", "\r", "\x0b", "\x1c", "\x85", "\u2029")),
+    ]
     bodies += [b"", b" \n", HEADER.encode(), f"{HEADER}\n{HEADER}".encode(), line().encode(), b"\xef\xbb\xbf" + body(3)]
     return deliveries([*bodies, body(3) + b"\xe9", HEADER.encode("utf-16")])
 
@@ -90,8 +121,14 @@ def odd_documents() -> list[tuple]:
     changes = [
         {},
         {},
-        *({"Date": value} for value in (None, "2024-03-26", "2024-03-26T00:30:00+01:00", "03-26-2024", "2024-02-30", 20240326)),
-        *({"location": value} for value in (None, "36,10", [36, 10], {"lat": 91, "lon": 0}, {"lat": "36", "lon": 10}, {})),
+        *(
+            {"Date": value}
+            for value in (None, "2024-03-26", "2024-03-26T00:30:00+01:00", "03-26-2024", "2024-02-30", 20240326)
+        ),
+        *(
+            {"location": value}
+            for value in (None, "36,10", [36, 10], {"lat": 91, "lon": 0}, {"lat": "36", "lon": 10}, {})
+        ),
         {"location": {"lat": -90, "lon": 180}, load: "12"},
         {load: NAN},
         {load: 7, "é.x ": True, "list": [1]},
@@ -124,14 +161,18 @@ def odd_run_log(seed: int = 0) -> dict[str, list]:
     models = ["arima", "sarima", "additive", "lstm", "iforest", "autoencoder"]
     for run_id in range(64):
         model, started = models[run_id % 6], START + timedelta(rng.randrange(3))
-        params = [{"name": rng.choice(["p", "q", None]), "value": rng.choice(["1", "1.0", None])} for _ in range(run_id % 5)]
+        params = [
+            {"name": rng.choice(["p", "q", None]), "value": rng.choice(["1", "1.0", None])} for _ in range(run_id % 5)
+        ]
         if run_id < 60:
             status = "FINISHED" if run_id < 12 else rng.choice(["FINISHED"] * 4 + ["FAILED", "finished"])
             named = (None if run_id == 19 else model, rng.choice([*GOVERNORATES, None]))
             log["model_runs"].append((run_id, *named, status, started, None, params if run_id % 7 else None))
         for _ in range(400 if run_id == 3 else rng.randrange(12)):
             step, value = rng.randrange(300 if run_id == 3 else 5), rng.choice([0.1, 0.2, 0.3, NAN, None])
-            log["run_metrics"].append((run_id, rng.choice(["loss", "val_loss", "aic"]), step, value, started + timedelta(rng.randrange(2))))
+            log["run_metrics"].append(
+                (run_id, rng.choice(["loss", "val_loss", "aic"]), step, value, started + timedelta(rng.randrange(2)))
+            )
         if run_id % 6 < 4:
             days = rng.sample(range(DAYS + 5), DAYS if run_id == 0 else rng.randrange(8))
             rows = [(run_id, START.date() + timedelta(day), rng.choice([15.0, 20.0, 25.0, NAN, None])) for day in days]
@@ -144,7 +185,12 @@ def odd_run_log(seed: int = 0) -> dict[str, list]:
 
 
 def write_odd_folder(folder: Path) -> None:
-    tables = {"cell_kpis": odd_readings(), "kpi_files": odd_files(), "kpi_documents": odd_documents(), "map_views": odd_views()}
+    tables = {
+        "cell_kpis": odd_readings(),
+        "kpi_files": odd_files(),
+        "kpi_documents": odd_documents(),
+        "map_views": odd_views(),
+    }
     for name, rows in (tables | odd_run_log()).items():
         write_part(folder, name, rows[::2])
         write_part(folder, name, rows[1::2])

@@ -29,7 +29,9 @@ def data_dir(scale: str) -> str:
 def arrow_table(rows: Iterable[Mapping | tuple], ddl: str) -> pa.Table:
     """Rows as dicts, whose missing columns are null, or as tuples."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], ddl: str) -> DataFrame:
@@ -59,7 +61,9 @@ def export(*lines: str) -> bytes:
 
 
 def deliveries(bodies: Iterable[bytes], first_id: int = 1) -> list[tuple]:
-    return [(batch_id, f"file_{batch_id}.csv", RECEIVED, body) for batch_id, body in zip(itertools.count(first_id), bodies)]
+    return [
+        (batch_id, f"file_{batch_id}.csv", RECEIVED, body) for batch_id, body in zip(itertools.count(first_id), bodies)
+    ]
 
 
 def files(spark: SparkSession, *bodies: bytes) -> DataFrame:
@@ -79,7 +83,8 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}{'/*.parquet' if path.is_dir() else ''}')")
+                pattern = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
         return connection.sql(sql).to_arrow_table()
 
 

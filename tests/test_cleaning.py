@@ -14,7 +14,8 @@ from tests.support import INF, NAN, assert_same_rows, frame, readings, rows_of
 def test_only_exact_calendar_dates_are_parsed(spark):
     valid = {"03-15-2024": "2024-03-15", "02-29-2024": "2024-02-29", "10-10-1582": "1582-10-10"}
     texts = [*valid, "3-5-2024", "02-30-2024", "02-29-2023", "2024-03-15", "03-15-2024 10:00", "03-15-2024\n", "", None]
-    cleaned = clean(readings(spark, [{"date_text": text} for text in texts])).withColumn("iso", format_iso(F.col("day")))
+    cleaned = clean(readings(spark, [{"date_text": text} for text in texts]))
+    cleaned = cleaned.withColumn("iso", format_iso(F.col("day")))
     assert [row[1:] for row in rows_of(cleaned, "row_id", "ts", "iso")] == [
         (datetime.fromisoformat(valid[text]), f"{valid[text]}T00:00:00.000Z") if text in valid else (None, None)
         for text in texts
@@ -30,7 +31,17 @@ def test_iso_instants_honour_their_offset_and_default_to_utc(spark):
         "2024-03-25T00:00:00.250+01:00": datetime(2024, 3, 24, 23, 0, 0, 250_000),
         "20240325T101500,5-0230": datetime(2024, 3, 25, 12, 45, 0, 500_000),
     }
-    texts = [*instants, "03-25-2024", "2024-0325", "2024-02-30", "2024-03-25T25:00", "2024-03-25 10:00", "2024", "", None]
+    texts = [
+        *instants,
+        "03-25-2024",
+        "2024-0325",
+        "2024-02-30",
+        "2024-03-25T25:00",
+        "2024-03-25 10:00",
+        "2024",
+        "",
+        None,
+    ]
     parsed = frame(spark, enumerate(texts), "id int, text string").select("id", parse_instant("text"))
     assert [instant for _, instant in rows_of(parsed)] == [instants.get(text) for text in texts]
 

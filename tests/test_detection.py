@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from mastwatch.jobs.experiments import anomaly_experiment
 from mastwatch.jobs.training import train_detectors
-from mastwatch.operators.detection import DEFAULT_DETECTORS, feature_rows, flag_anomalies, score_readings, scores_by_model
+from mastwatch.operators.detection import (
+    DEFAULT_DETECTORS,
+    feature_rows,
+    flag_anomalies,
+    score_readings,
+    scores_by_model,
+)
 from mastwatch.operators.skew import ROWS_PER_TASK
 from mastwatch.plans.anomalies import queries
 from mastwatch.schema import DETECTOR_FEATURES
@@ -26,14 +32,16 @@ def planted(spark):
     random = np.random.default_rng(7)
     big = 50 + random.normal(size=(1500, 1)) * [9, 6, 3, -3, 0, 0] + random.normal(size=(1500, 6))
     big[:5] += np.eye(6)[1:] * 60 + [-30, 0, 0, 0, 0, 0]
-    rows = [("Big", *features) for features in big.tolist()] + [("Same", *[1.0] * 6)] * 250 + [("Tiny", *[1.0] * 6)] * 99
+    rows = [("Big", *features) for features in big.tolist()]
+    rows += [("Same", *[1.0] * 6)] * 250 + [("Tiny", *[1.0] * 6)] * 99
     rows += [(None, *[1.0] * 6), ("Tiny", NAN, *[1.0] * 5), ("Big", *[1.0] * 5, None)]
     return frame(spark, [(row_id, *row) for row_id, row in enumerate(rows)], DDL)
 
 
 def standardised(spark):
-    rows = read_readings(spark, data_dir("sf0.01")).select("row_id", "governorate", *FEATURES).toPandas().set_index("row_id")
-    rows = rows[rows.governorate.notna() & np.isfinite(rows[FEATURES]).all(axis=1)].groupby("governorate").filter(lambda group: len(group) >= 100)
+    rows = read_readings(spark, data_dir("sf0.01")).select("row_id", "governorate", *FEATURES).toPandas()
+    rows = rows[rows.governorate.notna() & np.isfinite(rows[FEATURES]).all(axis=1)].set_index("row_id")
+    rows = rows.groupby("governorate").filter(lambda group: len(group) >= 100)
     return rows.groupby("governorate")[FEATURES].transform(lambda values: (values - values.mean()) / values.std(ddof=0))
 
 
@@ -79,13 +87,25 @@ def test_sharded_training_and_scoring_find_the_faults_in_any_row_order(spark, pl
         assert_top_percent_is_flagged(scored)
 
 
+def test_the_cause_of_an_anomaly_is_its_worst_reconstructed_feature(spark):
+    scored = queries.anomaly_autoencoder(spark, data_dir("sf0.01")).where("is_anomaly").toPandas().set_index("row_id")
+    causes = queries.anomaly_causes(spark, data_dir("sf0.01")).toPandas().set_index("row_id").loc[scored.index]
+    squared = (standardised(spark).loc[scored.index] - np.stack(scored.reconstruction)) ** 2
+    assert list(causes.feature) == list(squared.idxmax(axis=1))
+    assert list(causes.error_share) == pytest.approx(list(squared.max(axis=1) / squared.sum(axis=1)))
+    glitches = causes[causes.value == 655.35]
+    assert len(glitches) > 0 and set(glitches.feature) == {"prb_load_dl"} and (glitches.expected < glitches.value).all()
+
+
 def test_an_experiment_logs_saves_and_reports(spark, planted, tmp_path):
     verdicts = anomaly_experiment(planted, str(tmp_path)).checkpoint()
     scored = verdicts.toPandas().set_index("row_id")
     assert len(scored) == 1750 and set(scored.verdict) == {"both", "forest", "autoencoder", "neither"}
     assert set(scored.verdict[range(5)]) <= {"both", "autoencoder"}
     for name in ("forest", "autoencoder"):
-        assert_top_percent_is_flagged(scored.assign(score=scored[f"{name}_score"], is_anomaly=scored.verdict.isin(["both", name])))
+        assert_top_percent_is_flagged(
+            scored.assign(score=scored[f"{name}_score"], is_anomaly=scored.verdict.isin(["both", name]))
+        )
 
     tracker, saved = Tracker(spark, str(tmp_path / "tracking")), Table(spark, str(tmp_path / "detectors")).read()
     flag_counts = tracker.summary().where("name = 'n_flagged'")
@@ -93,5 +113,9 @@ def test_an_experiment_logs_saves_and_reports(spark, planted, tmp_path):
     network = saved.where("governorate = 'Big' AND model = 'autoencoder'")
     expected = verdicts.where("governorate = 'Big'").selectExpr("row_id", "autoencoder_score AS score")
     assert_same_rows(tracker.scores_of(network.first().run_id).select("row_id", "score"), expected)
-    assert_same_rows(scores_by_model(score_readings(feature_rows(planted), network)).dropna().select("row_id", "score"), expected)
-    assert rows_of(Table(spark, str(tmp_path / "skipped")).read(), "governorate", "reason") == [("Tiny", "only 99 of the 100 readings needed")]
+    assert_same_rows(
+        scores_by_model(score_readings(feature_rows(planted), network)).dropna().select("row_id", "score"), expected
+    )
+    assert rows_of(Table(spark, str(tmp_path / "skipped")).read(), "governorate", "reason") == [
+        ("Tiny", "only 99 of the 100 readings needed")
+    ]

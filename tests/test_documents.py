@@ -19,7 +19,21 @@ def documents(spark, *texts):
 
 def test_only_one_strict_object_is_json(spark):
     good = ["{}", ' {"a": "NaN"}\n', '{"a": {"b": 1, "b": 2}}', '{"a": 1e999}']
-    bad = ["", "[]", "null", '"{}"', "{} x", "{}{}", "{},{}", "{}]", "{},0]", '{"a": NaN}', "{'a': 1}", '{"a": 01}', '{"a": 1,}']
+    bad = [
+        "",
+        "[]",
+        "null",
+        '"{}"',
+        "{} x",
+        "{}{}",
+        "{},{}",
+        "{}]",
+        "{},0]",
+        '{"a": NaN}',
+        "{'a': 1}",
+        '{"a": 01}',
+        '{"a": 1,}',
+    ]
     bad += ['{"a": "\t"}', "\ufeff{}", '{"a": 1']
     checked = rows_of(check_documents(documents(spark, *good, *bad)), "document_id", "reason")
     assert [reason for _, reason in checked] == [None] * len(good) + ["bad_json"] * len(bad)
@@ -41,10 +55,17 @@ def test_the_first_fault_is_the_reason(spark):
 
 def test_no_member_of_an_accepted_document_is_lost(spark, tmp_path):
     store = ReadingStore(spark, str(tmp_path))
-    accepted = {"Date": "2024-03-25T00:30:00+01:00", "FT_UL.Interference": -110, "Average TA": "far", "note": {"by": [1]}}
+    accepted = {
+        "Date": "2024-03-25T00:30:00+01:00",
+        "FT_UL.Interference": -110,
+        "Average TA": "far",
+        "note": {"by": [1]},
+    }
     index_documents(documents(spark, json.dumps(accepted), "{"), store)
     (stored,) = store.readings.read().collect()
-    assert (stored.day, stored.ul_interference, stored.avg_ta, stored.location) == (date(2024, 3, 24), -110.0, None, None)
+    assert (stored.day, stored.ul_interference, stored.avg_ta, stored.location) == (
+        date(2024, 3, 24), -110.0, None, None
+    )
     assert stored.other_fields == {"Average TA": '"far"', "note": '{"by":[1]}'}
     assert rows_of(store.readings.read(), "ts") == [(datetime(2024, 3, 24, 23, 30),)]
     assert rows_of(rejected_documents(store).read(), "document", "reason") == [("{", "bad_json")]
@@ -63,7 +84,9 @@ def test_converting_then_indexing_equals_loading_the_files(spark, tmp_path):
 
 
 def test_field_types_conflict_unless_the_other_is_null(spark):
-    found = document_fields(documents(spark, '{"a": 1, "b": null, "\\u00e9.": []}', '{"a": 1, "a": "1", "b": {}}', "[1]"))
+    found = document_fields(
+        documents(spark, '{"a": 1, "b": null, "\\u00e9.": []}', '{"a": 1, "a": "1", "b": {}}', "[1]")
+    )
     assert rows_of(found) == [
         ("a", "number", 1, 0, True),
         ("a", "string", 1, 1, True),

@@ -21,7 +21,12 @@ PATTERN = [10.1, 11.2, 12.3, 11.4, 13.5, 19.6, 4.7]
 
 def users(spark, **series):
     """Readings with these daily values. Each is repeated a varying number of times, so means get rounding noise."""
-    rows = [(name, date_text(day), value) for name in series for day, value in enumerate(series[name]) for _ in range(1 + day % 11)]
+    rows = [
+        (name, date_text(day), value)
+        for name in series
+        for day, value in enumerate(series[name])
+        for _ in range(1 + day % 11)
+    ]
     return frame(spark, rows, f"{KEY} string, date_text string, {USERS} double")
 
 
@@ -33,9 +38,15 @@ def test_gaps_carry_the_previous_value(spark):
 def test_series_without_variation_are_continued_as_they_are(spark):
     rows = users(spark, flat=[0.1] * 35, line=[0.1 * day for day in range(35)], weekly=PATTERN * 5, short=[1.0] * 27)
     series = daily_series(rows, KEY, USERS)
-    plain, seasonal = (autoregression.forecast_differenced(series, KEY, lag).toPandas().sort_values("day").groupby(KEY) for lag in (1, 7))
-    for forecasts, name, expected in ((plain, "flat", [0.1] * 7), (plain, "line", np.arange(35, 42) / 10), (seasonal, "weekly", PATTERN)):
-        assert list(forecasts.get_group(name).yhat) == pytest.approx(expected) and set(forecasts.get_group(name).phi) == {0}
+    plain, seasonal = (
+        autoregression.forecast_differenced(series, KEY, lag).toPandas().sort_values("day").groupby(KEY)
+        for lag in (1, 7)
+    )
+    for forecasts, name, expected in (
+        (plain, "flat", [0.1] * 7), (plain, "line", np.arange(35, 42) / 10), (seasonal, "weekly", PATTERN)
+    ):
+        assert list(forecasts.get_group(name).yhat) == pytest.approx(expected)
+        assert set(forecasts.get_group(name).phi) == {0}
     assert list(plain.get_group("short").status) == ["too_short"] * 7 and plain.get_group("short").yhat.isna().all()
 
 
@@ -53,13 +64,19 @@ def test_an_experiment_logs_saves_and_reports_once_per_name(spark, tmp_path):
         results = forecast_experiment(rows, str(tmp_path), name="weekly")
     tracker, saved = Tracker(spark, str(tmp_path / "tracking")), Table(spark, str(tmp_path / "forecasters")).read()
     log = tracker.summary()
-    assert_same_rows(log.where("name = 'rmse'").selectExpr("model", "num_value AS rmse"), results.select("model", "rmse").distinct())
+    assert_same_rows(
+        log.where("name = 'rmse'").selectExpr("model", "num_value AS rmse"), results.select("model", "rmse").distinct()
+    )
     assert rows_of(log.where("model = 'lstm' AND name = 'lookback'"), "text_value") == [("14",)]
-    assert rows_of(saved, "model", "trained_until") == [(name, date(2024, 4, 28)) for name in ("additive", "arima", "lstm", "sarima")]
+    assert rows_of(saved, "model", "trained_until") == [
+        (name, date(2024, 4, 28)) for name in ("additive", "arima", "lstm", "sarima")
+    ]
     predictions = tracker.forecasts_of(saved.where("model = 'sarima'").first().run_id)
     assert [yhat for _, yhat in rows_of(predictions, "target_day", "yhat")] == pytest.approx(PATTERN)
     assert len(predictions.inputFiles()) == 1 and len(tracker.forecasts.read().inputFiles()) == 4
-    assert rows_of(Table(spark, str(tmp_path / "skipped")).read(), KEY, "reason") == [("short", "only 28 of the 35 days needed")]
+    assert rows_of(Table(spark, str(tmp_path / "skipped")).read(), KEY, "reason") == [
+        ("short", "only 28 of the 35 days needed")
+    ]
 
 
 def test_a_saved_network_forecasts_as_it_did(spark, tmp_path):
@@ -67,7 +84,9 @@ def test_a_saved_network_forecasts_as_it_did(spark, tmp_path):
     fitted = train_forecasters(series, KEY, [Lstm()], str(tmp_path))
     saved = Table(spark, str(tmp_path)).read()
     assert set(json.loads(saved.first().state)) == {"scale", "weights"}
-    assert_same_rows(forecasting.forecast(forecasting.hold_out(series).join(saved, KEY), KEY), forecasting.forecast(fitted, KEY))
+    assert_same_rows(
+        forecasting.forecast(forecasting.hold_out(series).join(saved, KEY), KEY), forecasting.forecast(fitted, KEY)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +123,9 @@ def test_arima_estimates_describe_the_whole_series(spark, components):
         for before, change in zip(changes, changes[1:]):
             shocks.append(change - fit.phi * before - fit.theta * shocks[-1])
         next_day = y[-1] + fit.drift + fit.phi * changes[-1] + fit.theta * shocks[-1]
-        assert (fit.n_days, fit.drift, fit.sse, fit.yhat) == pytest.approx((len(y), np.diff(y).mean(), np.sum(np.square(shocks)), next_day))
+        assert (fit.n_days, fit.drift, fit.sse, fit.yhat) == pytest.approx(
+            (len(y), np.diff(y).mean(), np.sum(np.square(shocks)), next_day)
+        )
         assert max(abs(fit.phi), abs(fit.theta)) <= 0.99
 
 

@@ -32,7 +32,11 @@ def test_one_zoom_can_be_read_alone(spark, tmp_path):
 def test_a_filled_coordinate_is_no_position_after_cleaning_either(spark):
     parsed = readings(spark, [{"enodeb_name": "S", "latitude": lat, "longitude": 10.0} for lat in (None, None, 36.0)])
     for rows in (parsed, clean(parsed)):
-        assert rows_of(sites.repair_coordinates(rows), "origin", "lat") == [("own", 36.0), ("site", 36.0), ("site", 36.0)]
+        assert rows_of(sites.repair_coordinates(rows), "origin", "lat") == [
+            ("own", 36.0),
+            ("site", 36.0),
+            ("site", 36.0),
+        ]
 
 
 def great_circle_km(a, b):
@@ -44,7 +48,9 @@ def great_circle_km(a, b):
 def test_nearest_sites_equal_all_pairs(spark, any_size):
     rng = random.Random(3)
     points = [(36.8, 10.2)] * 150
-    points += [(36.8 + rng.gauss(0, spread), 10.2 + rng.gauss(0, spread)) for spread in (1e-5, 1e-3, 0.1, 1) for _ in range(60)]
+    points += [
+        (36.8 + rng.gauss(0, spread), 10.2 + rng.gauss(0, spread)) for spread in (1e-5, 1e-3, 0.1, 1) for _ in range(60)
+    ]
     points += [(rng.uniform(89.95, 90), rng.uniform(-180, 180)) for _ in range(15)] + [(90.0, 0.0), (90.0, 90.0)]
     points += [(rng.uniform(-0.05, 0.05), rng.choice([-1, 1]) * rng.uniform(179.95, 180)) for _ in range(15)]
     points += [(20 + 0.01 * row, 0.01 * column) for row in range(4) for column in range(-2, 3)]
@@ -54,7 +60,11 @@ def test_nearest_sites_equal_all_pairs(spark, any_size):
         distances = ((great_circle_km(point, named[other]), other) for other in named if other != name)
         nearest = sorted((round(distance, 6), other) for distance, other in distances if distance <= 10)[:3]
         expected += [(name, rank, other) for rank, (_, other) in enumerate(nearest, 1)]
-    summary = frame(spark, [(name, *point, 1.0) for name, point in named.items()], "enodeb_name string, lat double, lon double, load double")
+    summary = frame(
+        spark,
+        [(name, *point, 1.0) for name, point in named.items()],
+        "enodeb_name string, lat double, lon double, load double",
+    )
     assert rows_of(sites.nearest_sites(summary), "enodeb_name", "rank", "neighbour") == sorted(expected)
 
 
@@ -79,5 +89,9 @@ def test_hotspots_follow_chains_across_all_block_borders(spark, any_size, zoom):
     tiles |= {(x, y) for x in range(5, hairpin) for y in (3, 5)} | {(hairpin, 4)}
     tiles |= {(step, last - step) for step in range(min(1500, middle - 40))} | {(0, 100), (last, 100)}
     rows = frame(spark, [(zoom, x, y, 2) for x, y in tiles], "zoom int, x int, y int, n_hot bigint")
-    clustered = rows_of(hotspots.cluster_tiles(rows, zoom), "x", "y", "hotspot_x", "hotspot_y", "hotspot_tiles", "hotspot_readings")
-    assert {row[:2]: row[2:] for row in clustered} == {tile: (*spot, 2 * spot[2]) for tile, spot in flood_fill(tiles).items()}
+    clustered = rows_of(
+        hotspots.cluster_tiles(rows, zoom), "x", "y", "hotspot_x", "hotspot_y", "hotspot_tiles", "hotspot_readings"
+    )
+    assert {row[:2]: row[2:] for row in clustered} == {
+        tile: (*spot, 2 * spot[2]) for tile, spot in flood_fill(tiles).items()
+    }

@@ -11,11 +11,20 @@ from mastwatch.operators.cleaning import clean
 from mastwatch.operators.filters import Box, TimeRange
 from tests.support import INF, NAN, assert_same_rows, date_text, frame, readings, rows_of
 
-LOADS = {"A": [90.0, 80.0, 100.0], "B": [70.0, 90.0], "C": [80.0], "D": [10.0, 20.0, 30.0, NAN], "E": [None], None: [99.0]}
+LOADS = {
+    "A": [90.0, 80.0, 100.0],
+    "B": [70.0, 90.0],
+    "C": [80.0],
+    "D": [10.0, 20.0, 30.0, NAN],
+    "E": [None],
+    None: [99.0],
+}
 
 
 def loads(spark, by_cell, **shared):
-    return readings(spark, [{"cell_name": name, "prb_load_dl": load, **shared} for name in by_cell for load in by_cell[name]])
+    return readings(
+        spark, [{"cell_name": name, "prb_load_dl": load, **shared} for name in by_cell for load in by_cell[name]]
+    )
 
 
 def utc(*parts):
@@ -72,7 +81,8 @@ def test_a_missing_value_fails_a_filter_and_passes_its_negation(spark):
 
 def test_name_patterns_match_whole_names_and_denial_wins(spark):
     rows = loads(spark, dict.fromkeys(["A1", "A1\n", "xA1", "A2", "B", None], [1.0]))
-    assert rows_of(filters.filter_terms(rows, "cell_name", ["B"], r"A\d|Z", deny=["A2"]), "cell_name") == [("A1",), ("B",)]
+    allowed = filters.filter_terms(rows, "cell_name", ["B"], r"A\d|Z", deny=["A2"])
+    assert rows_of(allowed, "cell_name") == [("A1",), ("B",)]
     assert rows_of(filters.filter_terms(rows, "cell_name", deny_pattern="(?s).*A.*"), "cell_name") == [("B",)]
 
 
@@ -87,7 +97,9 @@ def test_a_refresh_replaces_all_three_panels(spark, tmp_path):
 
 
 def test_weekly_trends_have_a_row_for_a_silent_week(spark):
-    rows = readings(spark, [{"date_text": date_text(day), "cell_name": "A", "avg_users": day + 0.0} for day in (1, 3, 20)])
+    rows = readings(
+        spark, [{"date_text": date_text(day), "cell_name": "A", "avg_users": day + 0.0} for day in (1, 3, 20)]
+    )
     weekly = trends.kpi_trend(rows, "cell_name", {"users": "avg_users"}, grain="week")
     assert rows_of(weekly, "day", "n_rows", "users") == [
         (date(2024, 4, 1), 2, 2.0),
@@ -115,8 +127,8 @@ def many_rows():
 
 @pytest.fixture
 def many_readings(spark, many_rows):
-    ddl = "row_id bigint, date_text string, governorate string, cell_name string, enodeb_name string, prb_load_dl double"
-    return frame(spark, many_rows, ddl)
+    texts = "date_text string, governorate string, cell_name string, enodeb_name string"
+    return frame(spark, many_rows, f"row_id bigint, {texts}, prb_load_dl double")
 
 
 def within_ranks(estimate, rows, low, high):
@@ -161,4 +173,5 @@ def test_samples_are_uniform_weighted_and_repeatable(many_rows, many_readings):
     drawn = rows_of(sample.where("governorate = 'South'"), "row_id", "weight")
     assert len(set(drawn)) == 256 and 90 < sum(row_id < 30_000 for row_id, _ in drawn) < 166
     assert sum(weight for _, weight in drawn) == pytest.approx(sum(row[2] == "South" for row in many_rows))
-    assert rows_of(sketches.sample_per_key(many_readings.where("row_id < 9"), "enodeb_name", 256), "weight") == [(1.0,)] * 9
+    small_groups = sketches.sample_per_key(many_readings.where("row_id < 9"), "enodeb_name", 256)
+    assert rows_of(small_groups, "weight") == [(1.0,)] * 9

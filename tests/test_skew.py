@@ -18,7 +18,11 @@ def skewed_rows(count: int = 900) -> list[tuple]:
     """(key, id, value): one key holds half of the rows, and a third of all values are the same."""
     rng = random.Random(1)
     return [
-        (rng.choice(["hot"] * 5 + list("abcd") + [f"single{number}"]), number, rng.choice([7.0, rng.gauss(0, 4), rng.gauss(0, 4)]))
+        (
+            rng.choice(["hot"] * 5 + list("abcd") + [f"single{number}"]),
+            number,
+            rng.choice([7.0, rng.gauss(0, 4), rng.gauss(0, 4)]),
+        )
         for number in range(count)
     ]
 
@@ -52,7 +56,8 @@ def test_ranks_are_shared_by_ties(spark, any_size):
     rows = skewed_rows() + [("hot", -1, None)]
     groups = by_key(rows[:-1])
     expected = {number: 1 + sum(other > value for _, _, other in groups[key]) for key, number, value in rows[:-1]}
-    assert dict(rows_of(skew.with_rank(table(spark, rows), ["key"], "value", "rank"), "id", "rank")) == expected | {-1: None}
+    ranked = skew.with_rank(table(spark, rows), ["key"], "value", "rank")
+    assert dict(rows_of(ranked, "id", "rank")) == expected | {-1: None}
 
 
 @pytest.mark.parametrize("one_in", [2, 20, 100])
@@ -89,6 +94,20 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark, as_if_huge)
         assert ("_salt" in plan_of(skew.lookup_join(facts, lookup, ["key"]))) == is_salted
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [99.9 + number * 1e-9 for number in range(500)],
+        [sign * 10.0**power for sign in (-1, 1) for power in range(-300, 300, 3)] + [0.0, -0.0, 5e-324],
+    ],
+    ids=["all in one narrow range", "over all magnitudes"],
+)
+def test_narrowing_down_loses_nothing(spark, as_if_huge, values):
+    rows = table(spark, [("hot", number, value) for number, value in enumerate(values)])
+    result = rows_of(percentiles(rows, [], "value", {"low": 10, "median": 50, "high": 99}), "low", "median", "high")
+    assert result == [pytest.approx(tuple(np.percentile(values, [10, 50, 99])), rel=1e-12, abs=0)]
+
+
 def test_percentiles_are_exact(spark, any_size):
     rows, wanted = skewed_rows(), {"low": 0, "median": 50, "high": 97.5, "top": 100}
     odd = [("hot", -1, NAN), ("hot", -2, INF), ("void", -3, None)]

@@ -20,17 +20,24 @@ def store(spark, tmp_path):
     return ReadingStore(spark, str(tmp_path / "store"))
 
 
+def three_days(spark, **fields):
+    """One cleaned reading on each of 14, 15 and 16 July."""
+    return clean(readings(spark, [{"date_text": f"07-{day}-2024", **fields} for day in (14, 15, 16)]))
+
+
 def test_every_field_of_every_reading_is_stored_or_rejected(spark, store):
     cleaned = clean(readings(spark, odd_readings()))
     for _ in range(2):
         ReadingStore(spark, store.path).load(cleaned, Step("first"))
     columns = ["row_id", "received_at", *EXPORT_COLUMNS, "location", "ts"]
-    assert_same_rows(store.readings.read().select(*columns).union(store.rejects.read().select(*columns)), cleaned.select(*columns))
+    assert_same_rows(
+        store.readings.read().select(*columns).union(store.rejects.read().select(*columns)), cleaned.select(*columns)
+    )
     assert set(rows_of(store.rejects.read(), "reason")) == {("out of range: latitude",), ("out of range: longitude",)}
 
 
 def test_the_view_prunes_days_and_pushes_the_viewport_down(spark, store):
-    store.load(clean(readings(spark, [{"date_text": f"07-{day}-2024", "latitude": 36.0, "longitude": 10.0} for day in (14, 15, 16)])))
+    store.load(three_days(spark, latitude=36.0, longitude=10.0))
     view = store.view("stored_readings")
     period = TimeRange(datetime(2024, 7, 14, 1, tzinfo=timezone.utc), datetime(2024, 7, 15, tzinfo=timezone.utc))
     shown = in_box(view.rows(period), Box(9, 35, 11, 37))
@@ -48,7 +55,7 @@ def test_undecodable_files_are_kept(spark, store):
 
 
 def test_merging_is_the_same_in_any_order_and_any_number_of_times(spark, tmp_path):
-    table = clean(readings(spark, [{**CELL, "date_text": f"07-{day}-2024", "avg_users": 1.0, "avg_ta": 1.0} for day in (14, 15, 16)]))
+    table = three_days(spark, **CELL, avg_users=1.0, avg_ta=1.0)
     lines = [csv_line(**CELL, date_text="07-15-2024", avg_users=users) for users in (2, 3)]
     on_time = files(spark, export(*lines, csv_line(date_text="07-15-2024")))
     stale = export(*(csv_line(**CELL, date_text=f"07-{day}-2024", avg_users=4) for day in (16, 17)))
@@ -81,7 +88,7 @@ def test_merging_keeps_loaded_readings_that_have_no_key(spark, store):
 
 
 def test_backfill_replaces_its_days_even_with_nothing_and_survives_a_stop(spark, store, monkeypatch):
-    store.append(clean(readings(spark, [{"date_text": f"07-{day}-2024", "cell_name": "old"} for day in (14, 15, 16)])))
+    store.append(three_days(spark, cell_name="old"))
     body = export(*(csv_line(date_text=f"07-{day}-2024", cell_name="new") for day in (14, 15, 15)))
     archive, days = files(spark, body, body), (date(2024, 7, 15), date(2024, 7, 16))
 

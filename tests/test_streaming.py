@@ -56,17 +56,22 @@ def run_with_a_stop(spark, new_job, folder, table, rows):
     ids=["daily KPIs", "latest readings", "distinct readings", "load alerts", "top cells"],
 )
 def test_batching_and_a_stop_do_not_change_the_result(spark, tmp_path, kind, arguments, query):
-    job = run_with_a_stop(spark, lambda: kind(spark, str(tmp_path / "job"), *arguments), tmp_path, "cell_kpis", odd_readings())
+    job = run_with_a_stop(
+        spark, lambda: kind(spark, str(tmp_path / "job"), *arguments), tmp_path, "cell_kpis", odd_readings()
+    )
     expected = run_sql(sql_of(query), tmp_path)
     assert_same_rows(job.result().select(*expected.column_names), expected)
 
 
 def test_every_landed_file_and_line_ends_up_in_exactly_one_place(spark, tmp_path):
-    job = run_with_a_stop(spark, lambda: LandingIngest(spark, str(tmp_path / "job")), tmp_path, "kpi_files", odd_files())
+    job = run_with_a_stop(
+        spark, lambda: LandingIngest(spark, str(tmp_path / "job")), tmp_path, "kpi_files", odd_files()
+    )
     assert_same_rows(job.result().drop("file_name"), run_sql(sql_of(queries.landing_ingest), tmp_path))
     stored, rejected = job.result().agg(F.sum("n_stored"), F.sum("n_rejected")).first()
     assert (job.store.readings.read().count(), job.store.rejects.read().count()) == (stored, rejected)
-    assert job.processed.read().where(F.get_json_object("document", "$.location.lat").isNotNull()).count() == stored + rejected
+    documents = job.processed.read().where(F.get_json_object("document", "$.location.lat").isNotNull())
+    assert documents.count() == stored + rejected
     kept = rows_of(job.archive.read(), "batch_id", "body") + rows_of(job.failed_files.read(), "batch_id", "body")
     assert kept == [(batch_id, body) for batch_id, _, _, body in odd_files()]
     assert job.failed_files.read().where("reason IS NOT NULL").count() == 2
@@ -74,7 +79,11 @@ def test_every_landed_file_and_line_ends_up_in_exactly_one_place(spark, tmp_path
 
 def test_later_rows_withdraw_an_alert(spark, tmp_path):
     def alerts_after(day, load, count):
-        write_part(tmp_path, "cell_kpis", numbered([{"cell_name": "A", "date_text": date_text(day), "prb_load_dl": load}] * count))
+        write_part(
+            tmp_path,
+            "cell_kpis",
+            numbered([{"cell_name": "A", "date_text": date_text(day), "prb_load_dl": load}] * count),
+        )
         return LoadAlerts(spark, str(tmp_path / "job")).catch_up(stream_table(spark, str(tmp_path), "cell_kpis"))
 
     assert alerts_after(7, 85.0, 5).count() == 7
@@ -85,7 +94,9 @@ def test_later_rows_withdraw_an_alert(spark, tmp_path):
 def test_streamed_scores_equal_batch_scores(spark, tmp_path):
     rows, models_path = odd_readings(), str(tmp_path / "models")
     models = train_detectors(feature_rows(readings(spark, rows)), [IsolationForest()], models_path, thresholds=True)
-    job = run_with_a_stop(spark, lambda: AnomalyScores(spark, str(tmp_path / "job"), models_path), tmp_path, "cell_kpis", rows)
+    job = run_with_a_stop(
+        spark, lambda: AnomalyScores(spark, str(tmp_path / "job"), models_path), tmp_path, "cell_kpis", rows
+    )
     assert_same_rows(job.result(), score_against_thresholds(feature_rows(read_readings(spark, str(tmp_path))), models))
     scored = job.result().toPandas()
     assert scored[scored.governorate == "Tiny"][["score", "threshold", "is_anomaly"]].isna().all(axis=None)

@@ -46,7 +46,10 @@ def test_replacing_leaves_other_partitions_and_open_readers_alone(spark, table):
     assert rows_of(table.read()) == [(TUESDAY, "b", 2), (None, "d", 4)]
     assert rows_of(table.read([TUESDAY])) == [(TUESDAY, "b", 2)]
     assert before.count() == 3 and files_before < set(Path(table.path).rglob("*"))
-    assert sorted(Path(folder).name for folder in table.superseded()) == ["day=2024-07-15", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert sorted(Path(folder).name for folder in table.superseded()) == [
+        "day=2024-07-15",
+        "day=__HIVE_DEFAULT_PARTITION__",
+    ]
 
 
 def test_upsert_rewrites_only_the_partitions_that_change(spark, table):

@@ -51,11 +51,15 @@ def test_rmse_of_a_known_case(spark):
 def test_only_drifted_governorates_are_retrained_and_only_better_models_replace(spark, tmp_path):
     random, since = np.random.default_rng(8), date(2024, 5, 13)
     usual = [(day, features) for day in range(84) for features in (20 + random.normal(size=(20, 6))).tolist()]
-    steady = [("Steady", date_text(day), *features) for day, (_, features) in zip(np.repeat(range(84), 20).tolist(), usual[:840] * 2)]
+    steady = [("Steady", date_text(day + later), *features) for day, features in usual[:840] for later in (0, 42)]
     moved = [("Moved", date_text(day), *(value + 15 * (day >= 42) for value in features)) for day, features in usual]
-    ddl = "row_id bigint, governorate string, date_text string, " + ", ".join(f"{name} double" for name in DETECTOR_FEATURES)
+    ddl = "row_id bigint, governorate string, date_text string, " + ", ".join(
+        f"{name} double" for name in DETECTOR_FEATURES
+    )
     readings = frame(spark, [(row_id, *row) for row_id, row in enumerate(steady + moved)], ddl)
-    comparison = frame(spark, [("Moved", "additive", 1), ("Moved", "lstm", 2)], "governorate string, model string, rank int")
+    comparison = frame(
+        spark, [("Moved", "additive", 1), ("Moved", "lstm", 2)], "governorate string, model string, rank int"
+    )
 
     registry = ModelRegistry(spark, str(tmp_path))
     for _ in range(2):
