@@ -52,7 +52,7 @@ class Dashboard:
 
 def publish_tiles(readings: DataFrame, path: str) -> Table:
     """Write the tile pyramid, partitioned so that `read([zoom])` touches one zoom only."""
-    tiles = Table(readings.sparkSession, path, partition_by="zoom")
+    tiles = Table(readings.sparkSession, path, partition_by="zoom", sort_by=["x", "y"])
     tiles.replace(tile_pyramid(readings))
     return tiles
 

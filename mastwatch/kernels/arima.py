@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from mastwatch.kernels.settings import RELATIVE_NOISE
+
 _BOUND = 0.99
 _GRID = np.linspace(-0.95, 0.95, 39)
 _REFINEMENTS = 14
@@ -82,7 +84,7 @@ def autoregression_error(history: np.ndarray, actual: np.ndarray, lag: int, orde
     windows = np.lib.stride_tricks.sliding_window_view(changes, order + 1)
     means = windows.mean(axis=0)
     earlier, target = (windows - means)[:, :-1], windows[:, -1] - means[-1]
-    noise = 1e-12 * np.abs(history).max() * np.sqrt(len(windows))
+    noise = RELATIVE_NOISE * np.abs(history).max() * np.sqrt(len(windows))
     if order and np.linalg.matrix_rank(earlier, tol=noise) < order:
         return np.nan
     weights = np.linalg.lstsq(earlier, target, rcond=None)[0]

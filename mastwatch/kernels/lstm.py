@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from mastwatch.kernels.optimiser import adam, unflatten
+from mastwatch.kernels.settings import RELATIVE_NOISE
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Lstm:
         gates, head = unflatten(weights, self._shapes())
         head[:] = 0
         gates[-1] = np.repeat([0, 1, 0, 0], self.hidden)
-        if scale <= 1e-12 * np.abs(history).max():
+        if scale <= RELATIVE_NOISE * np.abs(history).max():
             return {"scale": 1.0, "weights": weights.tolist()}
         # Single precision drops the last digits of the daily means, which depend on summation order.
         windows = (windows / scale).astype(np.float32).astype(float)

@@ -3,6 +3,9 @@
 import json
 from dataclasses import asdict
 
+# Daily means of equal readings differ in their last digits. Below this share of a series' level, it doesn't vary.
+RELATIVE_NOISE = 1e-9
+
 
 def settings_of(model) -> str:
     return json.dumps(asdict(model))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.values import comparable, root_mean_square
+from mastwatch.kernels.settings import RELATIVE_NOISE
 from mastwatch.operators.series import daily_means
 from mastwatch.schema import OVERLOAD
 from mastwatch.session import checkpoint
@@ -13,9 +14,6 @@ from mastwatch.session import checkpoint
 WEEK = 7
 MIN_DAYS = 28
 
-# Daily means of equal readings differ in their last digits; differences this small aren't variation.
-_RELATIVE_NOISE = 1e-12
-
 
 def forecast_differenced(
     series: DataFrame, key: str, lag: int, horizon: int = WEEK, min_days: int = MIN_DAYS
@@ -140,7 +138,7 @@ def _fit_at_every_day(series: DataFrame, key: str, lag: int) -> DataFrame:
         }
     )
     return sums.withColumn(
-        "phi", F.expr(f"CASE WHEN sqrt(variance) > {_RELATIVE_NOISE} * level THEN covariance / variance ELSE 0D END")
+        "phi", F.expr(f"CASE WHEN sqrt(variance) > {RELATIVE_NOISE} * level THEN covariance / variance ELSE 0D END")
     ).withColumn("intercept", F.expr("mean_change - phi * mean_previous"))
 
 

@@ -32,7 +32,7 @@ _KINDS = {kind.name: kind for kind in (IsolationForest, Autoencoder)}
 _KEY = "governorate"
 _MODEL = (_KEY, "model")
 # Python holds a shard in memory several times over, so it gets less than a task's usual share of rows.
-_SHARDS_PER_TASK = 5
+_SHARDS_PER_TASK = 2
 
 
 def feature_rows(readings: DataFrame, features: Sequence[str] = DETECTOR_FEATURES) -> DataFrame:

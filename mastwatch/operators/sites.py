@@ -10,8 +10,8 @@ from mastwatch.operators.monitoring import LOAD
 from mastwatch.operators.skew import first_per_key, lookup_join
 from mastwatch.session import checkpoint
 
-# Cubic grids whose cells shrink fourfold per level; the last of a 10 km search has cells of 2 mm.
-_GRID_LEVELS = 12
+# Cubic grids whose cells halve from level to level; the last of a 10 km search has cells of 2 mm.
+_GRID_LEVELS = 23
 _AXES = ("x", "y", "z")
 _GRID_CELL = ("level", *(f"cell_{axis}" for axis in _AXES))
 _PLACE = ("lat", "lon")
@@ -67,7 +67,7 @@ def nearest_sites(sites: DataFrame, k: int = 3, max_km: float = 10.0) -> DataFra
     places = (
         first_per_key(sites, _PLACE, [F.asc("enodeb_name")], k + 1)
         .groupBy(*_PLACE)
-        .agg(F.collect_list(F.struct(F.col("enodeb_name").alias("neighbour"), "load")).alias("residents"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("enodeb_name").alias("neighbour"), "load"))).alias("residents"))
         .withColumns(cartesian_km(F.col("lat"), F.col("lon")))
     )
     gridded = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_GRID_LEVELS - 1)))).withColumns(
@@ -132,4 +132,4 @@ def _cells_to_search(gridded: DataFrame, k: int, max_km: float) -> DataFrame:
 
 
 def _grid_index(km: str, coarsest_km: float) -> Column:
-    return F.expr(f"floor(({km}) / {float(coarsest_km)}D * shiftleft(1L, 2 * level))")
+    return F.expr(f"floor(({km}) / {float(coarsest_km)}D * shiftleft(1L, level))")

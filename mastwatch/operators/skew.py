@@ -16,7 +16,7 @@ from mastwatch.session import checkpoint
 ROWS_PER_TASK = "spark.mastwatch.rowsPerTask"
 BROADCAST_BYTES = "spark.mastwatch.broadcastBytes"
 
-# A low guess at the compressed size of a narrow row.
+# About what a narrow row takes in Parquet.
 _BYTES_PER_ROW = 8
 _BYTES_PER_SPLIT = 128 * 2**20
 # Any key outside the 1,000 biggest holds less than a thousandth of the rows.
@@ -27,7 +27,7 @@ _MAP_SIDE_LIMIT = 1000
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given."""
-    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -41,7 +41,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all of `rows` together are no more than one task's share, so that no key can be too big."""
+    """Whether all of `rows` together are about one task's share or less, so that no key can be too big."""
     return estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
 
 
@@ -85,17 +85,22 @@ def running_totals(
 ) -> DataFrame:
     """For each weight `w`, add `w_so_far` (its sum up to this row of the key) and `w_total` (over the key).
 
-    `order` must be unique within a key. If a key is too big for one task, the rows are cut into
-    consecutive slices, each of which is summed on its own and starts from the total of those before it.
-    Large inputs are read once more to check that, unless the caller knows that `all_fit`.
+    Rows that tie in `order` are summed in any order, and stay in one task. Large inputs are read once
+    more to see whether a key is too big for a task, unless the caller knows that `all_fit`.
     """
     slices = 1 if all_fit else _slices_needed(rows, keys)
-    if slices == 1:
-        whole = Window.partitionBy(*keys)
-        so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {f"{w}_so_far": F.sum(w).over(so_far) for w in weights}
-        return rows.withColumns(sums | {f"{w}_total": F.sum(w).over(whole) for w in weights})
+    if slices > 1:
+        return _sliced_totals(rows, keys, order, weights, slices)
+    whole = Window.partitionBy(*keys)
+    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"{w}_so_far": F.sum(w).over(so_far) for w in weights}
+    return rows.withColumns(sums | {f"{w}_total": F.sum(w).over(whole) for w in weights})
 
+
+def _sliced_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weights: Sequence[str], slices: int
+) -> DataFrame:
+    """Cut the rows into consecutive slices and sum each on its own, after an opening row with all that came before."""
     sliced = checkpoint(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     whole = Window.partitionBy(*keys)
     earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -177,21 +182,28 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     keys = list(keys)
     if is_small(facts):
         return facts.join(lookup, keys, how)
-    spark = facts.sparkSession
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20))):
+    if size <= int(facts.sparkSession.conf.get(BROADCAST_BYTES, str(64 * 2**20))):
         return facts.join(F.broadcast(lookup), keys, how)
+    return _salted_join(facts, lookup, keys, how)
+
 
-    counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    hottest = counts.where(F.col("count") > rows_per_task(spark)).orderBy(F.desc("count"), "_key").limit(_SALTED_KEYS)
-    hottest = checkpoint(hottest.select("_key", F.ceil(F.col("count") / rows_per_task(spark)).alias("_salts")))
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    limit = rows_per_task(facts.sparkSession)
+    # Hashes have a fixed size however long the keys are. Both sides must hash the same types.
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    counts = facts.groupBy(key_hash.alias("_key")).count()
+    hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count"), "_key").limit(_SALTED_KEYS)
+    hottest = checkpoint(hottest.select("_key", F.ceil(F.col("count") / limit).alias("_salts")))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hottest), "_key", "left")
+        marked = side.withColumn("_key", key_hash).join(F.broadcast(hottest), "_key", "left")
         return marked.drop("_key").fillna({"_salts": 1})
 
-    dealt = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.col("_salts")))
+    # Nothing here is random, so a retried task deals its rows alike. Hashing the partition too spreads copies.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_salts"))
+    dealt = with_salts(facts).withColumn("_salt", salt)
     copied = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

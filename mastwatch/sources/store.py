@@ -41,13 +41,13 @@ class DataView:
 class ReadingStore:
     """Opens the store at `path`, creating it if it is absent. An existing store is left as it is.
 
-    All methods take cleaned readings. Each is safe to run again after a stop.
+    All methods take cleaned readings. Merges, rebuilds and loads with a `step` are safe to run again after a stop.
     """
 
     def __init__(self, spark: SparkSession, path: str, rejects_path: str | None = None):
         self.spark = spark
         self.path = path
-        self.readings = Table(spark, f"{path}/readings", partition_by="day")
+        self.readings = Table(spark, f"{path}/readings", partition_by="day", sort_by=["location.lat", "location.lon"])
         self.rejects = Table(spark, rejects_path or f"{path}/rejects")
         schema = StructType.fromDDL(STORE_DDL)
         self.readings.create(schema)

@@ -42,12 +42,23 @@ class _Version(NamedTuple):
 
 
 class Table:
-    """A folder of Parquet (or text) files, optionally partitioned by one date or integer column."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
+    """A folder of Parquet (or text) files, optionally partitioned by one date or integer column.
+
+    Within a partition's files the rows are ordered by `sort_by`, so that filters on it skip row groups.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self._sort_by = sort_by
         self._file_format = file_format
         self._folder = Folder(spark, self.path)
         self._known: _Version | None = None
@@ -61,6 +72,7 @@ class Table:
             self._publish(_Version(0, schema.toNullable().jsonValue(), [], {}))
 
     def has_done(self, step: Step | None) -> bool:
+        """Whether the table holds this step's write already."""
         version = self._latest()
         return bool(step and version and version.steps.get(step.name, -1) >= step.number)
 
@@ -79,6 +91,7 @@ class Table:
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Add `rows`. Columns that the table doesn't have are left out; the first write creates an absent table."""
         self._write(rows, step, is_replaced=lambda folder: False)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, step: Step | None = None) -> None:
@@ -86,7 +99,7 @@ class Table:
         self._write(rows, step, is_replaced=self._is_in(partitions) if partitions is not None else lambda folder: True)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], step: Step | None = None) -> None:
-        """Update or insert one row per key, rewriting only the partitions in which a key changes."""
+        """Update or insert one row per key, rewriting only the partitions that change. Keys must not be null."""
         self.create(changes.schema)
         touched = self.partitions_of(changes) if self.partition_by else None
         unchanged = self.read(touched).join(changes, list(keys), "left_anti")
@@ -109,7 +122,8 @@ class Table:
         rows = rows.to(StructType.fromJson(base.schema))
         if self.partition_by:
             # One task per partition gives few files; the rebalance splits a partition too big for that.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self._sort_by)
+            writer = rows.write.partitionBy(self.partition_by)
         else:
             writer = rows.write
         write = f"write={uuid.uuid4().hex}"

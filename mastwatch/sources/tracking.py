@@ -25,7 +25,7 @@ class Tracker:
 
     def __init__(self, spark: SparkSession, path: str):
         def table(name: str, ddl: str, by_run: bool = False) -> Table:
-            opened = Table(spark, f"{path}/{name}", partition_by="run_folder" if by_run else None)
+            opened = Table(spark, f"{path}/{name}", partition_by="run_folder" if by_run else None, sort_by=["run_id"])
             opened.create(StructType.fromDDL(f"{ddl}, run_folder bigint" if by_run else ddl))
             return opened
 

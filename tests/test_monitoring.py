@@ -167,6 +167,11 @@ def test_distinct_counts_are_close(many_rows, many_readings):
         assert n_cells == pytest.approx(len({row[3] for row in group} - {None}), rel=0.05)
 
 
+def test_no_names_count_as_none_and_the_empty_name_as_one(spark):
+    rows = readings(spark, [{"date_text": date_text(0), "enodeb_name": ""}] * 2)
+    assert rows_of(sketches.active_cells_approx(rows)) == [(date(2024, 4, 1), None, 2, 0, 1)]
+
+
 def test_samples_are_uniform_weighted_and_repeatable(many_rows, many_readings):
     sample = sketches.sample_per_key(many_readings, "governorate", 256)
     assert_same_rows(sample, sketches.sample_per_key(many_readings.repartition(5), "governorate", 256))

@@ -87,6 +87,11 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, as_if_huge):
+    facts = frame(spark, [(7, number) for number in range(400)], "key bigint, id int")
+    assert skew.lookup_join(facts, frame(spark, [(7, "x")], "key int, label string"), ["key"]).count() == 400
+
+
 def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark, as_if_huge):
     facts, lookup = table(spark, skewed_rows()), frame(spark, [("hot", "x" * 1000)], "key string, label string")
     for limit, is_salted in (("2000", False), ("500", True)):
