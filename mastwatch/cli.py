@@ -6,16 +6,20 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastwatch.jobs import cleaning, experiments, loading
 from mastwatch.jobs.dashboard import SAVED_START, Dashboard
+from mastwatch.jobs.retraining import ModelRegistry
 from mastwatch.operators.cleaning import clean
+from mastwatch.operators.evaluation import actual_user_load, compare_forecasters
 from mastwatch.operators.filters import TimeRange
 from mastwatch.plans.index import named_queries
 from mastwatch.session import build_session
 from mastwatch.sources.exports import read_csv, read_files, read_ndjson, watch_files
 from mastwatch.sources.store import ReadingStore
 from mastwatch.sources.table import Step, Table
+from mastwatch.sources.tracking import Tracker
 from mastwatch.streaming.landing import LandingIngest
 
 _ROWS_SHOWN = 60
@@ -58,10 +62,8 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the load map, the top-five bar chart and the top-fifty table from the store."""
-    panels = Dashboard(spark, args.output)
-    panels.refresh(
-        _stored(spark, args), TimeRange(args.start, args.end or datetime.now(timezone.utc)), filters=args.where
-    )
+    panels, period = Dashboard(spark, args.output), TimeRange(args.start, args.end or datetime.now(timezone.utc))
+    panels.refresh(_stored(spark, args, period.days()), period, filters=args.where)
     return panels.bar.read().orderBy("rank")
 
 
@@ -76,14 +78,28 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return experiments.anomaly_experiment(_stored(spark, args), args.output, args.name).groupBy("verdict").count()
 
 
+def compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank the forecasters of each governorate over all logged experiments on user load."""
+    tracker, actuals = Tracker(spark, f"{args.experiments}/tracking"), actual_user_load(_stored(spark, args))
+    return compare_forecasters(tracker.run_log(), tracker.forecasts.read(), actuals).orderBy("governorate", "rank")
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain the models in service where the data has drifted since a given day, and keep the better ones."""
+    readings, registry = _stored(spark, args), ModelRegistry(spark, args.registry)
+    registry.train_missing(readings.where(F.col("day") < args.since), compare(spark, args))
+    return registry.retrain_drifted(readings, args.since).orderBy("governorate", "model")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a named query on a data folder."""
     result = named_queries()[args.query](spark, args.data_dir)
     return result.write.parquet(args.output) if args.output else result
 
 
-def _stored(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Table(spark, f"{args.store}/readings", partition_by="day").read()
+def _stored(spark: SparkSession, args: argparse.Namespace, days: Sequence[date] | None = None) -> DataFrame:
+    """The store's readings. Unlike opening a `ReadingStore`, this fails on a mistyped path."""
+    return Table(spark, f"{args.store}/readings", partition_by="day").read(days)
 
 
 def _instant(text: str) -> datetime:
@@ -122,6 +138,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--where", action="append", default=[], help="a Spark SQL condition; may be repeated")
     command(forecast, "store", "output", named=True).add_argument("--metric", default="avg_users")
     command(detect, "store", "output", named=True)
+    command(compare, "store", "experiments")
+    command(retrain, "store", "experiments", "registry").add_argument("since", type=date.fromisoformat)
     options = command(query)
     options.add_argument("query", choices=sorted(named_queries()), metavar="query")
     options.add_argument("data_dir")

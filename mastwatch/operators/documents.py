@@ -67,6 +67,7 @@ def documents_as_readings(checked: DataFrame) -> DataFrame:
     return (
         checked.withColumn("parsed", computed_once(renamed))
         .select(
+            F.xxhash64("document_id").alias("row_id"),
             "document_id",
             "received_at",
             "parsed.*",

@@ -37,17 +37,18 @@ def data_lines(files: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame, days: tuple[date, date] | None = None) -> DataFrame:
-    """One reading per data line, its fields bound to the 68 columns by position.
+    """One reading per data line, its fields bound to the 68 columns by position. `files` may be a stream.
 
     No line is lost: missing, empty and unreadable fields are null, and extra ones are ignored. Given a
-    first and last of `days`, lines of other dates are skipped before they are parsed.
+    first and last of `days`, lines of other dates are skipped before they are parsed. The `row_id` is a
+    hash of the line's file and number.
     """
     lines = data_lines(files)
     if days:
         first_field = F.get(split_fields(F.substring_index("line", ",", 1)), 0)
         lines = lines.withColumn("day", computed_once(parse_day(first_field))).where(F.col("day").between(*days))
     parsed = spread(lines, files, "batch_id", "line_no").withColumn("parsed", computed_once(parse_line(F.col("line"))))
-    return parsed.select(*_DELIVERY, "line_no", "parsed.*")
+    return parsed.select(F.xxhash64("batch_id", "line_no").alias("row_id"), *_DELIVERY, "line_no", "parsed.*")
 
 
 def file_status(files: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that is heavy on CPU but light on bytes, which Spark would merge into too few tasks."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -56,7 +56,8 @@ def spread(rows: DataFrame, source: DataFrame, *by: str) -> DataFrame:
     In a small source, one big file would leave the other cores idle. A large one needs no such shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if estimated_bytes(source) >= 4 * cores * _BYTES_PER_SPLIT else rows.repartition(cores, *by)
+    is_large = not source.isStreaming and estimated_bytes(source) >= 4 * cores * _BYTES_PER_SPLIT
+    return rows if is_large else rows.repartition(cores, *by)
 
 
 def first_per_key(

@@ -17,7 +17,7 @@ def payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permissive_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line as the 68 typed columns, with nulls for whatever is missing or unreadable."""
-    return payloads.parse_files(read_table(spark, data_dir, "kpi_files")).drop("file_name", "received_at")
+    return payloads.parse_files(read_table(spark, data_dir, "kpi_files")).drop("row_id", "file_name", "received_at")
 
 
 def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:

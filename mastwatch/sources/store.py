@@ -110,21 +110,13 @@ class ReadingStore:
 
 
 def _as_stored(cleaned: DataFrame) -> DataFrame:
-    """Add the store's bookkeeping columns, and drop any that it doesn't keep.
-
-    A reading that has no `row_id` of its own gets a hash of where it came from.
-    """
+    """Add the store's bookkeeping columns, and drop any that it doesn't keep."""
     columns = cleaned.columns
-    id_column = next((name for name in _SOURCES if name in columns), None)
-    if id_column is None:
-        raise ValueError(f"readings need one of the columns {', '.join(_SOURCES)} to be stored")
-    source = F.lit(_SOURCES[id_column])
-    line_no = F.col("line_no") if "line_no" in columns else F.lit(None).cast("int")
+    id_column = next((name for name in _SOURCES if name in columns), "row_id")
     defaults = {
-        "row_id": F.xxhash64(source, id_column, line_no),
-        "source": source,
+        "source": F.lit(_SOURCES[id_column]),
         "source_id": F.col(id_column),
-        "line_no": line_no,
+        "line_no": F.lit(None).cast("int"),
         "other_fields": F.lit(None).cast("map<string, string>"),
     }
     missing = {name: default for name, default in defaults.items() if name not in columns}

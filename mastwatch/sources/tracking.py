@@ -65,10 +65,18 @@ class Tracker:
         )
         self.runs.append(new_runs)
 
+    def run_log(self) -> DataFrame:
+        """The runs with their `params`, in the shape that `record` and the evaluation operators take."""
+        entries = F.sort_array(F.collect_list(F.struct("position", F.struct("name", "value").alias("entry"))))
+        params = self.params.read().groupBy("run_id").agg(entries["entry"].alias("params"))
+        return self.runs.read().join(params, "run_id", "left")
+
     def forecasts_of(self, run_id: int) -> DataFrame:
+        """One run's predictions, read from its own folder only."""
         return _of_run(self.forecasts, run_id)
 
     def scores_of(self, run_id: int) -> DataFrame:
+        """One run's anomaly scores, read from its own folder only."""
         return _of_run(self.scores, run_id)
 
     def summary(self) -> DataFrame:

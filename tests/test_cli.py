@@ -1,6 +1,7 @@
 """The commands, from files on disk to published panels and models."""
 
 import random
+import re
 
 from mastwatch.cli import main
 from mastwatch.sources.table import Table
@@ -55,6 +56,11 @@ def test_from_the_landing_folder_to_panels_and_models(spark, tmp_path, capsys):
     assert Table(spark, str(tmp_path / "models" / "tracking" / "runs")).read().count() == 6
     assert "neither" in capsys.readouterr().out
 
+    run("compare", store, tmp_path / "models")
+    (best,) = re.findall(r"North\| *(\w+)\|[^\n]*\| +1\|[ \d-]+\|$", capsys.readouterr().out, re.MULTILINE)
+    run("retrain", store, tmp_path / "models", tmp_path / "registry", "2024-04-29")
+    assert rows_of(Table(spark, str(tmp_path / "registry" / "forecasters")).read(), "model") == [(best,)]
+
 
 def test_all_ways_of_loading_store_the_same_readings(spark, tmp_path):
     exports = tmp_path / "exports"

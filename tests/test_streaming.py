@@ -7,16 +7,29 @@ from pyspark.sql import functions as F
 from mastwatch.jobs.training import train_detectors
 from mastwatch.kernels.forest import IsolationForest
 from mastwatch.operators.detection import feature_rows, score_against_thresholds
+from mastwatch.operators.payloads import parse_files
 from mastwatch.plans.index import sql_of
 from mastwatch.plans.settings import DASHBOARD_RANGE
 from mastwatch.plans.streams import queries
 from mastwatch.sources.catalog import read_readings, stream_table
+from mastwatch.sources.exports import watch_files
 from mastwatch.streaming.history import DistinctReadings, LoadAlerts, TopCells
 from mastwatch.streaming.landing import LandingIngest
 from mastwatch.streaming.scoring import AnomalyScores
 from mastwatch.streaming.state import DailyKpis, LatestReadings
 from tests.odd_data import odd_files, odd_readings
-from tests.support import assert_same_rows, data_dir, date_text, numbered, readings, rows_of, run_sql, write_part
+from tests.support import (
+    assert_same_rows,
+    csv_line,
+    data_dir,
+    date_text,
+    export,
+    numbered,
+    readings,
+    rows_of,
+    run_sql,
+    write_part,
+)
 
 
 def run_with_a_stop(spark, new_job, folder, table, rows):
@@ -77,6 +90,16 @@ def test_every_landed_file_and_line_ends_up_in_exactly_one_place(spark, tmp_path
     assert job.failed_files.read().where("reason IS NOT NULL").count() == 2
 
 
+def test_a_landing_folder_can_feed_any_stream(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for load in (10, 30):
+        line = csv_line(date_text=date_text(0), governorate="G", prb_load_dl=load)
+        (landing / f"export_{load}.csv").write_bytes(export(line))
+        daily = DailyKpis(spark, str(tmp_path / "job")).catch_up(parse_files(watch_files(spark, str(landing))))
+    assert rows_of(daily, "governorate", "n_rows", "mean_load") == [("G", 2, 20.0)]
+
+
 def test_later_rows_withdraw_an_alert(spark, tmp_path):
     def alerts_after(day, load, count):
         write_part(

@@ -36,6 +36,8 @@ def test_recording_in_parts_again_and_after_a_stop_equals_recording_once(spark,
         in_parts.record(runs, *details)
     for table in ("runs", "params", "metrics", "forecasts", "scores"):
         assert_same_rows(getattr(in_parts, table).read(), getattr(once, table).read())
+    with_params = "array_size(params) > 0"
+    assert_same_rows(once.run_log().where(with_params), runs.where(with_params))
     assert earlier_files < set(in_parts.scores.read().inputFiles())
     assert_same_rows(once.scores_of(4), details[2].where("run_id = 4").distinct())
 
