@@ -28,8 +28,11 @@ def comparable(value: Column | str) -> Column:
 
 
 def population_std(value: Column | str) -> Column:
-    """Aggregate: the population standard deviation, exactly 0 where all values are equal."""
-    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+    """Aggregate: the population standard deviation, exactly 0 where all values are equal.
+
+    If the squares overflow it is infinite. Spark would give NaN, which compares above any threshold.
+    """
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.nanvl(F.stddev_pop(value), F.lit(math.inf)))
 
 
 def root_mean_square(error: Column | str) -> Column:

@@ -1,10 +1,10 @@
 """Keeping the models in service fit for the data as it is now.
 
 A governorate is retrained when one of its features has drifted. The new model and the saved one are then
-both judged on the last week, which neither has seen, and the saved one is replaced only if it loses.
+both judged on the last week, which is kept out of training, and the saved one is replaced only if it loses.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from mastwatch.functions.values import comparable, not_null, root_mean_square
 from mastwatch.jobs.training import MIN_SERIES_DAYS
 from mastwatch.operators.autoregression import WEEK
 from mastwatch.operators.baselines import feature_drift
-from mastwatch.operators.cleaning import dated
+from mastwatch.operators.cleaning import aggregate_by_day, dated
 from mastwatch.operators.detection import (
     MIN_READINGS,
     ONE_IN,
@@ -34,7 +34,8 @@ from mastwatch.operators.forecasting import (
     with_models,
 )
 from mastwatch.operators.series import series_arrays
-from mastwatch.operators.skew import lookup_join
+from mastwatch.operators.skew import first_per_key, lookup_join
+from mastwatch.schema import DETECTOR_FEATURES
 from mastwatch.session import checkpoint, run_together
 from mastwatch.sources.table import Table
 
@@ -78,7 +79,8 @@ class ModelRegistry:
         """
         drift = checkpoint(_drift_by_governorate(readings, since, min_drift))
         in_service = self.forecasters.read().select(*_MODEL).union(self.detectors.read().select(*_MODEL))
-        drifted = lookup_join(dated(readings), drift.where("has_drifted").select(_KEY), [_KEY], "left_semi")
+        measurements = dated(readings).select("row_id", _KEY, "day", *DETECTOR_FEATURES)
+        drifted = lookup_join(measurements, drift.where("has_drifted").select(_KEY), [_KEY], "left_semi")
         forecasters, detectors = run_together(
             self.spark, lambda: self._challenge_forecasters(drifted), lambda: self._challenge_detectors(drifted)
         )
@@ -111,8 +113,11 @@ class ModelRegistry:
         return _promote(self.forecasters, saved_forecasters(new, _KEY), losses(saved), losses(new), "rmse")
 
     def _challenge_detectors(self, readings: DataFrame) -> DataFrame:
-        last_day = readings.agg(F.max("day")).first()[0]
-        is_held_out = F.col("day") > last_day - timedelta(WEEK) if last_day else F.lit(False)
+        # The last seven days that a governorate reported on, so that neither a silence nor a stray date empties them.
+        days = aggregate_by_day(readings, [_KEY], F.count("*").alias("n"))
+        starts = first_per_key(days, [_KEY], [F.desc("day")], WEEK).groupBy(_KEY).agg(F.min("day").alias("start"))
+        readings = lookup_join(readings, checkpoint(starts), [_KEY])
+        is_held_out = F.col("day") >= F.col("start")
         held_out = feature_rows(readings.where(is_held_out))
 
         def losses(models: DataFrame) -> DataFrame:

@@ -1,9 +1,17 @@
-"""Between Arrow list columns and matrices, without going through a Python object per row."""
+"""Working on Arrow batches without going through a Python object per row."""
 
 import numpy as np
 import pyarrow as pa
 
 
+def split_by(rows: pa.Table, key: str) -> dict[str, pa.Table]:
+    """The rows of each value of `key`."""
+    ordered = rows.sort_by(key)
+    counts = ordered[key].value_counts().to_pylist()
+    starts = np.cumsum([0, *(entry["counts"] for entry in counts)])
+    return {entry["values"]: ordered.slice(start, entry["counts"]) for entry, start in zip(counts, starts)}
+
+
 def to_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists, one per matrix row."""
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
@@ -14,4 +22,5 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def vector(column: pa.ChunkedArray, row: int = 0) -> np.ndarray:
+    """One row of a list column."""
     return column[row].values.to_numpy(zero_copy_only=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.values import comparable, finite, not_null
 from mastwatch.operators.cleaning import dated
-from mastwatch.operators.detection import feature_rows, feature_scaling
+from mastwatch.operators.detection import feature_rows, feature_scaling, standardised_sql
 from mastwatch.operators.percentiles import merge_values, narrow_down
 from mastwatch.operators.series import daily_means, days_away
 from mastwatch.operators.skew import is_small, lookup_join, running_totals
@@ -21,10 +21,7 @@ def zscore_anomalies(readings: DataFrame, features: Sequence[str] = DETECTOR_FEA
     scaling = feature_scaling(rows, len(features)).drop("n_readings")
     indexes = range(len(features))
     distances = lookup_join(rows, scaling, ["governorate"]).withColumns(
-        {
-            f"z{i}": F.expr(f"CASE WHEN std[{i}] > 0 THEN abs(features[{i}] - mean[{i}]) / std[{i}] ELSE 0D END")
-            for i in indexes
-        }
+        {f"z{i}": F.abs(F.expr(standardised_sql(f"features[{i}]", i))) for i in indexes}
     )
     scored = distances.withColumn("score", F.array_max(F.array(*(f"z{i}" for i in indexes))))
     # Only a z-score within a millionth of the largest can tie with it, which spares rounding the others.

@@ -1,10 +1,11 @@
 """Unsupervised detectors of unusual readings, one per governorate.
 
-A governorate can hold a third of all readings, so it is never one task: its rows are dealt into shards
-of bounded size by a hash of `row_id`, and each shard meets a copy of its governorate's models.
+A governorate can hold a third of all readings, so it is never one task. For training, its rows are dealt
+into shards of bounded size by a hash of `row_id`. For scoring, the models go to the rows wherever they
+are, unless there are too many to broadcast; then each shard meets a copy of its governorate's models.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.values import not_null, population_std
 from mastwatch.kernels.autoencoder import Autoencoder
-from mastwatch.kernels.batches import to_lists, to_matrix, vector
+from mastwatch.kernels.batches import split_by, to_lists, to_matrix, vector
 from mastwatch.kernels.forest import IsolationForest
 from mastwatch.kernels.settings import from_settings, settings_of
 from mastwatch.operators.percentiles import percentiles
-from mastwatch.operators.skew import flag_highest, lookup_join, rows_per_task, task_count
+from mastwatch.operators.skew import broadcast_limit, flag_highest, is_small, lookup_join, rows_per_task, task_count
 from mastwatch.schema import DETECTOR_FEATURES
 from mastwatch.session import checkpoint
 
@@ -51,6 +52,11 @@ def feature_scaling(rows: DataFrame, width: int = len(DETECTOR_FEATURES)) -> Dat
     )
 
 
+def standardised_sql(value: str, index: int) -> str:
+    """SQL for the z-score of `value` as feature `index` of a `feature_scaling`; 0 if that is constant or overflowed."""
+    return f"nanvl(coalesce(try_divide({value} - mean[{index}], std[{index}]), 0), 0)"
+
+
 def fit_detectors(rows: DataFrame, scaling: DataFrame, detectors: Sequence[Detector] = DEFAULT_DETECTORS) -> DataFrame:
     """Fit every detector for each governorate in `scaling`. Fits are computed once.
 
@@ -70,24 +76,41 @@ def score_readings(rows: DataFrame, models: DataFrame, reconstruct: bool = False
 
     With `reconstruct`, the autoencoder's `reconstruction` of the standardised features is added.
     """
-    kinds = _KINDS
+    spark, kinds = rows.sparkSession, _KINDS
+    models = models.select(*_MODEL, "settings", "mean", "std", "weights")
+    schema = ", ".join(["row_id bigint", f"{_KEY} string", *(f"{name} double" for name in kinds)])
+    schema += ", reconstruction array<double>" if reconstruct else ""
 
-    def score(shard: pa.Table, fitted: pa.Table) -> pa.Table:
-        columns = {name: pa.nulls(len(shard), pa.float64()) for name in kinds}
+    def score(group: pa.Table, fitted: pa.Table) -> pa.Table:
+        """Score readings of one governorate with its models."""
+        columns = {name: pa.nulls(len(group), pa.float64()) for name in kinds}
         if reconstruct:
-            columns["reconstruction"] = pa.nulls(len(shard), pa.list_(pa.float64()))
-        for row, name in enumerate(fitted["model"].to_pylist() if len(shard) else []):
+            columns["reconstruction"] = pa.nulls(len(group), pa.list_(pa.float64()))
+        for row, name in enumerate(fitted["model"].to_pylist() if len(group) else []):
             detector = from_settings(kinds[name], fitted["settings"][row].as_py())
             weights, mean, std = (vector(fitted[column], row) for column in ("weights", "mean", "std"))
-            columns[name], outputs = detector.score(weights, to_matrix(shard["features"]), mean, std)
+            columns[name], outputs = detector.score(weights, to_matrix(group["features"]), mean, std)
             if reconstruct and outputs is not None:
                 columns["reconstruction"] = to_lists(outputs)
-        return pa.table({"row_id": shard["row_id"], "governorate": shard["governorate"], **columns})
+        return pa.table({"row_id": group["row_id"], "governorate": group["governorate"], **columns})
 
-    schema = ", ".join(["row_id bigint", f"{_KEY} string", *(f"{name} double" for name in kinds)])
-    sizes = checkpoint(rows.groupBy(_KEY).agg(F.count("*").alias("n_readings")))
-    fitted = models.select(*_MODEL, "settings", "mean", "std", "weights").join(sizes, _KEY)
-    return _per_shard(rows, sizes, fitted).applyInArrow(score, schema + ", reconstruction array<double>" * reconstruct)
+    model_bytes = 8 * F.array_size("weights") + F.octet_length(_KEY) + F.octet_length("settings")
+    if (models.agg(F.sum(model_bytes)).first()[0] or 0) > broadcast_limit(spark):
+        sizes = checkpoint(rows.groupBy(_KEY).agg(F.count("*").alias("n_readings")))
+        return _per_shard(rows, sizes, models.join(sizes, _KEY)).applyInArrow(score, schema)
+
+    shared = spark.sparkContext.broadcast(models.toArrow())
+
+    def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted, no_models = split_by(shared.value, "governorate"), shared.value.slice(0, 0)
+        for batch in batches:
+            groups = split_by(pa.table(batch), "governorate")
+            scored = [score(group, fitted.get(name, no_models)) for name, group in groups.items()]
+            yield from pa.concat_tables(scored).combine_chunks().to_batches() if scored else []
+
+    # A small input is a single task, but walking a hundred trees is worth all cores.
+    dealt = rows.repartition(spark.sparkContext.defaultParallelism, "row_id") if is_small(rows) else rows
+    return dealt.mapInArrow(score_in_place, schema)
 
 
 def flag_anomalies(scores: DataFrame, names: Sequence[str], one_in: int = ONE_IN) -> DataFrame:
@@ -107,7 +130,7 @@ def explain_reconstructions(
     scaling = models.where(F.col("model") == Autoencoder.name).select(_KEY, "mean", "std")
     rows = lookup_join(scored.join(readings.drop(_KEY), "row_id"), scaling, [_KEY])
     errors = ", ".join(
-        f"named_struct('squared', power({_standardised_sql(name, i)} - reconstruction[{i}], 2), "
+        f"named_struct('squared', power({standardised_sql(name, i)} - reconstruction[{i}], 2), "
         f"'feature', '{name}', 'value', {name}, 'expected', mean[{i}] + std[{i}] * reconstruction[{i}])"
         for i, name in enumerate(features)
     )
@@ -177,16 +200,12 @@ def _feature_correlations(rows: DataFrame, scaling: DataFrame) -> DataFrame:
     """Per governorate, the flattened `correlation` matrix of its features; 0 for a constant one."""
     indexes = range(scaling.select(F.max(F.array_size("mean"))).first()[0] or 1)
     standardised = lookup_join(rows, scaling.select(_KEY, "mean", "std"), [_KEY]).selectExpr(
-        _KEY, *(f"{_standardised_sql(f'features[{i}]', i)} AS z{i}" for i in indexes)
+        _KEY, *(f"{standardised_sql(f'features[{i}]', i)} AS z{i}" for i in indexes)
     )
     products = ", ".join(f"avg(z{min(a, b)} * z{max(a, b)})" for a in indexes for b in indexes)
     return standardised.groupBy(_KEY).agg(F.expr(f"array({products})").alias("correlation"))
 
 
-def _standardised_sql(value: str, index: int) -> str:
-    return f"coalesce(try_divide({value} - mean[{index}], std[{index}]), 0)"
-
-
 def _per_shard(rows: DataFrame, sizes: DataFrame, shared: DataFrame) -> PandasCogroupedOps:
     """Cogroup shards of `rows` with copies of their governorate's `shared` rows.
 

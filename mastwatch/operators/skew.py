@@ -30,6 +30,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that is heavy on CPU but light on bytes, which Spark would merge into too few tasks."""
     return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -185,7 +190,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(lookup, keys, how)
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= int(facts.sparkSession.conf.get(BROADCAST_BYTES, str(64 * 2**20))):
+    if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
     return _salted_join(facts, lookup, keys, how)
 

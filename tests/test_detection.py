@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.jobs.experiments import anomaly_experiment
 from mastwatch.jobs.training import train_detectors
+from mastwatch.operators.baselines import zscore_anomalies
 from mastwatch.operators.detection import (
     DEFAULT_DETECTORS,
     feature_rows,
@@ -76,6 +77,8 @@ def test_sharded_training_and_scoring_find_the_faults_in_any_row_order(spark, pl
     with settings(spark, {**AS_IF_HUGE, ROWS_PER_TASK: "1000"}):
         flags = detect(planted, "first").checkpoint()
         assert_same_rows(flags, detect(planted.orderBy(F.desc("row_id")).repartition(3), "second"))
+    broadcast = score_readings(feature_rows(planted), Table(spark, str(tmp_path / "first")).read(), reconstruct=True)
+    assert rows_of(broadcast.dropna()) == rows_of(flags, *broadcast.columns)
     flags = flags.toPandas().set_index("row_id")
     # A forest can't tell a reading beyond its sample from the sample's edge, so it ranks faults less sharply.
     assert flags.autoencoder_flag[range(5)].all()
@@ -97,6 +100,11 @@ def test_the_cause_of_an_anomaly_is_its_worst_reconstructed_feature(spark):
     assert len(glitches) > 0 and set(glitches.feature) == {"prb_load_dl"} and (glitches.expected < glitches.value).all()
 
 
+def test_an_overflowing_value_does_not_make_every_reading_an_anomaly(spark):
+    rows = [(row_id, "G", 1.7e308 * (row_id % 7 == 3), *[row_id % 2 + 0.0] * 5) for row_id in range(40)]
+    assert set(rows_of(zscore_anomalies(frame(spark, rows, DDL)), "is_anomaly")) == {(False,)}
+
+
 def test_an_experiment_logs_saves_and_reports(spark, planted, tmp_path):
     verdicts = anomaly_experiment(planted, str(tmp_path)).checkpoint()
     scored = verdicts.toPandas().set_index("row_id")
