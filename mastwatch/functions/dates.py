@@ -30,10 +30,12 @@ def parse_instant(text: Column | str) -> Column:
 
 
 def midnight(day: Column | str) -> Column:
+    """The instant at which the day starts in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The day that the instant falls on in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 

@@ -17,10 +17,12 @@ def is_missing(coordinate: Column | str) -> Column:
 
 
 def fill_coordinate(name: str, default: float = 0.0) -> Column:
+    """The coordinate, or `default` if it is null or NaN."""
     return F.when(is_missing(name), default).otherwise(F.col(name))
 
 
 def make_location(lat: Column, lon: Column) -> Column:
+    """A geo point. As a struct, bounds on its fields reach the Parquet scan."""
     return F.struct(lat.alias("lat"), lon.alias("lon"))
 
 
@@ -41,10 +43,12 @@ def is_real_position(lat: Column, lon: Column) -> Column:
 
 
 def tile_x(lon: Column, zoom: int) -> Column:
+    """The tile's column, counted from the date line eastwards. A point on an edge belongs to the tile east of it."""
     return _tile_number((lon + 180) / 360, zoom)
 
 
 def tile_y(lat: Column, zoom: int) -> Column:
+    """The tile's row, counted from the north. A point on an edge belongs to the tile south of it."""
     # asinh loses digits on negative arguments, so the south is mirrored from the north.
     angle = F.radians(F.least(F.abs(lat), F.lit(_MAP_EDGE_LATITUDE)))
     return _tile_number((1 - F.signum(lat) * F.asinh(F.tan(angle)) / math.pi) / 2, zoom)

@@ -19,29 +19,28 @@ def convert_exports(files: DataFrame, output: str) -> DataFrame:
     run_together(
         files.sparkSession,
         lambda: write_ndjson(documents, f"{output}/documents"),
-        lambda: file_status(files).write.parquet(f"{output}/report"),
+        lambda: file_status(files).hint("rebalance").write.parquet(f"{output}/report"),
     )
     return documents
 
 
 def deliver_cleaned(readings: DataFrame, output: str) -> DataFrame:
     """Write the cleaned readings, with all their other columns, as the table `output`."""
-    return _delivered(clean(readings), output)
+    return _delivered(clean(readings), Table(readings.sparkSession, output))
 
 
 def quarantine_bad_points(readings: DataFrame, output: str) -> DataFrame:
     """Write the readings whose point is out of range to the table `output`, and return the check of all."""
     checked = validate_geo(clean(readings))
-    Table(readings.sparkSession, output).replace(checked.where(~F.col("geo_valid")))
+    Table(readings.sparkSession, output, sparse=True).replace(checked.where(~F.col("geo_valid")))
     return checked
 
 
 def quarantine_malformed_lines(files: DataFrame, output: str) -> DataFrame:
     """Write the malformed lines, with file name and reason, as the table `output`."""
-    return _delivered(malformed_lines(files), output)
+    return _delivered(malformed_lines(files), Table(files.sparkSession, output, sparse=True))
 
 
-def _delivered(rows: DataFrame, path: str) -> DataFrame:
-    table = Table(rows.sparkSession, path)
+def _delivered(rows: DataFrame, table: Table) -> DataFrame:
     table.replace(rows)
     return table.read()

@@ -16,11 +16,12 @@ from mastwatch.sources.table import Step, Table
 
 def load_files(files: DataFrame, store: ReadingStore, step: Step | None = None) -> None:
     """Parse, clean and append export files. Undecodable ones are kept in the store's `undecodable_files`."""
+    undecodable = Table(store.spark, f"{store.path}/undecodable_files", sparse=True)
     with cached(parse_files(files)) as parsed:
         run_together(
             store.spark,
             lambda: store.load(clean(parsed), step),
-            lambda: Table(store.spark, f"{store.path}/undecodable_files").append(undecodable_files(files), step),
+            lambda: undecodable.append(undecodable_files(files), step),
         )
 
 
@@ -43,7 +44,8 @@ def backfill(archived_files: DataFrame, store: ReadingStore, first: date, last:
 
 
 def rejected_documents(store: ReadingStore) -> Table:
-    return Table(store.spark, f"{store.path}/rejected_documents")
+    """Where `index_documents` keeps what it refuses, with the reason."""
+    return Table(store.spark, f"{store.path}/rejected_documents", sparse=True)
 
 
 def index_documents(documents: DataFrame, store: ReadingStore, step: Step | None = None) -> None:

@@ -20,6 +20,7 @@ class Additive:
     name = "additive"
 
     def fit(self, history: np.ndarray, first_day: int) -> dict:
+        """The bends and weights that fit `history`, which starts `first_day` days after 1970-01-01."""
         latest_bend = len(history) - 14
         count = int(np.clip(latest_bend // 7, 0, self.changepoints))
         bends = first_day + np.linspace(0, latest_bend, count + 1)[1:].round()
@@ -39,6 +40,7 @@ class Additive:
         return state["level"] + trend @ np.array(state["trend"]), weekly @ np.array(state["weekly"])
 
     def forecast(self, state: dict, history: np.ndarray, first_day: int, horizon: int) -> np.ndarray:
+        """The days after `history`. Only its length matters: the model is a function of the date."""
         start = first_day + len(history)
         return np.add(*self.components(state, range(start, start + horizon)))
 

@@ -30,6 +30,7 @@ class Arima:
         return "sarima" if any(self.seasonal_order) else "arima"
 
     def fit(self, history: np.ndarray, first_day: int) -> dict:
+        """The `drift`, the `ar` and `ma` weights, their sum of squared errors `sse`, and the `next` value."""
         changes = np.convolve(history, self._differencing(), "valid")
         drift = float(changes.mean())
         size = self.order[0] + self.order[2] + self.seasonal_order[0] + self.seasonal_order[2]
@@ -53,6 +54,7 @@ class Arima:
         return {**state, "next": float(self.forecast(state, history, first_day, 1)[0])}
 
     def forecast(self, state: dict, history: np.ndarray, first_day: int, horizon: int) -> np.ndarray:
+        """Run the model on from the end of `history`, with all future shocks 0."""
         differencing, ar, ma = self._differencing(), np.array(state["ar"]), np.array(state["ma"])
         changes = np.convolve(history, differencing, "valid") - state["drift"]
         shocks = _one_step_errors(changes, ar[None], ma[None])[1][:, 0]

@@ -18,6 +18,7 @@ def to_matrix(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of `to_matrix`."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 

@@ -28,6 +28,7 @@ class Lstm:
     name = "lstm"
 
     def fit(self, history: np.ndarray, first_day: int) -> dict:
+        """The `scale` and the trained `weights`. A constant series needs no training."""
         windows = np.lib.stride_tricks.sliding_window_view(history, self.lookback + self.outputs)
         windows = windows - windows[:, : self.lookback].mean(axis=1, keepdims=True)
         scale = float(windows.std())
@@ -50,6 +51,7 @@ class Lstm:
         return {"scale": scale, "weights": adam(weights, gradient, self.steps, self.learning_rate).tolist()}
 
     def forecast(self, state: dict, history: np.ndarray, first_day: int, horizon: int) -> np.ndarray:
+        """The days after `history`; beyond `outputs` days the network reads its own forecasts."""
         values, weights = np.asarray(history), np.array(state["weights"])
         while len(values) < len(history) + horizon:
             window = values[-self.lookback :]

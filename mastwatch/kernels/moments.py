@@ -23,6 +23,7 @@ class PairMoments:
         self.n += n
 
     def by_pair(self) -> dict[str, np.ndarray]:
+        """The sums as columns, with one row per pair of columns `a` < `b`."""
         a, b = np.triu_indices(len(self.n), 1)
         return {
             "a": a.astype(np.int32),

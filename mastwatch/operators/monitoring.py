@@ -24,13 +24,21 @@ def cell_loads(readings: DataFrame, within: Sequence[str] = (), metric: str = LO
     return weighted_values(readings.where(not_null(*keys)), keys, metric)
 
 
+def median_loads(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`n_rows` and the exact `median_load` per key, from `cell_loads`."""
+    return percentiles_of_values(loads, keys, {"median_load": 50}).drop("n_values")
+
+
 class CellRanking:
-    """Cells by exact median load, overall or `within` groups. Panels of several sizes share its medians."""
+    """Cells by exact median load, overall or `within` groups.
 
-    def __init__(self, loads: DataFrame, within: Sequence[str] = ()):
+    The cells' `medians` are computed once for panels of all sizes, unless the caller has them already.
+    """
+
+    def __init__(self, loads: DataFrame, within: Sequence[str] = (), medians: DataFrame | None = None):
         self._within = list(within)
         self._loads = loads
-        self._medians = checkpoint(self._median(loads, [*within, "cell_name"]))
+        self._medians = checkpoint(median_loads(loads, [*within, "cell_name"])) if medians is None else medians
 
     def top(self, n: int) -> DataFrame:
         """The `n` highest medians, nulls last and ties by name, then one `is_other` row if cells remain."""
@@ -41,11 +49,7 @@ class CellRanking:
     def other(self, shown: DataFrame) -> DataFrame:
         """One median over the readings of all cells that aren't `shown`; not a median of their medians."""
         keys = [*self._within, "cell_name"]
-        return self._median(lookup_join(self._loads, shown.select(*keys), keys, "left_anti"), self._within)
-
-    @staticmethod
-    def _median(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return percentiles_of_values(loads, keys, {"median_load": 50}).drop("n_values")
+        return median_loads(lookup_join(self._loads, shown.select(*keys), keys, "left_anti"), self._within)
 
 
 def with_other_row(top: DataFrame, other: DataFrame, n: int, within: Sequence[str] = ()) -> DataFrame:

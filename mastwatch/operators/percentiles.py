@@ -22,6 +22,7 @@ _BUCKET = "coalesce(signum(value) * (floor(256 * log2(abs(value))) + 300000), va
 
 
 def weighted_values(rows: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
+    """The rows as weighted values of `metric`, each standing for itself."""
     return rows.select(*keys, finite(metric).alias("value"), F.lit(1).alias("n"))
 
 

@@ -34,6 +34,7 @@ class DataView:
     time_field: str = "ts"
 
     def rows(self, period: TimeRange | None = None) -> DataFrame:
+        """The view's readings, or only those of `period`."""
         rows = self.spark.table(self.name)
         return in_time_range(rows, period, self.time_field) if period else rows
 
@@ -48,7 +49,7 @@ class ReadingStore:
         self.spark = spark
         self.path = path
         self.readings = Table(spark, f"{path}/readings", partition_by="day", sort_by=["location.lat", "location.lon"])
-        self.rejects = Table(spark, rejects_path or f"{path}/rejects")
+        self.rejects = Table(spark, rejects_path or f"{path}/rejects", sparse=True)
         schema = StructType.fromDDL(STORE_DDL)
         self.readings.create(schema)
         self.rejects.create(StructType(list(schema)).add("reason", "string"))

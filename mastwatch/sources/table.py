@@ -45,6 +45,8 @@ class Table:
     """A folder of Parquet (or text) files, optionally partitioned by one date or integer column.
 
     Within a partition's files the rows are ordered by `sort_by`, so that filters on it skip row groups.
+    A `sparse` table takes a few rows from each task of a big job, like a quarantine; they are gathered
+    before the write, or every task would leave a tiny file.
     """
 
     def __init__(
@@ -53,12 +55,14 @@ class Table:
         path: str,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        sparse: bool = False,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._sort_by = sort_by
+        self._sparse = sparse
         self._file_format = file_format
         self._folder = Folder(spark, self.path)
         self._known: _Version | None = None
@@ -125,7 +129,7 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self._sort_by)
             writer = rows.write.partitionBy(self.partition_by)
         else:
-            writer = rows.write
+            writer = (rows.hint("rebalance") if self._sparse else rows).write
         write = f"write={uuid.uuid4().hex}"
         writer.format(self._file_format).save(f"{self.path}/{write}")
         folders = [folder for folder in base.folders if not is_replaced(folder)] + self._folders_of(write)

@@ -1,7 +1,7 @@
 """Streams that must remember something about every reading, for ever.
 
-That is too much for a state store. Their memory is a table instead, of which a batch reads only the
-part that it touches.
+That is too much for a state store. Their memory is a table instead, and a batch redoes the work only for
+the days and cells that it touches.
 """
 
 from datetime import timedelta
@@ -13,15 +13,16 @@ from mastwatch.functions.dates import week_of
 from mastwatch.functions.values import comparable, computed_once, fingerprint
 from mastwatch.operators.cleaning import dated, with_day
 from mastwatch.operators.filters import TimeRange, in_time_range
-from mastwatch.operators.monitoring import LOAD, CellRanking, cell_loads
+from mastwatch.operators.monitoring import LOAD, CellRanking, cell_loads, median_loads
 from mastwatch.operators.percentiles import merge_values
 from mastwatch.operators.series import measured
-from mastwatch.operators.skew import first_per_key
+from mastwatch.operators.skew import first_per_key, lookup_join
 from mastwatch.schema import EXPORT_COLUMNS, OVERLOAD
-from mastwatch.session import cached
+from mastwatch.session import cached, checkpoint
 from mastwatch.sources.table import Step, Table
 from mastwatch.streaming.job import StreamJob
 
+_CELL = ["cell_name"]
 _WEEK = timedelta(7)
 
 
@@ -51,12 +52,13 @@ class TopCells(StreamJob):
     """The `n` most loaded cells of `period` and one row for the rest, republished after every batch.
 
     It remembers how often each cell had each load. That keeps the medians exact, and lets a cell return
-    to the top with its whole history.
+    to the top with its whole history. Only the cells in a batch get their median computed again.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: TimeRange, n: int):
         super().__init__(spark, path)
         self.counts = Table(spark, f"{path}/load_counts")
+        self.medians = Table(spark, f"{path}/cell_medians")
         self.table = Table(spark, f"{path}/top_cells")
         self._period = period
         self._n = n
@@ -65,8 +67,12 @@ class TopCells(StreamJob):
         return in_time_range(stream, self._period).select("cell_name", LOAD)
 
     def write(self, batch: DataFrame, step: Step) -> None:
-        self.counts.append(merge_values(cell_loads(batch), ["cell_name"]), step)
-        self.table.replace(CellRanking(self.counts.read()).top(self._n), step=step)
+        with cached(merge_values(cell_loads(batch), _CELL)) as arrived:
+            self.counts.append(arrived, step)
+            history = self.counts.read()
+            touched = lookup_join(history, arrived.select(*_CELL).distinct(), _CELL, "left_semi")
+            self.medians.upsert(checkpoint(median_loads(touched, _CELL)), _CELL, step)
+        self.table.replace(CellRanking(history, medians=self.medians.read()).top(self._n), step=step)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -75,8 +81,8 @@ class TopCells(StreamJob):
 class LoadAlerts(StreamJob):
     """An alert per cell and 7-day window with at least `min_values` loads whose mean reaches `threshold`.
 
-    It remembers daily sums per cell. A batch recomputes the windows that its days fall in, which adds,
-    revises and withdraws alerts alike.
+    It remembers daily sums per cell. A batch recomputes its own cells' windows around its own days,
+    which adds, revises and withdraws alerts alike.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = OVERLOAD, min_values: int = 5):
@@ -95,15 +101,23 @@ class LoadAlerts(StreamJob):
         )
         with cached(sums) as arrived:
             self.daily.append(arrived, step)
-            touched = self.daily.partitions_of(arrived)
-        # A window that holds a day starts in that day's week or the one before, and ends at most a week later.
-        starts = {week - earlier for week in touched for earlier in (timedelta(0), _WEEK)}
-        days = self.daily.read(starts | {week + _WEEK for week in starts})
+            # A window that holds a day starts in that day's week or the one before, and ends at most a week later.
+            starts = {week - back for week in self.daily.partitions_of(arrived) for back in (timedelta(0), _WEEK)}
+            cells = arrived.select(*_CELL).distinct()
+            days = lookup_join(self.daily.read(starts | {week + _WEEK for week in starts}), cells, _CELL, "left_semi")
+            alerts = self._alerts(days).where(F.col("week").isin(*starts))
+            self.table.create(alerts.schema)
+            of_other_cells = self.table.read(starts).join(cells, _CELL, "left_anti")
+            self.table.replace(alerts.unionByName(of_other_cells), starts, step)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("week")
+
+    def _alerts(self, days: DataFrame) -> DataFrame:
         windows = (
             days.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(6))))
             .withColumn("window_start", F.date_sub("day", "back"))
             .withColumn("week", week_of("window_start"))
-            .where(F.col("week").isin(*starts))
             .groupBy("cell_name", "window_start", "week")
             .agg(
                 F.sum("n_values").alias("n_values"),
@@ -111,8 +125,4 @@ class LoadAlerts(StreamJob):
                 F.max("max_load").alias("max_load"),
             )
         )
-        alerts = windows.where((F.col("n_values") >= self._min_values) & (comparable("mean_load") >= self._threshold))
-        self.table.replace(alerts, starts, step)
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("week")
+        return windows.where((F.col("n_values") >= self._min_values) & (comparable("mean_load") >= self._threshold))

@@ -26,7 +26,7 @@ class LandingIngest(StreamJob):
         self.store = ReadingStore(spark, store_path or f"{path}/store", rejects_path=f"{path}/error/readings")
         self.processed = Table(spark, f"{path}/processed", file_format="text")
         self.archive = Table(spark, f"{path}/archive")
-        self.failed_files = Table(spark, f"{path}/error/files")
+        self.failed_files = Table(spark, f"{path}/error/files", sparse=True)
         self.receipts = Table(spark, f"{path}/receipts")
 
     def write(self, batch: DataFrame, step: Step) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from mastwatch.operators.skew import BROADCAST_BYTES, ROWS_PER_TASK
 from mastwatch.session import build_session
+from tests.odd_data import write_odd_folder
 
 # With these, a few dozen rows make a hot key and nothing may be broadcast, as on a large cluster.
 AS_IF_HUGE = {ROWS_PER_TASK: "60", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -33,6 +34,13 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_folder(folder)
+    return str(folder)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     for name, value in values.items():

@@ -4,7 +4,6 @@ import pytest
 
 from mastwatch.plans.index import named_queries, sql_of
 from mastwatch.sources.catalog import SCHEMAS
-from tests.odd_data import write_odd_folder
 from tests.support import assert_same_rows, data_dir, plan_of, run_sql, write_part
 
 QUERIES = named_queries()
@@ -13,13 +12,6 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITH_PYTHON = {"kpi_correlation"}
 
 
-@pytest.fixture(scope="module")
-def odd_folder(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_folder(folder)
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

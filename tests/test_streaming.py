@@ -1,5 +1,7 @@
 """Streams fed in several batches, stopped in the middle of one and resumed, must equal SQL over all rows."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ from tests.support import (
     write_part,
 )
 
+JUNE = date(2024, 6, 3)
+
 
 def run_with_a_stop(spark, new_job, folder, table, rows):
     """Deliver `rows` in three files. The second batch is written, but the job dies before Spark hears of it."""
@@ -100,18 +104,31 @@ def test_a_landing_folder_can_feed_any_stream(spark, tmp_path):
     assert rows_of(daily, "governorate", "n_rows", "mean_load") == [("G", 2, 20.0)]
 
 
-def test_later_rows_withdraw_an_alert(spark, tmp_path):
-    def alerts_after(day, load, count):
-        write_part(
-            tmp_path,
-            "cell_kpis",
-            numbered([{"cell_name": "A", "date_text": date_text(day), "prb_load_dl": load}] * count),
-        )
-        return LoadAlerts(spark, str(tmp_path / "job")).catch_up(stream_table(spark, str(tmp_path), "cell_kpis"))
+def deliver(spark, folder, job, *loads):
+    """Hand `job` one more batch of (cell, day, load) readings, and return its result."""
+    rows = [{"cell_name": cell, "date_text": date_text(day, JUNE), "prb_load_dl": load} for cell, day, load in loads]
+    write_part(folder, "cell_kpis", numbered(rows))
+    return job.catch_up(stream_table(spark, str(folder), "cell_kpis"))
+
+
+def test_later_rows_withdraw_their_own_cells_alerts_only(spark, tmp_path):
+    def alerts_after(*loads):
+        alerts = deliver(spark, tmp_path, LoadAlerts(spark, str(tmp_path / "job")), *loads)
+        return rows_of(alerts.groupBy("cell_name").count())
+
+    assert alerts_after(*[("A", 7, 85.0), ("B", 7, 85.0)] * 5) == [("A", 7), ("B", 7)]
+    assert alerts_after(("A", 3, 10.0)) == [("A", 4), ("B", 7)]
+    assert alerts_after(("A", 8, 10.0)) == [("B", 7)]
+
+
+def test_a_cell_returns_to_the_top_with_its_whole_history(spark, tmp_path):
+    def panel_after(*loads):
+        panel = deliver(spark, tmp_path, TopCells(spark, str(tmp_path / "job"), DASHBOARD_RANGE, 1), *loads)
+        return rows_of(panel, "cell_name", "n_rows", "median_load")
 
-    assert alerts_after(7, 85.0, 5).count() == 7
-    assert alerts_after(3, 10.0, 1).count() == 4
-    assert alerts_after(8, 10.0, 1).isEmpty()
+    assert panel_after(("A", 0, 50.0), ("B", 0, 40.0)) == [("A", 1, 50.0), (None, 1, 40.0)]
+    assert panel_after(("A", 1, 10.0)) == [("B", 1, 40.0), (None, 2, 30.0)]
+    assert panel_after(("A", 2, 90.0)) == [("A", 3, 50.0), (None, 1, 40.0)]
 
 
 def test_streamed_scores_equal_batch_scores(spark, tmp_path):

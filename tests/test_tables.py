@@ -60,6 +60,12 @@ def test_upsert_rewrites_only_the_partitions_that_change(spark, table):
     assert table.read([MONDAY]).inputFiles() == monday_files
 
 
+def test_a_sparse_table_gathers_its_rows_into_few_files(spark, tmp_path):
+    quarantine = Table(spark, str(tmp_path), sparse=True)
+    quarantine.append(spark.range(20, numPartitions=20))
+    assert (quarantine.read().count(), len(quarantine.read().inputFiles())) == (20, 1)
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(days(spark, (MONDAY, "a", 1)))
     with pytest.raises(PySparkException):
