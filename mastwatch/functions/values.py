@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST = ("digest_high", "digest_low")
+
 
 def not_null(*names: str) -> Column:
     """All the columns have a value. Unlike `dropna`, this reaches the Parquet scan."""
@@ -41,13 +43,14 @@ def root_mean_square(error: Column | str) -> Column:
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """A 128-bit digest of the columns' values, in which null equals null and NaN equals NaN.
+    """Selects the two `DIGEST` columns: 128 bits of the columns' values, with null equal to null and NaN to NaN.
 
-    Grouping by it shuffles 16 bytes a row instead of every column. The hash skips nulls, so each
+    Grouping by them shuffles 16 bytes a row instead of every column. The hash skips nulls, so each
     value is paired with a null marker to keep (1, null) apart from (null, 1).
     """
     values = ", ".join(f"isnull({name}), {name}" for name in columns)
-    return F.expr(f"named_struct('high', xxhash64(1, {values}), 'low', xxhash64(2, {values}))")
+    halves = ", ".join(f"xxhash64({seed}, {values}) AS {name}" for seed, name in enumerate(DIGEST))
+    return F.inline(F.expr(f"array(struct({halves}))"))
 
 
 def computed_once(expression: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import utc_day
-from mastwatch.functions.values import computed_once, fingerprint, finite, is_finite, not_null, population_std
+from mastwatch.functions.values import DIGEST, fingerprint, finite, is_finite, not_null, population_std
 from mastwatch.operators.cleaning import aggregate_by_day, dated, keyed
 from mastwatch.operators.series import fill_calendar
 from mastwatch.schema import EXPORT_COLUMNS, NUMERIC_COLUMNS, RADIO_CELL, READING_KEY
@@ -65,8 +65,8 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     """The cell-days delivered more than once: 'resent' if all copies are equal, else 'corrected'."""
     arrival = F.struct("received_at", "row_id")
     versions = (
-        keyed(readings.withColumn("digest", computed_once(fingerprint(EXPORT_COLUMNS))))
-        .groupBy(*READING_KEY, "digest")
+        keyed(readings.select("*", fingerprint(EXPORT_COLUMNS)))
+        .groupBy(*DIGEST, *READING_KEY)
         .agg(F.count("*").alias("n_rows"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
     )
     groups = versions.groupBy(*READING_KEY).agg(

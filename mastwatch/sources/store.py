@@ -101,7 +101,9 @@ class ReadingStore:
             F.desc("source_id"),
             F.desc("line_no"),
         ]
-        winners = first_per_key(stored.where(has_key).unionByName(incoming), READING_KEY, newest_first)
+        # A sort is quickest when its first column tells most rows apart, which a hash does and the day doesn't.
+        versions = stored.where(has_key).unionByName(incoming).withColumn("key_hash", F.xxhash64(*READING_KEY))
+        winners = first_per_key(versions, ["key_hash", *READING_KEY], newest_first).drop("key_hash")
         self.readings.replace(winners.unionByName(stored.where(~has_key)), days)
 
     def _reject_once(self, rejected: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import week_of
-from mastwatch.functions.values import comparable, computed_once, fingerprint
+from mastwatch.functions.values import DIGEST, comparable, fingerprint
 from mastwatch.operators.cleaning import dated, with_day
 from mastwatch.operators.filters import TimeRange, in_time_range
 from mastwatch.operators.monitoring import LOAD, CellRanking, cell_loads, median_loads
@@ -34,18 +34,19 @@ class DistinctReadings(StreamJob):
         self.table = Table(spark, f"{path}/readings", partition_by="day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_day(stream.withColumn("digest", computed_once(fingerprint(EXPORT_COLUMNS))))
+        return with_day(stream)
 
     def write(self, batch: DataFrame, step: Step) -> None:
-        fresh = first_per_key(batch, ["digest"], [F.asc("received_at"), F.asc("row_id")])
+        digested = batch.select("*", fingerprint(EXPORT_COLUMNS))
+        fresh = first_per_key(digested, DIGEST, [F.asc("received_at"), F.asc("row_id")])
         if self.table.exists():
             # A resend has the date of its original, so only the batch's own days need to be searched.
-            seen = self.table.read(self.table.partitions_of(batch)).select("digest")
-            fresh = fresh.join(seen, "digest", "left_anti")
+            seen = self.table.read(self.table.partitions_of(batch)).select(*DIGEST)
+            fresh = fresh.join(seen, list(DIGEST), "left_anti")
         self.table.append(fresh, step)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("digest")
+        return self.table.read().drop(*DIGEST)
 
 
 class TopCells(StreamJob):
