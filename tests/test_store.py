@@ -1,4 +1,4 @@
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 import pytest
 
@@ -81,6 +81,14 @@ def test_merging_is_the_same_in_any_order_and_any_number_of_times(spark, tmp_pat
     assert rows_of(first.rejects.read(), "line_no", "reason") == [(4, "no day, site or local cell")]
 
 
+def test_days_at_the_ends_of_the_calendar_are_stored_and_merged(spark, store):
+    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    rows = clean(readings(spark, [{**CELL, "date_text": f"{day:%m-%d}-{day.year:04d}"} for day in days]))
+    for _ in range(2):
+        store.merge(rows)
+    assert rows_of(store.readings.read(), "day", "ts") == [(day, datetime.combine(day, time())) for day in days]
+
+
 def test_merging_keeps_loaded_readings_that_have_no_key(spark, store):
     store.load(clean(readings(spark, [{"date_text": "07-15-2024"}] * 2)))
     loading.merge_files(files(spark, export(csv_line(**CELL, date_text="07-15-2024"))), store)
