@@ -41,8 +41,11 @@ def hold_out(series: DataFrame, days: int = WEEK) -> DataFrame:
     )
 
 
-def with_models(rows: DataFrame, models: Sequence) -> DataFrame:
+def with_models(rows: DataFrame, models: Sequence[Forecaster]) -> DataFrame:
     """Repeat each row per model, adding its name as `model` and its `settings` as JSON."""
+    names = [model.name for model in models]
+    if len(set(names)) < len(names):
+        raise ValueError(f"results are told apart by the kind of model, so each kind may come only once: {names}")
     entries = [
         F.struct(F.lit(model.name).alias("model"), F.lit(settings_of(model)).alias("settings")) for model in models
     ]

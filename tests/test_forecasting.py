@@ -79,6 +79,23 @@ def test_an_experiment_logs_saves_and_reports_once_per_name(spark, tmp_path):
     ]
 
 
+def test_two_models_of_one_kind_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="only once"):
+        forecast_experiment(users(spark, A=PATTERN), str(tmp_path), models=[Lstm(), Lstm(hidden=4)])
+
+
+def test_any_key_and_horizon_can_be_forecast(spark):
+    cells = users(spark, A=PATTERN * 5).withColumnRenamed(KEY, "cell_name")
+    history = forecasting.hold_out(series_arrays(cells, "cell_name", USERS), 0)
+    fitted = forecasting.fit_forecasters(
+        forecasting.with_models(history, forecasting.DEFAULT_FORECASTERS[1:]), "cell_name"
+    )
+    forecasts = forecasting.forecast(fitted, "cell_name", horizon=10).toPandas().sort_values("horizon")
+    assert forecasts.y.isna().all() and forecasts.day.min() == date(2024, 5, 6) and forecasts.model.nunique() == 3
+    for _, days in forecasts.groupby("model"):
+        assert list(days.yhat) == pytest.approx((PATTERN * 2)[:10], abs=1)
+
+
 def test_a_saved_network_forecasts_as_it_did(spark, tmp_path):
     series = series_arrays(users(spark, A=PATTERN * 6), KEY, USERS)
     fitted = train_forecasters(series, KEY, [Lstm()], str(tmp_path))

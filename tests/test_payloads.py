@@ -6,6 +6,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from mastwatch.jobs.cleaning import convert_exports, quarantine_malformed_lines
 from mastwatch.operators import payloads
@@ -13,6 +14,7 @@ from mastwatch.schema import EXPORT_COLUMNS, EXPORT_FIELDS, EXPORT_HEADERS
 from mastwatch.sources.catalog import read_table
 from mastwatch.sources.exports import read_csv
 from mastwatch.sources.table import Table
+from tests.conftest import settings as session_settings
 from tests.support import HEADER, INF, assert_same_rows, csv_line, data_dir, export, files, rows_of
 
 NUMBER = re.compile(r" *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Inf) *")
@@ -134,3 +136,11 @@ def test_the_splittable_reader_agrees_with_the_line_parser(spark, tmp_path):
     scanned = read_csv(spark, str(tmp_path))
     assert_same_rows(scanned.select(*EXPORT_COLUMNS), payloads.parse_files(files(spark, body)).select(*EXPORT_COLUMNS))
     assert scanned.select("row_id").distinct().count() == 4
+
+
+def test_one_big_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(export(*(csv_line(avg_users=number % 500) for number in range(1000))))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        scanned = rows_of(read_csv(spark, str(tmp_path)).select("avg_users", "row_id", F.spark_partition_id()))
+    users, row_ids, tasks = zip(*scanned)
+    assert list(users) == sorted([*range(500)] * 2) and len(set(row_ids)) == 1000 and len(set(tasks)) > 5

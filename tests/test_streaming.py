@@ -104,6 +104,23 @@ def test_a_landing_folder_can_feed_any_stream(spark, tmp_path):
     assert rows_of(daily, "governorate", "n_rows", "mean_load") == [("G", 2, 20.0)]
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    landing, job = tmp_path / "landing", LandingIngest(spark, str(tmp_path / "job"))
+    landing.mkdir()
+    query = job.start(watch_files(spark, str(landing)), every="200 milliseconds")
+    try:
+        for name, body in (("good.csv", export(csv_line(cell_name="A"))), ("bad.csv", b"\xff")):
+            (tmp_path / name).write_bytes(body)
+            (tmp_path / name).rename(landing / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "file_name", "folder", "n_stored") == [
+        ("bad.csv", "error", 0),
+        ("good.csv", "archive", 1),
+    ]
+
+
 def deliver(spark, folder, job, *loads):
     """Hand `job` one more batch of (cell, day, load) readings, and return its result."""
     rows = [{"cell_name": cell, "date_text": date_text(day, JUNE), "prb_load_dl": load} for cell, day, load in loads]
