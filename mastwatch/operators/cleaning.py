@@ -93,3 +93,9 @@ def with_point(readings: DataFrame) -> DataFrame:
     if "location" in readings.columns:
         return readings.withColumns({"lat": F.col("location.lat"), "lon": F.col("location.lon")})
     return fill_coordinates(readings).withColumns({"lat": F.col("latitude"), "lon": F.col("longitude")})
+
+
+def per_governorate_and_network(rows: DataFrame) -> DataFrame:
+    """Every row under its governorate, if it has one, and again under null, which stands for the whole network."""
+    scopes = F.array_distinct(F.array("governorate", F.lit(None).cast("string")))
+    return rows.withColumn("governorate", F.explode(scopes))

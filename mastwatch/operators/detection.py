@@ -5,7 +5,7 @@ into shards of bounded size by a hash of `row_id`. For scoring, the models go to
 are, unless there are too many to broadcast; then each shard meets a copy of its governorate's models.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ from mastwatch.schema import DETECTOR_FEATURES
 from mastwatch.session import checkpoint
 
 Detector = IsolationForest | Autoencoder
+_GroupScorer = Callable[[pa.Table, pa.Table], pa.Table]
 
 DEFAULT_DETECTORS = (IsolationForest(), Autoencoder())
 MIN_READINGS = 100
@@ -76,41 +77,14 @@ def score_readings(rows: DataFrame, models: DataFrame, reconstruct: bool = False
 
     With `reconstruct`, the autoencoder's `reconstruction` of the standardised features is added.
     """
-    spark, kinds = rows.sparkSession, _KINDS
-    models = models.select(*_MODEL, "settings", "mean", "std", "weights")
-    schema = ", ".join(["row_id bigint", f"{_KEY} string", *(f"{name} double" for name in kinds)])
+    models, score = models.select(*_MODEL, "settings", "mean", "std", "weights"), _group_scorer(reconstruct)
+    schema = ", ".join(["row_id bigint", f"{_KEY} string", *(f"{name} double" for name in _KINDS)])
     schema += ", reconstruction array<double>" if reconstruct else ""
-
-    def score(group: pa.Table, fitted: pa.Table) -> pa.Table:
-        """Score readings of one governorate with its models."""
-        columns = {name: pa.nulls(len(group), pa.float64()) for name in kinds}
-        if reconstruct:
-            columns["reconstruction"] = pa.nulls(len(group), pa.list_(pa.float64()))
-        for row, name in enumerate(fitted["model"].to_pylist() if len(group) else []):
-            detector = from_settings(kinds[name], fitted["settings"][row].as_py())
-            weights, mean, std = (vector(fitted[column], row) for column in ("weights", "mean", "std"))
-            columns[name], outputs = detector.score(weights, to_matrix(group["features"]), mean, std)
-            if reconstruct and outputs is not None:
-                columns["reconstruction"] = to_lists(outputs)
-        return pa.table({"row_id": group["row_id"], "governorate": group["governorate"], **columns})
-
     model_bytes = 8 * F.array_size("weights") + F.octet_length(_KEY) + F.octet_length("settings")
-    if (models.agg(F.sum(model_bytes)).first()[0] or 0) > broadcast_limit(spark):
-        sizes = checkpoint(rows.groupBy(_KEY).agg(F.count("*").alias("n_readings")))
-        return _per_shard(rows, sizes, models.join(sizes, _KEY)).applyInArrow(score, schema)
-
-    shared = spark.sparkContext.broadcast(models.toArrow())
-
-    def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted, no_models = split_by(shared.value, "governorate"), shared.value.slice(0, 0)
-        for batch in batches:
-            groups = split_by(pa.table(batch), "governorate")
-            scored = [score(group, fitted.get(name, no_models)) for name, group in groups.items()]
-            yield from pa.concat_tables(scored).combine_chunks().to_batches() if scored else []
-
-    # A small input is a single task, but walking a hundred trees is worth all cores.
-    dealt = rows.repartition(spark.sparkContext.defaultParallelism, "row_id") if is_small(rows) else rows
-    return dealt.mapInArrow(score_in_place, schema)
+    if (models.agg(F.sum(model_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession):
+        return _score_in_place(rows, models, score, schema)
+    sizes = checkpoint(rows.groupBy(_KEY).agg(F.count("*").alias("n_readings")))
+    return _per_shard(rows, sizes, models.join(sizes, _KEY)).applyInArrow(score, schema)
 
 
 def flag_anomalies(scores: DataFrame, names: Sequence[str], one_in: int = ONE_IN) -> DataFrame:
@@ -160,12 +134,50 @@ def score_against_thresholds(rows: DataFrame, models: DataFrame) -> DataFrame:
     return judged.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
 
 
+def _group_scorer(reconstruct: bool) -> _GroupScorer:
+    """A function that scores readings of one governorate with its models.
+
+    Like all task functions here it is a nested one, so that it is sent to the executors instead of imported there.
+    """
+
+    def score(group: pa.Table, fitted: pa.Table) -> pa.Table:
+        columns = {name: pa.nulls(len(group), pa.float64()) for name in _KINDS}
+        if reconstruct:
+            columns["reconstruction"] = pa.nulls(len(group), pa.list_(pa.float64()))
+        for row, name in enumerate(fitted["model"].to_pylist() if len(group) else []):
+            detector = from_settings(_KINDS[name], fitted["settings"][row].as_py())
+            weights, mean, std = (vector(fitted[column], row) for column in ("weights", "mean", "std"))
+            columns[name], outputs = detector.score(weights, to_matrix(group["features"]), mean, std)
+            if reconstruct and outputs is not None:
+                columns["reconstruction"] = to_lists(outputs)
+        return pa.table({"row_id": group["row_id"], _KEY: group[_KEY], **columns})
+
+    return score
+
+
+def _score_in_place(rows: DataFrame, models: DataFrame, score: _GroupScorer, schema: str) -> DataFrame:
+    """Send the models, whose size the caller has checked, to all executors, and score rows where they are."""
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast(models.toArrow())
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted, no_models = split_by(shared.value, _KEY), shared.value.slice(0, 0)
+        for batch in filter(len, batches):
+            groups = split_by(pa.table(batch), _KEY)
+            scored = [score(group, fitted.get(name, no_models)) for name, group in groups.items()]
+            yield from pa.concat_tables(scored).combine_chunks().to_batches()
+
+    # A small input is a single task, but walking a hundred trees is worth all cores.
+    dealt = rows.repartition(context.defaultParallelism, "row_id") if is_small(rows) else rows
+    return dealt.mapInArrow(score_batches, schema)
+
+
 def _fit_forests(rows: DataFrame, scaling: DataFrame, forest: IsolationForest) -> DataFrame:
     """Each tree sees a small random sample by design, so a task needs only a random pool to draw those from."""
 
     def fit(pool: pa.Table) -> pa.Table:
         weights = forest.fit(to_matrix(pool.sort_by("row_id")["features"]))
-        return pa.table({"governorate": pool["governorate"][:1], "weights": to_lists(weights[None])})
+        return pa.table({_KEY: pool[_KEY][:1], "weights": to_lists(weights[None])})
 
     draw = F.pmod(F.xxhash64(F.lit(forest.seed), "row_id"), F.col("n_readings"))
     pool = lookup_join(rows, scaling.select(_KEY, "n_readings"), [_KEY]).where(draw < forest.pool_size)
@@ -182,7 +194,7 @@ def _fit_autoencoders(rows: DataFrame, scaling: DataFrame, network: Autoencoder)
             features = to_matrix(shard.sort_by("row_id")["features"])
             mean, std, correlation = (vector(start[column]) for column in ("mean", "std", "correlation"))
             weights = to_lists(network.fit(features, mean, std, correlation)[None])
-        return pa.table({"governorate": start["governorate"], "n": [len(shard)], "weights": weights})
+        return pa.table({_KEY: start[_KEY], "n": [len(shard)], "weights": weights})
 
     starts = scaling.join(_feature_correlations(rows, scaling), _KEY)
     trained = _per_shard(rows, scaling, starts).applyInArrow(train, f"{_KEY} string, n bigint, weights array<double>")

@@ -54,12 +54,11 @@ def with_models(rows: DataFrame, models: Sequence[Forecaster]) -> DataFrame:
 
 def fit_forecasters(tasks: DataFrame, key: str) -> DataFrame:
     """Fit each row's `model` to its `history` and add the result as `state`, in JSON. Fits are computed once."""
-    kinds = _KINDS
 
     @F.pandas_udf("string")
     def fit(names: pd.Series, settings: pd.Series, histories: pd.Series, first_days: pd.Series) -> pd.Series:
         return pd.Series(
-            json.dumps(from_settings(kinds[name], setting).fit(history, int(first_day)))
+            json.dumps(from_settings(_KINDS[name], setting).fit(history, int(first_day)))
             for name, setting, history, first_day in zip(names, settings, histories, first_days)
         )
 
@@ -72,14 +71,13 @@ def forecast(fitted: DataFrame, key: str, horizon: int = WEEK) -> DataFrame:
 
     The history may be longer than the one that the model was fitted to, so saved models can be reused.
     """
-    kinds = _KINDS
 
     @F.pandas_udf("array<double>")
     def predict(
         names: pd.Series, settings: pd.Series, states: pd.Series, histories: pd.Series, first_days: pd.Series
     ) -> pd.Series:
         return pd.Series(
-            from_settings(kinds[name], setting).forecast(json.loads(state), history, int(first_day), horizon)
+            from_settings(_KINDS[name], setting).forecast(json.loads(state), history, int(first_day), horizon)
             for name, setting, state, history, first_day in zip(names, settings, states, histories, first_days)
         )
 

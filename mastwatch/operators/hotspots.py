@@ -1,7 +1,6 @@
 """Connected areas of map tiles that hold overloaded readings."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,8 +46,7 @@ def cluster_tiles(tiles: DataFrame, max_zoom: int) -> DataFrame:
     labelled = tiles.withColumn("label", F.col("x").cast("long") * world + F.col("y"))
     labelled = checkpoint(_label_blocks(labelled, side).drop("previous"))
     while side < world:
-        on_border = reduce(lambda a, b: a | b, ((F.col(axis) % side).isin(0, side - 1) for axis in ("x", "y")))
-        border = labelled.where(on_border)
+        border = labelled.where(f"x % {side} IN (0, {side - 1}) OR y % {side} IN (0, {side - 1})")
         n_border = border.count()
         if n_border == 0:
             break

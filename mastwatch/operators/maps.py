@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastwatch.functions.dates import midnight
 from mastwatch.functions.geo import MAX_ZOOM, is_on_earth, tile_x, tile_y
 from mastwatch.functions.values import finite
-from mastwatch.operators.cleaning import dated, with_point
+from mastwatch.operators.cleaning import dated, per_governorate_and_network, with_point
 from mastwatch.operators.monitoring import LOAD
 from mastwatch.operators.skew import lookup_join
 
@@ -37,10 +37,9 @@ def geo_bounds(readings: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), *extent("lon", "lat", "lon", "lat")
     )
     kinds = F.when(F.col("geo_imputed"), F.lit(["stored"])).otherwise(F.lit(["stored", "measured"]))
-    scopes = F.array_distinct(F.array("governorate", F.lit(None).cast("string")))
     return (
-        parts.withColumn("points", F.explode(kinds))
-        .withColumn("governorate", F.explode(scopes))
+        per_governorate_and_network(parts)
+        .withColumn("points", F.explode(kinds))
         .groupBy("points", "governorate")
         .agg(F.sum("n_rows").alias("n_rows"), *extent("west", "south", "east", "north"))
     )

@@ -63,31 +63,8 @@ def nearest_sites(sites: DataFrame, k: int = 3, max_km: float = 10.0) -> DataFra
     crowded cell of their own), so the number of pairs stays linear however densely sites stand.
     """
     sites = checkpoint(sites)
-    # However many sites share a position, only the first k + 1 by name can be anyone's neighbour.
-    places = (
-        first_per_key(sites, _PLACE, [F.asc("enodeb_name")], k + 1)
-        .groupBy(*_PLACE)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("enodeb_name").alias("neighbour"), "load"))).alias("residents"))
-        .withColumns(cartesian_km(F.col("lat"), F.col("lon")))
-    )
-    gridded = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_GRID_LEVELS - 1)))).withColumns(
-        {f"cell_{axis}": _grid_index(axis, max_km) for axis in _AXES}
-    )
-    found = lookup_join(gridded, _cells_to_search(gridded, k, max_km), _GRID_CELL)
-    within_reach = " + ".join(f"power({axis} - origin.{axis}, 2)" for axis in _AXES) + " <= power(radius, 2)"
-    distance = distance_km(F.col("origin.lat"), F.col("origin.lon"), F.col("lat"), F.col("lon"))
-    candidates = (
-        found.where(within_reach)
-        .select("origin.lat", "origin.lon", distance.alias("distance_km"), F.inline("residents"))
-        .where(F.col("distance_km") <= max_km)
-    )
-    order = [comparable("distance_km"), F.col("neighbour")]
-    entry = F.struct("place", "neighbour", "distance_km", F.col("load").alias("neighbour_load"))
-    closest = (
-        first_per_key(candidates, _PLACE, order, k + 1, position="place")
-        .groupBy(*_PLACE)
-        .agg(F.sort_array(F.collect_list(entry)).alias("closest"))
-    )
+    gridded = _gridded_places(sites, k, max_km)
+    closest = _closest_to_places(lookup_join(gridded, _cells_to_search(gridded, k, max_km), _GRID_CELL), k, max_km)
     others = F.slice(F.filter("closest", lambda site: site["neighbour"] != F.col("enodeb_name")), 1, k)
     return (
         lookup_join(sites, closest, _PLACE)
@@ -103,6 +80,22 @@ def nearest_sites(sites: DataFrame, k: int = 3, max_km: float = 10.0) -> DataFra
     )
 
 
+def _gridded_places(sites: DataFrame, k: int, max_km: float) -> DataFrame:
+    """Each distinct position once per grid level, with its cell there and its `residents`.
+
+    However many sites share a position, only the first k + 1 by name can be anyone's neighbour.
+    """
+    resident = F.struct(F.col("enodeb_name").alias("neighbour"), "load")
+    return (
+        first_per_key(sites, _PLACE, [F.asc("enodeb_name")], k + 1)
+        .groupBy(*_PLACE)
+        .agg(F.sort_array(F.collect_list(resident)).alias("residents"))
+        .withColumns(cartesian_km(F.col("lat"), F.col("lon")))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_GRID_LEVELS - 1))))
+        .withColumns({f"cell_{axis}": _grid_index(axis, max_km) for axis in _AXES})
+    )
+
+
 def _cells_to_search(gridded: DataFrame, k: int, max_km: float) -> DataFrame:
     """Per position (`origin`): its search `radius`, and each grid cell of its level that the search touches."""
     crowded = (
@@ -131,5 +124,22 @@ def _cells_to_search(gridded: DataFrame, k: int, max_km: float) -> DataFrame:
     return searches
 
 
+def _closest_to_places(found: DataFrame, k: int, max_km: float) -> DataFrame:
+    """Per position, the k + 1 `closest` of the sites that its search found. One of them may be the asking site."""
+    within_reach = " + ".join(f"power({axis} - origin.{axis}, 2)" for axis in _AXES) + " <= power(radius, 2)"
+    distance = distance_km(F.col("origin.lat"), F.col("origin.lon"), F.col("lat"), F.col("lon"))
+    candidates = (
+        found.where(within_reach)
+        .select("origin.lat", "origin.lon", distance.alias("distance_km"), F.inline("residents"))
+        .where(F.col("distance_km") <= max_km)
+    )
+    entry = F.struct("place", "neighbour", "distance_km", F.col("load").alias("neighbour_load"))
+    return (
+        first_per_key(candidates, _PLACE, [comparable("distance_km"), F.col("neighbour")], k + 1, position="place")
+        .groupBy(*_PLACE)
+        .agg(F.sort_array(F.collect_list(entry)).alias("closest"))
+    )
+
+
 def _grid_index(km: str, coarsest_km: float) -> Column:
     return F.expr(f"floor(({km}) / {float(coarsest_km)}D * shiftleft(1L, level))")

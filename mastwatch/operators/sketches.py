@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import week_of
 from mastwatch.functions.values import finite, is_finite, not_null
-from mastwatch.operators.cleaning import aggregate_by_day, dated
+from mastwatch.operators.cleaning import aggregate_by_day, dated, per_governorate_and_network
 from mastwatch.operators.monitoring import COLOUR_BREAKS, LOAD, with_other_row
 from mastwatch.operators.skew import first_per_key, lookup_join
 from mastwatch.session import checkpoint
@@ -42,7 +42,7 @@ def daily_load_summaries(readings: DataFrame, metric: str = LOAD) -> DataFrame:
 
 def percentiles_of_summaries(summaries: DataFrame, percents: Sequence[int] = COLOUR_BREAKS) -> DataFrame:
     """Estimated percentiles over whichever days `summaries` holds, per governorate and (null) for the network."""
-    merged = _per_governorate_and_network(summaries).groupBy("governorate").agg(
+    merged = per_governorate_and_network(summaries).groupBy("governorate").agg(
         F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch")
     )
     loads = F.kll_sketch_get_quantile_double("sketch", F.array(*(F.lit(percent / 100) for percent in percents)))
@@ -63,7 +63,7 @@ def active_cells_approx(readings: DataFrame) -> DataFrame:
         .groupBy(week_of("day").alias("week"), "governorate")
         .agg(F.count("*").alias("n_rows"), sketch("cell_name").alias("cells"), sketch("enodeb_name").alias("sites"))
     )
-    return _per_governorate_and_network(weekly).groupBy("week", "governorate").agg(
+    return per_governorate_and_network(weekly).groupBy("week", "governorate").agg(
         F.sum("n_rows").alias("n_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("n_cells"),
         F.hll_sketch_estimate(F.hll_union_agg("sites")).alias("n_sites"),
@@ -80,9 +80,3 @@ def sample_per_key(readings: DataFrame, key: str, size: int, seed: int = 0) -> D
     drawn = first_per_key(rows, [key], [F.xxhash64(F.lit(seed), "row_id"), F.col("row_id")], size)
     weights = rows.groupBy(key).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
     return drawn.join(weights, key)
-
-
-def _per_governorate_and_network(rows: DataFrame) -> DataFrame:
-    """Every row under its governorate, if it has one, and again under null, which stands for the network."""
-    scopes = F.array_distinct(F.array("governorate", F.lit(None).cast("string")))
-    return rows.withColumn("governorate", F.explode(scopes))

@@ -116,7 +116,8 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders that no new reader needs. A retention job may expire them while nothing is being written."""
         current = set(self._latest().folders)
-        written = (folder for write in self._folder.names_in("") for folder in self._folders_of(write))
+        writes = (name for name in self._folder.names_in("") if name.startswith("write="))
+        written = (folder for write in writes for folder in self._folders_of(write))
         return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
     def _write(self, rows: DataFrame, step: Step | None, is_replaced: Callable[[str], bool]) -> None:

@@ -52,6 +52,14 @@ def test_replacing_leaves_other_partitions_and_open_readers_alone(spark, table):
     ]
 
 
+def test_only_a_tables_own_folders_are_ever_superseded(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    table = Table(spark, str(tmp_path))
+    for _ in range(2):
+        table.replace(spark.range(1))
+    assert [Path(folder).name[:6] for folder in table.superseded()] == ["write="]
+
+
 def test_upsert_rewrites_only_the_partitions_that_change(spark, table):
     table.upsert(days(spark, (MONDAY, "a", 1), (TUESDAY, "a", 2), (TUESDAY, "b", 3)), ["day", "key"])
     monday_files = table.read([MONDAY]).inputFiles()
