@@ -3,19 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastwatch.llm import settings
+from mastwatch.llm.caps import near_duplicate_vectors
+from mastwatch.llm.extraction import extract_text, fit_extractor, made_up_pages
+from mastwatch.llm.frames import settle
 from mastwatch.llm.jaccard import near_duplicates
 from mastwatch.llm.mixing import mix_sources
+from mastwatch.llm.neighbours import nearest_neighbours
 from mastwatch.llm.packing import pack_documents
 from mastwatch.llm.quality import fit_quality, score_quality
-from mastwatch.llm.settings import GOOD_FROM, RECIPE, REPEAT_WINDOW, held_out, read_table, training_labels, word_encoder
+from mastwatch.llm.settings import held_out, read_table, training_labels, word_encoder
 from mastwatch.llm.substrings import remove_repeats
+from mastwatch.llm.toxicity import fit_chain, labelled_sample, score_toxicity, with_cue_categories
+from mastwatch.llm.urls import host_links, host_of, host_scores, judge_urls, seed_hosts
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good prose, from a model that never saw the `held_out` labels."""
     docs = read_table(spark, data_dir, "documents")
     scored = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir)))
-    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    predicted = (F.col("score") >= settings.GOOD_FROM).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
@@ -28,7 +35,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
-    mixed = mix_sources(read_table(spark, data_dir, "documents"), RECIPE)
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), settings.RECIPE)
     quota = F.col("quotas")[0]
     return mixed.select(
         "doc_id",
@@ -41,6 +48,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic and of each kind, from a chain that never saw `held_out` labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    examples = with_cue_categories(labelled_sample(docs, training_labels(spark, data_dir)), settings.TOXICITY_CUES)
+    scored = score_toxicity(docs, fit_chain(examples, [*settings.TOXICITY_CUES, "toxic"]))
+    score = F.col("toxicity.toxic")
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        score.alias("score"),
+        (score > settings.TOXIC_FROM).alias("toxic"),
+        *(F.col("toxicity")[kind].alias(f"{kind}_score") for kind in settings.TOXICITY_CUES),
+    )
+
+
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates: 5-word shingles at a Jaccard similarity of 0.8 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
@@ -48,7 +70,34 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a repeated 35-word window, and a digest of the other words."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WINDOW)
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), settings.REPEAT_WINDOW)
     spaced = F.translate(F.coalesce("text", F.lit("")), "\t\n\x0b\f\r", "     ")
     digest = F.sha2(F.trim(F.regexp_replace(spaced, "  +", " ")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts, comments and markup around it."""
+    pages = extract_text(read_table(spark, data_dir, "pages"), fit_extractor(made_up_pages(spark)))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed: by the longest fitting rule, or else by its host's place in the link graph."""
+    pages = read_table(spark, data_dir, "pages")
+    links = settle(host_links(pages))
+    hosts = pages.select(host_of(F.col("url")).alias("host")).union(links.select("target"))
+    scores = host_scores(links, seed_hosts(hosts, settings.URL_RULES, settings.BLOCKED_HOST_WORDS))
+    return judge_urls(pages, settings.URL_RULES, scores).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's class of near duplicates within its label, at a cosine of 0.93 or more, and the one to keep."""
+    marked = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93, within="label")
+    return marked.select("vec_id", "n_links", "component_id", "kept")

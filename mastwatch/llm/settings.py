@@ -7,10 +7,27 @@ from pyspark.sql import functions as F
 
 from mastwatch.llm.mixing import Recipe, repeating_weights
 from mastwatch.llm.packing import Encoder
+from mastwatch.llm.urls import ALLOW, BLOCK, Rule
 
 GOOD_FROM = 0.7
 REPEAT_WINDOW = 35
 RECIPE = Recipe(repeating_weights(1, 2, 3), share=1.0, max_epochs=3)
+TOXIC_FROM = 0.5
+# English cue words of each kind of toxicity, in the order of the chain. They only split the toxic label into kinds.
+TOXICITY_CUES = {
+    "insult": "idiot moron stupid loser clown fool dumb imbecile".split(),
+    "degradation": "worthless pathetic disgusting scum trash vermin filth subhuman".split(),
+    "threat": "kill murder stab shoot strangle".split(),
+}
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+# Words in the names of gambling, adult, pill, advert and spam hosts, from which distrust starts.
+BLOCKED_HOST_WORDS = "casino poker bets betting adult porn xxx escort pills viagra ads adserver spam".split()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
