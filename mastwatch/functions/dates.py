@@ -7,7 +7,7 @@ SECONDS_PER_DAY = 86_400
 
 _EXPORT_DATE = r"\A\d\d-\d\d-(?!0000)\d{4}\z"
 _ISO_INSTANT = (
-    r"\A(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"\A(?!0000)(\d{4})(-?)(?:(\d\d)\2(\d\d)|W(\d\d)\2([1-7])|(\d{3}))"
     r"(?:T(\d\d)(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 
@@ -19,14 +19,21 @@ def parse_day(text: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """An ISO 8601 calendar date or date-time, in UTC unless it has an offset; null for anything else."""
+    """An ISO 8601 calendar, week or ordinal date or date-time, in UTC unless it has an offset; null for anything else."""
 
     def part(group: int, default: str = "") -> Column:
         return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_INSTANT, group), F.lit("")), F.lit(default))
 
-    date = [part(1), part(3), part(4)]
-    time = [part(5, "00"), part(6, "00"), part(7, "00"), part(8, "0"), part(9, "Z")]
-    return F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *date, *time).try_cast("timestamp")
+    year, week, weekday, ordinal = (F.regexp_extract(text, _ISO_INSTANT, group).try_cast("int") for group in (1, 5, 6, 7))
+    by_week = F.date_add(week_of(F.make_date(year, F.lit(1), F.lit(4))), 7 * week + weekday - 8)
+    by_ordinal = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), ordinal - 1)
+    day = (
+        F.when(part(3) != "", F.concat_ws("-", part(1), part(3), part(4)))
+        .when(F.weekofyear(by_week) == week, by_week.cast("string"))
+        .when(F.dayofyear(by_ordinal) == ordinal, by_ordinal.cast("string"))
+    )
+    time = [part(8, "00"), part(9, "00"), part(10, "00"), part(11, "0"), part(12, "Z")]
+    return F.format_string("%sT%s:%s:%s.%s%s", day, *time).try_cast("timestamp")
 
 
 def midnight(day: Column | str) -> Column:

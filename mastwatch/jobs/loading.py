@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.operators.cleaning import clean
-from mastwatch.operators.documents import check_documents, documents_as_readings
+from mastwatch.operators.documents import documents_as_readings
 from mastwatch.operators.monitoring import top_cells
 from mastwatch.operators.payloads import parse_files, undecodable_files, without_resent_files
 from mastwatch.session import cached, run_together
@@ -50,10 +50,10 @@ def rejected_documents(store: ReadingStore) -> Table:
 
 def index_documents(documents: DataFrame, store: ReadingStore, step: Step | None = None) -> None:
     """Append JSON documents. Those with bad JSON, a bad date or a bad location go to `rejected_documents`."""
-    with cached(documents_as_readings(check_documents(documents))) as checked:
-        refused = checked.where(F.isnotnull("reason")).select("document_id", "received_at", "document", "reason")
-        run_together(
-            store.spark,
-            lambda: store.append(checked.where(F.isnull("reason")), step),
-            lambda: rejected_documents(store).append(refused, step),
-        )
+    checked = documents_as_readings(documents)
+    refused = checked.where(F.isnotnull("reason")).select("document_id", "received_at", "document", "reason")
+    run_together(
+        store.spark,
+        lambda: store.append(checked.where(F.isnull("reason")), step),
+        lambda: rejected_documents(store).append(refused, step),
+    )

@@ -8,25 +8,24 @@ from mastwatch.functions.geo import is_on_earth, make_location
 from mastwatch.functions.values import computed_once
 from mastwatch.functions.variants import json_number, json_type, strict_members
 from mastwatch.operators.skew import spread
-from mastwatch.schema import EXPORT_DDL, EXPORT_FIELDS
+from mastwatch.schema import EXPORT_FIELDS
+from mastwatch.session import checkpoint, setting
 
+# JSON allows a name twice and the last value counts. Spark only does so under this setting, so results are
+# computed while it is on.
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
-def _with_members(documents: DataFrame) -> DataFrame:
-    """Add `members`, null unless the document is one strict JSON object.
 
-    JSON allows a name twice and the last value counts. Spark only does so with a session setting,
-    which this switches on.
-    """
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _with_members(documents: DataFrame) -> DataFrame:
+    """Add `members`, null unless the document is one strict JSON object."""
     members = computed_once(strict_members(F.col("document")))
     return spread(documents, documents, "document_id").withColumn("members", members)
 
 
-def check_documents(documents: DataFrame) -> DataFrame:
+def _checked(documents: DataFrame) -> DataFrame:
     """Add the two fields that the store enforces, `ts` and `location`, and the `reason` for refusing a document.
 
-    The reason is 'bad_json', 'bad_date' or 'bad_location', and null for an acceptable document. A null
-    or absent date or location is acceptable.
+    A null or absent date or location is acceptable.
     """
     date, place = F.col("members")["Date"], F.col("members")["location"]
     lat, lon = (json_number(F.try_variant_get(place, path, "variant")) for path in ("$.lat", "$.lon"))
@@ -45,49 +44,47 @@ def check_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def documents_as_readings(checked: DataFrame) -> DataFrame:
-    """Checked documents in the shape of cleaned readings. Refused ones keep their `reason` and their `document`.
+def documents_as_readings(documents: DataFrame) -> DataFrame:
+    """Documents in the shape of cleaned readings, each parsed once. Refused ones have a `reason` and their `document`.
 
-    Members with other names, and values that don't fit their column's type, are kept as JSON text in
-    the map `other_fields`, which is null if there are none.
+    The reason is 'bad_json', 'bad_date' or 'bad_location'. Members with other names, and values that don't fit
+    their column's type, are kept as JSON text in the map `other_fields`, which is null if there are none.
     """
-    by_header = ", ".join(f"`{field.header}` {field.type}" for field in EXPORT_FIELDS)
-    options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-    parsed = F.from_json("document", f"{by_header}, misfit string", options)
-    renamed = parsed.cast(f"struct<{EXPORT_DDL}, misfit string>")
-    types = ", ".join(f"'{field.header}', '{field.type}'" for field in EXPORT_FIELDS)
-    column_types = F.expr(f"map({types}, 'location', 'point')")
+    fields = {kind: [field for field in EXPORT_FIELDS if field.type == kind] for kind in ("double", "string")}
+    headers = {kind: F.lit([field.header for field in some]) for kind, some in fields.items()}
+    numbers = F.transform(headers["double"], lambda name: json_number(F.col("members")[name]))
+    texts = F.transform(headers["string"], lambda name: F.col("members")[name].cast("string"))
+    typed = {field: f"typed.{kind}s[{index}]" for kind, some in fields.items() for index, field in enumerate(some)}
 
     def is_left_over(name: Column, value: Column) -> Column:
-        expected = column_types[name]
-        return expected.isNull() | ((expected == "double") & ~json_type(value).isin("number", "null"))
+        is_known = F.array_contains(headers["string"], name) | (name == "location")
+        return F.when(F.array_contains(headers["double"], name), ~json_type(value).isin("number", "null")).otherwise(~is_known)
 
-    has_other_names = F.array_size(F.array_except(F.map_keys("members"), F.map_keys(column_types))) > 0
     left_over = F.transform_values(F.map_filter("members", is_left_over), lambda _, value: F.to_json(value))
-    return (
-        checked.withColumn("parsed", computed_once(renamed))
-        .select(
+    values = F.struct(numbers.alias("doubles"), texts.alias("strings"), left_over.alias("left_over"))
+    with setting(documents.sparkSession, _REPEATED_NAMES, "true"):
+        readings = _checked(documents).withColumn("typed", computed_once(values)).select(
             F.xxhash64("document_id").alias("row_id"),
             "document_id",
             "received_at",
-            "parsed.*",
+            *(F.expr(typed[field]).alias(field.column) for field in EXPORT_FIELDS),
             "ts",
             "location",
             F.lit(False).alias("geo_imputed"),
-            F.when(F.isnotnull("parsed.misfit") | has_other_names, left_over).alias("other_fields"),
+            F.when(F.size("typed.left_over") > 0, F.col("typed.left_over")).alias("other_fields"),
             utc_day("ts").alias("day"),
             "reason",
             F.when(F.isnotnull("reason"), F.col("document")).alias("document"),
         )
-        .drop("misfit")
-    )
+        return checkpoint(readings)
 
 
 def document_fields(documents: DataFrame) -> DataFrame:
     """Every top-level `field` and `json_type` in the valid documents, and whether its types `conflict`."""
-    members = _with_members(documents).select("document_id", F.explode("members").alias("field", "value"))
-    found = members.groupBy("field", json_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("n_documents"), F.min("document_id").alias("first_document_id")
-    )
-    n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field"))
-    return found.withColumn("conflict", n_types > 1)
+    with setting(documents.sparkSession, _REPEATED_NAMES, "true"):
+        members = _with_members(documents).select("document_id", F.explode("members").alias("field", "value"))
+        found = members.groupBy("field", json_type(F.col("value")).alias("json_type")).agg(
+            F.count("*").alias("n_documents"), F.min("document_id").alias("first_document_id")
+        )
+        n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field"))
+        return checkpoint(found.withColumn("conflict", n_types > 1))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from mastwatch.jobs.cleaning import convert_exports
 from mastwatch.jobs.loading import index_documents, load_files, rejected_documents
-from mastwatch.operators.documents import check_documents, document_fields
+from mastwatch.operators.documents import document_fields, documents_as_readings
 from mastwatch.schema import EXPORT_COLUMNS
 from mastwatch.sources.catalog import SCHEMAS
 from mastwatch.sources.exports import read_ndjson
@@ -35,7 +35,7 @@ def test_only_one_strict_object_is_json(spark):
         '{"a": 1,}',
     ]
     bad += ['{"a": "\t"}', "\ufeff{}", '{"a": 1']
-    checked = rows_of(check_documents(documents(spark, *good, *bad)), "document_id", "reason")
+    checked = rows_of(documents_as_readings(documents(spark, *good, *bad)), "document_id", "reason")
     assert [reason for _, reason in checked] == [None] * len(good) + ["bad_json"] * len(bad)
 
 
@@ -49,10 +49,36 @@ def test_the_first_fault_is_the_reason(spark):
         '{"location": "{\\"lat\\": 1, \\"lon\\": 1}"}': "bad_location",
         '{"location": {"lat": -90, "lon": 180, "height": 3}}': None,
     }
-    checked = rows_of(check_documents(documents(spark, *reasons)), "document_id", "reason")
+    checked = rows_of(documents_as_readings(documents(spark, *reasons)), "document_id", "reason")
     assert [reason for _, reason in checked] == list(reasons.values())
 
 
+def test_week_and_ordinal_dates_are_iso_dates(spark):
+    instants = {
+        "2024-W11-5": datetime(2024, 3, 15),
+        "2020W537T12:00+01": datetime(2021, 1, 3, 11),
+        "2025-W01-1": datetime(2024, 12, 30),
+        "2024-075": datetime(2024, 3, 15),
+        "2024366T0130": datetime(2024, 12, 31, 1, 30),
+        **dict.fromkeys(["2024-W53-1", "2024-W00-1", "2024-W11-8", "2024-W115", "2023-366", "2024-000", "2024-02-30"]),
+    }
+    checked = documents_as_readings(documents(spark, *(json.dumps({"Date": text}) for text in instants)))
+    assert [row[1:] for row in rows_of(checked, "document_id", "ts", "reason")] == [
+        (instant, None if instant else "bad_date") for instant in instants.values()
+    ]
+
+
+def test_the_last_of_a_repeated_member_counts_and_the_session_stays_as_it_was(spark):
+    before = dict(spark.conf.getAll)
+    twice = ['{"Average TA": 5, "Average TA": "x"}', '{"Average TA": "x", "Average TA": 5}']
+    checked = documents_as_readings(documents(spark, *twice))
+    assert dict(spark.conf.getAll) == before
+    assert [(row.avg_ta, row.other_fields) for row in checked.orderBy("document_id").collect()] == [
+        (None, {"Average TA": '"x"'}),
+        (5.0, None),
+    ]
+
+
 def test_no_member_of_an_accepted_document_is_lost(spark, tmp_path):
     store = ReadingStore(spark, str(tmp_path))
     accepted = {
