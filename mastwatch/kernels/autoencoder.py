@@ -5,15 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from mastwatch.kernels.optimiser import adam, unflatten
+from mastwatch.kernels.optimiser import unflatten
 
 
 @dataclass(frozen=True)
 class Autoencoder:
     """Squeezes the standardised features through `bottleneck` units.
 
-    Encoder and decoder are each a linear map plus a layer of `hidden` softsign units. Training starts
-    from the best linear projection, with the hidden layers silent, and learns the curvature from there.
+    The encoder projects onto the principal axes. The decoder is a linear map plus a layer of `hidden` softsign
+    units with seeded random inputs, and its output weights are fitted by least squares. Training thus needs only
+    `sums` over the readings, which add up to the same network however the readings are split.
 
     Rare faults hold much of a KPI's variance, so a network that only minimised its error would learn to
     reconstruct them, and miss them. This one damps its code beyond `typical` standard deviations and
@@ -21,87 +22,75 @@ class Autoencoder:
     """
 
     bottleneck: int = 2
-    hidden: int = 8
-    min_steps: int = 300
-    batch_size: int = 256
-    learning_rate: float = 0.005
+    hidden: int = 16
+    ridge: float = 0.001
     typical: float = 2.5
     slack: float = 0.12
     seed: int = 0
 
     name = "autoencoder"
 
-    def fit(self, features: np.ndarray, mean: np.ndarray, std: np.ndarray, correlation: np.ndarray) -> np.ndarray:
-        """Train on `features`, going through them at least once. Keeps the start if training overspends the slack."""
-        # Single precision drops the last digits of the scaling, which depend on summation order.
-        rows = _standardise(features, mean, std).astype(np.float32).astype(float)
-        random = np.random.default_rng(self.seed)
-        variances, axes = _principal_axes(correlation.reshape(len(std), -1), self.bottleneck)
-        start = self._start(variances, axes, random)
-        steps = max(self.min_steps, math.ceil(len(rows) / self.batch_size))
-        batches = np.resize(random.permutation(len(rows)), (steps, self.batch_size))
-        trained = adam(
-            start, lambda weights, step: self._gradient(weights, rows[batches[step]]), steps, self.learning_rate
-        )
-        allowed = np.mean((rows @ axes @ axes.T - rows) ** 2) + self.slack
-        return trained if np.mean((self._reconstruct(trained, rows) - rows) ** 2) <= allowed else start
+    def start(self, correlation: np.ndarray) -> np.ndarray:
+        """The weights of the best linear projection, damped, with the hidden units silent."""
+        width, random = math.isqrt(len(correlation)), np.random.default_rng(self.seed)
+        variances, principal = _principal_axes(correlation.reshape(width, width), self.bottleneck)
+        weights = np.zeros(sum(math.prod(shape) for shape in self._shapes(width)))
+        axes, (limit, loss), inward, outward = unflatten(weights, self._shapes(width))
+        axes[:], outward[: self.bottleneck] = principal, principal.T
+        inward[:] = random.normal(0, 0.7, inward.shape)
+        # Losing this share of a unit's excess costs at most its part of the slack, whatever the data.
+        budget = self.slack * width / self.bottleneck
+        limit[:], loss[:] = self.typical * np.sqrt(variances), np.sqrt(budget / np.maximum(variances, budget))
+        return weights
+
+    def sums(self, start: np.ndarray, features: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
+        """All products of the decoder's inputs and targets, summed over the typical readings and over all."""
+        rows = _standardise(features, mean, std)
+        _, (limit, _), _, outward = unflatten(start, self._shapes(len(std)))
+        code, inputs = self._encode(start, rows)
+        is_typical = (np.abs(code) <= limit).all(axis=1) & (np.abs(inputs @ outward - rows) <= self.typical).all(axis=1)
+        both = np.hstack([inputs, rows])
+        return np.ravel([both[is_typical].T @ both[is_typical], both.T @ both])
+
+    def solve(self, start: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The trained weights. They go only so far from `start` that the mean error over all readings, which the
+        sums give exactly, stays within `slack` of the best linear projection's."""
+        typical, whole = sums.reshape(2, math.isqrt(len(sums) // 2), -1)
+        if not np.isfinite(sums).all():
+            return start
+        inputs, constant = self.bottleneck + 1 + self.hidden, self.bottleneck
+        width, weights = len(whole) - inputs, start.copy()
+        axes, _, _, outward = unflatten(weights, self._shapes(width))
+        gram, pull = typical[:inputs, :inputs], self.ridge * max(typical[constant, constant], 1)
+        step = np.linalg.solve(gram + pull * np.eye(inputs), typical[:inputs, inputs:] - gram @ outward)
+
+        def squared_error(decoder: np.ndarray) -> float:
+            residual = np.vstack([decoder, -np.eye(width)])
+            return np.trace(residual.T @ whole @ residual)
+
+        targets = whole[inputs:, inputs:]
+        allowed = np.trace(targets) - np.trace(axes.T @ targets @ axes) + self.slack * whole[constant, constant] * width
+        outward += next((share * step for share in (1, 0.5, 0.25, 0.1) if squared_error(outward + share * step) <= allowed), 0)
+        return weights
 
     def score(self, weights: np.ndarray, features: np.ndarray, mean: np.ndarray, std: np.ndarray):
         """The mean squared error of each reading's reconstruction, and the reconstructions."""
         rows = _standardise(features, mean, std)
-        outputs = self._reconstruct(weights, rows)
+        outputs = _product_by_rows(self._encode(weights, rows)[1], unflatten(weights, self._shapes(len(std)))[-1])
         return sum(((outputs - rows) ** 2).T) / rows.shape[1], outputs
 
-    def _shapes(self, width: int) -> list[tuple[int, ...]]:
-        """Encoder and decoder, each as linear map, bias, input weights, bias and output weights; then the damping."""
-        halves = [
-            shape
-            for inputs, outputs in ((width, self.bottleneck), (self.bottleneck, width))
-            for shape in ((inputs, outputs), (outputs,), (inputs, self.hidden), (self.hidden,), (self.hidden, outputs))
-        ]
-        return [*halves, (2, self.bottleneck)]
-
-    def _parts(self, weights: np.ndarray, width: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-        *halves, damping = unflatten(weights, self._shapes(width))
-        return halves[:5], halves[5:], damping
-
-    def _start(self, variances: np.ndarray, axes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        width = len(axes)
-        weights = np.zeros(sum(math.prod(shape) for shape in self._shapes(width)))
-        encoder, decoder, (limit, loss) = self._parts(weights, width)
-        for (linear, _, inward, inward_bias, _), projection in ((encoder, axes), (decoder, axes.T)):
-            linear[:] = projection
-            inward[:] = random.normal(0, len(inward) ** -0.5, inward.shape)
-            inward_bias[:] = random.normal(0, 0.5, self.hidden)
-        # Losing this share of a unit's excess costs at most its part of the slack, whatever the data.
-        budget = self.slack * width / self.bottleneck
-        limit[:], loss[:] = self.typical * np.sqrt(variances), np.sqrt(budget / np.maximum(variances, budget))
-        return weights
+    def _shapes(self, width: int) -> list[tuple[int, int]]:
+        """The encoder's axes, the damping, and the decoder's weights into its hidden units and into its outputs."""
+        with_bias = self.bottleneck + 1
+        return [(width, self.bottleneck), (2, self.bottleneck), (with_bias, self.hidden), (with_bias + self.hidden, width)]
 
-    def _reconstruct(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        encoder, decoder, (limit, loss) = self._parts(weights, rows.shape[1])
-        code, _ = _layer(encoder, rows, _product_by_rows)
-        return _layer(decoder, code - loss * (code - np.clip(code, -limit, limit)), _product_by_rows)[0]
-
-    def _gradient(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The slope of half the squared error of the typical readings, whose code isn't damped."""
-        encoder, decoder, damping = self._parts(weights, rows.shape[1])
-        code, encoder_units = _layer(encoder, rows, np.matmul)
-        outputs, decoder_units = _layer(decoder, code, np.matmul)
-        is_typical = (np.abs(code) <= damping[0]).all(axis=1) & (np.abs(outputs - rows) <= self.typical).all(axis=1)
-        error, slopes = (outputs - rows) * is_typical[:, None] / len(rows), [np.zeros_like(damping)]
-        for half, inputs, units in ((decoder, code, decoder_units), (encoder, rows, encoder_units)):
-            linear, _, inward, _, outward = half
-            on_units = error @ outward.T * (1 - np.abs(units)) ** 2
-            slopes[:0] = [
-                inputs.T @ error,
-                error.sum(axis=0),
-                inputs.T @ on_units,
-                on_units.sum(axis=0),
-                units.T @ error,
-            ]
-            error = error @ linear.T + on_units @ inward.T
-        return np.concatenate([slope.ravel() for slope in slopes])
+    def _encode(self, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code, and the inputs of the decoder's outputs: the damped code, a constant and the hidden units."""
+        axes, (limit, loss), inward, _ = unflatten(weights, self._shapes(rows.shape[1]))
+        code = _product_by_rows(rows, axes)
+        damped = np.column_stack([code - loss * (code - np.clip(code, -limit, limit)), np.ones(len(rows))])
+        raw = _product_by_rows(damped, inward)
+        return code, np.hstack([damped, raw / (1 + np.abs(raw))])
 
 
 def _standardise(features: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
@@ -110,17 +99,10 @@ def _standardise(features: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.
 
 def _principal_axes(correlation: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The largest variances of the standardised features, and their directions as columns."""
-    variances, axes = np.linalg.eigh(np.nan_to_num(correlation, posinf=0, neginf=0).round(6))
+    variances, axes = np.linalg.eigh(np.nan_to_num(correlation, posinf=0, neginf=0).round(6) + 0.0)
     return np.maximum(variances[::-1][:count], 0), axes[:, ::-1][:, :count]
 
 
-def _layer(half: list[np.ndarray], inputs: np.ndarray, product) -> tuple[np.ndarray, np.ndarray]:
-    linear, bias, inward, inward_bias, outward = half
-    raw = product(inputs, inward) + inward_bias
-    units = raw / (1 + np.abs(raw))
-    return product(inputs, linear) + bias + product(units, outward), units
-
-
 def _product_by_rows(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """A matrix product in a fixed order. BLAS may round equal rows differently depending on their position."""
     return sum(column[:, None] * weights for column, weights in zip(rows.T, matrix))

@@ -22,17 +22,24 @@ class IsolationForest:
 
     name = "iforest"
 
-    @property
-    def pool_size(self) -> int:
-        """Enough readings for all trees to have samples of their own."""
-        return self.trees * self.sample
+    def may_be_drawn(self, row_ids: np.ndarray, n_readings: int) -> np.ndarray:
+        """Which of some of a group's `n_readings` any tree could take, so that the others needn't be gathered.
 
-    def fit(self, pool: np.ndarray) -> np.ndarray:
-        """Per tree and node: the split feature, the split value and, on the last level, the relative path length."""
+        It passes twice the expected range of draws and more; the chance that a tree needs another is below 1e-20.
+        """
+        bar = np.uint64(min((2 * self.sample + 64) * 2**64 // n_readings, 2**64 - 1))
+        return np.any([self._draws(row_ids, tree) <= bar for tree in range(self.trees)], axis=0)
+
+    def fit(self, row_ids: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Per tree and node: the split feature, the split value and, on the last level, the relative path length.
+
+        Each tree takes the readings whose hash of seed, tree and `row_id` is lowest.
+        """
         random = np.random.default_rng(self.seed)
-        size = min(self.sample, len(pool))
+        size = min(self.sample, len(features))
         depth = max(math.ceil(math.log2(size)), 1)
-        drawn = pool[np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(self.trees)])]
+        lowest = [np.argpartition(self._draws(row_ids, tree), size - 1)[:size] for tree in range(self.trees)]
+        drawn = features[np.concatenate(lowest)]
         tree, node = np.repeat(np.arange(self.trees), size), np.ones(len(drawn), dtype=int)
         feature, value, path = np.zeros((3, self.trees, 2**depth))
         splits = np.zeros(len(drawn))
@@ -70,6 +77,14 @@ class IsolationForest:
             lengths.append(path.take(slot).sum(axis=0))
         return np.exp2(-np.concatenate(lengths) / self.trees), None
 
+    def _draws(self, row_ids: np.ndarray, tree: int) -> np.ndarray:
+        """SplitMix64, started from a state of the seed and the tree."""
+        state = np.random.SeedSequence([self.seed, tree]).generate_state(1, np.uint64)
+        values = row_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + state
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            values = (values ^ values >> np.uint64(shift)) * np.uint64(factor)
+        return values ^ values >> np.uint64(31)
+
 
 def _mean_path(size: np.ndarray) -> np.ndarray:
     """The mean number of further splits that isolate one of `size` readings."""

@@ -1,4 +1,4 @@
-"""Gradient descent for the two small neural networks."""
+"""Flat weight vectors and gradient descent for the small neural networks."""
 
 from collections.abc import Callable, Sequence
 

@@ -1,15 +1,17 @@
 """Unsupervised detectors of unusual readings, one per governorate.
 
-A governorate can hold a third of all readings, so it is never one task. For training, its rows are dealt
-into shards of bounded size by a hash of `row_id`. For scoring, the models go to the rows wherever they
-are, unless there are too many to broadcast; then each shard meets a copy of its governorate's models.
+A governorate can hold a third of all readings, so it is never one task. Training and scoring both work on
+any portion of its rows, so no result depends on how they are split. The models go to the rows wherever those
+are, unless there are too many to broadcast; then the rows are dealt into shards of bounded size, and each
+shard meets a copy of its governorate's models.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from mastwatch.functions.values import not_null, population_std
@@ -23,7 +25,8 @@ from mastwatch.schema import DETECTOR_FEATURES
 from mastwatch.session import checkpoint
 
 Detector = IsolationForest | Autoencoder
-_GroupScorer = Callable[[pa.Table, pa.Table], pa.Table]
+# Takes some readings of one governorate, and that governorate's rows of a table of models.
+_PortionFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 DEFAULT_DETECTORS = (IsolationForest(), Autoencoder())
 MIN_READINGS = 100
@@ -80,11 +83,9 @@ def score_readings(rows: DataFrame, models: DataFrame, reconstruct: bool = False
     models, score = models.select(*_MODEL, "settings", "mean", "std", "weights"), _group_scorer(reconstruct)
     schema = ", ".join(["row_id bigint", f"{_KEY} string", *(f"{name} double" for name in _KINDS)])
     schema += ", reconstruction array<double>" if reconstruct else ""
-    model_bytes = 8 * F.array_size("weights") + F.octet_length(_KEY) + F.octet_length("settings")
-    if (models.agg(F.sum(model_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession):
-        return _score_in_place(rows, models, score, schema)
-    sizes = checkpoint(rows.groupBy(_KEY).agg(F.count("*").alias("n_readings")))
-    return _per_shard(rows, sizes, models.join(sizes, _KEY)).applyInArrow(score, schema)
+    # A small input is a single task, but walking a hundred trees is worth all cores.
+    dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_id") if is_small(rows) else rows
+    return _with_models(dealt, models, 8 * F.array_size("weights") + F.octet_length("settings"), score, schema)
 
 
 def flag_anomalies(scores: DataFrame, names: Sequence[str], one_in: int = ONE_IN) -> DataFrame:
@@ -134,7 +135,7 @@ def score_against_thresholds(rows: DataFrame, models: DataFrame) -> DataFrame:
     return judged.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
 
 
-def _group_scorer(reconstruct: bool) -> _GroupScorer:
+def _group_scorer(reconstruct: bool) -> _PortionFunction:
     """A function that scores readings of one governorate with its models.
 
     Like all task functions here it is a nested one, so that it is sent to the executors instead of imported there.
@@ -155,77 +156,92 @@ def _group_scorer(reconstruct: bool) -> _GroupScorer:
     return score
 
 
-def _score_in_place(rows: DataFrame, models: DataFrame, score: _GroupScorer, schema: str) -> DataFrame:
-    """Send the models, whose size the caller has checked, to all executors, and score rows where they are."""
-    context = rows.sparkSession.sparkContext
-    shared = context.broadcast(models.toArrow())
+def _with_models(rows: DataFrame, models: DataFrame, row_bytes: Column, function: _PortionFunction, schema: str) -> DataFrame:
+    """Apply `function` to portions of each governorate's rows: in place if `models`, of `row_bytes` each, may be
+    broadcast, and else in shards."""
+    spark = rows.sparkSession
+    if (models.agg(F.sum(row_bytes + F.octet_length(_KEY))).first()[0] or 0) > broadcast_limit(spark):
+        sizes = checkpoint(rows.groupBy(_KEY).agg(F.count("*").alias("n_rows")))
+        return _per_shard(rows, sizes, models.join(sizes, _KEY)).applyInArrow(function, schema)
+    shared = spark.sparkContext.broadcast(models.toArrow())
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted, no_models = split_by(shared.value, _KEY), shared.value.slice(0, 0)
         for batch in filter(len, batches):
             groups = split_by(pa.table(batch), _KEY)
-            scored = [score(group, fitted.get(name, no_models)) for name, group in groups.items()]
-            yield from pa.concat_tables(scored).combine_chunks().to_batches()
+            results = [function(group, fitted.get(name, no_models)) for name, group in groups.items()]
+            yield from pa.concat_tables(results).combine_chunks().to_batches()
 
-    # A small input is a single task, but walking a hundred trees is worth all cores.
-    dealt = rows.repartition(context.defaultParallelism, "row_id") if is_small(rows) else rows
-    return dealt.mapInArrow(score_batches, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def _fit_forests(rows: DataFrame, scaling: DataFrame, forest: IsolationForest) -> DataFrame:
-    """Each tree sees a small random sample by design, so a task needs only a random pool to draw those from."""
-
-    def fit(pool: pa.Table) -> pa.Table:
-        weights = forest.fit(to_matrix(pool.sort_by("row_id")["features"]))
-        return pa.table({_KEY: pool[_KEY][:1], "weights": to_lists(weights[None])})
-
-    draw = F.pmod(F.xxhash64(F.lit(forest.seed), "row_id"), F.col("n_readings"))
-    pool = lookup_join(rows, scaling.select(_KEY, "n_readings"), [_KEY]).where(draw < forest.pool_size)
-    groups = pool.repartition(task_count(rows.sparkSession), _KEY).groupBy(_KEY)
+    """Every tree draws from all of its governorate's readings; only those with a low draw are gathered."""
+
+    def draw(portion: pa.Table, sizes: pa.Table) -> pa.Table:
+        if not len(portion) or not len(sizes):
+            return portion.select(["row_id", _KEY, "features"]).slice(0, 0)
+        is_low = forest.may_be_drawn(portion["row_id"].to_numpy(), sizes["n_readings"][0].as_py())
+        return portion.select(["row_id", _KEY, "features"]).filter(is_low)
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        row_ids, features = drawn["row_id"].to_numpy(), to_matrix(drawn["features"])
+        order = np.lexsort([*features.T, row_ids])
+        return pa.table({_KEY: drawn[_KEY][:1], "weights": to_lists(forest.fit(row_ids[order], features[order])[None])})
+
+    schema = f"row_id bigint, {_KEY} string, features array<double>"
+    drawn = _with_models(rows, scaling.select(_KEY, "n_readings"), F.lit(8), draw, schema)
+    groups = drawn.repartition(task_count(rows.sparkSession), _KEY).groupBy(_KEY)
     return groups.applyInArrow(fit, f"{_KEY} string, weights array<double>")
 
 
 def _fit_autoencoders(rows: DataFrame, scaling: DataFrame, network: Autoencoder) -> DataFrame:
-    """Train on every reading: each shard trains from the governorate's common start, and the results are averaged."""
+    """Train on every reading: portions give their sums, Spark adds those up, and each governorate is solved once."""
 
-    def train(shard: pa.Table, start: pa.Table) -> pa.Table:
-        weights = pa.nulls(1, pa.list_(pa.float64()))
-        if len(shard):
-            features = to_matrix(shard.sort_by("row_id")["features"])
+    def add_up(portion: pa.Table, start: pa.Table) -> pa.Table:
+        sums = np.zeros(0)
+        if len(portion) and len(start):
             mean, std, correlation = (vector(start[column]) for column in ("mean", "std", "correlation"))
-            weights = to_lists(network.fit(features, mean, std, correlation)[None])
-        return pa.table({_KEY: start[_KEY], "n": [len(shard)], "weights": weights})
+            sums = network.sums(network.start(correlation), to_matrix(portion["features"]), mean, std)
+        return pa.table({_KEY: portion[_KEY][:1], "sums": to_lists(sums[None])[: len(portion)]})
 
-    starts = scaling.join(_feature_correlations(rows, scaling), _KEY)
-    trained = _per_shard(rows, scaling, starts).applyInArrow(train, f"{_KEY} string, n bigint, weights array<double>")
-    averaged = (
-        trained.select(_KEY, "n", F.posexplode("weights").alias("index", "weight"))
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            pairs = zip(batch["correlation"].to_numpy(zero_copy_only=False), batch["sums"].to_numpy(zero_copy_only=False))
+            weights = [network.solve(network.start(correlation), sums) for correlation, sums in pairs]
+            yield pa.record_batch({_KEY: batch[_KEY], "weights": to_lists(np.array(weights))})
+
+    starts = checkpoint(_with_correlations(rows, scaling))
+    row_bytes = 8 * (F.array_size("correlation") + 2 * F.array_size("mean"))
+    totals = (
+        _with_models(rows, starts, row_bytes, add_up, f"{_KEY} string, sums array<double>")
+        .select(_KEY, F.posexplode("sums").alias("index", "sum"))
         .groupBy(_KEY, "index")
-        .agg(F.expr("sum(weight * n) / sum(n)").alias("weight"))
-    )
-    return averaged.groupBy(_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("index", "weight")))["weight"].alias("weights")
+        .agg(F.sum("sum").alias("sum"))
+        .groupBy(_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("index", "sum")))["sum"].alias("sums"))
     )
+    return totals.join(starts, _KEY).mapInArrow(solve, f"{_KEY} string, weights array<double>")
 
 
-def _feature_correlations(rows: DataFrame, scaling: DataFrame) -> DataFrame:
-    """Per governorate, the flattened `correlation` matrix of its features; 0 for a constant one."""
-    indexes = range(scaling.select(F.max(F.array_size("mean"))).first()[0] or 1)
-    standardised = lookup_join(rows, scaling.select(_KEY, "mean", "std"), [_KEY]).selectExpr(
-        _KEY, *(f"{standardised_sql(f'features[{i}]', i)} AS z{i}" for i in indexes)
-    )
-    products = ", ".join(f"avg(z{min(a, b)} * z{max(a, b)})" for a in indexes for b in indexes)
-    return standardised.groupBy(_KEY).agg(F.expr(f"array({products})").alias("correlation"))
+def _with_correlations(rows: DataFrame, scaling: DataFrame) -> DataFrame:
+    """Add to `scaling` the flattened `correlation` matrix of each governorate's features; 0 for a constant one."""
+    width = scaling.select(F.max(F.array_size("mean"))).first()[0] or 1
+    pairs = (sorted((a, b)) for a in range(width) for b in range(width))
+    covariances = ", ".join(f"covar_pop(features[{a}], features[{b}])" for a, b in pairs)
+    scaled = f"nanvl(coalesce(try_divide(value, std[i DIV {width}] * std[i % {width}]), 0), 0)"
+    joined = scaling.join(rows.groupBy(_KEY).agg(F.expr(f"array({covariances})").alias("covariance")), _KEY)
+    return joined.selectExpr(_KEY, "mean", "std", f"transform(covariance, (value, i) -> {scaled}) AS correlation")
 
 
 def _per_shard(rows: DataFrame, sizes: DataFrame, shared: DataFrame) -> PandasCogroupedOps:
     """Cogroup shards of `rows` with copies of their governorate's `shared` rows.
 
-    Both `sizes` and `shared` carry `n_readings`. Rows of governorates missing from `sizes` are left out.
+    Both `sizes` and `shared` carry `n_rows`. Rows of governorates missing from `sizes` are left out.
     """
     spark = rows.sparkSession
-    n_shards = F.ceil(F.col("n_readings") * _SHARDS_PER_TASK / rows_per_task(spark))
-    sized = lookup_join(rows, sizes.select(_KEY, "n_readings"), [_KEY])
+    n_shards = F.ceil(F.col("n_rows") * _SHARDS_PER_TASK / rows_per_task(spark))
+    sized = lookup_join(rows, sizes.select(_KEY, "n_rows"), [_KEY])
     shards = sized.select(*rows.columns, F.pmod(F.xxhash64("row_id"), n_shards).alias("shard"))
     copies = shared.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     # Renaming gives the columns new identities, which a cogroup of two frames of one origin needs.

@@ -90,6 +90,13 @@ def test_sharded_training_and_scoring_find_the_faults_in_any_row_order(spark, pl
         assert_top_percent_is_flagged(scored)
 
 
+@pytest.mark.parametrize("query", [queries.anomaly_iforest, queries.anomaly_autoencoder])
+def test_scores_and_flags_do_not_depend_on_the_size_of_a_task(spark, query):
+    whole = query(spark, data_dir("sf0.01")).toArrow()
+    with settings(spark, {**AS_IF_HUGE, ROWS_PER_TASK: "400"}):
+        assert_same_rows(query(spark, data_dir("sf0.01")), whole)
+
+
 def test_the_cause_of_an_anomaly_is_its_worst_reconstructed_feature(spark):
     scored = queries.anomaly_autoencoder(spark, data_dir("sf0.01")).where("is_anomaly").toPandas().set_index("row_id")
     causes = queries.anomaly_causes(spark, data_dir("sf0.01")).toPandas().set_index("row_id").loc[scored.index]
