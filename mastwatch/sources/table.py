@@ -8,10 +8,14 @@ file lists it:
 
 So readers see a write completely or not at all, a table can be rebuilt from its own rows, and nothing
 is ever deleted or overwritten. A table takes one writer at a time.
+
+Appends are compacted as they pile up: whenever a partition has eight folders of one generation, Spark rewrites
+them as one folder of the next. A million appends leave at most 49 folders, and rewrite each row at most six times.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -25,10 +29,15 @@ from mastwatch.sources.folders import Folder
 Partitions = Collection[date | int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDERS_PER_MERGE = 8
+_REMEMBERED_STEPS = 1000
 
 
 class Step(NamedTuple):
-    """Names a write, so that repeating it has no effect: a load, or the n-th batch of a stream."""
+    """Names a write, so that repeating it has no effect: a load, or the n-th batch of a stream.
+
+    A table remembers the 1,000 names that wrote to it last.
+    """
 
     name: str
     number: int = 0
@@ -85,18 +94,15 @@ class Table:
         version = self._latest()
         if version is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
         folders = version.folders if partitions is None else list(filter(self._is_in(partitions), version.folders))
-        if not folders:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
-        reader = self.spark.read.format(self._file_format).option("basePath", self.path)
-        reader = reader.schema(StructType([*schema, StructField("write", StringType())]))
-        rows = reader.load([f"{self.path}/{folder}" for folder in folders])
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._read(folders, StructType.fromJson(version.schema))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add `rows`. Columns that the table doesn't have are left out; the first write creates an absent table."""
         self._write(rows, step, is_replaced=lambda folder: False)
+        while crowded := _crowded(self._latest().folders):
+            folders = self._read(sorted(crowded), StructType.fromJson(self._latest().schema))
+            self._write(folders, None, crowded.__contains__, generation=_generation(min(crowded)) + 1)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, step: Step | None = None) -> None:
         """Put `rows` in place of the given partitions, or of everything. A partition without new rows ends up empty."""
@@ -120,7 +126,15 @@ class Table:
         written = (folder for write in writes for folder in self._folders_of(write))
         return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
-    def _write(self, rows: DataFrame, step: Step | None, is_replaced: Callable[[str], bool]) -> None:
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+        reader = self.spark.read.format(self._file_format).option("basePath", self.path)
+        reader = reader.schema(StructType([*schema, StructField("write", StringType())]))
+        rows = reader.load([f"{self.path}/{folder}" for folder in folders])
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _write(self, rows: DataFrame, step: Step | None, is_replaced: Callable[[str], bool], generation: int = 0) -> None:
         if self.has_done(step):
             return
         base = self._latest() or _Version(-1, rows.schema.toNullable().jsonValue(), [], {})
@@ -130,12 +144,12 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self._sort_by)
             writer = rows.write.partitionBy(self.partition_by)
         else:
-            writer = (rows.hint("rebalance") if self._sparse else rows).write
-        write = f"write={uuid.uuid4().hex}"
+            writer = (rows.hint("rebalance") if self._sparse or generation else rows).write
+        write = f"write={uuid.uuid4().hex}-{generation}"
         writer.format(self._file_format).save(f"{self.path}/{write}")
         folders = [folder for folder in base.folders if not is_replaced(folder)] + self._folders_of(write)
-        steps = {**base.steps, step.name: step.number} if step else base.steps
-        self._publish(_Version(base.number + 1, base.schema, folders, steps))
+        steps = [entry for entry in base.steps.items() if not step or entry[0] != step.name] + ([step] if step else [])
+        self._publish(_Version(base.number + 1, base.schema, folders, dict(steps[-_REMEMBERED_STEPS:])))
 
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names_in(write)] if self.partition_by else [write]
@@ -158,3 +172,17 @@ class Table:
     @staticmethod
     def _version_file(number: int) -> str:
         return f"_versions/{number:010d}.json"
+
+
+def _generation(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
+
+
+def _crowded(folders: list[str]) -> set[str]:
+    """The folders that are due to be merged, of the lowest generation that has any."""
+    alike = defaultdict(list)
+    for folder in folders:
+        alike[_generation(folder), folder.partition("/")[2]].append(folder)
+    due = [folder for group in alike.values() if len(group) >= _FOLDERS_PER_MERGE for folder in group]
+    lowest = min(map(_generation, due), default=0)
+    return {folder for folder in due if _generation(folder) == lowest}

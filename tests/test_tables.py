@@ -39,6 +39,19 @@ def test_a_named_write_counts_once(spark, table):
     assert rows_of(table.read(), "key", "value") == [("load", 0), ("stream", 0), ("stream", 1)]
 
 
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_many_appends_leave_few_folders_and_the_same_rows(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr("mastwatch.sources.table._FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr("mastwatch.sources.table._REMEMBERED_STEPS", 4)
+    table = Table(spark, str(tmp_path), partition_by)
+    batches = [[(MONDAY, "a", number), (TUESDAY if number % 2 else None, "b", number)] for number in range(10)]
+    for number, batch in enumerate(batches):
+        table.append(days(spark, *batch), Step(f"load {number}"))
+    assert rows_of(table.read()) == rows_of(days(spark, *(row for batch in batches for row in batch)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == (8 if partition_by else 2)
+    assert [table.has_done(Step(f"load {number}")) for number in range(10)] == [False] * 6 + [True] * 4
+
+
 def test_replacing_leaves_other_partitions_and_open_readers_alone(spark, table):
     table.append(days(spark, (MONDAY, "a", 1), (TUESDAY, "b", 2), (None, "c", 3)))
     before, files_before = table.read(), set(Path(table.path).rglob("*"))
