@@ -29,27 +29,32 @@ def median_loads(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
     return percentiles_of_values(loads, keys, {"median_load": 50}).drop("n_values")
 
 
-class CellRanking:
-    """Cells by exact median load, overall or `within` groups.
+def highest_medians(medians: DataFrame, n: int, within: Sequence[str] = ()) -> DataFrame:
+    """The `n` highest of `median_loads` with their `rank`, nulls last and ties by name."""
+    order = [comparable("median_load").desc_nulls_last(), F.asc("cell_name")]
+    return first_per_key(medians, within, order, n, position="rank")
 
-    The cells' `medians` are computed once for panels of all sizes, unless the caller has them already.
-    """
 
-    def __init__(self, loads: DataFrame, within: Sequence[str] = (), medians: DataFrame | None = None):
+class CellRanking:
+    """Cells by exact median load, overall or `within` groups. The medians are computed once for panels of all sizes."""
+
+    def __init__(self, loads: DataFrame, within: Sequence[str] = ()):
         self._within = list(within)
         self._loads = loads
-        self._medians = checkpoint(median_loads(loads, [*within, "cell_name"])) if medians is None else medians
+        self._medians = checkpoint(median_loads(loads, [*within, "cell_name"]))
 
     def top(self, n: int) -> DataFrame:
-        """The `n` highest medians, nulls last and ties by name, then one `is_other` row if cells remain."""
-        order = [comparable("median_load").desc_nulls_last(), F.asc("cell_name")]
-        top = first_per_key(self._medians, self._within, order, n, position="rank")
-        return with_other_row(top, self.other(top), n, self._within)
-
-    def other(self, shown: DataFrame) -> DataFrame:
-        """One median over the readings of all cells that aren't `shown`; not a median of their medians."""
-        keys = [*self._within, "cell_name"]
-        return median_loads(lookup_join(self._loads, shown.select(*keys), keys, "left_anti"), self._within)
+        """The `n` highest medians, then one `is_other` row if cells remain.
+
+        That row has one median over the readings of all other cells; not a median of their medians.
+        """
+        top, keys = highest_medians(self._medians, n, self._within), [*self._within, "cell_name"]
+        if self._within:
+            others = lookup_join(self._loads, top.select(*keys), keys, "left_anti")
+        else:
+            # These are at most n names, so they need no sizing.
+            others = self._loads.where(~F.col("cell_name").isin([row.cell_name for row in top.select(*keys).collect()]))
+        return with_other_row(top, median_loads(others, self._within), n, self._within)
 
 
 def with_other_row(top: DataFrame, other: DataFrame, n: int, within: Sequence[str] = ()) -> DataFrame:

@@ -19,6 +19,7 @@ BROADCAST_BYTES = "spark.mastwatch.broadcastBytes"
 # About what a narrow row takes in Parquet.
 _BYTES_PER_ROW = 8
 _BYTES_PER_SPLIT = 128 * 2**20
+_BYTES_PER_PARSING_TASK = 32 * 2**20
 # Any key outside the 1,000 biggest holds less than a thousandth of the rows.
 _SALTED_KEYS = 1000
 # Spark applies a top-n filter before the shuffle up to this n.
@@ -61,8 +62,10 @@ def spread(rows: DataFrame, source: DataFrame, *by: str) -> DataFrame:
     In a small source, one big file would leave the other cores idle. A large one needs no such shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_large = not source.isStreaming and estimated_bytes(source) >= 4 * cores * _BYTES_PER_SPLIT
-    return rows if is_large else rows.repartition(cores, *by)
+    size = 0 if source.isStreaming else estimated_bytes(source)
+    if size >= 4 * cores * _BYTES_PER_SPLIT:
+        return rows
+    return rows.repartition(max(cores, size // _BYTES_PER_PARSING_TASK), *by)
 
 
 def first_per_key(

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.schema import EXPORT_DDL
 
+# What a stream takes on at a time, so that a backlog is worked off in steps of bounded size.
+BYTES_PER_BATCH = 4 * 2**30
+
 SCHEMAS = {
     "cell_kpis": f"row_id bigint, received_at timestamp, {EXPORT_DDL}",
     "kpi_files": "batch_id bigint, file_name string, received_at timestamp, body binary",
@@ -32,10 +35,11 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_kpis")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream, in which every Parquet file is one arrival."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The table as a stream, in which every Parquet file is one arrival.
+
+    A batch takes files up to `bytes_per_batch`, and at least one; the rest of a backlog waits for the next.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A plain path must be a folder; as a pattern it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

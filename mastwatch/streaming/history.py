@@ -13,7 +13,7 @@ from mastwatch.functions.dates import week_of
 from mastwatch.functions.values import DIGEST, comparable, fingerprint
 from mastwatch.operators.cleaning import dated, with_day
 from mastwatch.operators.filters import TimeRange, in_time_range
-from mastwatch.operators.monitoring import LOAD, CellRanking, cell_loads, median_loads
+from mastwatch.operators.monitoring import LOAD, cell_loads, highest_medians, median_loads, with_other_row
 from mastwatch.operators.percentiles import merge_values
 from mastwatch.operators.series import measured
 from mastwatch.operators.skew import first_per_key, lookup_join
@@ -52,28 +52,39 @@ class DistinctReadings(StreamJob):
 class TopCells(StreamJob):
     """The `n` most loaded cells of `period` and one row for the rest, republished after every batch.
 
-    It remembers how often each cell had each load. That keeps the medians exact, and lets a cell return
-    to the top with its whole history. Only the cells in a batch get their median computed again.
+    It remembers how often each cell had each load, in one row per cell and value. That keeps the medians exact,
+    and lets a cell return to the top with its whole history. Cells are filed in `buckets` by a hash, and a batch
+    reads only the buckets of its own cells and of the top ones: the rest is the network's totals less the top cells.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: TimeRange, n: int):
+    def __init__(self, spark: SparkSession, path: str, period: TimeRange, n: int, buckets: int = 32):
         super().__init__(spark, path)
-        self.counts = Table(spark, f"{path}/load_counts")
-        self.medians = Table(spark, f"{path}/cell_medians")
+        self.counts = Table(spark, f"{path}/load_counts", partition_by="bucket", sort_by=_CELL)
+        self.medians = Table(spark, f"{path}/cell_medians", partition_by="bucket")
+        self.totals = Table(spark, f"{path}/load_totals")
         self.table = Table(spark, f"{path}/top_cells")
         self._period = period
         self._n = n
+        self._bucket = F.pmod(F.xxhash64(*_CELL), F.lit(buckets)).cast("int")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return in_time_range(stream, self._period).select("cell_name", LOAD)
 
     def write(self, batch: DataFrame, step: Step) -> None:
-        with cached(merge_values(cell_loads(batch), _CELL)) as arrived:
-            self.counts.append(arrived, step)
-            history = self.counts.read()
-            touched = lookup_join(history, arrived.select(*_CELL).distinct(), _CELL, "left_semi")
-            self.medians.upsert(checkpoint(median_loads(touched, _CELL)), _CELL, step)
-        self.table.replace(CellRanking(history, medians=self.medians.read()).top(self._n), step=step)
+        with cached(merge_values(cell_loads(batch), _CELL).withColumn("bucket", self._bucket)) as arrived:
+            touched, overall = self.counts.partitions_of(arrived), arrived.select("value", "n")
+            self.counts.create(arrived.schema)
+            self.totals.create(overall.schema)
+            merged = merge_values(self.counts.read(touched).unionByName(arrived), [*_CELL, "bucket"])
+            self.counts.replace(merged, touched, step)
+            self.totals.replace(merge_values(self.totals.read().union(overall), []), step=step)
+        medians = median_loads(self.counts.read(touched).drop("bucket"), _CELL)
+        self.medians.replace(medians.withColumn("bucket", self._bucket), touched, step)
+
+        top = checkpoint(highest_medians(self.medians.read(), self._n))
+        shown = self.counts.read(self.counts.partitions_of(top)).join(F.broadcast(top.select(*_CELL)), _CELL, "left_semi")
+        rest = merge_values(self.totals.read().union(shown.select("value", -F.col("n"))), []).where("n > 0")
+        self.table.replace(with_other_row(top, median_loads(checkpoint(rest), []), self._n), step=step)
 
     def result(self) -> DataFrame:
         return self.table.read()

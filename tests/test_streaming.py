@@ -25,6 +25,7 @@ from tests.support import (
     csv_line,
     data_dir,
     date_text,
+    deliveries,
     export,
     numbered,
     readings,
@@ -40,7 +41,7 @@ def run_with_a_stop(spark, new_job, folder, table, rows):
     """Deliver `rows` in three files. The second batch is written, but the job dies before Spark hears of it."""
 
     def stream():
-        return stream_table(spark, str(folder), table, files_per_batch=1)
+        return stream_table(spark, str(folder), table, bytes_per_batch=1)
 
     write_part(folder, table, rows[0::3])
     write_part(folder, table, rows[1::3])
@@ -148,6 +149,36 @@ def test_a_cell_returns_to_the_top_with_its_whole_history(spark, tmp_path):
     assert panel_after(("A", 2, 90.0)) == [("A", 3, 50.0), (None, 1, 40.0)]
 
 
+def test_a_small_batch_reads_only_its_own_and_the_top_cells_history(spark, tmp_path):
+    job = TopCells(spark, str(tmp_path / "job"), DASHBOARD_RANGE, 1)
+    deliver(spark, tmp_path, job, *[(f"C{number}", 0, float(number)) for number in range(41)] * 2)
+    read, asked = job.counts.read, []
+    job.counts.read = lambda partitions=None: asked.append(partitions) or read(partitions)
+    panel = deliver(spark, tmp_path, job, ("C0", 1, 0.0), ("C0", 1, 1.0))
+    assert rows_of(panel, "cell_name", "n_rows", "median_load") == [("C40", 2, 40.0), (None, 82, 19.0)]
+    assert list(map(len, asked)) == [1, 1, 1] and read().count() == 42
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_bytes(spark, tmp_path):
+    landing, job = tmp_path / "landing", DailyKpis(spark, str(tmp_path / "job"))
+    landing.mkdir()
+    body = export(csv_line(date_text=date_text(0), governorate="G"))
+    for number in range(5):
+        (landing / f"export_{number}.csv").write_bytes(body)
+    query = job.start(parse_files(watch_files(spark, str(landing), bytes_per_batch=2 * len(body))))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2, 1]
+    assert rows_of(job.result(), "n_rows") == [(5,)]
+
+
+def test_a_receipts_highest_load_includes_undated_readings_but_no_refused_ones(spark, tmp_path):
+    dated = csv_line(date_text=date_text(0), prb_load_dl=10)
+    others = csv_line(date_text="soon", prb_load_dl=20), csv_line(latitude=95, prb_load_dl=30), csv_line(prb_load_dl="Inf")
+    write_part(tmp_path, "kpi_files", deliveries([export(dated, *others)]))
+    receipts = queries.landing_ingest(spark, str(tmp_path))
+    assert rows_of(receipts, "n_stored", "n_rejected", "n_dated", "max_load") == [(3, 1, 1, 20.0)]
+
+
 def test_streamed_scores_equal_batch_scores(spark, tmp_path):
     rows, models_path = odd_readings(), str(tmp_path / "models")
     models = train_detectors(feature_rows(readings(spark, rows)), [IsolationForest()], models_path, thresholds=True)
