@@ -1,32 +1,64 @@
 """Export files on disk, and JSON lines as the way out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.text import parse_line
 from mastwatch.functions.values import computed_once
-from mastwatch.schema import EXPORT_HEADERS
+from mastwatch.operators.skew import broadcast_limit, estimated_bytes
+from mastwatch.sources.catalog import BYTES_PER_BATCH
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_BLANK_OR_HEADER = rf'\A(?:\p{{IsWhite_Space}}*+\z|\x{{FEFF}}?"?{EXPORT_HEADERS[0]}"?,)'
-# A line's place in the scan of its file. A task that is run again reads the same lines in the same order.
-_LINE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, monotonically_increasing_id())"
+_BLANK = r"\A\p{IsWhite_Space}*+\z"
+_BYTES_PER_SPLIT_SUMMARY = 64
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV files as readings: the 68 typed columns, bound by position, after ids for the row and its file.
 
-    This is the reader for big exports: Spark splits a file between tasks, so it can be of any size.
-    No task sees a whole file, so a header is any line whose first field is 'Date', and lines end at
-    LF or CR only. To number lines or judge a file as a whole, use `read_files`.
+    A file's first non-blank line, whatever it holds, and its exact copies are headers. `row_id` comes from the
+    file and the line's number in it.
+
+    This is the reader for big exports: Spark splits a file between tasks, so it can be of any size. Lines end
+    at LF or CR only, and a byte order mark that starts the file is skipped. To judge a file as a whole, use
+    `read_files`.
+    """
+    lines = _numbered_lines(spark, path).where(~F.col("value").rlike(_BLANK) & (F.xxhash64("value") != F.col("header")))
+    parsed = computed_once(parse_line(F.col("value"))).alias("parsed")
+    return lines.select("row_id", "batch_id", "received_at", parsed).select("row_id", "batch_id", "received_at", "parsed.*")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line's `value` and `row_id`, with its file's `batch_id`, `received_at` and the hash of its `header`.
+
+    One scan sums up each split in a row, from which follow the lines before it and the file's first non-blank one.
     """
-    lines = spark.read.text(path).where(~F.col("value").rlike(_BLANK_OR_HEADER))
-    return lines.select(
-        F.expr(_LINE_ID).alias("row_id"),
+    files = spark.read.text(path)
+    lines = files.select(
+        "value",
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("batch_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        computed_once(parse_line(F.col("value"))).alias("parsed"),
-    ).select("row_id", "batch_id", "received_at", "parsed.*")
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    first_filled = F.min_by(F.xxhash64("value"), F.when(~F.col("value").rlike(_BLANK), F.col("place")))
+    so_far = Window.partitionBy("batch_id").orderBy("split")
+    splits = (
+        lines.groupBy("batch_id", "split")
+        .agg(F.count("*").alias("n"), F.max("place").alias("last"), first_filled.alias("first"))
+        .select(
+            "batch_id",
+            "split",
+            (F.sum("n").over(so_far) - F.col("last")).alias("shift"),
+            F.first("first", ignorenulls=True).over(so_far).alias("header"),
+        )
+    )
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    most_splits = len(files.inputFiles()) + estimated_bytes(files) // split_bytes + spark.sparkContext.defaultParallelism
+    if most_splits * _BYTES_PER_SPLIT_SUMMARY <= broadcast_limit(spark):
+        splits = F.broadcast(splits)
+    numbered = lines.join(splits, ["batch_id", "split"])
+    return numbered.withColumn("row_id", F.xxhash64("batch_id", F.col("place") + F.col("shift")))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +69,9 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_deliveries(spark.read.format("binaryFile").load(folder))
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """As `read_files`, but as a stream of the files that land in `folder`. Move files in only when complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxBytesPerTrigger", bytes_per_batch)
     return _as_deliveries(reader.load(folder))
 
 
@@ -59,6 +91,4 @@ def write_ndjson(documents: DataFrame, path: str) -> None:
 
 def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines as waiting documents: `document_id`, `received_at` and `document`."""
-    return spark.read.text(path).selectExpr(
-        f"{_LINE_ID} AS document_id", "_metadata.file_modification_time AS received_at", "value AS document"
-    )
+    return _numbered_lines(spark, path).selectExpr("row_id AS document_id", "received_at", "value AS document")

@@ -144,3 +144,22 @@ def test_one_big_file_is_read_by_many_tasks(spark, tmp_path):
         scanned = rows_of(read_csv(spark, str(tmp_path)).select("avg_users", "row_id", F.spark_partition_id()))
     users, row_ids, tasks = zip(*scanned)
     assert list(users) == sorted([*range(500)] * 2) and len(set(row_ids)) == 1000 and len(set(tasks)) > 5
+
+
+def test_scanned_headers_and_ids_do_not_depend_on_the_splits(spark, tmp_path):
+    data = [csv_line(date_text="Date" if number % 3 else "", avg_users=number) for number in range(200)]
+    swapped = ",".join(reversed(EXPORT_HEADERS))
+    bodies = {
+        "changed": [HEADER.lower(), *data, HEADER.lower(), HEADER],
+        "reordered": [*[" " * 90] * 200, swapped, *data[:100], swapped, *data[100:]],
+        "absent": [*data, data[0]],
+    }
+    for name, lines in bodies.items():
+        (tmp_path / f"{name}.csv").write_text("\r\n".join(lines))
+    expected = payloads.parse_files(files(spark, *(path.read_bytes() for path in tmp_path.iterdir())))
+    whole = read_csv(spark, str(tmp_path)).toArrow()
+    assert_same_rows(whole.select(EXPORT_COLUMNS), expected.select(*EXPORT_COLUMNS))
+    assert len(whole["row_id"].unique()) == 201 + 200 + 199
+    for limit in ("0", "1000000"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.mastwatch.broadcastBytes": limit}):
+            assert_same_rows(read_csv(spark, str(tmp_path)), whole)
