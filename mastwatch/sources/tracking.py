@@ -107,7 +107,9 @@ class Tracker:
 
     @staticmethod
     def _add(table: Table, rows: DataFrame, new_runs: DataFrame) -> None:
-        missing = new_runs.select("run_id").join(table.read().select("run_id").distinct(), "run_id", "left_anti")
+        folders = table.partitions_of(new_runs.withColumn("run_folder", _run_folder())) if table.partition_by else None
+        recorded = table.read(folders).select("run_id").distinct()
+        missing = new_runs.select("run_id").join(recorded, "run_id", "left_anti")
         table.append(lookup_join(rows, missing, ["run_id"], "left_semi"))
 
 
