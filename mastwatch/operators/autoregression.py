@@ -9,7 +9,6 @@ from mastwatch.functions.values import comparable, root_mean_square
 from mastwatch.kernels.settings import RELATIVE_NOISE
 from mastwatch.operators.series import daily_means
 from mastwatch.schema import OVERLOAD
-from mastwatch.session import checkpoint
 
 WEEK = 7
 MIN_DAYS = 28
@@ -55,25 +54,33 @@ def backtest_weekly(series: DataFrame, key: str, min_days: int = MIN_DAYS) -> Da
     )
 
 
-def forecast_with_intervals(series: DataFrame, key: str, confidence: float = 0.95) -> DataFrame:
+def forecast_with_intervals(series: DataFrame, key: str, confidence: float = 0.95, min_days: int = MIN_DAYS) -> DataFrame:
     """Next week's seasonal forecast, with the band from `low` to `high` in which the value should fall.
 
-    The band's width comes from the errors that the same model made at that horizon in the backtest, so
-    a series too short for a backtest has no rows.
+    The band is the AR(1) forecast variance, from all residuals of the fit and the uncertainty of its two
+    coefficients, times Student's t. The values are null if the `status` is 'too_short' rather than 'ok'.
     """
-    series = checkpoint(series)
-    errors = backtest_weekly(series, key).where(F.col("model") == "sarima").drop("model")
-    horizon = F.row_number().over(Window.partitionBy(key).orderBy("day"))
-    forecasts = forecast_differenced(series, key, WEEK).withColumn("horizon", horizon)
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("rmse")
-    return forecasts.join(errors, [key, "horizon"]).select(
+    fitted = F.col("n_days") >= max(min_days, 2 * WEEK)
+    latest = _fit_at_every_day(series, key, WEEK).where("t = n_days")
+    forecasts = F.when(fitted, _forecast(WEEK, WEEK)).otherwise(F.array_repeat(F.lit(None), WEEK))
+    days = latest.select("*", F.posexplode(forecasts).alias("index", "yhat")).withColumn("horizon", F.col("index") + 1)
+
+    def powers_of_phi(power: int) -> Column:
+        return F.expr(f"aggregate(sequence(0, index), 0D, (sum, i) -> sum + power(phi, {power} * i))")
+
+    pairs = F.col("t") - WEEK - 1
+    residual = F.greatest(F.expr("change_variance - phi * covariance"), F.lit(0.0)) * pairs / (pairs - 2)
+    leverage = F.expr("CASE WHEN phi = 0 THEN 0 ELSE power(horizon * power(phi, index) * (change - mean_previous), 2) / variance END")
+    spread = F.sqrt(residual * (powers_of_phi(2) + (powers_of_phi(1) ** 2 + leverage) / pairs))
+    margin = F.when(fitted, _student_quantile((1 + confidence) / 2, pairs - 2) * spread)
+    return days.select(
         key,
-        "day",
+        F.date_add("day", "horizon").alias("day"),
         "horizon",
+        F.when(fitted, "ok").otherwise("too_short").alias("status"),
         "yhat",
         (F.col("yhat") - margin).alias("low"),
         (F.col("yhat") + margin).alias("high"),
-        "n_origins",
     )
 
 
@@ -132,6 +139,7 @@ def _fit_at_every_day(series: DataFrame, key: str, lag: int) -> DataFrame:
         {
             "covariance": F.covar_pop("change", "previous").over(so_far),
             "variance": F.var_pop("previous").over(so_far),
+            "change_variance": F.var_pop(F.when(F.isnotnull("previous"), F.col("change"))).over(so_far),
             "mean_change": F.avg(F.when(F.isnotnull("previous"), F.col("change"))).over(so_far),
             "mean_previous": F.avg("previous").over(so_far),
             "level": F.max(F.abs("y")).over(so_far),
@@ -142,6 +150,12 @@ def _fit_at_every_day(series: DataFrame, key: str, lag: int) -> DataFrame:
     ).withColumn("intercept", F.expr("mean_change - phi * mean_previous"))
 
 
+def _student_quantile(share: float, freedom: Column) -> Column:
+    """Fisher's expansion around the normal quantile; at 97.5% it is within 0.001 from 16 degrees of freedom on."""
+    z = NormalDist().inv_cdf(share)
+    return z + (z**3 + z) / 4 / freedom + (5 * z**5 + 16 * z**3 + 3 * z) / 96 / freedom**2
+
+
 def _forecast(lag: int, horizon: int) -> Column:
     """The next `horizon` values: each is the value `lag` days before it plus the next predicted change."""
     change = "intercept + phi * state.change"

@@ -40,7 +40,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next week's user load by seasonal ARIMA, with a 95% band from the model's own past errors."""
+    """Next week's user load by seasonal ARIMA, with a 95% band from the model's own residuals."""
     return autoregression.forecast_with_intervals(_daily(spark, data_dir), _KEY)
 
 
