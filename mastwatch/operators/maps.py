@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import midnight
 from mastwatch.functions.geo import MAX_ZOOM, is_on_earth, tile_x, tile_y
-from mastwatch.functions.values import finite
+from mastwatch.functions.values import computed_once, finite
 from mastwatch.operators.cleaning import dated, per_governorate_and_network, with_point
 from mastwatch.operators.monitoring import LOAD
 from mastwatch.operators.skew import lookup_join
@@ -65,31 +65,34 @@ def tile_pyramid(readings: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
     zoomed = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom)))).withColumns(
         {axis: F.expr(f"shiftright({axis}, {max_zoom} - zoom)") for axis in ("x", "y")}
     )
-    per_cell = zoomed.groupBy("zoom", "x", "y", "cell_name").agg(
-        *(F.sum(name).alias(name) for name in ("n_rows", "n_loads", "load_sum")), F.max("max_load").alias("max_load")
-    )
-    return _load_summary(per_cell, "zoom", "x", "y")
+    return _load_summary(_merged_parts(zoomed, "zoom", "x", "y"), "zoom", "x", "y")
 
 
 def summarise_views(views: DataFrame, readings: DataFrame) -> DataFrame:
     """`n_rows`, `n_cells`, `mean_load` and `max_load` of what each saved view shows. A null limit is open.
 
-    Readings aren't compared with every view. Each view is covered by at most 5 x 5 cells of a grid
-    that suits its size, and readings are joined to it by their cell on that grid.
+    Readings never meet a view. They are first reduced to a row per position, cell and stretch of days that no
+    view's time range cuts. Each view is covered by at most 5 x 5 cells of a grid that suits its size, and those
+    rows are joined to it by their cell on that grid.
     """
     covers = _grid_covers(views)
-    levels = [row.level for row in covers.select("level").distinct().collect()]
-    points = (
-        _mappable(dated(readings))
-        .select("lat", "lon", midnight("day").alias("ts"), "cell_name", LOAD)
-        .withColumn("level", F.explode(F.lit(sorted(levels)).cast("array<int>")))
-        .withColumns({"column": _grid_index("lon", 180), "row": _grid_index("lat", 90)})
+    # There are nine levels, and the cuts are days of the calendar.
+    levels, *cuts = covers.selectExpr(
+        "collect_set(level)",
+        "collect_set(ceil(unix_micros(time_from) / 86400000000BD))",
+        "collect_set(floor(unix_micros(time_to) / 86400000000BD) + 1)",
+    ).first()
+    stretch = _last_at_or_before(F.col("day_number"), sorted({int(cut) for some in cuts for cut in some}))
+    placed = _mappable(dated(readings)).withColumn("day_number", computed_once(F.unix_date("day"))).withColumn("stretch", stretch)
+    parts = _load_parts(placed, "lat", "lon", "stretch", ts=F.min(midnight("day")))
+    points = parts.withColumn("level", F.explode(F.lit(sorted(levels)).cast("array<int>"))).withColumns(
+        {"column": _grid_index("lon", 180), "row": _grid_index("lat", 90)}
     )
     shown = lookup_join(points, covers, _GRID_CELL).where(
         "lat BETWEEN south AND north AND lon BETWEEN west AND east "
         "AND coalesce(ts >= time_from, true) AND coalesce(ts <= time_to, true)"
     )
-    summary = _load_summary(_load_parts(shown, "view_id"), "view_id")
+    summary = _load_summary(_merged_parts(shown, "view_id"), "view_id")
     return views.select("view_id").join(summary, "view_id", "left").fillna(0, ["n_rows", "n_cells"])
 
 
@@ -126,7 +129,16 @@ def _grid_index(degrees: str, origin: int) -> Column:
     return F.expr(f"CAST(floor(({degrees} + {origin}) / 360 * shiftleft(1L, 2 * level)) AS int)")
 
 
-def _load_parts(readings: DataFrame, *keys: str) -> DataFrame:
+def _last_at_or_before(value: Column, cuts: list[int]) -> Column:
+    """The last of the sorted `cuts` that isn't above `value`, or null, by binary search."""
+    if not cuts:
+        return F.lit(None).cast("int")
+    middle = len(cuts) // 2
+    later = F.coalesce(_last_at_or_before(value, cuts[middle + 1 :]), F.lit(cuts[middle]))
+    return F.when(value >= cuts[middle], later).otherwise(_last_at_or_before(value, cuts[:middle]))
+
+
+def _load_parts(readings: DataFrame, *keys: str, **further: Column) -> DataFrame:
     """Counts and sums per key and cell, from which `_load_summary` can count distinct cells cheaply."""
     load = finite(LOAD)
     return readings.groupBy(*keys, "cell_name").agg(
@@ -134,9 +146,15 @@ def _load_parts(readings: DataFrame, *keys: str) -> DataFrame:
         F.count(load).alias("n_loads"),
         F.sum(load).alias("load_sum"),
         F.max(load).alias("max_load"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
 
 
+def _merged_parts(parts: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "n_loads", "load_sum"))
+    return parts.groupBy(*keys, "cell_name").agg(*sums, F.max("max_load").alias("max_load"))
+
+
 def _load_summary(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_rows"),
