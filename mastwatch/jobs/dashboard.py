@@ -1,6 +1,6 @@
 """Jobs that publish the data of the monitoring dashboard."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,20 +33,31 @@ class Dashboard:
         period: TimeRange,
         viewport: Box = SAVED_VIEWPORT,
         filters: Sequence[Column | str] = (),
+        panel_filters: Mapping[str, Sequence[Column | str]] | None = None,
     ) -> None:
         """Recompute all panels and replace those of the previous refresh. The viewport applies to the map only.
 
+        `filters` narrow all panels, and `panel_filters` only the one that they are listed under: 'map', 'bar' or 'table'.
+
         A DataFrame over files keeps the file list that it was opened with, so the panels agree with each
         other even while new loads arrive.
         """
+        own = dict(panel_filters or {})
+        if unknown := set(own) - {"map", "bar", "table"}:
+            raise ValueError(f"There is no panel {sorted(unknown)}")
         shown = apply_filters(in_time_range(readings, period), *filters)
-        ranking = CellRanking(cell_loads(shown))
+
+        def on(panel: str) -> DataFrame:
+            return apply_filters(shown, *own.get(panel, ()))
+
+        bar = CellRanking(cell_loads(on("bar")))
+        table = CellRanking(cell_loads(on("table"))) if own.get("bar") or own.get("table") else bar
         map_columns = ["row_id", "lat", "lon", *TOOLTIP_FIELDS, "severity"]
         run_together(
             readings.sparkSession,
-            lambda: self.map.replace(load_map(shown, viewport).select(*map_columns)),
-            lambda: self.bar.replace(ranking.top(BAR_SIZE)),
-            lambda: self.table.replace(ranking.top(TABLE_SIZE)),
+            lambda: self.map.replace(load_map(on("map"), viewport).select(*map_columns)),
+            lambda: self.bar.replace(bar.top(BAR_SIZE)),
+            lambda: self.table.replace(table.top(TABLE_SIZE)),
         )
 
 

@@ -16,7 +16,6 @@ from mastwatch.operators.baselines import feature_drift
 from mastwatch.operators.cleaning import aggregate_by_day, dated
 from mastwatch.operators.detection import (
     MIN_READINGS,
-    ONE_IN,
     feature_rows,
     feature_scaling,
     fit_detectors,
@@ -41,6 +40,8 @@ from mastwatch.sources.table import Table
 
 # With millions of readings any difference is significant, so drift must also be at least this large.
 MIN_DRIFT = 0.05
+# A planted fault moves one feature by this many standard deviations.
+FAULT_SIZE = 6
 
 _KEY = "governorate"
 _MODEL = [_KEY, "model"]
@@ -51,12 +52,16 @@ _CRITICAL_FACTOR = 1.63
 
 
 class ModelRegistry:
-    """The models in service under `path`: per governorate one of the `forecasters`, and both `detectors`."""
+    """The models in service under `path`: per governorate one of the `forecasters`, and both `detectors`.
+
+    `forecasts` holds what the forecasters have published.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.forecasters = Table(spark, f"{path}/forecasters")
         self.detectors = Table(spark, f"{path}/detectors")
+        self.forecasts = Table(spark, f"{path}/forecasts", partition_by="issued")
 
     def train_missing(self, readings: DataFrame, comparison: DataFrame) -> None:
         """Give first models to the governorates that have none.
@@ -65,17 +70,29 @@ class ModelRegistry:
         """
         run_together(
             self.spark,
-            lambda: self._train_missing_forecasters(readings, comparison),
+            lambda: self.train_missing_forecasters(readings, comparison),
             lambda: self.detectors.append(_new_detectors(_without(feature_rows(readings), self.detectors))),
         )
 
+    def publish_forecasts(self, readings: DataFrame, issued: date) -> DataFrame:
+        """Forecast the week after each governorate's last reading before `issued` with its saved forecaster.
+
+        Nothing is trained. The rows are stored in `forecasts`, in place of any issued that day, and returned.
+        """
+        series = series_arrays(dated(readings).where(F.col("day") < issued), _KEY, _METRIC)
+        saved = self.forecasters.read()
+        current = hold_out(series.where(F.col("n_days") >= MIN_TRAINING_DAYS), 0).join(saved, _KEY)
+        rows = forecast(current, _KEY).drop("y").join(saved.select(*_MODEL, "trained_until"), _MODEL)
+        self.forecasts.replace(rows.withColumn("issued", F.lit(issued)), [issued])
+        return self.forecasts.read([issued])
+
     def retrain_drifted(self, readings: DataFrame, since: date, min_drift: float = MIN_DRIFT) -> DataFrame:
         """Challenge the saved models of the governorates whose days from `since` on differ from those before.
 
         One row per saved model: the governorate's most shifted feature and its `drift`; the `measure`
         and both losses if the model was challenged; and the `action`: 'stable', 'kept' or 'replaced'.
-        Forecasters are measured by RMSE. Detectors have no labels to be measured by, so theirs is how
-        far their share of alerts is from the one percent that they are meant to raise.
+        Forecasters are measured by RMSE. Detectors have no labels to be measured by, so theirs is the
+        `detection_error` on the held-out readings and copies of them with a planted fault.
         """
         drift = checkpoint(_drift_by_governorate(readings, since, min_drift))
         in_service = self.forecasters.read().select(*_MODEL).union(self.detectors.read().select(*_MODEL))
@@ -91,7 +108,8 @@ class ModelRegistry:
             .select(*_MODEL, "drift_feature", "drift", "measure", "old_loss", "new_loss", action.alias("action"))
         )
 
-    def _train_missing_forecasters(self, readings: DataFrame, comparison: DataFrame) -> None:
+    def train_missing_forecasters(self, readings: DataFrame, comparison: DataFrame) -> None:
+        """As `train_missing`, without the detectors."""
         series = _without(series_arrays(readings, _KEY, _METRIC), self.forecasters)
         best = comparison.where(F.col("model").isin(*FORECASTER_NAMES)).groupBy(_KEY).agg(
             F.min_by("model", F.struct("rank", "model")).alias("best")
@@ -119,14 +137,30 @@ class ModelRegistry:
         readings = lookup_join(readings, checkpoint(starts), [_KEY])
         is_held_out = F.col("day") >= F.col("start")
         held_out = feature_rows(readings.where(is_held_out))
+        faulty = with_planted_faults(held_out)
 
         def losses(models: DataFrame) -> DataFrame:
-            alert_share = F.avg(F.col("is_anomaly").cast("int"))
-            scores = score_against_thresholds(held_out, models).where(not_null("model"))
-            return scores.groupBy(*_MODEL).agg(F.abs(alert_share - 1 / ONE_IN).alias("loss"))
+            return detection_error(score_against_thresholds(held_out, models), score_against_thresholds(faulty, models))
 
         new = checkpoint(_new_detectors(feature_rows(readings.where(~is_held_out))))
-        return _promote(self.detectors, new, losses(self.detectors.read()), losses(new), "alert_share_error")
+        return _promote(self.detectors, new, losses(self.detectors.read()), losses(new), "detection_error")
+
+
+def with_planted_faults(rows: DataFrame) -> DataFrame:
+    """`feature_rows` with one feature of each, chosen by a hash of its id, moved far up or down."""
+    choice = "pmod(xxhash64(row_id), 2 * size(features))"
+    moved = f"value + IF(i = {choice} DIV 2, {FAULT_SIZE} * std[i] * ({choice} % 2 * 2 - 1), 0)"
+    scaled = lookup_join(rows, feature_scaling(rows).select(_KEY, "std"), [_KEY])
+    return scaled.selectExpr("row_id", _KEY, f"transform(features, (value, i) -> {moved}) AS features")
+
+
+def detection_error(real: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Each model's `loss`, given its `is_anomaly` on both: the mean of its shares of false alarms and of missed faults.
+
+    It is 0 for a perfect detector, and 0.5 for one that flags at random, however well its rate is calibrated.
+    """
+    wrong = real.selectExpr(*_MODEL, "is_anomaly AS wrong").union(faulty.selectExpr(*_MODEL, "NOT is_anomaly"))
+    return wrong.where(not_null("model")).groupBy(*_MODEL).agg(F.avg(F.col("wrong").cast("int")).alias("loss"))
 
 
 def _drift_by_governorate(readings: DataFrame, since: date, min_drift: float) -> DataFrame:

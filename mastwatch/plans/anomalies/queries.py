@@ -8,12 +8,14 @@ from mastwatch.jobs.training import train_detectors
 from mastwatch.kernels.autoencoder import Autoencoder
 from mastwatch.kernels.forest import IsolationForest
 from mastwatch.operators import baselines
-from mastwatch.operators.cleaning import with_day
+from mastwatch.operators.alerts import anomaly_alerts
+from mastwatch.operators.cleaning import dated, with_day
 from mastwatch.operators.detection import (
     Detector,
     explain_reconstructions,
     feature_rows,
     flag_anomalies,
+    score_against_thresholds,
     score_readings,
 )
 from mastwatch.operators.sketches import sample_per_key
@@ -83,6 +85,16 @@ def governorate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select("governorate", position.alias("position"), "row_id", "cell_name", "prb_load_dl", "weight")
 
 
+def model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per cell, opened and closed by the verdicts of autoencoders that were saved in the training period."""
+    readings, is_earlier = dated(read_readings(spark, data_dir)), F.col("day") < TRAINING_ENDS.date()
+    folder = new_folder(spark, "alert-models")
+    models = train_detectors(feature_rows(readings.where(is_earlier)), [Autoencoder()], folder, thresholds=True)
+    recent = readings.where(~is_earlier)
+    verdicts = score_against_thresholds(feature_rows(recent), models)
+    return anomaly_alerts(verdicts.join(recent.select("row_id", "cell_name", "day"), "row_id"))
+
+
 def _detect(readings: DataFrame, detector: Detector) -> tuple[DataFrame, DataFrame]:
     """The saved models, and the readings that they scored and flagged."""
     rows = feature_rows(readings)

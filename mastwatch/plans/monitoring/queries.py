@@ -1,6 +1,6 @@
 """Queries behind the dashboard's filters, rankings and colour scale."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mastwatch.functions.values import finite
 from mastwatch.jobs.dashboard import BAR_SIZE, TABLE_SIZE, Dashboard, publish_load_summaries
@@ -15,13 +15,13 @@ from mastwatch.sources.catalog import read_readings
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the map, the bar chart and the table, and list the items of all three."""
-    dashboard = Dashboard(spark, new_folder(spark, "dashboard"))
-    dashboard.refresh(read_readings(spark, data_dir), DASHBOARD_RANGE)
-    points = dashboard.map.read().selectExpr("'map' AS panel", "row_id AS item", "cell_name", f"{LOAD} AS load")
-    points = points.withColumn("load", finite("load"))
-    bar = dashboard.bar.read().selectExpr("'bar'", "rank", "cell_name", "median_load")
-    table = dashboard.table.read().selectExpr("'table'", "rank", "cell_name", "median_load")
-    return points.union(bar).union(table)
+    return _refreshed(spark, data_dir, {})
+
+
+def panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh with each panel's own filter: busy readings on the map, and no factory name in the bar chart."""
+    factory_name = filters.equals("cell_name", "CELL_0")
+    return _refreshed(spark, data_dir, {"map": [filters.in_range(LOAD, at_least=80)], "bar": [filters.negate(factory_name)]})
 
 
 def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +112,13 @@ def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_dashboard_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.in_time_range(read_readings(spark, data_dir), DASHBOARD_RANGE)
+
+
+def _refreshed(spark: SparkSession, data_dir: str, panel_filters: dict[str, list[Column]]) -> DataFrame:
+    dashboard = Dashboard(spark, new_folder(spark, "dashboard"))
+    dashboard.refresh(read_readings(spark, data_dir), DASHBOARD_RANGE, panel_filters=panel_filters)
+    points = dashboard.map.read().selectExpr("'map' AS panel", "row_id AS item", "cell_name", f"{LOAD} AS load")
+    points = points.withColumn("load", finite("load"))
+    bar = dashboard.bar.read().selectExpr("'bar'", "rank", "cell_name", "median_load")
+    table = dashboard.table.read().selectExpr("'table'", "rank", "cell_name", "median_load")
+    return points.union(bar).union(table)

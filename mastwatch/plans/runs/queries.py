@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastwatch.jobs.retraining import ModelRegistry
 from mastwatch.operators import evaluation
 from mastwatch.operators.cleaning import dated
-from mastwatch.plans.settings import TRAINING_ENDS
+from mastwatch.plans.settings import NOW, TRAINING_ENDS
 from mastwatch.session import new_folder
 from mastwatch.sources.catalog import read_readings, read_table
 from mastwatch.sources.tracking import Tracker
@@ -56,10 +56,24 @@ def anomalous_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put models of the training period into service, then retrain where the data has drifted and keep the better."""
-    readings, since = read_readings(spark, data_dir), TRAINING_ENDS.date()
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
-    registry.train_missing(dated(readings).where(F.col("day") < since), compare_models(spark, data_dir))
-    return registry.retrain_drifted(readings, since)
+    registry.train_missing(*_training_period(spark, data_dir))
+    return registry.retrain_drifted(read_readings(spark, data_dir), TRAINING_ENDS.date())
+
+
+def published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each governorate's best forecaster of the training period, then publish next week's load from current readings."""
+    registry = ModelRegistry(spark, new_folder(spark, "registry"))
+    registry.train_missing_forecasters(*_training_period(spark, data_dir))
+    return registry.publish_forecasts(read_readings(spark, data_dir), NOW.date())
+
+
+def _training_period(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Its readings, and how the logged forecasters compared on its days."""
+    is_earlier = F.col("day") < TRAINING_ENDS.date()
+    runs, forecasts, actuals = _forecast_log(spark, data_dir)
+    comparison = evaluation.compare_forecasters(runs, forecasts.where(F.col("target_day") < TRAINING_ENDS.date()), actuals)
+    return dated(read_readings(spark, data_dir)).where(is_earlier), comparison
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
