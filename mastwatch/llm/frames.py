@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.operators.skew import task_count
+from mastwatch.operators.skew import rows_per_task, task_count
 from mastwatch.session import checkpoint
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,9 +18,15 @@ _ROWS_PER_BATCH = 50_000
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` in the shared folder and free the shuffle files behind them, which are no longer needed."""
-    settings = rows.sparkSession.conf
+def settle(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Checkpoint `rows` in the shared folder and free the shuffle files behind them, which are no longer needed.
+
+    `size` is about how many narrow rows the last stage handles. It keeps a small result from becoming a tiny file
+    per shuffle partition.
+    """
+    spark, settings = rows.sparkSession, rows.sparkSession.conf
+    if size is not None:
+        rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, size // rows_per_task(spark)))
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:

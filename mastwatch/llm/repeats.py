@@ -1,7 +1,8 @@
 """Finding, among several entries per word of a corpus, those whose key occurs more than once.
 
 Most keys are unique, and as Spark rows they would outweigh the corpus several times. So tasks pack them into
-one compressed block per hash bucket, Spark shuffles the blocks, and each bucket is searched in memory.
+one compressed block per hash bucket, Spark shuffles the blocks, and each bucket is searched in memory. What is
+found travels to its owner's bucket the same way.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame
 from mastwatch.llm.frames import Columns, for_each_group
 from mastwatch.llm.words import bounds_of, mix, pair_hashes
 
-_ENTRIES_PER_BUCKET = 250_000
+_ENTRIES_PER_BUCKET = 1_000_000
 _ENTRIES_PER_CHUNK = 500_000
 # What a block holds: entries to be searched, entries known to repeat, or one witness of each key known to repeat.
 _UNDECIDED, _REPEATED, _WITNESS = range(3)
 _BLOCK = pa.schema({"bucket": pa.int64(), "kind": pa.int32(), "entries": pa.int64(), "packed": pa.binary()})
+_BLOCK_DDL = "bucket long, kind int, entries long, packed binary"
 
 # Three rows of unsigned 64-bit values, with a column per entry: its key, its owner, and its slot in the owner.
 Entries = np.ndarray
@@ -30,10 +32,10 @@ def entries_of(keys: np.ndarray, owners: np.ndarray, slots: np.ndarray) -> Entri
 def repeated_entries(
     rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[Entries]], expected: int, copies_count: bool
 ) -> DataFrame:
-    """The entries that `produce` makes of `rows` and whose key repeats, as rows of `owner`, `keys` and `slots`.
+    """The entries that `produce` makes of `rows` and whose key repeats: a row per `owner`, with `keys` and `slots`.
 
-    An owner may have several rows, and an entry may be listed in two. Entries that are equal throughout repeat
-    each other only if `copies_count`. `expected` is roughly the number of entries and only sizes the buckets.
+    Entries that are equal throughout are listed once, and repeat each other only if `copies_count`. `expected` is
+    roughly the number of entries and only sizes the buckets.
 
     No key gathers in one task, however hot: if it repeats within a task's chunk, one witness goes to the key's
     bucket and the entries themselves are dealt out by owner.
@@ -49,18 +51,23 @@ def repeated_entries(
             yield _blocks(repeated, _REPEATED, mix(repeated[1]) % buckets)
             yield _blocks(witnesses, _WITNESS, mix(keys) % buckets)
 
-    def gather(blocks: pa.RecordBatch) -> Columns:
+    def search(blocks: pa.RecordBatch) -> Columns:
         undecided, known, witnesses = (_unpacked(blocks, kind) for kind in (_UNDECIDED, _REPEATED, _WITNESS))
         lone, repeated = _split(undecided, copies_count)
-        found = _distinct(np.hstack([known, repeated, lone[:, np.isin(lone[0], witnesses[0])]]))
+        found = np.hstack([known, repeated, lone[:, np.isin(lone[0], witnesses[0])]])
+        addressed = _blocks(found, _REPEATED, mix(found[1]) % buckets)
+        return dict(zip(addressed.column_names, addressed.columns))
+
+    def deliver(blocks: pa.RecordBatch) -> Columns:
+        found = _distinct(_unpacked(blocks, _REPEATED))
         keys, owners, slots = found[:, np.lexsort((found[2], found[1]))].astype(np.int64)
         owner, counts = np.unique(owners.view(np.uint64), return_counts=True)
         bounds = pa.array(bounds_of(counts), pa.int32())
         lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in (("keys", keys), ("slots", slots))}
         return {"owner": owner.view(np.int64), **lists}
 
-    blocks = rows.mapInArrow(scatter, "bucket long, kind int, entries long, packed binary")
-    return for_each_group(blocks, ["bucket"], gather, "owner long, keys array<long>, slots array<long>")
+    found = for_each_group(rows.mapInArrow(scatter, _BLOCK_DDL), ["bucket"], search, _BLOCK_DDL)
+    return for_each_group(found, ["bucket"], deliver, "owner long, keys array<long>, slots array<long>")
 
 
 def _chunks(parts: Iterator[Entries]) -> Iterator[Entries]:

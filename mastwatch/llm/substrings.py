@@ -109,13 +109,15 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
         return pa.concat_arrays([_cut(values[part], starts[part], window) for part in slices(values)])
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    stretches = _slots_by_owner(repeated_entries(texts, reveal, size // _BYTES_PER_ANCHOR, copies_count=True))
+    anchors = size // _BYTES_PER_ANCHOR
+    stretches = settle(repeated_entries(texts, reveal, anchors, copies_count=True).drop("keys"), anchors)
     suspects = stretches.agg(F.sum(F.size("slots"))).first()[0] or 0
-    repeats = repeated_entries(texts.join(stretches, "owner"), verify, suspects * window // 4, copies_count=True)
+    windows = suspects * window // 4
+    repeats = settle(repeated_entries(texts.join(stretches, "owner"), verify, windows, copies_count=True).drop("keys"), windows)
 
     starts, kept = private_name(), private_name()
     result = cut(text, starts).cast(f"struct<{kept}: string, n_words: long, n_removed: long>")
-    marked = with_fields(attach(docs, key, _slots_by_owner(repeats).toDF("owner", starts)), result)
+    marked = with_fields(attach(docs, key, repeats.toDF("owner", starts)), result)
     return marked.withColumn(text_column, F.col(kept)).drop(starts, kept)
 
 
@@ -161,11 +163,6 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _slots_by_owner(entries: DataFrame) -> DataFrame:
-    lists = entries.select("owner", "slots").repartition("owner")
-    return settle(lists.groupBy("owner").agg(F.flatten(F.collect_list("slots")).alias("slots")))
-
-
 def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the value of every item; a null list has none."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
