@@ -119,14 +119,15 @@ def near_duplicate_vectors(
     points = settle(
         usable.groupBy("node", "scope").agg(F.count("*").alias("weight"), F.min("id").alias("id"), F.first("vector").alias("vector"))
     )
-    largest = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    found = settle(_verified(points, ProductCodes.design(largest, cosine, recall, seed), cosine, block_rows))
+    largest, count = (value or 0 for value in points.groupBy("scope").count().agg(F.max("count"), F.sum("count")).first())
+    codes = ProductCodes.design(largest, cosine, recall, seed)
+    found = settle(_verified(points, codes, cosine, block_rows), count * codes.codes * _FILTERS_PER_CODE)
 
-    labels = connected_components(found.select("node", "root"))
+    labels = connected_components(found.select("node", "root"), count)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = points.join(labels, "node", "left").join(degrees, "node", "left")
     n_links = F.col("weight") - 1 + F.coalesce("links", F.lit(0))
-    labelled = settle(labelled.select("node", "id", n_links.alias("n_links"), F.coalesce("component", "node").alias("component")))
+    labelled = settle(labelled.select("node", "id", n_links.alias("n_links"), F.coalesce("component", "node").alias("component")), count)
     firsts = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     results = labelled.join(firsts, "component").select("node", "n_links", "component_id")
 

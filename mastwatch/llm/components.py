@@ -38,24 +38,26 @@ def overlaps(size: int, owners: np.ndarray, members: np.ndarray) -> np.ndarray:
     return common
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked `node` with its `component`, which is one of the component's nodes. `links` has two long columns.
+def connected_components(links: DataFrame, size: int | None = None) -> DataFrame:
+    """Each linked `node` with its `component`, which is one of the component's nodes.
+
+    `links` has two long columns, and about `size` rows if that is known.
 
     Every round merges each node into the first of itself and its neighbours, until no link is left. Rounds go
     by value and by a fresh hash in turn: the first folds stars at once, and the second shortens chains by a
     constant share. All steps are aggregates and plain joins, which Spark splits where a node is hot.
     """
     merges = []
-    links = settle(_undirected(links))
-    while not links.isEmpty():
+    links = settle(_undirected(links), size)
+    while left := links.count():
         both_ways = links.union(links.select("b", "a"))
         rank = (lambda name: F.xxhash64(name, F.lit(len(merges)))) if len(merges) % 2 else F.col
         nearest = both_ways.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
         first = F.when(rank("b") < rank("a"), F.col("b")).otherwise(F.col("a"))
-        merged = settle(nearest.select(F.col("a").alias("node"), first.alias("component")))
+        merged = settle(nearest.select(F.col("a").alias("node"), first.alias("component")), left)
         merges.append(merged)
         moved = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
-        links = settle(_undirected(moved.select("new_a", "new_b")))
+        links = settle(_undirected(moved.select("new_a", "new_b")), left)
     labels = merges.pop() if merges else links.toDF("node", "component")
     for merged in reversed(merges):
         joined = merged.join(labels.toDF("component", "final"), "component", "left")

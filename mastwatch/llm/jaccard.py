@@ -34,6 +34,8 @@ from mastwatch.llm.words import (
 
 _SHINGLES_PER_BLOCK = 250_000
 _BAND_GROWTH = 1.5
+# For sizing only: about one shingle in so many gives a signature that another set has too.
+_SHINGLES_PER_SHARED = 10
 # Partitions beyond the needed ones let a set leave out its most common signatures, such as those of boilerplate.
 _SPARE_PARTITIONS = 1.25
 
@@ -126,16 +128,15 @@ def near_duplicates(
     """
     key = row_key(id_column, text_column)
     texts = docs.select(key.alias("key"), F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    described = texts.select("key", "id", _describe(scheme, "text").alias("set"))
-    owner = F.when(F.col("set.size") > 0, F.col("set.name")).otherwise(F.col("key"))
-    rows = settle(described.select("key", "id", owner.alias("owner"), F.col("set.size").alias("size")).distinct())
+    rows = settle(_described(texts, scheme))
+    count, shingles = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     sets = rows.groupBy("owner").agg(F.min("size").alias("size"), F.min("key").alias("key"))
 
-    members = settle(_candidate_groups(texts, scheme, rows.agg(F.sum("size")).first()[0] or 0).join(sets, "owner"))
+    members = settle(_candidate_groups(texts, scheme, shingles).join(sets, "owner"), count)
     labels = _verified_components(members, texts, scheme).toDF("owner", "component")
 
-    labelled = rows.join(labels, "owner", "left").withColumn("component", F.coalesce("component", "owner"))
-    labelled = settle(labelled.withColumn("order", F.struct(F.isnull("id").alias("last"), "id", "key")))
+    labelled = rows.distinct().join(labels, "owner", "left").withColumn("component", F.coalesce("component", "owner"))
+    labelled = settle(labelled.withColumn("order", F.struct(F.isnull("id").alias("last"), "id", "key")), count)
     firsts = labelled.groupBy("component").agg(F.min("order").alias("first"))
     found = labelled.join(firsts, "component").select(
         "key",
@@ -169,14 +170,17 @@ def _set_names(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums_between(mix(shingles), bounds))
 
 
-def _describe(scheme: PartEnum, column: str) -> Column:
-    @F.arrow_udf("name long, size long")
-    def describe(texts: pa.Array) -> pa.Array:
-        sets = (scheme.shingle_sets(texts[part]) for part in slices(texts))
-        names, sizes = zip(*((_set_names(shingles, bounds), np.diff(bounds)) for shingles, bounds in sets))
-        return pa.StructArray.from_arrays([np.concatenate(names).view(np.int64), np.concatenate(sizes)], ["name", "size"])
+def _described(texts: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Each row's set, by its `size` and its name as an `owner` of signatures. An empty set is no other row's."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch[some] for some in slices(batch["text"])):
+                shingles, bounds = scheme.shingle_sets(part["text"])
+                owner = np.where(np.diff(bounds), _set_names(shingles, bounds).view(np.int64), part["key"].to_numpy())
+                yield pa.record_batch({"key": part["key"], "id": part["id"], "owner": owner, "size": np.diff(bounds)})
 
-    return describe(column)
+    return texts.mapInArrow(describe, f"key long, id {texts.schema['id'].dataType.simpleString()}, owner long, size long")
 
 
 def _shingles(scheme: PartEnum, column: str) -> Column:
@@ -200,10 +204,10 @@ def _candidate_groups(texts: DataFrame, scheme: PartEnum, shingles: int) -> Data
         for part in slices(batch["text"]):
             yield from scheme.signatures(*scheme.shingle_sets(batch["text"][part]))
 
-    shared = settle(repeated_entries(texts.select("text"), sign, shingles, copies_count=False))
+    shared = settle(repeated_entries(texts.select("text"), sign, shingles, copies_count=False), shingles // _SHINGLES_PER_SHARED)
     entries = shared.select("owner", F.inline(F.arrays_zip("keys", "slots"))).toDF("owner", "signature", "slot")
     holders = entries.groupBy("signature").agg(F.count("*").alias("holders"), F.min("owner").alias("group"))
-    ranked = entries.join(holders, "signature").repartition("owner").distinct()
+    ranked = entries.join(holders, "signature").repartition("owner")
 
     commonest_first = [F.desc("holders"), F.desc("signature")]
     needed = scheme.differences_to_spoil()[::-1]
@@ -226,9 +230,10 @@ def _verified_components(members: DataFrame, texts: DataFrame, scheme: PartEnum)
         F.count("*").alias("members"), F.least(blocks, F.count("*")).alias("blocks"), F.min("owner").alias("leader")
     )
     groups = groups.where("members > 1")
-    members = settle(members.join(groups, "group").withColumn("block", F.pmod("owner", "blocks")))
+    count, shingles = members.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    members = settle(members.join(groups, "group").withColumn("block", F.pmod("owner", "blocks")), count)
     wanted = texts.join(members.select("key", "owner").distinct(), "key").dropDuplicates(["key"])
-    sets = settle(wanted.select("owner", _shingles(scheme, "text").alias("shingles")))
+    sets = settle(wanted.select("owner", _shingles(scheme, "text").alias("shingles")), shingles)
 
     def compare(tile: pa.RecordBatch) -> Columns | None:
         owners, first = np.unique(tile["owner"].to_numpy(), return_index=True)
@@ -245,22 +250,22 @@ def _verified_components(members: DataFrame, texts: DataFrame, scheme: PartEnum)
     every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     own = F.when(F.col("owner") == F.col("leader"), every_block).otherwise(F.array("block"))
     first_tiles = members.select("owner", "group", F.explode(own).alias("block"), F.lit(0).alias("visit"))
-    labels = connected_components(links_in(first_tiles))
+    labels = connected_components(links_in(first_tiles), count)
     split = members.where("blocks > 1")
     if split.isEmpty():
         return labels
 
-    labels = settle(labels)
+    labels = settle(labels, count)
     split = split.join(labels.toDF("owner", "component"), "owner", "left")
     split = split.withColumn("component", F.coalesce("component", "owner"))
     counts = split.groupBy("group", "component").count()
     mains = counts.groupBy("group").agg(F.max(F.struct("count", "component")).alias("main"))
     visits = F.ceil(F.col("blocks") * (F.col("members") - F.col("main.count")) / F.col("members"))
-    unsettled = settle(split.join(mains, "group").withColumn("visits", visits).where("visits > 0"))
+    unsettled = settle(split.join(mains, "group").withColumn("visits", visits).where("visits > 0"), count)
     if unsettled.isEmpty():
         return labels
     hosts = unsettled.select("owner", "group", "block", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit"))
     visitors = unsettled.where(F.col("component") != F.col("main.component")).select(
         "owner", "group", F.explode(every_block).alias("block"), F.pmod(F.xxhash64("owner"), "visits").alias("visit")
     )
-    return connected_components(links_in(hosts.union(visitors)).union(labels))
+    return connected_components(links_in(hosts.union(visitors)).union(labels), count)

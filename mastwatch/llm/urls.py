@@ -73,15 +73,16 @@ def seed_hosts(hosts: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[
 def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """`trust`, `distrust` and `blocked` of every `host` that a seed reaches. Null and repeated rows are ignored."""
     links = settle(links.select("source", "target").dropna().distinct())
+    size = 2 * links.count()
     arcs = links.select(F.lit(ALLOW), "source", "target").union(links.select(F.lit(BLOCK), "target", "source"))
     arcs = arcs.toDF("verdict", "host", "next")
     shares = arcs.groupBy("verdict", "host").agg((propagation.damping / F.count("*")).alias("share"))
-    arcs = settle(arcs.join(shares, ["verdict", "host"]))
+    arcs = settle(arcs.join(shares, ["verdict", "host"]), size)
 
     gains = [settle(seeds.select("verdict", "host").dropna().distinct().withColumn("gain", F.lit(1.0)))]
     while not gains[-1].where(F.col("gain") >= propagation.tolerance).isEmpty():
         passed = gains[-1].join(arcs, ["verdict", "host"]).groupBy("verdict", F.col("next").alias("host"))
-        gains.append(settle(passed.agg(F.sum(F.col("gain") * F.col("share")).alias("gain"))))
+        gains.append(settle(passed.agg(F.sum(F.col("gain") * F.col("share")).alias("gain")), size))
 
     def total(verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col("gain")).otherwise(0.0))
