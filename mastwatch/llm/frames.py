@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.operators.skew import rows_per_task, task_count
-from mastwatch.session import checkpoint
+from mastwatch.session import checkpoint, setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULTS_PER_BATCH = 256
@@ -24,15 +24,11 @@ def settle(rows: DataFrame, size: int | None = None) -> DataFrame:
     `size` is about how many narrow rows the last stage handles. It keeps a small result from becoming a tiny file
     per shuffle partition.
     """
-    spark, settings = rows.sparkSession, rows.sparkSession.conf
+    spark = rows.sparkSession
     if size is not None:
         rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, size // rows_per_task(spark)))
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
         return checkpoint(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def private_name() -> str:
