@@ -5,73 +5,22 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, count
 from operator import attrgetter
-from pathlib import Path
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.llm.frames import Columns, for_each_group, settle
-from mastwatch.llm.words import Words, bytes_and_bounds, slices
+from mastwatch.llm.tokens import Encoder
 
 _ID_BYTES = 4
-_CACHED_WORDS = 400_000
-_SLICE_BYTES = 2**22
 _SEQUENCES_PER_BATCH = 256
 _PARTITIONS_PER_MERGE = 64
 _PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
-class Encoder:
-    """Token ids from a file of the `tokenizers` library, with `end_id` after every text.
-
-    With `by_word`, each distinct word is encoded once and remembered, which is several times faster. It gives the
-    same ids only for tokenizers that drop white space and never look across it.
-    """
-
-    def __init__(self, path: str, end_id: int, by_word: bool = False):
-        self.definition = Path(path).read_text(encoding="utf-8")
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.by_word = by_word
-        self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit values. A null text counts as empty."""
-        for part in slices(texts, _SLICE_BYTES):
-            if self.by_word:
-                encoded = self._encode_words(Words(texts[part]))
-            else:
-                encoded = self._encode_whole(texts[part].cast(pa.large_binary()).fill_null(b"").to_pylist())
-            yield from (ids + self.end for ids in encoded)
-
-    def _encode_whole(self, texts: list[bytes]) -> Iterator[bytes]:
-        if self._tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        for text in texts:
-            ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-            yield np.array(ids, "<u4").tobytes()
-
-    def _encode_words(self, words: Words) -> Iterator[bytes]:
-        coded = words.spelled().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {word: self._known[word] for word in distinct if word in self._known}
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode_whole(new)))
-        ids = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(coded.indices)
-        data, bounds = bytes_and_bounds(ids)
-        cuts = bounds[words.bounds].tolist()
-        return (data[start:end].tobytes() for start, end in zip(cuts, cuts[1:]))
-
-
 class Piece(NamedTuple):
     doc_id: object
     start: int

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.llm.mixing import Recipe, repeating_weights
-from mastwatch.llm.packing import Encoder
+from mastwatch.llm.tokens import Encoder
 from mastwatch.llm.urls import ALLOW, BLOCK, Rule
 
 GOOD_FROM = 0.7

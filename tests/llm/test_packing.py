@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mastwatch.llm.packing import Encoder, Packer, Piece, pack_documents
+from mastwatch.llm.packing import Packer, Piece, pack_documents
 from mastwatch.llm.settings import word_encoder
+from mastwatch.llm.tokens import Encoder
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -31,6 +32,12 @@ def test_encoding_by_word_or_whole_gives_the_tokenizers_ids():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == expected
 
 
+def test_a_full_word_cache_starts_over_without_changing_ids():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, by_word=True, cached_words=64)
+    texts = [" ".join(prose(300, seed, 400)) for seed in range(6)]
+    assert [np.frombuffer(*encoder.encode(pa.array([text])), "<u4").tolist() for text in texts] == plain_ids(texts)
+
+
 def test_best_fit_is_chosen_and_the_fullest_window_is_closed():
     packed = Packer(capacity=10, open_windows=2, max_padding=10).pack(pieces_of([6, 7, 2, 5, 4]))
     assert [[piece.doc_id for piece in pieces] for pieces, _ in packed] == [[1, 2], [0, 4], [3]]
