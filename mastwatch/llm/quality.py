@@ -46,14 +46,18 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """`discriminates` is false if a class had no example, so that all texts score alike."""
+    """Statistics are clipped to the range seen in training, from `lowest` to `highest`: far outside it the class
+    with the wider spread would win, whatever else the text shows. `discriminates` is false if a class had no
+    example, so that all texts score alike."""
 
     bad: Gaussian
     good: Gaussian
+    lowest: np.ndarray | float = 0.0
+    highest: np.ndarray | float = 0.0
     discriminates: bool = True
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        statistics = text_statistics(texts)
+        statistics = np.clip(text_statistics(texts), self.lowest, self.highest)
         return np.exp(-np.logaddexp(0, self.bad.log_density(statistics) - self.good.log_density(statistics)))
 
 
@@ -66,7 +70,7 @@ def fit_quality(
     text_column: str = "text",
     label_column: str = "quality",
 ) -> QualityModel:
-    """Fit on all documents that `labels` marks 0 or 1; only sums of their statistics reach the driver.
+    """Fit on all documents that `labels` marks 0 or 1; only sums and extremes of their statistics reach the driver.
 
     Each class's covariance is pulled towards the pooled one by `pooling`, then towards the diagonal of overall
     variances by `shrinkage` (Friedman, 1989). Null ids, null labels and ids with both labels are ignored, and a
@@ -87,10 +91,12 @@ def fit_quality(
     values = [F.lit(1.0), *(F.col("x")[i] for i in range(size))]
     upper = np.triu_indices(size + 1)
     sums = F.array(*(F.sum(values[i] * values[j]) for i, j in zip(*upper)))
-    moments = np.zeros((2, size + 1, size + 1))
-    for label, found in described.join(marks.where("label = top"), "id").groupBy("label").agg(sums).collect():
+    ends = (F.array(*map(end, values[1:])) for end in (F.min, F.max))
+    moments, seen = np.zeros((2, size + 1, size + 1)), []
+    for label, found, *extremes in described.join(marks.where("label = top"), "id").groupBy("label").agg(sums, *ends).collect():
         moments[label][upper] = moments[label].T[upper] = found
-    return _discriminant(moments, pooling, shrinkage)
+        seen += extremes
+    return _discriminant(moments, np.array(seen), pooling, shrinkage)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", name: str = "score") -> DataFrame:
@@ -106,7 +112,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     return docs.withColumn(name, probability(F.col(text_column).cast("string")))
 
 
-def _discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
+def _discriminant(moments: np.ndarray, extremes: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
     """`moments` holds per class the sum of outer products of (1, statistics)."""
     counts, size = moments[:, 0, 0], len(STATISTICS)
     log_priors = np.log((counts + 1) / (counts.sum() + 2))
@@ -123,7 +129,7 @@ def _discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> Qual
     for sums, log_prior in zip(moments, log_priors):
         shrunk = (1 - shrinkage) * ((1 - pooling) * covariance(sums) + pooling * pooled) + shrinkage * diagonal
         classes.append(Gaussian(sums[0, 1:] / sums[0, 0], np.linalg.inv(np.linalg.cholesky(shrunk)), log_prior))
-    return QualityModel(*classes)
+    return QualityModel(*classes, extremes.min(axis=0), extremes.max(axis=0))
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
