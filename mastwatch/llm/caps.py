@@ -20,12 +20,13 @@ from mastwatch.llm.frames import Columns, attach, for_each_group, row_key, settl
 from mastwatch.llm.vectors import is_usable, matrix, unit_rows
 from mastwatch.llm.words import bounds_of
 
-_FILTERS_PER_CODE = 4
+# Filters of one code share words and so tend to fail together: many codes with short lists are cheapest.
+_FILTERS_PER_CODE = 1
 _VECTORS_PER_FILTER = 8
 _LARGEST_CAP = 1e-3
-_LONGEST_SUBCODE = 256
+_LONGEST_SUBCODE = 1024
 _TRIAL_PAIRS = 2000
-_ROWS_AT_A_TIME = 1024
+_ROWS_AT_A_TIME = 256
 
 
 @dataclass(frozen=True)
