@@ -43,7 +43,9 @@ class Boosting:
         for _ in range(self.trees):
             chance = np.exp(-np.logaddexp(0, -logits))
             # Rows that are still wrong are always used; the others are sampled and weighted up.
-            odds = np.clip(np.abs(labels - chance) / max(np.abs(labels - chance).mean(), 1e-9) * self.row_share, 0.01, 1)
+            odds = np.clip(
+                np.abs(labels - chance) / max(np.abs(labels - chance).mean(), 1e-9) * self.row_share, 0.01, 1
+            )
             some = np.flatnonzero(random.random(size) < odds)
             tried = random.permutation(width)[: max(1, round(width * self.feature_share))]
             gradient, curvature = ((labels - chance) / odds)[some], (chance * (1 - chance) / odds)[some]
@@ -57,10 +59,14 @@ class Boosting:
         for level in range(self.depth):
             cells = node * _BINS + binned
             pull, weight = (
-                np.array([np.bincount(cell, values, _BINS << level) for cell in cells]).reshape(len(binned), -1, _BINS).cumsum(axis=2)
+                np.array(
+                    [np.bincount(cell, values, _BINS << level) for cell in cells]
+                ).reshape(len(binned), -1, _BINS).cumsum(axis=2)
                 for values in (gradient, curvature)
             )
-            gain = pull**2 / (weight + self.ridge) + (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + self.ridge)
+            gain = pull**2 / (weight + self.ridge) + (pull[..., -1:] - pull) ** 2 / (
+                weight[..., -1:] - weight + self.ridge
+            )
             feature, last_bin = np.divmod(gain.transpose(1, 0, 2).reshape(1 << level, -1).argmax(axis=1), _BINS)
             features.append(feature)
             bins.append(last_bin)
@@ -77,7 +83,9 @@ def _cuts(column: np.ndarray) -> np.ndarray:
     return np.pad(values, (0, _BINS - len(values)), constant_values=np.inf)
 
 
-def _tree_values(columns: np.ndarray, size: int, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+def _tree_values(
+    columns: np.ndarray, size: int, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
     """`columns` holds the `size` values of each feature, one feature after the other."""
     node, row, offsets = np.zeros(size, np.int64), np.arange(size), features * size
     for _ in range(len(leaves).bit_length() - 1):

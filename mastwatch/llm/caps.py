@@ -115,12 +115,19 @@ def near_duplicate_vectors(
     takes_part = is_usable(vector) & scope.isNotNull()
     node = F.when(takes_part, F.xxhash64(scope, vector))
     usable = rows.where(takes_part).select(
-        node.alias("node"), F.xxhash64(scope, F.size(vector)).alias("scope"), vector.alias("vector"), F.col(id_column).alias("id")
+        node.alias("node"),
+        F.xxhash64(scope, F.size(vector)).alias("scope"),
+        vector.alias("vector"),
+        F.col(id_column).alias("id"),
     )
     points = settle(
-        usable.groupBy("node", "scope").agg(F.count("*").alias("weight"), F.min("id").alias("id"), F.first("vector").alias("vector"))
+        usable.groupBy("node", "scope").agg(
+            F.count("*").alias("weight"), F.min("id").alias("id"), F.first("vector").alias("vector")
+        )
+    )
+    largest, count = (
+        value or 0 for value in points.groupBy("scope").count().agg(F.max("count"), F.sum("count")).first()
     )
-    largest, count = (value or 0 for value in points.groupBy("scope").count().agg(F.max("count"), F.sum("count")).first())
     codes = ProductCodes.design(largest, cosine, recall, seed)
     found = settle(_verified(points, codes, cosine, block_rows), count * codes.codes * _FILTERS_PER_CODE)
 
@@ -128,7 +135,10 @@ def near_duplicate_vectors(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = points.join(labels, "node", "left").join(degrees, "node", "left")
     n_links = F.col("weight") - 1 + F.coalesce("links", F.lit(0))
-    labelled = settle(labelled.select("node", "id", n_links.alias("n_links"), F.coalesce("component", "node").alias("component")), count)
+    labelled = settle(
+        labelled.select("node", "id", n_links.alias("n_links"), F.coalesce("component", "node").alias("component")),
+        count,
+    )
     firsts = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     results = labelled.join(firsts, "component").select("node", "n_links", "component_id")
 
@@ -177,7 +187,10 @@ def _verified(points: DataFrame, codes: ProductCodes, cosine: float, block_rows:
     sizes = entries.groupBy("filter").count().where("count > 1")
     blocks = F.ceil(F.col("count") / block_rows)
     meetings = entries.join(sizes, "filter").select(
-        "node", "filter", F.pmod("node", blocks).alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+        "node",
+        "filter",
+        F.pmod("node", blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
     tiles = meetings.join(decoded, "node").select(
         "filter",

@@ -65,13 +65,23 @@ _UNSHOWN = {
     for name in "script style title textarea noscript template iframe svg".split()
 }
 # For an element, the open ones that its start ends.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""", re.DOTALL
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""  # a tag with its attributes
+    r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",  # a comment or a declaration
+    re.DOTALL,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_PROMISING = Mark.TITLE | Mark.ARTICLE | Mark.MAIN | Mark.CONTENT_WORD
 _UNWANTED = Mark.FURNITURE | Mark.FURNITURE_WORD | Mark.COMMENT_WORD
 
 
@@ -148,12 +158,17 @@ class Forest:
     def features(self) -> np.ndarray:
         """A row per node: its marks and those above and below it, densities of its subtree, its place among its
         siblings, and where it lies relative to the page's title and to its densest run of paragraphs."""
-        parent, end, marks, depth, linked = (np.array(values, np.int64) for values in (self.parent, self.end, self.marks, self.depth, self.linked))
+        parent, end, marks, depth, linked = (
+            np.array(values, np.int64) for values in (self.parent, self.end, self.marks, self.depth, self.linked)
+        )
         size, node, roots = len(parent), np.arange(len(parent)), np.array(self.roots, np.int64)
         page = np.cumsum(parent == node) - 1
         root, own = roots[page], np.array([len(text) for text in self.text], np.int64)
         element = np.where(own > 0, parent, node)
 
+        def has(mark: Mark) -> np.ndarray:
+            return (marks & int(mark)) > 0
+
         def below(values: np.ndarray) -> np.ndarray:
             sums = np.concatenate([[0], np.cumsum(values)])
             return sums[end] - sums[node]
@@ -168,18 +183,19 @@ class Forest:
         def relative_to(target: np.ndarray) -> list[np.ndarray]:
             holds = (node <= target) & (target < end)
             shared = above(holds) - 1
-            return [holds, np.sign(node - target), depth[target] - shared, depth[element] - shared, before - before[target]]
+            return [
+                holds, np.sign(node - target), depth[target] - shared, depth[element] - shared, before - before[target]
+            ]
 
         chars, links, blocks = below(own), below(linked), below(own > 0)
         before = np.cumsum(own) - own
         link_density, share = links / np.maximum(chars, 1), chars / np.maximum(chars[root], 1)
-        flags = [(marks & mark) > 0 for mark in map(int, Mark)]
-        unwanted = (marks & int(_UNWANTED)) > 0
+        is_in_main = above(has(Mark.ARTICLE | Mark.MAIN)) > 0
+        title = first_best(has(Mark.TITLE) * (2 + is_in_main - link_density))
         # Wrappers around the title are often named after what they also hold, as in "with-sidebar".
-        title = first_best(((marks & int(Mark.TITLE)) > 0) * (2 + (above((marks & int(Mark.ARTICLE | Mark.MAIN)) > 0) > 0) - link_density))
-        shunned = above(unwanted & ~((node <= title) & (title < end)))
+        shunned = above(has(_UNWANTED) & ~((node <= title) & (title < end)))
         prose = (own - linked) * (shunned == 0)
-        container = np.where((marks[parent] & int(Mark.PARAGRAPH)) > 0, parent[parent], parent)
+        container = np.where(has(Mark.PARAGRAPH)[parent], parent[parent], parent)
         held = np.bincount(container, prose, size)
         densest = first_best(held)
 
@@ -189,15 +205,21 @@ class Forest:
         has_next = following != element
         preceding[following[has_next & (own == 0)]] = element[has_next & (own == 0)]
         preceding = preceding[element]
-        _, kind, alike = np.unique(np.stack([parent, marks, np.minimum(blocks, 3)], 1) @ [1 << 20, 4, 1], return_inverse=True, return_counts=True)
+        # Siblings of the same marks and make, as comments and teasers are.
+        make = parent << 20 | marks << 2 | np.minimum(blocks, 3)
+        _, kind, alike = np.unique(make, return_inverse=True, return_counts=True)
         outer = parent[element]
         columns = [
             own > 0,
-            *(flag[element] for flag in flags),
-            *(above(flag) for flag in flags[1:]),
-            *(below(flag)[place] > 0 for flag in (flags[1], flags[6], flags[7], flags[10]) for place in (node, root)),
+            *(has(mark)[element] for mark in Mark),
+            *(above(has(mark)) for mark in ~Mark.PARAGRAPH),
+            *(below(has(mark))[place] > 0 for mark in _PROMISING for place in (node, root)),
             shunned,
-            *(values[place] for values in (chars, link_density, share, blocks, chars / np.maximum(blocks, 1)) for place in (node, outer)),
+            *(
+                values[place]
+                for values in (chars, link_density, share, blocks, chars / np.maximum(blocks, 1))
+                for place in (node, outer)
+            ),
             below(prose) / np.maximum(below(prose)[root], 1),
             held[outer] / np.maximum(held[densest], 1),
             depth,
@@ -206,7 +228,11 @@ class Forest:
             chars / np.maximum(chars[outer], 1),
             (before - before[outer]) / np.maximum(chars[outer], 1),
             (before - before[root]) / np.maximum(chars[root], 1),
-            *(values[place] for values in (chars, link_density, flags[0]) for place in (preceding, following)),
+            *(
+                values[place]
+                for values in (chars, link_density, has(Mark.PARAGRAPH))
+                for place in (preceding, following)
+            ),
             *relative_to(title),
             *relative_to(densest),
         ]

@@ -21,7 +21,9 @@ def made_up_pages(spark: SparkSession, count: int = 2000, first: int = 0) -> Dat
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages = [MadeUpPage(number) for number in batch["id"].to_pylist()]
-            yield pa.record_batch({"html": [page.html for page in pages], "main_text": [page.main_text for page in pages]})
+            yield pa.record_batch(
+                {"html": [page.html for page in pages], "main_text": [page.main_text for page in pages]}
+            )
 
     return spark.range(first, first + count).mapInArrow(make, "html string, main_text string")
 

@@ -55,7 +55,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """
     name = private_name()
     extended = rows.withColumn(name, F.explode(F.array(struct)))
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    return extended.withColumns(
+        {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    ).drop(name)
 
 
 def for_each_group(

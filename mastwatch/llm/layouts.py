@@ -5,6 +5,7 @@ and whether parts are named by their tags, by their classes or not at all.
 """
 
 import random
+from collections.abc import Callable
 from string import ascii_lowercase
 
 from mastwatch.llm.dom import ATTRIBUTE_WORDS, Mark
@@ -15,7 +16,9 @@ class MadeUpPage:
 
     def __init__(self, number: int):
         self._random = random.Random(number)
-        self._tags, self._names = self._random.choice([(1, 0.1), (0.9, 0.9), (0.9, 0.5), (0, 1), (0, 0.9), (0.4, 0.7), (0, 0)])
+        self._tags, self._names = self._random.choice(
+            [(1, 0.1), (0.9, 0.9), (0.9, 0.5), (0, 1), (0, 0.9), (0.4, 0.7), (0, 0)]
+        )
         self._wanted: list[str] = []
         self.html = f"<html><body>{self._body()}</body></html>"
         self.main_text = "\n".join(self._wanted)
@@ -27,12 +30,14 @@ class MadeUpPage:
         count = round(fewest * (most / fewest) ** self._random.random())
         return " ".join("".join(self._random.choices(ascii_lowercase, k=5)) for _ in range(count))
 
-    def _several(self, part, fewest: int, most: int) -> str:
+    def _several(self, part: Callable[[], str], fewest: int, most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(fewest, most)))
 
     def _box(self, inner: str, tag: str = "div", mark: Mark | None = None, surely: bool = False) -> str:
         tag = tag if self._often(self._tags) else "div"
-        names = [self._random.choice(ATTRIBUTE_WORDS[mark].split())] if mark and (surely or self._often(self._names)) else []
+        names = [self._random.choice(ATTRIBUTE_WORDS[mark].split())] if mark and (
+            surely or self._often(self._names)
+        ) else []
         if names and self._often(0.15):
             names.append(self._random.choice(ATTRIBUTE_WORDS[Mark.CONTENT_WORD].split()))
         return f'<{tag} class="{"-".join(names)}">{inner}</{tag}>'
@@ -62,7 +67,9 @@ class MadeUpPage:
 
     def _notice(self, surely: bool = False) -> str:
         button = f"<button>{self._words(1, 2)}</button>" if self._often(0.2) else ""
-        return self._box(self._blurb(2, 60) + button, self._random.choice(["div", "div", "aside"]), Mark.FURNITURE_WORD, surely)
+        return self._box(
+            self._blurb(2, 60) + button, self._random.choice(["div", "div", "aside"]), Mark.FURNITURE_WORD, surely
+        )
 
     def _form(self) -> str:
         return f"<form>{self._heading(0.3)}{self._blurb(1, 30)}<input><button>{self._words(1, 2)}</button></form>"
@@ -80,14 +87,20 @@ class MadeUpPage:
 
         def comment() -> str:
             author = f"<div>{self._link() if self._often(0.4) else self._words(1, 5)}</div>" if signed else ""
-            text = self._several(lambda: f"<p>{self._words(3, 150)}</p>", 1, 2) if self._often(0.8) else self._words(3, 150)
+            text = self._several(
+                lambda: f"<p>{self._words(3, 150)}</p>", 1, 2
+            ) if self._often(0.8) else self._words(3, 150)
             return self._box(author + text, tag, Mark.COMMENT_WORD if named else None)
 
-        inner = self._heading() + self._wrapped(self._several(comment, 1, 7)) + (self._form() if self._often(0.3) else "")
+        inner = self._heading() + self._wrapped(self._several(comment, 1, 7)) + (
+            self._form() if self._often(0.3) else ""
+        )
         return self._box(inner, "section", Mark.COMMENT_WORD, surely)
 
     def _header(self) -> str:
-        name = self._random.choice(["", f"<h1>{self._link()}</h1>", f"<div>{self._words(1, 8)}</div>", self._blurb(2, 15)])
+        name = self._random.choice(
+            ["", f"<h1>{self._link()}</h1>", f"<div>{self._words(1, 8)}</div>", self._blurb(2, 15)]
+        )
         return self._box(name + (self._menu() if self._often(0.6) else ""), "header", Mark.HEADER_WORD)
 
     def _footer(self) -> str:
@@ -100,6 +113,9 @@ class MadeUpPage:
         self._wanted.append(f"{text} {link}".strip())
         return f'<{tag}>{text} <a href="/">{link}</a></{tag}>'
 
+    def _table_row(self) -> str:
+        return f"<tr>{self._several(lambda: self._text('td', 1, 6), 2, 3)}</tr>"
+
     def _block(self, paragraph: str, fewest: int) -> str:
         kind = self._random.random()
         if kind < 0.08:
@@ -107,7 +123,7 @@ class MadeUpPage:
         if kind < 0.12:
             return f"<ul>{self._several(lambda: self._text('li', 1, 30), 2, 6)}</ul>"
         if kind < 0.14:
-            return f"<table>{self._several(lambda: f'<tr>{self._several(lambda: self._text("td", 1, 6), 2, 3)}</tr>', 1, 4)}</table>"
+            return f"<table>{self._several(self._table_row, 1, 4)}</table>"
         if kind < 0.16:
             return f"<blockquote>{self._text('p', 4, 80)}</blockquote>"
         if kind < 0.19:
@@ -126,7 +142,9 @@ class MadeUpPage:
 
         def run() -> str:
             blocks = self._random.choice([1, 2, 4, 8, 20])
-            return self._several(lambda: self._block(paragraph, fewest) + (self._interruption() if self._often(busy) else ""), 1, blocks)
+            return self._several(
+                lambda: self._block(paragraph, fewest) + (self._interruption() if self._often(busy) else ""), 1, blocks
+            )
 
         body = self._several(lambda: f"<section>{run()}</section>", 2, 3) if self._often(0.12) else run()
         body = self._box(body, "div", Mark.CONTENT_WORD) if self._often(0.3) else body
@@ -137,7 +155,7 @@ class MadeUpPage:
             return title + self._box(body + tail, "article", Mark.CONTENT_WORD)
         return self._box(title + body + tail, "article", Mark.CONTENT_WORD)
 
-    def _some(self, *parts: tuple) -> str:
+    def _some(self, *parts: tuple[Callable[[], str], float]) -> str:
         return "".join(self._wrapped(part(), 0.15) for part, chance in parts if self._often(chance))
 
     def _body(self) -> str:

@@ -61,12 +61,11 @@ def mix_sources(
     plan = _plan(sized, recipe)
     choices = plan.join(_last_epoch(sized, plan), "pattern", "left")
 
-    row, choice = private_name(), private_name()
+    row, choice, details = private_name(), private_name(), private_name()
     rows = docs.withColumn(row, F.struct(size.alias("size"), draw.alias("draw"))).withColumn(choice, F.to_json(sources))
-    details = private_name()
     rows = lookup_join(rows, choices.select(F.col("pattern").alias(choice), F.struct("*").alias(details)), [choice])
     own, told = F.col(row), F.col(details)
-    bin_ = _bin(own["draw"], told["bins"])
+    bin_ = F.pmod(own["draw"], told["bins"])
     drawn = (bin_ < told["last_bin"]) | ((bin_ == told["last_bin"]) & F.array_contains(told["picked"], own["draw"]))
     copies = F.when(own["size"] > 0, told["epochs"] + F.coalesce(drawn, F.lit(False)).cast("int")).otherwise(0)
 
@@ -90,10 +89,6 @@ def _membership(docs: DataFrame, column: str) -> Column:
     return F.array(F.col(column).cast("string"))
 
 
-def _bin(draw: Column, bins: Column) -> Column:
-    return F.pmod(draw, bins)
-
-
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Per `pattern`: its `flow` in words, as full `epochs` and a `rest`, and the sources that take it."""
     totals = sized.groupBy("sources").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
@@ -124,7 +119,8 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
         for pattern, flow in zip(patterns, flows)
     ]
     schema = (
-        "pattern string, flow long, epochs int, rest long, bins long, takers array<struct<source: string, up_to: long>>,"
+        "pattern string, flow long, epochs int, rest long, bins long, "
+        "takers array<struct<source: string, up_to: long>>, "
         "quotas array<struct<source: string, source_size: long, target: double>>"
     )
     return settle(sized.sparkSession.createDataFrame(rows, schema).coalesce(1))
@@ -136,23 +132,30 @@ def _last_epoch(sized: DataFrame, plan: DataFrame) -> DataFrame:
     The draw deals a pattern over bins of a few hundred documents, so only one bin is looked at row by row. There
     each document that still fits is taken, and then the smallest other one if that comes nearer.
     """
+    # Both broadcasts have a row per pattern, and `max_patterns` bounds those.
     wanted = F.broadcast(plan.where("rest > 0").select("pattern", "rest", "bins"))
     rows = sized.where("size > 0").withColumn("pattern", F.to_json("sources")).join(wanted, "pattern")
-    rows = rows.withColumn("last_bin", _bin(F.col("draw"), F.col("bins")))
+    rows = rows.withColumn("last_bin", F.pmod("draw", "bins"))
     bins = settle(rows.groupBy("pattern", "rest", "last_bin").agg(F.sum("size").alias("words")))
     summed = running_totals(bins, ["pattern"], [F.col("last_bin")], ["words"])
     last = summed.withColumn("left", F.expr("rest - words_so_far + words")).where("left > 0 AND left <= words")
     inside = rows.join(F.broadcast(last.select("pattern", "last_bin", "left")), ["pattern", "last_bin"])
     draws = inside.groupBy("pattern", "last_bin", "left", "draw").agg(F.sum("size").alias("size"))
-    listed = draws.groupBy("pattern", "last_bin", "left").agg(F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("docs"))
+    listed = draws.groupBy("pattern", "last_bin", "left").agg(
+        F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("docs")
+    )
 
     def take_if_it_fits(state: Column, doc: Column) -> Column:
-        taken = F.struct((state["left"] - doc["size"]).alias("left"), F.array_append(state["picked"], doc["draw"]).alias("picked"))
+        taken = F.struct(
+            (state["left"] - doc["size"]).alias("left"), F.array_append(state["picked"], doc["draw"]).alias("picked")
+        )
         return F.when(doc["size"] <= state["left"], taken).otherwise(state)
 
     start = F.struct("left", F.array().cast("array<long>").alias("picked"))
     fitted = listed.withColumn("fit", F.aggregate("docs", start, take_if_it_fits))
     others = F.filter("docs", lambda doc: ~F.array_contains("fit.picked", doc["draw"]))
-    smallest = F.array_min(F.transform(others, lambda doc: F.struct(doc["size"].alias("size"), doc["draw"].alias("draw"))))
+    smallest = F.array_min(
+        F.transform(others, lambda doc: F.struct(doc["size"].alias("size"), doc["draw"].alias("draw")))
+    )
     nearer = F.when(smallest["size"] < 2 * F.col("fit.left"), F.array_append("fit.picked", smallest["draw"]))
     return fitted.select("pattern", "last_bin", F.coalesce(nearer, "fit.picked").alias("picked"))

@@ -98,20 +98,26 @@ def nearest_neighbours(
         if not best:
             return None
         scores, ids = zip(*best)
-        query_ids, ranks = np.repeat(lists["query_id"][0].as_py(), len(best)), np.arange(1, len(best) + 1, dtype=np.int32)
+        query_ids, ranks = np.repeat(lists["query_id"][0].as_py(), len(best)), np.arange(
+            1, len(best) + 1, dtype=np.int32
+        )
         return {"query_id": query_ids, "rank": ranks, "id": np.array(ids), "score": np.array(scores)}
 
     tiles = meeting(asking, True, "row", "column", offered_blocks).unionByName(
         meeting(offered, False, "column", "row", asking_blocks)
     )
-    lists = for_each_group(tiles, ["length", "row", "column"], search, "query_id long, scores array<double>, ids array<long>")
+    lists = for_each_group(
+        tiles, ["length", "row", "column"], search, "query_id long, scores array<double>, ids array<long>"
+    )
     merged = for_each_group(lists, ["query_id"], merge, "query_id long, rank int, id long, score double")
     return merged.withColumnRenamed("id", id_column)
 
 
 def _blocks(rows: DataFrame, id_column: str, vector_column: str, block_values: int) -> tuple[DataFrame, int]:
     items = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    items = items.where(F.isnotnull("id") & is_usable(F.col("vector"))).groupBy("id").agg(F.min("vector").alias("vector"))
+    items = items.where(F.isnotnull("id") & is_usable(F.col("vector"))).groupBy("id").agg(
+        F.min("vector").alias("vector")
+    )
     items = settle(items.withColumn("length", F.size("vector")))
     values = items.agg(F.sum(F.greatest("length", F.lit(_LEAST_WEIGHT)))).first()[0] or 1
     blocks = math.ceil(values / block_values)
@@ -119,7 +125,9 @@ def _blocks(rows: DataFrame, id_column: str, vector_column: str, block_values: i
 
 
 def _tiles(ids: np.ndarray, vectors: np.ndarray, size: int) -> list[Quantised]:
-    return [Quantised.of(ids[first : first + size], vectors[first : first + size]) for first in range(0, len(ids), size)]
+    return [
+        Quantised.of(ids[first : first + size], vectors[first : first + size]) for first in range(0, len(ids), size)
+    ]
 
 
 def _best(queries: Quantised, tiles: list[Quantised], k: int) -> list[Heap]:

@@ -93,7 +93,9 @@ def fit_quality(
     sums = F.array(*(F.sum(values[i] * values[j]) for i, j in zip(*upper)))
     ends = (F.array(*map(end, values[1:])) for end in (F.min, F.max))
     moments, seen = np.zeros((2, size + 1, size + 1)), []
-    for label, found, *extremes in described.join(marks.where("label = top"), "id").groupBy("label").agg(sums, *ends).collect():
+    for label, found, *extremes in described.join(
+        marks.where("label = top"), "id"
+    ).groupBy("label").agg(sums, *ends).collect():
         moments[label][upper] = moments[label].T[upper] = found
         seen += extremes
     return _discriminant(moments, np.array(seen), pooling, shrinkage)
@@ -160,7 +162,11 @@ def _statistics(words: Words) -> np.ndarray:
         of_words((hashes == np.roll(hashes, 1)) & (position > 0)),
         np.bincount(again.astype(np.int64), minlength=len(words.counts)),
     ]
-    sizes = [words.counts, (letters + _PRIOR_BYTES) / (words.counts + _PRIOR_WORDS), words.counts / of_bytes(words.data == 0x0A)]
+    sizes = [
+        words.counts,
+        (letters + _PRIOR_BYTES) / (words.counts + _PRIOR_WORDS),
+        words.counts / of_bytes(words.data == 0x0A),
+    ]
     shares = [count / (letters + _PRIOR_BYTES) for count in per_byte]
     shares += [count / (words.counts + _PRIOR_WORDS) for count in per_word]
     return np.column_stack([*np.log1p(sizes), *np.arcsin(np.sqrt(shares))])

@@ -89,12 +89,14 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's url is allowed: by the longest fitting rule, or else by its host's place in the link graph."""
+    """Whether each page's url is allowed: by the longest fitting rule, or else by its host's links."""
     pages = read_table(spark, data_dir, "pages")
     links = settle(host_links(pages))
     hosts = pages.select(host_of(F.col("url")).alias("host")).union(links.select("target"))
     scores = host_scores(links, seed_hosts(hosts, settings.URL_RULES, settings.BLOCKED_HOST_WORDS))
-    return judge_urls(pages, settings.URL_RULES, scores).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+    return judge_urls(pages, settings.URL_RULES, scores).select(
+        "page_id", "host", "path", "rule", "verdict", "trust", "distrust"
+    )
 
 
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,9 @@ class Recompression:
         return keys, first, np.diff(np.flatnonzero(opens), append=len(windows))
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """Cut from every text the words covered by a `window`-word sequence that also starts anywhere else.
 
     All occurrences go, in one document or in several, judged on the input. A cut word takes the white space
@@ -93,7 +95,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
             words = Words(batch["text"][part])
             keys, first, counts = scheme.anchors(words)
             row = np.searchsorted(words.bounds, first, "right") - 1
-            yield entries_of(keys, batch["owner"][part].to_numpy()[row], (first - words.bounds[row]) * window + counts - 1)
+            yield entries_of(
+                keys, batch["owner"][part].to_numpy()[row], (first - words.bounds[row]) * window + counts - 1
+            )
 
     def verify(batch: pa.RecordBatch) -> Iterator[Entries]:
         for part in slices(batch["text"]):
@@ -113,7 +117,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_column: str = "doc_id",
     stretches = settle(repeated_entries(texts, reveal, anchors, copies_count=True).drop("keys"), anchors)
     suspects = stretches.agg(F.sum(F.size("slots"))).first()[0] or 0
     windows = suspects * window // 4
-    repeats = settle(repeated_entries(texts.join(stretches, "owner"), verify, windows, copies_count=True).drop("keys"), windows)
+    repeats = settle(
+        repeated_entries(texts.join(stretches, "owner"), verify, windows, copies_count=True).drop("keys"), windows
+    )
 
     starts, kept = private_name(), private_name()
     result = cut(text, starts).cast(f"struct<{kept}: string, n_words: long, n_removed: long>")

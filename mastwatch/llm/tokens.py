@@ -66,7 +66,10 @@ class Encoder:
             spans = zip(words.starts[missing[first]].tolist(), words.ends[missing[first]].tolist())
             data = words.data.tobytes()
             lines = [data[start:end] for start, end in spans]
-            calls = (b"\n".join(lines[done : done + _WORDS_PER_CALL]) + b"\n" for done in range(0, len(lines), _WORDS_PER_CALL))
+            calls = (
+                b"\n".join(lines[done : done + _WORDS_PER_CALL]) + b"\n"
+                for done in range(0, len(lines), _WORDS_PER_CALL)
+            )
             ids = np.concatenate([self._ids(call) for call in calls])
             is_end = ids == self._tokenizer.token_to_id("\n")
             new_counts = np.diff(np.flatnonzero(is_end), prepend=-1) - 1

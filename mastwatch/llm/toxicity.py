@@ -59,20 +59,24 @@ class ToxicityChain:
 def with_cue_categories(
     examples: DataFrame, cues: Mapping[str, Sequence[str]], label_column: str = "toxic", text_column: str = "text"
 ) -> DataFrame:
-    """Weak labels where only toxicity as a whole is marked: a toxic text is in each category of which it has a cue word."""
+    """Weak labels where only toxicity itself is marked: a toxic text is in each category whose cue words it has."""
 
     def has_cue(words: Sequence[str]) -> Column:
         return F.coalesce(F.col(text_column).rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"), F.lit(False))
 
     label = F.col(label_column).cast("int")
-    return examples.withColumns({name: F.when(label == 1, has_cue(words).cast("int")).otherwise(label) for name, words in cues.items()})
+    return examples.withColumns(
+        {name: F.when(label == 1, has_cue(words).cast("int")).otherwise(label) for name, words in cues.items()}
+    )
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_column: str = "toxic", max_rows: int = 20_000, id_column: str = "doc_id"
 ) -> DataFrame:
     """The documents of at most `max_rows` labelled ids, chosen by hash, with their label. Of two labels, 1 wins."""
-    marks = labels.select(id_column, label_column).dropna().groupBy(id_column).agg(F.max(label_column).alias(label_column))
+    marks = labels.select(id_column, label_column).dropna().groupBy(id_column).agg(
+        F.max(label_column).alias(label_column)
+    )
     chosen = marks.orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
     return docs.drop(label_column).join(F.broadcast(chosen), id_column)
 
@@ -123,7 +127,9 @@ def fit_chain(
     return ToxicityChain(tuple(categories), vocabulary, tuple(weights))
 
 
-def score_toxicity(docs: DataFrame, chain: ToxicityChain, text_column: str = "text", name: str = "toxicity") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, chain: ToxicityChain, text_column: str = "text", name: str = "toxicity"
+) -> DataFrame:
     """Add the struct `name`, replacing any column so named, with each category's probability for the whole text.
 
     A null text is scored as an empty one, equal texts score alike, and no rows give no rows. No shuffle.
@@ -184,28 +190,41 @@ def _vocabulary(rows: DataFrame, total: int, categories: int, per_category: int)
     def counted(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         if not tables:
             return []
-        groups = pa.concat_tables(tables).group_by(["term", "pattern"], use_threads=False).aggregate([([], "count_all")])
+        groups = (
+            pa.concat_tables(tables).group_by(["term", "pattern"], use_threads=False).aggregate([([], "count_all")])
+        )
         return groups.rename_columns({"count_all": "texts"}).to_batches(50_000)
 
-    inside = [F.sum(F.col("texts") * F.getbit("pattern", F.lit(link))).alias(f"in_{link}") for link in range(categories)]
-    counts = rows.mapInArrow(count, "term long, pattern long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"), *inside)
+    inside = [
+        F.sum(F.col("texts") * F.getbit("pattern", F.lit(link))).alias(f"in_{link}") for link in range(categories)
+    ]
+    counts = rows.mapInArrow(count, "term long, pattern long, texts long").groupBy("term").agg(
+        F.sum("texts").alias("texts"), *inside
+    )
     positives = rows.agg(*(F.sum(F.col("labels")[link]) for link in range(categories))).first()
-    strengths = [_g_statistic(F.col(f"in_{link}"), F.col("texts"), (positives[link] or 0) / max(total, 1)) for link in range(categories)]
+    strengths = [
+        _g_statistic(F.col(f"in_{link}"), F.col("texts"), (positives[link] or 0) / max(total, 1))
+        for link in range(categories)
+    ]
     strong = settle(counts.select("term", F.array(*strengths).alias("g")).where(F.array_max("g") >= _SIGNIFICANT))
     chosen = set()
     for link in range(categories):
         strength = F.col("g")[link]
-        chosen.update(row.term for row in strong.where(strength >= _SIGNIFICANT).orderBy(strength.desc(), "term").take(per_category))
+        chosen.update(
+            row.term
+            for row in strong.where(strength >= _SIGNIFICANT).orderBy(strength.desc(), "term").take(per_category)
+        )
     return np.array(sorted(chosen), np.int64)
 
 
 def _g_statistic(inside: Column, texts: Column, share: float) -> Column:
-    """How surprising it is that `inside` of a term's `texts` are in a category that holds `share` of all; 0 if fewer."""
+    """How surprising it is that `inside` of a term's `texts` are in a category with `share` of all; 0 if fewer."""
 
     def part(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
 
-    return F.when(inside > texts * share, 2 * (part(inside, texts * share) + part(texts - inside, texts * (1 - share)))).otherwise(0.0)
+    surprise = 2 * (part(inside, texts * share) + part(texts - inside, texts * (1 - share)))
+    return F.when(inside > texts * share, surprise).otherwise(0.0)
 
 
 def _design(terms: pa.Array, vocabulary_size: int) -> Design:

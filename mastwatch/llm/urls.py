@@ -90,7 +90,9 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     rounds = reduce(DataFrame.union, (gain.withColumn("is_seed", F.lit(not step)) for step, gain in enumerate(gains)))
     suspect = (total(BLOCK) >= propagation.threshold) & (total(BLOCK) > total(ALLOW))
     blocked = F.bool_or(F.col("is_seed") & (F.col("verdict") == BLOCK)) | suspect
-    return rounds.groupBy("host").agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"), blocked.alias("blocked"))
+    return rounds.groupBy("host").agg(
+        total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"), blocked.alias("blocked")
+    )
 
 
 def judge_urls(rows: DataFrame, rules: Sequence[Rule], scores: DataFrame, url_column: str = "url") -> DataFrame:

@@ -30,7 +30,9 @@ def test_quality_scores_equal_the_textbook_formula_and_hold_on_unseen_texts(spar
     marks = [(number, int(number % 4 > 0)) for number in range(120)]
     labels = frame(spark, [*marks, *marks[:9], (None, 1), (121, None), (122, 0), (122, 1)], "doc_id long, quality int")
     docs = documents(spark, texts)
-    scores = np.array([score for _, score in rows_of(score_quality(docs, fit_quality(docs, labels)), "doc_id", "score")])
+    scores = np.array(
+        [score for _, score in rows_of(score_quality(docs, fit_quality(docs, labels)), "doc_id", "score")]
+    )
     assert list(scores[120:] >= 0.7) == [number % 4 > 0 for number in range(120, 240)]
 
     x, good = text_statistics(pa.array(texts)), np.arange(120) % 4 > 0
@@ -38,7 +40,9 @@ def test_quality_scores_equal_the_textbook_formula_and_hold_on_unseen_texts(spar
     pooled = sum(len(rows) * np.cov(rows.T, ddof=0) for rows in classes) / 120
     densities = []
     for rows in classes:
-        spread = 0.9 * (0.8 * np.cov(rows.T, ddof=0) + 0.2 * pooled) + 0.1 * np.diag(np.maximum(x[:120].var(axis=0), 1e-3))
+        spread = 0.9 * (0.8 * np.cov(rows.T, ddof=0) + 0.2 * pooled) + 0.1 * np.diag(
+            np.maximum(x[:120].var(axis=0), 1e-3)
+        )
         centred = np.clip(x, x[:120].min(axis=0), x[:120].max(axis=0)) - rows.mean(axis=0)
         distance = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(spread), centred)
         densities.append(np.log(len(rows) + 1) - (np.linalg.slogdet(spread)[1] + distance) / 2)
@@ -53,10 +57,14 @@ def test_quality_of_odd_rows_and_without_examples(spark):
     scored = score_quality(with_clashes(documents(spark, [*ODD_TEXTS, ends_badly])), model)
     assert_clashes_pass_through(scored, "score")
     scores = [score for _, score in rows_of(scored, "doc_id", "score")]
-    assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1] and scores[3] == scores[4] and scores[-1] < 0.1
+    assert all(
+        0 <= score <= 1 for score in scores
+    ) and scores[0] == scores[1] and scores[3] == scores[4] and scores[-1] < 0.1
     assert score_quality(docs.limit(0), model).collect() == []
     for examples, share in ((labels.limit(0), 0.5), (labels.where("quality = 1"), 31 / 32)):
-        assert [row.score for row in score_quality(docs, fit_quality(docs, examples)).collect()] == pytest.approx([share] * 40)
+        assert [
+            row.score for row in score_quality(docs, fit_quality(docs, examples)).collect()
+        ] == pytest.approx([share] * 40)
 
 
 def rude_examples(count):
@@ -70,8 +78,14 @@ def rude_examples(count):
 
 def test_the_chain_tells_categories_on_unseen_texts_and_uses_earlier_ones(spark):
     rows = list(rude_examples(900))
-    docs = frame(spark, [*rows, (None, None, 0, 0, 0), (1, "x", None, 0, 0)], "doc_id long, text string, insult int, threat int, toxic int")
-    chain = fit_chain(with_clashes(docs).where("doc_id < 600 OR doc_id IS NULL"), ["insult", "threat", "toxic"], max_rows=500)
+    docs = frame(
+        spark,
+        [*rows, (None, None, 0, 0, 0), (1, "x", None, 0, 0)],
+        "doc_id long, text string, insult int, threat int, toxic int",
+    )
+    chain = fit_chain(
+        with_clashes(docs).where("doc_id < 600 OR doc_id IS NULL"), ["insult", "threat", "toxic"], max_rows=500
+    )
     scored = score_toxicity(docs.where("doc_id >= 600"), chain).select("doc_id", "toxicity.*")
     assert [tuple(round(p) for p in row[1:]) for row in rows_of(scored)] == [row[2:] for row in rows[600:]]
     assert [len(weights) - len(chain.vocabulary) for weights in chain.weights] == [1, 2, 3]

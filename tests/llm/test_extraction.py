@@ -14,14 +14,22 @@ from tests.support import frame, rows_of
 # Pages made up for the test, written by hand rather than drawn from the training layouts.
 A, B, C, D, E = (" ".join(prose(size, size)) + "." for size in (70, 45, 90, 55, 14))
 MENU = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(6, 0))
-ARTICLE = f"<h1>A title</h1><p>{A}</p><h2>Part two</h2><p>{B}</p><ul><li>first point</li><li>second one</li></ul><p>{C}</p>"
+FIRST_PART = f"<h1>A title</h1><p>{A}</p>"
+SECOND_PART = f"<h2>Part two</h2><p>{B}</p><ul><li>first point</li><li>second one</li></ul><p>{C}</p>"
+ARTICLE = FIRST_PART + SECOND_PART
 MAIN_TEXT = "\n".join(["A title", A, "Part two", B, "first point", "second one", C])
+COMMENT = f"<div class=comment><b>Reader</b><p>{D}</p></div>"
 LAYOUTS = {
-    "tags": f"<header><nav><ul>{MENU}</ul></nav></header><main><article>{ARTICLE}</article></main><aside><p>{D}</p></aside><footer>{E}</footer>",
-    "classes": f'<div id="topNav"><ul>{MENU}</ul></div><div class="cookie-bar">{E}</div><div class="wrap has-sidebar"><div class="post-body">{ARTICLE}</div><div class="sidebar"><p>{D}</p></div></div><div class="site-footer">{E}</div>',
-    "nameless": f'<div class="x1"><ul>{MENU}</ul></div><div class="x2">{ARTICLE}</div><div class="x3"><h3>More</h3><ul>{MENU}</ul></div><div class="x4">{E}</div>',
-    "comments": f'<article>{ARTICLE}<section id="comments"><h3>Replies</h3>{f"<div class=comment><b>Reader</b><p>{D}</p></div>" * 6}</section></article>',
-    "interrupted": f"<article>{ARTICLE.replace('<h2>', f'<div class=ad-slot>{E}</div><form><p>{E}</p><input></form><h2>')}<div hidden>{D}</div></article>",
+    "tags": f"<header><nav><ul>{MENU}</ul></nav></header><main><article>{ARTICLE}</article></main>"
+    f"<aside><p>{D}</p></aside><footer>{E}</footer>",
+    "classes": f'<div id="topNav"><ul>{MENU}</ul></div><div class="cookie-bar">{E}</div><div class="wrap has-sidebar">'
+    f'<div class="post-body">{ARTICLE}</div><div class="sidebar"><p>{D}</p></div></div>'
+    f'<div class="site-footer">{E}</div>',
+    "nameless": f'<div class="x1"><ul>{MENU}</ul></div><div class="x2">{ARTICLE}</div>'
+    f'<div class="x3"><h3>More</h3><ul>{MENU}</ul></div><div class="x4">{E}</div>',
+    "comments": f'<article>{ARTICLE}<section id="comments"><h3>Replies</h3>{COMMENT * 6}</section></article>',
+    "interrupted": f"<article>{FIRST_PART}<div class=ad-slot>{E}</div><form><p>{E}</p><input></form>{SECOND_PART}"
+    f"<div hidden>{D}</div></article>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td colspan=2>{E}</table>",
 }
 
@@ -45,7 +53,14 @@ def test_blocks_are_read_from_sloppy_markup(html, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["<p>", "</p>", "<div class=ad>", "</div>", "<td>", "<a href>", "<", "x", " "])).map("".join), min_size=1))
+@given(
+    st.lists(
+        st.lists(
+            st.sampled_from(["<p>", "</p>", "<div class=ad>", "</div>", "<td>", "<a href>", "<", "x", " "])
+        ).map("".join),
+        min_size=1,
+    )
+)
 def test_features_are_finite_and_do_not_depend_on_other_pages(pages):
     together = Forest(pages).features()
     assert np.isfinite(together).all()
@@ -55,7 +70,11 @@ def test_features_are_finite_and_do_not_depend_on_other_pages(pages):
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(-5, 5)), min_size=1, max_size=8))
 def test_decoding_finds_the_best_choice_without_orphans(nodes):
     parent, logits = [above % max(node, 1) for node, (above, _) in enumerate(nodes)], [logit for _, logit in nodes]
-    choices = [kept for kept in product((False, True), repeat=len(nodes)) if all(kept[p] or not k for p, k in zip(parent, kept))]
+    choices = [
+        kept
+        for kept in product((False, True), repeat=len(nodes))
+        if all(kept[p] or not k for p, k in zip(parent, kept))
+    ]
     chosen = tuple(consistent_choice(parent, logits))
     assert chosen in choices and np.dot(chosen, logits) == max(np.dot(kept, logits) for kept in choices)
 
@@ -84,5 +103,7 @@ def test_odd_pages_clashing_columns_and_no_rows(spark, model):
     pages = with_clashes(frame(spark, rows, "page_id long, html string"))
     found = extract_text(pages, model).checkpoint()
     assert_clashes_pass_through(found)
-    assert [text for _, text in rows_of(found, "page_id", "text")] == ["", "", "", MAIN_TEXT, "\n".join(["T", *[A] * 5000]), MAIN_TEXT, MAIN_TEXT]
+    assert [text for _, text in rows_of(found, "page_id", "text")] == [
+        "", "", "", MAIN_TEXT, "\n".join(["T", *[A] * 5000]), MAIN_TEXT, MAIN_TEXT
+    ]
     assert extract_text(pages.limit(0), model).collect() == []

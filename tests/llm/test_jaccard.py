@@ -42,7 +42,9 @@ def family_texts():
     return texts + [" ".join(prose(30_000, 4)), " ".join(prose(25_000, 4)), "a " * 500, "A " * 6, *ODD_TEXTS]
 
 
-@pytest.mark.parametrize("scheme", [PartEnum(block_rows=6), PartEnum(width=2, percent=65, parts=4, tolerance=2)], ids=str)
+@pytest.mark.parametrize(
+    "scheme", [PartEnum(block_rows=6), PartEnum(width=2, percent=65, parts=4, tolerance=2)], ids=str
+)
 def test_components_equal_those_of_all_pairs(spark, scheme):
     texts = family_texts()
     sets = [shingles(text, scheme.width) for text in texts]
@@ -62,7 +64,9 @@ def test_sets_exactly_at_the_threshold_share_a_signature(size):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     long, other = " ".join(prose(60, 1)), " ".join(prose(60, 2))
-    rows = [(None, long), (7, long.upper()), (7, long.upper()), (9, f"{long} more"), (7, other), (None, "alone"), (3, None)]
+    rows = [
+        (None, long), (7, long.upper()), (7, long.upper()), (9, f"{long} more"), (7, other), (None, "alone"), (3, None)
+    ]
     docs = with_clashes(frame(spark, rows, "doc_id long, text string"))
     found = near_duplicates(docs).checkpoint()
     assert_clashes_pass_through(found, "component_id")

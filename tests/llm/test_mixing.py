@@ -25,12 +25,16 @@ def test_the_excess_over_caps_is_shared_again_until_none_is_left():
 )
 def test_the_flow_is_the_cheapest_of_the_largest(patterns, quotas):
     def value(supplies):
-        return sum(supplies), -sum(1 + word // words for supply, (_, words) in zip(supplies, patterns) for word in range(supply))
+        return sum(supplies), -sum(
+            1 + word // words for supply, (_, words) in zip(supplies, patterns) for word in range(supply)
+        )
 
     def is_feasible(supplies):
         subsets = [{source for source, inside in zip("abc", choice) if inside} for choice in product((0, 1), repeat=3)]
         return all(
-            sum(supply for supply, (sources, _) in zip(supplies, patterns) if set(sources) <= subset) <= sum(map(quotas.get, subset))
+            sum(
+                supply for supply, (sources, _) in zip(supplies, patterns) if set(sources) <= subset
+            ) <= sum(map(quotas.get, subset))
             for subset in subsets
         )
 
@@ -47,7 +51,11 @@ def test_sources_come_near_their_targets_however_the_rows_are_split(spark, any_s
     rows = [(number, "w " * draw.choice([1, 5, 30, 200]), source) for number, source in enumerate(sources)]
     docs, recipe = frame(spark, [*rows, (9000, "w " * 40_000, "big")], DDL), Recipe(repeating_weights(1, 2, 3))
     mixed = mix_sources(docs, recipe).checkpoint()
-    totals = rows_of(mixed.selectExpr("inline(quotas)", "size * copies AS taken").groupBy("source", "source_size", "target").sum("taken"))
+    totals = rows_of(
+        mixed.selectExpr("inline(quotas)", "size * copies AS taken")
+        .groupBy("source", "source_size", "target")
+        .sum("taken")
+    )
     (_, small, capped, _), (_, _, big, _), (_, accented_size, accented, _), (_, _, unnamed, _) = totals
     assert (capped, accented) == (3 * small, 3 * accented_size) and big == pytest.approx(2 * unnamed)
     assert sum(target for _, _, target, _ in totals) == pytest.approx(sum(size for _, size, _, _ in totals))
@@ -58,7 +66,11 @@ def test_sources_come_near_their_targets_however_the_rows_are_split(spark, any_s
 
 def test_shared_documents_go_where_they_spare_repeats(spark):
     memberships = [["a"]] * 300 + [["b", "a", "b"]] * 200 + [["b"]] * 100 + [[], None]
-    docs = frame(spark, [(n, "w " * 10, sources) for n, sources in enumerate(memberships)], "doc_id long, text string, source array<string>")
+    docs = frame(
+        spark,
+        [(n, "w " * 10, sources) for n, sources in enumerate(memberships)],
+        "doc_id long, text string, source array<string>",
+    )
     mixed = mix_sources(docs, Recipe(lambda _: {"a": 1, "b": 1}, share=600 / 602)).collect()
     assert Counter(row.copies for row in mixed) == {1: 600, 0: 2}
     assert Counter(source for row in mixed for source in row.taken_for) == {"a": 300, "b": 300}

@@ -60,7 +60,9 @@ def test_every_id_lies_in_one_piece_and_padding_is_bounded(lengths, open_windows
 
 
 def test_documents_come_back_whole_from_gapless_sequences(spark):
-    texts = [TRICKY, *ODD_TEXTS[:-1], " ".join(prose(9000, 0)), *(" ".join(prose(size, size)) for size in range(1, 300, 3))]
+    texts = [
+        TRICKY, *ODD_TEXTS[:-1], " ".join(prose(9000, 0)), *(" ".join(prose(size, size)) for size in range(1, 300, 3))
+    ]
     pieces = pack_documents(with_clashes(documents(spark, texts)), word_encoder(), Packer(256, 4)).collect()
     ids, filled = defaultdict(list), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):

@@ -28,7 +28,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all((label["doc_id"] in kept) == label["quality"] for label in sample_rows("labels"))
     assert set(distinct) < set(good) and len({row.text for row in distinct}) == len(distinct)
     expected = dict(zip((row.doc_id for row in distinct), kept_words([row.text for row in distinct], 35)))
-    assert {row.doc_id: words_of(row.text) for row in cut} == {doc_id: words for doc_id, words in expected.items() if words}
+    assert {row.doc_id: words_of(row.text) for row in cut} == {
+        doc_id: words for doc_id, words in expected.items() if words
+    }
     assert all(row.n_chars == len(row.text) for row in cut)
     assert set(mixed) < set(cut) and 1 < max(Counter(mixed).values()) <= 3
     assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(sum(map(len, expected.values())), rel=0.01)
@@ -37,9 +39,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, name, stage):
-    text = next(doc["text"] for doc in sample_rows("documents") if 500 < doc["n_chars"] and doc["text"].isascii() and "!" not in doc["text"] and "#" not in doc["text"])
+    text = next(
+        doc["text"]
+        for doc in sample_rows("documents")
+        if 500 < doc["n_chars"] and doc["text"].isascii() and "!" not in doc["text"] and "#" not in doc["text"]
+    )
     rows = [(number, odd, None, None, None) for number, odd in enumerate(ODD_TEXTS[:-1])]
-    docs = with_clashes(frame(spark, [*rows, *[(50, text, "en", "a", len(text))] * 2, (None, "no id", "en", "b", 5)], DDL))
+    docs = with_clashes(
+        frame(spark, [*rows, *[(50, text, "en", "a", len(text))] * 2, (None, "no id", "en", "b", 5)], DDL)
+    )
     result = stage(spark, docs, data_dir("sf0.01")).checkpoint()
     assert stage(spark, docs.limit(0), data_dir("sf0.01")).collect() == []
     if name == "packing":
@@ -47,4 +55,6 @@ def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, name, stage):
         return
     assert result.dtypes == docs.dtypes and set(rows_of(result, *CLASHING)) == {("theirs",) * len(CLASHING)}
     counts = Counter(doc_id for doc_id, in rows_of(result, "doc_id"))
-    assert (counts[0], counts[50]) == {"quality": (1, 2), "near_duplicates": (1, 1), "substring_dedup": (1, 0), "mixing": (0, 2)}[name]
+    assert (counts[0], counts[50]) == {
+        "quality": (1, 2), "near_duplicates": (1, 1), "substring_dedup": (1, 0), "mixing": (0, 2)
+    }[name]

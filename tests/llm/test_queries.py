@@ -49,7 +49,9 @@ def test_packed_pieces_have_the_checksums_of_the_tokenizers_ids(spark):
 
 def test_the_mix_meets_every_sources_target(spark):
     mixed, taken = queries.source_mix(spark, data_dir("sf0.01")).collect(), Counter()
-    assert {row.doc_id: row.size for row in mixed} == {doc["doc_id"]: len(words_of(doc["text"])) for doc in sample_rows("documents")}
+    assert {row.doc_id: row.size for row in mixed} == {
+        doc["doc_id"]: len(words_of(doc["text"])) for doc in sample_rows("documents")
+    }
     for row in mixed:
         assert row.taken <= 3 * row.size
         taken[row.source, row.target] += row.taken
@@ -60,7 +62,9 @@ def test_the_mix_meets_every_sources_target(spark):
 def test_page_texts_are_the_articles(spark):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks))
+        )
 
     expected = [(page["page_id"], text := article(page["html"]), len(text)) for page in sample_rows("pages")]
     assert rows_of(queries.page_texts(spark, data_dir("sf0.01")), "page_id", "text", "n_chars") == sorted(expected)
@@ -78,4 +82,6 @@ def test_sample_vectors_have_no_near_copies(spark):
     rows = sample_rows("embeddings")
     vectors = np.array([row["embedding"] for row in rows])
     assert np.triu(vectors @ vectors.T, 1).max() < 0.9
-    assert rows_of(queries.vector_components(spark, data_dir("sf0.01"))) == sorted((row["vec_id"], 0, row["vec_id"], True) for row in rows)
+    assert rows_of(queries.vector_components(spark, data_dir("sf0.01"))) == sorted(
+        (row["vec_id"], 0, row["vec_id"], True) for row in rows
+    )

@@ -44,8 +44,12 @@ def test_removed_words_equal_those_of_counting_every_window(spark, window):
     draw, texts = random.Random(window), []
     for size in (window - 1, window, window + 1, 90):
         passage = prose(size, size)
-        texts += [" ".join(prose(draw.randint(0, 50), draw.randrange(10**9)) + passage + [f"end{n}"] * n) for n in range(3)]
-    texts += ["la " * window, "lo " * (window + 1), "a b c " * 40, " ".join(prose(50, 7) * 2), " ".join(prose(400, 8, 2))]
+        texts += [
+            " ".join(prose(draw.randint(0, 50), draw.randrange(10**9)) + passage + [f"end{n}"] * n) for n in range(3)
+        ]
+    texts += [
+        "la " * window, "lo " * (window + 1), "a b c " * 40, " ".join(prose(50, 7) * 2), " ".join(prose(400, 8, 2))
+    ]
     texts += [" ".join(prose(200_000, 9, 10**6) + prose(90, 90)), " ".join(prose(90, 90)).upper(), *ODD_TEXTS]
     found = rows_of(remove_repeats(documents(spark, texts), window))
     assert [(words_of(text), n_words, n_words - n_removed) for _, text, n_words, n_removed in found] == [

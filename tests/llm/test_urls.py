@@ -61,4 +61,6 @@ def test_a_link_farm_is_blocked_and_a_host_that_trusted_ones_link_to_is_not(spar
     assert links.count() == 5
     hosts = links.selectExpr("explode(array(source, target)) AS host")
     judged = judge_urls(pages, URL_RULES, host_scores(links, seed_hosts(hosts, URL_RULES, ["casino"])))
-    assert rows_of(judged.where(f"verdict = '{BLOCK}'"), "host") == [("big-casino.net",), ("farm.net",), ("feeder.net",)]
+    assert rows_of(judged.where(f"verdict = '{BLOCK}'"), "host") == [
+        ("big-casino.net",), ("farm.net",), ("feeder.net",)
+    ]

@@ -41,10 +41,22 @@ def test_neighbours_equal_brute_force_with_ties_and_uneven_norms(spark, random,
 
 
 def test_searching_odd_rows_and_empty_sides(spark):
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [5.0, 0.0]), (2, [-1.0, 0.0]), (3, [1.0]), (None, [9.0, 9.0])]
+    rows = [
+        (0, [1.0, 0.0]),
+        (0, [1.0, 0.0]),
+        (1, [2.0, 1.0]),
+        (1, [5.0, 0.0]),
+        (2, [-1.0, 0.0]),
+        (3, [1.0]),
+        (None, [9.0, 9.0]),
+    ]
     vectors = with_clashes(frame(spark, [*rows, *enumerate(UNUSABLE, 10)], "vec_id long, embedding array<float>"))
-    assert rows_of(nearest_neighbours(vectors.where("vec_id NOT IN (1, 2)"), vectors)) == [(0, 1, 1, 2.0), (0, 2, 2, -1.0)]
-    assert nearest_neighbours(vectors.limit(0), vectors).collect() == nearest_neighbours(vectors, vectors.limit(0)).collect() == []
+    assert rows_of(nearest_neighbours(vectors.where("vec_id NOT IN (1, 2)"), vectors)) == [
+        (0, 1, 1, 2.0), (0, 2, 2, -1.0)
+    ]
+    assert nearest_neighbours(vectors.limit(0), vectors).collect() == nearest_neighbours(
+        vectors, vectors.limit(0)
+    ).collect() == []
 
 
 def test_list_decoding_finds_exactly_the_directions_above_the_level(random):
@@ -84,10 +96,19 @@ def test_links_and_components_equal_brute_force(spark, random, block_rows):
 
 
 def test_deduplicating_odd_rows_and_no_rows(spark):
-    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (None, [3.0, 0.0], 0), (2, [1.0, 0.0], None), (3, [1.0, 0.0], None), (4, [1.0], 0)]
+    rows = [
+        (1, [1.0, 0.0], 0),
+        (1, [1.0, 0.0], 0),
+        (None, [3.0, 0.0], 0),
+        (2, [1.0, 0.0], None),
+        (3, [1.0, 0.0], None),
+        (4, [1.0], 0),
+    ]
     vectors = with_clashes(frame(spark, [*rows, *((10 + n, vector, 0) for n, vector in enumerate(UNUSABLE * 2))], DDL))
     found = near_duplicate_vectors(vectors, within="label").checkpoint()
     assert_clashes_pass_through(found, "component_id")
     alone = [(number, 0, number, True) for number in (2, 3, 4, *range(10, 22))]
-    assert rows_of(found, "vec_id", "n_links", "component_id", "kept") == [*[(1, 2, 1, True)] * 2, *alone, (None, 2, 1, False)]
+    assert rows_of(found, "vec_id", "n_links", "component_id", "kept") == [
+        *[(1, 2, 1, True)] * 2, *alone, (None, 2, 1, False)
+    ]
     assert near_duplicate_vectors(vectors.limit(0)).collect() == []
