@@ -19,12 +19,14 @@ def parse_day(text: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """An ISO 8601 calendar, week or ordinal date or date-time, in UTC unless it has an offset; null for anything else."""
+    """An ISO 8601 calendar, week or ordinal date or date-time, in UTC unless it has an offset; else null."""
 
     def part(group: int, default: str = "") -> Column:
         return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_INSTANT, group), F.lit("")), F.lit(default))
 
-    year, week, weekday, ordinal = (F.regexp_extract(text, _ISO_INSTANT, group).try_cast("int") for group in (1, 5, 6, 7))
+    year, week, weekday, ordinal = (
+        F.regexp_extract(text, _ISO_INSTANT, group).try_cast("int") for group in (1, 5, 6, 7)
+    )
     by_week = F.date_add(week_of(F.make_date(year, F.lit(1), F.lit(4))), 7 * week + weekday - 8)
     by_ordinal = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), ordinal - 1)
     day = (

@@ -37,7 +37,7 @@ class Dashboard:
     ) -> None:
         """Recompute all panels and replace those of the previous refresh. The viewport applies to the map only.
 
-        `filters` narrow all panels, and `panel_filters` only the one that they are listed under: 'map', 'bar' or 'table'.
+        `filters` narrow all panels, and `panel_filters` only the one they are listed under: 'map', 'bar' or 'table'.
 
         A DataFrame over files keeps the file list that it was opened with, so the panels agree with each
         other even while new loads arrive.

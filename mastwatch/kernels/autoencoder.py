@@ -70,7 +70,9 @@ class Autoencoder:
 
         targets = whole[inputs:, inputs:]
         allowed = np.trace(targets) - np.trace(axes.T @ targets @ axes) + self.slack * whole[constant, constant] * width
-        outward += next((share * step for share in (1, 0.5, 0.25, 0.1) if squared_error(outward + share * step) <= allowed), 0)
+        outward += next(
+            (share * step for share in (1, 0.5, 0.25, 0.1) if squared_error(outward + share * step) <= allowed), 0
+        )
         return weights
 
     def score(self, weights: np.ndarray, features: np.ndarray, mean: np.ndarray, std: np.ndarray):
@@ -82,7 +84,9 @@ class Autoencoder:
     def _shapes(self, width: int) -> list[tuple[int, int]]:
         """The encoder's axes, the damping, and the decoder's weights into its hidden units and into its outputs."""
         with_bias = self.bottleneck + 1
-        return [(width, self.bottleneck), (2, self.bottleneck), (with_bias, self.hidden), (with_bias + self.hidden, width)]
+        return [
+            (width, self.bottleneck), (2, self.bottleneck), (with_bias, self.hidden), (with_bias + self.hidden, width)
+        ]
 
     def _encode(self, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The code, and the inputs of the decoder's outputs: the damped code, a constant and the hidden units."""

@@ -54,7 +54,9 @@ def backtest_weekly(series: DataFrame, key: str, min_days: int = MIN_DAYS) -> Da
     )
 
 
-def forecast_with_intervals(series: DataFrame, key: str, confidence: float = 0.95, min_days: int = MIN_DAYS) -> DataFrame:
+def forecast_with_intervals(
+    series: DataFrame, key: str, confidence: float = 0.95, min_days: int = MIN_DAYS
+) -> DataFrame:
     """Next week's seasonal forecast, with the band from `low` to `high` in which the value should fall.
 
     The band is the AR(1) forecast variance, from all residuals of the fit and the uncertainty of its two
@@ -70,7 +72,9 @@ def forecast_with_intervals(series: DataFrame, key: str, confidence: float = 0.9
 
     pairs = F.col("t") - WEEK - 1
     residual = F.greatest(F.expr("change_variance - phi * covariance"), F.lit(0.0)) * pairs / (pairs - 2)
-    leverage = F.expr("CASE WHEN phi = 0 THEN 0 ELSE power(horizon * power(phi, index) * (change - mean_previous), 2) / variance END")
+    leverage = F.expr(
+        "CASE WHEN phi = 0 THEN 0 ELSE power(horizon * power(phi, index) * (change - mean_previous), 2) / variance END"
+    )
     spread = F.sqrt(residual * (powers_of_phi(2) + (powers_of_phi(1) ** 2 + leverage) / pairs))
     margin = F.when(fitted, _student_quantile((1 + confidence) / 2, pairs - 2) * spread)
     return days.select(

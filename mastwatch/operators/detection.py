@@ -156,7 +156,9 @@ def _group_scorer(reconstruct: bool) -> _PortionFunction:
     return score
 
 
-def _with_models(rows: DataFrame, models: DataFrame, row_bytes: Column, function: _PortionFunction, schema: str) -> DataFrame:
+def _with_models(
+    rows: DataFrame, models: DataFrame, row_bytes: Column, function: _PortionFunction, schema: str
+) -> DataFrame:
     """Apply `function` to portions of each governorate's rows: in place if `models`, of `row_bytes` each, may be
     broadcast, and else in shards."""
     spark = rows.sparkSession
@@ -207,7 +209,9 @@ def _fit_autoencoders(rows: DataFrame, scaling: DataFrame, network: Autoencoder)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            pairs = zip(batch["correlation"].to_numpy(zero_copy_only=False), batch["sums"].to_numpy(zero_copy_only=False))
+            pairs = zip(
+                batch["correlation"].to_numpy(zero_copy_only=False), batch["sums"].to_numpy(zero_copy_only=False)
+            )
             weights = [network.solve(network.start(correlation), sums) for correlation, sums in pairs]
             yield pa.record_batch({_KEY: batch[_KEY], "weights": to_lists(np.array(weights))})
 

@@ -58,7 +58,9 @@ def documents_as_readings(documents: DataFrame) -> DataFrame:
 
     def is_left_over(name: Column, value: Column) -> Column:
         is_known = F.array_contains(headers["string"], name) | (name == "location")
-        return F.when(F.array_contains(headers["double"], name), ~json_type(value).isin("number", "null")).otherwise(~is_known)
+        return F.when(
+            F.array_contains(headers["double"], name), ~json_type(value).isin("number", "null")
+        ).otherwise(~is_known)
 
     left_over = F.transform_values(F.map_filter("members", is_left_over), lambda _, value: F.to_json(value))
     values = F.struct(numbers.alias("doubles"), texts.alias("strings"), left_over.alias("left_over"))

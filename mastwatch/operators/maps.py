@@ -83,7 +83,9 @@ def summarise_views(views: DataFrame, readings: DataFrame) -> DataFrame:
         "collect_set(floor(unix_micros(time_to) / 86400000000BD) + 1)",
     ).first()
     stretch = _last_at_or_before(F.col("day_number"), sorted({int(cut) for some in cuts for cut in some}))
-    placed = _mappable(dated(readings)).withColumn("day_number", computed_once(F.unix_date("day"))).withColumn("stretch", stretch)
+    placed = _mappable(dated(readings)).withColumn(
+        "day_number", computed_once(F.unix_date("day"))
+    ).withColumn("stretch", stretch)
     parts = _load_parts(placed, "lat", "lon", "stretch", ts=F.min(midnight("day")))
     points = parts.withColumn("level", F.explode(F.lit(sorted(levels)).cast("array<int>"))).withColumns(
         {"column": _grid_index("lon", 180), "row": _grid_index("lat", 90)}

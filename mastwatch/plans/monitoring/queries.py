@@ -21,7 +21,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A refresh with each panel's own filter: busy readings on the map, and no factory name in the bar chart."""
     factory_name = filters.equals("cell_name", "CELL_0")
-    return _refreshed(spark, data_dir, {"map": [filters.in_range(LOAD, at_least=80)], "bar": [filters.negate(factory_name)]})
+    return _refreshed(
+        spark, data_dir, {"map": [filters.in_range(LOAD, at_least=80)], "bar": [filters.negate(factory_name)]}
+    )
 
 
 def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:

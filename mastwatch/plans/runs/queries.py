@@ -62,7 +62,7 @@ def model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each governorate's best forecaster of the training period, then publish next week's load from current readings."""
+    """Save each governorate's best forecaster of the training period, then publish next week's load with it."""
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     registry.train_missing_forecasters(*_training_period(spark, data_dir))
     return registry.publish_forecasts(read_readings(spark, data_dir), NOW.date())
@@ -72,7 +72,9 @@ def _training_period(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     """Its readings, and how the logged forecasters compared on its days."""
     is_earlier = F.col("day") < TRAINING_ENDS.date()
     runs, forecasts, actuals = _forecast_log(spark, data_dir)
-    comparison = evaluation.compare_forecasters(runs, forecasts.where(F.col("target_day") < TRAINING_ENDS.date()), actuals)
+    comparison = evaluation.compare_forecasters(
+        runs, forecasts.where(F.col("target_day") < TRAINING_ENDS.date()), actuals
+    )
     return dated(read_readings(spark, data_dir)).where(is_earlier), comparison
 
 

@@ -25,7 +25,9 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _numbered_lines(spark, path).where(~F.col("value").rlike(_BLANK) & (F.xxhash64("value") != F.col("header")))
     parsed = computed_once(parse_line(F.col("value"))).alias("parsed")
-    return lines.select("row_id", "batch_id", "received_at", parsed).select("row_id", "batch_id", "received_at", "parsed.*")
+    return lines.select("row_id", "batch_id", "received_at", parsed).select(
+        "row_id", "batch_id", "received_at", "parsed.*"
+    )
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +56,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    most_splits = len(files.inputFiles()) + estimated_bytes(files) // split_bytes + spark.sparkContext.defaultParallelism
+    most_splits = (
+        len(files.inputFiles()) + estimated_bytes(files) // split_bytes + spark.sparkContext.defaultParallelism
+    )
     if most_splits * _BYTES_PER_SPLIT_SUMMARY <= broadcast_limit(spark):
         splits = F.broadcast(splits)
     numbered = lines.join(splits, ["batch_id", "split"])

@@ -134,7 +134,9 @@ class Table:
         rows = reader.load([f"{self.path}/{folder}" for folder in folders])
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _write(self, rows: DataFrame, step: Step | None, is_replaced: Callable[[str], bool], generation: int = 0) -> None:
+    def _write(
+        self, rows: DataFrame, step: Step | None, is_replaced: Callable[[str], bool], generation: int = 0
+    ) -> None:
         if self.has_done(step):
             return
         base = self._latest() or _Version(-1, rows.schema.toNullable().jsonValue(), [], {})

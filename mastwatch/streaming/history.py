@@ -82,7 +82,9 @@ class TopCells(StreamJob):
         self.medians.replace(medians.withColumn("bucket", self._bucket), touched, step)
 
         top = checkpoint(highest_medians(self.medians.read(), self._n))
-        shown = self.counts.read(self.counts.partitions_of(top)).join(F.broadcast(top.select(*_CELL)), _CELL, "left_semi")
+        shown = self.counts.read(self.counts.partitions_of(top)).join(
+            F.broadcast(top.select(*_CELL)), _CELL, "left_semi"
+        )
         rest = merge_values(self.totals.read().union(shown.select("value", -F.col("n"))), []).where("n > 0")
         self.table.replace(with_other_row(top, median_loads(checkpoint(rest), []), self._n), step=step)
 

@@ -28,7 +28,9 @@ def no_comparison(spark):
 def test_a_well_calibrated_random_scorer_loses_to_any_real_detector(spark):
     def loss(on_real, on_faulty):
         rows = spark.range(100_000).selectExpr("'G' AS governorate", "'m' AS model", "id")
-        return detection_error(*(rows.withColumn("is_anomaly", F.expr(flag)) for flag in (on_real, on_faulty))).first().loss
+        return detection_error(
+            *(rows.withColumn("is_anomaly", F.expr(flag)) for flag in (on_real, on_faulty))
+        ).first().loss
 
     at_random = loss("pmod(xxhash64(id), 100) = 0", "pmod(xxhash64(id, 1), 100) = 0")
     assert at_random == pytest.approx(0.5, abs=0.002)
@@ -40,7 +42,13 @@ def test_detectors_that_drift_has_outdated_are_replaced_once(spark, tmp_path):
     features = 50 + random.normal(size=(2400, 1)) * [3, 2, 1, -1, 1, 2] + random.normal(size=(2400, 6))
     features[800:, :3] += [25, -15, 10]
     rows = [(number, "G", date_text(number // 40), *values) for number, values in enumerate(features.tolist())]
-    readings = frame(spark, rows, "row_id long, governorate string, date_text string, " + ", ".join(f"{name} double" for name in DETECTOR_FEATURES))
+    readings = frame(
+        spark,
+        rows,
+        "row_id long, governorate string, date_text string, " + ", ".join(
+            f"{name} double" for name in DETECTOR_FEATURES
+        ),
+    )
     registry, since = ModelRegistry(spark, str(tmp_path)), MONDAY + timedelta(20)
     registry.train_missing(readings.where("row_id < 800"), no_comparison(spark))
     first = registry.retrain_drifted(readings, since).where("model = 'autoencoder'").first()
@@ -51,7 +59,9 @@ def test_detectors_that_drift_has_outdated_are_replaced_once(spark, tmp_path):
 @pytest.mark.parametrize("days", [35, 140])
 def test_the_band_holds_95_percent_of_held_out_days(spark, days):
     random, n = np.random.default_rng(days), 300
-    values = 100 + np.resize(PATTERN, days + 7) + random.normal(0, 0.05, (n, 1)) * np.arange(days + 7) + random.normal(size=(n, days + 7))
+    values = 100 + np.resize(PATTERN, days + 7) + random.normal(0, 0.05, (n, 1)) * np.arange(days + 7) + random.normal(
+        size=(n, days + 7)
+    )
     rows = [(f"{series:03}", date_text(day), values[series, day]) for series in range(n) for day in range(days)]
     bands = forecast_with_intervals(daily_series(frame(spark, rows, USERS), "governorate", "avg_users"), "governorate")
     low, high = np.array([row[2:] for row in rows_of(bands, "governorate", "horizon", "low", "high")]).T
@@ -95,4 +105,6 @@ def test_alerts_open_on_the_second_anomalous_day_and_close_after_two_normal_ones
 
 def test_few_sample_cells_raise_an_alert(spark):
     alerts = model_alerts(spark, data_dir("sf0.1")).toPandas()
-    assert 0 < len(alerts) < 100 and (alerts.first_day >= date(2024, 7, 1)).all() and (alerts.opened > alerts.first_day).all()
+    assert 0 < len(alerts) < 100 and (alerts.first_day >= date(2024, 7, 1)).all() and (
+        alerts.opened > alerts.first_day
+    ).all()

@@ -161,5 +161,7 @@ def test_scanned_headers_and_ids_do_not_depend_on_the_splits(spark, tmp_path):
     assert_same_rows(whole.select(EXPORT_COLUMNS), expected.select(*EXPORT_COLUMNS))
     assert len(whole["row_id"].unique()) == 201 + 200 + 199
     for limit in ("0", "1000000"):
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.mastwatch.broadcastBytes": limit}):
+        with session_settings(
+            spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.mastwatch.broadcastBytes": limit}
+        ):
             assert_same_rows(read_csv(spark, str(tmp_path)), whole)

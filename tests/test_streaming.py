@@ -173,7 +173,9 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_bytes(spark, tmp_path):
 
 def test_a_receipts_highest_load_includes_undated_readings_but_no_refused_ones(spark, tmp_path):
     dated = csv_line(date_text=date_text(0), prb_load_dl=10)
-    others = csv_line(date_text="soon", prb_load_dl=20), csv_line(latitude=95, prb_load_dl=30), csv_line(prb_load_dl="Inf")
+    others = csv_line(date_text="soon", prb_load_dl=20), csv_line(
+        latitude=95, prb_load_dl=30
+    ), csv_line(prb_load_dl="Inf")
     write_part(tmp_path, "kpi_files", deliveries([export(dated, *others)]))
     receipts = queries.landing_ingest(spark, str(tmp_path))
     assert rows_of(receipts, "n_stored", "n_rejected", "n_dated", "max_load") == [(3, 1, 1, 20.0)]

@@ -21,11 +21,20 @@ def at(offset: int, **time: int) -> datetime:
 
 
 def on(offset: int, **fields: object) -> dict:
-    return {"date_text": date_text(offset), "governorate": "G", "cell_name": "A", "enodeb_name": "S", "local_cell_id": 1.0, **fields}
+    return {
+        "date_text": date_text(offset),
+        "governorate": "G",
+        "cell_name": "A",
+        "enodeb_name": "S",
+        "local_cell_id": 1.0,
+        **fields,
+    }
 
 
 def run_of(run_id: int, model: str, status: str = "FINISHED", params: list | None = None) -> tuple:
-    return run_id, model, "G", status, RECEIVED, None, params and [{"name": name, "value": value} for name, value in params]
+    return run_id, model, "G", status, RECEIVED, None, params and [
+        {"name": name, "value": value} for name, value in params
+    ]
 
 
 @pytest.fixture
@@ -36,7 +45,9 @@ def expect(spark, tmp_path):
         for table in SCHEMAS:
             write_part(tmp_path, table, numbered(readings) if table == "cell_kpis" else tables.get(table, []))
         found = rows_of(named_queries()[name](spark, str(tmp_path)).where(where))
-        assert found == [tuple(pytest.approx(v, abs=1e-9) if isinstance(v, float) else v for v in row) for row in expected]
+        assert found == [
+            tuple(pytest.approx(v, abs=1e-9) if isinstance(v, float) else v for v in row) for row in expected
+        ]
 
     return compare
 
@@ -55,7 +66,11 @@ def test_feed_completeness(expect):
         on(2, received_at=at(2), integrity="100%", local_cell_id=NAN),
         on(9, governorate=None),
     ]
-    expect("feed_completeness", [("G", day(0), 3, 2, 1, 2, 2), ("G", day(1), 0, 0, 0, None, 0), ("G", day(2), 1, 0, 0, 0, 0)], rows)
+    expect(
+        "feed_completeness",
+        [("G", day(0), 3, 2, 1, 2, 2), ("G", day(1), 0, 0, 0, None, 0), ("G", day(2), 1, 0, 0, 0, 0)],
+        rows,
+    )
 
 
 def test_duplicate_readings(expect):
@@ -79,7 +94,12 @@ def test_cell_config_history(expect):
 
 
 def test_traffic_rollup(expect):
-    rows = [on(0, dl_traffic_gb=9.0), on(0, dl_traffic_gb=1.0), on(29, dl_traffic_gb=2.0, ul_traffic_gb=INF, cell_name=None), on(30)]
+    rows = [
+        on(0, dl_traffic_gb=9.0),
+        on(0, dl_traffic_gb=1.0),
+        on(29, dl_traffic_gb=2.0, ul_traffic_gb=INF, cell_name=None),
+        on(30),
+    ]
     expected = [
         (MONDAY, "cell", "G", "S", "A", 1, 1.0, None, None),
         (MONDAY, "cell", "G", "S", None, 1, 2.0, None, None),
@@ -92,8 +112,24 @@ def test_traffic_rollup(expect):
 
 def test_quality_scorecard(expect):
     rows = [
-        on(0, init_erab_succ=1.0, init_erab_fail=1.0, ho_s1_succ=3.0, ho_s1_req=2.0, avg_users=1.0, dl_user_thrput_all=10.0),
-        on(6, init_erab_succ=8.0, init_erab_fail=0.0, ho_x2_succ=0.0, ho_x2_fail=0.0, avg_users=3.0, dl_user_thrput_all=30.0),
+        on(
+            0,
+            init_erab_succ=1.0,
+            init_erab_fail=1.0,
+            ho_s1_succ=3.0,
+            ho_s1_req=2.0,
+            avg_users=1.0,
+            dl_user_thrput_all=10.0,
+        ),
+        on(
+            6,
+            init_erab_succ=8.0,
+            init_erab_fail=0.0,
+            ho_x2_succ=0.0,
+            ho_x2_fail=0.0,
+            avg_users=3.0,
+            dl_user_thrput_all=30.0,
+        ),
         on(6, init_erab_succ=50.0, avg_users=9.0, dl_user_thrput_all=NAN),
         on(7),
     ]
@@ -102,32 +138,56 @@ def test_quality_scorecard(expect):
 
 def test_congestion_episodes(expect):
     loads = [(0, 80.0), (1, 10.0), (1, 95.0), (2, 95.0), (3, NAN), (4, 90.0), (5, 90.0), (6, 79.99), (7, 90.0)]
-    expect("congestion_episodes", [("A", day(0), day(2), 3, 95.0, day(1))], [on(d, prb_load_dl=load) for d, load in loads])
+    expect(
+        "congestion_episodes", [("A", day(0), day(2), 3, 95.0, day(1))], [on(d, prb_load_dl=load) for d, load in loads]
+    )
 
 
 def test_seasonal_decomposition(expect):
-    rows = [on(d, avg_users=PATTERN[d % 7] + d) for d in range(28)] + [on(d, avg_users=1.0, governorate="Short") for d in range(27)]
+    rows = [on(d, avg_users=PATTERN[d % 7] + d) for d in range(28)] + [
+        on(d, avg_users=1.0, governorate="Short") for d in range(27)
+    ]
     expected = [
-        ("G", day(d), PATTERN[d % 7] + d, *((10.0 + d, PATTERN[d % 7] - 10, 0.0) if 3 <= d < 25 else (None, PATTERN[d % 7] - 10, None)))
+        (
+            "G",
+            day(d),
+            PATTERN[d % 7] + d,
+            *((10.0 + d, PATTERN[d % 7] - 10, 0.0) if 3 <= d < 25 else (None, PATTERN[d % 7] - 10, None)),
+        )
         for d in range(28)
     ]
     expect("seasonal_decomposition", expected, rows)
 
 
 def test_series_autocorrelation(expect):
-    rows = [on(2 * n, prb_load_dl=50.0 + (-1) ** n) for n in range(28)] + [on(n, prb_load_dl=5.0, cell_name="B") for n in range(28)]
-    expected = [("A", 1, 0, None), ("A", 2, 27, -27 / 28), ("A", 4, 26, 26 / 28), ("B", 1, 27, None), ("B", 2, 26, None), ("B", 4, 24, None)]
+    rows = [on(2 * n, prb_load_dl=50.0 + (-1) ** n) for n in range(28)] + [
+        on(n, prb_load_dl=5.0, cell_name="B") for n in range(28)
+    ]
+    expected = [
+        ("A", 1, 0, None),
+        ("A", 2, 27, -27 / 28),
+        ("A", 4, 26, 26 / 28),
+        ("B", 1, 27, None),
+        ("B", 2, 26, None),
+        ("B", 4, 24, None),
+    ]
     expect("series_autocorrelation", expected, rows, "lag IN (1, 2, 4)")
 
 
 def test_seasonal_anomalies(expect):
     weeks = {"A": [10, 10, 90, 21, 4], "B": [10, 10, 10, 20, 5], "C": [0, 0, 0, 9], "D": [10, None, 10, 99]}
     rows = [on(7 * week, cell_name=cell, avg_users=users) for cell in weeks for week, users in enumerate(weeks[cell])]
-    expect("seasonal_anomalies", [("A", day(21), 21.0, 10.0, 2.1, "surge"), ("A", day(28), 4.0, 15.5, 4 / 15.5, "drop")], rows)
+    expect(
+        "seasonal_anomalies",
+        [("A", day(21), 21.0, 10.0, 2.1, "surge"), ("A", day(28), 4.0, 15.5, 4 / 15.5, "drop")],
+        rows,
+    )
 
 
 def test_kpi_drift(expect):
-    rows = [on(90, avg_users=users, prb_load_dl=1.0) for users in (1.0, 2.0, 2.0, 3.0)] + [on(91, avg_users=users) for users in (2.0, 4.0, INF)]
+    rows = [on(90, avg_users=users, prb_load_dl=1.0) for users in (1.0, 2.0, 2.0, 3.0)] + [
+        on(91, avg_users=users) for users in (2.0, 4.0, INF)
+    ]
     expected = [("G", "avg_users", 4, 2, 2.0, 3.0, 0.5), ("G", "prb_load_dl", 4, 0, 1.0, None, None)]
     expect("kpi_drift", expected, rows, "feature IN ('avg_users', 'prb_load_dl')")
 
@@ -152,7 +212,7 @@ def test_forecast_cells(expect):
 
 
 def test_forecast_intervals(expect):
-    """Weekly changes run 0, 1, 0, -1 and end as they began, so phi and the intercept are 0 and 10 of 20 residuals are 1."""
+    """Weekly changes run 0, 1, 0, -1, so phi and the intercept are 0, and 10 of the 20 residuals are 1 or -1."""
     users = list(PATTERN)
     for step in range(21):
         users.append(users[-7] + [0, 1, 0, -1][step % 4])
@@ -192,28 +252,52 @@ def test_compare_models(expect):
 
 
 def test_forecast_overlay(expect):
-    expected = [("G", day(0), 10.0, 17.0, None, None, 15.0), ("G", day(1), 20.0, 21.0, 14.0, None, None), ("G", day(2), None, 5.0, None, None, None)]
+    expected = [
+        ("G", day(0), 10.0, 17.0, None, None, 15.0),
+        ("G", day(1), 20.0, 21.0, 14.0, None, None),
+        ("G", day(2), None, 5.0, None, None, None),
+    ]
     expect("forecast_overlay", expected, ACTUALS, **FORECAST_LOG)
 
 
 def test_param_effects(expect):
-    expect("param_effects", [("arima", "rate", "0.001", 2, 4.0, 1.0), ("arima", "rate", "1e-3", 1, 1.0, 1.0)], ACTUALS, **FORECAST_LOG)
+    expect(
+        "param_effects",
+        [("arima", "rate", "0.001", 2, 4.0, 1.0), ("arima", "rate", "1e-3", 1, 1.0, 1.0)],
+        ACTUALS,
+        **FORECAST_LOG,
+    )
 
 
 def test_training_curves(expect):
     logged = [(0, 5.0, 0), (1, 1.0, 0), (1, 3.0, 1), (2, 2.0, 0), (2, 3.0, 0), (2, NAN, 5), (7, 4.0, 0)]
     metrics = [(1, "val_loss", step, value, at(when)) for step, value, when in logged]
-    metrics += [(1, "loss", 1, 0.5, at(0)), (2, "val_loss", 0, 1.0, at(0)), (3, "loss", 0, 1.0, at(0)), (9, "val_loss", 0, 1.0, at(0))]
+    metrics += [
+        (1, "loss", 1, 0.5, at(0)),
+        (2, "val_loss", 0, 1.0, at(0)),
+        (3, "loss", 0, 1.0, at(0)),
+        (9, "val_loss", 0, 1.0, at(0)),
+    ]
     expected = [(1, "lstm", "KILLED", 4, 1, 3.0, 4.0, 2, 0.5), (2, "lstm", "FINISHED", 1, 0, 1.0, 1.0, 0, None)]
-    expect("training_curves", expected, model_runs=[run_of(1, "lstm", "KILLED"), run_of(2, "lstm"), run_of(3, "lstm")], run_metrics=metrics)
+    expect(
+        "training_curves",
+        expected,
+        model_runs=[run_of(1, "lstm", "KILLED"), run_of(2, "lstm"), run_of(3, "lstm")],
+        run_metrics=metrics,
+    )
 
 
 # The forest's 21 scores flag two readings, 1 and 2; the first network flags reading 2, and the second reading 3.
 SCORE_LOG = {
-    "model_runs": [run_of(1, "iforest"), run_of(2, "autoencoder"), run_of(3, "autoencoder"), run_of(4, "iforest", "FAILED")],
+    "model_runs": [
+        run_of(1, "iforest"), run_of(2, "autoencoder"), run_of(3, "autoencoder"), run_of(4, "iforest", "FAILED")
+    ],
     "run_scores": [
         *((1, row_id, 0.5) for row_id in range(1, 22)),
-        *((2, row_id, score) for row_id, score in [(1, 1.0), (2, 9.0), (2, 9.0), (3, 9.0), (4, 0.0), (5, NAN), (99, 0.0)]),
+        *(
+            (2, row_id, score)
+            for row_id, score in [(1, 1.0), (2, 9.0), (2, 9.0), (3, 9.0), (4, 0.0), (5, NAN), (99, 0.0)]
+        ),
         (3, 3, 0.0),
         (4, 4, 1.0),
     ],
@@ -230,7 +314,9 @@ def test_anomalous_cells(expect):
 
 
 def test_geo_bounds(expect):
-    rows = [on(0, latitude=36.0, longitude=10.0), on(0, latitude=NAN, longitude=11.0), on(0, latitude=90.1, longitude=1.0)]
+    rows = [
+        on(0, latitude=36.0, longitude=10.0), on(0, latitude=NAN, longitude=11.0), on(0, latitude=90.1, longitude=1.0)
+    ]
     expected = [
         ("measured", "G", 1, 10.0, 36.0, 10.0, 36.0),
         ("measured", None, 2, -180.0, 36.0, 10.0, 90.0),
@@ -256,16 +342,30 @@ def test_saved_view_summary(expect):
         (5, None, None, 40.0, None, 30.0, 1, None, None),
         (6, None, None, None, None, None, 1, at(2), None),
     ]
-    expected = [(1, 3, 1, 20.0, 30.0), (2, 2, 2, 30.0, 30.0), (3, 1, 1, None, None), (4, 0, 0, None, None), (5, 0, 0, None, None), (6, 1, 0, None, None)]
+    expected = [
+        (1, 3, 1, 20.0, 30.0),
+        (2, 2, 2, 30.0, 30.0),
+        (3, 1, 1, None, None),
+        (4, 0, 0, None, None),
+        (5, 0, 0, None, None),
+        (6, 1, 0, None, None),
+    ]
     expect("saved_view_summary", expected, rows, map_views=views)
 
 
 def test_top_hits(expect):
     rows = [on(0), on(1, received_at=at(200)), on(1), on(1), on(2, date_text="soon"), on(2, enodeb_name=None)]
-    expect("top_hits", [("S", recency, row_id, day(1), "A", None) for recency, row_id in ((1, 2), (2, 4), (3, 3))], rows)
+    expect(
+        "top_hits", [("S", recency, row_id, day(1), "A", None) for recency, row_id in ((1, 2), (2, 4), (3, 3))], rows
+    )
 
 
 def test_panel_refresh(expect):
-    rows = [on(60, cell_name=name, prb_load_dl=load, latitude=36.0, longitude=10.0) for name, load in (("CELL_0", 80.0), ("A", 79.0))]
-    expected = [("bar", 1, "A", 79.0), ("map", 1, "CELL_0", 80.0), ("table", 1, "CELL_0", 80.0), ("table", 2, "A", 79.0)]
+    rows = [
+        on(60, cell_name=name, prb_load_dl=load, latitude=36.0, longitude=10.0)
+        for name, load in (("CELL_0", 80.0), ("A", 79.0))
+    ]
+    expected = [
+        ("bar", 1, "A", 79.0), ("map", 1, "CELL_0", 80.0), ("table", 1, "CELL_0", 80.0), ("table", 2, "A", 79.0)
+    ]
     expect("panel_refresh", expected, rows)
