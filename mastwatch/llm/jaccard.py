@@ -34,6 +34,8 @@ from mastwatch.llm.words import (
 
 _SHINGLES_PER_BLOCK = 250_000
 _BAND_GROWTH = 1.5
+# Where the parts of a slot start.
+_BAND_BIT, _SLACK_BIT = 30, 36
 # For sizing only: about one shingle in so many gives a signature that another set has too.
 _SHINGLES_PER_SHARED = 10
 # Partitions beyond the needed ones let a set leave out its most common signatures, such as those of boilerplate.
@@ -104,7 +106,7 @@ class PartEnum:
             projections = np.stack([content[:, :, choice].sum(axis=2) for choice in choices], axis=2)
             place = (band << 40) + np.arange(partitions * len(choices), dtype=np.uint64).reshape(partitions, -1)
             slack = partitions * (self.tolerance + 1) - distance[sets]
-            slots = (slack[:, None] << 36) | (band << 30) | np.arange(partitions)
+            slots = (slack[:, None] << _SLACK_BIT) | (band << _BAND_BIT) | np.arange(partitions)
             keys = pair_hashes(mix(place), projections).ravel()
             yield entries_of(keys, np.repeat(names[sets], place.size), np.repeat(slots.ravel(), len(choices)))
 
@@ -180,7 +182,9 @@ def _described(texts: DataFrame, scheme: PartEnum) -> DataFrame:
                 owner = np.where(np.diff(bounds), _set_names(shingles, bounds).view(np.int64), part["key"].to_numpy())
                 yield pa.record_batch({"key": part["key"], "id": part["id"], "owner": owner, "size": np.diff(bounds)})
 
-    return texts.mapInArrow(describe, f"key long, id {texts.schema['id'].dataType.simpleString()}, owner long, size long")
+    return texts.mapInArrow(
+        describe, f"key long, id {texts.schema['id'].dataType.simpleString()}, owner long, size long"
+    )
 
 
 def _shingles(scheme: PartEnum, column: str) -> Column:
@@ -204,19 +208,24 @@ def _candidate_groups(texts: DataFrame, scheme: PartEnum, shingles: int) -> Data
         for part in slices(batch["text"]):
             yield from scheme.signatures(*scheme.shingle_sets(batch["text"][part]))
 
-    shared = settle(repeated_entries(texts.select("text"), sign, shingles, copies_count=False), shingles // _SHINGLES_PER_SHARED)
+    shared = settle(
+        repeated_entries(texts.select("text"), sign, shingles, copies_count=False), shingles // _SHINGLES_PER_SHARED
+    )
+    # A set that shares too few signatures to use up its slack would keep none of them.
+    needed = scheme.differences_to_spoil()[::-1]
+    costs = [more - fewer for more, fewer in zip(needed, needed[1:])]
+    shared = shared.where(F.size("slots") * max(costs) >= F.shiftright(F.array_min("slots"), _SLACK_BIT))
     entries = shared.select("owner", F.inline(F.arrays_zip("keys", "slots"))).toDF("owner", "signature", "slot")
     holders = entries.groupBy("signature").agg(F.count("*").alias("holders"), F.min("owner").alias("group"))
     ranked = entries.join(holders, "signature").repartition("owner")
 
     commonest_first = [F.desc("holders"), F.desc("signature")]
-    needed = scheme.differences_to_spoil()[::-1]
     place = F.row_number().over(Window.partitionBy("owner", "slot").orderBy(*commonest_first))
-    cost = F.element_at(F.lit([more - fewer for more, fewer in zip(needed, needed[1:])]), place)
-    in_band = Window.partitionBy("owner", F.shiftright("slot", 30)).orderBy(*commonest_first)
+    cost = F.element_at(F.lit(costs), place)
+    in_band = Window.partitionBy("owner", F.shiftright("slot", _BAND_BIT)).orderBy(*commonest_first)
     absorbed = F.sum("cost").over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     kept = ranked.withColumn("cost", cost).withColumn("absorbed", absorbed)
-    return kept.where(F.col("absorbed") >= F.shiftright("slot", 36)).select("group", "owner").distinct()
+    return kept.where(F.col("absorbed") >= F.shiftright("slot", _SLACK_BIT)).select("group", "owner").distinct()
 
 
 def _verified_components(members: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -264,7 +273,9 @@ def _verified_components(members: DataFrame, texts: DataFrame, scheme: PartEnum)
     unsettled = settle(split.join(mains, "group").withColumn("visits", visits).where("visits > 0"), count)
     if unsettled.isEmpty():
         return labels
-    hosts = unsettled.select("owner", "group", "block", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit"))
+    hosts = unsettled.select(
+        "owner", "group", "block", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit")
+    )
     visitors = unsettled.where(F.col("component") != F.col("main.component")).select(
         "owner", "group", F.explode(every_block).alias("block"), F.pmod(F.xxhash64("owner"), "visits").alias("visit")
     )

@@ -5,17 +5,22 @@ one compressed block per hash bucket, Spark shuffles the blocks, and each bucket
 found travels to its owner's bucket the same way.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mastwatch.llm.frames import Columns, for_each_group
 from mastwatch.llm.words import bounds_of, mix, pair_hashes
 
 _ENTRIES_PER_BUCKET = 1_000_000
-_ENTRIES_PER_CHUNK = 500_000
+_ENTRIES_PER_CHUNK = 100_000
+_FAN_OUT = 512
+_TEST_BITS = 21
 # What a block holds: entries to be searched, entries known to repeat, or one witness of each key known to repeat.
 _UNDECIDED, _REPEATED, _WITNESS = range(3)
 _BLOCK = pa.schema({"bucket": pa.int64(), "kind": pa.int32(), "entries": pa.int64(), "packed": pa.binary()})
@@ -23,6 +28,7 @@ _BLOCK_DDL = "bucket long, kind int, entries long, packed binary"
 
 # Three rows of unsigned 64-bit values, with a column per entry: its key, its owner, and its slot in the owner.
 Entries = np.ndarray
+_NONE = np.zeros((3, 0), np.uint64)
 
 
 def entries_of(keys: np.ndarray, owners: np.ndarray, slots: np.ndarray) -> Entries:
@@ -40,34 +46,43 @@ def repeated_entries(
     No key gathers in one task, however hot: if it repeats within a task's chunk, one witness goes to the key's
     bucket and the entries themselves are dealt out by owner.
     """
-    buckets = np.uint64(1 + expected // _ENTRIES_PER_BUCKET)
+    levels = max(1, math.ceil(math.log(1 + expected // _ENTRIES_PER_BUCKET, _FAN_OUT)))
+    fan = math.ceil((1 + expected // _ENTRIES_PER_BUCKET) ** (1 / levels))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(entries for batch in batches for entries in produce(batch)):
             lone, repeated = _split(chunk, copies_count)
             keys = np.unique(repeated[0])
-            witnesses = entries_of(keys, np.zeros_like(keys), np.zeros_like(keys))
-            yield _blocks(lone, _UNDECIDED, mix(lone[0]) % buckets)
-            yield _blocks(repeated, _REPEATED, mix(repeated[1]) % buckets)
-            yield _blocks(witnesses, _WITNESS, mix(keys) % buckets)
+            yield _blocks([lone, repeated, entries_of(keys, np.zeros_like(keys), np.zeros_like(keys))], fan)
 
     def search(blocks: pa.RecordBatch) -> Columns:
-        undecided, known, witnesses = (_unpacked(blocks, kind) for kind in (_UNDECIDED, _REPEATED, _WITNESS))
-        lone, repeated = _split(undecided, copies_count)
-        found = np.hstack([known, repeated, lone[:, np.isin(lone[0], witnesses[0])]])
-        addressed = _blocks(found, _REPEATED, mix(found[1]) % buckets)
-        return dict(zip(addressed.column_names, addressed.columns))
+        witnessed, undecided = np.hstack(_unpacked(blocks, _WITNESS))[0], _unpacked(blocks, _UNDECIDED)
+        keys = np.concatenate([part[0] for part in undecided])
+        keys.sort()
+        is_suspect = _rough_test(np.concatenate([witnessed, keys[1:][keys[1:] == keys[:-1]]]))
+        lone, repeated = _split(np.hstack([part[:, is_suspect(part[0])] for part in undecided]), copies_count)
+        found = np.hstack([*_unpacked(blocks, _REPEATED), repeated, lone[:, np.isin(lone[0], witnessed)]])
+        return _columns(_blocks([_NONE, found, _NONE], fan))
 
     def deliver(blocks: pa.RecordBatch) -> Columns:
-        found = _distinct(_unpacked(blocks, _REPEATED))
+        found = _distinct(np.hstack(_unpacked(blocks, _REPEATED)))
         keys, owners, slots = found[:, np.lexsort((found[2], found[1]))].astype(np.int64)
         owner, counts = np.unique(owners.view(np.uint64), return_counts=True)
         bounds = pa.array(bounds_of(counts), pa.int32())
         lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in (("keys", keys), ("slots", slots))}
         return {"owner": owner.view(np.int64), **lists}
 
-    found = for_each_group(rows.mapInArrow(scatter, _BLOCK_DDL), ["bucket"], search, _BLOCK_DDL)
-    return for_each_group(found, ["bucket"], deliver, "owner long, keys array<long>, slots array<long>")
+    def routed(blocks: DataFrame) -> DataFrame:
+        """Blocks for a great many buckets would hold one entry each, so those are reached in several hops."""
+        for level in range(1, levels):
+            portions = blocks.withColumn("portion", F.pmod(F.xxhash64("packed"), F.lit(fan ** (levels - level))))
+            blocks = for_each_group(
+                portions, ["bucket", "portion"], partial(_refined, buckets=fan ** (level + 1)), _BLOCK_DDL
+            )
+        return blocks
+
+    found = for_each_group(routed(rows.mapInArrow(scatter, _BLOCK_DDL)), ["bucket"], search, _BLOCK_DDL)
+    return for_each_group(routed(found), ["bucket"], deliver, "owner long, keys array<long>, slots array<long>")
 
 
 def _chunks(parts: Iterator[Entries]) -> Iterator[Entries]:
@@ -105,19 +120,40 @@ def _distinct(entries: Entries) -> Entries:
     return entries[:, np.sort(first)]
 
 
-def _blocks(entries: Entries, kind: int, buckets: np.ndarray) -> pa.RecordBatch:
-    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    names, counts = np.unique(narrow, return_counts=True)
-    parts = np.split(entries[:, order], bounds_of(counts)[1:], axis=1)[:-1]
-    packed = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts]
-    return pa.record_batch([names.astype(np.int64), [kind] * len(names), counts, packed], schema=_BLOCK)
+def _rough_test(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that all of `keys` pass, and few other keys."""
+    marked = np.zeros(2**_TEST_BITS, bool)
+    marked[keys % np.uint64(len(marked))] = True
+    return lambda others: marked[others % np.uint64(len(marked))]
+
+
+def _blocks(by_kind: list[Entries], buckets: int) -> pa.RecordBatch:
+    """Entries known to repeat are addressed by their owner, and the other kinds by their key."""
+    rows = []
+    for kind, entries in enumerate(by_kind):
+        addresses = (mix(entries[int(kind == _REPEATED)]) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        order = np.argsort(addresses, kind="stable")
+        names, starts = np.unique(addresses[order], return_index=True)
+        for name, some in zip(names.tolist(), np.split(order, starts[1:])):
+            rows.append(
+                (name, kind, len(some), pa.compress(entries.take(some, axis=1).tobytes(), "zstd", asbytes=True))
+            )
+    return pa.record_batch(list(zip(*rows)) or [[]] * len(_BLOCK), schema=_BLOCK)
+
+
+def _refined(blocks: pa.RecordBatch, buckets: int) -> Columns:
+    return _columns(
+        _blocks([np.hstack(_unpacked(blocks, kind)) for kind in (_UNDECIDED, _REPEATED, _WITNESS)], buckets)
+    )
+
+
+def _columns(batch: pa.RecordBatch) -> Columns:
+    return dict(zip(batch.column_names, batch.columns))
 
 
-def _unpacked(blocks: pa.RecordBatch, kind: int) -> Entries:
-    parts = [np.zeros((3, 0), np.uint64)]
-    for row in np.flatnonzero(blocks["kind"].to_numpy() == kind):
-        size = 3 * 8 * blocks["entries"][row].as_py()
-        unpacked = pa.decompress(blocks["packed"][row].as_buffer(), size, "zstd", asbytes=True)
+def _unpacked(blocks: pa.RecordBatch, kind: int) -> list[Entries]:
+    parts, sizes, packed = [_NONE], blocks["entries"].to_pylist(), blocks["packed"]
+    for row in np.flatnonzero(blocks["kind"].to_numpy() == kind).tolist():
+        unpacked = pa.decompress(packed[row].as_buffer(), 3 * 8 * sizes[row], "zstd", asbytes=True)
         parts.append(np.frombuffer(unpacked, np.uint64).reshape(3, -1))
-    return np.hstack(parts)
+    return parts

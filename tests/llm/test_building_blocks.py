@@ -41,8 +41,8 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     assert labels[0] == labels[60] != labels[999] and all(labels[label] == label for label in labels.values())
 
 
-@pytest.mark.parametrize("copies_count", [True, False])
-def test_repeated_entries_are_found_within_and_across_tasks(spark, copies_count):
+@pytest.mark.parametrize("copies_count, expected", [(True, 9_000_000), (False, 0), (False, 10**9)])
+def test_repeated_entries_are_found_within_and_across_tasks(spark, copies_count, expected):
     draw = random.Random(1)
     entries = [(draw.randrange(-900, 900), owner, draw.randrange(9)) for owner in range(-400, 400)]
     entries += [(5000, owner, 0) for owner in range(300)] + [(6000, 1, 1)] * 9
@@ -51,7 +51,8 @@ def test_repeated_entries_are_found_within_and_across_tasks(spark, copies_count)
         yield entries_of(*(column.to_numpy() for column in batch.columns))
 
     rows = frame(spark, entries, "key long, owner long, slot long").repartition(4)
-    found = repeated_entries(rows, produce, 9_000_000, copies_count).collect()
+    found = repeated_entries(rows, produce, expected, copies_count).collect()
+    assert len({row.owner for row in found}) == len(found)
     counts = Counter(key for key, _, _ in (entries if copies_count else set(entries)))
     assert {(key, row.owner, slot) for row in found for key, slot in zip(row["keys"], row.slots)} == {
         entry for entry in entries if counts[entry[0]] > 1
