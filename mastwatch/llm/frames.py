@@ -1,11 +1,13 @@
 """DataFrame steps that several operators share."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.operators.skew import rows_per_task, task_count
@@ -31,6 +33,21 @@ def settle(rows: DataFrame, size: int | None = None) -> DataFrame:
         return checkpoint(rows.select("*"))
 
 
+def per_worker[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """A function that gives a task its Python worker's copy of `value`, which keeps its state from task to task.
+
+    A plain broadcast would need the value's class to be installed on the executors.
+    """
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def own_copy():
+        if "copy" not in shared.value:
+            shared.value["copy"] = pickle.loads(shared.value["pickled"])
+        return shared.value["copy"]
+
+    return own_copy
+
+
 def private_name() -> str:
     """A column name that can't clash with any of the caller's."""
     return f"_{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.llm.frames import Columns, for_each_group, settle
+from mastwatch.llm.frames import Columns, for_each_group, per_worker, settle
 from mastwatch.llm.tokens import Encoder
 
 _ID_BYTES = 4
@@ -121,7 +121,7 @@ def pack_documents(
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECES}"
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    own_encoder = per_worker(docs.sparkSession, encoder)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         id_types = set()
@@ -129,7 +129,7 @@ def pack_documents(
         def documents() -> Iterator[Piece]:
             for batch in batches:
                 id_types.add(batch["doc_id"].type)
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), shared.value.encode(batch["text"])):
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), own_encoder().encode(batch["text"])):
                     yield Piece(doc_id, 0, len(ids) // _ID_BYTES, ids)
 
         partition, numbers = TaskContext.get().partitionId(), count()

@@ -70,7 +70,7 @@ def fit_quality(
     text_column: str = "text",
     label_column: str = "quality",
 ) -> QualityModel:
-    """Fit on all documents that `labels` marks 0 or 1; only sums and extremes of their statistics reach the driver.
+    """Fit on all documents that `labels` marks 0 or 1; only sums and extremes of their statistics are collected.
 
     Each class's covariance is pulled towards the pooled one by `pooling`, then towards the diagonal of overall
     variances by `shrinkage` (Friedman, 1989). Null ids, null labels and ids with both labels are ignored, and a

@@ -18,6 +18,7 @@ DDL = "doc_id long, text string, lang string, source string, n_chars long"
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     """Run as a script, from a folder where the executors can't import the package."""
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    environment["PYSPARK_SUBMIT_ARGS"] = "--master local[2] --conf spark.sql.shuffle.partitions=4 pyspark-shell"
     command = [sys.executable, corpus_pipeline.__file__, data_dir("sf0.01"), str(tmp_path / "out")]
     finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=1500)
     assert finished.returncode == 0, finished.stderr[-2000:]
@@ -39,11 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, name, stage):
-    text = next(
-        doc["text"]
-        for doc in sample_rows("documents")
-        if 500 < doc["n_chars"] and doc["text"].isascii() and "!" not in doc["text"] and "#" not in doc["text"]
-    )
+    good = {label["doc_id"] for label in sample_rows("labels") if label["quality"]}
+    text = next(doc["text"] for doc in sample_rows("documents") if doc["doc_id"] in good and doc["n_chars"] > 500)
     rows = [(number, odd, None, None, None) for number, odd in enumerate(ODD_TEXTS[:-1])]
     docs = with_clashes(
         frame(spark, [*rows, *[(50, text, "en", "a", len(text))] * 2, (None, "no id", "en", "b", 5)], DDL)

@@ -1,9 +1,13 @@
 """The named queries on the sample tables."""
 
 import html
+import os
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -15,6 +19,17 @@ from tests.llm.samples import sample_rows, words_of
 from tests.llm.test_packing import plain_ids
 from tests.support import assert_same_rows, data_dir, rows_of
 
+SCRIPT = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from mastwatch.llm import queries
+from mastwatch.session import build_session
+
+spark = build_session("local[2]", {"spark.sql.shuffle.partitions": "2"})
+for name in sys.argv[3:]:
+    assert getattr(queries, name)(spark, sys.argv[2]).collect(), name
+"""
+
 
 @pytest.mark.parametrize("query", [queries.shingle_components, queries.repeated_passages, queries.vector_search])
 def test_queries_match_their_sql(spark, query):
@@ -85,3 +100,11 @@ def test_sample_vectors_have_no_near_copies(spark):
     assert rows_of(queries.vector_components(spark, data_dir("sf0.01"))) == sorted(
         (row["vec_id"], 0, row["vec_id"], True) for row in rows
     )
+
+
+def test_task_functions_run_where_the_package_cannot_be_imported(tmp_path):
+    names = ["packed_sequences", "toxicity_scores", "page_texts", "vector_search", "vector_components"]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", SCRIPT, str(Path(queries.__file__).parents[2]), data_dir("sf0.001"), *names]
+    finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=900)
+    assert finished.returncode == 0, finished.stderr[-2000:]
