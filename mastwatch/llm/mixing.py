@@ -66,7 +66,8 @@ def mix_sources(
     rows = lookup_join(rows, choices.select(F.col("pattern").alias(choice), F.struct("*").alias(details)), [choice])
     own, told = F.col(row), F.col(details)
     bin_ = F.pmod(own["draw"], told["bins"])
-    drawn = (bin_ < told["last_bin"]) | ((bin_ == told["last_bin"]) & F.array_contains(told["picked"], own["draw"]))
+    is_chosen = F.array_contains(told["picked"], own["draw"]) != told["picks_out"]
+    drawn = (bin_ < told["last_bin"]) | ((bin_ == told["last_bin"]) & is_chosen)
     copies = F.when(own["size"] > 0, told["epochs"] + F.coalesce(drawn, F.lit(False)).cast("int")).otherwise(0)
 
     def taker(copy: Column) -> Column:
@@ -127,10 +128,12 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _last_epoch(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """Which documents make up each pattern's `rest`: all in the bins before `last_bin`, and those `picked` in it.
+    """Which documents make up each pattern's `rest`: all in the bins before `last_bin`, and those `picked` in it,
+    or with `picks_out` the others.
 
     The draw deals a pattern over bins of a few hundred documents, so only one bin is looked at row by row. There
-    each document that still fits is taken, and then the smallest other one if that comes nearer.
+    each document that still fits is picked, and then the smallest other one if that comes nearer. If over half
+    of the bin is wanted it is those to leave out that are picked, so that small ones remain to close the gap.
     """
     # Both broadcasts have a row per pattern, and `max_patterns` bounds those.
     wanted = F.broadcast(plan.where("rest > 0").select("pattern", "rest", "bins"))
@@ -139,11 +142,10 @@ def _last_epoch(sized: DataFrame, plan: DataFrame) -> DataFrame:
     bins = settle(rows.groupBy("pattern", "rest", "last_bin").agg(F.sum("size").alias("words")))
     summed = running_totals(bins, ["pattern"], [F.col("last_bin")], ["words"])
     last = summed.withColumn("left", F.expr("rest - words_so_far + words")).where("left > 0 AND left <= words")
-    inside = rows.join(F.broadcast(last.select("pattern", "last_bin", "left")), ["pattern", "last_bin"])
-    draws = inside.groupBy("pattern", "last_bin", "left", "draw").agg(F.sum("size").alias("size"))
-    listed = draws.groupBy("pattern", "last_bin", "left").agg(
-        F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("docs")
-    )
+    last = last.selectExpr("pattern", "last_bin", "2 * left > words AS picks_out", "least(left, words - left) AS left")
+    inside = rows.join(F.broadcast(last), ["pattern", "last_bin"])
+    draws = inside.groupBy(*last.columns, "draw").agg(F.sum("size").alias("size"))
+    listed = draws.groupBy(*last.columns).agg(F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("docs"))
 
     def take_if_it_fits(state: Column, doc: Column) -> Column:
         taken = F.struct(
@@ -158,4 +160,4 @@ def _last_epoch(sized: DataFrame, plan: DataFrame) -> DataFrame:
         F.transform(others, lambda doc: F.struct(doc["size"].alias("size"), doc["draw"].alias("draw")))
     )
     nearer = F.when(smallest["size"] < 2 * F.col("fit.left"), F.array_append("fit.picked", smallest["draw"]))
-    return fitted.select("pattern", "last_bin", F.coalesce(nearer, "fit.picked").alias("picked"))
+    return fitted.select("pattern", "last_bin", "picks_out", F.coalesce(nearer, "fit.picked").alias("picked"))
