@@ -90,3 +90,8 @@ def document_fields(documents: DataFrame) -> DataFrame:
         )
         n_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field"))
         return checkpoint(found.withColumn("conflict", n_types > 1))
+
+
+def other_field(name: str, sql_type: str) -> Column:
+    """A stored reading's undeclared member `name` as any SQL type; null where it is absent or can't be cast."""
+    return F.try_variant_get(F.try_parse_json(F.col("other_fields")[name]), "$", sql_type)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from mastwatch.jobs.cleaning import convert_exports
 from mastwatch.jobs.loading import index_documents, load_files, rejected_documents
-from mastwatch.operators.documents import document_fields, documents_as_readings
+from mastwatch.operators.documents import document_fields, documents_as_readings, other_field
 from mastwatch.schema import EXPORT_COLUMNS
 from mastwatch.sources.catalog import SCHEMAS
 from mastwatch.sources.exports import read_ndjson
@@ -93,6 +93,10 @@ def test_no_member_of_an_accepted_document_is_lost(spark, tmp_path):
         date(2024, 3, 24), -110.0, None, None
     )
     assert stored.other_fields == {"Average TA": '"far"', "note": '{"by":[1]}'}
+    typed = [
+        other_field(*field) for field in (("note", "struct<by: array<int>>"), ("Average TA", "double"), ("x", "int"))
+    ]
+    assert rows_of(store.readings.read().select(typed)) == [(((1,),), None, None)]
     assert rows_of(store.readings.read(), "ts") == [(datetime(2024, 3, 24, 23, 30),)]
     assert rows_of(rejected_documents(store).read(), "document", "reason") == [("{", "bad_json")]
 
