@@ -134,7 +134,7 @@ def near_duplicates(
     count, shingles = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     sets = rows.groupBy("owner").agg(F.min("size").alias("size"), F.min("key").alias("key"))
 
-    members = settle(_candidate_groups(texts, scheme, shingles).join(sets, "owner"), count)
+    members = settle(_candidate_groups(texts, scheme, shingles).join(sets, "owner"), shingles // _SHINGLES_PER_SHARED)
     labels = _verified_components(members, texts, scheme).toDF("owner", "component")
 
     labelled = rows.distinct().join(labels, "owner", "left").withColumn("component", F.coalesce("component", "owner"))
