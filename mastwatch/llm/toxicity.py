@@ -8,16 +8,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.llm.frames import settle
-from mastwatch.llm.words import Words, bounds_of, lower_case, mix, slices
+from mastwatch.llm.words import Words, bounds_of, lower_case, mix, slices, span_hashes, window_hashes
 
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
+_SHINGLE_WORDS, _MIN_HASHES = 5, 4
 _PAIRS_PER_COUNT = 2_000_000
-# A term's link with a category must have this G statistic, which chance hardly gives among a million terms.
-_SIGNIFICANT = 24
+# A term's link with a category must have this G statistic, which chance gives to one term in 30,000.
+_SIGNIFICANT = 16
 _NEWTON_STEPS, _GRADIENT_STEPS = 25, 30
 
 
@@ -88,23 +89,25 @@ def fit_chain(
     max_rows: int = 20_000,
     terms_per_category: int = 1000,
     folds: int = 4,
-    ridge: float = 0.05,
+    ridge: float = 0.3,
 ) -> ToxicityChain:
     """Fit on at most `max_rows` distinct `examples`, which have a 0/1 column for each of `categories`, in chain order.
 
     The inputs are whether a text has each of the words and word stems most clearly tied to a category, and the
-    earlier categories' probabilities. Those come from models that didn't see the row's fold, so that a later
-    model trusts them no more than it can on new text. Rows with a null label are ignored. A category without
-    positive examples gets probabilities near 0, and all get 0.5 if there are no examples at all.
+    earlier categories' probabilities. Those come from models that didn't see the row's fold, so that a later model
+    trusts them no more than it can on new text. Of near copies with equal labels one counts, and rows with a null
+    label are ignored. A category without positive examples gets probabilities near 0, and all get 0.5 if there are no
+    examples at all.
     """
     marks = F.array(*(F.col(name).cast("int") for name in categories))
     rows = examples.select(F.col(text_column).cast("string").alias("text"), marks.alias("labels"))
     rows = settle(rows.where(F.forall("labels", lambda label: label.isin(0, 1))).distinct())
-    if (total := rows.count()) > max_rows:
+    if rows.count() > max_rows:
         rows = rows.withColumn("draw", F.xxhash64("text", "labels"))
         last = rows.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-        rows, total = rows.where(F.col("draw") <= last).drop("draw"), max_rows
-    vocabulary = _vocabulary(rows, total, len(categories), terms_per_category)
+        rows = rows.where(F.col("draw") <= last).drop("draw")
+    rows = _without_near_copies(rows)
+    vocabulary = _vocabulary(rows, len(categories), terms_per_category)
 
     @F.arrow_udf("array<int>")
     def known(texts: pa.Array) -> pa.Array:
@@ -142,15 +145,42 @@ def score_toxicity(
     return docs.withColumn(name, probabilities(F.col(text_column).cast("string")))
 
 
+def _without_near_copies(rows: DataFrame) -> DataFrame:
+    """Of a bounded sample, the rows that come first among all with their labels and any of their min-hashes.
+
+    A thousand copies of one toxic text would otherwise make all its words look toxic, and leak across folds.
+    """
+
+    @F.arrow_udf("array<long>")
+    def min_hashes(texts: pa.Array) -> pa.Array:
+        found = []
+        for words in (Words(texts[part]) for part in slices(texts)):
+            hashes, owners = words.hashes(), words.owners()
+            is_whole = np.arange(len(hashes)) + _SHINGLE_WORDS <= words.bounds[owners + 1]
+            values, owners = window_hashes(hashes, _SHINGLE_WORDS)[is_whole], owners[is_whole]
+            lowest = np.full((len(words.counts), _MIN_HASHES), 2**64 - 1, np.uint64)
+            np.minimum.at(lowest, (owners, values % np.uint64(_MIN_HASHES)), values)
+            found += [row[row < 2**64 - 1].view(np.int64) for row in lowest]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    name = F.xxhash64("text", "labels").alias("name")
+    entries = rows.select(name, "labels", F.explode(min_hashes("text")).alias("hash"))
+    is_later = F.col("name") > F.min("name").over(Window.partitionBy("hash", "labels"))
+    later = entries.withColumn("is_later", is_later).where("is_later").select("name").distinct()
+    return settle(rows.select("*", name).join(F.broadcast(later), "name", "anti").drop("name"))
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text's number and a hash for every word and stem. Words are lower-cased, and end at ASCII non-letters."""
     folding = lower_case()
     folding[(folding < 0x80) & ((folding < ord("a")) | (folding > ord("z")))] = ord(" ")
     words = Words(texts, folding)
-    whole, owners, long = words.hashes(), words.owners(), words.ends - words.starts >= _STEM_BYTES
-    words.starts = words.starts[long]
-    words.ends = words.starts + _STEM_BYTES
-    return np.concatenate([owners, owners[long]]), np.concatenate([whole, mix(words.hashes())]).view(np.int64)
+    owners, terms = [words.owners()], [words.hashes()]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(words.ends - words.starts >= size)
+        owners.append(owners[0][long])
+        terms.append(mix(span_hashes(words.data, words.starts[long], np.full(len(long), size))))
+    return np.concatenate(owners), np.concatenate(terms).view(np.int64)
 
 
 def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
@@ -169,7 +199,7 @@ def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), places.astype(np.int32))
 
 
-def _vocabulary(rows: DataFrame, total: int, categories: int, per_category: int) -> np.ndarray:
+def _vocabulary(rows: DataFrame, categories: int, per_category: int) -> np.ndarray:
     """Each category's terms that are significantly more common in it than elsewhere, by the texts that have them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +231,7 @@ def _vocabulary(rows: DataFrame, total: int, categories: int, per_category: int)
     counts = rows.mapInArrow(count, "term long, pattern long, texts long").groupBy("term").agg(
         F.sum("texts").alias("texts"), *inside
     )
-    positives = rows.agg(*(F.sum(F.col("labels")[link]) for link in range(categories))).first()
+    total, *positives = rows.agg(F.count("*"), *(F.sum(F.col("labels")[link]) for link in range(categories))).first()
     strengths = [
         _g_statistic(F.col(f"in_{link}"), F.col("texts"), (positives[link] or 0) / max(total, 1))
         for link in range(categories)
@@ -238,7 +268,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _logistic(design: Design, labels: np.ndarray, counts: np.ndarray, width: int, ridge: float) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps, each solved by conjugate gradients."""
+    """Ridge logistic regression by damped Newton steps, each solved by preconditioned conjugate gradients."""
 
     def loss(weights: np.ndarray) -> float:
         return counts @ np.logaddexp(0, (1 - 2 * labels) * design.times(weights)) + ridge * weights @ weights / 2
@@ -247,16 +277,19 @@ def _logistic(design: Design, labels: np.ndarray, counts: np.ndarray, width: int
     for _ in range(_NEWTON_STEPS):
         chance = _sigmoid(design.times(weights))
         residual = design.transposed_times(counts * (labels - chance), width) - ridge * weights
-        if np.abs(residual).max() < 1e-3:
+        if np.abs(residual).max() < 1e-2:
             break
-        curvature, step, direction = counts * chance * (1 - chance), np.zeros(width), residual
+        curvature = counts * chance * (1 - chance)
+        scale = design.transposed_times(curvature, width) + ridge
+        step, direction = np.zeros(width), residual / scale
+        left = first = residual @ direction
         for _ in range(_GRADIENT_STEPS):
-            if (before := residual @ residual) < 1e-10:
-                break
             bent = design.transposed_times(curvature * design.times(direction), width) + ridge * direction
-            step = step + before / (direction @ bent) * direction
-            residual = residual - before / (direction @ bent) * bent
-            direction = residual + residual @ residual / before * direction
+            length, before = left / (direction @ bent), left
+            step, residual = step + length * direction, residual - length * bent
+            if (left := residual @ (residual / scale)) < 0.01 * first:
+                break
+            direction = residual / scale + left / before * direction
         current = loss(weights)
         while loss(weights + step) > current and np.abs(step).max() > 1e-9:
             step /= 2

@@ -106,17 +106,20 @@ class Words:
         return binary_array(self.data[self.in_word], bounds_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of all bytes of each word, which are read eight at a time."""
-        lengths = self.ends - self.starts
-        eights = np.ndarray(len(self.data), "<u8", np.concatenate([self.data, np.zeros(8, np.uint8)]), strides=(1,))
-        hashes = mix(eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        skipped = 8 * ranges(np.ones_like(further), further)
-        word = np.repeat(long, further)
-        values = eights[self.starts[word] + skipped] & _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        hashes[long] += sums_between(pair_hashes(skipped.astype(np.uint64), values), bounds_of(further))
-        return pair_hashes(lengths.astype(np.uint64), hashes)
+        return span_hashes(self.data, self.starts, self.ends - self.starts)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each non-empty span of `data`, which are read eight at a time."""
+    eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    skipped = 8 * ranges(np.ones_like(further), further)
+    span = np.repeat(long, further)
+    values = eights[starts[span] + skipped] & _FIRST_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    hashes[long] += sums_between(pair_hashes(skipped.astype(np.uint64), values), bounds_of(further))
+    return pair_hashes(lengths.astype(np.uint64), hashes)
 
 
 def lower_case() -> np.ndarray:

@@ -97,6 +97,13 @@ def test_the_chain_tells_categories_on_unseen_texts_and_uses_earlier_ones(spark)
     assert score_toxicity(docs.limit(0), chain).collect() == []
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_plain_words_toxic(spark):
+    plain = prose(80, 1, 10**6)
+    copies = [(1000 + n, " ".join([*plain, "zonky", *prose(1, n)]), 1, 0, 1) for n in range(200)]
+    docs = frame(spark, [*rude_examples(400), *copies], "doc_id long, text string, insult int, threat int, toxic int")
+    assert fit_chain(docs, ["insult", "toxic"]).probabilities(pa.array([" ".join(plain)]))[-1] < 0.5
+
+
 def test_weak_labels_the_bounded_sample_and_no_examples(spark):
     docs = documents(spark, ["You ZONK.", "zonked", "a zonk", None, "unlabelled"])
     labels = frame(spark, [(0, 1), (0, 0), (1, 1), (2, 0), (3, 1), (4, None), (None, 1)], "doc_id long, toxic int")
