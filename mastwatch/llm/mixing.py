@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, cycle
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -16,6 +17,15 @@ from mastwatch.operators.skew import lookup_join, running_totals
 
 _DOCUMENTS_PER_BIN = 512
 _DRAWS = 2**62
+_PLAN = {
+    "pattern": pa.string(),
+    "flow": pa.int64(),
+    "epochs": pa.int32(),
+    "rest": pa.int64(),
+    "bins": pa.int64(),
+    "takers": pa.list_(pa.struct({"source": pa.string(), "up_to": pa.int64()})),
+    "quotas": pa.list_(pa.struct({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()})),
+}
 
 Weights = Callable[[Sequence[str | None]], Mapping[str | None, float]]
 
@@ -119,12 +129,8 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
         )
         for pattern, flow in zip(patterns, flows)
     ]
-    schema = (
-        "pattern string, flow long, epochs int, rest long, bins long, "
-        "takers array<struct<source: string, up_to: long>>, "
-        "quotas array<struct<source: string, source_size: long, target: double>>"
-    )
-    return settle(sized.sparkSession.createDataFrame(rows, schema).coalesce(1))
+    table = pa.Table.from_struct_array(pa.array(rows, pa.struct(_PLAN)))
+    return settle(sized.sparkSession.createDataFrame(table))
 
 
 def _last_epoch(sized: DataFrame, plan: DataFrame) -> DataFrame:
