@@ -44,16 +44,15 @@ def repeated_entries(
     roughly the number of entries and only sizes the buckets.
 
     No key gathers in one task, however hot: if it repeats within a task's chunk, one witness goes to the key's
-    bucket and the entries themselves are dealt out by owner.
+    bucket and the entries themselves are dealt out by owner. What shares a chunk thus decides where an entry goes,
+    so a task that runs again must get `rows` in the same order, as it does from a scan, a checkpoint or a sort.
     """
     levels = max(1, math.ceil(math.log(1 + expected // _ENTRIES_PER_BUCKET, _FAN_OUT)))
     fan = math.ceil((1 + expected // _ENTRIES_PER_BUCKET) ** (1 / levels))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(entries for batch in batches for entries in produce(batch)):
-            lone, repeated = _split(chunk, copies_count)
-            keys = np.unique(repeated[0])
-            yield _blocks([lone, repeated, entries_of(keys, np.zeros_like(keys), np.zeros_like(keys))], fan)
+            yield _blocks(_sifted(chunk, _NONE, _NONE, copies_count), fan)
 
     def search(blocks: pa.RecordBatch) -> Columns:
         witnessed, undecided = np.hstack(_unpacked(blocks, _WITNESS))[0], _unpacked(blocks, _UNDECIDED)
@@ -73,12 +72,14 @@ def repeated_entries(
         return {"owner": owner.view(np.int64), **lists}
 
     def routed(blocks: DataFrame) -> DataFrame:
-        """Blocks for a great many buckets would hold one entry each, so those are reached in several hops."""
+        """Blocks for a great many buckets would hold one entry each, so those are reached in several hops.
+
+        Every hop sifts again, which thins out the witnesses of a hot key.
+        """
         for level in range(1, levels):
-            portions = blocks.withColumn("portion", F.pmod(F.xxhash64("packed"), F.lit(fan ** (levels - level))))
-            blocks = for_each_group(
-                portions, ["bucket", "portion"], partial(_refined, buckets=fan ** (level + 1)), _BLOCK_DDL
-            )
+            portion = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(fan ** (levels - level)))
+            hop = partial(_refined, buckets=fan ** (level + 1), copies_count=copies_count)
+            blocks = for_each_group(blocks.withColumn("portion", portion), ["bucket", "portion"], hop, _BLOCK_DDL)
         return blocks
 
     found = for_each_group(routed(rows.mapInArrow(scatter, _BLOCK_DDL)), ["bucket"], search, _BLOCK_DDL)
@@ -97,6 +98,13 @@ def _chunks(parts: Iterator[Entries]) -> Iterator[Entries]:
         yield np.hstack(held)
 
 
+def _sifted(undecided: Entries, known: Entries, witnesses: Entries, copies_count: bool) -> list[Entries]:
+    """The three kinds of entries, after deciding those whose key repeats here."""
+    lone, repeated = _split(undecided, copies_count)
+    keys = np.union1d(witnesses[0], repeated[0])
+    return [lone, np.hstack([_distinct(known), repeated]), entries_of(keys, np.zeros_like(keys), np.zeros_like(keys))]
+
+
 def _split(entries: Entries, copies_count: bool) -> tuple[Entries, Entries]:
     """The distinct entries whose key is alone here, and those whose key repeats."""
     twice = _occurs_twice(entries[0])
@@ -141,10 +149,9 @@ def _blocks(by_kind: list[Entries], buckets: int) -> pa.RecordBatch:
     return pa.record_batch(list(zip(*rows)) or [[]] * len(_BLOCK), schema=_BLOCK)
 
 
-def _refined(blocks: pa.RecordBatch, buckets: int) -> Columns:
-    return _columns(
-        _blocks([np.hstack(_unpacked(blocks, kind)) for kind in (_UNDECIDED, _REPEATED, _WITNESS)], buckets)
-    )
+def _refined(blocks: pa.RecordBatch, buckets: int, copies_count: bool) -> Columns:
+    kinds = (np.hstack(_unpacked(blocks, kind)) for kind in (_UNDECIDED, _REPEATED, _WITNESS))
+    return _columns(_blocks(_sifted(*kinds, copies_count), buckets))
 
 
 def _columns(batch: pa.RecordBatch) -> Columns:

@@ -118,7 +118,8 @@ def remove_repeats(
     suspects = stretches.agg(F.sum(F.size("slots"))).first()[0] or 0
     windows = suspects * window // 4
     repeats = settle(
-        repeated_entries(texts.join(stretches, "owner"), verify, windows, copies_count=True).drop("keys"), windows
+        repeated_entries(texts.join(stretches.hint("merge"), "owner"), verify, windows, copies_count=True).drop("keys"),
+        windows,
     )
 
     starts, kept = private_name(), private_name()

@@ -41,7 +41,7 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     assert labels[0] == labels[60] != labels[999] and all(labels[label] == label for label in labels.values())
 
 
-@pytest.mark.parametrize("copies_count, expected", [(True, 9_000_000), (False, 0), (False, 10**9)])
+@pytest.mark.parametrize("copies_count, expected", [(True, 9_000_000), (False, 0), (False, 10**9), (True, 10**12)])
 def test_repeated_entries_are_found_within_and_across_tasks(spark, copies_count, expected):
     draw = random.Random(1)
     entries = [(draw.randrange(-900, 900), owner, draw.randrange(9)) for owner in range(-400, 400)]
