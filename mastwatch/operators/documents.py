@@ -14,6 +14,7 @@ from mastwatch.session import checkpoint, setting
 # JSON allows a name twice and the last value counts. Spark only does so under this setting, so results are
 # computed while it is on.
 _REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+_DECLARED = ("Date", "location")
 
 
 def _with_members(documents: DataFrame) -> DataFrame:
@@ -92,6 +93,27 @@ def document_fields(documents: DataFrame) -> DataFrame:
         return checkpoint(found.withColumn("conflict", n_types > 1))
 
 
+def undeclared_members(documents: DataFrame) -> DataFrame:
+    """Each document parsed once: its `ts`, its `location`, and its other non-null members as the map `fields`.
+
+    An entry has the `value` and its `type`: 'double', 'string', 'boolean', 'array' or 'object'. Where a document
+    isn't one strict JSON object, `fields` is null and its text is kept as `document`.
+    """
+
+    def typed(_: Column, value: Column) -> Column:
+        kind = F.replace(json_type(value), F.lit("number"), F.lit("double"))
+        return F.struct(kind.alias("type"), value.alias("value"))
+
+    def is_field(name: Column, value: Column) -> Column:
+        return ~name.isin(*_DECLARED) & value.isNotNull() & ~F.is_variant_null(value)
+
+    fields = F.transform_values(F.map_filter("members", is_field), typed)
+    unreadable = F.when(F.isnull("members"), F.col("document"))
+    with setting(documents.sparkSession, _REPEATED_NAMES, "true"):
+        parsed = _checked(documents).withColumns({"fields": fields, "document": unreadable})
+        return checkpoint(parsed.select("document_id", "received_at", "ts", "location", "fields", "document"))
+
+
 def other_field(name: str, sql_type: str) -> Column:
     """A stored reading's undeclared member `name` as any SQL type; null where it is absent or can't be cast."""
     return F.try_variant_get(F.try_parse_json(F.col("other_fields")[name]), "$", sql_type)

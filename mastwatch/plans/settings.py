@@ -14,3 +14,5 @@ TRAINING_ENDS = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 SECOND_LOAD_STARTS = datetime(2024, 6, 1, tzinfo=timezone.utc)
 BACKFILL_DAYS = (date(2024, 7, 18), date(2024, 7, 24))
+SECOND_DOCUMENT_LOAD_STARTS = datetime(2024, 3, 29, tzinfo=timezone.utc)
+FORECAST_ISSUES = (date(2024, 7, 8), date(2024, 7, 15), date(2024, 7, 22))

@@ -1,19 +1,32 @@
 """Queries that build a readings store and answer from it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.values import finite
 from mastwatch.jobs import loading
+from mastwatch.jobs.compaction import compact
 from mastwatch.jobs.dashboard import BAR_SIZE, SAVED_VIEWPORT
-from mastwatch.operators.cleaning import clean, dated
+from mastwatch.operators.cleaning import clean, dated, with_day
 from mastwatch.operators.filters import in_box
-from mastwatch.plans.settings import BACKFILL_DAYS, DASHBOARD_RANGE, SECOND_LOAD_STARTS
+from mastwatch.plans.settings import (
+    BACKFILL_DAYS,
+    DASHBOARD_RANGE,
+    NOW,
+    SECOND_DOCUMENT_LOAD_STARTS,
+    SECOND_LOAD_STARTS,
+)
 from mastwatch.schema import READING_KEY
 from mastwatch.session import new_folder
 from mastwatch.sources.catalog import read_readings, read_table
 from mastwatch.sources.store import ReadingStore
-from mastwatch.sources.table import Step
+from mastwatch.sources.table import Step, Table
+from mastwatch.sources.typed_store import TypedStore
+
+_EARLY_LOADS = 10
+_LOAD_INTERVAL = timedelta(11)
 
 
 def files_to_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +97,38 @@ def store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(finite("prb_load_dl")).alias("mean_load"),
         )
     )
+
+
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the readings in ten loads, compact, append the rest, compact again, and summarise each day's files."""
+    store = Table(spark, new_folder(spark, "store"), partition_by="day")
+    waiting = with_day(read_readings(spark, data_dir))
+    for load in range(_EARLY_LOADS):
+        has_arrived = F.col("received_at") < NOW - (_EARLY_LOADS - 1 - load) * _LOAD_INTERVAL
+        store.append(waiting.where(has_arrived), Step("load", load))
+        waiting = waiting.where(~has_arrived)
+    compact(store)
+    store.append(waiting, Step("load", _EARLY_LOADS))
+    compact(store)
+    return (
+        store.read()
+        .withColumn("file", F.input_file_name())
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("cell_name").alias("n_cells"),
+            F.min("row_id").alias("min_row_id"),
+            F.max("row_id").alias("max_row_id"),
+            F.sum(finite("dl_traffic_gb")).alias("dl_traffic_gb"),
+            F.count_distinct("file").alias("n_files"),
+        )
+    )
+
+
+def document_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents in two loads with a typed column per undeclared field, and describe each column."""
+    store, documents = TypedStore(spark, new_folder(spark, "typed-store")), read_table(spark, data_dir, "kpi_documents")
+    is_early = F.col("received_at") < SECOND_DOCUMENT_LOAD_STARTS
+    store.load(documents.where(is_early), Step("first load"))
+    store.load(documents.where(~is_early), Step("second load"))
+    return store.field_statistics()

@@ -31,6 +31,9 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self, name: str) -> None:
+        self._files.delete(self._at(name), True)
+
     def publish(self, name: str, text: str) -> None:
         """Create a file so that nobody sees it half written. Fails if it exists."""
         draft = self._at(f"_drafts/{uuid.uuid4().hex}")

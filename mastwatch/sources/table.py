@@ -7,7 +7,7 @@ file lists it:
     <path>/_versions/0000000003.json
 
 So readers see a write completely or not at all, a table can be rebuilt from its own rows, and nothing
-is ever deleted or overwritten. A table takes one writer at a time.
+is ever overwritten. A table takes one writer at a time.
 
 Appends are compacted as they pile up: whenever a partition has eight folders of one generation, Spark rewrites
 them as one folder of the next. A million appends leave at most 49 folders, and rewrite each row at most six times.
@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from mastwatch.sources.folders import Folder
 
@@ -75,6 +75,7 @@ class Table:
         self._file_format = file_format
         self._folder = Folder(spark, self.path)
         self._known: _Version | None = None
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -84,6 +85,13 @@ class Table:
         if not self.exists():
             self._publish(_Version(0, schema.toNullable().jsonValue(), [], {}))
 
+    def add_columns(self, columns: StructType) -> None:
+        """Add those of `columns` that the table lacks. They are null in the rows so far, and no file is rewritten."""
+        version = self._latest()
+        schema = StructType.fromJson(version.schema)
+        if new := [column for column in columns.toNullable() if column.name not in schema.names]:
+            self._publish(version._replace(number=version.number + 1, schema=StructType([*schema, *new]).jsonValue()))
+
     def has_done(self, step: Step | None) -> bool:
         """Whether the table holds this step's write already."""
         version = self._latest()
@@ -115,6 +123,29 @@ class Table:
         unchanged = self.read(touched).join(changes, list(keys), "left_anti")
         self.replace(unchanged.unionByName(changes), touched, step)
 
+    def rewrite(self, arranged: DataFrame, partitions: Partitions) -> None:
+        """Put the same rows in place of `partitions`, in a file for each task of `arranged` that holds some of one.
+
+        The new files are counted first. Unless every partition has as many rows as before, nothing is replaced.
+        """
+
+        def row_counts(rows: DataFrame) -> dict:
+            return dict(rows.groupBy(self.partition_by).count().collect())
+
+        base, is_replaced = self._latest(), self._is_in(partitions)
+        new = self._save(arranged, generation=max(map(_generation, base.folders), default=0) + 1)
+        if row_counts(self._read(new, StructType.fromJson(base.schema))) != row_counts(self.read(partitions)):
+            raise RuntimeError(f"The rewritten files of {self.path} hold other numbers of rows, so the old ones stay.")
+        kept = [folder for folder in base.folders if not is_replaced(folder)]
+        self._publish(base._replace(number=base.number + 1, folders=kept + new))
+
+    def partitions(self) -> Partitions:
+        """The partitions that hold rows, known without reading any."""
+        version = self._latest()
+        is_date = StructType.fromJson(version.schema)[self.partition_by].dataType == DateType()
+        names = {folder.rpartition("=")[2] for folder in version.folders}
+        return {None if name == _NULL_PARTITION else (date.fromisoformat if is_date else int)(name) for name in names}
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that `rows` belong in."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -126,6 +157,17 @@ class Table:
         written = (folder for write in writes for folder in self._folders_of(write))
         return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded folders that this very object wrote, never those of another run.
+
+        DataFrames that were read before those folders were superseded stop working.
+        """
+        current = set(self._latest().folders)
+        for write in sorted(self._own_writes):
+            folders = set(self._folders_of(write))
+            for folder in folders - current if folders & current else [write]:
+                self._folder.remove(folder)
+
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
@@ -143,16 +185,23 @@ class Table:
         rows = rows.to(StructType.fromJson(base.schema))
         if self.partition_by:
             # One task per partition gives few files; the rebalance splits a partition too big for that.
-            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self._sort_by)
-            writer = rows.write.partitionBy(self.partition_by)
-        else:
-            writer = (rows.hint("rebalance") if self._sparse or generation else rows).write
-        write = f"write={uuid.uuid4().hex}-{generation}"
-        writer.format(self._file_format).save(f"{self.path}/{write}")
-        folders = [folder for folder in base.folders if not is_replaced(folder)] + self._folders_of(write)
+            rows = rows.hint("rebalance", self.partition_by)
+        elif self._sparse or generation:
+            rows = rows.hint("rebalance")
+        folders = [folder for folder in base.folders if not is_replaced(folder)] + self._save(rows, generation)
         steps = [entry for entry in base.steps.items() if not step or entry[0] != step.name] + ([step] if step else [])
         self._publish(_Version(base.number + 1, base.schema, folders, dict(steps[-_REMEMBERED_STEPS:])))
 
+    def _save(self, rows: DataFrame, generation: int) -> list[str]:
+        """Write `rows` to fresh folders, which count only once a version lists them."""
+        writer = rows.write
+        if self.partition_by:
+            writer = rows.sortWithinPartitions(self.partition_by, *self._sort_by).write.partitionBy(self.partition_by)
+        write = f"write={uuid.uuid4().hex}-{generation}"
+        writer.format(self._file_format).save(f"{self.path}/{write}")
+        self._own_writes.add(write)
+        return self._folders_of(write)
+
     def _folders_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names_in(write)] if self.partition_by else [write]
 
