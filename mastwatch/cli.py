@@ -8,8 +8,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.jobs import cleaning, experiments, loading
+from mastwatch.jobs import cleaning, compaction, experiments, loading
 from mastwatch.jobs.dashboard import SAVED_START, Dashboard
+from mastwatch.jobs.publishing import ForecastPublisher
 from mastwatch.jobs.retraining import ModelRegistry
 from mastwatch.operators.cleaning import clean
 from mastwatch.operators.evaluation import actual_user_load, compare_forecasters
@@ -60,6 +61,13 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.backfill(Table(spark, args.archive).read(), ReadingStore(spark, args.store), args.first, args.last)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the store's small files, and show the rows and files of each day."""
+    readings = ReadingStore(spark, args.store).readings
+    compaction.compact(readings)
+    return compaction.file_counts(readings).orderBy("day")
+
+
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the load map, the top-five bar chart and the top-fifty table from the store."""
     panels, period = Dashboard(spark, args.output), TimeRange(args.start, args.end or datetime.now(timezone.utc))
@@ -91,6 +99,15 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return registry.retrain_drifted(readings, args.since).orderBy("governorate", "model")
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the coming week's user load from saved forecasters, which the first issue trains."""
+    readings, publisher = _stored(spark, args), ForecastPublisher(spark, args.output)
+    if not publisher.models.exists():
+        publisher.train(readings, args.day)
+    publisher.publish(readings, args.day)
+    return publisher.forecasts.read([args.day]).orderBy("governorate", "day", "model")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a named query on a data folder."""
     result = named_queries()[args.query](spark, args.data_dir)
@@ -132,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(backfill, "archive", "store")
     options.add_argument("first", type=date.fromisoformat)
     options.add_argument("last", type=date.fromisoformat)
+    command(compact, "store")
     options = command(dashboard, "store", "output")
     options.add_argument("--start", type=_instant, default=SAVED_START)
     options.add_argument("--end", type=_instant, help="by default, now")
@@ -140,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(detect, "store", "output", named=True)
     command(compare, "store", "experiments")
     command(retrain, "store", "experiments", "registry").add_argument("since", type=date.fromisoformat)
+    command(publish, "store", "output").add_argument("day", type=date.fromisoformat)
     options = command(query)
     options.add_argument("query", choices=sorted(named_queries()), metavar="query")
     options.add_argument("data_dir")

@@ -78,6 +78,33 @@ class Arima:
         return -_lag_polynomial(ar, seasonal_ar, self.period), _lag_polynomial(-ma, -seasonal_ma, self.period)
 
 
+@dataclass(frozen=True)
+class SeasonalAr:
+    """Seasonal ARIMA(1,0,0)(0,1,0) with a constant, in closed form.
+
+    A day's change against one `period` earlier follows the least-squares line through the day before's.
+    """
+
+    period: int = 7
+
+    name = "seasonal_ar"
+
+    def fit(self, history: np.ndarray, first_day: int) -> dict:
+        """The line's slope `phi`, 0 if the earlier changes never vary, and its `intercept`."""
+        changes = history[self.period :] - history[: -self.period]
+        earlier, later = changes[:-1], changes[1:]
+        varies = np.ptp(earlier) > RELATIVE_NOISE * np.abs(history).max()
+        phi = float(np.cov(earlier, later, bias=True)[0, 1] / earlier.var()) if varies else 0.0
+        return {"phi": phi, "intercept": float(later.mean() - phi * earlier.mean())}
+
+    def forecast(self, state: dict, history: np.ndarray, first_day: int, horizon: int) -> np.ndarray:
+        values = list(history[-self.period - 1 :])
+        for _ in range(horizon):
+            change = state["intercept"] + state["phi"] * (values[-1] - values[-self.period - 1])
+            values.append(values[-self.period] + change)
+        return np.array(values[self.period + 1 :])
+
+
 def autoregression_error(history: np.ndarray, actual: np.ndarray, lag: int, order: int) -> float:
     """The RMSE on `actual` of a least-squares autoregression of the changes over `lag` days; NaN if not unique."""
     changes = history[lag:] - history[:-lag]

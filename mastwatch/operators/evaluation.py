@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mastwatch.functions.values import comparable, finite, is_finite, not_null
 from mastwatch.operators.cleaning import with_day
 from mastwatch.operators.series import daily_means
-from mastwatch.operators.skew import flag_highest, lookup_join, reusable, with_position, with_rank
+from mastwatch.operators.skew import flag_highest, lookup_join, reusable, running_totals, with_position, with_rank
 
 FORECASTER_NAMES = ("arima", "sarima", "additive", "lstm")
 # A logged detector run flags one in this many of the readings that it scored.
@@ -155,6 +155,40 @@ def anomalous_cells(runs: DataFrame, scores: DataFrame, readings: DataFrame) ->
     return ranked.select("cell_name", "n_scored", "n_flagged", "n_models", "last_day", "rank")
 
 
+def service_faults(readings: DataFrame, min_setup_rate: float = 90.0, max_interference: float = -105.0) -> DataFrame:
+    """`row_id` and whether it is `faulty`, for the readings whose call setup rate and interference are both finite."""
+    faulty = (F.col("call_setup_sr") < min_setup_rate) | (F.col("ul_interference") > max_interference)
+    judged = readings.where(is_finite("call_setup_sr") & is_finite("ul_interference"))
+    return judged.select("row_id", faulty.alias("faulty"))
+
+
+def evaluate_detectors(runs: DataFrame, scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per governorate and model, how well its finished runs found the `faulty` readings of `labels`.
+
+    Runs flag their readings before the unlabelled ones are dropped. `auc` is the share of a run's pairs of a faulty
+    and a sound reading that it puts in the right order, ties counting half. It comes from running counts over the
+    distinct scores, so no pair is ever formed. A ratio with nothing to divide by is null.
+    """
+    flags = _logged_flags(finished(runs, "model", "governorate"), scores)
+    by_score = lookup_join(flags, labels, ["row_id"]).groupBy("governorate", "model", "run_id", "score").agg(
+        F.expr("count_if(faulty)").alias("faulty"),
+        F.expr("count_if(NOT faulty)").alias("sound"),
+        F.expr("count_if(flagged)").alias("flagged"),
+        F.expr("count_if(faulty AND flagged)").alias("caught"),
+    )
+    counted = running_totals(reusable(by_score), ["run_id"], [F.asc("score")], ["sound"])
+    right_pairs, all_pairs = "sum(faulty * (sound_so_far - sound / 2))", "sum(faulty * double(sound_total))"
+    return counted.groupBy("governorate", "model").agg(
+        F.expr("sum(faulty + sound)").alias("n_scored"),
+        F.sum("faulty").alias("n_faulty"),
+        F.sum("flagged").alias("n_flagged"),
+        F.sum("caught").alias("n_caught"),
+        F.expr("try_divide(sum(caught), sum(flagged))").alias("precision"),
+        F.expr("try_divide(sum(caught), sum(faulty))").alias("recall"),
+        F.expr(f"try_divide({right_pairs}, {all_pairs})").alias("auc"),
+    )
+
+
 def _forecast_points(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The runs' distinct forecasts, with `yhat` null unless finite. A run has at most one per calendar day."""
     points = forecasts.groupBy("run_id", F.col("target_day").alias("day")).agg(F.max(finite("yhat")).alias("yhat"))

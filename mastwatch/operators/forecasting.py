@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.values import comparable
 from mastwatch.kernels.additive import Additive
-from mastwatch.kernels.arima import Arima, autoregression_error
+from mastwatch.kernels.arima import Arima, SeasonalAr, autoregression_error
 from mastwatch.kernels.lstm import Lstm
 from mastwatch.kernels.settings import from_settings, settings_of
 from mastwatch.operators.autoregression import WEEK
 from mastwatch.operators.skew import task_count
 from mastwatch.session import checkpoint
 
-Forecaster = Arima | Additive | Lstm
+Forecaster = Arima | SeasonalAr | Additive | Lstm
 
 DEFAULT_FORECASTERS = (
     Arima(order=(1, 1, 1)),
@@ -30,7 +30,7 @@ DEFAULT_FORECASTERS = (
 )
 MIN_TRAINING_DAYS = 28
 
-_KINDS = {"arima": Arima, "sarima": Arima, "additive": Additive, "lstm": Lstm}
+_KINDS = {"arima": Arima, "sarima": Arima, "seasonal_ar": SeasonalAr, "additive": Additive, "lstm": Lstm}
 
 
 def hold_out(series: DataFrame, days: int = WEEK) -> DataFrame:

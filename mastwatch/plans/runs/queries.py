@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastwatch.jobs.publishing import ForecastPublisher
 from mastwatch.jobs.retraining import ModelRegistry
 from mastwatch.operators import evaluation
 from mastwatch.operators.cleaning import dated
-from mastwatch.plans.settings import NOW, TRAINING_ENDS
+from mastwatch.plans.settings import FORECAST_ISSUES, NOW, TRAINING_ENDS
 from mastwatch.session import new_folder
 from mastwatch.sources.catalog import read_readings, read_table
 from mastwatch.sources.tracking import Tracker
@@ -54,6 +55,12 @@ def anomalous_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.anomalous_cells(*_tables(spark, data_dir, "model_runs", "run_scores", "cell_kpis"))
 
 
+def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and AUC of each governorate's logged detectors on the readings that show a service fault."""
+    faults = evaluation.service_faults(read_readings(spark, data_dir))
+    return evaluation.evaluate_detectors(*_tables(spark, data_dir, "model_runs", "run_scores"), faults)
+
+
 def model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put models of the training period into service, then retrain where the data has drifted and keep the better."""
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
@@ -68,6 +75,18 @@ def published_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.publish_forecasts(read_readings(spark, data_dir), NOW.date())
 
 
+def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save four forecasters per governorate, and publish three weekly issues with them, the last one twice."""
+    publisher, readings = ForecastPublisher(spark, new_folder(spark, "forecasts")), read_readings(spark, data_dir)
+    publisher.train(readings, TRAINING_ENDS.date())
+    for issued_on in (*FORECAST_ISSUES, FORECAST_ISSUES[-1]):
+        publisher.publish(readings, issued_on)
+    columns = {"arima": "arima", "seasonal_ar": "sarima", "additive": "additive", "lstm": "lstm"}
+    return publisher.forecasts.read().groupBy("governorate", "issued_on", "day").agg(
+        *(F.max(F.when(F.col("model") == model, F.col("yhat"))).alias(name) for model, name in columns.items())
+    )
+
+
 def _training_period(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Its readings, and how the logged forecasters compared on its days."""
     is_earlier = F.col("day") < TRAINING_ENDS.date()
