@@ -1,6 +1,8 @@
 """From a detector's verdicts on single readings to alerts per cell that open and close."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.values import not_null
@@ -31,3 +33,23 @@ def anomaly_alerts(scored: DataFrame, days_to_open: int = 2, days_to_close: int
         F.max("score").alias("peak_score"),
     )
     return alerts.where(not_null("opened")).drop("incident")
+
+
+def with_alert_events(days: DataFrame, keys: Sequence[str], days_to_close: int = 2) -> DataFrame:
+    """Add `event` and `opened_on` to one row per key and `day`, of which some are `flagged`.
+
+    A flagged day opens an alert unless one is open, and the last of `days_to_close` unflagged rows in a row closes
+    it. `opened_on` is set from the opening through the closing row. To go on from earlier results, pass each key's
+    last `days_to_close` rows with their `opened_on`, which is null on all other rows, and drop them afterwards.
+    """
+    by_day, flagged = Window.partitionBy(*keys).orderBy("day"), F.col("flagged")
+
+    def any_flagged(back: int, forth: int) -> Column:
+        return F.coalesce(F.bool_or(flagged).over(by_day.rowsBetween(back, forth)), F.lit(False))
+
+    was_open, stays_open = any_flagged(-days_to_close, -1), any_flagged(1 - days_to_close, 0)
+    event = F.when(flagged & ~was_open, "opened").when(was_open & ~stays_open, "closed")
+    marked = days.withColumns({"event": event, "_in_alert": flagged | was_open})
+    opening = F.coalesce("opened_on", F.when(F.col("event") == "opened", F.col("day")))
+    latest_opening = F.last(opening, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.withColumn("opened_on", F.when(F.col("_in_alert"), latest_opening)).drop("_in_alert")

@@ -10,6 +10,7 @@ from mastwatch.operators.detection import feature_rows
 from mastwatch.plans.settings import DASHBOARD_RANGE, TRAINING_ENDS
 from mastwatch.session import new_folder
 from mastwatch.sources.catalog import read_readings, stream_table
+from mastwatch.streaming.alerts import AnomalyAlerts, watched
 from mastwatch.streaming.history import DistinctReadings, LoadAlerts, TopCells
 from mastwatch.streaming.landing import LandingIngest
 from mastwatch.streaming.scoring import AnomalyScores
@@ -60,5 +61,13 @@ def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("row_id", "governorate", "score", "threshold", "is_anomaly")
 
 
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the later readings with saved isolation forests as they arrive, and open and close each cell's alerts."""
+    folder, is_earlier = new_folder(spark, "anomaly-alerts"), F.col("received_at") < TRAINING_ENDS
+    training = feature_rows(watched(read_readings(spark, data_dir).where(is_earlier)))
+    train_detectors(training, [IsolationForest()], f"{folder}/models", thresholds=True)
+    return AnomalyAlerts(spark, folder, f"{folder}/models").catch_up(_arrivals(spark, data_dir).where(~is_earlier))
+
+
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "cell_kpis")
