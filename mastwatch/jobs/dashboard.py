@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from mastwatch.operators.filters import Box, TimeRange, apply_filters, in_time_range
+from mastwatch.operators.filters import Box, Terms, TimeRange, apply_filters, filter_terms, in_time_range
 from mastwatch.operators.maps import tile_pyramid
 from mastwatch.operators.monitoring import TOOLTIP_FIELDS, CellRanking, cell_loads, load_map
 from mastwatch.operators.sketches import daily_load_summaries
@@ -34,24 +34,28 @@ class Dashboard:
         viewport: Box = SAVED_VIEWPORT,
         filters: Sequence[Column | str] = (),
         panel_filters: Mapping[str, Sequence[Column | str]] | None = None,
+        panel_names: Mapping[str, Terms] | None = None,
     ) -> None:
         """Recompute all panels and replace those of the previous refresh. The viewport applies to the map only.
 
         `filters` narrow all panels, and `panel_filters` only the one they are listed under: 'map', 'bar' or 'table'.
+        `panel_names` are the cell names that a panel allows or denies; the others aren't part of its Other row either.
 
         A DataFrame over files keeps the file list that it was opened with, so the panels agree with each
         other even while new loads arrive.
         """
-        own = dict(panel_filters or {})
-        if unknown := set(own) - {"map", "bar", "table"}:
+        own, names = dict(panel_filters or {}), dict(panel_names or {})
+        narrowed = {*own, *names}
+        if unknown := narrowed - {"map", "bar", "table"}:
             raise ValueError(f"There is no panel {sorted(unknown)}")
         shown = apply_filters(in_time_range(readings, period), *filters)
 
         def on(panel: str) -> DataFrame:
-            return apply_filters(shown, *own.get(panel, ()))
+            rows = apply_filters(shown, *own.get(panel, ()))
+            return filter_terms(rows, "cell_name", **vars(names[panel])) if panel in names else rows
 
         bar = CellRanking(cell_loads(on("bar")))
-        table = CellRanking(cell_loads(on("table"))) if own.get("bar") or own.get("table") else bar
+        table = CellRanking(cell_loads(on("table"))) if narrowed & {"bar", "table"} else bar
         map_columns = ["row_id", "lat", "lon", *TOOLTIP_FIELDS, "severity"]
         run_together(
             readings.sparkSession,

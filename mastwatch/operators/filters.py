@@ -52,6 +52,16 @@ class Box:
     north: float
 
 
+@dataclass(frozen=True)
+class Terms:
+    """The names that a panel allows and denies, as `filter_terms` takes them."""
+
+    allow: Sequence[str] = ()
+    allow_pattern: str | None = None
+    deny: Sequence[str] = ()
+    deny_pattern: str | None = None
+
+
 def in_time_range(readings: DataFrame, period: TimeRange, time_field: str = "ts") -> DataFrame:
     """The readings measured in `period`, with their `day` and `ts`.
 

@@ -1,6 +1,6 @@
 """Queries behind the dashboard's filters, rankings and colour scale."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.functions.values import finite
 from mastwatch.jobs.dashboard import BAR_SIZE, TABLE_SIZE, Dashboard, publish_load_summaries
@@ -15,14 +15,27 @@ from mastwatch.sources.catalog import read_readings
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the map, the bar chart and the table, and list the items of all three."""
-    return _refreshed(spark, data_dir, {})
+    return _refreshed(spark, data_dir)
 
 
 def panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A refresh with each panel's own filter: busy readings on the map, and no factory name in the bar chart."""
     factory_name = filters.equals("cell_name", "CELL_0")
+    own = {"map": [filters.in_range(LOAD, at_least=80)], "bar": [filters.negate(factory_name)]}
+    return _refreshed(spark, data_dir, panel_filters=own)
+
+
+def dashboard_panel_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh of the FDD cells, in which each panel adds its own filters and its allowed or denied cell names."""
     return _refreshed(
-        spark, data_dir, {"map": [filters.in_range(LOAD, at_least=80)], "bar": [filters.negate(factory_name)]}
+        spark,
+        data_dir,
+        filters=[filters.equals("duplex_mode", "FDD")],
+        panel_filters={
+            "map": [filters.in_range(LOAD, at_least=60)],
+            "bar": [filters.negate(filters.equals("governorate", "Valmerrak"))],
+        },
+        panel_names={"bar": filters.Terms(deny=["CELL_0"]), "table": filters.Terms(allow_pattern=".*_L(8|18)[A-C]")},
     )
 
 
@@ -116,9 +129,9 @@ def _in_dashboard_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.in_time_range(read_readings(spark, data_dir), DASHBOARD_RANGE)
 
 
-def _refreshed(spark: SparkSession, data_dir: str, panel_filters: dict[str, list[Column]]) -> DataFrame:
+def _refreshed(spark: SparkSession, data_dir: str, **narrowing) -> DataFrame:
     dashboard = Dashboard(spark, new_folder(spark, "dashboard"))
-    dashboard.refresh(read_readings(spark, data_dir), DASHBOARD_RANGE, panel_filters=panel_filters)
+    dashboard.refresh(read_readings(spark, data_dir), DASHBOARD_RANGE, **narrowing)
     points = dashboard.map.read().selectExpr("'map' AS panel", "row_id AS item", "cell_name", f"{LOAD} AS load")
     points = points.withColumn("load", finite("load"))
     bar = dashboard.bar.read().selectExpr("'bar'", "rank", "cell_name", "median_load")
