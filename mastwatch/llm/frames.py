@@ -1,5 +1,6 @@
 """DataFrame steps that several operators share."""
 
+import math
 import pickle
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -58,11 +59,22 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
 
 
-def attach(rows: DataFrame, key: Column, found: DataFrame) -> DataFrame:
-    """Add to `rows` the columns of the row of `found` whose first column equals `key`, replacing any so named."""
-    name = private_name()
-    keyed = rows.withColumn(name, key).drop(*found.columns[1:])
-    return keyed.join(found.toDF(name, *found.columns[1:]), name, "left").drop(name)
+def attach(rows: DataFrame, key: Column, found: DataFrame, spread_by: Column | None = None) -> DataFrame:
+    """Add to `rows` the columns of the row of `found` whose first column equals `key`, replacing any so named.
+
+    Give `spread_by` where a key may be hot. The keys are then counted, and one with more than a task's share of
+    the rows is dealt over several tasks by that column, each with a copy of its row of `found`.
+    """
+    name, salt = private_name(), private_name()
+    keyed, found = rows.withColumn(name, key), found.toDF(name, *found.columns[1:])
+    added, on = found.columns[1:], [name]
+    if spread_by is not None and (hot := _salts_of_hot_keys(keyed, name)):
+        salts_by_hash = F.create_map(*(F.lit(value).cast("long") for pair in hot.items() for value in pair))
+        salts = F.coalesce(salts_by_hash[F.xxhash64(F.col(name).cast(keyed.schema[name].dataType))], F.lit(1))
+        # Nothing is random, so a retried task deals its rows alike. Hashing the partition too spreads repeated rows.
+        keyed = keyed.withColumn(salt, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts))
+        found, on = found.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), [name, salt]
+    return keyed.drop(*added).join(found, on, "left").drop(*on)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -100,6 +112,15 @@ def for_each_group(
     return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def _salts_of_hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """By a key's hash, the tasks that its rows would fill if that is over one. There are fewer such keys than tasks."""
+    tasks = task_count(rows.sparkSession)
+    counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "hash").take(tasks + 1))
+    share = math.ceil(largest.pop(None, 0) / tasks)
+    return {name: math.ceil(count / share) for name, count in largest.items() if count > share}
+
+
 def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     parts, current = [], None
     for batch in filter(len, batches):

@@ -104,7 +104,8 @@ def judge_urls(rows: DataFrame, rules: Sequence[Rule], scores: DataFrame, url_co
     """
     url, told = F.col(url_column).cast("string"), private_name()
     split = rows.withColumns({"host": host_of(url), "path": path_of(url)})
-    scored = attach(split, F.col("host"), scores.select("host", F.struct("trust", "distrust", "blocked").alias(told)))
+    known = scores.select("host", F.struct("trust", "distrust", "blocked").alias(told))
+    scored = attach(split, F.col("host"), known, spread_by=F.col("path"))
     rule, host = _longest_fit(rules, F.col("host"), F.col("path")), F.col(told)
     added = {
         "rule": rule["name"],
