@@ -137,10 +137,11 @@ def near_duplicates(
     members = settle(_candidate_groups(texts, scheme, shingles).join(sets, "owner"), shingles // _SHINGLES_PER_SHARED)
     labels = _verified_components(members, texts, scheme).toDF("owner", "component")
 
-    labelled = rows.distinct().join(labels, "owner", "left").withColumn("component", F.coalesce("component", "owner"))
+    labelled = attach(rows.distinct(), F.col("owner"), labels, spread_by=F.col("key"))
+    labelled = labelled.withColumn("component", F.coalesce("component", "owner"))
     labelled = settle(labelled.withColumn("order", F.struct(F.isnull("id").alias("last"), "id", "key")), count)
     firsts = labelled.groupBy("component").agg(F.min("order").alias("first"))
-    found = labelled.join(firsts, "component").select(
+    found = attach(labelled, F.col("component"), firsts, spread_by=F.col("key")).select(
         "key",
         F.col("size").alias("n_shingles"),
         F.col("first.id").alias("component_id"),
