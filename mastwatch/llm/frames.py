@@ -90,11 +90,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def for_each_group(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns | None], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch], Columns | None],
+    schema: str,
+    least_tasks: int = 1,
 ) -> DataFrame:
     """Call `function` with the rows of each value of the integer `keys`. The caller bounds the size of a group.
 
     Unlike `applyInArrow` it passes many groups to Python at a time, so that millions of tiny ones are cheap.
+    `least_tasks` lets the number of tasks follow the size of the work rather than of the cluster.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +114,8 @@ def for_each_group(
         if results:
             yield pa.concat_batches(results)
 
-    return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    tasks = max(least_tasks, task_count(rows.sparkSession))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def _salts_of_hot_keys(rows: DataFrame, key: str) -> dict[int, int]:

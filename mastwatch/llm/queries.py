@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.llm import settings
+from mastwatch.llm.alignment import align_tokenizers
 from mastwatch.llm.caps import near_duplicate_vectors
 from mastwatch.llm.extraction import extract_text, fit_extractor, made_up_pages
 from mastwatch.llm.frames import settle
@@ -14,6 +15,7 @@ from mastwatch.llm.packing import pack_documents
 from mastwatch.llm.quality import fit_quality, score_quality
 from mastwatch.llm.settings import held_out, read_table, training_labels, word_encoder
 from mastwatch.llm.substrings import remove_repeats
+from mastwatch.llm.topk import exact_top_k
 from mastwatch.llm.toxicity import fit_chain, labelled_sample, score_toxicity, with_cue_categories
 from mastwatch.llm.urls import host_links, host_of, host_scores, judge_urls, seed_hosts
 
@@ -103,3 +105,16 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's class of near duplicates within its label, at a cosine of 0.93 or more, and the one to keep."""
     marked = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93, within="label")
     return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), settings.aligned_tokenizers()).documents
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the 10 others with the highest inner product in steps of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return exact_top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10, scale=1024)

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.llm.mixing import Recipe, repeating_weights
+from mastwatch.llm.tokenizer_pair import ByteLevelBpe, SentencePiece, TokenizerPair
 from mastwatch.llm.tokens import Encoder
 from mastwatch.llm.urls import ALLOW, BLOCK, Rule
 
 GOOD_FROM = 0.7
 REPEAT_WINDOW = 35
+MIN_RUN_WORDS = 12
 RECIPE = Recipe(repeating_weights(1, 2, 3), share=1.0, max_epochs=3)
 TOXIC_FROM = 0.5
 # English cue words of each kind of toxicity, in the order of the chain. They only split the toxic label into kinds.
@@ -47,3 +49,10 @@ def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
     """The 49k word-level BPE from `tokenizer_dir`, by default `TOKENIZER_DIR`, with id 2 ending a document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return Encoder(os.path.join(folder, "word_bpe_49k.json"), end_id=2, by_word=True)
+
+
+def aligned_tokenizers(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The 50k byte-level BPE and the 32k SentencePiece model from `tokenizer_dir`, by default `TOKENIZER_DIR`."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    a = ByteLevelBpe(os.path.join(folder, "byte_bpe_50k.json"))
+    return TokenizerPair(a, SentencePiece(os.path.join(folder, "piece_bpe_32k.model")), by_word=True)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +54,20 @@ def first_reachable(items: Sequence, linked: Callable[[object, object], bool]) -
                 low, high = sorted((first[a], first[b]))
                 first = [low if label == high else label for label in first]
     return first
+
+
+def plain_runs(words: list[str], min_length: int = 12) -> list[tuple[int, int, int]]:
+    """Start, length and period of every run: the long enough matches of each lag that have no smaller period."""
+    symbols, runs = np.unique(np.array(words, object), return_inverse=True)[1], []
+    for lag in range(1, len(words) // 2 + 1):
+        edges = np.flatnonzero(np.diff(symbols[lag:] == symbols[:-lag], prepend=False, append=False)).reshape(-1, 2)
+        for start, end in edges[edges[:, 1] - edges[:, 0] + lag >= max(min_length, 2 * lag)].tolist():
+            stretch = words[start : end + lag]
+            if not any(stretch[smaller:] == stretch[:-smaller] for smaller in range(1, lag) if lag % smaller == 0):
+                runs.append((start, len(stretch), lag))
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: list[str], runs: Iterable[tuple[int, int, int]]) -> list[str]:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]

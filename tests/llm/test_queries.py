@@ -31,7 +31,9 @@ for name in sys.argv[3:]:
 """
 
 
-@pytest.mark.parametrize("query", [queries.shingle_components, queries.repeated_passages, queries.vector_search])
+@pytest.mark.parametrize(
+    "query", [queries.shingle_components, queries.repeated_passages, queries.vector_search, queries.top_scores]
+)
 def test_queries_match_their_sql(spark, query):
     folder = data_dir("sf0.01")
     with duckdb.connect() as connection:
@@ -104,6 +106,7 @@ def test_sample_vectors_have_no_near_copies(spark):
 
 def test_task_functions_run_where_the_package_cannot_be_imported(tmp_path):
     names = ["packed_sequences", "toxicity_scores", "page_texts", "vector_search", "vector_components"]
+    names += ["token_alignment", "top_scores"]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", SCRIPT, str(Path(queries.__file__).parents[2]), data_dir("sf0.001"), *names]
     finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=900)
