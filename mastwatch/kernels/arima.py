@@ -31,7 +31,7 @@ class Arima:
 
     def fit(self, history: np.ndarray, first_day: int) -> dict:
         """The `drift`, the `ar` and `ma` weights, their sum of squared errors `sse`, and the `next` value."""
-        changes = np.convolve(history, self._differencing(), "valid")
+        changes = np.convolve(history, self.differencing(), "valid")
         drift = float(changes.mean())
         size = self.order[0] + self.order[2] + self.seasonal_order[0] + self.seasonal_order[2]
 
@@ -55,7 +55,7 @@ class Arima:
 
     def forecast(self, state: dict, history: np.ndarray, first_day: int, horizon: int) -> np.ndarray:
         """Run the model on from the end of `history`, with all future shocks 0."""
-        differencing, ar, ma = self._differencing(), np.array(state["ar"]), np.array(state["ma"])
+        differencing, ar, ma = self.differencing(), np.array(state["ar"]), np.array(state["ma"])
         changes = np.convolve(history, differencing, "valid") - state["drift"]
         shocks = _one_step_errors(changes, ar[None], ma[None])[1][:, 0]
         values, changes, shocks = list(history), list(changes), list(shocks)
@@ -65,7 +65,8 @@ class Arima:
             values.append(changes[-1] + state["drift"] - _weigh_latest(values, differencing[1:]))
         return np.array(values[len(history) :])
 
-    def _differencing(self) -> np.ndarray:
+    def differencing(self) -> np.ndarray:
+        """The weights of a day and those before it whose sum is the day's change."""
         polynomial = np.ones(1)
         for lag in [1] * self.order[1] + [self.period] * self.seasonal_order[1]:
             polynomial = np.convolve(polynomial, [1, *[0] * (lag - 1), -1])

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from mastwatch.jobs import experiments
 from mastwatch.jobs.training import train_forecasters
 from mastwatch.kernels.additive import Additive
+from mastwatch.kernels.arima import Arima
 from mastwatch.kernels.lstm import Lstm
-from mastwatch.operators import autoregression, forecasting
+from mastwatch.operators import arma, autoregression, forecasting
 from mastwatch.operators.autoregression import MIN_DAYS, WEEK
 from mastwatch.operators.series import daily_series, series_arrays
 from mastwatch.session import new_folder
@@ -71,6 +72,19 @@ def forecast_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoregression.forecast_weekday_trend(read_readings(spark, data_dir), "cell_name", "prb_load_dl")
 
 
+def forecast_cells_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's downlink load of every cell by its own seasonal ARIMA(1,0,0)(0,1,1), which discounts one-off days."""
+    model, series = Arima((1, 0, 0), (0, 1, 1)), daily_series(read_readings(spark, data_dir), "cell_name", "prb_load_dl")
+    return arma.forecast_fitted(arma.fit_arima(series, "cell_name", model), model).selectExpr(
+        "cell_name",
+        "day",
+        "status",
+        "IF(status = 'ok', ar[0], NULL) AS phi",
+        f"get(ma, {WEEK - 1}) AS seasonal_theta",
+        "yhat",
+    )
+
+
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series(read_readings(spark, data_dir), _KEY, _USER_LOAD)
 
