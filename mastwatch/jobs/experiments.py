@@ -16,8 +16,8 @@ from mastwatch.jobs.training import MIN_SERIES_DAYS
 from mastwatch.operators.detection import (
     DEFAULT_DETECTORS,
     MIN_READINGS,
+    feature_moments,
     feature_rows,
-    feature_scaling,
     fit_detectors,
     flag_anomalies,
     score_readings,
@@ -76,9 +76,9 @@ def anomaly_experiment(readings: DataFrame, output: str, name: str | None = None
     """
     log = _Experiment(readings, output, name)
     rows = feature_rows(readings)
-    scaling = checkpoint(feature_scaling(rows))
+    moments = checkpoint(feature_moments(rows))
     big_enough = F.col("n_readings") >= MIN_READINGS
-    models = fit_detectors(rows, scaling.where(big_enough), DEFAULT_DETECTORS)
+    models = fit_detectors(rows, moments.where(big_enough), DEFAULT_DETECTORS)
     flags = flag_anomalies(score_readings(rows, models), ["iforest", "autoencoder"])
     counts = flags.groupBy(_KEY).agg(
         F.count("*").alias("n_scored"),
@@ -88,7 +88,7 @@ def anomaly_experiment(readings: DataFrame, output: str, name: str | None = None
         "detectors",
         models,
         figures=counts.select(_KEY, "n_scored", F.explode("by_model").alias("model", "n_flagged")),
-        skipped=scaling.where(~big_enough).select(_KEY, _too_few("n_readings", "readings", MIN_READINGS)),
+        skipped=moments.where(~big_enough).select(_KEY, _too_few("n_readings", "readings", MIN_READINGS)),
         scores=scores_by_model(flags).select(log.run_id, "row_id", "score"),
     )
     forest, network = F.col("iforest_flag"), F.col("autoencoder_flag")

@@ -16,6 +16,7 @@ from mastwatch.operators.baselines import feature_drift
 from mastwatch.operators.cleaning import aggregate_by_day, dated
 from mastwatch.operators.detection import (
     MIN_READINGS,
+    feature_moments,
     feature_rows,
     feature_scaling,
     fit_detectors,
@@ -178,8 +179,8 @@ def _drift_by_governorate(readings: DataFrame, since: date, min_drift: float) ->
 
 
 def _new_detectors(rows: DataFrame) -> DataFrame:
-    scaling = checkpoint(feature_scaling(rows).where(F.col("n_readings") >= MIN_READINGS))
-    return with_thresholds(fit_detectors(rows, scaling), rows)
+    moments = checkpoint(feature_moments(rows).where(F.col("n_readings") >= MIN_READINGS))
+    return with_thresholds(fit_detectors(rows, moments), rows)
 
 
 def _without(rows: DataFrame, saved: Table) -> DataFrame:

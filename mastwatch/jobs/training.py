@@ -9,7 +9,7 @@ from mastwatch.operators.autoregression import WEEK
 from mastwatch.operators.detection import (
     MIN_READINGS,
     Detector,
-    feature_scaling,
+    feature_moments,
     fit_detectors,
     with_thresholds,
 )
@@ -39,8 +39,8 @@ def train_detectors(rows: DataFrame, detectors: Sequence[Detector], path: str, t
 
     With `thresholds`, each is saved with the score above which later readings count as anomalies.
     """
-    scaling = checkpoint(feature_scaling(rows).where(F.col("n_readings") >= MIN_READINGS))
-    models = fit_detectors(rows, scaling, detectors)
+    moments = checkpoint(feature_moments(rows).where(F.col("n_readings") >= MIN_READINGS))
+    models = fit_detectors(rows, moments, detectors)
     saved = Table(rows.sparkSession, path)
     saved.replace(with_thresholds(models, rows) if thresholds else models)
     return saved.read()

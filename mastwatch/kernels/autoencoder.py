@@ -2,19 +2,34 @@
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from mastwatch.kernels.optimiser import unflatten
 
+_ROWS_AT_A_TIME = 4096
+# A smaller gain could come from the order of summation alone.
+_LEAST_GAIN = 1e-6
+
+
+class _Layers(NamedTuple):
+    """Views of a network's weights. Each half has seeded weights into its hidden units, and trained ones out of them."""
+
+    into_encoder: np.ndarray
+    encoder: np.ndarray
+    damping: np.ndarray
+    into_decoder: np.ndarray
+    decoder: np.ndarray
+
 
 @dataclass(frozen=True)
 class Autoencoder:
     """Squeezes the standardised features through `bottleneck` units.
 
-    The encoder projects onto the principal axes. The decoder is a linear map plus a layer of `hidden` softsign
-    units with seeded random inputs, and its output weights are fitted by least squares. Training thus needs only
-    `sums` over the readings, which add up to the same network however the readings are split.
+    Encoder and decoder are each a linear map plus a layer of softsign units. Training starts from the principal axes
+    and takes `rounds` passes over the readings, with a damped Gauss-Newton step on both halves between them. A pass
+    needs only `sums`, which add up to the same network however the readings are split.
 
     Rare faults hold much of a KPI's variance, so a network that only minimised its error would learn to
     reconstruct them, and miss them. This one damps its code beyond `typical` standard deviations and
@@ -23,7 +38,10 @@ class Autoencoder:
 
     bottleneck: int = 2
     hidden: int = 16
+    encoder_hidden: int = 8
+    rounds: int = 3
     ridge: float = 0.001
+    caution: float = 0.01
     typical: float = 2.5
     slack: float = 0.12
     seed: int = 0
@@ -31,70 +49,137 @@ class Autoencoder:
     name = "autoencoder"
 
     def start(self, correlation: np.ndarray) -> np.ndarray:
-        """The weights of the best linear projection, damped, with the hidden units silent."""
+        """The training state before any pass. Its network is the best linear projection, damped.
+
+        A state is the first, the best and the next weights to try, and then the best ones' error.
+        """
         width, random = math.isqrt(len(correlation)), np.random.default_rng(self.seed)
         variances, principal = _principal_axes(correlation.reshape(width, width), self.bottleneck)
         weights = np.zeros(sum(math.prod(shape) for shape in self._shapes(width)))
-        axes, (limit, loss), inward, outward = unflatten(weights, self._shapes(width))
-        axes[:], outward[: self.bottleneck] = principal, principal.T
-        inward[:] = random.normal(0, 0.7, inward.shape)
+        layers = self._layers(weights, width)
+        layers.encoder[:width], layers.decoder[: self.bottleneck] = principal, principal.T
+        for seeded in (layers.into_decoder, layers.into_encoder):
+            seeded[:] = random.normal(0, 0.7, seeded.shape)
         # Losing this share of a unit's excess costs at most its part of the slack, whatever the data.
         budget = self.slack * width / self.bottleneck
-        limit[:], loss[:] = self.typical * np.sqrt(variances), np.sqrt(budget / np.maximum(variances, budget))
-        return weights
-
-    def sums(self, start: np.ndarray, features: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
-        """All products of the decoder's inputs and targets, summed over the typical readings and over all."""
-        rows = _standardise(features, mean, std)
-        _, (limit, _), _, outward = unflatten(start, self._shapes(len(std)))
-        code, inputs = self._encode(start, rows)
-        is_typical = (np.abs(code) <= limit).all(axis=1) & (np.abs(inputs @ outward - rows) <= self.typical).all(axis=1)
-        both = np.hstack([inputs, rows])
-        return np.ravel([both[is_typical].T @ both[is_typical], both.T @ both])
-
-    def solve(self, start: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """The trained weights. They go only so far from `start` that the mean error over all readings, which the
-        sums give exactly, stays within `slack` of the best linear projection's."""
-        typical, whole = sums.reshape(2, math.isqrt(len(sums) // 2), -1)
+        layers.damping[:] = self.typical * np.sqrt(variances), np.sqrt(budget / np.maximum(variances, budget))
+        return np.append(np.tile(weights, 3), np.inf)
+
+    def sums(self, state: np.ndarray, features: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:
+        """What `advance` needs to know of these readings. The sums of several portions add up to those of the whole."""
+        rows, (first, _, trial) = _standardise(features, mean, std), state[:-1].reshape(3, -1)
+        first, trial = self._layers(first, len(std)), self._layers(trial, len(std))
+        portions = np.split(rows, range(_ROWS_AT_A_TIME, len(rows), _ROWS_AT_A_TIME))
+        return sum(np.concatenate([part.ravel() for part in self._sums(first, trial, some)]) for some in portions)
+
+    def advance(self, state: np.ndarray, sums: np.ndarray, width: int) -> np.ndarray:
+        """The state after a pass. The tried encoder gets its best decoder, and the two are kept if they beat the best
+        so far. The next trial is then a step further, and else half a step back."""
         if not np.isfinite(sums).all():
-            return start
-        inputs, constant = self.bottleneck + 1 + self.hidden, self.bottleneck
-        width, weights = len(whole) - inputs, start.copy()
-        axes, _, _, outward = unflatten(weights, self._shapes(width))
-        gram, pull = typical[:inputs, :inputs], self.ridge * max(typical[constant, constant], 1)
-        step = np.linalg.solve(gram + pull * np.eye(inputs), typical[:inputs, inputs:] - gram @ outward)
-
-        def squared_error(decoder: np.ndarray) -> float:
-            residual = np.vstack([decoder, -np.eye(width)])
-            return np.trace(residual.T @ whole @ residual)
-
-        targets = whole[inputs:, inputs:]
-        allowed = np.trace(targets) - np.trace(axes.T @ targets @ axes) + self.slack * whole[constant, constant] * width
-        outward += next(
-            (share * step for share in (1, 0.5, 0.25, 0.1) if squared_error(outward + share * step) <= allowed), 0
-        )
-        return weights
+            return state
+        state = state.copy()
+        first, best, trial = state[:-1].reshape(3, -1)
+        start, layers = self._layers(first, width), self._layers(trial, width)
+        side, n_encoder = len(layers.decoder) + width, layers.encoder.size
+        shapes = [(side, side), (side, side), (n_encoder, n_encoder + 1), (layers.decoder.size, n_encoder)]
+        typical, whole, on_encoder, crossed = unflatten(sums, shapes)
+        decoder = self._best_decoder(start, typical, whole)
+        if decoder is None or (error := _squared_error(decoder, typical)) >= state[-1] * (1 - _LEAST_GAIN):
+            trial += (best - trial) / 2
+            return state
+        best[:] = trial
+        self._layers(best, width).decoder[:] = decoder
+        if np.array_equal(trial, first):
+            # For a linear decoder the principal axes are already best, so there is no slope to follow yet.
+            trial[:] = best
+        else:
+            state[-1] = error
+            self._step(layers, start, typical, on_encoder, crossed)
+        return state
+
+    @staticmethod
+    def weights_of(state: np.ndarray) -> np.ndarray:
+        """The best network so far."""
+        return state[:-1].reshape(3, -1)[1]
 
     def score(self, weights: np.ndarray, features: np.ndarray, mean: np.ndarray, std: np.ndarray):
         """The mean squared error of each reading's reconstruction, and the reconstructions."""
-        rows = _standardise(features, mean, std)
-        outputs = _product_by_rows(self._encode(weights, rows)[1], unflatten(weights, self._shapes(len(std)))[-1])
+        rows, layers = _standardise(features, mean, std), self._layers(weights, len(std))
+        outputs = _product_by_rows(_forward(layers, rows, _product_by_rows)[2], layers.decoder)
         return sum(((outputs - rows) ** 2).T) / rows.shape[1], outputs
 
     def _shapes(self, width: int) -> list[tuple[int, int]]:
-        """The encoder's axes, the damping, and the decoder's weights into its hidden units and into its outputs."""
         with_bias = self.bottleneck + 1
+        encoder = [(width + 1, self.encoder_hidden), (width + 1 + self.encoder_hidden, self.bottleneck)]
+        return [*encoder, (2, self.bottleneck), (with_bias, self.hidden), (with_bias + self.hidden, width)]
+
+    def _layers(self, weights: np.ndarray, width: int) -> _Layers:
+        return _Layers(*unflatten(weights, self._shapes(width)))
+
+    def _sums(self, first: _Layers, trial: _Layers, rows: np.ndarray) -> list[np.ndarray]:
+        """The products of the decoder's inputs and targets, over the typical readings and over all. Then, over the
+        typical ones, the outputs' slopes by the encoder's weights times themselves, the errors and those inputs."""
+        # The first network decides what is typical, so that the errors of all passes can be compared.
+        _, code, inputs = _forward(first, rows)
+        is_typical = (np.abs(code) <= first.damping[0]).all(axis=1)
+        is_typical &= (np.abs(inputs @ first.decoder - rows) <= self.typical).all(axis=1)
+        seen, code, inputs = _forward(trial, rows)
+        both, units = np.hstack([inputs, rows]), self.bottleneck
+        seen, code, inputs, rows = (values[is_typical] for values in (seen, code, inputs, rows))
+        through_hidden = (1 - np.abs(inputs[:, None, units + 1 :])) ** 2 * trial.into_decoder[:units]
+        by_code = trial.decoder[:units] + np.tensordot(through_hidden, trial.decoder[units + 1 :], 1)
+        by_code *= (1 - trial.damping[1] * (np.abs(code) > trial.damping[0]))[:, :, None]
+        slopes = np.einsum("ni,nko->noik", seen, by_code).reshape(rows.size, trial.encoder.size)
+        errors = (rows - inputs @ trial.decoder).reshape(-1, 1)
         return [
-            (width, self.bottleneck), (2, self.bottleneck), (with_bias, self.hidden), (with_bias + self.hidden, width)
+            both[is_typical].T @ both[is_typical],
+            both.T @ both,
+            np.hstack([slopes.T @ slopes, slopes.T @ errors]),
+            inputs.T @ slopes.reshape(len(rows), rows.shape[1] * trial.encoder.size),
         ]
 
-    def _encode(self, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The code, and the inputs of the decoder's outputs: the damped code, a constant and the hidden units."""
-        axes, (limit, loss), inward, _ = unflatten(weights, self._shapes(rows.shape[1]))
-        code = _product_by_rows(rows, axes)
-        damped = np.column_stack([code - loss * (code - np.clip(code, -limit, limit)), np.ones(len(rows))])
-        raw = _product_by_rows(damped, inward)
-        return code, np.hstack([damped, raw / (1 + np.abs(raw))])
+    def _best_decoder(self, start: _Layers, typical: np.ndarray, whole: np.ndarray) -> np.ndarray | None:
+        """The least-squares decoder, or as much of the way to it as keeps the mean error over all readings, which the
+        sums give exactly, within `slack` of the best linear projection's. None if no part of the way does."""
+        inputs, width = start.decoder.shape
+        step = np.linalg.solve(*self._decoder_equations(start.decoder, start, typical))
+        axes, targets, count = start.encoder[:width], whole[inputs:, inputs:], whole[self.bottleneck, self.bottleneck]
+        allowed = np.trace(targets) - np.trace(axes.T @ targets @ axes) + self.slack * count * width
+        decoders = (start.decoder + share * step for share in (1, 0.5, 0.25, 0.1, 0))
+        return next((decoder for decoder in decoders if _squared_error(decoder, whole) <= allowed), None)
+
+    def _decoder_equations(self, decoder: np.ndarray, start: _Layers, typical: np.ndarray):
+        """The normal equations of a change to `decoder`, with the ridge pulling it towards the first one."""
+        inputs, pull = len(decoder), self.ridge * max(typical[self.bottleneck, self.bottleneck], 1)
+        gram = typical[:inputs, :inputs] + pull * np.eye(inputs)
+        return gram, typical[:inputs, inputs:] + pull * start.decoder - gram @ decoder
+
+    def _step(self, layers: _Layers, start: _Layers, typical: np.ndarray, on_encoder: np.ndarray, crossed: np.ndarray):
+        """Move both halves of `layers` by one Gauss-Newton step."""
+        gram, downhill = self._decoder_equations(layers.decoder, start, typical)
+        brake = self.caution * max(typical[self.bottleneck, self.bottleneck], 1) * np.eye(layers.encoder.size)
+        system = np.block([[on_encoder[:, :-1] + brake, crossed.T], [crossed, np.kron(gram, np.eye(downhill.shape[1]))]])
+        step = np.linalg.solve(system, np.append(on_encoder[:, -1], downhill))
+        layers.encoder[:] += step[: layers.encoder.size].reshape(layers.encoder.shape)
+        layers.decoder[:] += step[layers.encoder.size :].reshape(layers.decoder.shape)
+
+
+def _forward(layers: _Layers, rows: np.ndarray, product=np.matmul) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the encoder's trained weights see, the code, and what the decoder's see of the damped code."""
+
+    def widened(values: np.ndarray, into_hidden: np.ndarray) -> np.ndarray:
+        with_constant = np.column_stack([values, np.ones(len(values))])
+        raw = product(with_constant, into_hidden)
+        return np.hstack([with_constant, raw / (1 + np.abs(raw))])
+
+    seen, (limit, loss) = widened(rows, layers.into_encoder), layers.damping
+    code = product(seen, layers.encoder)
+    return seen, code, widened(code - loss * (code - np.clip(code, -limit, limit)), layers.into_decoder)
+
+
+def _squared_error(decoder: np.ndarray, products: np.ndarray) -> float:
+    residual = np.vstack([decoder, -np.eye(decoder.shape[1])])
+    return np.trace(residual.T @ products @ residual)
 
 
 def _standardise(features: np.ndarray, mean: np.ndarray, std: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """A one-layer long short-term memory network (Hochreiter and Schmidhuber, 1997) that forecasts a week at once."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,8 @@ class Lstm:
     """Reads `lookback` days and predicts the next `outputs`.
 
     Each window is taken relative to its own mean, so the network learns shapes and a trend that leaves
-    the range of the training values does no harm.
+    the range of the training values does no harm. Training takes whole seeded epochs, as many as make at least
+    `steps` steps, so every window of a series of any length counts equally often.
     """
 
     lookback: int = 14
@@ -41,14 +43,14 @@ class Lstm:
             return {"scale": 1.0, "weights": weights.tolist()}
         # Single precision drops the last digits of the daily means, which depend on summation order.
         windows = (windows / scale).astype(np.float32).astype(float)
+        per_epoch = math.ceil(len(windows) / self.batch_size)
+        orders = (random.permutation(len(windows)) for _ in range(math.ceil(self.steps / per_epoch)))
+        batches = [np.sort(batch) for order in orders for batch in np.array_split(order, per_epoch)]
 
         def gradient(current: np.ndarray, step: int) -> np.ndarray:
-            batch = windows
-            if len(windows) > self.batch_size:
-                batch = windows[random.integers(len(windows), size=self.batch_size)]
-            return self._gradient(current, batch) + self.weight_decay * current
+            return self._gradient(current, windows[batches[step]]) + self.weight_decay * current
 
-        return {"scale": scale, "weights": adam(weights, gradient, self.steps, self.learning_rate).tolist()}
+        return {"scale": scale, "weights": adam(weights, gradient, len(batches), self.learning_rate).tolist()}
 
     def forecast(self, state: dict, history: np.ndarray, first_day: int, horizon: int) -> np.ndarray:
         """The days after `history`; beyond `outputs` days the network reads its own forecasts."""

@@ -7,7 +7,7 @@ shard meets a copy of its governorate's models.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from mastwatch.kernels.settings import from_settings, settings_of
 from mastwatch.operators.percentiles import percentiles
 from mastwatch.operators.skew import broadcast_limit, flag_highest, is_small, lookup_join, rows_per_task, task_count
 from mastwatch.schema import DETECTOR_FEATURES
-from mastwatch.session import checkpoint
+from mastwatch.session import checkpoint, run_together
 
 Detector = IsolationForest | Autoencoder
 # Takes some readings of one governorate, and that governorate's rows of a table of models.
@@ -36,6 +36,7 @@ ONE_IN = 100
 _KINDS = {kind.name: kind for kind in (IsolationForest, Autoencoder)}
 _KEY = "governorate"
 _MODEL = (_KEY, "model")
+_SCALING = ("n_readings", "mean", "std")
 # Python holds a shard in memory several times over, so it gets less than a task's usual share of rows.
 _SHARDS_PER_TASK = 2
 
@@ -48,12 +49,16 @@ def feature_rows(readings: DataFrame, features: Sequence[str] = DETECTOR_FEATURE
 
 def feature_scaling(rows: DataFrame, width: int = len(DETECTOR_FEATURES)) -> DataFrame:
     """Per governorate: `n_readings`, and the arrays `mean` and `std` of its features."""
-    values = [F.expr(f"features[{index}]") for index in range(width)]
-    return rows.groupBy(_KEY).agg(
-        F.count("*").alias("n_readings"),
-        F.array(*map(F.avg, values)).alias("mean"),
-        F.array(*map(population_std, values)).alias("std"),
-    )
+    return rows.groupBy(_KEY).agg(*_scaling(width))
+
+
+def feature_moments(rows: DataFrame, width: int = len(DETECTOR_FEATURES)) -> DataFrame:
+    """`feature_scaling` and, from the same pass, the flattened `correlation` matrix; 0 for a constant feature."""
+    pairs = (sorted((a, b)) for a in range(width) for b in range(width))
+    covariances = ", ".join(f"covar_pop(features[{a}], features[{b}])" for a, b in pairs)
+    scaled = f"nanvl(coalesce(try_divide(value, std[i DIV {width}] * std[i % {width}]), 0), 0)"
+    moments = rows.groupBy(_KEY).agg(*_scaling(width), F.expr(f"array({covariances})").alias("correlation"))
+    return moments.withColumn("correlation", F.expr(f"transform(correlation, (value, i) -> {scaled})"))
 
 
 def standardised_sql(value: str, index: int) -> str:
@@ -61,8 +66,8 @@ def standardised_sql(value: str, index: int) -> str:
     return f"nanvl(coalesce(try_divide({value} - mean[{index}], std[{index}]), 0), 0)"
 
 
-def fit_detectors(rows: DataFrame, scaling: DataFrame, detectors: Sequence[Detector] = DEFAULT_DETECTORS) -> DataFrame:
-    """Fit every detector for each governorate in `scaling`. Fits are computed once.
+def fit_detectors(rows: DataFrame, moments: DataFrame, detectors: Sequence[Detector] = DEFAULT_DETECTORS) -> DataFrame:
+    """Fit every detector for each governorate in the `feature_moments`, side by side. Fits are computed once.
 
     One row per governorate and `model`, with its `settings`, its `weights` and its scaling.
     """
@@ -70,9 +75,9 @@ def fit_detectors(rows: DataFrame, scaling: DataFrame, detectors: Sequence[Detec
     def fitted(detector: Detector) -> DataFrame:
         fit = _fit_forests if isinstance(detector, IsolationForest) else _fit_autoencoders
         about = [F.lit(detector.name).alias("model"), F.lit(settings_of(detector)).alias("settings")]
-        return fit(rows, scaling, detector).select(_KEY, *about, "weights")
+        return fit(rows, moments, detector).select(_KEY, *about, "weights", *_SCALING)
 
-    return checkpoint(reduce(DataFrame.union, map(fitted, detectors)).join(scaling, _KEY))
+    return reduce(DataFrame.union, run_together(rows.sparkSession, *(partial(fitted, kind) for kind in detectors)))
 
 
 def score_readings(rows: DataFrame, models: DataFrame, reconstruct: bool = False) -> DataFrame:
@@ -135,6 +140,15 @@ def score_against_thresholds(rows: DataFrame, models: DataFrame) -> DataFrame:
     return judged.withColumn("is_anomaly", F.col("score") > F.col("threshold"))
 
 
+def _scaling(width: int) -> list[Column]:
+    values = [F.expr(f"features[{index}]") for index in range(width)]
+    return [
+        F.count("*").alias("n_readings"),
+        F.array(*map(F.avg, values)).alias("mean"),
+        F.array(*map(population_std, values)).alias("std"),
+    ]
+
+
 def _group_scorer(reconstruct: bool) -> _PortionFunction:
     """A function that scores readings of one governorate with its models.
 
@@ -194,48 +208,46 @@ def _fit_forests(rows: DataFrame, scaling: DataFrame, forest: IsolationForest) -
     schema = f"row_id bigint, {_KEY} string, features array<double>"
     drawn = _with_models(rows, scaling.select(_KEY, "n_readings"), F.lit(8), draw, schema)
     groups = drawn.repartition(task_count(rows.sparkSession), _KEY).groupBy(_KEY)
-    return groups.applyInArrow(fit, f"{_KEY} string, weights array<double>")
+    return checkpoint(groups.applyInArrow(fit, f"{_KEY} string, weights array<double>").join(scaling, _KEY))
+
 
+def _fit_autoencoders(rows: DataFrame, moments: DataFrame, network: Autoencoder) -> DataFrame:
+    """Train on every reading. In each round portions give their sums, Spark adds those up, and every governorate
+    takes one step. The states are checkpointed in between, so a lost executor costs at most one round."""
 
-def _fit_autoencoders(rows: DataFrame, scaling: DataFrame, network: Autoencoder) -> DataFrame:
-    """Train on every reading: portions give their sums, Spark adds those up, and each governorate is solved once."""
+    def state_of(models: pa.Table | pa.RecordBatch, row: int = 0) -> np.ndarray:
+        has_started = models["state"][row].is_valid
+        return vector(models["state"], row) if has_started else network.start(vector(models["correlation"], row))
 
-    def add_up(portion: pa.Table, start: pa.Table) -> pa.Table:
+    def add_up(portion: pa.Table, model: pa.Table) -> pa.Table:
         sums = np.zeros(0)
-        if len(portion) and len(start):
-            mean, std, correlation = (vector(start[column]) for column in ("mean", "std", "correlation"))
-            sums = network.sums(network.start(correlation), to_matrix(portion["features"]), mean, std)
+        if len(portion) and len(model):
+            scaling = vector(model["mean"]), vector(model["std"])
+            sums = network.sums(state_of(model), to_matrix(portion["features"]), *scaling)
         return pa.table({_KEY: portion[_KEY][:1], "sums": to_lists(sums[None])[: len(portion)]})
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            pairs = zip(
-                batch["correlation"].to_numpy(zero_copy_only=False), batch["sums"].to_numpy(zero_copy_only=False)
-            )
-            weights = [network.solve(network.start(correlation), sums) for correlation, sums in pairs]
-            yield pa.record_batch({_KEY: batch[_KEY], "weights": to_lists(np.array(weights))})
-
-    starts = checkpoint(_with_correlations(rows, scaling))
-    row_bytes = 8 * (F.array_size("correlation") + 2 * F.array_size("mean"))
-    totals = (
-        _with_models(rows, starts, row_bytes, add_up, f"{_KEY} string, sums array<double>")
-        .select(_KEY, F.posexplode("sums").alias("index", "sum"))
-        .groupBy(_KEY, "index")
-        .agg(F.sum("sum").alias("sum"))
-        .groupBy(_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("index", "sum")))["sum"].alias("sums"))
-    )
-    return totals.join(starts, _KEY).mapInArrow(solve, f"{_KEY} string, weights array<double>")
-
-
-def _with_correlations(rows: DataFrame, scaling: DataFrame) -> DataFrame:
-    """Add to `scaling` the flattened `correlation` matrix of each governorate's features; 0 for a constant one."""
-    width = scaling.select(F.max(F.array_size("mean"))).first()[0] or 1
-    pairs = (sorted((a, b)) for a in range(width) for b in range(width))
-    covariances = ", ".join(f"covar_pop(features[{a}], features[{b}])" for a, b in pairs)
-    scaled = f"nanvl(coalesce(try_divide(value, std[i DIV {width}] * std[i % {width}]), 0), 0)"
-    joined = scaling.join(rows.groupBy(_KEY).agg(F.expr(f"array({covariances})").alias("covariance")), _KEY)
-    return joined.selectExpr(_KEY, "mean", "std", f"transform(covariance, (value, i) -> {scaled}) AS correlation")
+            sums, width = to_matrix(pa.chunked_array([batch["sums"]])), len(batch["mean"][0])
+            states = np.array([network.advance(state_of(batch, row), sums[row], width) for row in range(len(batch))])
+            weights = np.array([network.weights_of(state) for state in states])
+            kept = batch.drop_columns(["state", "sums"])
+            yield kept.append_column("state", to_lists(states)).append_column("weights", to_lists(weights))
+
+    models = moments.withColumn("state", F.lit(None).cast("array<double>"))
+    schema, columns = f"{models.schema.toNullable().toDDL()}, weights array<double>", models.columns
+    row_bytes = 8 * sum(F.zeroifnull(F.array_size(name)) for name in ("mean", "std", "correlation", "state"))
+    for _ in range(network.rounds):
+        totals = (
+            _with_models(rows, models.select(columns), row_bytes, add_up, f"{_KEY} string, sums array<double>")
+            .select(_KEY, F.posexplode("sums").alias("index", "sum"))
+            .groupBy(_KEY, "index")
+            .agg(F.sum("sum").alias("sum"))
+            .groupBy(_KEY)
+            .agg(F.sort_array(F.collect_list(F.struct("index", "sum")))["sum"].alias("sums"))
+        )
+        models = checkpoint(models.select(columns).join(totals, _KEY).mapInArrow(advance, schema))
+    return models
 
 
 def _per_shard(rows: DataFrame, sizes: DataFrame, shared: DataFrame) -> PandasCogroupedOps:

@@ -8,8 +8,10 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,6 +72,30 @@ def files(spark: SparkSession, *bodies: bytes) -> DataFrame:
     return frame(spark, deliveries(bodies), SCHEMAS["kpi_files"])
 
 
+def curved_features(random: np.random.Generator, count: int) -> np.ndarray:
+    """Six features on a rolled-up sheet, which no projection on two axes can follow."""
+    u, v = random.uniform(-1, 1, (2, count))
+    sheet = np.column_stack([np.cos(2.5 * u), np.sin(2.5 * u), u, v, v**2, v + u**2])
+    return sheet + random.normal(0, 0.02, sheet.shape)
+
+
+def stop(*_: object) -> None:
+    """Stands in for the step at which a job is to die."""
+    raise InterruptedError
+
+
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many of them have been read so far."""
+    count = rows.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            count.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema), count
+
+
 def write_part(folder: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
     """Add one more file to the input table `name` in `folder`."""
     table = folder / f"{name}.parquet"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.jobs.experiments import anomaly_experiment
 from mastwatch.jobs.training import train_detectors
+from mastwatch.kernels.autoencoder import Autoencoder
 from mastwatch.operators.baselines import zscore_anomalies
 from mastwatch.operators.detection import (
     DEFAULT_DETECTORS,
@@ -21,7 +22,7 @@ from mastwatch.sources.catalog import read_readings
 from mastwatch.sources.table import Table
 from mastwatch.sources.tracking import Tracker
 from tests.conftest import AS_IF_HUGE, settings
-from tests.support import NAN, assert_same_rows, data_dir, frame, rows_of
+from tests.support import NAN, assert_same_rows, curved_features, data_dir, frame, rows_of
 
 FEATURES = list(DETECTOR_FEATURES)
 DDL = "row_id bigint, governorate string, " + ", ".join(f"{name} double" for name in FEATURES)
@@ -97,6 +98,20 @@ def test_scores_and_flags_do_not_depend_on_the_size_of_a_task(spark, query):
         assert_same_rows(query(spark, data_dir("sf0.01")), whole)
 
 
+def test_the_trained_network_beats_any_projection_on_curved_readings_at_every_split(spark, tmp_path):
+    features = curved_features(np.random.default_rng(3), 2000)
+    rows = feature_rows(frame(spark, [(row_id, "G", *row) for row_id, row in enumerate(features.tolist())], DDL))
+
+    def scores(name, network=Autoencoder()):
+        return score_readings(rows, train_detectors(rows, [network], str(tmp_path / name))).toArrow()
+
+    whole, fixed_encoder = scores("whole"), scores("fixed", Autoencoder(rounds=1))
+    with settings(spark, {**AS_IF_HUGE, ROWS_PER_TASK: "300"}):
+        assert_same_rows(scores("sharded"), whole)
+    best_projection = np.linalg.eigvalsh(np.corrcoef(features.T))[:4].sum() / 6
+    assert np.mean(whole["autoencoder"]) < 0.6 * np.mean(fixed_encoder["autoencoder"]) < 0.3 * best_projection
+
+
 def test_the_cause_of_an_anomaly_is_its_worst_reconstructed_feature(spark):
     scored = queries.anomaly_autoencoder(spark, data_dir("sf0.01")).where("is_anomaly").toPandas().set_index("row_id")
     causes = queries.anomaly_causes(spark, data_dir("sf0.01")).toPandas().set_index("row_id").loc[scored.index]
