@@ -8,8 +8,9 @@ SECONDS_PER_DAY = 86_400
 _EXPORT_DATE = r"\A\d\d-\d\d-(?!0000)\d{4}\z"
 _ISO_INSTANT = (
     r"\A(?!0000)(\d{4})(-?)(?:(\d\d)\2(\d\d)|W(\d\d)\2([1-7])|(\d{3}))"
-    r"(?:T(\d\d)(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"(?:T(\d\d)(?::?([0-5]\d)(?::?([0-5]\d|60))?)?(?:[.,](\d{1,18})\d*)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+_ISO_PARTS = 12
 
 
 def parse_day(text: Column | str) -> Column:
@@ -19,23 +20,36 @@ def parse_day(text: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """An ISO 8601 calendar, week or ordinal date or date-time, in UTC unless it has an offset; else null."""
-
-    def part(group: int, default: str = "") -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_INSTANT, group), F.lit("")), F.lit(default))
-
-    year, week, weekday, ordinal = (
-        F.regexp_extract(text, _ISO_INSTANT, group).try_cast("int") for group in (1, 5, 6, 7)
-    )
-    by_week = F.date_add(week_of(F.make_date(year, F.lit(1), F.lit(4))), 7 * week + weekday - 8)
-    by_ordinal = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), ordinal - 1)
-    day = (
-        F.when(part(3) != "", F.concat_ws("-", part(1), part(3), part(4)))
-        .when(F.weekofyear(by_week) == week, by_week.cast("string"))
-        .when(F.dayofyear(by_ordinal) == ordinal, by_ordinal.cast("string"))
-    )
-    time = [part(8, "00"), part(9, "00"), part(10, "00"), part(11, "0"), part(12, "Z")]
-    return F.format_string("%sT%s:%s:%s.%s%s", day, *time).try_cast("timestamp")
+    """An ISO 8601 calendar, week or ordinal date or date-time, in UTC unless it has an offset; else null.
+
+    The last unit of the time may have decimals. 24:00 is the end of the day, and a leap second the start of the
+    next minute.
+    """
+
+    def instant(parts: Column) -> Column:
+        year, _, month, day, week, weekday, ordinal, hour, minute, second = (
+            parts[index].try_cast("int") for index in range(_ISO_PARTS - 2)
+        )
+        decimals, zone = parts[_ISO_PARTS - 2], parts[_ISO_PARTS - 1]
+        by_week = F.date_add(week_of(F.make_date(year, F.lit(1), F.lit(4))), 7 * week + weekday - 8)
+        by_ordinal = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), ordinal - 1)
+        date = (
+            F.when(month.isNotNull(), F.concat_ws("-", parts[0], month, day))
+            .when(F.weekofyear(by_week) == week, by_week.cast("string"))
+            .when(F.dayofyear(by_ordinal) == ordinal, by_ordinal.cast("string"))
+        )
+        start = F.concat(date, F.lit("T00:00:00"), F.when(zone == "", "Z").otherwise(zone)).try_cast("timestamp")
+        unit = F.when(second.isNotNull(), 1).when(minute.isNotNull(), 60).otherwise(3600)
+        whole = 3600 * F.zeroifnull(hour) + 60 * F.zeroifnull(minute) + F.zeroifnull(second)
+        fraction = F.concat(F.lit("0."), decimals).try_cast("decimal(18, 18)") * unit.cast("decimal(4, 0)")
+        micros = whole.cast("long") * 10**6 + (fraction * 10**6).cast("long")
+        is_in_day = (F.zeroifnull(hour) < 24) | (micros == SECONDS_PER_DAY * 10**6)
+        return F.when(is_in_day, F.timestamp_micros(F.unix_micros(start) + micros))
+
+    groups = "|".join(f"${group}" for group in range(1, _ISO_PARTS + 1))
+    # As a lambda's argument the parts are found once, however often they are used.
+    parts = F.array(F.split(F.regexp_replace(text, _ISO_INSTANT, groups), r"\|"))
+    return F.when(F.rlike(text, F.lit(_ISO_INSTANT)), F.transform(parts, instant)[0])
 
 
 def midnight(day: Column | str) -> Column:

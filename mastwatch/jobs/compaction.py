@@ -1,4 +1,4 @@
-"""Merging the small files that successive loads leave in a partitioned table."""
+"""Merging the small files that successive loads leave in a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +11,28 @@ ROWS_PER_FILE = 100_000
 
 def file_counts(table: Table) -> DataFrame:
     """Per partition, its `n_rows` and the `n_files` that hold them. No column is read."""
-    files = table.read().select(table.partition_by, F.input_file_name().alias("file")).groupBy(table.partition_by)
+    key = table.partition_by or "partition"
+    files = table.read().select(table.key.alias(key), F.col("_metadata.file_path").alias("file")).groupBy(key)
     return files.agg(F.count("*").alias("n_rows"), F.count_distinct("file").alias("n_files"))
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Partitions:
     """Rewrite the partitions with more than a file per `rows_per_file` rows, and return them. Others aren't touched.
 
-    A big partition is dealt over a task per file. The table changes in one step, after the rows have been counted,
-    so a stopped compaction can simply be run again. Replaced files are removed if `table` wrote them in this run;
-    those of earlier runs are left to the retention job, in `table.superseded()`.
+    A big partition is dealt over a task per file. The table changes only after the rows have been counted, and a
+    stopped compaction can simply be run again. Replaced files are removed if `table` wrote them in this run; those
+    of earlier runs are left to the retention job, in `table.superseded()`.
     """
-    key, needed = table.partition_by, F.ceil(F.col("n_rows") / rows_per_file)
+    key, needed = table.key, F.ceil(F.col("n_rows") / rows_per_file)
     crowded = file_counts(table).where(F.col("n_files") > needed)
-    plan = checkpoint(crowded.select(F.col(key).alias("_partition"), needed.alias("_files")))
-    # One row per partition, as in the table's own list of folders.
+    plan = checkpoint(crowded.select(crowded[0].alias("_partition"), needed.alias("_files")))
+    # One row per partition, as in the catalog.
     files = dict(plan.collect())
     if files:
         rows = table.read(files)
         # A row's place in the old files spreads copies too, and is the same for a retried task.
         placed = rows.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
-        sized = placed.join(F.broadcast(plan), F.col(key).eqNullSafe(F.col("_partition")))
+        sized = placed.join(F.broadcast(plan), key.eqNullSafe(F.col("_partition")))
         dealt = sized.repartition(sum(files.values()), key, F.pmod("_place", "_files"))
         table.rewrite(dealt.select(*rows.columns), files)
     table.remove_own_superseded()

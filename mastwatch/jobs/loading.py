@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.operators.cleaning import clean
-from mastwatch.operators.documents import documents_as_readings
+from mastwatch.operators.documents import parsing_documents
 from mastwatch.operators.monitoring import top_cells
-from mastwatch.operators.payloads import parse_files, undecodable_files, without_resent_files
-from mastwatch.session import cached, run_together
+from mastwatch.operators.payloads import files_and_readings, parse_files, without_resent_files
+from mastwatch.session import cached
+from mastwatch.sources.catalog import SCHEMAS
 from mastwatch.sources.store import ReadingStore
-from mastwatch.sources.table import Step, Table
+from mastwatch.sources.table import OUTCOME, Step, Table
 
 
 def load_files(files: DataFrame, store: ReadingStore, step: Step | None = None) -> None:
     """Parse, clean and append export files. Undecodable ones are kept in the store's `undecodable_files`."""
-    undecodable = Table(store.spark, f"{store.path}/undecodable_files", sparse=True)
-    with cached(parse_files(files)) as parsed:
-        run_together(
-            store.spark,
-            lambda: store.load(clean(parsed), step),
-            lambda: undecodable.append(undecodable_files(files), step),
-        )
+    undecodable = store.beside("undecodable_files").create(f"{SCHEMAS['kpi_files']}, reason string")
+    is_undecodable = F.isnotnull("file.error")
+    rows = clean(files_and_readings(files).where(F.isnull("file") | is_undecodable)).withColumns(
+        {OUTCOME: F.when(is_undecodable, "undecodable"), "reason": F.col("file.error"), "body": F.col("file.body")}
+    )
+    store.load(rows, step, undecodable=undecodable)
 
 
 def files_to_top_cells(files: DataFrame, store_path: str, n: int = 5, step: Step | None = None) -> DataFrame:
@@ -45,15 +45,11 @@ def backfill(archived_files: DataFrame, store: ReadingStore, first: date, last:
 
 def rejected_documents(store: ReadingStore) -> Table:
     """Where `index_documents` keeps what it refuses, with the reason."""
-    return Table(store.spark, f"{store.path}/rejected_documents", sparse=True)
+    return store.beside("rejected_documents").create(f"{SCHEMAS['kpi_documents']}, reason string")
 
 
 def index_documents(documents: DataFrame, store: ReadingStore, step: Step | None = None) -> None:
     """Append JSON documents. Those with bad JSON, a bad date or a bad location go to `rejected_documents`."""
-    checked = documents_as_readings(documents)
-    refused = checked.where(F.isnotnull("reason")).select("document_id", "received_at", "document", "reason")
-    run_together(
-        store.spark,
-        lambda: store.append(checked.where(F.isnull("reason")), step),
-        lambda: rejected_documents(store).append(refused, step),
-    )
+    with parsing_documents(documents) as checked:
+        routed = checked.withColumn(OUTCOME, F.when(F.isnotnull("reason"), "refused"))
+        store.load(routed, step, refused=rejected_documents(store))

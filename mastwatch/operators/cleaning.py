@@ -39,15 +39,18 @@ def validate_geo(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns({"geo_valid": reason.isNull(), "reason": reason})
 
 
-def row_to_json() -> Column:
-    """A cleaned reading as a JSON object: standard header names, an ISO date, explicit nulls and a nested location."""
+def row_to_json(*further: Column) -> Column:
+    """A cleaned reading as a JSON object: standard header names, an ISO date, explicit nulls and a nested location.
+
+    Any `further` members come after those.
+    """
     date, *others = EXPORT_FIELDS
     members = [
         format_iso(F.col("day")).alias(date.header),
         *(F.expr(f"{field.column} AS `{field.header}`") for field in others),
         F.col("location"),
     ]
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*members, *further), {"ignoreNullFields": "false"})
 
 
 def with_day(readings: DataFrame) -> DataFrame:

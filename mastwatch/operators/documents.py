@@ -1,5 +1,8 @@
 """JSON documents on their way into the store: `document_id`, `received_at` and the `document` text."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,32 +48,36 @@ def _checked(documents: DataFrame) -> DataFrame:
     )
 
 
-def documents_as_readings(documents: DataFrame) -> DataFrame:
-    """Documents in the shape of cleaned readings, each parsed once. Refused ones have a `reason` and their `document`.
+@contextmanager
+def parsing_documents(documents: DataFrame) -> Iterator[DataFrame]:
+    """Documents in the shape of cleaned readings, for one action inside the block.
 
-    The reason is 'bad_json', 'bad_date' or 'bad_location'. Members with other names, and values that don't fit
-    their column's type, are kept as JSON text in the map `other_fields`, which is null if there are none.
+    Refused ones have their `document` and a `reason`: 'bad_json', 'bad_date' or 'bad_location'. Members with other
+    names, and values that don't fit their column's type, are kept as JSON text in the map `other_fields`, which is
+    null if there are none.
     """
     fields = {kind: [field for field in EXPORT_FIELDS if field.type == kind] for kind in ("double", "string")}
-    headers = {kind: F.lit([field.header for field in some]) for kind, some in fields.items()}
-    numbers = F.transform(headers["double"], lambda name: json_number(F.col("members")[name]))
-    texts = F.transform(headers["string"], lambda name: F.col("members")[name].cast("string"))
+    headers = {kind: [field.header for field in some] for kind, some in fields.items()}
     typed = {field: f"typed.{kind}s[{index}]" for kind, some in fields.items() for index, field in enumerate(some)}
 
+    def members(kind: str) -> Column:
+        return F.transform(F.split(F.lit("\n".join(headers[kind])), "\n"), lambda name: F.col("members")[name])
+
     def is_left_over(name: Column, value: Column) -> Column:
-        is_known = F.array_contains(headers["string"], name) | (name == "location")
-        return F.when(
-            F.array_contains(headers["double"], name), ~json_type(value).isin("number", "null")
-        ).otherwise(~is_known)
+        is_misfit = json_number(value).isNull() & value.isNotNull() & ~F.is_variant_null(value)
+        return F.when(name.isin(headers["double"]), is_misfit).otherwise(~name.isin(*headers["string"], "location"))
 
-    left_over = F.transform_values(F.map_filter("members", is_left_over), lambda _, value: F.to_json(value))
-    values = F.struct(numbers.alias("doubles"), texts.alias("strings"), left_over.alias("left_over"))
+    values = F.struct(
+        F.transform(members("double"), json_number).alias("doubles"),
+        members("string").cast("array<string>").alias("strings"),
+        F.transform_values(F.map_filter("members", is_left_over), lambda _, value: F.to_json(value)).alias("left_over"),
+    )
     with setting(documents.sparkSession, _REPEATED_NAMES, "true"):
-        readings = _checked(documents).withColumn("typed", computed_once(values)).select(
+        yield _checked(documents).withColumn("typed", computed_once(values)).select(
             F.xxhash64("document_id").alias("row_id"),
             "document_id",
             "received_at",
-            *(F.expr(typed[field]).alias(field.column) for field in EXPORT_FIELDS),
+            *(F.expr(f"{typed[field]} AS {field.column}") for field in EXPORT_FIELDS),
             "ts",
             "location",
             F.lit(False).alias("geo_imputed"),
@@ -79,6 +86,11 @@ def documents_as_readings(documents: DataFrame) -> DataFrame:
             "reason",
             F.when(F.isnotnull("reason"), F.col("document")).alias("document"),
         )
+
+
+def documents_as_readings(documents: DataFrame) -> DataFrame:
+    """The rows of `parsing_documents`, computed once for any number of uses."""
+    with parsing_documents(documents) as readings:
         return checkpoint(readings)
 
 

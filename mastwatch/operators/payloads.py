@@ -7,7 +7,7 @@ and numbered inside the file's own row, so none of this needs a window or a join
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import parse_day
@@ -47,8 +47,23 @@ def parse_files(files: DataFrame, days: tuple[date, date] | None = None) -> Data
     if days:
         first_field = F.get(split_fields(F.substring_index("line", ",", 1)), 0)
         lines = lines.withColumn("day", computed_once(parse_day(first_field))).where(F.col("day").between(*days))
-    parsed = spread(lines, files, "batch_id", "line_no").withColumn("parsed", computed_once(parse_line(F.col("line"))))
-    return parsed.select(F.xxhash64("batch_id", "line_no").alias("row_id"), *_DELIVERY, "line_no", "parsed.*")
+    return _parsed(lines, files)
+
+
+def files_and_readings(files: DataFrame, keep_bodies: bool = False) -> DataFrame:
+    """The rows of `parse_files`, and one more for each file itself, so that one pass over the bodies serves both.
+
+    Only those have the struct `file`: the columns of `file_status`, and the `body` if it can't be decoded or
+    `keep_bodies` is set. Their `line_no` and 68 fields are null.
+    """
+    file = F.struct(*_status(), F.when(F.isnull("lines") | F.lit(keep_bodies), F.col("body")).alias("body"))
+
+    def part(line_no: Column = F.lit(None), line: Column = F.lit(None), about: Column = F.lit(None)) -> Column:
+        return F.struct(line_no.alias("line_no"), line.alias("line"), about.alias("file"))
+
+    numbered = F.transform(F.coalesce("lines", F.array()), lambda line, index: part(index + 1, line))
+    parts = F.concat(F.array(part(about=file)), F.filter(numbered, lambda entry: entry["line"] != F.get("lines", 0)))
+    return _parsed(_with_lines(files).select(*_DELIVERY, F.inline(parts)), files, "file")
 
 
 def file_status(files: DataFrame) -> DataFrame:
@@ -56,6 +71,15 @@ def file_status(files: DataFrame) -> DataFrame:
 
     The status is 'error', 'empty', 'header_only', 'no_rows' (nothing but copies of a first line) or 'ok'.
     """
+    return _with_lines(files).select(*_DELIVERY, *_status())
+
+
+def _parsed(lines: DataFrame, files: DataFrame, *kept: str) -> DataFrame:
+    parsed = spread(lines, files, "batch_id", "line_no").withColumn("parsed", computed_once(parse_line(F.col("line"))))
+    return parsed.select(F.xxhash64("batch_id", "line_no").alias("row_id"), *_DELIVERY, "line_no", "parsed.*", *kept)
+
+
+def _status() -> list[Column]:
     first = F.get("lines", 0)
     n_rows = F.when(F.array_size("lines") > 0, F.array_size(F.array_remove("lines", first))).otherwise(0)
     status = (
@@ -65,22 +89,12 @@ def file_status(files: DataFrame) -> DataFrame:
         .when(n_rows == 0, "no_rows")
         .otherwise("ok")
     )
-    return _with_lines(files).select(
-        *_DELIVERY,
+    return [
         status.alias("status"),
         n_rows.cast("long").alias("n_rows"),
         F.octet_length("body").cast("long").alias("n_bytes"),
         F.when(F.isnull("lines"), _UNDECODABLE).alias("error"),
-    )
-
-
-def decodable_files(files: DataFrame) -> DataFrame:
-    return files.where(decode(F.col("body")).isNotNull())
-
-
-def undecodable_files(files: DataFrame) -> DataFrame:
-    """The files from which no line can be read, whole, with the `reason`."""
-    return files.where(decode(F.col("body")).isNull()).withColumn("reason", F.lit(_UNDECODABLE))
+    ]
 
 
 def malformed_lines(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The dates that the named queries work with. Jobs and operators take them as arguments."""
+"""The dates and names that the named queries work with. Jobs and operators take them as arguments."""
 
 from datetime import date, datetime, timezone
 
@@ -12,7 +12,9 @@ DASHBOARD_RANGE = TimeRange(SAVED_START, NOW)
 # Models are trained on what came before this, and what came after is new to them.
 TRAINING_ENDS = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
+STORE_NAME = "network_data"
 SECOND_LOAD_STARTS = datetime(2024, 6, 1, tzinfo=timezone.utc)
+THIRD_LOAD_STARTS = datetime(2024, 7, 1, tzinfo=timezone.utc)
 BACKFILL_DAYS = (date(2024, 7, 18), date(2024, 7, 24))
 SECOND_DOCUMENT_LOAD_STARTS = datetime(2024, 3, 29, tzinfo=timezone.utc)
 FORECAST_ISSUES = (date(2024, 7, 8), date(2024, 7, 15), date(2024, 7, 22))

@@ -1,6 +1,8 @@
 """Queries that build a readings store and answer from it."""
 
+from collections.abc import Iterable
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,14 @@ from mastwatch.plans.settings import (
     NOW,
     SECOND_DOCUMENT_LOAD_STARTS,
     SECOND_LOAD_STARTS,
+    STORE_NAME,
+    THIRD_LOAD_STARTS,
 )
 from mastwatch.schema import READING_KEY
-from mastwatch.session import new_folder
+from mastwatch.session import checkpoint, new_folder, new_namespace
 from mastwatch.sources.catalog import read_readings, read_table
-from mastwatch.sources.store import ReadingStore
-from mastwatch.sources.table import Step, Table
+from mastwatch.sources.store import DataView, ReadingStore
+from mastwatch.sources.table import LOAD, Step, Table
 from mastwatch.sources.typed_store import TypedStore
 
 _EARLY_LOADS = 10
@@ -36,14 +40,13 @@ def files_to_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings to a new store in two loads, and summarise each day from its view."""
-    path, cleaned = new_folder(spark, "store"), clean(read_readings(spark, data_dir))
+    place, cleaned = _new_store(spark), clean(read_readings(spark, data_dir))
     is_early = F.col("received_at") < SECOND_LOAD_STARTS
-    ReadingStore(spark, path).load(cleaned.where(is_early), Step("first load"))
-    store = ReadingStore(spark, path)
+    ReadingStore(spark, *place).load(cleaned.where(is_early), Step("first load"))
+    store = ReadingStore(spark, *place)
     store.load(cleaned.where(~is_early), Step("second load"))
     return (
-        store.view("network_readings")
-        .rows()
+        store.view.rows()
         .groupBy("day")
         .agg(
             F.count("*").alias("n_rows"),
@@ -54,11 +57,30 @@ def store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a store through a stopped, a rerun and a replayed load, and tell what its view shows after each stage."""
+    (path, name), cleaned = _new_store(spark), clean(read_readings(spark, data_dir))
+    is_early, is_late = F.col("received_at") < SECOND_LOAD_STARTS, F.col("received_at") >= THIRD_LOAD_STARTS
+    loads = {"a": cleaned.where(is_early), "b": cleaned.where(~is_early & ~is_late), "c": cleaned.where(is_late)}
+    store = ReadingStore(spark, path, name)
+    seen = [_visible_loads(spark, f"{name}_view", loads)]
+    for stage in (
+        lambda: store.load(loads["a"], Step("a")),
+        lambda: store.stage(loads["b"], Step("b")),
+        lambda: store.load(loads["c"], Step("c")),
+        lambda: store.load(loads["b"], Step("b")),
+        lambda: ReadingStore(spark, path, name).load(loads["a"], Step("a")),
+    ):
+        stage()
+        seen.append(_visible_loads(spark, f"{name}_view", loads))
+    return reduce(DataFrame.union, (rows.select(F.lit(n).alias("stage"), "*") for n, rows in enumerate(seen, 1)))
+
+
 def data_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a store, and count what its view shows of each governorate in the dashboard's time range and viewport."""
-    store = ReadingStore(spark, new_folder(spark, "store"))
+    store = ReadingStore(spark, *_new_store(spark))
     store.load(clean(read_readings(spark, data_dir)))
-    shown = in_box(store.view("dashboard_readings").rows(DASHBOARD_RANGE), SAVED_VIEWPORT)
+    shown = in_box(store.view.rows(DASHBOARD_RANGE), SAVED_VIEWPORT)
     return shown.groupBy("governorate").agg(
         F.count("*").alias("n_rows"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )
@@ -132,3 +154,22 @@ def document_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(documents.where(is_early), Step("first load"))
     store.load(documents.where(~is_early), Step("second load"))
     return store.field_statistics()
+
+
+def _new_store(spark: SparkSession) -> tuple[str, str]:
+    """An unused path, and the store's usual name in a namespace of its own."""
+    path = new_folder(spark, "store")
+    return path, f"{new_namespace(spark, path)}.{STORE_NAME}"
+
+
+def _visible_loads(spark: SparkSession, view_name: str, loads: Iterable[str]) -> DataFrame:
+    """What a reader who knows only the view's name finds of each load at this moment."""
+    view = DataView(spark, view_name)
+    found = view.rows().groupBy(LOAD).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col(view.time_field).between(DASHBOARD_RANGE.start, DASHBOARD_RANGE.end)).alias("n_in_range"),
+        F.count_distinct("day").alias("n_days"),
+        F.sum(finite("dl_traffic_gb")).alias("dl_traffic_gb"),
+    )
+    expected = spark.range(1).select(F.explode(F.lit(list(loads))).alias(LOAD))
+    return checkpoint(expected.join(found, LOAD, "full").fillna(0, ["n_rows", "n_in_range", "n_days"]))

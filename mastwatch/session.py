@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -51,6 +51,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_namespace(spark: SparkSession, folder: str) -> str:
+    """An unused database of the session's catalog, located in `folder`, for the named tables of one run."""
+    name = f"mastwatch_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(folder)}")
+    return name
+
+
+def sql_text(value: str) -> str:
+    """`value` as a string literal for a catalog statement, in which Spark would otherwise replace `${...}`."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def observed(rows: DataFrame, total: Column) -> tuple[DataFrame, Callable[[], int]]:
+    """`rows`, and a function that gives the count or sum `total` once they have been written, without another pass."""
+    observation = Observation()
+
+    def result() -> int:
+        # Where Spark finds that there are no rows, it drops the observing step too.
+        return (observation.get["total"] or 0) if observation._jo.getRow().length() else 0
+
+    return rows.observe(observation, total.alias("total")), result
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)

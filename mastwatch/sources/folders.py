@@ -1,18 +1,25 @@
-"""Small files in a folder of any file system that Spark can reach."""
+"""Names and small files in a folder of any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over files and folders whose names start like this.
+HIDDEN = ("_", ".")
+
 
 class Folder:
+    """`path` is the folder's full name as Spark spells it, and `uri` the same with special characters escaped."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = path
         self._files = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        qualified = self._files.makeQualified(self._new_path(path))
+        self.path, self.uri = qualified.toString(), qualified.toUri().toASCIIString()
 
     def _at(self, name: str):
-        return self._new_path(f"{self._path}/{name}")
+        return self._new_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
@@ -22,7 +29,18 @@ class Folder:
         if not self.has(name):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(HIDDEN))
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The path and the modification time in milliseconds of every visible file of zero bytes, at any depth."""
+        waiting = list(self._files.globStatus(self._at("")) or ())
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                entries = self._files.listStatus(status.getPath())
+                waiting += (entry for entry in entries if not entry.getPath().getName().startswith(HIDDEN))
+            elif status.getLen() == 0:
+                yield status.getPath().toString(), status.getModificationTime()
 
     def read(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -34,15 +52,19 @@ class Folder:
     def remove(self, name: str) -> None:
         self._files.delete(self._at(name), True)
 
+    def move(self, name: str, folder: "Folder", new_name: str) -> None:
+        """Give an entry an unused name in a `folder` of the same file system."""
+        target = folder._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise FileExistsError(f"{folder.path}/{new_name} was written by another job in the meantime")
+
     def publish(self, name: str, text: str) -> None:
         """Create a file so that nobody sees it half written. Fails if it exists."""
-        draft = self._at(f"_drafts/{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        target = self._at(name)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self._path}/{name} was written by another job in the meantime")
+        self.move(draft, self, name)

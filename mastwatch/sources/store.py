@@ -1,40 +1,54 @@
-"""The readings store: typed, partitioned by day, with the refused rows kept beside it."""
+"""The readings store: a typed catalog table partitioned by day and load, its view, and the refused rows beside it."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mastwatch.functions.geo import out_of_range
 from mastwatch.operators.cleaning import has_reading_key
 from mastwatch.operators.filters import TimeRange, in_time_range
 from mastwatch.operators.skew import first_per_key
 from mastwatch.schema import EXPORT_DDL, READING_KEY
-from mastwatch.session import run_together
-from mastwatch.sources.table import Step, Table
+from mastwatch.session import run_together, sql_text
+from mastwatch.sources.table import OUTCOME, STORED, RoutedLoad, Step, Table, stage_routed
 
-STORE_DDL = (
+_READING_DDL = (
     f"row_id bigint, source string, source_id bigint, line_no int, received_at timestamp, {EXPORT_DDL}, ts timestamp, "
-    "location struct<lat: double, lon: double>, geo_imputed boolean, other_fields map<string, string>, day date"
+    "location struct<lat: double, lon: double>, geo_imputed boolean, other_fields map<string, string>"
 )
+REJECTED = "rejected"
 
 # A stored reading says where it came from. The kind of source is recognised by its id column.
 _SOURCES = {"batch_id": "file", "document_id": "document", "row_id": "table"}
 _ORIGIN = ("source", "source_id", "line_no", "row_id")
+_TIME_FIELD = "time_field"
 
 
 @dataclass(frozen=True)
 class DataView:
-    """A name under which Spark SQL finds the readings, and the field that time ranges apply to."""
+    """A view in the catalog, which says itself which field time ranges apply to. A reader needs only its name.
+
+    It stores no file list, so every query sees the loads that are finished by then.
+    """
 
     spark: SparkSession
     name: str
-    time_field: str = "ts"
+
+    @classmethod
+    def create(cls, table: Table, time_field: str) -> "DataView":
+        """The view `<table>_view`, created if it is absent. An existing one is never redefined."""
+        name, properties = f"{table.name}_view", f"{_TIME_FIELD} = {sql_text(time_field)}"
+        table.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} TBLPROPERTIES ({properties}) AS SELECT * FROM {table.name}")
+        return cls(table.spark, name)
+
+    @property
+    def time_field(self) -> str:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())[_TIME_FIELD]
 
     def rows(self, period: TimeRange | None = None) -> DataFrame:
-        """The view's readings, or only those of `period`."""
+        """The view's readings, or only those of `period`, in which case no other day's folders are even listed."""
         rows = self.spark.table(self.name)
         return in_time_range(rows, period, self.time_field) if period else rows
 
@@ -42,31 +56,47 @@ class DataView:
 class ReadingStore:
     """Opens the store at `path`, creating it if it is absent. An existing store is left as it is.
 
+    Given a `name`, any reader finds the readings as that table, and also `<name>_view` and `<name>_rejects`.
     All methods take cleaned readings. Merges, rebuilds and loads with a `step` are safe to run again after a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rejects_path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, rejects_path: str | None = None):
         self.spark = spark
         self.path = path
-        self.readings = Table(spark, f"{path}/readings", partition_by="day", sort_by=["location.lat", "location.lon"])
-        self.rejects = Table(spark, rejects_path or f"{path}/rejects", sparse=True)
-        schema = StructType.fromDDL(STORE_DDL)
-        self.readings.create(schema)
-        self.rejects.create(StructType(list(schema)).add("reason", "string"))
+        self.readings = Table(spark, f"{path}/readings", "day", sort_by=["location.lat", "location.lon"], name=name)
+        self.readings.create(f"{_READING_DDL}, day date")
+        rejects = Table(spark, rejects_path, sparse=True) if rejects_path else self.beside("rejects")
+        self.rejects = rejects.create(f"{_READING_DDL}, reason string")
+        self.view = DataView.create(self.readings, "ts")
+
+    def beside(self, purpose: str) -> Table:
+        """The table `<name>_<purpose>` in the store's folder, for rows that a job sets aside."""
+        name = self.readings.chosen_name
+        return Table(self.spark, f"{self.path}/{purpose}", sparse=True, name=name and f"{name}_{purpose}")
 
     def append(self, cleaned: DataFrame, step: Step | None = None) -> None:
         """Add readings without any check. With a `step`, a repeat of the same load adds nothing."""
-        self.readings.append(_as_stored(cleaned), step)
+        self.readings.append(_with_origin(cleaned), step)
 
-    def load(self, cleaned: DataFrame, step: Step | None = None) -> None:
+    def load(self, cleaned: DataFrame, step: Step | None = None, **others: Table) -> None:
         """As `append`, but readings whose location is out of range go to the rejects, with the reason."""
+        if not self.readings.has_done(step):
+            self.stage(cleaned, step, **others).publish()
+
+    def stage(self, cleaned: DataFrame, step: Step | None = None, **others: Table) -> RoutedLoad:
+        """The first half of `load`: write all rows in one pass, and show none of them yet.
+
+        The same pass can fill `others`. Rows whose `outcome` names one of those go there, with their own `reason`.
+        """
         fault = out_of_range("location.lat", "location.lon")
-        checked = _as_stored(cleaned).withColumn("reason", F.concat(F.lit("out of range: "), fault))
-        run_together(
-            self.spark,
-            lambda: self.readings.append(checked.where(fault.isNull()), step),
-            lambda: self.rejects.append(checked.where(fault.isNotNull()), step),
-        )
+        verdict = {
+            OUTCOME: F.when(fault.isNull(), STORED).otherwise(REJECTED),
+            "reason": F.concat(F.lit("out of range: "), fault),
+        }
+        if others:
+            verdict = {name: F.coalesce(name, value) for name, value in verdict.items()}
+        tables = {STORED: self.readings, REJECTED: self.rejects, **others}
+        return stage_routed(_with_origin(cleaned).withColumns(verdict), tables, step)
 
     def merge(self, cleaned: DataFrame) -> None:
         """Keep one reading per radio cell and day: the latest received. Only days with new readings are rewritten.
@@ -74,7 +104,7 @@ class ReadingStore:
         Ties go to files over tables, then to the higher id, then to the later line, so the order of
         merges doesn't matter. Readings without a cell or day go to the rejects, once.
         """
-        incoming, has_key = _as_stored(cleaned), has_reading_key()
+        incoming, has_key = _with_origin(cleaned).to(self.readings.schema), has_reading_key()
         keyless = incoming.where(~has_key).withColumn("reason", F.lit("no day, site or local cell"))
         run_together(
             self.spark,
@@ -85,12 +115,7 @@ class ReadingStore:
     def rebuild_days(self, cleaned: DataFrame, first: date, last: date) -> None:
         """Replace all that is stored from `first` to `last` by the readings of those days, even if there are none."""
         days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
-        self.readings.replace(_as_stored(cleaned).where(F.col("day").between(first, last)), days)
-
-    def view(self, name: str) -> DataView:
-        """Register the readings as they are now under `name`. Call it again to take in later loads."""
-        self.readings.read().createOrReplaceTempView(name)
-        return DataView(self.spark, name)
+        self.readings.replace(_with_origin(cleaned).where(F.col("day").between(first, last)), days)
 
     def _merge_keyed(self, incoming: DataFrame) -> None:
         days = self.readings.partitions_of(incoming)
@@ -112,8 +137,8 @@ class ReadingStore:
         self.rejects.append(rejected.select("*", origin).join(known, "origin", "left_anti"))
 
 
-def _as_stored(cleaned: DataFrame) -> DataFrame:
-    """Add the store's bookkeeping columns, and drop any that it doesn't keep."""
+def _with_origin(cleaned: DataFrame) -> DataFrame:
+    """Add those of the store's bookkeeping columns that are missing."""
     columns = cleaned.columns
     id_column = next((name for name in _SOURCES if name in columns), "row_id")
     defaults = {
@@ -122,5 +147,4 @@ def _as_stored(cleaned: DataFrame) -> DataFrame:
         "line_no": F.lit(None).cast("int"),
         "other_fields": F.lit(None).cast("map<string, string>"),
     }
-    missing = {name: default for name, default in defaults.items() if name not in columns}
-    return cleaned.withColumns(missing).to(StructType.fromDDL(STORE_DDL))
+    return cleaned.withColumns({name: default for name, default in defaults.items() if name not in columns})

@@ -1,61 +1,91 @@
-"""Output tables that survive a stop at any moment.
+"""Output tables: partitioned tables in the session's catalog that take each load whole and once.
 
-Every write goes to a fresh subfolder through Spark's ordinary writer. It counts once a small version
-file lists it:
+Spark's ordinary writer puts a load in a fresh folder, and one `ALTER TABLE ... ADD PARTITION` then shows it, with
+its name as the partition value `load_name`. Readers need only the table's name. No file is ever overwritten.
 
-    <path>/write=<id>/day=2024-07-18/part-*.parquet
-    <path>/_versions/0000000003.json
+    <path>/data/load_name=july/write=<id>/outcome=stored/day=2024-07-18/part-*.parquet
+    <path>/loads/load_name=july.json
+    <path>/table.json
 
-So readers see a write completely or not at all, a table can be rebuilt from its own rows, and nothing
-is ever overwritten. A table takes one writer at a time.
-
-Appends are compacted as they pile up: whenever a partition has eight folders of one generation, Spark rewrites
-them as one folder of the next. A million appends leave at most 49 folders, and rewrite each row at most six times.
+Just before that statement, a load leaves a marker under `loads`. The marker tells a replay that it is done, even
+after its rows have been compacted away. With the table's definition, it also lets a catalog that doesn't know the
+table, such as Spark's default one in a new process, take it in.
 """
 
+import hashlib
 import json
+import re
+import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
+from mastwatch.session import observed, setting, sql_text
 from mastwatch.sources.folders import Folder
 
 Partitions = Collection[date | int | None]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FOLDERS_PER_MERGE = 8
-_REMEMBERED_STEPS = 1000
+LOAD = "load_name"
+OUTCOME = "outcome"
+STORED = "stored"
 
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+_MARKER_DDL = "load string, value string, folder string"
+# By default Spark adds partitions a hundred at a time, which would show part of a load.
+_ADDED_AT_ONCE = "spark.sql.addPartitionInBatch.size"
+_ALTERING = threading.Lock()
 
-class Step(NamedTuple):
-    """Names a write, so that repeating it has no effect: a load, or the n-th batch of a stream.
 
-    A table remembers the 1,000 names that wrote to it last.
-    """
+class Step(NamedTuple):
+    """Names a load, so that repeating it has no effect: a delivery, or the n-th batch of a stream."""
 
     name: str
     number: int = 0
 
+    @property
+    def load(self) -> str:
+        return f"{self.name} #{self.number}" if self.number else self.name
+
+
+class _Partition(NamedTuple):
+    """One load's rows of one `partition_by` value, which is spelled as in a folder name."""
+
+    load: str
+    value: str
+
 
-class _Version(NamedTuple):
-    number: int
-    schema: dict
-    folders: list[str]
-    steps: dict[str, int]
+@dataclass(frozen=True)
+class Staged:
+    """A load whose files are written, but which no reader sees until it is published."""
+
+    table: "Table"
+    load: str
+    folder: str
+
+    def rows(self) -> DataFrame:
+        return self.table._scan(self.table._folders_of(self).values())
+
+    def publish(self) -> None:
+        """Show the load, unless the table already has one of its name."""
+        if not self.table.has_done(Step(self.load)):
+            self.table._publish(self)
 
 
 class Table:
-    """A folder of Parquet (or text) files, optionally partitioned by one date or integer column.
+    """The Parquet (or text) table at `path`, optionally partitioned by one date or integer column besides the load.
+
+    The catalog knows it by the `name` that it was created with, or else by one made from the path. Within a
+    partition's files the rows are ordered by `sort_by`, so that filters on it skip row groups. A `sparse` table takes
+    a few rows from each task of a big job, like a quarantine; they are gathered, or every task would leave a file.
 
-    Within a partition's files the rows are ordered by `sort_by`, so that filters on it skip row groups.
-    A `sparse` table takes a few rows from each task of a big job, like a quarantine; they are gathered
-    before the write, or every task would leave a tiny file.
+    Any number of jobs may append at once, but only one at a time may replace rows.
     """
 
     def __init__(
@@ -66,55 +96,122 @@ class Table:
         sort_by: Sequence[str] = (),
         sparse: bool = False,
         file_format: str = "parquet",
+        name: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = partition_by
+        self._folder = Folder(spark, self.path)
+        self._definition = {"name": name, "partition_by": partition_by, "format": file_format}
+        self._given_name = name
         self._sort_by = sort_by
         self._sparse = sparse
-        self._file_format = file_format
-        self._folder = Folder(spark, self.path)
-        self._known: _Version | None = None
-        self._own_writes: set[str] = set()
+        self._schema: StructType | None = None
+        self._is_current = False
+        self._own_loads: list[Staged] = []
+
+    @property
+    def chosen_name(self) -> str | None:
+        self.exists()
+        return self._given_name or self._definition["name"]
+
+    @property
+    def name(self) -> str:
+        readable = re.sub("[^a-z0-9]+", "_", self._folder.path.lower().rpartition("/")[2])[:60]
+        return self.chosen_name or f"mastwatch_{readable}_{hashlib.sha256(self._folder.path.encode()).hexdigest()[:12]}"
+
+    @property
+    def partition_by(self) -> str | None:
+        self.exists()
+        return self._definition["partition_by"]
+
+    @property
+    def key(self) -> Column:
+        """A row's partition. A table without `partition_by` has just one, null."""
+        return F.col(self.partition_by) if self.partition_by else F.lit(None).cast("int")
+
+    @property
+    def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return self._schema
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        if self._schema is None and self._folder.has("table.json"):
+            self._definition = json.loads(self._folder.read("table.json"))
+            self._schema = StructType.fromJson(self._definition["schema"])
+        return self._schema is not None
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType | str) -> "Table":
         """Create the table empty if it is absent. An existing one keeps its rows and its schema."""
         if not self.exists():
-            self._publish(_Version(0, schema.toNullable().jsonValue(), [], {}))
+            given = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            columns = StructType([column for column in given.toNullable() if column.name != LOAD])
+            self._folder.publish("table.json", json.dumps({**self._definition, "schema": columns.jsonValue()}))
+        self._attach()
+        return self
+
+    def refresh(self) -> None:
+        """Enter the table and its finished loads in the catalog. This happens by itself at first use and after a
+        failure; call it to see loads from a process that doesn't share this session's catalog."""
+        self._register()
+        if self._folder.has("loads"):
+            listed, finished = self._listed(), self._finished()
+            self._alter({part: finished[part] for part in finished.keys() - listed}, listed - finished.keys())
+        self._is_current = True
 
     def add_columns(self, columns: StructType) -> None:
         """Add those of `columns` that the table lacks. They are null in the rows so far, and no file is rewritten."""
-        version = self._latest()
-        schema = StructType.fromJson(version.schema)
-        if new := [column for column in columns.toNullable() if column.name not in schema.names]:
-            self._publish(version._replace(number=version.number + 1, schema=StructType([*schema, *new]).jsonValue()))
+        self._attach()
+        known = set(self.spark.table(self.name).columns)
+        if new := [column for column in columns.toNullable() if column.name not in known]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(new).toDDL()})")
+        self._schema = StructType([column for column in self.spark.table(self.name).schema if column.name != LOAD])
 
     def has_done(self, step: Step | None) -> bool:
-        """Whether the table holds this step's write already."""
-        version = self._latest()
-        return bool(step and version and version.steps.get(step.name, -1) >= step.number)
+        """Whether a load of this name was ever finished. It costs the same however many loads there were."""
+        if step is None or not self._folder.has(_marker(step.load)):
+            return False
+        self._attach()
+        return True
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The rows as they are now, unaffected by later writes. Only the given partitions are even listed."""
-        version = self._latest()
-        if version is None:
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        folders = version.folders if partitions is None else list(filter(self._is_in(partitions), version.folders))
-        return self._read(folders, StructType.fromJson(version.schema))
+        """The rows, or those of the given partitions, as the catalog has them whenever a query on them is run."""
+        self._attach()
+        # Without any filter on a partition column, the optimizer would take the table's size for unknown.
+        rows = self.spark.table(self.name).where(F.isnotnull(LOAD))
+        if partitions is not None and self.partition_by:
+            kind = self.schema[self.partition_by].dataType.simpleString()
+            values = ", ".join(f"CAST('{value}' AS {kind})" for value in partitions if value is not None)
+            is_listed = F.expr(f"{self.partition_by} IN ({values or 'NULL'})")
+            rows = rows.where(is_listed | self.key.isNull() if None in partitions else is_listed)
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
+    def snapshot(self, partitions: Partitions | None = None) -> DataFrame:
+        """As `read`, but fixed to the files of this moment, so that several queries on it agree while loads arrive."""
+        finished = self._finished()
+        return self._scan(finished[part] for part in _within(finished, partitions))
+
+    def stage(self, rows: DataFrame, step: Step | None = None) -> Staged:
+        """Write `rows` for a later `publish`. Columns that the table lacks are left out; an absent table is created."""
+        return self._save(self._gathered(rows), step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add `rows`. Columns that the table doesn't have are left out; the first write creates an absent table."""
-        self._write(rows, step, is_replaced=lambda folder: False)
-        while crowded := _crowded(self._latest().folders):
-            folders = self._read(sorted(crowded), StructType.fromJson(self._latest().schema))
-            self._write(folders, None, crowded.__contains__, generation=_generation(min(crowded)) + 1)
+        if not self.has_done(step):
+            self.stage(rows, step).publish()
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, step: Step | None = None) -> None:
-        """Put `rows` in place of the given partitions, or of everything. A partition without new rows ends up empty."""
-        self._write(rows, step, is_replaced=self._is_in(partitions) if partitions is not None else lambda folder: True)
+        """Put `rows` in place of the given partitions, or of everything. A partition without new rows ends up empty.
+
+        No old row goes unless the new files hold as many rows as went into the write.
+        """
+        if self.has_done(step):
+            return
+        gathered = self._gathered(rows)
+        if not (old := _within(self._listed(), partitions)):
+            return self._publish(self._save(gathered, step))
+        counted, n_rows = observed(gathered, F.count("*"))
+        staged = self._save(counted, step)
+        self._publish_if_equal(staged, old, staged.rows().count(), n_rows())
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], step: Step | None = None) -> None:
         """Update or insert one row per key, rewriting only the partitions that change. Keys must not be null."""
@@ -130,110 +227,175 @@ class Table:
         """
 
         def row_counts(rows: DataFrame) -> dict:
-            return dict(rows.groupBy(self.partition_by).count().collect())
+            return dict(rows.groupBy(self.key.cast("string")).count().collect())
 
-        base, is_replaced = self._latest(), self._is_in(partitions)
-        new = self._save(arranged, generation=max(map(_generation, base.folders), default=0) + 1)
-        if row_counts(self._read(new, StructType.fromJson(base.schema))) != row_counts(self.read(partitions)):
-            raise RuntimeError(f"The rewritten files of {self.path} hold other numbers of rows, so the old ones stay.")
-        kept = [folder for folder in base.folders if not is_replaced(folder)]
-        self._publish(base._replace(number=base.number + 1, folders=kept + new))
+        finished, staged = self._finished(), self._save(arranged, None)
+        old = _within(finished, partitions)
+        self._publish_if_equal(staged, old, row_counts(staged.rows()), row_counts(self._scan(map(finished.get, old))))
 
     def partitions(self) -> Partitions:
-        """The partitions that hold rows, known without reading any."""
-        version = self._latest()
-        is_date = StructType.fromJson(version.schema)[self.partition_by].dataType == DateType()
-        names = {folder.rpartition("=")[2] for folder in version.folders}
-        return {None if name == _NULL_PARTITION else (date.fromisoformat if is_date else int)(name) for name in names}
+        """The partitions that hold rows, from the catalog."""
+        self._attach()
+        parse = date.fromisoformat if self.schema[self.partition_by].dataType == DateType() else int
+        return {None if part.value == _NULL else parse(part.value) for part in self._listed()}
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that `rows` belong in."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        return [row[0] for row in rows.select(self.key).distinct().collect()]
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader needs. A retention job may expire them while nothing is being written."""
-        current = set(self._latest().folders)
-        writes = (name for name in self._folder.names_in("") if name.startswith("write="))
-        written = (folder for write in writes for folder in self._folders_of(write))
-        return [f"{self.path}/{folder}" for folder in written if folder not in current]
+        """Folders of replaced rows and stopped loads. A retention job may expire them while nothing is written."""
+        folders = ["data"]
+        for _ in range(4 if self.partition_by else 3):
+            folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names_in(folder)]
+        return sorted(f"{self.path}/{folder}" for folder in set(folders) - set(self._finished().values()))
 
     def remove_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote, never those of another run.
 
-        DataFrames that were read before those folders were superseded stop working.
+        Queries that are reading those folders at that moment fail.
         """
-        current = set(self._latest().folders)
-        for write in sorted(self._own_writes):
-            folders = set(self._folders_of(write))
-            for folder in folders - current if folders & current else [write]:
+        current = set(self._finished().values())
+        for staged in self._own_loads:
+            folders = set(self._folders_of(staged).values())
+            for folder in folders - current if folders & current else [staged.folder]:
                 self._folder.remove(folder)
 
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
-        reader = self.spark.read.format(self._file_format).option("basePath", self.path)
-        reader = reader.schema(StructType([*schema, StructField("write", StringType())]))
-        rows = reader.load([f"{self.path}/{folder}" for folder in folders])
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _write(
-        self, rows: DataFrame, step: Step | None, is_replaced: Callable[[str], bool], generation: int = 0
-    ) -> None:
-        if self.has_done(step):
+    def _attach(self) -> None:
+        if not self._is_current:
+            self.refresh()
+
+    def _register(self) -> None:
+        name, location, columns = self.name, f"{self._folder.path}/data", self.schema.toDDL()
+        if self.spark.catalog.tableExists(name):
+            details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+            if details.get("Location") != location:
+                raise ValueError(f"The name {name} is taken by a table that isn't at {self.path}.")
             return
-        base = self._latest() or _Version(-1, rows.schema.toNullable().jsonValue(), [], {})
-        rows = rows.to(StructType.fromJson(base.schema))
+        if namespace := name.rpartition(".")[0]:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {LOAD} string) USING {self._definition['format']} "
+            f"PARTITIONED BY ({', '.join(filter(None, [self.partition_by, LOAD]))}) LOCATION {sql_text(location)}"
+        )
+
+    def _listed(self) -> set[_Partition]:
+        """The partitions that the catalog has."""
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        specs = (dict(entry.split("=") for entry in row[0].split("/")) for row in shown)
+        return {_Partition(unquote(spec[LOAD]), spec.get(self.partition_by, _NULL)) for spec in specs}
+
+    def _finished(self) -> dict[_Partition, str]:
+        """The partitions that it should have, with their folders: those that one marker names, and no second one."""
+        if not self._folder.has("loads"):
+            return {}
+        markers = self.spark.read.schema(_MARKER_DDL).json(f"{self.path}/loads", mode="FAILFAST")
+        named = markers.groupBy("load", "value").agg(F.count("*").alias("times"), F.max("folder").alias("folder"))
+        return {_Partition(load, value): folder for load, value, _, folder in named.where("times = 1").collect()}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (paths := [f"{self.path}/{folder}" for folder in folders]):
+            return self.read().limit(0)
+        in_names = StructType.fromDDL(f"{LOAD} string, write string, {OUTCOME} string")
+        reader = self.spark.read.format(self._definition["format"]).option("basePath", f"{self.path}/data")
+        rows = reader.schema(StructType([*self.schema, *in_names])).load(paths)
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        rows = rows.to(self.create(rows.schema).schema)
         if self.partition_by:
             # One task per partition gives few files; the rebalance splits a partition too big for that.
-            rows = rows.hint("rebalance", self.partition_by)
-        elif self._sparse or generation:
-            rows = rows.hint("rebalance")
-        folders = [folder for folder in base.folders if not is_replaced(folder)] + self._save(rows, generation)
-        steps = [entry for entry in base.steps.items() if not step or entry[0] != step.name] + ([step] if step else [])
-        self._publish(_Version(base.number + 1, base.schema, folders, dict(steps[-_REMEMBERED_STEPS:])))
-
-    def _save(self, rows: DataFrame, generation: int) -> list[str]:
-        """Write `rows` to fresh folders, which count only once a version lists them."""
-        writer = rows.write
+            return rows.hint("rebalance", self.partition_by)
+        return rows.hint("rebalance") if self._sparse else rows
+
+    def _new_load(self, step: Step | None, outcome: str = STORED) -> Staged:
+        write = uuid.uuid4().hex
+        load = step.load if step else write
+        self._own_loads.append(Staged(self, load, f"data/{_folder_name(load)}/write={write}/{OUTCOME}={outcome}"))
+        return self._own_loads[-1]
+
+    def _save(self, rows: DataFrame, step: Step | None) -> Staged:
+        staged, writer = self._new_load(step), rows.write
         if self.partition_by:
             writer = rows.sortWithinPartitions(self.partition_by, *self._sort_by).write.partitionBy(self.partition_by)
-        write = f"write={uuid.uuid4().hex}-{generation}"
-        writer.format(self._file_format).save(f"{self.path}/{write}")
-        self._own_writes.add(write)
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names_in(write)] if self.partition_by else [write]
-
-    def _is_in(self, partitions: Partitions) -> Callable[[str], bool]:
-        names = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return lambda folder: folder.partition("/")[2] in names
-
-    def _latest(self) -> _Version | None:
-        if self._known is None or self._folder.has(self._version_file(self._known.number + 1)):
-            names = self._folder.names_in("_versions")
-            if names:
-                self._known = _Version(**json.loads(self._folder.read(f"_versions/{names[-1]}")))
-        return self._known
-
-    def _publish(self, version: _Version) -> None:
-        self._folder.publish(self._version_file(version.number), json.dumps(version._asdict()))
-        self._known = version
-
-    @staticmethod
-    def _version_file(number: int) -> str:
-        return f"_versions/{number:010d}.json"
-
-
-def _generation(folder: str) -> int:
-    return int(folder.partition("/")[0].partition("-")[2] or 0)
-
-
-def _crowded(folders: list[str]) -> set[str]:
-    """The folders that are due to be merged, of the lowest generation that has any."""
-    alike = defaultdict(list)
-    for folder in folders:
-        alike[_generation(folder), folder.partition("/")[2]].append(folder)
-    due = [folder for group in alike.values() if len(group) >= _FOLDERS_PER_MERGE for folder in group]
-    lowest = min(map(_generation, due), default=0)
-    return {folder for folder in due if _generation(folder) == lowest}
+        writer.format(self._definition["format"]).save(f"{self.path}/{staged.folder}")
+        return staged
+
+    def _folders_of(self, staged: Staged) -> dict[_Partition, str]:
+        if not self.partition_by:
+            return {_Partition(staged.load, _NULL): staged.folder} if self._folder.has(staged.folder) else {}
+        names = self._folder.names_in(staged.folder)
+        return {_Partition(staged.load, name.partition("=")[2]): f"{staged.folder}/{name}" for name in names}
+
+    def _publish_if_equal(self, staged: Staged, old: set[_Partition], found: object, expected: object) -> None:
+        if found != expected:
+            raise RuntimeError(f"The new files of {self.path} hold other numbers of rows, so the old ones stay.")
+        self._publish(staged, old)
+
+    def _publish(self, staged: Staged, replaced: Collection[_Partition] = ()) -> None:
+        """The marker has a line for each partition that the load adds, and one without a folder for each it drops."""
+        self._attach()
+        added = self._folders_of(staged)
+        lines = (json.dumps({**part._asdict(), "folder": added.get(part)}) + "\n" for part in [*added, *replaced])
+        self._is_current = False
+        self._folder.publish(_marker(staged.load), "".join(lines))
+        self._alter(added, replaced)
+        self._is_current = True
+
+    def _alter(self, added: Mapping[_Partition, str], dropped: Collection[_Partition]) -> None:
+        """The table is external, so dropping a partition leaves its files."""
+        key, root = self.partition_by, self._folder.path
+
+        def spec(part: _Partition) -> str:
+            value = "NULL" if part.value == _NULL else sql_text(part.value)
+            return f"PARTITION ({f'{key} = {value}, ' if key else ''}{LOAD} = {sql_text(part.load)})"
+
+        with _ALTERING, setting(self.spark, _ADDED_AT_ONCE, str(len(added) + 1)):
+            if dropped:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(spec, dropped))}")
+            if added:
+                located = (f"{spec(part)} LOCATION {sql_text(f'{root}/{folder}')}" for part, folder in added.items())
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(located)}")
+
+
+class RoutedLoad(dict[str, Staged]):
+    """The parts of one write, by outcome."""
+
+    def publish(self) -> None:
+        """The stored part comes last, so that once it shows, all the others do."""
+        for outcome in sorted(self, key=STORED.__eq__):
+            self[outcome].publish()
+
+
+def stage_routed(rows: DataFrame, tables: Mapping[str, Table], step: Step | None = None) -> RoutedLoad:
+    """Fill several existing Parquet tables with one pass over `rows`: each goes to the table of its `outcome`.
+
+    The outcome is a partition column of a single write into the partitioned table under 'stored'. The folders of the
+    other outcomes are then moved to their own tables, which must be unpartitioned and on the same file system.
+    """
+    step, main = step or Step(uuid.uuid4().hex), tables[STORED]
+    load = RoutedLoad({outcome: table._new_load(step, outcome) for outcome, table in tables.items()})
+    write, keys = load[STORED].folder.rpartition("/")[0], [OUTCOME, main.partition_by]
+    columns = {column.name: column for table in tables.values() for column in table.schema}
+    routed = rows.withColumn(main.partition_by, F.when(F.col(OUTCOME) == STORED, main.key))
+    routed = routed.to(StructType(list(columns.values())).add(OUTCOME, "string")).hint("rebalance", *keys)
+    routed.sortWithinPartitions(*keys, *main._sort_by).write.partitionBy(*keys).parquet(f"{main.path}/{write}")
+    for name in main._folder.names_in(write):
+        if (part := load[name.partition("=")[2]]) is not load[STORED]:
+            main._folder.move(f"{write}/{name}/{main.partition_by}={_NULL}", part.table._folder, part.folder)
+    return load
+
+
+def _folder_name(load: str) -> str:
+    return f"{LOAD}={quote(load, safe='')}"
+
+
+def _marker(load: str) -> str:
+    return f"loads/{_folder_name(load)}.json"
+
+
+def _within(parts: Iterable[_Partition], partitions: Partitions | None) -> set[_Partition]:
+    if partitions is None:
+        return set(parts)
+    values = {_NULL if value is None else str(value) for value in partitions}
+    return {part for part in parts if part.value in values}

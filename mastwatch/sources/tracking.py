@@ -1,23 +1,51 @@
-"""Experiment tracking as tables: runs, their parameters and metrics, and their predictions and scores."""
+"""Experiment tracking as tables: runs, their parameters and metrics, and their predictions and scores.
 
+A run's row in `runs` is its completion marker. It is published last, and names the `attempt` that wrote the run's
+other rows. So recording needs to look only at the markers of the runs at hand, however long the history is, and
+whatever a stopped attempt left behind is never shown.
+"""
+
+import secrets
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mastwatch.functions.values import is_finite, not_null
 from mastwatch.operators.skew import lookup_join
-from mastwatch.session import run_together
+from mastwatch.session import checkpoint, run_together
 from mastwatch.sources.catalog import SCHEMAS
-from mastwatch.sources.table import Table
+from mastwatch.sources.table import Staged, Table
 
-# Predictions and scores are filed by run, so that one run loads alone. Runs with neighbouring ids share a
+# Markers, predictions and scores are filed by run, so that one run loads alone. Runs with neighbouring ids share a
 # folder, or an imported log would become thousands of tiny files. Experiments hash their ids and get one each.
 _IDS_PER_FOLDER = 1000
 
 _RUNS = "run_id bigint, model string, governorate string, status string, started_at timestamp, ended_at timestamp"
 _PARAMS = "run_id bigint, position int, name string, value string"
+_MARK = ["run_id", "attempt"]
+
+
+@dataclass(frozen=True)
+class RunRows:
+    """One of the tracking tables, as far as its rows belong to completely recorded runs."""
+
+    table: Table
+    markers: Table
+
+    def read(self) -> DataFrame:
+        rows = self.table.read()
+        if self.table is not self.markers:
+            rows = lookup_join(rows, self.markers.read().select(*_MARK), _MARK, "left_semi")
+        return rows.drop("attempt", "run_folder")
+
+    def of(self, run_id: int) -> DataFrame:
+        """One run's rows. Where the table is filed by run, only that run's folder is read."""
+        folder = [abs(run_id) // _IDS_PER_FOLDER * (-1 if run_id < 0 else 1)]
+        is_own = F.col("run_id") == run_id
+        attempts = [marker.attempt for marker in self.markers.read(folder).where(is_own).take(1)]
+        return self.table.read(folder).where(is_own & F.col("attempt").isin(attempts)).drop("attempt", "run_folder")
 
 
 class Tracker:
@@ -26,15 +54,15 @@ class Tracker:
     def __init__(self, spark: SparkSession, path: str):
         def table(name: str, ddl: str, by_run: bool = False) -> Table:
             opened = Table(spark, f"{path}/{name}", partition_by="run_folder" if by_run else None, sort_by=["run_id"])
-            opened.create(StructType.fromDDL(f"{ddl}, run_folder bigint" if by_run else ddl))
-            return opened
+            return opened.create(f"{ddl}, attempt bigint" + ", run_folder bigint" * by_run)
 
+        markers = table("runs", _RUNS, by_run=True)
         self.spark = spark
-        self.runs = table("runs", _RUNS)
-        self.params = table("params", _PARAMS)
-        self.metrics = table("metrics", SCHEMAS["run_metrics"])
-        self.forecasts = table("forecasts", SCHEMAS["run_forecasts"], by_run=True)
-        self.scores = table("scores", SCHEMAS["run_scores"], by_run=True)
+        self.runs = RunRows(markers, markers)
+        self.params = RunRows(table("params", _PARAMS), markers)
+        self.metrics = RunRows(table("metrics", SCHEMAS["run_metrics"]), markers)
+        self.forecasts = RunRows(table("forecasts", SCHEMAS["run_forecasts"], by_run=True), markers)
+        self.scores = RunRows(table("scores", SCHEMAS["run_scores"], by_run=True), markers)
 
     def record(
         self,
@@ -44,79 +72,69 @@ class Tracker:
         scores: DataFrame | None = None,
         may_repeat: bool = True,
     ) -> None:
-        """Add the runs that aren't recorded yet, and ignore the rows of any others.
+        """Add the runs that have no marker yet, and ignore the rows of any others. After a stop, record them again.
 
         Repeated forecast and score rows are kept once. Without `may_repeat`, that shuffle is skipped.
-
-        Each table takes a run's rows all at once or not at all, and the run itself is listed last. So
-        recording again after a stop adds just what is missing.
         """
-        new_runs = runs.join(self.runs.read(), "run_id", "left_anti")
-        params = runs.select("run_id", F.posexplode("params").alias("position", "entry")).select(
-            "run_id", "position", "entry.*"
+        markers = self.runs.table
+        filing = {"attempt": F.lit(secrets.randbits(63)), "run_folder": F.expr(f"run_id DIV {_IDS_PER_FOLDER}")}
+        recorded = markers.read(markers.partitions_of(runs.withColumns(filing)))
+        new_runs = checkpoint(runs.join(recorded, "run_id", "left_anti"))
+        if new_runs.isEmpty():
+            return
+
+        def stage(table: Table, rows: DataFrame) -> Staged:
+            return table.stage(rows.withColumns(filing))
+
+        def stage_new(table: Table, rows: DataFrame, key: str | None) -> Staged:
+            distinct = rows.dropDuplicates(["run_id", key]) if key and may_repeat else rows
+            return stage(table, lookup_join(distinct, new_runs.select("run_id"), ["run_id"], "left_semi"))
+
+        params = new_runs.select("run_id", F.posexplode("params").alias("position", "entry")).select("*", "entry.*")
+        logged = [(self.metrics, metrics, None), (self.forecasts, forecasts, "target_day"), (self.scores, scores, "row_id")]
+        loads = run_together(
+            self.spark,
+            *(partial(stage_new, kind.table, rows, key) for kind, rows, key in logged if rows is not None),
+            partial(stage, self.params.table, params),
+            partial(stage, markers, new_runs),
         )
-        details = [(self.params, params), (self.metrics, metrics)]
-        for table, rows, key in ((self.forecasts, forecasts, "target_day"), (self.scores, scores, "row_id")):
-            if rows is not None:
-                distinct = rows.dropDuplicates(["run_id", key]) if may_repeat else rows
-                details.append((table, distinct.withColumn("run_folder", _run_folder())))
-        run_together(
-            self.spark, *(partial(self._add, table, rows, new_runs) for table, rows in details if rows is not None)
-        )
-        self.runs.append(new_runs)
+        for load in loads:
+            load.publish()
 
     def run_log(self) -> DataFrame:
         """The runs with their `params`, in the shape that `record` and the evaluation operators take."""
         entries = F.sort_array(F.collect_list(F.struct("position", F.struct("name", "value").alias("entry"))))
-        params = self.params.read().groupBy("run_id").agg(entries["entry"].alias("params"))
-        return self.runs.read().join(params, "run_id", "left")
+        params = self.params.table.read().groupBy(*_MARK).agg(entries["entry"].alias("params"))
+        return self.runs.table.read().join(params, _MARK, "left").drop("attempt", "run_folder")
 
     def forecasts_of(self, run_id: int) -> DataFrame:
         """One run's predictions, read from its own folder only."""
-        return _of_run(self.forecasts, run_id)
+        return self.forecasts.of(run_id)
 
     def scores_of(self, run_id: int) -> DataFrame:
         """One run's anomaly scores, read from its own folder only."""
-        return _of_run(self.scores, run_id)
+        return self.scores.of(run_id)
 
     def summary(self) -> DataFrame:
         """One row per run, `kind` and `name`: its status, parameters, last metric values and artifact sizes."""
-        runs = self.runs.read()
+        runs = self.runs.table.read()
         last_metric = F.max_by("metric_value", F.struct("step", "logged_at", "metric_value"))
         entries = [
-            runs.selectExpr("run_id", "'run' AS kind", "'status' AS name", "status AS text_value"),
-            self.params.read()
+            runs.selectExpr(*_MARK, "'run' AS kind", "'status' AS name", "status AS text_value"),
+            self.params.table.read()
             .where(not_null("name"))
-            .groupBy("run_id", F.lit("param").alias("kind"), "name")
+            .groupBy(*_MARK, F.lit("param").alias("kind"), "name")
             .agg(F.max_by("value", "position").alias("text_value")),
-            self.metrics.read()
+            self.metrics.table.read()
             .where(is_finite("metric_value"))
-            .groupBy("run_id", F.lit("metric").alias("kind"), F.col("metric").alias("name"))
+            .groupBy(*_MARK, F.lit("metric").alias("kind"), F.col("metric").alias("name"))
             .agg(last_metric.alias("num_value")),
             *(
-                table.read()
-                .groupBy("run_id", F.lit("artifact").alias("kind"), F.lit(name).alias("name"))
+                artifacts.table.read()
+                .groupBy(*_MARK, F.lit("artifact").alias("kind"), F.lit(name).alias("name"))
                 .agg(F.count("*").cast("double").alias("num_value"))
-                for name, table in (("forecasts", self.forecasts), ("scores", self.scores))
+                for name, artifacts in (("forecasts", self.forecasts), ("scores", self.scores))
             ),
         ]
         log = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-        return log.join(runs, "run_id").select(
-            "run_id", "kind", "name", "model", "governorate", "text_value", "num_value"
-        )
-
-    @staticmethod
-    def _add(table: Table, rows: DataFrame, new_runs: DataFrame) -> None:
-        folders = table.partitions_of(new_runs.withColumn("run_folder", _run_folder())) if table.partition_by else None
-        recorded = table.read(folders).select("run_id").distinct()
-        missing = new_runs.select("run_id").join(recorded, "run_id", "left_anti")
-        table.append(lookup_join(rows, missing, ["run_id"], "left_semi"))
-
-
-def _run_folder() -> Column:
-    return F.expr(f"run_id DIV {_IDS_PER_FOLDER}")
-
-
-def _of_run(table: Table, run_id: int) -> DataFrame:
-    folder = abs(run_id) // _IDS_PER_FOLDER * (-1 if run_id < 0 else 1)
-    return table.read([folder]).where(F.col("run_id") == run_id).drop("run_folder")
+        return log.join(runs, _MARK).select("run_id", "kind", "name", "model", "governorate", "text_value", "num_value")

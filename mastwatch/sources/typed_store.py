@@ -6,65 +6,69 @@ from pyspark.sql.types import StructType
 
 from mastwatch.functions.values import finite
 from mastwatch.operators.documents import undeclared_members
+from mastwatch.operators.skew import lookup_join
 from mastwatch.session import checkpoint, run_together
 from mastwatch.sources.table import Step, Table
 
-MAX_FIELDS = 5000
+MAX_COLUMNS = 1000
 
 _DOCUMENT_DDL = "document_id bigint, received_at timestamp, ts timestamp, location struct<lat: double, lon: double>"
 # Arrays and objects are kept as JSON text.
 _SQL_TYPES = {"double": "double", "string": "string", "boolean": "boolean", "array": "string", "object": "string"}
+_OVERFLOW_COLUMNS = {"double": "number", "string": "text", "boolean": "flag"}
 
 
 class TypedStore:
     """Opens the store at `path`, creating it if it is absent.
 
     `fields` gives each field's type and its `column_name` in `documents`; field names themselves may differ only in
-    case or hold any character, so they can't name columns. `conflicts` has the values of another type than their
-    field's, as JSON, and `rejected` the documents that aren't one strict JSON object.
+    case or hold any character, so they can't name columns. A table can't be of any width, so fields after the first
+    `max_columns` have no column, and their values are typed rows of `overflow`. `conflicts` has the values of another
+    type than their field's, as JSON, and `rejected` the documents that aren't one strict JSON object.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_fields: int = MAX_FIELDS):
+    def __init__(self, spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS):
         def table(name: str, ddl: str, sparse: bool = True) -> Table:
-            created = Table(spark, f"{path}/{name}", sparse=sparse)
-            created.create(StructType.fromDDL(ddl))
-            return created
+            return Table(spark, f"{path}/{name}", sparse=sparse).create(ddl)
 
         self.spark = spark
         self.fields = table("fields", "field string, field_type string, column_name string")
         self.documents = table("documents", _DOCUMENT_DDL, sparse=False)
+        self.overflow = table("overflow", "document_id bigint, field string, number double, text string, flag boolean")
         self.conflicts = table("conflicts", "document_id bigint, field string, value string")
         self.rejected = table("rejected", "document_id bigint, received_at timestamp, document string")
-        self._max_fields = max_fields
+        self._max_columns = max_columns
+        self._add_columns()
 
     def load(self, documents: DataFrame, step: Step | None = None) -> None:
         """Append `documents`. A new field takes the type of its earliest non-null value, and keeps it for ever.
 
-        With a `step`, a stopped load can be run again. One that would exceed `max_fields` fails and stores nothing.
+        With a `step`, a stopped load can be run again.
         """
         parsed = undeclared_members(documents)
         values = parsed.select("document_id", "received_at", F.explode("fields").alias("field", "entry"))
         self._declare(values)
         typed = parsed.where(F.isnotnull("fields")).select(
-            *StructType.fromDDL(_DOCUMENT_DDL).names, *map(_typed_column, self.fields.read().collect())
+            *StructType.fromDDL(_DOCUMENT_DDL).names, *map(_typed_column, self._columns)
         )
-        self.documents.add_columns(typed.schema)
-        # The fields are at most `max_fields` rows.
-        misfits = values.join(F.broadcast(self.fields.read()), "field").where("entry.type != field_type")
+        fits = F.col("entry.type") == F.col("field_type")
+        aside = checkpoint(lookup_join(values, self.fields.read(), ["field"]).where(~fits | F.isnull("column_name")))
         run_together(
             self.spark,
             lambda: self.documents.append(typed, step),
-            lambda: self.conflicts.append(misfits.withColumn("value", F.to_json("entry.value")), step),
+            lambda: self.overflow.append(aside.where(fits).withColumns(_overflow_values()), step),
+            lambda: self.conflicts.append(aside.where(~fits).withColumn("value", F.to_json("entry.value")), step),
             lambda: self.rejected.append(parsed.where(F.isnull("fields")), step),
         )
 
     def field_statistics(self) -> DataFrame:
-        """Per field, from its stored column: `n_values` and `n_conflicts`, `n_distinct` if it holds strings, and the
+        """Per field, from its stored values: `n_values` and `n_conflicts`, `n_distinct` if it holds strings, and the
         smallest, largest and mean finite value if it holds numbers."""
-        cells = F.array(*map(_cell, self.fields.read().collect())).cast(
-            "array<struct<column_name: string, is_set: boolean, text: string, number: double>>"
+        cells = F.array(*map(_cell, self._columns)).cast(
+            "array<struct<field: string, is_set: boolean, text: string, number: double>>"
         )
-        stored = self.documents.read().select(F.inline(cells)).where("is_set").groupBy("column_name").agg(
+        values = self.documents.read().select(F.inline(cells)).where("is_set").drop("is_set")
+        stored = values.union(self.overflow.read().select("field", "text", finite("number"))).groupBy("field").agg(
             F.count("*").alias("n_values"),
             F.count_distinct("text").alias("n_texts"),
             F.min("number").alias("min_number"),
@@ -72,7 +76,7 @@ class TypedStore:
             F.avg("number").alias("mean_number"),
         )
         conflicts = self.conflicts.read().groupBy("field").agg(F.count("*").alias("n_conflicts"))
-        return self.fields.read().join(stored, "column_name").join(conflicts, "field", "left").selectExpr(
+        return self.fields.read().join(stored, "field").join(conflicts, "field", "left").selectExpr(
             "field",
             "field_type",
             "n_values",
@@ -84,14 +88,28 @@ class TypedStore:
         )
 
     def _declare(self, values: DataFrame) -> None:
+        """List the new fields. The columns that are still free go to those with the most values."""
         earliest = F.min(F.struct("received_at", "document_id", "entry.type"))["type"]
-        seen = values.groupBy("field").agg(earliest.alias("field_type"))
+        seen = values.groupBy("field").agg(earliest.alias("field_type"), F.count("*").alias("n_values"))
         new = checkpoint(seen.join(self.fields.read(), "field", "left_anti"))
-        if (total := new.count() + self.fields.read().count()) > self._max_fields:
-            raise ValueError(f"The store would have {total} fields, but takes at most {self._max_fields}.")
         readable = F.lower(F.substring(F.regexp_replace("field", "[^A-Za-z0-9]+", "_"), 1, 40))
         name = F.concat_ws("_", F.lit("f"), readable, F.substring(F.sha2("field", 256), 1, 16))
-        self.fields.append(new.withColumn("column_name", name))
+        chosen = new.orderBy(F.desc("n_values"), "field").limit(max(0, self._max_columns - len(self._columns)))
+        self.fields.append(new.join(chosen.select("field", name.alias("column_name")), "field", "left"))
+        self._add_columns()
+
+    def _add_columns(self) -> None:
+        self._columns = self.fields.read().where(F.isnotnull("column_name")).collect()
+        ddl = ", ".join(f"{field.column_name}: {_SQL_TYPES[field.field_type]}" for field in self._columns)
+        self.documents.add_columns(StructType.fromDDL(f"struct<{ddl}>"))
+
+
+def _overflow_values() -> dict[str, Column]:
+    def held_as(sql_type: str) -> Column:
+        kinds = [kind for kind in _SQL_TYPES if _SQL_TYPES[kind] == sql_type]
+        return F.when(F.col("field_type").isin(kinds), F.col("entry.value").try_cast(sql_type))
+
+    return {name: held_as(sql_type) for sql_type, name in _OVERFLOW_COLUMNS.items()}
 
 
 def _typed_column(field: Row) -> Column:
@@ -106,5 +124,5 @@ def _cell(field: Row) -> Column:
     text = F.col(name) if field.field_type == "string" else F.lit(None).cast("string")
     number = finite(name) if field.field_type == "double" else F.lit(None).cast("double")
     return F.struct(
-        F.lit(name).alias("column_name"), F.isnotnull(name).alias("is_set"), text.alias("text"), number.alias("number")
+        F.lit(field.field).alias("field"), F.isnotnull(name).alias("is_set"), text.alias("text"), number.alias("number")
     )

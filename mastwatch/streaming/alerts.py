@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mastwatch.functions.dates import week_of
 from mastwatch.operators.alerts import with_alert_events
@@ -42,9 +41,7 @@ class AnomalyAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, models_path: str):
         def table(name: str, ddl: str, partition_by: str | None) -> Table:
-            created = Table(spark, f"{path}/{name}", partition_by)
-            created.create(StructType.fromDDL(ddl))
-            return created
+            return Table(spark, f"{path}/{name}", partition_by).create(ddl)
 
         super().__init__(spark, path)
         self.models = Table(spark, models_path)
@@ -58,7 +55,7 @@ class AnomalyAlerts(StreamJob):
         return watched(stream)
 
     def write(self, batch: DataFrame, step: Step) -> None:
-        scores = score_against_thresholds(feature_rows(batch), self.models.read())
+        scores = score_against_thresholds(feature_rows(batch), self.models.snapshot())
         scored = scores.join(batch.select("row_id", "cell_name", "day"), "row_id")
         daily = checkpoint(_per_day(scored.withColumn("n_readings", F.lit(1))))
         unscored = daily.where(F.isnull("score")).groupBy("governorate").agg(F.sum("n_readings").alias("n_readings"))

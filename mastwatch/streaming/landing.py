@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.functions.text import decode
 from mastwatch.functions.values import finite
-from mastwatch.operators.cleaning import clean, row_to_json, validate_geo
-from mastwatch.operators.payloads import decodable_files, parse_files, undecodable_files
-from mastwatch.session import cached, run_together
-from mastwatch.sources.store import ReadingStore
-from mastwatch.sources.table import Step, Table
+from mastwatch.operators.cleaning import clean, row_to_json, with_day
+from mastwatch.operators.payloads import files_and_readings
+from mastwatch.session import run_together
+from mastwatch.sources.catalog import SCHEMAS
+from mastwatch.sources.store import REJECTED, ReadingStore
+from mastwatch.sources.table import OUTCOME, STORED, RoutedLoad, Step, Table
 from mastwatch.streaming.job import StreamJob
 
 
@@ -18,42 +18,59 @@ class LandingIngest(StreamJob):
 
     Under `path`: `processed` has the cleaned rows as JSON lines, `archive` the original files,
     `error/files` the undecodable ones, `error/readings` the readings that the store refused, and
-    `receipts` one row per file.
+    `receipts` one row per file. The store must be on the same file system.
+
+    A batch reads and decodes each body once: a single write routes the files and their readings by outcome. The JSON
+    lines and the receipts are made from what that write left on disk, so they tell what was really stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, store_path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, store_path: str | None = None, store_name: str | None = None):
         super().__init__(spark, path)
-        self.store = ReadingStore(spark, store_path or f"{path}/store", rejects_path=f"{path}/error/readings")
-        self.processed = Table(spark, f"{path}/processed", file_format="text")
-        self.archive = Table(spark, f"{path}/archive")
-        self.failed_files = Table(spark, f"{path}/error/files", sparse=True)
-        self.receipts = Table(spark, f"{path}/receipts")
+        self.store = ReadingStore(spark, store_path or f"{path}/store", store_name, f"{path}/error/readings")
+        self.processed = Table(spark, f"{path}/processed", file_format="text").create("document string")
+        self.archive = Table(spark, f"{path}/archive").create(SCHEMAS["kpi_files"])
+        self.failed_files = Table(spark, f"{path}/error/files").create(f"{SCHEMAS['kpi_files']}, reason string")
+        self.receipts = Table(spark, f"{path}/receipts").create(
+            "batch_id bigint, file_name string, folder string, "
+            "n_stored bigint, n_rejected bigint, n_dated bigint, max_load double"
+        )
 
     def write(self, batch: DataFrame, step: Step) -> None:
-        with cached(validate_geo(clean(parse_files(batch)))) as readings:
-            run_together(
-                self.spark,
-                lambda: self.store.load(readings, step),
-                lambda: self.processed.append(readings.select(row_to_json().alias("document")), step),
-                lambda: self.archive.append(decodable_files(batch), step),
-                lambda: self.failed_files.append(undecodable_files(batch), step),
-            )
-            # A receipt says that all the rest is done, so it comes last.
-            self.receipts.append(_receipts(batch, readings), step)
+        if self.receipts.has_done(step):
+            return
+        folder = F.when(F.isnotnull("file.error"), "error").when(F.isnotnull("file"), "archive")
+        rows = clean(files_and_readings(batch, keep_bodies=True)).withColumns(
+            {OUTCOME: folder, "reason": F.col("file.error"), "body": F.col("file.body")}
+        )
+        load = self.store.stage(rows, step, archive=self.archive, error=self.failed_files)
+        readings = _labelled({STORED: load[STORED].rows(), REJECTED: with_day(load[REJECTED].rows())})
+        processed, receipts = run_together(
+            self.spark,
+            lambda: self.processed.stage(readings.select(row_to_json().alias("document")), step),
+            lambda: self.receipts.stage(_receipts(load, readings), step),
+        )
+        # A receipt says that all the rest is done, so it comes last.
+        for staged in (load, processed, receipts):
+            staged.publish()
 
     def result(self) -> DataFrame:
         """Per file: the `folder` it went to, its stored, rejected and dated readings, and its highest load."""
         return self.receipts.read()
 
 
-def _receipts(files: DataFrame, readings: DataFrame) -> DataFrame:
-    stored = F.col("geo_valid")
-    counts = readings.groupBy("batch_id").agg(
+def _labelled(parts: dict[str, DataFrame]) -> DataFrame:
+    first, second = (rows.withColumn(OUTCOME, F.lit(outcome)) for outcome, rows in parts.items())
+    return first.unionByName(second, allowMissingColumns=True)
+
+
+def _receipts(load: RoutedLoad, readings: DataFrame) -> DataFrame:
+    stored = F.col(OUTCOME) == STORED
+    counts = readings.groupBy(F.col("source_id").alias("batch_id")).agg(
         F.count_if(stored).alias("n_stored"),
         F.count_if(~stored).alias("n_rejected"),
         F.count_if(stored & F.isnotnull("day")).alias("n_dated"),
         F.max(F.when(stored, finite("prb_load_dl"))).alias("max_load"),
     )
-    folder = F.when(decode(F.col("body")).isNull(), "error").otherwise("archive")
-    filed = files.select("batch_id", "file_name", folder.alias("folder"))
+    files = _labelled({folder: load[folder].rows() for folder in ("archive", "error")})
+    filed = files.select("batch_id", "file_name", F.col(OUTCOME).alias("folder"))
     return filed.join(counts, "batch_id", "left").fillna(0, ["n_stored", "n_rejected", "n_dated"])

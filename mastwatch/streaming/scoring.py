@@ -22,7 +22,7 @@ class AnomalyScores(StreamJob):
         return feature_rows(stream)
 
     def write(self, batch: DataFrame, step: Step) -> None:
-        self.table.append(score_against_thresholds(batch, self.models.read()), step)
+        self.table.append(score_against_thresholds(batch, self.models.snapshot()), step)
 
     def result(self) -> DataFrame:
         return self.table.read()

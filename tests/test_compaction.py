@@ -7,8 +7,8 @@ import pytest
 
 from mastwatch.jobs.compaction import compact, file_counts
 from mastwatch.plans.storage.queries import store_compaction
-from mastwatch.sources.table import Table
-from tests.support import assert_same_rows, data_dir, frame, rows_of, run_sql
+from mastwatch.sources.table import Step, Table
+from tests.support import assert_same_rows, data_dir, frame, rows_of, run_sql, stop
 
 DDL = "day date, value int"
 BUSY, QUIET = date(2024, 4, 1), date(2024, 4, 2)
@@ -43,10 +43,6 @@ def test_only_crowded_days_are_rewritten_and_only_once(spark, tmp_path):
 
 def test_a_rerun_after_a_stop_finishes_and_leaves_the_earlier_run_s_files(spark, tmp_path, monkeypatch):
     stopped = loaded(spark, tmp_path)
-
-    def stop(version):
-        raise InterruptedError
-
     monkeypatch.setattr(stopped, "_publish", stop)
     with pytest.raises(InterruptedError):
         compact(stopped)
@@ -56,6 +52,18 @@ def test_a_rerun_after_a_stop_finishes_and_leaves_the_earlier_run_s_files(spark,
     assert earlier <= data_files(tmp_path) and len(table.superseded()) == 4 + 4 + 2
 
 
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_loads_are_still_recognised_after_their_files_were_merged(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path), partition_by)
+    for _ in range(2):
+        for number, load in enumerate(LOADS):
+            table.append(frame(spark, load, DDL), Step("load", number))
+        compact(table)
+    assert_same_rows(table.read(), frame(spark, ROWS, DDL))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "data")).select("day", "value"), table.read())
+    assert len(data_files(tmp_path)) == (3 if partition_by else 1)
+
+
 def test_files_with_other_row_counts_replace_nothing(spark, tmp_path):
     table = loaded(spark, tmp_path)
     with pytest.raises(RuntimeError, match="old ones stay"):

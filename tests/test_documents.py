@@ -10,7 +10,7 @@ from mastwatch.schema import EXPORT_COLUMNS
 from mastwatch.sources.catalog import SCHEMAS
 from mastwatch.sources.exports import read_ndjson
 from mastwatch.sources.store import ReadingStore
-from tests.support import RECEIVED, assert_same_rows, csv_line, export, files, frame, rows_of
+from tests.support import RECEIVED, assert_same_rows, counting, csv_line, export, files, frame, rows_of
 
 
 def documents(spark, *texts):
@@ -68,6 +68,27 @@ def test_week_and_ordinal_dates_are_iso_dates(spark):
     ]
 
 
+def test_the_end_of_a_day_leap_seconds_and_decimal_units_are_iso_times(spark):
+    instants = {
+        "2024-02-29T24:00:00Z": datetime(2024, 3, 1),
+        "2016-12-31T23:59:60Z": datetime(2017, 1, 1),
+        "2024-03-15T10:30,5": datetime(2024, 3, 15, 10, 30, 30),
+        "2024-03-15T10.25-01:30": datetime(2024, 3, 15, 11, 45),
+        "2024-03-15T10:30:01.123456789": datetime(2024, 3, 15, 10, 30, 1, 123_456),
+        **dict.fromkeys(["2024-03-15T24:00:01", "2024-03-15T25:00", "2024-03-15T10:60", "2024-03-15T10:00:61"]),
+        **dict.fromkeys(["2024-03-15T10:00+25:00", "2024-03-15T10.", "2024-00-15", "1|2"]),
+    }
+    checked = documents_as_readings(documents(spark, *(json.dumps({"Date": text}) for text in instants)))
+    assert [ts for _, ts in rows_of(checked, "document_id", "ts")] == list(instants.values())
+
+
+def test_documents_are_parsed_and_written_in_one_pass(spark, tmp_path):
+    waiting, n_read = counting(documents(spark, '{"Cell Name": "A", "Cell Name": "B"}', "{"))
+    store = ReadingStore(spark, str(tmp_path))
+    index_documents(waiting, store)
+    assert n_read.value == 2 and rows_of(store.readings.read(), "cell_name") == [("B",)]
+
+
 def test_the_last_of_a_repeated_member_counts_and_the_session_stays_as_it_was(spark):
     before = dict(spark.conf.getAll)
     twice = ['{"Average TA": 5, "Average TA": "x"}', '{"Average TA": "x", "Average TA": 5}']

@@ -73,7 +73,7 @@ def test_an_experiment_logs_saves_and_reports_once_per_name(spark, tmp_path):
     ]
     predictions = tracker.forecasts_of(saved.where("model = 'sarima'").first().run_id)
     assert [yhat for _, yhat in rows_of(predictions, "target_day", "yhat")] == pytest.approx(PATTERN)
-    assert len(predictions.inputFiles()) == 1 and len(tracker.forecasts.read().inputFiles()) == 4
+    assert len(predictions.inputFiles()) == 1 and len(tracker.forecasts.table.read().inputFiles()) == 4
     assert rows_of(Table(spark, str(tmp_path / "skipped")).read(), KEY, "reason") == [
         ("short", "only 28 of the 35 days needed")
     ]

@@ -6,11 +6,24 @@ from mastwatch.jobs import loading
 from mastwatch.operators.cleaning import clean
 from mastwatch.operators.filters import Box, TimeRange, in_box
 from mastwatch.schema import EXPORT_COLUMNS
+from mastwatch.session import new_namespace
 from mastwatch.sources.catalog import SCHEMAS
-from mastwatch.sources.store import ReadingStore
+from mastwatch.sources.store import DataView, ReadingStore
 from mastwatch.sources.table import Step, Table
 from tests.odd_data import odd_readings
-from tests.support import RECEIVED, assert_same_rows, csv_line, export, files, frame, plan_of, readings, rows_of
+from tests.support import (
+    RECEIVED,
+    assert_same_rows,
+    counting,
+    csv_line,
+    export,
+    files,
+    frame,
+    plan_of,
+    readings,
+    rows_of,
+    stop,
+)
 
 CELL = {"enodeb_name": "ENB", "local_cell_id": 1.0}
 
@@ -36,13 +49,51 @@ def test_every_field_of_every_reading_is_stored_or_rejected(spark, store):
     assert set(rows_of(store.rejects.read(), "reason")) == {("out of range: latitude",), ("out of range: longitude",)}
 
 
+def test_any_session_finds_each_finished_load_once_by_name(spark, tmp_path):
+    name, reader = f"{new_namespace(spark, str(tmp_path))}.network_data", spark.newSession()
+    store = ReadingStore(spark, str(tmp_path), name)
+    rows, n_read = counting(three_days(spark).union(three_days(spark, latitude=95.0)))
+
+    def visible():
+        found = (reader.table(name + suffix).groupBy("load_name").count() for suffix in ("", "_view", "_rejects"))
+        (same,) = {tuple(rows_of(counts)) for counts in found}
+        return dict(same)
+
+    assert visible() == {}
+    store.load(rows, Step("a"))
+    assert visible() == {"a": 3} and n_read.value == 6
+    store.stage(rows, Step("b"))
+    assert visible() == {"a": 3}
+    for load in ("b", "a", "b"):
+        ReadingStore(spark, store.path).load(rows, Step(load))
+    assert visible() == {"a": 3, "b": 3} and n_read.value == 18
+    assert [column.name for column in reader.catalog.listColumns(name) if column.isPartition] == ["day", "load_name"]
+
+
+def test_a_load_stopped_after_its_rejects_keeps_them_once(spark, store, monkeypatch):
+    rows = three_days(spark).union(three_days(spark, longitude=181.0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.readings, "_publish", stop)
+        store.load(rows, Step("load"))
+    assert (store.view.rows().count(), store.rejects.read().count()) == (0, 3)
+    store.load(rows, Step("load"))
+    assert (store.view.rows().count(), store.rejects.read().count()) == (3, 3)
+
+
+def test_opening_a_store_never_redefines_its_view(spark, store):
+    spark.sql(f"ALTER VIEW {store.view.name} SET TBLPROPERTIES (time_field = 'received_at')")
+    assert ReadingStore(spark, store.path).view.time_field == "received_at"
+
+
 def test_the_view_prunes_days_and_pushes_the_viewport_down(spark, store):
+    view = DataView(spark, store.view.name)
+    assert view.rows().isEmpty()
     store.load(three_days(spark, latitude=36.0, longitude=10.0))
-    view = store.view("stored_readings")
     period = TimeRange(datetime(2024, 7, 14, 1, tzinfo=timezone.utc), datetime(2024, 7, 15, tzinfo=timezone.utc))
     shown = in_box(view.rows(period), Box(9, 35, 11, 37))
     assert rows_of(shown, "day") == [(date(2024, 7, 15),)]
-    assert spark.sql(f"SELECT count({view.time_field}) FROM stored_readings").first()[0] == 3
+    assert spark.sql(f"SELECT count({view.time_field}) FROM {view.name}").first()[0] == 3
+    assert {file.split("/")[-2] for file in shown.inputFiles()} == {"day=2024-07-14", "day=2024-07-15"}
     plan = plan_of(shown)
     assert "<= 2024-07-15" in plan.partition("PartitionFilters")[2].splitlines()[0]
     assert "GreaterThanOrEqual(location.lat,35.0)" in plan
@@ -100,9 +151,6 @@ def test_backfill_replaces_its_days_even_with_nothing_and_survives_a_stop(spark,
     body = export(*(csv_line(date_text=f"07-{day}-2024", cell_name="new") for day in (14, 15, 15)))
     archive, days = files(spark, body, body), (date(2024, 7, 15), date(2024, 7, 16))
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_publish", stop)
         loading.backfill(archive, store, *days)

@@ -1,6 +1,7 @@
 """Streams fed in several batches, stopped in the middle of one and resumed, must equal SQL over all rows."""
 
 from datetime import date
+from operator import attrgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from mastwatch.jobs.training import train_detectors
 from mastwatch.kernels.forest import IsolationForest
 from mastwatch.operators.detection import feature_rows, score_against_thresholds
-from mastwatch.operators.payloads import parse_files
+from mastwatch.operators.payloads import files_and_readings, parse_files
 from mastwatch.plans.index import sql_of
 from mastwatch.plans.settings import DASHBOARD_RANGE
 from mastwatch.plans.streams import queries
-from mastwatch.sources.catalog import read_readings, stream_table
+from mastwatch.sources.catalog import SCHEMAS, read_readings, stream_table
 from mastwatch.sources.exports import watch_files
+from mastwatch.sources.table import Step
 from mastwatch.streaming.history import DistinctReadings, LoadAlerts, TopCells
 from mastwatch.streaming.landing import LandingIngest
 from mastwatch.streaming.scoring import AnomalyScores
@@ -22,15 +24,20 @@ from mastwatch.streaming.state import DailyKpis, LatestReadings
 from tests.odd_data import odd_files, odd_readings
 from tests.support import (
     assert_same_rows,
+    counting,
     csv_line,
     data_dir,
     date_text,
     deliveries,
     export,
+    files,
+    frame,
     numbered,
+    plan_of,
     readings,
     rows_of,
     run_sql,
+    stop,
     write_part,
 )
 
@@ -95,6 +102,31 @@ def test_every_landed_file_and_line_ends_up_in_exactly_one_place(spark, tmp_path
     assert job.failed_files.read().where("reason IS NOT NULL").count() == 2
 
 
+def test_a_batch_reads_and_decodes_each_body_once(spark, tmp_path):
+    batch, n_read = counting(frame(spark, odd_files(), SCHEMAS["kpi_files"]))
+    for _ in range(2):
+        LandingIngest(spark, str(tmp_path)).write(batch, Step("batch"))
+    assert n_read.value == len(odd_files())
+    assert plan_of(files_and_readings(batch, keep_bodies=True)).lower().count("validateutf8") == 1
+
+
+@pytest.mark.parametrize("table", ["archive", "store.readings", "receipts"])
+def test_a_batch_that_stopped_half_published_is_finished_without_repeats(spark, tmp_path, monkeypatch, table):
+    batch = files(spark, export(csv_line(date_text=date_text(0), prb_load_dl=7), csv_line(latitude=95)), b"\xff", b"")
+    stopping = LandingIngest(spark, str(tmp_path))
+    monkeypatch.setattr(attrgetter(table)(stopping), "_publish", stop)
+    with pytest.raises(InterruptedError):
+        stopping.write(batch, Step("batch"))
+    job = LandingIngest(spark, str(tmp_path))
+    assert job.result().isEmpty()
+    job.write(batch, Step("batch"))
+    assert [row[2:] for row in rows_of(job.result())] == [
+        ("archive", 1, 1, 1, 7.0), ("error", 0, 0, 0, None), ("archive", 0, 0, 0, None)
+    ]
+    tables = (job.store.readings, job.store.rejects, job.processed, job.archive, job.failed_files)
+    assert [each.read().count() for each in tables] == [1, 1, 2, 2, 1]
+
+
 def test_a_landing_folder_can_feed_any_stream(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -1,3 +1,5 @@
+import shutil
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 
 from mastwatch.session import SHARED_FOLDER, new_folder, run_together, shared_folder
 from mastwatch.sources.folders import Folder
-from mastwatch.sources.table import Step, Table
-from tests.support import frame, rows_of
+from mastwatch.sources.table import Step, Table, stage_routed
+from tests.support import counting, frame, rows_of, stop
 
 MONDAY, TUESDAY = date(2024, 7, 15), date(2024, 7, 16)
 
@@ -39,22 +41,102 @@ def test_a_named_write_counts_once(spark, table):
     assert rows_of(table.read(), "key", "value") == [("load", 0), ("stream", 0), ("stream", 1)]
 
 
-@pytest.mark.parametrize("partition_by", ["day", None])
-def test_many_appends_leave_few_folders_and_the_same_rows(spark, tmp_path, monkeypatch, partition_by):
-    monkeypatch.setattr("mastwatch.sources.table._FOLDERS_PER_MERGE", 3)
-    monkeypatch.setattr("mastwatch.sources.table._REMEMBERED_STEPS", 4)
-    table = Table(spark, str(tmp_path), partition_by)
-    batches = [[(MONDAY, "a", number), (TUESDAY if number % 2 else None, "b", number)] for number in range(10)]
-    for number, batch in enumerate(batches):
-        table.append(days(spark, *batch), Step(f"load {number}"))
-    assert rows_of(table.read()) == rows_of(days(spark, *(row for batch in batches for row in batch)))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == (8 if partition_by else 2)
-    assert [table.has_done(Step(f"load {number}")) for number in range(10)] == [False] * 6 + [True] * 4
+def test_a_load_is_recognised_after_a_thousand_and_one_others(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    first = table.stage(spark.range(1), Step("first"))
+    first.publish()
+    # To spare a thousand Spark jobs, the others are copies of its files, and reach the catalog together.
+    monkeypatch.setattr(table, "_alter", lambda added, dropped: None)
+    for number in range(1001):
+        other = table._new_load(Step(f"other {number}"))
+        shutil.copytree(tmp_path / first.folder, tmp_path / other.folder)
+        other.publish()
+    spark.sql(f"DROP TABLE {table.name}")
+    for name in ("first", "other 0", "other 1000"):
+        Table(spark, table.path).append(spark.range(1), Step(name))
+    assert rows_of(spark.sql(f"SELECT count(*), count(DISTINCT load_name) FROM {table.name}")) == [(1002, 1002)]
+
+
+def test_load_names_and_paths_may_hold_odd_characters(spark, tmp_path):
+    names = ["it's \\ ${spark.app.name}", "a/b=c%20 *?[x]", "_hidden", "\u00e9 \u4e2d", "NULL", "007"]
+    table = Table(spark, str(tmp_path / "o'dd %41 \u00e9"), "day")
+    for name in names * 2:
+        table.append(days(spark, (None, name, 1)), Step(name))
+    Table(spark, table.path).refresh()
+    assert rows_of(spark.table(table.name), "key", "load_name") == sorted(zip(names, names))
+    table.replace(days(spark, (None, "last", 2)))
+    assert rows_of(table.read(), "key") == rows_of(table.snapshot(), "key") == [("last",)]
+
+
+def test_a_catalog_that_never_saw_the_table_gets_its_current_rows_only(spark, tmp_path):
+    name = f"ns_{tmp_path.name}.figures"
+    table = Table(spark, str(tmp_path), "day", name=name)
+    table.append(days(spark, (MONDAY, "replaced", 1), (TUESDAY, "kept", 2)), Step("first"))
+    table.replace(days(spark, (MONDAY, "new", 3)), [MONDAY])
+    table.stage(days(spark, (TUESDAY, "stopped", 4)))
+    spark.sql(f"DROP DATABASE ns_{tmp_path.name} CASCADE")
+    Table(spark, table.path).append(days(spark, (MONDAY, "replayed", 5)), Step("first"))
+    assert rows_of(spark.table(name), "day", "key") == [(MONDAY, "new"), (TUESDAY, "kept")]
+    assert spark.catalog.getTable(name).tableType == "EXTERNAL"
+    with pytest.raises(ValueError, match="is taken"):
+        Table(spark, str(tmp_path / "elsewhere"), name=name).append(days(spark))
+
+
+@pytest.mark.parametrize("reopened", [False, True])
+def test_a_stop_between_the_marker_and_the_catalog_is_made_good(spark, table, monkeypatch, reopened):
+    table.append(days(spark, (MONDAY, "old", 1)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_alter", stop)
+        table.replace(days(spark, (MONDAY, "new", 2)), step=Step("second"))
+    assert rows_of(spark.table(table.name), "key") == [("old",)]
+    (Table(spark, table.path) if reopened else table).replace(days(spark, (MONDAY, "again", 3)), step=Step("second"))
+    assert rows_of(spark.table(table.name), "key") == [("new",)]
+
+
+def test_jobs_may_append_at_once_and_a_reader_sees_no_part_of_a_load(spark, table):
+    rows = spark.range(150).selectExpr("date_add(DATE '2024-01-01', int(id)) AS day", "'a' AS key", "1 AS value")
+    name, seen = table.create(rows.schema).name, {0}
+    loads = [Table(spark, table.path).stage(rows, Step(load)) for load in ("one", "two", "two")]
+
+    def watch():
+        deadline = time.monotonic() + 120
+        while 300 not in seen and time.monotonic() < deadline:
+            seen.add(len(spark.sql(f"SHOW PARTITIONS {name}").collect()))
+
+    run_together(spark, watch, loads[0].publish, loads[1].publish)
+    loads[2].publish()
+    assert seen - {150} == {0, 300} and table.read().count() == 300
+
+
+def test_one_pass_fills_several_tables(spark, table, tmp_path):
+    tables = {
+        "stored": table.create(days(spark).schema),
+        "aside": Table(spark, str(tmp_path / "aside")).create("key string, note string"),
+        "unused": Table(spark, str(tmp_path / "unused")).create("key string"),
+    }
+    rows, n_read = counting(days(spark, (MONDAY, "stored", 1), (None, "stored", 2), (TUESDAY, "aside", 3)))
+    load = stage_routed(rows.selectExpr("*", "key AS outcome", "'why' AS note"), tables, Step("load"))
+    assert table.read().isEmpty() and tables["aside"].read().isEmpty()
+    load.publish()
+    assert [rows_of(each.read()) for each in tables.values()] == [
+        [(MONDAY, "stored", 1), (None, "stored", 2)], [("aside", "why")], []
+    ]
+    assert n_read.value == 3 and all(each.has_done(Step("load")) and not each.superseded() for each in tables.values())
+    assert len(list((tmp_path / "aside").rglob("*.parquet"))) == 1
+
+
+def test_a_replacement_that_lost_rows_on_the_way_replaces_nothing(spark, table, monkeypatch):
+    table.append(days(spark, (MONDAY, "a", 1)))
+    save = table._save
+    monkeypatch.setattr(table, "_save", lambda rows, step: save(rows.where("value = 2"), step))
+    with pytest.raises(RuntimeError, match="old ones stay"):
+        table.replace(days(spark, (MONDAY, "b", 2), (MONDAY, "c", 3)))
+    assert rows_of(table.read(), "key") == [("a",)]
 
 
 def test_replacing_leaves_other_partitions_and_open_readers_alone(spark, table):
     table.append(days(spark, (MONDAY, "a", 1), (TUESDAY, "b", 2), (None, "c", 3)))
-    before, files_before = table.read(), set(Path(table.path).rglob("*"))
+    before, files_before = table.snapshot(), set(Path(table.path).rglob("*"))
     table.replace(days(spark, (None, "d", 4)), [MONDAY, None])
     assert rows_of(table.read()) == [(TUESDAY, "b", 2), (None, "d", 4)]
     assert rows_of(table.read([TUESDAY])) == [(TUESDAY, "b", 2)]
@@ -70,7 +152,7 @@ def test_only_a_tables_own_folders_are_ever_superseded(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for _ in range(2):
         table.replace(spark.range(1))
-    assert [Path(folder).name[:6] for folder in table.superseded()] == ["write="]
+    assert [Path(folder).parent.name[:6] for folder in table.superseded()] == ["write="]
 
 
 def test_upsert_rewrites_only_the_partitions_that_change(spark, table):

@@ -11,7 +11,7 @@ from mastwatch.schema import DETECTOR_FEATURES
 from mastwatch.sources.catalog import SCHEMAS
 from mastwatch.sources.tracking import Tracker
 from tests.odd_data import odd_run_log
-from tests.support import RECEIVED, assert_same_rows, date_text, frame, rows_of
+from tests.support import RECEIVED, assert_same_rows, date_text, frame, rows_of, stop
 
 
 @pytest.fixture(scope="module")
@@ -23,25 +23,49 @@ def test_recording_in_parts_again_and_after_a_stop_equals_recording_once(spark,
     runs, *details = log
     once, in_parts = Tracker(spark, str(tmp_path / "once")), Tracker(spark, str(tmp_path / "in_parts"))
     once.record(runs, *details)
-
-    def stop(*_):
-        raise InterruptedError
-
     in_parts.record(runs.where("run_id < 20"), *details)
-    earlier_files = set(in_parts.scores.read().inputFiles())
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(in_parts.scores, "append", stop)
-        in_parts.record(runs, *details)
+    earlier_files, earlier_log = set(in_parts.scores.table.read().inputFiles()), in_parts.summary().toArrow()
+    for stopping in (in_parts.scores, in_parts.runs):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(stopping.table, "_publish", stop)
+            in_parts.record(runs, *details)
+        assert_same_rows(in_parts.summary(), earlier_log)
+        assert in_parts.metrics.read().where("run_id >= 20").isEmpty()
+    in_parts.record(runs.where("run_id % 2 = 0"), *details)
     for _ in range(2):
         in_parts.record(runs, *details)
     for table in ("runs", "params", "metrics", "forecasts", "scores"):
         assert_same_rows(getattr(in_parts, table).read(), getattr(once, table).read())
+    assert_same_rows(in_parts.summary(), once.summary())
     with_params = "array_size(params) > 0"
-    assert_same_rows(once.run_log().where(with_params), runs.where(with_params))
-    assert earlier_files < set(in_parts.scores.read().inputFiles())
+    assert_same_rows(in_parts.run_log().where(with_params), runs.where(with_params))
+    assert earlier_files < set(in_parts.scores.table.read().inputFiles())
     assert_same_rows(once.scores_of(4), details[2].where("run_id = 4").distinct())
 
 
+def test_logging_a_run_reads_nothing_of_the_runs_in_other_folders(spark, tmp_path):
+    def record(run_id):
+        Tracker(spark, str(tmp_path)).record(
+            frame(spark, [(run_id, "lstm", "G", "FINISHED", RECEIVED, None, [("a", "1")])], SCHEMAS["model_runs"]),
+            frame(spark, [(run_id, "loss", 0, 0.5, RECEIVED)], SCHEMAS["run_metrics"]),
+            frame(spark, [(run_id, date(2024, 7, 1), 2.0)], SCHEMAS["run_forecasts"]),
+        )
+
+    record(1)
+    # The earlier run's files are spoilt on purpose, so that reading any of them would fail.
+    history = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    for file, content in history.items():
+        file.write_bytes(bytes(len(content)))
+    for _ in range(2):
+        record(5000)
+    tracker = Tracker(spark, str(tmp_path))
+    assert len(history) == 4 and rows_of(tracker.forecasts_of(5000), "yhat") == [(2.0,)]
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert rows_of(tracker.metrics.read(), "run_id") == rows_of(tracker.params.read(), "run_id") == [(1,), (5000,)]
+    assert tracker.forecasts_of(2).isEmpty()
+
+
 def test_rmse_of_a_known_case(spark):
     days = [date(2024, 7, day) for day in (1, 2, 3)]
     runs = frame(spark, [(1, "arima", "G", "FAILED", RECEIVED)], SCHEMAS["model_runs"])

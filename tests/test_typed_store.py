@@ -1,5 +1,7 @@
 """Undeclared fields get a typed column once, whatever their names and however the loads are split."""
 
+import json
+
 import pytest
 
 from mastwatch.sources.catalog import SCHEMAS
@@ -22,10 +24,12 @@ def documents(spark, start=0, end=None):
     return frame(spark, rows[start:end], SCHEMAS["kpi_documents"])
 
 
-@pytest.mark.parametrize("split", [0, 2])
-def test_the_first_value_fixes_a_type_and_misfits_are_kept_aside(spark, tmp_path, split):
-    TypedStore(spark, str(tmp_path)).load(documents(spark, 0, split), Step("first"))
-    store = TypedStore(spark, str(tmp_path))
+@pytest.mark.parametrize("split, max_columns", [(0, 1000), (2, 1000), (0, 0), (2, 3)])
+def test_the_first_value_fixes_a_type_and_misfits_are_kept_aside(spark, tmp_path, split, max_columns):
+    first = TypedStore(spark, str(tmp_path), max_columns)
+    first.load(documents(spark, 0, split), Step("first"))
+    spark.sql(f"DROP TABLE {first.documents.name}")
+    store = TypedStore(spark, str(tmp_path), max_columns)
     for _ in range(2):
         store.load(documents(spark, split), Step("second"))
     assert rows_of(store.field_statistics()) == [
@@ -37,12 +41,15 @@ def test_the_first_value_fixes_a_type_and_misfits_are_kept_aside(spark, tmp_path
     ]
     assert rows_of(store.conflicts.read()) == [(1, "Load", "2"), (2, "", '{"x":1}'), (2, "load", '"3"')]
     assert rows_of(store.rejected.read(), "document_id") == [(4,)]
+    assert len(store.documents.read().columns) == 4 + min(5, max_columns)
     column = dict(rows_of(store.fields.read(), "field", "column_name"))["load"]
-    assert rows_of(store.documents.read(), "document_id", column) == [(0, None), (1, 1.0), (2, None), (3, 5.0)]
+    if max_columns < 5:
+        assert rows_of(store.overflow.read().where("field = 'load'"), "document_id", "number") == [(1, 1.0), (3, 5.0)]
+    else:
+        assert rows_of(store.documents.read(), "document_id", column) == [(0, None), (1, 1.0), (2, None), (3, 5.0)]
 
 
-def test_a_load_with_too_many_fields_stores_nothing(spark, tmp_path):
-    store = TypedStore(spark, str(tmp_path), max_fields=4)
-    with pytest.raises(ValueError, match="5 fields"):
-        store.load(documents(spark))
-    assert store.fields.read().isEmpty() and store.documents.read().isEmpty()
+def test_a_document_with_thousands_of_fields_loses_none(spark, tmp_path):
+    store, members = TypedStore(spark, str(tmp_path)), {f"field {number}": float(number) for number in range(5001)}
+    store.load(frame(spark, [(1, RECEIVED, json.dumps(members))], SCHEMAS["kpi_documents"]))
+    assert dict(rows_of(store.field_statistics(), "field", "max_number")) == members
