@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.jobs import cleaning, compaction, experiments, loading
+from mastwatch.jobs import cleaning, compaction, experiments, loading, reconciliation
 from mastwatch.jobs.dashboard import SAVED_START, Dashboard
 from mastwatch.jobs.publishing import ForecastPublisher
 from mastwatch.jobs.retraining import ModelRegistry
@@ -32,9 +32,16 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(f"{args.output}/report").groupBy("status").count()
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """As `convert`, but read the documents back and fail unless every file's rows are all there."""
+    report = reconciliation.reconcile_folder(spark, args.exports, args.output)
+    totals = (F.sum(name).alias(name) for name in ("n_parsed", "n_geo_filled", "n_dates_lost", "n_written"))
+    return report.groupBy("status").agg(F.count("*").alias("n_files"), *totals)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a folder of export files and add their readings to the store."""
-    store, step = ReadingStore(spark, args.store), Step(args.name) if args.name else None
+    store, step = ReadingStore(spark, args.store, args.table), Step(args.name) if args.name else None
     if args.merge:
         loading.merge_files(read_files(spark, args.exports), store)
     elif args.big_files:
@@ -45,7 +52,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean, store and archive the export files that have landed since the last run."""
-    job = LandingIngest(spark, args.work, args.store)
+    job = LandingIngest(spark, args.work, args.store, args.table)
     job.start(watch_files(spark, args.landing), args.every).awaitTermination()
     return job.result().groupBy("folder").sum("n_stored", "n_rejected")
 
@@ -53,7 +60,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add JSON lines to the store, setting aside those with bad JSON, a bad date or a bad location."""
     step = Step(args.name) if args.name else None
-    loading.index_documents(read_ndjson(spark, args.documents), ReadingStore(spark, args.store), step)
+    loading.index_documents(read_ndjson(spark, args.documents), ReadingStore(spark, args.store, args.table), step)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,6 +75,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compaction.file_counts(readings).orderBy("day")
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Enter the store in this session's catalog under its names, and run a Spark SQL statement."""
+    _stored(spark, args)
+    return ReadingStore(spark, args.store).spark.sql(args.statement)
+
+
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the load map, the top-five bar chart and the top-fifty table from the store."""
     panels, period = Dashboard(spark, args.output), TimeRange(args.start, args.end or datetime.now(timezone.utc))
@@ -115,8 +128,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _stored(spark: SparkSession, args: argparse.Namespace, days: Sequence[date] | None = None) -> DataFrame:
-    """The store's readings. Unlike opening a `ReadingStore`, this fails on a mistyped path."""
-    return Table(spark, f"{args.store}/readings", partition_by="day").read(days)
+    """The store's readings as they are now. Unlike opening a `ReadingStore`, this fails on a mistyped path."""
+    return Table(spark, f"{args.store}/readings").snapshot(days)
 
 
 def _instant(text: str) -> datetime:
@@ -135,11 +148,14 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for path in paths:
             options.add_argument(path)
+        if run in (load, ingest, index):
+            options.add_argument("--table", help="the name under which the catalog lists a new store")
         if named:
             options.add_argument("--name", help="running again under the same name adds nothing")
         return options
 
     command(convert, "exports", "output")
+    command(reconcile, "exports", "output")
     how = command(load, "exports", "store", named=True).add_mutually_exclusive_group()
     how.add_argument("--merge", action="store_true", help="keep only the latest reading per radio cell and day")
     how.add_argument("--big-files", action="store_true", help="split each file between tasks; needed beyond 2 GB")
@@ -150,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("first", type=date.fromisoformat)
     options.add_argument("last", type=date.fromisoformat)
     command(compact, "store")
+    command(sql, "store", "statement")
     options = command(dashboard, "store", "output")
     options.add_argument("--start", type=_instant, default=SAVED_START)
     options.add_argument("--end", type=_instant, help="by default, now")

@@ -3,25 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.jobs.reconciliation import CountsDiffer
 from mastwatch.operators.cleaning import clean, row_to_json, validate_geo
 from mastwatch.operators.payloads import file_status, malformed_lines, parse_files
-from mastwatch.session import run_together
+from mastwatch.session import observed, run_together
 from mastwatch.sources.exports import write_ndjson
 from mastwatch.sources.table import Table
 
 
-def convert_exports(files: DataFrame, output: str) -> DataFrame:
-    """Clean export files into JSON lines in the new folder `output`/documents, and return the cleaned rows.
+def export_documents(files: DataFrame) -> DataFrame:
+    """The cleaned readings of export files, each with its JSON `document`."""
+    return clean(parse_files(files)).withColumn("document", row_to_json())
 
-    `output`/report gets every file's status, row count and error. An undecodable file doesn't stop the others.
+
+def convert_exports(files: DataFrame, output: str, documents: DataFrame | None = None) -> int:
+    """Clean export files into JSON lines in the new folder `output`/documents, and return how many were written.
+
+    `output`/report gets every file's status, row count and error. An undecodable file doesn't stop the others. Both
+    writes count their rows as they go, and `CountsDiffer` is raised unless they agree. A caller that has kept the
+    `export_documents` of `files` passes them, so that no line is parsed again.
     """
-    documents = clean(parse_files(files)).withColumn("document", row_to_json())
+    documents = export_documents(files) if documents is None else documents
+    documents, n_written = observed(documents.select("document"), F.count("document"))
+    report, n_parsed = observed(file_status(files).hint("rebalance"), F.sum("n_rows"))
     run_together(
         files.sparkSession,
         lambda: write_ndjson(documents, f"{output}/documents"),
-        lambda: file_status(files).hint("rebalance").write.parquet(f"{output}/report"),
+        lambda: report.write.parquet(f"{output}/report"),
     )
-    return documents
+    if n_written() != n_parsed():
+        raise CountsDiffer(f"{n_written()} documents were written to {output}, but the files hold {n_parsed()} rows.")
+    return n_written()
 
 
 def deliver_cleaned(readings: DataFrame, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastwatch.functions.dates import format_iso
 from mastwatch.jobs import cleaning
 from mastwatch.operators import documents, payloads
-from mastwatch.session import new_folder
+from mastwatch.session import checkpoint, new_folder
 from mastwatch.sources.catalog import read_readings, read_table
 
 
@@ -42,9 +42,11 @@ def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every export file into JSON lines with a location and an ISO date."""
-    cleaned = cleaning.convert_exports(read_table(spark, data_dir, "kpi_files"), new_folder(spark, "ndjson"))
-    date_iso = format_iso(F.col("day")).alias("date_iso")
-    return cleaned.select("batch_id", "line_no", date_iso, "cell_name", "location.*", "prb_load_dl", "document")
+    files, date_iso = read_table(spark, data_dir, "kpi_files"), format_iso(F.col("day")).alias("date_iso")
+    shown = ["batch_id", "line_no", date_iso, "cell_name", "location.*", "prb_load_dl", "document"]
+    documents = checkpoint(cleaning.export_documents(files).select(*shown))
+    cleaning.convert_exports(files, new_folder(spark, "ndjson"), documents)
+    return documents
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from mastwatch.functions.text import parse_line
 from mastwatch.functions.values import computed_once
 from mastwatch.operators.skew import broadcast_limit, estimated_bytes
 from mastwatch.sources.catalog import BYTES_PER_BATCH
+from mastwatch.sources.folders import Folder
+from mastwatch.sources.listing import can_list, list_files, with_bodies
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BLANK = r"\A\p{IsWhite_Space}*+\z"
@@ -66,15 +68,24 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One delivery per file in `folder`: `batch_id`, `file_name`, `received_at` and `body`.
+    """One delivery per file under `folder`, empty ones too: `batch_id`, `file_name`, `received_at` and `body`.
 
-    Spark doesn't list files of zero bytes, and a file must fit in one row (2 GB).
+    A file must fit in one row (2 GB). The executors find and read the files. For a pattern, or a file system that
+    only Hadoop can open, the same rows come from Spark's own reader and a listing on the driver.
     """
-    return _as_deliveries(spark.read.format("binaryFile").load(folder))
+    place = Folder(spark, folder)
+    if can_list(spark, folder):
+        found = with_bodies(list_files(spark, folder), folder)
+        files = found.select(F.concat(F.lit(f"{place.path}/"), "name"), "modified_at", "body")
+    else:
+        filled = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).drop("length")
+        empty = spark.createDataFrame(place.empty_files(), "path string, modified long")
+        files = filled.union(empty.select("path", F.timestamp_millis("modified"), F.lit(b"")))
+    return _as_deliveries(files.toDF("path", "modificationTime", "content"))
 
 
 def watch_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """As `read_files`, but as a stream of the files that land in `folder`. Move files in only when complete."""
+    """As `read_files`, but as a stream of the non-empty files that land in `folder`. Move them in when complete."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxBytesPerTrigger", bytes_per_batch)
     return _as_deliveries(reader.load(folder))
 

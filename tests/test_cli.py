@@ -83,3 +83,18 @@ def test_named_queries_are_listed_and_run(spark, tmp_path, capsys):
     assert "top_five_cells" in capsys.readouterr().out
     run("query", "field_stats", data_dir("sf0.001"), "--output", tmp_path / "stats")
     assert spark.read.parquet(str(tmp_path / "stats")).count() == 1
+
+
+def test_a_named_store_is_compacted_and_queried_and_a_folder_reconciled(spark, tmp_path, capsys):
+    exports, store = tmp_path / "exports", tmp_path / "store"
+    write_export(exports / "export.csv", range(2))
+    (exports / "nothing.csv").touch()
+    run("reconcile", exports, tmp_path / "reconciled")
+    assert re.search(r"empty\| +1\| +0\|", capsys.readouterr().out)
+    run("load", exports, store, "--table", "from_the_command_line")
+    run("load", exports, store)
+    run("compact", store)
+    spark.sql("DROP VIEW from_the_command_line_view")
+    spark.sql("DROP TABLE from_the_command_line")
+    run("sql", store, "SELECT count(*) AS n, count(DISTINCT input_file_name()) AS n FROM from_the_command_line_view")
+    assert "| 28|  2|" in capsys.readouterr().out
