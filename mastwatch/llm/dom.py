@@ -1,10 +1,13 @@
 """A forgiving reader of HTML block structure, and the features of its nodes."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 from enum import IntFlag, auto
+from functools import lru_cache, reduce
 from html import unescape
+from operator import or_
 
 import numpy as np
 
@@ -26,6 +29,8 @@ class Mark(IntFlag):
     FURNITURE_WORD = auto()
     COMMENT_WORD = auto()
     HEADER_WORD = auto()
+    VAGUE_WORD = auto()
+    INSET = auto()
 
 
 def _marks(groups: dict[int, str]) -> dict[str, int]:
@@ -48,7 +53,7 @@ _BLOCKS = _marks(
         0: "div section center address details summary hgroup",
     }
 )
-# Words that sites commonly use in class, id and role attributes.
+# Words that sites commonly use in class, id and role attributes, and in the names of their own elements.
 ATTRIBUTE_WORDS = {
     Mark.CONTENT_WORD: "article content entry post story main text body prose",
     Mark.FURNITURE_WORD: "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar search "
@@ -57,13 +62,24 @@ ATTRIBUTE_WORDS = {
     "banner cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login byline meta",
     Mark.COMMENT_WORD: "comment comments reply replies respond responses discussion feedback",
     Mark.HEADER_WORD: "header head masthead top topbar logo brand",
+    0: "area bar block box col column container inner item left link links list page panel right section site slot "
+    "unit wrap wrapper",
 }
+# Those of them that are just as often about an article's subject, as in "side effects".
+EVERYDAY_WORDS = (
+    "search side rail complementary related recommended popular trending more tags share sharing social foot bottom "
+    "legal consent alert meta reply respond responses discussion feedback head top brand"
+).split()
 _WORD_MARKS = _marks(ATTRIBUTE_WORDS)
-# Elements whose content is never shown as text of the page.
-_UNSHOWN = {
+# Elements whose content isn't markup and is never shown as text of the page.
+_RAW = {
     name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE)
-    for name in "script style title textarea noscript template iframe svg".split()
+    for name in "script style title textarea noscript noembed noframes iframe".split()
 }
+# Elements that may nest, and whose text is a fallback or part of a picture.
+_UNSHOWN = set("svg template video audio object canvas datalist".split())
+# Elements without content, and those around the whole page.
+_NEVER_INSETS = set("area base col embed img input link meta param source track wbr html head body".split())
 # For an element, the open ones that its start ends.
 _ENDED_BY = {
     "li": {"li"},
@@ -78,25 +94,31 @@ _MARKUP = re.compile(
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",  # a comment or a declaration
     re.DOTALL,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PROMISING = Mark.TITLE | Mark.ARTICLE | Mark.MAIN | Mark.CONTENT_WORD
 _UNWANTED = Mark.FURNITURE | Mark.FURNITURE_WORD | Mark.COMMENT_WORD
+_ROLE_WORDS = int(Mark.FURNITURE_WORD | Mark.COMMENT_WORD | Mark.HEADER_WORD)
+_HEADINGS = int(Mark.TITLE | Mark.HEADING)
 
 
 class Forest:
     """The block elements and text blocks of several pages, in page order, so that a subtree is a range of nodes.
 
-    A text block is a leaf with a non-empty `text`. Each page has a root, whose `parent` is itself.
+    A text block is a leaf with a non-empty `text`. Each page has a root, whose `parent` is itself. An inline or
+    unknown element that is hidden or named like furniture is a node too, an *inset*: it can be left out without
+    breaking up the block around it, whose `text` is that without its insets.
     """
 
     def __init__(self, pages: Iterable[str]):
         self.parent, self.end, self.marks, self.depth, self.linked = [], [], [], [], []
         self.text: list[str] = []
-        self.roots = [self._read(page) for page in pages]
+        # For the text blocks in and around insets: their pieces as written, with each inset as its node.
+        self.pieces: dict[int, list[str | int]] = {}
+        self.roots = [_PageReader(self).read(page) for page in pages]
 
-    def _add(self, parent: int, marks: int, depth: int, text: str = "", linked: int = 0) -> int:
+    def add(self, parent: int, marks: int, depth: int, text: str = "", linked: int = 0) -> int:
         self.parent.append(parent)
         self.marks.append(marks)
         self.depth.append(depth)
@@ -105,55 +127,20 @@ class Forest:
         self.end.append(len(self.parent))
         return len(self.parent) - 1
 
-    def _read(self, page: str) -> int:
-        root = self._add(len(self.parent), 0, 0)
-        stack, opened, pieces = [("", root)], Counter(), []
-        position = linked = link_depth = 0
+    def blocks(self, kept: list[bool]) -> list[str]:
+        """Each node's text if it is kept. That of a kept inset moves to its place in the block around it."""
+        texts = [text if keep else "" for text, keep in zip(self.text, kept)]
 
-        def end_text() -> None:
-            nonlocal linked
-            if pieces and (text := " ".join("".join(pieces).split())):
-                self._add(stack[-1][1], 0, len(stack), text, min(linked, len(text)))
-            pieces.clear()
-            linked = 0
+        def taken(inset: int) -> str:
+            inside = slice(inset, self.end[inset])
+            text, texts[inside] = " ".join(filter(None, texts[inside])), [""] * (inside.stop - inset)
+            return text
 
-        def end_element() -> str:
-            name, node = stack.pop()
-            opened[name] -= 1
-            self.end[node] = len(self.parent)
-            return name
-
-        while position < len(page):
-            tag = _MARKUP.search(page, position)
-            if text := page[position : tag.start() if tag else None]:
-                pieces.append(unescape(text))
-                linked += len(text) if link_depth else 0
-            if not tag:
-                break
-            position, closes, name = tag.end(), tag[1], (tag[2] or "").lower()
-            if name in _BLOCKS or name == "hr":
-                end_text()
-                if closes:
-                    while opened[name] and end_element() != name:
-                        pass
-                else:
-                    while stack[-1][0] == "p" or stack[-1][0] in _ENDED_BY.get(name, ()):
-                        end_element()
-                link_depth = link_depth if link_depth <= len(stack) else 0
-                if not closes and name != "hr":
-                    stack.append((name, self._add(stack[-1][1], _BLOCKS[name] | _attribute_marks(tag[3]), len(stack))))
-                    opened[name] += 1
-            elif name == "a":
-                link_depth = len(stack) if not closes and "href" in tag[3].lower() else 0
-            elif name == "br":
-                pieces.append(" ")
-            elif name in _UNSHOWN and not closes and not tag[3].endswith("/"):
-                ending = _UNSHOWN[name].search(page, position)
-                position = ending.end() if ending else len(page)
-        end_text()
-        while stack:
-            end_element()
-        return root
+        for node in filter(kept.__getitem__, self.pieces):
+            texts[node] = "".join(piece if isinstance(piece, str) else taken(piece) for piece in self.pieces[node])
+        for node in self.pieces:
+            texts[node] = " ".join(texts[node].split())
+        return texts
 
     def features(self) -> np.ndarray:
         """A row per node: its marks and those above and below it, densities of its subtree, its place among its
@@ -221,6 +208,8 @@ class Forest:
                 for place in (node, outer)
             ),
             below(prose) / np.maximum(below(prose)[root], 1),
+            *((below(prose) / np.maximum(chars, 1))[place] for place in (node, outer)),
+            *(below(has(Mark.COMMENT_WORD))[place] > 0 for place in (node, outer)),
             held[outer] / np.maximum(held[densest], 1),
             depth,
             siblings,
@@ -239,10 +228,139 @@ class Forest:
         return np.array(columns, np.float32).T
 
 
-def _attribute_marks(attributes: str) -> int:
-    if not attributes:
-        return 0
-    marks = int(Mark.FURNITURE) if _HIDDEN.search(attributes) else 0
-    for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))):
-        marks |= _WORD_MARKS.get(word.lower(), 0)
+@dataclass(slots=True)
+class _Open:
+    """An open element, with its text so far as `pieces`. `block` names the nearest one that isn't a shown inset."""
+
+    name: str
+    node: int
+    block: str
+    is_inset: bool = False
+    is_shown: bool = True
+    pieces: list[str | int] = field(default_factory=list)
+    linked: int = 0
+    # Plain elements of an inset's own name that are open inside it, whose end tags aren't its end.
+    namesakes: int = 0
+
+
+class _PageReader:
+    """Adds the nodes of one page to a forest."""
+
+    def __init__(self, forest: Forest):
+        self._forest = forest
+        self._stack = [_Open("", forest.add(len(forest.parent), 0, 0), "")]
+        self._by_name = defaultdict(list, {"": self._stack[:]})
+        self._link_depth = 0
+
+    def read(self, page: str) -> int:
+        root, position = self._stack[0].node, 0
+        while position < len(page):
+            tag, top = _MARKUP.search(page, position), self._stack[-1]
+            if (text := page[position : tag.start() if tag else None]) and top.is_shown:
+                top.pieces.append(unescape(text))
+                top.linked += len(text) if self._link_depth else 0
+            if not tag:
+                break
+            position, closes, name = tag.end(), bool(tag[1]), (tag[2] or "").lower()
+            if name in _BLOCKS or name == "hr":
+                self._block_tag(name, closes, tag[3])
+            elif name == "br":
+                top.pieces.append(" ")
+            elif name in _RAW and not closes and not tag[3].endswith("/"):
+                ending = _RAW[name].search(page, position)
+                position = ending.end() if ending else len(page)
+            elif name and name not in _NEVER_INSETS:
+                self._inline_tag(name, closes, tag[3])
+        self._close("")
+        return root
+
+    def _block_tag(self, name: str, closes: bool, attributes: str) -> None:
+        if closes:
+            self._close(name)
+        else:
+            while (block := self._stack[-1].block) == "p" or block in _ENDED_BY.get(name, ()):
+                self._close(block)
+        self._end_text()
+        if not closes and name != "hr":
+            self._open(name, _BLOCKS[name] | _naming_marks(name, attributes), name)
+
+    def _inline_tag(self, name: str, closes: bool, attributes: str) -> None:
+        same = self._by_name[name]
+        if closes and same and same[-1].namesakes:
+            same[-1].namesakes -= 1
+        elif closes:
+            self._close(name)
+        elif not attributes.endswith("/"):
+            # In a listing, names such as "comment" are about its syntax.
+            marks = 0 if self._by_name["pre"] else _naming_marks(name, attributes)
+            if name in _UNSHOWN or marks & _UNWANTED.value:
+                self._open(name, marks | Mark.INSET.value, name if name in _UNSHOWN else self._stack[-1].block)
+            elif same:
+                same[-1].namesakes += 1
+        if name == "a":
+            self._link_depth = len(self._stack) if not closes and "href" in attributes.lower() else 0
+
+    def _open(self, name: str, marks: int, block: str) -> None:
+        around, is_inset = self._stack[-1], name not in _BLOCKS
+        node = self._forest.add(around.node, marks, len(self._stack))
+        if is_inset:
+            around.pieces.append(node)
+        self._stack.append(_Open(name, node, block, is_inset, around.is_shown and name not in _UNSHOWN))
+        self._by_name[name].append(self._stack[-1])
+
+    def _close(self, name: str) -> None:
+        """End the innermost open element of this name, if there is one, and all inside it."""
+        still_open = len(self._by_name[name]) - 1
+        while len(self._by_name[name]) > still_open >= 0:
+            self._end_text()
+            ended = self._by_name[self._stack.pop().name].pop()
+            self._forest.end[ended.node] = len(self._forest.parent)
+        if self._link_depth > len(self._stack):
+            self._link_depth = 0
+
+    def _end_text(self) -> None:
+        top = self._stack[-1]
+        if not top.pieces:
+            return
+        own = [piece for piece in top.pieces if isinstance(piece, str)]
+        if text := " ".join("".join(own).split()):
+            node = self._forest.add(top.node, 0, len(self._stack), text, min(top.linked, len(text)))
+            if top.is_inset or len(own) < len(top.pieces):
+                self._forest.pieces[node] = top.pieces
+        top.pieces, top.linked = [], 0
+
+
+def _naming_marks(tag: str, attributes: str) -> int:
+    """What an element's names say of it, and `FURNITURE` if it is hidden. A heading's id only repeats its text."""
+    marks = _name_marks(tag) if "-" in tag else 0
+    for attribute, *values in _ATTRIBUTE.findall(attributes):
+        attribute, value = attribute.lower(), "".join(values)
+        if attribute in ("class", "role", "itemprop"):
+            for name in value.split():
+                marks |= _name_marks(name)
+        elif attribute == "id" and not _BLOCKS.get(tag, 0) & _HEADINGS:
+            marks |= _name_marks(value, is_id=True, is_anchor=tag in ("section", "span", "a"))
+        if (
+            attribute == "hidden"
+            or (attribute, value) == ("aria-hidden", "true")
+            or (attribute == "class" and "hidden" in value.split())
+            or (attribute == "style" and _HIDING_STYLE.search(value))
+        ):
+            marks |= Mark.FURNITURE.value
+    return marks
+
+
+@lru_cache(2**12)
+def _name_marks(name: str, is_id: bool = False, is_anchor: bool = False) -> int:
+    """The marks of a name's words, but only `VAGUE_WORD` where it may well tell a subject rather than a role.
+
+    That is so for everyday words in an id or beside unknown words, and for any beside unknown words in an id that
+    links jump to, which is often just a title.
+    """
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    marks = reduce(or_, (_WORD_MARKS.get(word, 0) for word in words), 0)
+    has_unknown = any(word not in _WORD_MARKS for word in words)
+    is_everyday = all(word in EVERYDAY_WORDS for word in words if _WORD_MARKS.get(word, 0) & _ROLE_WORDS)
+    if marks & _ROLE_WORDS and ((is_everyday and (is_id or has_unknown)) or (is_anchor and has_unknown)):
+        return marks & ~_ROLE_WORDS | Mark.VAGUE_WORD.value
     return marks

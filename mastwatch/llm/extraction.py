@@ -58,9 +58,10 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 150_000, boosting: Boost
 def extract_text(pages: DataFrame, model: BoostedTrees, html_column: str = "html", name: str = "text") -> DataFrame:
     """Add the column `name`, replacing any so named: the page's main text blocks in order, one per line. No shuffle.
 
-    Character references are decoded and white space inside a block, `<br>` included, becomes one space. Unclosed
-    and stray tags are tolerated, at any depth and length. A null or empty page, or one without main text, gives an
-    empty text. Equal pages give equal texts, and no rows give no rows.
+    Character references are decoded and white space inside a block, `<br>` included, becomes one space. Hidden
+    text and furniture inside a block go without breaking it up. Unclosed and stray tags are tolerated, at any depth
+    and length. A null or empty page, or one without main text, gives an empty text. Equal pages give equal texts,
+    and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -75,8 +76,7 @@ def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
     if not pages:
         return []
     forest = Forest(pages)
-    kept = consistent_choice(forest.parent, model.logits(forest.features()).tolist())
-    blocks = [text if keep else "" for text, keep in zip(forest.text, kept)]
+    blocks = forest.blocks(consistent_choice(forest.parent, model.logits(forest.features()).tolist()))
     return ["\n".join(filter(None, blocks[root : forest.end[root]])) for root in forest.roots]
 
 

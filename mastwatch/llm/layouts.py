@@ -1,14 +1,15 @@
 """Made-up web pages whose main text is known, to train the extractor where no labelled pages are at hand.
 
 They vary in what real pages vary in: which furniture surrounds and interrupts the article, how deep it is wrapped,
-and whether parts are named by their tags, by their classes or not at all.
+and whether parts are named by their tags, by their classes or not at all. Names also mislead: parts of the article
+carry words that furniture has too, and furniture has names that nobody listed.
 """
 
 import random
 from collections.abc import Callable
 from string import ascii_lowercase
 
-from mastwatch.llm.dom import ATTRIBUTE_WORDS, Mark
+from mastwatch.llm.dom import ATTRIBUTE_WORDS, EVERYDAY_WORDS, Mark
 
 
 class MadeUpPage:
@@ -19,6 +20,7 @@ class MadeUpPage:
         self._tags, self._names = self._random.choice(
             [(1, 0.1), (0.9, 0.9), (0.9, 0.5), (0, 1), (0, 0.9), (0.4, 0.7), (0, 0)]
         )
+        self._insets = self._random.choice([0, 0, 0.05, 0.2])
         self._wanted: list[str] = []
         self.html = f"<html><body>{self._body()}</body></html>"
         self.main_text = "\n".join(self._wanted)
@@ -35,12 +37,28 @@ class MadeUpPage:
 
     def _box(self, inner: str, tag: str = "div", mark: Mark | None = None, surely: bool = False) -> str:
         tag = tag if self._often(self._tags) else "div"
-        names = [self._random.choice(ATTRIBUTE_WORDS[mark].split())] if mark and (
-            surely or self._often(self._names)
-        ) else []
-        if names and self._often(0.15):
+        if not mark or not (surely or self._often(self._names)):
+            return f"<{tag}>{inner}</{tag}>"
+        names = [self._random.choice(ATTRIBUTE_WORDS[mark].split())]
+        if self._often(0.15):
             names.append(self._random.choice(ATTRIBUTE_WORDS[Mark.CONTENT_WORD].split()))
-        return f'<{tag} class="{"-".join(names)}">{inner}</{tag}>'
+        if not surely and self._often(0.2):
+            names.append(self._words(1, 1))
+        return f'<{tag} {"id" if not surely and self._often(0.3) else "class"}="{"-".join(names)}">{inner}</{tag}>'
+
+    def _subject(self, chance: float) -> str:
+        """An attribute that names a part of the article after its subject, with a word that furniture has too."""
+        name = f"{self._random.choice(EVERYDAY_WORDS)}-{self._words(1, 1)}"
+        return f' {self._random.choice(["id", "class"])}="{name}"' if self._often(chance) else ""
+
+    def _vaguely_named(self, inner: str) -> str:
+        return f"<div{self._subject(0.7)}>{inner}</div>"
+
+    def _inset(self, inner: str) -> str:
+        mark = Mark.COMMENT_WORD if self._often(0.2) else Mark.FURNITURE_WORD
+        name = self._random.choice(ATTRIBUTE_WORDS[mark].split())
+        tag, attribute = self._random.choice([("span", f"class={name}"), ("span", "hidden"), (f"{name}-box", "")])
+        return f"<{tag} {attribute}>{inner}</{tag}>"
 
     def _wrapped(self, inner: str, chance: float = 0.25) -> str:
         while self._often(chance):
@@ -95,6 +113,8 @@ class MadeUpPage:
         inner = self._heading() + self._wrapped(self._several(comment, 1, 7)) + (
             self._form() if self._often(0.3) else ""
         )
+        if named and self._often(0.3):
+            return self._vaguely_named(inner)
         return self._box(inner, "section", Mark.COMMENT_WORD, surely)
 
     def _header(self) -> str:
@@ -111,7 +131,8 @@ class MadeUpPage:
         text = self._words(fewest, most)
         link = self._words(1, 4) if len(text) > 40 and self._often(0.2) else ""
         self._wanted.append(f"{text} {link}".strip())
-        return f'<{tag}>{text} <a href="/">{link}</a></{tag}>'
+        inset = self._inset(self._words(1, 40)) if self._often(self._insets) else ""
+        return f'<{tag}{self._subject(0.02)}>{text} {inset}<a href="/">{link}</a></{tag}>'
 
     def _table_row(self) -> str:
         return f"<tr>{self._several(lambda: self._text('td', 1, 6), 2, 3)}</tr>"
@@ -131,10 +152,13 @@ class MadeUpPage:
         return self._text(paragraph, fewest, 300)
 
     def _interruption(self) -> str:
-        links = self._box(self._heading(0.4) + self._links(8), "aside", Mark.FURNITURE_WORD)
-        return self._random.choice([self._notice(surely=True), self._notice(surely=True), links, self._form()])
+        links = self._heading(0.4) + self._links(8)
+        links = self._box(links, "aside", Mark.FURNITURE_WORD) if self._often(0.7) else self._vaguely_named(links)
+        hidden, inset = f"<div hidden>{self._blurb(2, 120)}</div>", self._inset(self._blurb(2, 120))
+        notices = [self._notice(surely=True) for _ in range(2)]
+        return self._random.choice([*notices, links, self._form(), hidden, inset])
 
-    def _article(self) -> str:
+    def _article(self, bare: bool = False) -> str:
         title = self._text(self._random.choice(["h1"] * 7 + ["h2"]), 1, 14) if self._often(0.9) else ""
         title = self._box(title, "header", Mark.HEADER_WORD) if title and self._often(0.15) else title
         paragraph, busy = "p" if self._often(0.9) else "div", self._random.choice([0, 0, 0.1, 0.3])
@@ -146,11 +170,19 @@ class MadeUpPage:
                 lambda: self._block(paragraph, fewest) + (self._interruption() if self._often(busy) else ""), 1, blocks
             )
 
-        body = self._several(lambda: f"<section>{run()}</section>", 2, 3) if self._often(0.12) else run()
+        def section() -> str:
+            heading = self._text("h2", 1, 6) if self._often(0.7) else ""
+            return f"<{part}{self._subject(0.4)}>{heading}{run()}</{part}>"
+
+        part, has_sections = self._random.choice(["section", "section", "div"]), self._often(0.3)
+        body = run() if not has_sections or self._often(0.6) else ""
+        body += self._several(section, 1, 4) if has_sections else ""
         body = self._box(body, "div", Mark.CONTENT_WORD) if self._often(0.3) else body
         tail = (self._box(self._links(), "footer", Mark.FURNITURE_WORD) if self._often(0.15) else "") + (
-            self._comments(surely=True) if self._often(0.12) else ""
+            self._comments(surely=True) if self._often(0.2) else ""
         )
+        if bare:
+            return title + body
         if self._often(0.08):
             return title + self._box(body + tail, "article", Mark.CONTENT_WORD)
         return self._box(title + body + tail, "article", Mark.CONTENT_WORD)
@@ -158,12 +190,22 @@ class MadeUpPage:
     def _some(self, *parts: tuple[Callable[[], str], float]) -> str:
         return "".join(self._wrapped(part(), 0.15) for part, chance in parts if self._often(chance))
 
+    def _layout_table(self, article: str) -> str:
+        def row(*cells: str) -> str:
+            return f"<tr>{''.join(f'<td>{cell}</td>' for cell in cells if cell)}</tr>"
+
+        middle = row(self._some((self._links, 0.8)), article, self._some((self._sidebar, 0.3)))
+        return f"<table>{row(self._some((self._header, 0.5)))}{middle}{row(self._blurb(2, 40))}</table>"
+
     def _body(self) -> str:
+        if self._often(0.06):
+            return self._layout_table(self._article(bare=self._often(0.6)))
         article = self._wrapped(self._article()) if self._often(0.97) else ""
         column = self._some((self._menu, 0.15), (self._notice, 0.15)) + article
         column += self._some((self._notice, 0.15), (self._sidebar, 0.15), (self._comments, 0.4), (self._form, 0.1))
         column = self._box(column, "main", Mark.CONTENT_WORD) if self._often(0.4) else column
         middle = self._some((self._sidebar, 0.2)) + column + self._some((self._sidebar, 0.35))
         middle = self._box(middle, "div", Mark.FURNITURE_WORD) if self._often(0.05) else self._wrapped(middle)
-        top = self._some((self._notice, 0.25), (self._header, 0.6), (self._menu, 0.6), (self._notice, 0.35))
+        top = self._some((lambda: self._inset(self._blurb(2, 60)), 0.1))
+        top += self._some((self._notice, 0.25), (self._header, 0.6), (self._menu, 0.6), (self._notice, 0.35))
         return self._wrapped(top + middle + self._some((self._form, 0.1), (self._footer, 0.9), (self._notice, 0.2)))

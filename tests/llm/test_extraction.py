@@ -30,6 +30,24 @@ LAYOUTS = {
     "comments": f'<article>{ARTICLE}<section id="comments"><h3>Replies</h3>{COMMENT * 6}</section></article>',
     "interrupted": f"<article>{FIRST_PART}<div class=ad-slot>{E}</div><form><p>{E}</p><input></form>{SECOND_PART}"
     f"<div hidden>{D}</div></article>",
+    "own elements": f"<body class='has-sidebar'><site-header><ul>{MENU}</ul></site-header>"
+    f"<app-view>{ARTICLE}</app-view><comment-list><p>{D}</p><p>{E}</p></comment-list>"
+    f"<cookie-consent><p>{E}</p></cookie-consent></body>",
+    "encyclopedia": f'<div id="panel-x"><ul>{MENU}</ul></div><div id="content" role="main">'
+    + ARTICLE.replace("Part two", '<span class="headline" id="Cookies_and_tea">Part two</span>')
+    + f'</div><div id="footer"><ul><li>{E}</li></ul></div>',
+    "listing": f"<nav>{MENU}</nav><main>"
+    + ARTICLE.replace(f"<p>{B}</p>", f'<pre><code><span class="token comment">{B}</span></code></pre>')
+    + '<div class="pagination"><a href="/1">Older</a> <a href="/2">Newer</a></div></main>',
+    "blog": f'<div id="page"><header id="masthead"><p class="site-title"><a href="/">Blog</a></p></header><main>'
+    f'<article class="post type-post tag-cookies"><header class="entry-header"><h1>A title</h1></header>'
+    f'<div class="entry-content"><p>{A}</p>{SECOND_PART}<div class="sharedaddy share-buttons"><ul>{MENU}</ul></div>'
+    f'</div></article><div id="comments" class="comments-area"><ol>{COMMENT * 2}</ol></div></main>'
+    f'<div id="secondary" class="widget-area"><section class="widget"><p>{E}</p></section></div></div>',
+    "manual": f'<div class="toc"><ul>{MENU * 3}</ul></div><div role="main"><section id="a-title">{FIRST_PART}'
+    f'<section id="search-options">{SECOND_PART}</section></section></div><div role="contentinfo"><p>{E}</p></div>',
+    "paper": f'<div role="banner"><a href="/">Journal</a></div><article><section id="abstract">{FIRST_PART}</section>'
+    f'<section id="related-work">{SECOND_PART}</section></article><div role="dialog"><p>{D}</p></div>',
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td colspan=2>{E}</table>",
 }
 
@@ -45,6 +63,8 @@ def model(spark):
         ("<p>a &amp;\n b&#33;<br>c<p>d<b>e</b> &lt;f&gt;", ["a & b! c", "de <f>"]),
         ("<title>t</title><script>'</p>x'</script><!-- <p>y --><STYLE>z</style >a < b", ["a < b"]),
         ('<div title="a>b">x</span></p></ul>y<hr>z</div><script>never closed', ["x", "y", "z"]),
+        ("<p>a<svg><svg><text>x</text></svg><text>y</text></svg>b<svg/> c<video><p>z</p></video>d", ["ab cd"]),
+        ("<div><canvas>never closed</div>a <a title='the hidden cost' href=/>b</a><img class=ad>c", ["a bc"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul>d<a href", ["a", "b", "c", "d"]),
     ],
 )
@@ -56,7 +76,7 @@ def test_blocks_are_read_from_sloppy_markup(html, blocks):
 @given(
     st.lists(
         st.lists(
-            st.sampled_from(["<p>", "</p>", "<div class=ad>", "</div>", "<td>", "<a href>", "<", "x", " "])
+            st.sampled_from("<p>|</p>|<div class=ad>|</div>|<td>|<a href>|<b hidden>|<b>|</b>|<svg>|<|x| ".split("|"))
         ).map("".join),
         min_size=1,
     )
@@ -91,6 +111,52 @@ def test_hand_written_layouts_give_just_the_article(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [MAIN_TEXT]
 
 
+@pytest.mark.parametrize("name", ["discussion", "side-effects", "social-impact", "legal-status", "cookie-recipes"])
+def test_parts_of_an_article_may_be_named_after_any_subject(model, name):
+    pages = [
+        f'<article>{FIRST_PART}<section id="{name}">{SECOND_PART}</section></article>',
+        f'<article><section id="{name}">{FIRST_PART}</section><section>{SECOND_PART}</section></article>',
+        f"<article>{ARTICLE.replace(f'<p>{C}</p>', f'<section id={name}><p>{C}</p></section>')}</article>",
+        f"<article>{ARTICLE.replace('<h2>', f'<h2 id={name}>')}</article>",
+    ]
+    framed = [f"<nav><ul>{MENU}</ul></nav>{page}<footer>{E}</footer>" for page in pages]
+    assert main_texts(pages + framed, model) == [MAIN_TEXT] * 8
+
+
+def test_the_same_names_do_not_save_furniture(model):
+    boxes = f'<div id="social-links"><ul>{MENU}</ul></div>'
+    boxes += f'<section id="discussion"><h3>Join in</h3>{COMMENT * 3}</section>'
+    pages = [f"<article>{ARTICLE}{boxes}</article>", f"<article>{ARTICLE}</article>{boxes}"]
+    assert main_texts(pages, model) == [MAIN_TEXT] * 2
+
+
+@pytest.mark.parametrize(
+    "inset",
+    [
+        f'<span class="advert"><span>Buy</span> {E}</span>',
+        f'<ins class="ad">{E}</ins>',
+        f"<cookie-banner>{D}</cookie-banner>",
+        f'<span style="color: red; display: none">{E}</span>',
+        f'<video src="clip.mp4">{E}</video>',
+        f"<svg><svg><text>one</text></svg><text>{E}</text></svg>",
+    ],
+)
+def test_inline_furniture_goes_without_breaking_its_paragraph(model, inset):
+    first, rest = A.split(" ", 1)
+    pages = [
+        f"<article>{ARTICLE.replace(A, f'{first} {inset} {rest}')}</article>",
+        f"<article>{FIRST_PART}{inset}{SECOND_PART}</article>",
+        f"{inset}<article>{ARTICLE}</article>{inset}",
+    ]
+    assert main_texts(pages, model) == [MAIN_TEXT] * 3
+
+
+def test_an_inset_that_is_kept_stays_in_its_place():
+    forest = Forest(["<p>a<b class=ad>b <i hidden>c</i></b> d<p>e<span class=ad>f<p>g"])
+    assert list(filter(None, forest.blocks([True] * len(forest.text)))) == ["ab c d", "ef", "g"]
+    assert list(filter(None, forest.blocks([text not in "cf" for text in forest.text]))) == ["ab d", "e", "g"]
+
+
 def test_unseen_layouts_are_extracted_nearly_without_error(spark, model):
     pages = extract_text(made_up_pages(spark, 400, first=10_000), model).collect()
     pairs = [(set(page.text.split()), set(page.main_text.split())) for page in pages]
