@@ -2,12 +2,17 @@
 
 Rounds replace runs of one symbol, and pairs of a "left" and a "right" symbol, by new symbols. A symbol's name is
 a hash of its parts and its side is a bit of its name, so all tasks give the same names without exchanging a
-dictionary, and the rounds run in one Spark stage. A round merges only symbols up to a set length, which bounds
-how far the parse looks around: inside a window, away from its ends, it depends on the window alone.
+dictionary, and the rounds run in one Spark stage.
+
+In each round a window sheds the symbol or run at either end that could merge with something outside. What remains,
+its *core*, is a stretch of the text's own symbols that depends on the window alone. Equal windows thus share their
+high-level cores, which reveals them, and shed the same symbols all the way up, which verifies them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,62 +21,89 @@ from pyspark.sql import functions as F
 
 from mastwatch.llm.frames import attach, private_name, row_key, settle, with_fields
 from mastwatch.llm.repeats import Entries, entries_of, repeated_entries
-from mastwatch.llm.words import Words, binary_array, bounds_of, pair_hashes, ranges, slices, sums_between, window_hashes
+from mastwatch.llm.words import Words, binary_array, bounds_of, mix, pair_hashes, ranges, slices, sums_between
+
+# Runs are rare, but a round of them costs every core both its ends. So only one round in this many merges them.
+_RUNS_EVERY = 8
+_BYTES_PER_ANCHOR = 24
+
+
+class Level(NamedTuple):
+    """The symbols before a round, by their `names` and the word at which each `starts`, with the end as a last start.
+
+    A core that begins with symbol i sheds `ahead[i]` symbols there, and after the round begins with `next_first[i]`.
+    `behind` and `next_last` say the same of a core that ends with it.
+    """
 
-_NO_SYMBOL = np.uint64(2**64 - 1)
-_BYTES_PER_ANCHOR = 40
+    names: np.ndarray
+    starts: np.ndarray
+    ahead: np.ndarray
+    behind: np.ndarray
+    next_first: np.ndarray
+    next_last: np.ndarray
+
+
+def parse(words: np.ndarray) -> Iterator[Level]:
+    """Level after level of the sequence `words`, without end."""
+    names, starts = words, np.arange(len(words) + 1)
+    for number in count():
+        opens, merges_runs = np.ones(len(names) + 1, bool), number % _RUNS_EVERY == 0
+        is_right = names & np.uint64(1 << number % 64) > 0
+        opens[1:-1] = names[1:] != names[:-1] if merges_runs else is_right[:-1] | ~is_right[1:]
+        bounds, parent = np.flatnonzero(opens), np.cumsum(opens[:-1]) - 1
+        if merges_runs:
+            place = np.arange(len(names))
+            ahead, behind = bounds[parent + 1] - place, place + 1 - bounds[parent]
+        else:
+            ahead, behind = is_right, ~is_right
+        yield Level(names, starts, ahead, behind, parent + (ahead > 0), parent - (behind > 0))
+
+        merged, parts = names[bounds[:-1]], np.diff(bounds)
+        new = np.flatnonzero(parts > 1)
+        rest = parts[new].astype(np.uint64) if merges_runs else names[bounds[new] + 1]
+        merged[new] = pair_hashes(merged[new], rest)
+        names, starts = merged, starts[bounds]
 
 
 @dataclass(frozen=True)
 class Recompression:
-    """The parse for windows of `window` words."""
+    """What the parse tells of the windows of `window` words."""
 
     window: int
 
-    @property
-    def limits(self) -> list[int]:
-        """Per level, the most words of a symbol that may be merged. Levels stop before a symbol's context would
-        take over two thirds of a window."""
-        limits = []
-        while 3 * _context(longer := [*limits, 2 ** len(limits)]) <= 2 * self.window:
-            limits = longer
-        return limits
-
-    def parse(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The names of the top symbols of the sequence `words`, and the word at which each starts."""
-        names, starts = words, np.arange(len(words))
-        for level, limit in enumerate(self.limits):
-            names, starts = _merge_runs(names, starts, np.diff(starts, append=len(words)) <= limit)
-            for side_bit in (2 * level, 2 * level + 1):
-                names, starts = _merge_pairs(names, starts, np.diff(starts, append=len(words)) <= limit, side_bit)
-        return names, starts
-
     def anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every window's highest interior symbol, named together with the context that decides it.
+        """Every window's highest core that still spans a quarter of it, named by its level and its few symbols.
 
-        Equal windows have equal anchors. Neighbouring windows mostly have the same one, so the result is a name,
-        the first window and the number of windows for each stretch. A window inside a long run is its own anchor.
+        Equal windows have equal anchors. Neighbouring windows mostly have the very same one, so the result is a name,
+        the first window and the number of windows for each such stretch.
         """
-        hashes, limits = words.hashes(), self.limits
-        context = _context(limits)
-        names, starts = self.parse(hashes)
-        lengths = np.diff(starts, append=len(hashes))
-        usable = (lengths <= _longest(limits)) & (starts >= _reach(limits))
-        origins = starts[usable] - _reach(limits)
-        named = pair_hashes(names[usable], window_hashes(hashes, context)[origins])
-        height_bits = _longest(limits).bit_length()
-        shortfall = (_longest(limits) - lengths[usable]).astype(np.uint64)
-        rank = np.full(len(hashes), _NO_SYMBOL)
-        rank[origins] = (shortfall << np.uint64(64 - height_bits)) | (named >> np.uint64(height_bits))
-
         windows = ranges(words.bounds[:-1], np.maximum(words.counts - self.window + 1, 0))
-        best = _sliding_minimum(rank, self.window - context + 1)[windows]
-        opens = np.ones(len(windows), bool)
-        opens[1:] = (np.diff(windows) > 1) | (best[1:] != best[:-1]) | (rank[windows[:-1]] == best[:-1])
-        keys, first = best[opens], windows[opens]
-        if (bare := keys == _NO_SYMBOL).any():
-            keys[bare] = window_hashes(hashes, self.window)[first[bare]]
-        return keys, first, np.diff(np.flatnonzero(opens), append=len(windows))
+        first, last, counts, found = windows, windows + self.window - 1, np.ones_like(windows), []
+        for height, (level, above) in enumerate(pairwise(parse(words.hashes()))):
+            next_first, next_last = level.next_first[first], level.next_last[last]
+            goes_on = above.starts[next_last + 1] - above.starts[next_first] >= max(1, self.window // 4)
+            sums, stops = np.concatenate([np.zeros(1, np.uint64), np.cumsum(level.names)]), np.flatnonzero(~goes_on)
+            keys = mix(sums[last[stops] + 1] - sums[first[stops]] + np.uint64(height))
+            found.append((keys, windows[stops], counts[stops]))
+            if not goes_on.any():
+                return tuple(map(np.concatenate, zip(*found)))
+            first, last, windows, counts = (values[goes_on] for values in (next_first, next_last, windows, counts))
+            distinct = np.flatnonzero(np.diff(first, prepend=-1) | np.diff(last, prepend=-1))
+            first, last, windows = first[distinct], last[distinct], windows[distinct]
+            counts = np.add.reduceat(counts, distinct)
+
+    def signatures(self, words: Words, windows: np.ndarray) -> np.ndarray:
+        """A name for the sequence of symbols that each of these windows sheds until no core is left. They spell it."""
+        signatures, left = np.zeros(len(windows), np.uint64), np.arange(len(windows))
+        first, last = windows, windows + self.window - 1
+        for level in parse(words.hashes()):
+            for end, shed in ((first, level.ahead), (last, level.behind)):
+                times = np.minimum(shed[end], last + 1 - first).astype(np.uint64)
+                signatures[left] = pair_hashes(signatures[left] + times, level.names[end])
+            first, last = level.next_first[first], level.next_last[last]
+            if not (has_core := first <= last).any():
+                return signatures
+            first, last, left = first[has_core], last[has_core], left[has_core]
 
 
 def remove_repeats(
@@ -83,7 +115,7 @@ def remove_repeats(
     after it along; all else stays as written. Adds `n_words` and `n_removed`, replacing columns so named.
 
     A null text stays null, and has no words. A text shorter than a window is never cut. Repeated rows repeat
-    each other; ids may be null or shared. No rows give no rows. Windows are told apart by 64-bit hashes.
+    each other; ids may be null or shared. No rows give no rows. Symbols are told apart by 64-bit names.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -105,7 +137,7 @@ def remove_repeats(
             row, slots = _listed(batch["slots"][part])
             windows = np.flatnonzero(_covered(words, words.bounds[row] + slots // window, slots % window + 1))
             row = words.owners()[windows]
-            keys = window_hashes(words.hashes(), window)[windows]
+            keys = scheme.signatures(words, windows)
             yield entries_of(keys, batch["owner"][part].to_numpy()[row], windows - words.bounds[row])
 
     @F.arrow_udf("text string, n_words long, n_removed long")
@@ -128,48 +160,6 @@ def remove_repeats(
     return marked.withColumn(text_column, F.col(kept)).drop(starts, kept)
 
 
-def _reach(limits: list[int]) -> int:
-    """The words to either side that decide a boundary. Each of a level's three rounds looks one symbol further."""
-    return 3 * sum(limits)
-
-
-def _longest(limits: list[int]) -> int:
-    """The most words of a top symbol that isn't a run."""
-    return 2 * limits[-1] if limits else 1
-
-
-def _context(limits: list[int]) -> int:
-    return 2 * _reach(limits) + _longest(limits)
-
-
-def _merge_runs(names: np.ndarray, starts: np.ndarray, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    opens = np.ones(len(names), bool)
-    opens[1:] = (names[1:] != names[:-1]) | ~short[1:]
-    first = np.flatnonzero(opens)
-    merged, repeats = names[first], np.diff(first, append=len(names))
-    runs = np.flatnonzero(repeats > 1)
-    merged[runs] = pair_hashes(merged[runs], repeats[runs].astype(np.uint64))
-    return merged, starts[first]
-
-
-def _merge_pairs(names: np.ndarray, starts: np.ndarray, short: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    is_right = (names & np.uint64(1 << bit)) > 0
-    left = np.flatnonzero((short & ~is_right)[:-1] & (short & is_right)[1:])
-    merged, stays = names.copy(), np.ones(len(names), bool)
-    merged[left] = pair_hashes(names[left], names[left + 1])
-    stays[left + 1] = False
-    return merged[stays], starts[stays]
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values, np.roll(values, -step))
-        covered += step
-    return values
-
-
 def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the value of every item; a null list has none."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()

@@ -1,12 +1,14 @@
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mastwatch.llm.substrings import Recompression, remove_repeats
+from mastwatch.llm.substrings import Recompression, parse, remove_repeats
 from mastwatch.llm.words import Words
 from tests.llm.samples import ODD_TEXTS, assert_clashes_pass_through, documents, prose, with_clashes, words_of
 from tests.support import frame, rows_of
@@ -38,6 +40,19 @@ def test_equal_windows_have_one_anchor_in_different_stretches(window, draw, voca
     for found in anchors.values():
         assert len({key for key, _ in found}) == 1 and len({stretch for _, stretch in found}) == len(found)
 
+    starts = np.arange(max(0, len(words) - window + 1))
+    signatures = Recompression(window).signatures(Words(pa.array(texts)), starts).tolist()
+    spelled = [tuple(words[start : start + window]) for start in starts]
+    assert len(set(zip(signatures, spelled))) == len(set(signatures)) == len(set(spelled))
+
+
+def test_high_level_symbols_carry_the_search():
+    words = Words(pa.array([" ".join(prose(50_000, 1))]))
+    keys, _, _ = Recompression(35).anchors(words)
+    # If no symbols merged, every window would be an anchor of its own. If anchors were short, they would repeat.
+    assert len(set(keys)) == len(keys) < 0.3 * 50_000
+    assert np.diff(next(islice(parse(words.hashes()), 8, None)).starts).mean() > 7
+
 
 @pytest.mark.parametrize("window", [35, 4])
 def test_removed_words_equal_those_of_counting_every_window(spark, window):
