@@ -17,7 +17,7 @@ from mastwatch.llm.settings import held_out, read_table, training_labels, word_e
 from mastwatch.llm.substrings import remove_repeats
 from mastwatch.llm.topk import exact_top_k
 from mastwatch.llm.toxicity import fit_chain, labelled_sample, score_toxicity, with_cue_categories
-from mastwatch.llm.urls import host_links, host_of, host_scores, judge_urls, seed_hosts
+from mastwatch.llm.urls import BLOCK, host_links, host_of, host_scores, judge_urls, seed_hosts
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     links = settle(host_links(pages))
     hosts = pages.select(host_of(F.col("url")).alias("host")).union(links.select("target"))
-    scores = host_scores(links, seed_hosts(hosts, settings.URL_RULES, settings.BLOCKED_HOST_WORDS))
+    listed = spark.range(1).select(F.explode(F.lit(list(settings.BLOCKED_HOSTS))), F.lit(BLOCK)).toDF("host", "verdict")
+    scores = host_scores(links, seed_hosts(hosts, settings.URL_RULES, listed))
     return judge_urls(pages, settings.URL_RULES, scores).select(
         "page_id", "host", "path", "rule", "verdict", "trust", "distrust"
     )

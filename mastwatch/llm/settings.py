@@ -28,8 +28,15 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
-# Words in the names of gambling, adult, pill, advert and spam hosts, from which distrust starts.
-BLOCKED_HOST_WORDS = "casino poker bets betting adult porn xxx escort pills viagra ads adserver spam".split()
+# The known gambling, adult, pill, advert and spam sites, from which distrust starts.
+BLOCKED_HOSTS = (
+    "ads-track.example.com",
+    "adult-x.example.net",
+    "casino-win.example.com",
+    "cheap-pills.example.com",
+    "free-bets.example.com",
+    "spam-farm.example.com",
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

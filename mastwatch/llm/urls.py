@@ -61,12 +61,21 @@ def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     return links.withColumn("target", _lower(F.col("target"))).where("source != '' AND source != target").distinct()
 
 
-def seed_hosts(hosts: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[str] = ()) -> DataFrame:
-    """The `verdict` of each `host` that has one of `blocked_words` in its name, or else fits a rule for whole hosts."""
-    host = F.col("host")
-    named = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(blocked_words)).cast("array<string>"))
-    ruled = _longest_fit([rule for rule in rules if rule.path in ("", "/")], host, F.lit("/"))["verdict"]
-    judged = hosts.select("host").distinct().select("host", F.when(named, BLOCK).otherwise(ruled).alias("verdict"))
+def seed_hosts(hosts: DataFrame, rules: Sequence[Rule], listed: DataFrame) -> DataFrame:
+    """The `verdict` of each `host` that is on the list, or else fits a rule for whole hosts. Names tell nothing.
+
+    `listed` has a `host` and a `verdict`, and may be of any length. An entry covers its subdomains too. The longest
+    one wins, and a host that is listed both ways is blocked.
+    """
+    hosts = settle(hosts.select("host").dropna().distinct())
+    entries = settle(listed.select(_lower(F.col("host")).alias("domain"), "verdict").dropna().distinct())
+    most_labels = entries.agg(F.max(_label_count("domain"))).first()[0] or 1
+    labels = F.explode(F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(most_labels)))).alias("labels")
+    endings = hosts.select("host", labels).selectExpr("host", "substring_index(host, '.', -labels) AS domain")
+    fitting = endings.join(entries, "domain")
+    longest = fitting.groupBy("host").agg(F.max(F.struct(F.length("domain"), "verdict"))["verdict"].alias("verdict"))
+    ruled = _longest_fit([rule for rule in rules if rule.path in ("", "/")], F.col("host"), F.lit("/"))["verdict"]
+    judged = hosts.join(longest, "host", "left").select("host", F.coalesce("verdict", ruled).alias("verdict"))
     return judged.where(F.isnotnull("verdict"))
 
 
@@ -77,7 +86,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     arcs = links.select(F.lit(ALLOW), "source", "target").union(links.select(F.lit(BLOCK), "target", "source"))
     arcs = arcs.toDF("verdict", "host", "next")
     shares = arcs.groupBy("verdict", "host").agg((propagation.damping / F.count("*")).alias("share"))
-    arcs = settle(arcs.join(shares, ["verdict", "host"]), size)
+    # Spark splits a hub's links in this join, and in those of the rounds, because both sides are checkpoints.
+    arcs = settle(arcs.join(settle(shares, size), ["verdict", "host"]), size)
 
     gains = [settle(seeds.select("verdict", "host").dropna().distinct().withColumn("gain", F.lit(1.0)))]
     while not gains[-1].where(F.col("gain") >= propagation.tolerance).isEmpty():
@@ -99,8 +109,9 @@ def judge_urls(rows: DataFrame, rules: Sequence[Rule], scores: DataFrame, url_co
     """Add `host`, `path`, `rule`, `verdict`, `trust` and `distrust` to every row, given the `host_scores`.
 
     The longest fitting rule decides, and of equally long ones the first. Without one the host's scores do, and a
-    host without scores is allowed. A url that is null or has no `://` has an empty host and path. Repeated rows are
-    all judged, other columns pass through except those named like the added ones, and no rows give no rows.
+    host without scores is allowed. A url that is null or has no `://` has an empty host and path, and a very long
+    one is kept whole. Repeated rows are all judged, other columns pass through except those named like the added
+    ones, and no rows give no rows.
     """
     url, told = F.col(url_column).cast("string"), private_name()
     split = rows.withColumns({"host": host_of(url), "path": path_of(url)})
@@ -120,6 +131,10 @@ def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def _label_count(name: str) -> Column:
+    return F.regexp_count(name, F.lit(r"\.")) + 1
+
+
 def _longest_fit(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     fits = [
         F.when(

@@ -7,6 +7,7 @@ import subprocess
 import sys
 import zlib
 from collections import Counter
+from itertools import cycle
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,7 @@ import numpy as np
 import pytest
 
 from mastwatch.llm import queries
+from mastwatch.llm.settings import BLOCKED_HOSTS
 from mastwatch.plans.index import sql_of
 from tests.llm.samples import sample_rows, words_of
 from tests.llm.test_packing import plain_ids
@@ -64,6 +66,20 @@ def test_packed_pieces_have_the_checksums_of_the_tokenizers_ids(spark):
     assert 4096 * (len({piece.sequence_id for piece in pieces}) - 12) < 1.002 * tokens
 
 
+def plain_targets(docs):
+    """Weights times the one level, found by bisection, at which the capped targets add up to the corpus."""
+    sizes = Counter()
+    for doc in docs:
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((1, 2, 3))))
+    low, high = 0, sizes.total()
+    for _ in range(80):
+        level = (low + high) / 2
+        targets = {source: min(level * weight, 3 * sizes[source]) for source, weight in weights.items()}
+        low, high = (level, high) if sum(targets.values()) < sizes.total() else (low, level)
+    return targets
+
+
 def test_the_mix_meets_every_sources_target(spark):
     mixed, taken = queries.source_mix(spark, data_dir("sf0.01")).collect(), Counter()
     assert {row.doc_id: row.size for row in mixed} == {
@@ -72,6 +88,7 @@ def test_the_mix_meets_every_sources_target(spark):
     for row in mixed:
         assert row.taken <= 3 * row.size
         taken[row.source, row.target] += row.taken
+    assert dict(taken.keys()) == pytest.approx(plain_targets(sample_rows("documents")))
     assert sum(target for _, target in taken) == pytest.approx(sum(row.size for row in mixed))
     assert all(words == pytest.approx(target, rel=0.01) for (_, target), words in taken.items())
 
@@ -87,12 +104,13 @@ def test_page_texts_are_the_articles(spark):
     assert rows_of(queries.page_texts(spark, data_dir("sf0.01")), "page_id", "text", "n_chars") == sorted(expected)
 
 
-def test_urls_without_a_rule_are_blocked_only_on_suspect_hosts(spark):
+def test_urls_without_a_rule_are_blocked_only_on_listed_hosts_where_no_page_links_elsewhere(spark):
     judged = queries.url_verdicts(spark, data_dir("sf0.01")).collect()
     assert len(judged) == len(sample_rows("pages"))
     unruled = [row for row in judged if row.rule is None]
     assert {row.verdict for row in unruled} == {"allow", "block"}
-    assert all((row.verdict == "block") == ("-" in row.host) for row in unruled)
+    listed = tuple(f".{host}" for host in BLOCKED_HOSTS)
+    assert all((row.verdict == "block") == f".{row.host}".endswith(listed) for row in unruled)
 
 
 def test_sample_vectors_have_no_near_copies(spark):

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from mastwatch.llm.settings import URL_RULES
+from mastwatch.llm.queries import url_verdicts
+from mastwatch.llm.settings import BLOCKED_HOSTS, URL_RULES
 from mastwatch.llm.urls import ALLOW, BLOCK, Propagation, host_links, host_scores, judge_urls, seed_hosts
 from tests.llm.samples import assert_clashes_pass_through, with_clashes
 from tests.support import frame, plan_of, rows_of
@@ -60,7 +61,38 @@ def test_a_link_farm_is_blocked_and_a_host_that_trusted_ones_link_to_is_not(spar
     links = host_links(pages)
     assert links.count() == 5
     hosts = links.selectExpr("explode(array(source, target)) AS host")
-    judged = judge_urls(pages, URL_RULES, host_scores(links, seed_hosts(hosts, URL_RULES, ["casino"])))
+    seeds = seed_hosts(hosts, URL_RULES, frame(spark, [("big-casino.net", BLOCK)], SEEDS))
+    judged = judge_urls(pages, URL_RULES, host_scores(links, seeds))
     assert rows_of(judged.where(f"verdict = '{BLOCK}'"), "host") == [
         ("big-casino.net",), ("farm.net",), ("feeder.net",)
     ]
+
+
+def test_seeds_come_from_the_list_and_the_rules_and_never_from_a_name(spark):
+    listed = [("Bad.NET", BLOCK), ("fine.bad.net", ALLOW), ("both.org", ALLOW), ("both.org", BLOCK), (None, BLOCK)]
+    seeds = {"a.b.bad.net": BLOCK, "anti-spam.org": ALLOW, "bad.net": BLOCK, "both.org": BLOCK, "x.fine.bad.net": ALLOW}
+    others = ["notbad.net", "ads.university.edu", "onlinecasino.net", "", None, "a." * 50_000]
+    hosts = frame(spark, [(host,) for host in [*seeds, *seeds, *others]], "host string")
+    assert dict(rows_of(seed_hosts(hosts, URL_RULES, frame(spark, listed, SEEDS)))) == seeds
+
+
+def test_the_query_on_linked_pages_equals_pagerank(spark, tmp_path):
+    random = np.random.default_rng(5)
+    hosts = [*BLOCKED_HOSTS[:3], *(f"library{n}.org" for n in range(3)), *(f"site{n}.net" for n in range(54))]
+    linked = (random.random((60, 60)) < 0.018) & ~np.eye(60, dtype=bool)
+    linked[6:26, 0] = True
+    pages = [
+        (number, f"https://{host}/page", "".join(f'<a href="//{hosts[to]}/">x</a>' for to in np.flatnonzero(row)))
+        for number, (host, row) in enumerate(zip(hosts, linked))
+    ]
+    frame(spark, pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+
+    def page_rank(arcs, seeds):
+        shares = 0.85 * arcs / np.maximum(arcs.sum(axis=1, keepdims=True), 1)
+        return np.linalg.solve(np.eye(60) - shares.T, np.isin(np.arange(60), seeds))
+
+    trust, distrust = page_rank(linked, [3, 4, 5]), page_rank(linked.T, [0, 1, 2])
+    found = url_verdicts(spark, str(tmp_path)).orderBy("page_id").toPandas()
+    assert np.allclose(found[["trust", "distrust"]].T, [trust, distrust], atol=0.005)
+    by_links = (distrust >= 0.05) & (distrust > trust)
+    assert list(found.verdict == BLOCK) == [True] * 3 + [False] * 3 + list(by_links[6:]) and 3 < by_links.sum() < 40
