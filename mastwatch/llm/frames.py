@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.operators.skew import rows_per_task, task_count
+from mastwatch.operators.skew import estimated_bytes, rows_per_task, task_count
 from mastwatch.session import checkpoint, setting
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,7 +31,14 @@ def settle(rows: DataFrame, size: int | None = None) -> DataFrame:
     if size is not None:
         rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, size // rows_per_task(spark)))
     with setting(spark, _SHUFFLE_CLEANUP, "true"):
-        return checkpoint(rows.select("*"))
+        settled = checkpoint(rows.select("*"))
+    if estimated_bytes(settled) < 2**63:
+        return settled
+    # A checkpoint inherits its size estimate, which every join multiplies. After some rounds the number would have
+    # millions of digits and planning would take minutes, so a meaningless one is dropped.
+    frame = settled._jdf
+    plain = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+    return DataFrame(plain, spark)
 
 
 def per_worker[T](spark: SparkSession, value: T) -> Callable[[], T]:

@@ -19,6 +19,7 @@ from mastwatch.llm.words import bounds_of, mix, pair_hashes
 
 _ENTRIES_PER_BUCKET = 1_000_000
 _ENTRIES_PER_CHUNK = 100_000
+_BUCKETS_PER_TASK = 4
 _FAN_OUT = 512
 _TEST_BITS = 21
 # What a block holds: entries to be searched, entries known to repeat, or one witness of each key known to repeat.
@@ -49,6 +50,7 @@ def repeated_entries(
     """
     levels = max(1, math.ceil(math.log(1 + expected // _ENTRIES_PER_BUCKET, _FAN_OUT)))
     fan = math.ceil((1 + expected // _ENTRIES_PER_BUCKET) ** (1 / levels))
+    tasks = fan**levels // _BUCKETS_PER_TASK
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(entries for batch in batches for entries in produce(batch)):
@@ -79,11 +81,12 @@ def repeated_entries(
         for level in range(1, levels):
             portion = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(fan ** (levels - level)))
             hop = partial(_refined, buckets=fan ** (level + 1), copies_count=copies_count)
-            blocks = for_each_group(blocks.withColumn("portion", portion), ["bucket", "portion"], hop, _BLOCK_DDL)
+            dealt = blocks.withColumn("portion", portion)
+            blocks = for_each_group(dealt, ["bucket", "portion"], hop, _BLOCK_DDL, tasks)
         return blocks
 
-    found = for_each_group(routed(rows.mapInArrow(scatter, _BLOCK_DDL)), ["bucket"], search, _BLOCK_DDL)
-    return for_each_group(routed(found), ["bucket"], deliver, "owner long, keys array<long>, slots array<long>")
+    found = for_each_group(routed(rows.mapInArrow(scatter, _BLOCK_DDL)), ["bucket"], search, _BLOCK_DDL, tasks)
+    return for_each_group(routed(found), ["bucket"], deliver, "owner long, keys array<long>, slots array<long>", tasks)
 
 
 def _chunks(parts: Iterator[Entries]) -> Iterator[Entries]:
