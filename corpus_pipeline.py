@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. All but the last return the columns of
-`docs`, whatever extra ones it has. Every stage turns no rows into no rows.
+`docs`, which needs only `doc_id`, `text` and `source`. Every stage takes whole texts of any length, and turns no
+rows into no rows.
 """
 
 import sys
@@ -21,41 +22,58 @@ from mastwatch.llm.substrings import remove_repeats
 from mastwatch.session import build_session, new_folder
 
 _READ = ("doc_id", "text", "source")
+_IN_WORD = r"[^\x20\x09-\x0D]"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is judged as an empty one.
+    """Drop what the quality classifier rejects, and texts that are null or have no word. Repeated rows fare alike.
 
-    It learns from the data folder's labelled documents. Without an example of each class, all documents stay.
+    It learns from the data folder's labelled documents, and judges a long text as a whole. Without an example of each
+    class, all texts with words stay.
     """
     model = fit_quality(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
-    score = private_name()
+    worded, score = docs.where(F.col("text").rlike(_IN_WORD)), private_name()
     if not model.discriminates:
-        return docs
-    return score_quality(docs, model, name=score).where(F.col(score) >= GOOD_FROM).drop(score)
+        return worded
+    return score_quality(worded, model, name=score).where(F.col(score) >= GOOD_FROM).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of every group of exact and near copies, once. Texts without words are in no group."""
+    """Keep the lowest id of every group of exact and near copies, and of repeated rows one.
+
+    Long texts are compared on all their words. Those without words are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that still occur twice, and drop the documents of which this leaves no word."""
+    """Cut the passages that still occur twice, anywhere in a text of any length, and drop the texts that are all cut.
+
+    Repeated rows repeat each other. Null and empty texts stay. If there is an `n_chars`, it follows the cuts.
+    """
     cut = remove_repeats(_wrapped(docs), REPEAT_WINDOW).where("n_removed = 0 OR n_removed < n_words")
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
-    return _unwrapped(cut.withColumn("others", F.col("others").withField("n_chars", length)), docs)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("others.n_chars"))
+        cut = cut.withColumn("others", F.col("others").withField("n_chars", n_chars))
+    return _unwrapped(cut, docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per copy that the mix takes, shuffled so that copies lie apart. Texts without words aren't taken."""
+    """A row per copy that the mix takes, shuffled so that copies lie apart. Texts without words aren't taken.
+
+    A text is taken whole or not at all, however long. Repeated rows all count, and are drawn together.
+    """
     copies = mix_sources(_wrapped(docs), RECIPE).select("*", F.posexplode("taken_for"))
     place = F.xxhash64(row_key("doc_id", "text"), "pos")
     return _unwrapped(copies.repartition(place).sortWithinPartitions(place), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids. Every row is a document, also a repeated one."""
+    """The pieces of the training sequences, with their token ids. Every row is a document, also a repeated one.
+
+    A null text is an empty one, and a long one is cut over as many sequences as it needs.
+    """
     return pack_documents(docs, word_encoder())
 
 
@@ -80,7 +98,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The columns that operators read, and the `others` in a struct, where none that an operator adds replaces one."""
-    return docs.select(*_READ, F.struct("*").dropFields(*_READ).alias("others"))
+    return docs.select(*_READ, F.expr(f"struct(* EXCEPT ({', '.join(_READ)}), 0 AS {private_name()}) AS others"))
 
 
 def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
