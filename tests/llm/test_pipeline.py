@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import CLASHING, ODD_TEXTS, sample_rows, with_clashes, words_of
+from tests.llm.samples import CLASHING, ODD_TEXTS, prose, sample_rows, with_clashes, words_of
 from tests.llm.test_packing import plain_ids
 from tests.llm.test_substrings import kept_words
 from tests.support import data_dir, frame, rows_of
@@ -54,5 +54,21 @@ def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, name, stage):
     assert result.dtypes == docs.dtypes and set(rows_of(result, *CLASHING)) == {("theirs",) * len(CLASHING)}
     counts = Counter(doc_id for doc_id, in rows_of(result, "doc_id"))
     assert (counts[0], counts[50]) == {
-        "quality": (1, 2), "near_duplicates": (1, 1), "substring_dedup": (1, 0), "mixing": (0, 2)
+        "quality": (0, 2), "near_duplicates": (1, 1), "substring_dedup": (1, 0), "mixing": (0, 2)
     }[name]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_take_just_three_columns_and_very_long_texts(spark, name, stage):
+    good = {label["doc_id"] for label in sample_rows("labels") if label["quality"]}
+    text = next(doc["text"] for doc in sample_rows("documents") if doc["doc_id"] in good and doc["n_chars"] > 500)
+    long = prose(150_000, 1, 10**6)
+    rows = [(1, " ".join(long + long[:40]), "a"), (2, text, "a"), (3, ODD_TEXTS[-1], "a")]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    result = stage(spark, docs, data_dir("sf0.01"))
+    if name == "packing":
+        assert sum(length for length, in rows_of(result, "length")) == sum(map(len, plain_ids(row[1] for row in rows)))
+        return
+    kept = {doc_id: words_of(text) for doc_id, text, _ in rows_of(result)}
+    assert result.dtypes == docs.dtypes and 2 in kept
+    assert name == "quality" or kept[1] == (long[40:] if name == "substring_dedup" else long + long[:40])
