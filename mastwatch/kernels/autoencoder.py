@@ -14,7 +14,7 @@ _LEAST_GAIN = 1e-6
 
 
 class _Layers(NamedTuple):
-    """Views of a network's weights. Each half has seeded weights into its hidden units, and trained ones out of them."""
+    """Views of a network's weights. Each half has seeded ones into its hidden units, and trained ones out of them."""
 
     into_encoder: np.ndarray
     encoder: np.ndarray
@@ -158,7 +158,8 @@ class Autoencoder:
         """Move both halves of `layers` by one Gauss-Newton step."""
         gram, downhill = self._decoder_equations(layers.decoder, start, typical)
         brake = self.caution * max(typical[self.bottleneck, self.bottleneck], 1) * np.eye(layers.encoder.size)
-        system = np.block([[on_encoder[:, :-1] + brake, crossed.T], [crossed, np.kron(gram, np.eye(downhill.shape[1]))]])
+        on_decoder = np.kron(gram, np.eye(downhill.shape[1]))
+        system = np.block([[on_encoder[:, :-1] + brake, crossed.T], [crossed, on_decoder]])
         step = np.linalg.solve(system, np.append(on_encoder[:, -1], downhill))
         layers.encoder[:] += step[: layers.encoder.size].reshape(layers.encoder.shape)
         layers.decoder[:] += step[layers.encoder.size :].reshape(layers.decoder.shape)

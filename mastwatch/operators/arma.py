@@ -5,7 +5,7 @@ first and its residuals stand in for them, which makes the model linear. Both fi
 so all is Spark SQL on the one shuffle by key that a `daily_series` already has, and no row holds a whole series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +40,8 @@ def fit_arima(series: DataFrame, key: str, model: Arima, long_order: int | None
     def earlier(name: str, lags: Sequence[int]) -> list[Column]:
         return [F.lag(name, lag).over(by_day) for lag in lags]
 
-    changes = _scaled_changes(series, key, differencing).withColumn("past", F.array(earlier("z", range(long_order + 1))))
+    changes = _scaled_changes(series, key, differencing)
+    changes = changes.withColumn("past", F.array(earlier("z", range(long_order + 1))))
     covariances = changes.groupBy(key).agg(_sums(f"z * past[{lag}]" for lag in range(long_order + 1)).alias("sums"))
     first_fits = covariances.select(key, _solved(long_order, "sums[abs(i - j)]", "sums[i + 1]").alias("long_ar"))
     shock = F.expr(" - ".join(["z", *(f"long_ar[{lag}] * past[{lag + 1}]" for lag in range(long_order))]))
@@ -111,7 +112,7 @@ def _lags(plain: int, seasonal: int, period: int) -> list[int]:
 
 
 def _scaled_changes(series: DataFrame, key: str, differencing: np.ndarray) -> DataFrame:
-    """Add `z`: the differenced value less its mean `drift`, in units of the series' `scale`, so that no sum overflows."""
+    """Add `z`: the differenced value less its mean `drift`, in units of `scale` so that no sum overflows."""
     whole = Window.partitionBy(key)
     terms = (weight * F.lag("y", lag).over(whole.orderBy("day")) for lag, weight in enumerate(differencing) if weight)
     centred = series.withColumn("change", sum(terms)).withColumns(
@@ -120,7 +121,7 @@ def _scaled_changes(series: DataFrame, key: str, differencing: np.ndarray) -> Da
     return centred.withColumn("z", F.expr("(change - drift) / scale"))
 
 
-def _sums(terms) -> Column:
+def _sums(terms: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'coalesce(sum({term}), 0D)' for term in terms)})")
 
 
@@ -145,7 +146,8 @@ def _solved(size: int, entry: str, target: str) -> Column:
 
 def _by_lag(lags: list[int], first: int) -> Column:
     """The `weights` from `first` on, which belong to `lags`, with zeros for the lags in between."""
-    terms = (f"weights[{first + lags.index(lag)}]" if lag in lags else "0D" for lag in range(1, max(lags, default=0) + 1))
+    fitted = {lag: f"weights[{index}]" for index, lag in enumerate(lags, first)}
+    terms = (fitted.get(lag, "0D") for lag in range(1, max(lags, default=0) + 1))
     return F.expr(f"CAST(array({', '.join(terms)}) AS array<double>)")
 
 

@@ -74,7 +74,8 @@ def forecast_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_cells_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's downlink load of every cell by its own seasonal ARIMA(1,0,0)(0,1,1), which discounts one-off days."""
-    model, series = Arima((1, 0, 0), (0, 1, 1)), daily_series(read_readings(spark, data_dir), "cell_name", "prb_load_dl")
+    series = daily_series(read_readings(spark, data_dir), "cell_name", "prb_load_dl")
+    model = Arima((1, 0, 0), (0, 1, 1))
     return arma.forecast_fitted(arma.fit_arima(series, "cell_name", model), model).selectExpr(
         "cell_name",
         "day",

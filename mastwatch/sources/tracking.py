@@ -91,7 +91,11 @@ class Tracker:
             return stage(table, lookup_join(distinct, new_runs.select("run_id"), ["run_id"], "left_semi"))
 
         params = new_runs.select("run_id", F.posexplode("params").alias("position", "entry")).select("*", "entry.*")
-        logged = [(self.metrics, metrics, None), (self.forecasts, forecasts, "target_day"), (self.scores, scores, "row_id")]
+        logged = [
+            (self.metrics, metrics, None),
+            (self.forecasts, forecasts, "target_day"),
+            (self.scores, scores, "row_id"),
+        ]
         loads = run_together(
             self.spark,
             *(partial(stage_new, kind.table, rows, key) for kind, rows, key in logged if rows is not None),

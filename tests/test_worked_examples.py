@@ -369,3 +369,38 @@ def test_panel_refresh(expect):
         ("bar", 1, "A", 79.0), ("map", 1, "CELL_0", 80.0), ("table", 1, "CELL_0", 80.0), ("table", 2, "A", 79.0)
     ]
     expect("panel_refresh", expected, rows)
+
+
+def test_dashboard_panel_filters(expect):
+    def reading(cell, load, offset=40, **fields):
+        usual = {"duplex_mode": "FDD", "latitude": 36.0, "longitude": 10.0}
+        return on(offset, cell_name=cell, prb_load_dl=load, **usual | fields)
+
+    readings = [
+        reading("S_L8A", 60.0, governorate="Valmerrak"),
+        reading("S_L8A", 20.0, governorate=None),
+        reading("CELL_0", 99.0),
+        reading("S_L18CX", 70.0, latitude=40.0),
+        reading("S_L18B", NAN),
+        reading(None, 61.0),
+        reading("S_L8A", 90.0, duplex_mode="TDD"),
+        reading("S_L8A", 90.0, offset=33),
+    ]
+    bar = [("bar", 1, "S_L18CX", 70.0), ("bar", 2, "S_L8A", 20.0), ("bar", 3, "S_L18B", None)]
+    points = [("map", 1, "S_L8A", 60.0), ("map", 3, "CELL_0", 99.0), ("map", 6, None, 61.0)]
+    table = [("table", 1, "S_L8A", 40.0), ("table", 2, "S_L18B", None)]
+    expect("dashboard_panel_filters", bar + points + table, readings)
+
+
+def test_detector_evaluation(expect):
+    """Readings 1 and 2 are faulty, 3 and 4 are sound, and 5 can't be judged. Each run flags one.
+
+    Run 1 spends its flag on reading 5 and wins 2.5 of 4 pairs. Run 2 breaks its tie for reading 2 and wins 0.5 of 1.
+    """
+    service = [(89.0, -110.0), (99.0, -104.0), (90.0, -105.0), (99.0, -110.0), (NAN, -100.0)]
+    readings = [on(0, call_setup_sr=rate, ul_interference=noise) for rate, noise in service]
+    runs = [run_of(1, "iforest"), run_of(2, "iforest"), run_of(3, "autoencoder"), run_of(4, "iforest", "FAILED")]
+    scores = [(1, 1, 0.8), (1, 1, 0.8), (1, 2, 0.3), (1, 3, 0.5), (1, 4, 0.3), (1, 5, 0.9)]
+    scores += [(2, 2, 0.1), (2, 3, 0.1), (2, 4, NAN), (3, 3, 7.0), (4, 1, 0.0)]
+    expected = [("G", "autoencoder", 1, 0, 1, 0, 0.0, None, None), ("G", "iforest", 6, 3, 1, 1, 1.0, 1 / 3, 0.6)]
+    expect("detector_evaluation", expected, readings, model_runs=runs, run_scores=scores)
