@@ -58,8 +58,8 @@ def mix_sources(
     and `quotas` (`source`, `source_size` and `target` of each of its sources).
 
     `source_column` holds a source or an array of them. Null is a source like any other, and an empty or null
-    array is in none and isn't taken. Documents are taken whole: each gets its pattern's full epochs, and a seeded
-    draw picks those that make up the rest. The result doesn't depend on the partitioning.
+    array is in none and isn't taken. Documents are counted and taken whole, however long: each gets its pattern's
+    full epochs, and a seeded draw picks those that make up the rest. The result doesn't depend on the partitioning.
 
     A null or blank text has size 0 and isn't taken. Rows with the same id and text are all counted, and are drawn
     together. Ids may be null. Other columns pass through, except those named like the added ones. No rows give none.

@@ -16,7 +16,7 @@ from mastwatch.llm.quality import fit_quality, score_quality
 from mastwatch.llm.settings import held_out, read_table, training_labels, word_encoder
 from mastwatch.llm.substrings import remove_repeats
 from mastwatch.llm.topk import exact_top_k
-from mastwatch.llm.toxicity import fit_chain, labelled_sample, score_toxicity, with_cue_categories
+from mastwatch.llm.toxicity import fit_chain, labelled_sample, score_toxicity, with_learned_categories
 from mastwatch.llm.urls import BLOCK, host_links, host_of, host_scores, judge_urls, seed_hosts
 
 
@@ -53,15 +53,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic and of each kind, from a chain that never saw `held_out` labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    examples = with_cue_categories(labelled_sample(docs, training_labels(spark, data_dir)), settings.TOXICITY_CUES)
-    scored = score_toxicity(docs, fit_chain(examples, [*settings.TOXICITY_CUES, "toxic"]))
+    sample = settle(labelled_sample(docs, training_labels(spark, data_dir)))
+    examples = with_learned_categories(sample, settings.TOXICITY_KINDS)
+    scored = score_toxicity(docs, fit_chain(examples, [*settings.TOXICITY_KINDS, "toxic"]))
     score = F.col("toxicity.toxic")
     return scored.select(
         "doc_id",
         held_out().alias("held_out"),
         score.alias("score"),
         (score > settings.TOXIC_FROM).alias("toxic"),
-        *(F.col("toxicity")[kind].alias(f"{kind}_score") for kind in settings.TOXICITY_CUES),
+        *(F.col("toxicity")[kind].alias(f"{kind}_score") for kind in settings.TOXICITY_KINDS),
     )
 
 

@@ -14,13 +14,10 @@ GOOD_FROM = 0.7
 REPEAT_WINDOW = 35
 MIN_RUN_WORDS = 12
 RECIPE = Recipe(repeating_weights(1, 2, 3), share=1.0, max_epochs=3)
-TOXIC_FROM = 0.5
-# English cue words of each kind of toxicity, in the order of the chain. They only split the toxic label into kinds.
-TOXICITY_CUES = {
-    "insult": "idiot moron stupid loser clown fool dumb imbecile".split(),
-    "degradation": "worthless pathetic disgusting scum trash vermin filth subhuman".split(),
-    "threat": "kill murder stab shoot strangle".split(),
-}
+# A toxic text that stays is taken to cost three times as much as a clean one that goes.
+TOXIC_FROM = 0.25
+# The labels don't tell kinds of toxicity apart, so these are found by clustering, the most common one first.
+TOXICITY_KINDS = ("kind_1", "kind_2", "kind_3")
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),

@@ -1,8 +1,7 @@
 """Toxicity by classifier chains (Read and others, 2011): a logistic model per category, each of which also sees
 the probabilities of the categories before it."""
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.llm.frames import settle
 from mastwatch.llm.words import Words, bounds_of, lower_case, mix, slices, span_hashes, window_hashes
+from mastwatch.operators.skew import first_per_key
 
 _STEM_BYTES = (5, 7)
 _SHINGLE_WORDS, _MIN_HASHES = 5, 4
@@ -20,6 +20,7 @@ _PAIRS_PER_COUNT = 2_000_000
 # A term's link with a category must have this G statistic, which chance gives to one term in 30,000.
 _SIGNIFICANT = 16
 _NEWTON_STEPS, _GRADIENT_STEPS = 25, 30
+_CLUSTERINGS, _CLUSTERING_STEPS = 8, 15
 
 
 class Design(NamedTuple):
@@ -36,6 +37,10 @@ class Design(NamedTuple):
     def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(self.columns, self.values * per_row[self.rows], width)
 
+    def without(self, columns: np.ndarray) -> "Design":
+        stays = ~np.isin(self.columns, columns)
+        return Design(self.size, *(values[stays] for values in self[1:]))
+
     def with_column(self, column: int, values: np.ndarray) -> "Design":
         added = (np.arange(self.size), np.full(self.size, column), values)
         return Design(self.size, *map(np.concatenate, zip(self[1:], added)))
@@ -57,18 +62,34 @@ class ToxicityChain:
         return found
 
 
-def with_cue_categories(
-    examples: DataFrame, cues: Mapping[str, Sequence[str]], label_column: str = "toxic", text_column: str = "text"
+def with_learned_categories(
+    examples: DataFrame,
+    names: Sequence[str],
+    label_column: str = "toxic",
+    text_column: str = "text",
+    max_rows: int = 20_000,
+    terms: int = 1000,
 ) -> DataFrame:
-    """Weak labels where only toxicity itself is marked: a toxic text is in each category whose cue words it has."""
+    """Where only toxicity itself is marked, add a 0/1 column for each of `names`: the kinds found in the toxic texts.
+
+    Those among at most `max_rows` examples are clustered by which of the most toxic `terms` they have, and the names
+    go to the clusters from the largest down. A toxic text is in the nearest one, or in none if it has no such term.
+    A null label gives nulls. If the toxic texts are of fewer kinds than there are names, the last ones stay empty.
+    """
+    rows = _training_rows(examples, [label_column], text_column, max_rows, folds=1)
+    vocabulary = _vocabularies(rows, 1, terms, folds=1)[-1]
+    toxic = rows.where("labels[0] = 1").select(_known(vocabulary, F.col("text")).alias("terms"))
+    listed = settle(toxic).orderBy("terms").toArrow()["terms"].combine_chunks()
+    centres = _cluster_centres(_design(listed, len(vocabulary)).without([len(vocabulary)]), len(vocabulary), len(names))
 
-    def has_cue(words: Sequence[str]) -> Column:
-        return F.coalesce(F.col(text_column).rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"), F.lit(False))
+    @F.arrow_udf("int")
+    def nearest(texts: pa.Array) -> pa.Array:
+        design = _design(_known_terms(texts, vocabulary), len(vocabulary)).without([len(vocabulary)])
+        nearness = np.array([design.times(centre) for centre in centres])
+        return pa.array(np.where(nearness.max(axis=0) > 0, nearness.argmax(axis=0), -1), pa.int32())
 
-    label = F.col(label_column).cast("int")
-    return examples.withColumns(
-        {name: F.when(label == 1, has_cue(words).cast("int")).otherwise(label) for name, words in cues.items()}
-    )
+    label, kind = F.col(label_column).cast("int"), nearest(F.col(text_column).cast("string"))
+    return examples.withColumns({name: label * (kind == number).cast("int") for number, name in enumerate(names)})
 
 
 def labelled_sample(
@@ -94,37 +115,26 @@ def fit_chain(
     """Fit on at most `max_rows` distinct `examples`, which have a 0/1 column for each of `categories`, in chain order.
 
     The inputs are whether a text has each of the words and word stems most clearly tied to a category, and the
-    earlier categories' probabilities. Those come from models that didn't see the row's fold, so that a later model
-    trusts them no more than it can on new text. Of near copies with equal labels one counts, and rows with a null
-    label are ignored. A category without positive examples gets probabilities near 0, and all get 0.5 if there are no
-    examples at all.
+    earlier categories' probabilities. Those come from models for which the row's fold took no part in choosing terms
+    or weights, so that a later model trusts them no more than it can on new text. Of near copies with equal labels one
+    counts, and rows with a null label are ignored. A category without positive examples gets probabilities near 0, and
+    all get 0.5 if there are no examples at all.
     """
-    marks = F.array(*(F.col(name).cast("int") for name in categories))
-    rows = examples.select(F.col(text_column).cast("string").alias("text"), marks.alias("labels"))
-    rows = settle(rows.where(F.forall("labels", lambda label: label.isin(0, 1))).distinct())
-    if rows.count() > max_rows:
-        rows = rows.withColumn("draw", F.xxhash64("text", "labels"))
-        last = rows.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-        rows = rows.where(F.col("draw") <= last).drop("draw")
-    rows = _without_near_copies(rows)
-    vocabulary = _vocabulary(rows, len(categories), terms_per_category)
-
-    @F.arrow_udf("array<int>")
-    def known(texts: pa.Array) -> pa.Array:
-        return _known_terms(texts, vocabulary)
-
-    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-    kinds = rows.select(known("text").alias("terms"), "labels", fold).groupBy("terms", "labels", "fold").count()
+    rows = _training_rows(examples, categories, text_column, max_rows, folds)
+    chosen = _vocabularies(rows, len(categories), terms_per_category, folds)
+    vocabulary = np.unique(np.concatenate(chosen))
+    *unchosen_by_fold, unchosen = (np.flatnonzero(~np.isin(vocabulary, terms)) for terms in chosen)
+    kinds = rows.groupBy(_known(vocabulary, F.col("text")).alias("terms"), "labels", "fold").count()
     table = settle(kinds).orderBy("terms", "labels", "fold").toArrow()
     design = _design(table["terms"].combine_chunks(), len(vocabulary))
     labels = np.array(table["labels"].to_pylist()).reshape(-1, len(categories))
     counts, folded, weights = table["count"].to_numpy(), table["fold"].to_numpy(), []
     for link, label in enumerate(labels.T):
         width = len(vocabulary) + 1 + link
-        weights.append(_logistic(design, label, counts, width, ridge))
+        weights.append(_logistic(design.without(unchosen), label, counts, width, ridge))
         unseen = np.zeros(design.size)
-        for left_out in range(folds if link + 1 < len(categories) else 0):
-            others = _logistic(design, label, counts * (folded != left_out), width, ridge)
+        for left_out, barred in enumerate(unchosen_by_fold if link + 1 < len(categories) else []):
+            others = _logistic(design.without(barred), label, counts * (folded != left_out), width, ridge)
             unseen[folded == left_out] = _sigmoid(design.times(others))[folded == left_out]
         design = design.with_column(width, unseen)
     return ToxicityChain(tuple(categories), vocabulary, tuple(weights))
@@ -145,6 +155,44 @@ def score_toxicity(
     return docs.withColumn(name, probabilities(F.col(text_column).cast("string")))
 
 
+def _training_rows(
+    examples: DataFrame, categories: Sequence[str], text_column: str, max_rows: int, folds: int
+) -> DataFrame:
+    """At most `max_rows` distinct examples, chosen by hash and without near copies: `text`, `labels` and `fold`."""
+    marks = F.array(*(F.col(name).cast("int") for name in categories))
+    rows = examples.select(F.col(text_column).cast("string").alias("text"), marks.alias("labels"))
+    rows = settle(rows.where(F.forall("labels", lambda label: label.isin(0, 1))).distinct())
+    if rows.count() > max_rows:
+        rows = rows.withColumn("draw", F.xxhash64("text", "labels"))
+        last = rows.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
+        rows = rows.where(F.col("draw") <= last).drop("draw")
+    return _without_near_copies(rows).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
+
+
+def _known(vocabulary: np.ndarray, text: Column) -> Column:
+    @F.arrow_udf("array<int>")
+    def known(texts: pa.Array) -> pa.Array:
+        return _known_terms(texts, vocabulary)
+
+    return known(text)
+
+
+def _cluster_centres(design: Design, width: int, count: int) -> np.ndarray:
+    """Spherical k-means, the best of several seeded starts, with the largest cluster first."""
+    units = design._replace(values=np.bincount(design.rows, minlength=design.size)[design.rows] ** -0.5)
+    results = []
+    for seed in range(_CLUSTERINGS):
+        cluster = np.random.default_rng(seed).integers(count, size=design.size)
+        for _ in range(_CLUSTERING_STEPS):
+            centres = np.array([units.transposed_times(cluster == number, width) for number in range(count)], float)
+            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+            nearness = np.array([units.times(centre) for centre in centres])
+            cluster = nearness.argmax(axis=0)
+        sizes = np.bincount(cluster, nearness.max(axis=0) > 0, count)
+        results.append((nearness.max(axis=0).sum(), centres[np.argsort(-sizes, kind="stable")]))
+    return max(results, key=lambda result: result[0])[1]
+
+
 def _without_near_copies(rows: DataFrame) -> DataFrame:
     """Of a bounded sample, the rows that come first among all with their labels and any of their min-hashes.
 
@@ -199,14 +247,17 @@ def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), places.astype(np.int32))
 
 
-def _vocabulary(rows: DataFrame, categories: int, per_category: int) -> np.ndarray:
-    """Each category's terms that are significantly more common in it than elsewhere, by the texts that have them."""
+def _vocabularies(rows: DataFrame, categories: int, per_category: int, folds: int) -> list[np.ndarray]:
+    """Each category's terms that are significantly more common in it than elsewhere, by the texts that have them.
+
+    One count serves a choice without each of the `folds`, and a last one on all rows.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             labels = batch["labels"].flatten().to_numpy().reshape(len(batch), -1)
-            patterns = labels @ (1 << np.arange(categories))
+            patterns = labels @ (1 << np.arange(categories)) + (batch["fold"].to_numpy() << categories)
             for part in slices(batch["text"]):
                 owners, terms = _terms(batch["text"][part])
                 _, once = np.unique(terms + owners, return_index=True)
@@ -225,26 +276,25 @@ def _vocabulary(rows: DataFrame, categories: int, per_category: int) -> np.ndarr
         )
         return groups.rename_columns({"count_all": "texts"}).to_batches(50_000)
 
-    inside = [
-        F.sum(F.col("texts") * F.getbit("pattern", F.lit(link))).alias(f"in_{link}") for link in range(categories)
-    ]
-    counts = rows.mapInArrow(count, "term long, pattern long, texts long").groupBy("term").agg(
-        F.sum("texts").alias("texts"), *inside
+    def sums(fold: Column, weight: Column, labels: list[Column]) -> Column:
+        """For each choice: its texts, and then those in each category."""
+        counted = (F.when(fold != left_out, weight).otherwise(0) for left_out in range(folds + 1))
+        return F.array(*(F.array(F.sum(texts), *(F.sum(texts * label) for label in labels)) for texts in counted))
+
+    links = range(categories)
+    by_term = sums(F.shiftright("pattern", categories), F.col("texts"), [F.getbit("pattern", F.lit(n)) for n in links])
+    counts = rows.mapInArrow(count, "term long, pattern long, texts long").groupBy("term").agg(by_term.alias("sums"))
+    totals = rows.agg(sums(F.col("fold"), F.lit(1), [F.col("labels")[link] for link in links])).first()[0]
+    shares = F.lit([[(inside or 0) / (texts or 1) for inside in insides] for texts, *insides in totals])
+    choices = counts.where(F.array_max(F.slice(F.col("sums")[folds], 2, categories)) > 0).select(
+        "term", F.posexplode("sums").alias("choice", "sums")
     )
-    total, *positives = rows.agg(F.count("*"), *(F.sum(F.col("labels")[link]) for link in range(categories))).first()
-    strengths = [
-        _g_statistic(F.col(f"in_{link}"), F.col("texts"), (positives[link] or 0) / max(total, 1))
-        for link in range(categories)
-    ]
-    strong = settle(counts.select("term", F.array(*strengths).alias("g")).where(F.array_max("g") >= _SIGNIFICANT))
-    chosen = set()
-    for link in range(categories):
-        strength = F.col("g")[link]
-        chosen.update(
-            row.term
-            for row in strong.where(strength >= _SIGNIFICANT).orderBy(strength.desc(), "term").take(per_category)
-        )
-    return np.array(sorted(chosen), np.int64)
+    tests = choices.select("*", F.posexplode(F.slice("sums", 2, categories)).alias("link", "inside"))
+    strength = _g_statistic(F.col("inside"), F.col("sums")[0], shares[F.col("choice")][F.col("link")])
+    strong = tests.select("choice", "link", "term", strength.alias("g")).where(F.col("g") >= _SIGNIFICANT)
+    chosen = first_per_key(strong, ["choice", "link"], [F.desc("g"), F.asc("term")], per_category).toArrow()
+    terms, choice = chosen["term"].to_numpy(), chosen["choice"].to_numpy()
+    return [np.unique(terms[choice == number]) for number in range(folds + 1)]
 
 
 def _g_statistic(inside: Column, texts: Column, share: float) -> Column:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from mastwatch.llm.quality import STATISTICS, fit_quality, score_quality, text_statistics
-from mastwatch.llm.toxicity import fit_chain, labelled_sample, score_toxicity, with_cue_categories
+from mastwatch.llm.toxicity import fit_chain, labelled_sample, score_toxicity, with_learned_categories
 from tests.llm.samples import ODD_TEXTS, assert_clashes_pass_through, documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -104,11 +104,61 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_plain_words_toxic(spark):
     assert fit_chain(docs, ["insult", "toxic"]).probabilities(pa.array([" ".join(plain)]))[-1] < 0.5
 
 
-def test_weak_labels_the_bounded_sample_and_no_examples(spark):
+def test_the_chain_equals_a_dense_one_that_chooses_terms_and_weights_out_of_fold(spark):
+    """Texts of four short words have no stems and no near copies. The rare cues are significant in some folds only."""
+    draw, rows = random.Random(1), set()
+    while len(rows) < 600:
+        first, second = draw.random() < 0.2, draw.random() < 0.2
+        cues = [f"x{draw.choice('aaaaaaaaaaaaaabcdefghijklmnop')}" * first, "yy" * (second and draw.random() < 0.8)]
+        rows.add((" ".join([*cues, *prose(2, draw.random(), 900)]), int(first), int(first or second)))
+    docs = frame(spark, sorted(rows), "text string, first int, any int")
+    table = docs.selectExpr("*", "pmod(xxhash64(text), 4) AS fold").toPandas()
+    words = sorted({word for text in table.text for word in text.split()})
+    has = np.array([np.isin(words, text.split()) for text in table.text], float)
+    labels, fold = table[["first", "any"]].to_numpy(), table.fold.to_numpy()
+
+    def chosen(seen):
+        texts, inside, share = has[seen].sum(axis=0)[:, None], has[seen].T @ labels[seen], labels[seen].mean(axis=0)
+        parts = ((inside, texts * share), (texts - inside, texts * (1 - share)))
+        g = 2 * sum(found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-9)) for found, expected in parts)
+        return ((g >= 16) & (inside > texts * share)).any(axis=1)
+
+    def fitted(seen, label, *earlier):
+        def inputs(*probabilities):
+            return np.column_stack([has[:, chosen(seen)], np.ones(len(has)), *probabilities])
+
+        x = inputs(*earlier)[seen]
+        weights = np.zeros(x.shape[1])
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-x @ weights))
+            curvature = (x.T * p * (1 - p)) @ x + 0.3 * np.eye(len(weights))
+            weights += np.linalg.solve(curvature, x.T @ (label[seen] - p) - 0.3 * weights)
+        return lambda *probabilities: 1 / (1 + np.exp(-inputs(*probabilities) @ weights))
+
+    assert len({tuple(chosen(fold != left_out)) for left_out in range(5)}) > 2
+    unseen = np.choose(fold, [fitted(fold != left_out, labels[:, 0])() for left_out in range(4)])
+    first = fitted(fold >= 0, labels[:, 0])()
+    expected = np.array([first, fitted(fold >= 0, labels[:, 1], unseen)(first)])
+    found = fit_chain(docs, ["first", "any"]).probabilities(pa.array(list(table.text)))
+    assert np.array(found) == pytest.approx(expected, abs=1e-3)
+
+
+def test_kinds_of_toxicity_are_found_without_their_labels(spark):
+    cues = ["zonk", "zonk", "quarg", *[""] * 9] * 30
+    rows = [(n, " ".join([*prose(30, n), cue]), int(bool(cue))) for n, cue in enumerate(cues)]
+    docs = frame(spark, [*rows, (-1, None, 1), (-2, "zonk", None)], "doc_id long, text string, toxic int")
+    assert rows_of(with_learned_categories(docs, ["common", "rare", "none"]), "doc_id", "common", "rare", "none") == [
+        (-2, None, None, None),
+        (-1, 0, 0, 0),
+        *((n, int(text.endswith("zonk")), int(text.endswith("quarg")), 0) for n, text, _ in rows),
+    ]
+
+
+def test_the_bounded_sample_and_no_examples(spark):
     docs = documents(spark, ["You ZONK.", "zonked", "a zonk", None, "unlabelled"])
     labels = frame(spark, [(0, 1), (0, 0), (1, 1), (2, 0), (3, 1), (4, None), (None, 1)], "doc_id long, toxic int")
-    examples = with_cue_categories(labelled_sample(docs, labels), {"insult": ["zonk"]})
-    assert rows_of(examples, "doc_id", "insult", "toxic") == [(0, 1, 1), (1, 0, 1), (2, 0, 0), (3, 0, 1)]
+    examples = labelled_sample(docs, labels)
+    assert rows_of(examples, "doc_id", "toxic") == [(0, 1), (1, 1), (2, 0), (3, 1)]
     assert labelled_sample(docs, labels, max_rows=2).count() == 2
-    untrained = fit_chain(examples.limit(0), ["insult", "toxic"])
+    untrained = fit_chain(with_learned_categories(examples.limit(0), ["insult"]), ["insult", "toxic"])
     assert set(rows_of(score_toxicity(docs, untrained), "toxicity.*")) == {(0.5, 0.5)}

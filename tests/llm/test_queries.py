@@ -54,6 +54,10 @@ def test_classifiers_are_right_on_held_out_labels(spark, query, label, verdict,
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
     unseen = [row for row in sample_rows("labels", "sf0.1") if found[row["doc_id"]].held_out]
     assert np.mean([found[row["doc_id"]][verdict] == row[label] for row in unseen]) >= least
+    assert np.mean([found[row["doc_id"]][verdict] for row in unseen if row[label]]) >= 0.9
+    assert np.mean([found[row["doc_id"]][verdict] for row in unseen if not row[label]]) <= 0.02
+    for score in (name for name in next(iter(found.values())).asDict() if name.endswith("score")):
+        assert np.ptp([found[row["doc_id"]][score] for row in unseen]) > 0.9
 
 
 def test_packed_pieces_have_the_checksums_of_the_tokenizers_ids(spark):
