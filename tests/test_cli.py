@@ -96,5 +96,5 @@ def test_a_named_store_is_compacted_and_queried_and_a_folder_reconciled(spark, t
     run("compact", store)
     spark.sql("DROP VIEW from_the_command_line_view")
     spark.sql("DROP TABLE from_the_command_line")
-    run("sql", store, "SELECT count(*) AS n, count(DISTINCT input_file_name()) AS n FROM from_the_command_line_view")
+    run("sql", store, "SELECT count(*) AS n, count(DISTINCT day, load_name) AS n FROM from_the_command_line_view")
     assert "| 28|  2|" in capsys.readouterr().out
