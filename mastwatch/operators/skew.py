@@ -211,7 +211,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         return marked.drop("_key").fillna({"_salts": 1})
 
     # Nothing here is random, so a retried task deals its rows alike. Hashing the partition too spreads copies.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_salts"))
+    hashable = [name for name, kind in facts.dtypes if "variant" not in kind and "map<" not in kind]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_salts"))
     dealt = with_salts(facts).withColumn("_salt", salt)
     copied = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
