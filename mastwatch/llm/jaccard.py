@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastwatch.llm.components import connected_components, overlaps, roots
-from mastwatch.llm.frames import Columns, attach, for_each_group, private_name, row_key, settle
+from mastwatch.llm.frames import attach, private_name, row_key, settle
 from mastwatch.llm.repeats import Entries, entries_of, repeated_entries
+from mastwatch.llm.verification import Verification
 from mastwatch.llm.words import (
     Words,
     binary_array,
     bounds_of,
-    bytes_and_bounds,
     lower_case,
     mix,
     pair_hashes,
@@ -32,7 +31,6 @@ from mastwatch.llm.words import (
     window_hashes,
 )
 
-_SHINGLES_PER_BLOCK = 250_000
 _BAND_GROWTH = 1.5
 # Where the parts of a slot start.
 _BAND_BIT, _SLACK_BIT = 30, 36
@@ -135,7 +133,10 @@ def near_duplicates(
     sets = rows.groupBy("owner").agg(F.min("size").alias("size"), F.min("key").alias("key"))
 
     members = settle(_candidate_groups(texts, scheme, shingles).join(sets, "owner"), shingles // _SHINGLES_PER_SHARED)
-    labels = _verified_components(members, texts, scheme).toDF("owner", "component")
+    wanted = texts.join(members.select("key", "owner").distinct(), "key").dropDuplicates(["key"])
+    n_compared = members.agg(F.sum("size")).first()[0] or 0
+    compared = settle(wanted.select("owner", _shingles(scheme, "text").alias("shingles")), n_compared)
+    labels = Verification(compared, scheme.percent, scheme.block_rows).components(members).toDF("owner", "component")
 
     labelled = attach(rows.distinct(), F.col("owner"), labels, spread_by=F.col("key"))
     labelled = labelled.withColumn("component", F.coalesce("component", "owner"))
@@ -218,7 +219,8 @@ def _candidate_groups(texts: DataFrame, scheme: PartEnum, shingles: int) -> Data
     shared = shared.where(F.size("slots") * max(costs) >= F.shiftright(F.array_min("slots"), _SLACK_BIT))
     entries = shared.select("owner", F.inline(F.arrays_zip("keys", "slots"))).toDF("owner", "signature", "slot")
     holders = entries.groupBy("signature").agg(F.count("*").alias("holders"), F.min("owner").alias("group"))
-    ranked = entries.join(holders, "signature").repartition("owner")
+    # Spark splits a hot signature in this join only once the aggregate is checkpointed.
+    ranked = entries.join(settle(holders, shingles // _SHINGLES_PER_SHARED), "signature").repartition("owner")
 
     commonest_first = [F.desc("holders"), F.desc("signature")]
     place = F.row_number().over(Window.partitionBy("owner", "slot").orderBy(*commonest_first))
@@ -227,57 +229,3 @@ def _candidate_groups(texts: DataFrame, scheme: PartEnum, shingles: int) -> Data
     absorbed = F.sum("cost").over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     kept = ranked.withColumn("cost", cost).withColumn("absorbed", absorbed)
     return kept.where(F.col("absorbed") >= F.shiftright("slot", _SLACK_BIT)).select("group", "owner").distinct()
-
-
-def _verified_components(members: DataFrame, texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The components under exact comparison of the members of each group, in tiles of bounded size.
-
-    A large group is first compared block by block, each block with the group's leader, which connects true near
-    copies in linear time. Only members outside the group's main component then meet all the other blocks.
-    """
-    blocks = F.ceil(F.greatest(F.count("*") / scheme.block_rows, F.sum("size") / _SHINGLES_PER_BLOCK))
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("members"), F.least(blocks, F.count("*")).alias("blocks"), F.min("owner").alias("leader")
-    )
-    groups = groups.where("members > 1")
-    count, shingles = members.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    members = settle(members.join(groups, "group").withColumn("block", F.pmod("owner", "blocks")), count)
-    wanted = texts.join(members.select("key", "owner").distinct(), "key").dropDuplicates(["key"])
-    sets = settle(wanted.select("owner", _shingles(scheme, "text").alias("shingles")), shingles)
-
-    def compare(tile: pa.RecordBatch) -> Columns | None:
-        owners, first = np.unique(tile["owner"].to_numpy(), return_index=True)
-        data, bounds = bytes_and_bounds(tile["shingles"].take(first).cast(pa.large_binary()))
-        sizes = np.diff(bounds) // 8
-        common = overlaps(len(owners), np.repeat(np.arange(len(owners)), sizes), data.view(np.uint64)).astype(np.int64)
-        root = roots(len(owners), *np.nonzero(100 * common >= scheme.percent * (sizes[:, None] + sizes - common)))
-        linked = root != np.arange(len(owners))
-        return {"a": owners[root[linked]], "b": owners[linked]} if linked.any() else None
-
-    def links_in(tiles: DataFrame) -> DataFrame:
-        return for_each_group(tiles.join(sets, "owner"), ["group", "block", "visit"], compare, "a long, b long")
-
-    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    own = F.when(F.col("owner") == F.col("leader"), every_block).otherwise(F.array("block"))
-    first_tiles = members.select("owner", "group", F.explode(own).alias("block"), F.lit(0).alias("visit"))
-    labels = connected_components(links_in(first_tiles), count)
-    split = members.where("blocks > 1")
-    if split.isEmpty():
-        return labels
-
-    labels = settle(labels, count)
-    split = split.join(labels.toDF("owner", "component"), "owner", "left")
-    split = split.withColumn("component", F.coalesce("component", "owner"))
-    counts = split.groupBy("group", "component").count()
-    mains = counts.groupBy("group").agg(F.max(F.struct("count", "component")).alias("main"))
-    visits = F.ceil(F.col("blocks") * (F.col("members") - F.col("main.count")) / F.col("members"))
-    unsettled = settle(split.join(mains, "group").withColumn("visits", visits).where("visits > 0"), count)
-    if unsettled.isEmpty():
-        return labels
-    hosts = unsettled.select(
-        "owner", "group", "block", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit")
-    )
-    visitors = unsettled.where(F.col("component") != F.col("main.component")).select(
-        "owner", "group", F.explode(every_block).alias("block"), F.pmod(F.xxhash64("owner"), "visits").alias("visit")
-    )
-    return connected_components(links_in(hosts.union(visitors)).union(labels), count)

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from mastwatch.llm.jaccard import PartEnum, drop_near_duplicates, near_duplicates
+from mastwatch.llm.verification import Verification
 from tests.llm.samples import (
     ODD_TEXTS,
     assert_clashes_pass_through,
@@ -53,6 +54,37 @@ def test_components_equal_those_of_all_pairs(spark, scheme):
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == list(zip(range(len(texts)), map(len, sets), first))
 
 
+def templated(count, edits=(4,)):
+    draw, texts = random.Random(count), []
+    for number in range(count):
+        words = prose(200, 5, 10**6)
+        for place in draw.sample(range(200), draw.choice(edits)):
+            words[place] = f"own{number}_{place}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def templated_components(texts):
+    """No two texts share a shingle that the template lacks, so one matrix product gives all intersections."""
+    sets, template = list(map(shingles, texts)), shingles(" ".join(prose(200, 5, 10**6)))
+    held = np.array([[shingle in one for shingle in template] for one in sets], np.float32)
+    left, right = np.nonzero(180 * (held @ held.T) >= 80 * 2 * len(template))
+    first = np.arange(len(texts))
+    while (first[left] != first[right]).any():
+        np.minimum.at(first, left, first[right])
+    return list(enumerate(first.tolist()))
+
+
+def test_pages_of_one_template_meet_once_and_hopeless_ones_not_at_all(spark, monkeypatch):
+    links, sent = Verification._links, []
+    monkeypatch.setattr(Verification, "_links", lambda *given: sent.append(given[1].count()) or links(*given))
+    texts = templated(3000, edits=(4, 7))
+    found = near_duplicates(documents(spark, texts), PartEnum(block_rows=100))
+    assert rows_of(found, "doc_id", "component_id") == templated_components(texts)
+    # About 1,500 pages may link. They fill three blocks, in one pool rather than in a dozen groups.
+    assert 0 < sent[1] < 3 * 1700
+
+
 @pytest.mark.parametrize("size", [4, 8, 12, 36, 100, 228, 1000])
 def test_sets_exactly_at_the_threshold_share_a_signature(size):
     scheme = PartEnum(width=1)
