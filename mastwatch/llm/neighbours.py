@@ -1,54 +1,60 @@
-"""Nearest neighbours by inner product: a block matrix join on int8 codes whose error bounds make it exact."""
+"""Nearest neighbours by inner product: a block matrix join on int8 codes whose error bounds make it exact.
+
+Only codes are sent to every meeting of a block of queries with a block of candidates. The original vectors travel
+afterwards: a candidate's once, and a query's to the few blocks in which it has survivors.
+"""
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.llm.frames import Columns, for_each_group, settle
 from mastwatch.llm.vectors import is_usable, matrix
+from mastwatch.operators.skew import lookup_join
 
-_TILE_QUERIES, _TILE_CANDIDATES = 256, 2048
-_PRODUCTS_AT_A_TIME = 2**20
+_VALUES_AT_A_TIME = 2**20
 # A short vector takes as much of a block as one of this length, since its heap is no smaller.
 _LEAST_WEIGHT = 64
 _ROUNDING = 1e-12
-
-# The best candidates so far as (score, -id), so that the worst is on top and ties go to the smaller id.
-Heap = list[tuple[float, int]]
+# Among near copies, all survive. Beyond this many per wanted neighbour, the whole block is recomputed instead.
+_LISTED_PER_NEIGHBOUR = 16
+_CODED_DDL = "length int, block int, ids binary, codes binary, measures binary"
 
 
 @dataclass(frozen=True)
 class Quantised:
-    """Vectors, each also as `scale` times its int8 `codes`, which lies at the distance `error` from it."""
+    """Vectors as `scale` times their int8 `codes`, which lies at the distance `error` from an original of `norm`."""
 
-    ids: np.ndarray
-    vectors: np.ndarray
     codes: np.ndarray
     scale: np.ndarray
     error: np.ndarray
     norm: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> "Quantised":
+    def of(cls, vectors: np.ndarray) -> "Quantised":
         scale = np.abs(vectors).max(axis=1) / 127
         codes = np.rint(vectors / scale[:, None]).astype(np.int8)
         error = np.linalg.norm(vectors - codes * scale[:, None], axis=1)
-        return cls(ids, vectors, codes, scale, error, np.linalg.norm(vectors, axis=1))
+        return cls(codes, scale, error, np.linalg.norm(vectors, axis=1))
 
-    def bounds(self, other: "Quantised") -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of all inner products with `other`, by Cauchy-Schwarz on the two errors."""
+    def tiles(self, other: "Quantised") -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For some rows at a time, lower and upper bounds of their inner products with `other`, by Cauchy-Schwarz."""
         # NumPy multiplies integer matrices slowly, and these float types hold the integer sums exactly.
         exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
-        estimate = (self.codes.astype(exact) @ other.codes.astype(exact).T) * np.outer(self.scale, other.scale)
+        columns, theirs = other.codes.astype(exact).T, np.stack([other.error, other.norm])
         own = np.column_stack([self.norm + self.error, self.error + _ROUNDING * self.norm])
-        margin = own @ np.stack([other.error, other.norm])
-        return estimate - margin, estimate + margin
+        for rows in _portions(len(self.codes), len(other.codes)):
+            estimate = (self.codes[rows].astype(exact) @ columns) * np.outer(self.scale[rows], other.scale)
+            margin = own[rows] @ theirs
+            yield rows, estimate - margin, estimate + margin
 
 
 def nearest_neighbours(
@@ -57,7 +63,7 @@ def nearest_neighbours(
     k: int = 20,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_values: int = 2**19,
+    block_values: int = 2**22,
 ) -> DataFrame:
     """Each query's `k` candidates of largest inner product, or all if fewer: `query_id`, `rank`, the id and `score`.
 
@@ -70,88 +76,134 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    (asking, asking_blocks), (offered, offered_blocks) = (
-        _blocks(side, id_column, vector_column, block_values) for side in (queries, candidates)
-    )
+    asking, n_rows = _blocks(queries, id_column, vector_column, block_values, at_least=1)
+    cores_per_row = math.ceil(candidates.sparkSession.sparkContext.defaultParallelism / n_rows)
+    offered, n_columns = _blocks(candidates, id_column, vector_column, block_values, at_least=cores_per_row)
 
-    def meeting(side: DataFrame, is_query: bool, own: str, other: str, blocks: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(other)
-        return side.select("*", F.lit(is_query).alias("is_query"), every).withColumnRenamed("block", own)
-
-    def search(rows: pa.RecordBatch) -> Columns | None:
-        ids, vectors = rows["id"].to_numpy(), matrix(rows["vector"])
-        is_query = rows["is_query"].to_numpy(zero_copy_only=False)
-        if is_query.all() or not is_query.any():
+    def shortlist(cell: pa.RecordBatch) -> Columns | None:
+        if len(cell) < 2:
             return None
-        left = _tiles(ids[is_query], vectors[is_query], _TILE_QUERIES)
-        right = _tiles(ids[~is_query], vectors[~is_query], _TILE_CANDIDATES)
-        found = [sorted(heap, reverse=True) for tile in left for heap in _best(tile, right, k)]
+        (ids, offers), (query_ids, asks) = map(_decoded, cell.sort_by("is_query").to_pylist())
+        lists = [
+            _shortlist(ids != query_id, *bounds, k)
+            for rows, lower, upper in asks.tiles(offers)
+            for query_id, *bounds in zip(query_ids[rows], lower, upper)
+        ]
+        surest, hope, survivors = zip(*lists)
         return {
-            "query_id": ids[is_query],
-            "scores": pa.array([[score for score, _ in best] for best in found], pa.list_(pa.float64())),
-            "ids": pa.array([[-negated for _, negated in best] for best in found], pa.list_(pa.int64())),
+            "id": query_ids,
+            "block": pa.repeat(cell["column"][0], len(lists)),
+            "surest": pa.array(surest, pa.list_(pa.float64())),
+            "hope": np.array(hope),
+            "survivors": pa.array(survivors, pa.list_(pa.int32())),
         }
 
+    def keep_hopeful(lists: pa.RecordBatch) -> Columns:
+        kept = lists.filter(~(lists["hope"].to_numpy() < _kth_largest(lists["surest"].flatten().to_numpy(), k)))
+        return {name: kept[name] for name in ("id", "block", "survivors")}
+
     def merge(lists: pa.RecordBatch) -> Columns | None:
         runs = map(zip, lists["scores"].to_pylist(), lists["ids"].to_pylist())
         best = list(islice(heapq.merge(*runs, key=lambda pair: (-pair[0], pair[1])), k))
         if not best:
             return None
-        scores, ids = zip(*best)
-        query_ids, ranks = np.repeat(lists["query_id"][0].as_py(), len(best)), np.arange(
-            1, len(best) + 1, dtype=np.int32
-        )
-        return {"query_id": query_ids, "rank": ranks, "id": np.array(ids), "score": np.array(scores)}
-
-    tiles = meeting(asking, True, "row", "column", offered_blocks).unionByName(
-        meeting(offered, False, "column", "row", asking_blocks)
+        scores, ids = map(np.array, zip(*best))
+        ranks = np.arange(1, len(best) + 1, dtype=np.int32)
+        return {"query_id": pa.repeat(lists["query_id"][0], len(best)), "rank": ranks, "id": ids, "score": scores}
+
+    rows = for_each_group(asking, ["length", "block"], _coded, _CODED_DDL, n_rows).selectExpr(
+        "*", "true AS is_query", "block AS row", f"explode(sequence(0, {n_columns - 1})) AS column"
     )
-    lists = for_each_group(
-        tiles, ["length", "row", "column"], search, "query_id long, scores array<double>, ids array<long>"
+    columns = for_each_group(offered, ["length", "block"], _coded, _CODED_DDL, n_columns).selectExpr(
+        "*", "false AS is_query", f"explode(sequence(0, {n_rows - 1})) AS row", "block AS column"
     )
-    merged = for_each_group(lists, ["query_id"], merge, "query_id long, rank int, id long, score double")
+    cells, listed = n_rows * n_columns, "id long, block int, surest array<double>, hope double, survivors array<int>"
+    lists = for_each_group(rows.union(columns), ["length", "row", "column"], shortlist, listed, cells)
+    hopeful = for_each_group(lists, ["id"], keep_hopeful, "id long, block int, survivors array<int>", cells)
+    best = _recomputed(settle(hopeful.join(asking.drop("block"), "id")), offered, k, block_values)
+    merged = for_each_group(best, ["query_id"], merge, "query_id long, rank int, id long, score double", n_rows)
     return merged.withColumnRenamed("id", id_column)
 
 
-def _blocks(rows: DataFrame, id_column: str, vector_column: str, block_values: int) -> tuple[DataFrame, int]:
+def _blocks(
+    rows: DataFrame, id_column: str, vector_column: str, block_values: int, at_least: int
+) -> tuple[DataFrame, int]:
     items = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     items = items.where(F.isnotnull("id") & is_usable(F.col("vector"))).groupBy("id").agg(
         F.min("vector").alias("vector")
     )
     items = settle(items.withColumn("length", F.size("vector")))
     values = items.agg(F.sum(F.greatest("length", F.lit(_LEAST_WEIGHT)))).first()[0] or 1
-    blocks = math.ceil(values / block_values)
+    blocks = max(at_least, math.ceil(values / block_values))
     return items.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), blocks
 
 
-def _tiles(ids: np.ndarray, vectors: np.ndarray, size: int) -> list[Quantised]:
-    return [
-        Quantised.of(ids[first : first + size], vectors[first : first + size]) for first in range(0, len(ids), size)
-    ]
-
-
-def _best(queries: Quantised, tiles: list[Quantised], k: int) -> list[Heap]:
-    """A pair survives if its upper bound reaches a score that `k` other candidates are known to have."""
-    heaps: list[Heap] = [[] for _ in queries.ids]
-    for tile in tiles:
-        lower, upper = queries.bounds(tile)
-        others = queries.ids[:, None] != tile.ids
-        floor = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-        if np.isinf(floor).any() and len(tile.ids) >= k:
-            floor = np.maximum(floor, np.partition(np.where(others, lower, -np.inf), -k, axis=1)[:, -k])
-        row, column = np.nonzero(others & ~(upper < floor[:, None]))
-        scores, ids = _inner_products(queries.vectors, row, tile.vectors, column), tile.ids[column]
-        order = np.lexsort((ids, -scores, row))
-        order = order[np.arange(len(order)) - np.searchsorted(row, row[order]) < k]
-        for query, score, candidate in zip(row[order].tolist(), scores[order].tolist(), ids[order].tolist()):
-            (heapq.heappush if len(heaps[query]) < k else heapq.heappushpop)(heaps[query], (score, -candidate))
-    return heaps
-
-
-def _inner_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Summed in one fixed order, so that equal vectors get equal scores in whatever tile they lie."""
-    scores, step = np.zeros(len(rows)), max(1, _PRODUCTS_AT_A_TIME // left.shape[1])
-    for first in range(0, len(rows), step):
-        some = slice(first, first + step)
-        scores[some] = np.cumsum(left[rows[some]] * right[columns[some]], axis=1)[:, -1]
+def _coded(block: pa.RecordBatch) -> Columns:
+    """A block as one row, in the order of its ids."""
+    block = block.sort_by("id")
+    parts = [Quantised.of(matrix(block["vector"][rows])) for rows in _portions(len(block), block["length"][0].as_py())]
+    codes = np.vstack([part.codes for part in parts])
+    measures = np.hstack([[part.scale, part.error, part.norm] for part in parts])
+    packed = {"ids": block["id"].to_numpy(), "codes": codes, "measures": measures}
+    return {"length": block["length"][:1], "block": block["block"][:1]} | {
+        name: [values.tobytes()] for name, values in packed.items()
+    }
+
+
+def _decoded(block: dict) -> tuple[np.ndarray, Quantised]:
+    codes = np.frombuffer(block["codes"], np.int8).reshape(-1, block["length"])
+    return np.frombuffer(block["ids"], np.int64), Quantised(codes, *np.frombuffer(block["measures"]).reshape(3, -1))
+
+
+def _shortlist(is_other: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int):
+    """A query's `k` highest lower bounds in a block, its highest upper bound, and the places of the survivors.
+
+    A candidate survives if its upper bound reaches a score that `k` candidates are known to have.
+    """
+    lower = lower[is_other & ~np.isnan(lower)]
+    surest = np.partition(lower, -k)[-k:].copy() if len(lower) > k else lower
+    survivors = np.flatnonzero(is_other & ~(upper < _kth_largest(surest, k))).astype(np.int32)
+    is_short = len(survivors) <= _LISTED_PER_NEIGHBOUR * k
+    return surest, upper[survivors].max(initial=-np.inf), survivors if is_short else None
+
+
+def _recomputed(requests: DataFrame, offered: DataFrame, k: int, block_values: int) -> DataFrame:
+    """Per query and block, the `scores` and `ids` of its best survivors. A block in great demand serves in shards."""
+
+    def score(rows: pa.RecordBatch) -> Columns:
+        asked, block = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"])).sort_by("id")
+        ids, vectors, found = block["id"].to_numpy(), matrix(block["vector"]), []
+        for query_id, query, listed in zip(asked["id"].to_numpy(), matrix(asked["vector"]), asked["survivors"]):
+            places = listed.values.to_numpy() if listed.is_valid else np.flatnonzero(ids != query_id)
+            scores = _inner_products(query, vectors, places)
+            order = np.argsort(-scores, kind="stable")[:k]
+            found.append((scores[order], ids[places[order]]))
+        scores, ids = zip(*found)
+        lists = {"scores": pa.array(scores, pa.list_(pa.float64())), "ids": pa.array(ids, pa.list_(pa.int64()))}
+        return {"query_id": asked["id"], **lists}
+
+    keys, weight = ["length", "block"], F.greatest("length", F.lit(_LEAST_WEIGHT))
+    demand = settle(requests.groupBy(*keys).agg(F.ceil(F.sum(weight) / block_values).alias("shards")))
+    asking = lookup_join(requests, demand, keys).selectExpr("*", "true AS is_query", "pmod(hash(id), shards) AS shard")
+    serving = lookup_join(offered, demand, keys).selectExpr(
+        "*", "false AS is_query", "explode(sequence(0, shards - 1)) AS shard"
+    )
+    both, tasks = asking.unionByName(serving, allowMissingColumns=True), demand.agg(F.sum("shards")).first()[0] or 1
+    return for_each_group(both, [*keys, "shard"], score, "query_id long, scores array<double>, ids array<long>", tasks)
+
+
+def _inner_products(query: np.ndarray, vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Summed in one fixed order, so that equal vectors get equal scores in whatever block they lie."""
+    scores = np.zeros(len(places))
+    for some in _portions(len(places), len(query)):
+        scores[some] = np.cumsum(query * vectors[places[some]], axis=1)[:, -1]
     return scores
+
+
+def _kth_largest(values: np.ndarray, k: int) -> float:
+    return np.partition(values, -k)[-k] if len(values) >= k else -np.inf
+
+
+def _portions(rows: int, values_per_row: int) -> Iterator[slice]:
+    step = max(1, _VALUES_AT_A_TIME // values_per_row)
+    return (slice(first, first + step) for first in range(0, rows, step))
