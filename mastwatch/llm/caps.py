@@ -19,6 +19,7 @@ from mastwatch.llm.components import connected_components, overlaps, roots
 from mastwatch.llm.frames import Columns, attach, for_each_group, row_key, settle
 from mastwatch.llm.vectors import is_usable, matrix, unit_rows
 from mastwatch.llm.words import bounds_of
+from mastwatch.operators.skew import rows_per_task
 
 # Filters of one code share words and so tend to fail together: many codes with short lists are cheapest.
 _FILTERS_PER_CODE = 1
@@ -27,6 +28,9 @@ _LARGEST_CAP = 1e-3
 _LONGEST_SUBCODE = 1024
 _TRIAL_PAIRS = 2000
 _ROWS_AT_A_TIME = 256
+# Chance alone hardly puts this many vectors in one filter.
+_CROWDED = 6 * _VECTORS_PER_FILTER
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -129,7 +133,9 @@ def near_duplicate_vectors(
         value or 0 for value in points.groupBy("scope").count().agg(F.max("count"), F.sum("count")).first()
     )
     codes = ProductCodes.design(largest, cosine, recall, seed)
-    found = settle(_verified(points, codes, cosine, block_rows), count * codes.codes * _FILTERS_PER_CODE)
+    entries = count * codes.codes * _FILTERS_PER_CODE
+    points = _with_balls(_decoded(points, codes), cosine, entries)
+    found = settle(_verified(points, cosine, block_rows, entries).union(_links_in_balls(points, count)), entries)
 
     labels = connected_components(found.select("node", "root"), count)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -140,10 +146,10 @@ def near_duplicate_vectors(
         count,
     )
     firsts = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
-    results = labelled.join(firsts, "component").select("node", "n_links", "component_id")
+    results = labelled.join(settle(firsts, count), "component").select("node", "n_links", "component_id")
 
     # Rows that take no part look up keys of their own, which spreads them and finds nothing.
-    marked = attach(rows, F.coalesce(node, row_key(id_column, vector_column)), results)
+    marked = attach(rows, F.coalesce(node, row_key(id_column, vector_column)), results, F.col(id_column))
     component_id = F.coalesce("component_id", id_column)
     return marked.withColumns(
         {
@@ -154,25 +160,66 @@ def near_duplicate_vectors(
     )
 
 
-def _verified(points: DataFrame, codes: ProductCodes, cosine: float, block_rows: int) -> DataFrame:
-    """Per tile and linked `node`: the weight of its `links` there, and the `root` of its tree of them.
-
-    A pair counts only in the first filter that both pass, so the counts add up without listing any pair.
-    """
+def _decoded(points: DataFrame, codes: ProductCodes) -> DataFrame:
+    """Add the `filters` that each point passes, each scope having its own."""
 
     @F.arrow_udf("array<long>")
     def decode(vectors: pa.Array) -> pa.Array:
         return codes.filters(vectors)
 
+    scoped = F.transform("filters", lambda passed: F.xxhash64("scope", passed))
+    return settle(points.withColumn("filters", decode("vector")).withColumn("filters", scoped))
+
+
+def _with_balls(points: DataFrame, cosine: float, entries: int) -> DataFrame:
+    """Add `ball`: the first point of a point's most crowded filter if that is within half the linking angle, and
+    else the point itself. Any two points of one ball link, so a cluster of near copies needs no comparing."""
+
+    @F.arrow_udf("boolean")
+    def is_close(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        lengths, close = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), bool)
+        for rows in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+            own, centre = (unit_rows(matrix(side.take(rows))) for side in (vectors, centres))
+            close[rows] = (own * centre).sum(axis=1) > math.sqrt((1 + cosine) / 2) + _ROUNDING
+        return pa.array(close)
+
+    passed = points.select("node", F.explode("filters").alias("filter"))
+    crowds = passed.groupBy("filter").agg(F.expr("struct(count(*) AS size, min(node) AS first) AS crowd"))
+    crowds = settle(crowds.where(F.col("crowd.size") > _CROWDED), entries)
+    if crowds.isEmpty():
+        return points.withColumn("ball", F.col("node"))
+    nearest = settle(passed.join(crowds, "filter").groupBy("node").agg(F.max("crowd")["first"].alias("ball")), entries)
+    centres = points.select(F.col("node").alias("ball"), F.col("vector").alias("centre"))
+    inside = nearest.join(points, "node").join(centres, "ball").where(is_close("vector", "centre"))
+    marked = points.join(settle(inside.select("node", "ball"), entries), "node", "left")
+    return settle(marked.withColumn("ball", F.coalesce("ball", "node")), entries)
+
+
+def _links_in_balls(points: DataFrame, count: int) -> DataFrame:
+    balls = points.groupBy("ball").agg(F.sum("weight").alias("total"), F.count("*").alias("points"))
+    return points.join(settle(balls.where("points > 1"), count), "ball").selectExpr("node", "ball", "total - weight")
+
+
+def _verified(points: DataFrame, cosine: float, block_rows: int, entries: int) -> DataFrame:
+    """Per tile and linked `node`: the weight of its `links` to other balls there, and the `root` of its tree of them.
+
+    A pair counts only in the first filter that both pass, so the counts add up without listing any pair. The blocks
+    of a filter's largest ball meet only the other blocks. Aggregates are checkpointed before they are joined, since
+    only then does Spark split a hot filter.
+    """
+
     def compare(tile: pa.RecordBatch) -> Columns | None:
-        units, block = unit_rows(matrix(tile["vector"])), tile["block"].to_numpy()
+        owners = np.repeat(np.arange(len(tile)), tile["earlier"].value_lengths().to_numpy())
+        earlier, block, ball = tile["earlier"].flatten().to_numpy(), tile["block"].to_numpy(), tile["ball"].to_numpy()
+        if len(tile) > _CROWDED and np.unique_counts(earlier).counts.max(initial=0) == len(tile):
+            return None
+        units = unit_rows(matrix(tile["vector"]))
         near = np.triu(units @ units.T >= cosine, 1)
         if not near.any():
             return None
+        near &= (ball[:, None] != ball) & (overlaps(len(tile), owners, earlier) == 0)
         if tile["low"][0] != tile["high"][0]:
             near &= block[:, None] != block
-        owners = np.repeat(np.arange(len(tile)), tile["earlier"].value_lengths().to_numpy())
-        near &= overlaps(len(tile), owners, tile["earlier"].flatten().to_numpy()) == 0
         left, right = np.nonzero(near)
         nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
         links = np.bincount(left, weights[right], len(tile)) + np.bincount(right, weights[left], len(tile))
@@ -180,26 +227,27 @@ def _verified(points: DataFrame, codes: ProductCodes, cosine: float, block_rows:
         root = roots(len(tile), left, right)
         return {"node": nodes[linked], "root": nodes[root[linked]], "links": links[linked].astype(np.int64)}
 
-    decoded = points.withColumn("filters", decode("vector"))
-    scoped = F.transform("filters", lambda passed: F.xxhash64("scope", passed))
-    decoded = settle(decoded.select("node", "weight", "vector", scoped.alias("filters")))
-    entries = decoded.select("node", F.explode("filters").alias("filter"))
-    sizes = entries.groupBy("filter").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / block_rows)
-    meetings = entries.join(sizes, "filter").select(
+    passed = points.select("node", "ball", F.explode("filters").alias("filter"))
+    main = F.max(F.when(F.col("count") > _CROWDED, F.struct("count", "ball")))
+    sizes = passed.groupBy("filter", "ball").count().groupBy("filter").agg(
+        F.sum("count").alias("size"), F.count("*").alias("balls"), main.alias("main")
+    )
+    inner = F.ceil(F.col("main.count") / block_rows)
+    outer = F.ceil((F.col("size") - F.zeroifnull("main.count")) / block_rows)
+    is_inner = F.col("ball") == F.col("main.ball")
+    met = F.when(is_inner, outer).otherwise(outer + F.zeroifnull(inner))
+    meetings = passed.join(settle(sizes.where("balls > 1"), entries), "filter").select(
         "node",
         "filter",
-        F.pmod("node", blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        F.when(is_inner, outer + F.pmod("node", inner)).otherwise(F.pmod("node", outer)).alias("block"),
+        F.explode(F.sequence(F.lit(0), met - 1)).alias("other"),
     )
-    tiles = meetings.join(decoded, "node").select(
+    tiles = meetings.join(points, "node").select(
         "filter",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
-        "block",
-        "node",
-        "weight",
-        "vector",
+        *("block", "node", "ball", "weight", "vector"),
         F.filter("filters", lambda other: other < F.col("filter")).alias("earlier"),
     )
-    return for_each_group(tiles, ["filter", "low", "high"], compare, "node long, root long, links long")
+    tasks = entries // rows_per_task(points.sparkSession)
+    return for_each_group(tiles, ["filter", "low", "high"], compare, "node long, root long, links long", tasks)

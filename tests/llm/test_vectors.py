@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from mastwatch.llm import caps
 from mastwatch.llm.caps import ProductCodes, near_duplicate_vectors
 from mastwatch.llm.neighbours import Quantised, nearest_neighbours
+from mastwatch.llm.queries import vector_components
 from mastwatch.llm.vectors import unit_rows
 from tests.llm.samples import assert_clashes_pass_through, first_reachable, with_clashes
 from tests.support import INF, NAN, frame, rows_of
@@ -21,12 +23,12 @@ def random():
 
 def test_int8_bounds_enclose_the_inner_products_closely(random):
     left, right = (random.normal(size=(60, 48)) * 10.0 ** random.integers(-20, 20, (60, 1)) for _ in range(2))
-    lower, upper = Quantised.of(np.arange(60), left).bounds(Quantised.of(np.arange(60), right))
+    ((_, lower, upper),) = Quantised.of(left).tiles(Quantised.of(right))
     assert (lower <= left @ right.T).all() and (left @ right.T <= upper).all()
     assert (upper - lower < 0.05 * np.outer(*(np.linalg.norm(side, axis=1) for side in (left, right)))).all()
 
 
-@pytest.mark.parametrize("block_values", [2**19, 2**15])
+@pytest.mark.parametrize("block_values", [2**19, 2**15, 2**12])
 def test_neighbours_equal_brute_force_with_ties_and_uneven_norms(spark, random, block_values):
     vectors = (random.normal(size=(2600, 16)) * random.uniform(0.5, 2, (2600, 1))).astype(np.float32)
     vectors[100:900] = 2 * vectors[100]
@@ -95,6 +97,26 @@ def test_links_and_components_equal_brute_force(spark, random, block_rows):
     ]
 
 
+def test_the_query_finds_planted_near_copies_and_does_not_compare_a_tight_cluster(spark, random, tmp_path, monkeypatch):
+    vectors = random.normal(size=(6000, 64))
+    vectors[:3000] = vectors[0] + random.normal(0, 0.05, (3000, 64))
+    vectors[3000:3020] = vectors[0] + random.normal(0, 0.35, (20, 64))
+    vectors[4000:5000] = vectors[5000:] + random.normal(0, 0.33, (1000, 64))
+    vectors[10:30] = vectors[5]
+    vectors = vectors.astype(np.float32)
+    frame(spark, zip(range(6000), vectors.tolist(), [0] * 6000), DDL).write.parquet(f"{tmp_path}/embeddings.parquet")
+    grouped, sent = caps.for_each_group, []
+    monkeypatch.setattr(caps, "for_each_group", lambda *given: sent.append(given[0]) or grouped(*given))
+    found = vector_components(spark, str(tmp_path)).orderBy("vec_id").toPandas()
+
+    units = unit_rows(vectors.astype(float))
+    links = (units @ units.T >= 0.93).sum(axis=1) - 1
+    assert (found.n_links <= links).all() and found.n_links[4000:].sum() >= 0.99 * links[4000:].sum() > 1000
+    assert (found.n_links[:3000] >= 2999).all() and set(found.component_id[:3000]) == {0}
+    assert found.n_links[3000:3020].sum() >= 0.95 * links[3000:3020].sum()
+    assert sent[0].where("node < 3000").groupBy("node", "filter").count().groupBy().avg("count").first()[0] < 1.1
+
+
 def test_deduplicating_odd_rows_and_no_rows(spark):
     rows = [
         (1, [1.0, 0.0], 0),
