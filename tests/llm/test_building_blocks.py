@@ -42,7 +42,9 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
 
 
 @pytest.mark.parametrize("copies_count, expected", [(True, 9_000_000), (False, 0), (False, 10**9), (True, 10**12)])
-def test_repeated_entries_are_found_within_and_across_tasks(spark, copies_count, expected):
+def test_repeated_entries_are_found_within_and_across_tasks(spark, monkeypatch, copies_count, expected):
+    # The hops of a huge corpus, but not its hundreds of thousands of tasks.
+    monkeypatch.setattr("mastwatch.llm.repeats._BUCKETS_PER_TASK", 10**5)
     draw = random.Random(1)
     entries = [(draw.randrange(-900, 900), owner, draw.randrange(9)) for owner in range(-400, 400)]
     entries += [(5000, owner, 0) for owner in range(300)] + [(6000, 1, 1)] * 9
