@@ -48,8 +48,9 @@ def rejected_documents(store: ReadingStore) -> Table:
     return store.beside("rejected_documents").create(f"{SCHEMAS['kpi_documents']}, reason string")
 
 
-def index_documents(documents: DataFrame, store: ReadingStore, step: Step | None = None) -> None:
-    """Append JSON documents. Those with bad JSON, a bad date or a bad location go to `rejected_documents`."""
+def index_documents(documents: DataFrame, store: ReadingStore, step: Step | None = None) -> Table:
+    """Append JSON documents. Returns the `rejected_documents`, which take those with bad JSON, dates or locations."""
+    refused = rejected_documents(store)
     with parsing_documents(documents) as checked:
-        routed = checked.withColumn(OUTCOME, F.when(F.isnotnull("reason"), "refused"))
-        store.load(routed, step, refused=rejected_documents(store))
+        store.load(checked.withColumn(OUTCOME, F.when(F.isnotnull("reason"), "refused")), step, refused=refused)
+    return refused

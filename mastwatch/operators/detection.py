@@ -237,6 +237,10 @@ def _fit_autoencoders(rows: DataFrame, moments: DataFrame, network: Autoencoder)
     models = moments.withColumn("state", F.lit(None).cast("array<double>"))
     schema, columns = f"{models.schema.toNullable().toDDL()}, weights array<double>", models.columns
     row_bytes = 8 * sum(F.zeroifnull(F.array_size(name)) for name in ("mean", "std", "correlation", "state"))
+    if is_small(rows):
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _KEY)
+    # Every portion gives thousands of sums, so portions should be few and large.
+    rows = rows.sortWithinPartitions(_KEY)
     for _ in range(network.rounds):
         totals = (
             _with_models(rows, models.select(columns), row_bytes, add_up, f"{_KEY} string, sums array<double>")

@@ -89,11 +89,11 @@ def data_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting documents into a new store, and tell what became of each."""
     store = ReadingStore(spark, new_folder(spark, "store"))
-    loading.index_documents(read_table(spark, data_dir, "kpi_documents"), store)
+    refused = loading.index_documents(read_table(spark, data_dir, "kpi_documents"), store)
     stored = store.readings.read().selectExpr(
         "source_id AS document_id", "'stored' AS outcome", "ts", "cell_name", "location.*", "prb_load_dl"
     )
-    rejected = loading.rejected_documents(store).read().selectExpr("document_id", "reason AS outcome")
+    rejected = refused.read().selectExpr("document_id", "reason AS outcome")
     return stored.unionByName(rejected, allowMissingColumns=True)
 
 
