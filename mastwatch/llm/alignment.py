@@ -85,8 +85,9 @@ def align_tokenizers(
     Texts are encoded once, into the shared folder. The most frequent pairs are broadcast, as many as fit in
     `spark.mastwatch.broadcastBytes`. Links of any others find their counts by a join, in which no key can be hot.
     """
-    encoded = _encoded(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), tokenizers)
-    linker, id_ddl = _linker(tokenizers), f"id {encoded.schema['id'].dataType.simpleString()}"
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    linker, id_ddl = _linker(tokenizers), f"id {texts.schema['id'].dataType.simpleString()}"
+    encoded = _encoded(texts, tokenizers, id_ddl)
     pairs = _pair_counts(encoded, linker)
     frequent = F.col("count") >= (least := _least_broadcast_count(pairs))
     documents = _documents(encoded, linker, pairs.where(frequent), max(map(len, tokenizers.entries.values())), id_ddl)
@@ -99,18 +100,20 @@ def align_tokenizers(
     )
 
 
-def _encoded(texts: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+def _encoded(texts: DataFrame, tokenizers: TokenizerPair, id_ddl: str) -> DataFrame:
     """Each row's number `row`, its `id` and its packed ids `a` and `b`."""
     own_tokenizers = per_worker(texts.sparkSession, tokenizers)
 
-    @F.arrow_udf("a binary, b binary")
-    def encode(column: pa.Array) -> pa.Array:
-        parts = [own_tokenizers().encode(column[part]) for part in slices(column, _ENCODED_BYTES)]
-        sides = [pa.concat_arrays([packed(ids[side]) for ids in parts]).cast(pa.binary()) for side in _SIDES]
-        return pa.StructArray.from_arrays(sides, _SIDES)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[part] for part in slices(batch["text"], _ENCODED_BYTES)):
+                ids = own_tokenizers().encode(rows["text"])
+                yield pa.record_batch({"id": rows["id"]} | {side: packed(ids[side]) for side in _SIDES})
+                # Arrow would keep the pages of its large temporary arrays, hundreds of megabytes in each worker.
+                pa.default_memory_pool().release_unused()
 
-    rows = texts.select("id", encode(F.col("text").cast("string")).alias("ids"))
-    return settle(rows.select(F.monotonically_increasing_id().alias("row"), "id", "ids.*"))
+    rows = texts.mapInArrow(encode, f"{id_ddl}, a binary, b binary")
+    return settle(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _linker(tokenizers: TokenizerPair) -> _Linker:

@@ -125,7 +125,8 @@ class TokenizerPair:
 def packed(ids: pa.LargeListArray) -> pa.Array:
     """Lists of ids as little-endian bytes, which Spark carries along without touching each id."""
     values = ids.flatten().to_numpy()
-    return binary_array(values.view(np.uint8), (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * values.itemsize)
+    bounds = (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * values.itemsize
+    return binary_array(values.view(np.uint8), bounds).cast(pa.binary())
 
 
 def unpacked(values: pa.Array, id_type: pa.DataType) -> pa.LargeListArray:
