@@ -23,6 +23,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Partitions:
     stopped compaction can simply be run again. Replaced files are removed if `table` wrote them in this run; those
     of earlier runs are left to the retention job, in `table.superseded()`.
     """
+    table.refresh()
     key, needed = table.key, F.ceil(F.col("n_rows") / rows_per_file)
     crowded = file_counts(table).where(F.col("n_files") > needed)
     plan = checkpoint(crowded.select(crowded[0].alias("_partition"), needed.alias("_files")))

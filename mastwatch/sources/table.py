@@ -202,10 +202,13 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, step: Step | None = None) -> None:
         """Put `rows` in place of the given partitions, or of everything. A partition without new rows ends up empty.
 
-        No old row goes unless the new files hold as many rows as went into the write.
+        No old row goes unless the new files hold as many rows as went into the write. Other processes' loads are
+        looked for first, except by the later batches of a stream, which must have its table to itself.
         """
         if self.has_done(step):
             return
+        if self._is_current and not (step and step.number) and self._folder.has("loads"):
+            self.refresh()
         gathered = self._gathered(rows)
         if not (old := _within(self._listed(), partitions)):
             return self._publish(self._save(gathered, step))

@@ -86,13 +86,21 @@ def test_a_catalog_that_never_saw_the_table_gets_its_current_rows_only(spark, tm
 def test_a_stop_between_the_marker_and_the_catalog_is_made_good(spark, table, monkeypatch, reopened):
     table.append(days(spark, (MONDAY, "old", 1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_alter", stop)
+        patch.setattr(Table, "_alter", lambda _, added, dropped: added and stop())
         table.replace(days(spark, (MONDAY, "new", 2)), step=Step("second"))
     assert rows_of(spark.table(table.name), "key") == [("old",)]
     (Table(spark, table.path) if reopened else table).replace(days(spark, (MONDAY, "again", 3)), step=Step("second"))
     assert rows_of(spark.table(table.name), "key") == [("new",)]
 
 
+def test_a_replacement_takes_in_what_a_process_with_another_catalog_did(spark, table):
+    table.append(days(spark, (MONDAY, "a", 1), (MONDAY, "b", 1)))
+    # A second name for the same folder has partitions of its own, as another catalog would.
+    Table(spark, table.path, name=f"{table.name}_elsewhere").upsert(days(spark, (MONDAY, "a", 2)), ["key"])
+    table.upsert(days(spark, (MONDAY, "b", 3)), ["key"])
+    assert rows_of(table.read(), "key", "value") == rows_of(table.snapshot(), "key", "value") == [("a", 2), ("b", 3)]
+
+
 def test_jobs_may_append_at_once_and_a_reader_sees_no_part_of_a_load(spark, table):
     rows = spark.range(150).selectExpr("date_add(DATE '2024-01-01', int(id)) AS day", "'a' AS key", "1 AS value")
     name, seen = table.create(rows.schema).name, {0}
