@@ -2,10 +2,10 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from enum import IntFlag, auto
-from functools import lru_cache, reduce
+from functools import cache, reduce
 from html import unescape
 from operator import or_
 
@@ -116,7 +116,8 @@ class Forest:
         self.text: list[str] = []
         # For the text blocks in and around insets: their pieces as written, with each inset as its node.
         self.pieces: dict[int, list[str | int]] = {}
-        self.roots = [_PageReader(self).read(page) for page in pages]
+        marks_of = cache(_naming_marks)
+        self.roots = [_PageReader(self, marks_of).read(page) for page in pages]
 
     def add(self, parent: int, marks: int, depth: int, text: str = "", linked: int = 0) -> int:
         self.parent.append(parent)
@@ -246,8 +247,9 @@ class _Open:
 class _PageReader:
     """Adds the nodes of one page to a forest."""
 
-    def __init__(self, forest: Forest):
+    def __init__(self, forest: Forest, marks_of: Callable[[str, str], int]):
         self._forest = forest
+        self._marks_of = marks_of
         self._stack = [_Open("", forest.add(len(forest.parent), 0, 0), "")]
         self._by_name = defaultdict(list, {"": self._stack[:]})
         self._link_depth = 0
@@ -282,7 +284,7 @@ class _PageReader:
                 self._close(block)
         self._end_text()
         if not closes and name != "hr":
-            self._open(name, _BLOCKS[name] | _naming_marks(name, attributes), name)
+            self._open(name, _BLOCKS[name] | self._marks_of(name, attributes), name)
 
     def _inline_tag(self, name: str, closes: bool, attributes: str) -> None:
         same = self._by_name[name]
@@ -292,7 +294,7 @@ class _PageReader:
             self._close(name)
         elif not attributes.endswith("/"):
             # In a listing, names such as "comment" are about its syntax.
-            marks = 0 if self._by_name["pre"] else _naming_marks(name, attributes)
+            marks = 0 if self._by_name["pre"] else self._marks_of(name, attributes)
             if name in _UNSHOWN or marks & _UNWANTED.value:
                 self._open(name, marks | Mark.INSET.value, name if name in _UNSHOWN else self._stack[-1].block)
             elif same:
@@ -350,7 +352,6 @@ def _naming_marks(tag: str, attributes: str) -> int:
     return marks
 
 
-@lru_cache(2**12)
 def _name_marks(name: str, is_id: bool = False, is_anchor: bool = False) -> int:
     """The marks of a name's words, but only `VAGUE_WORD` where it may well tell a subject rather than a role.
 

@@ -25,11 +25,13 @@ SCRIPT = """
 import sys
 sys.path.insert(0, sys.argv[1])
 from mastwatch.llm import queries
+from mastwatch.llm.periodic import collapse_runs
 from mastwatch.session import build_session
 
 spark = build_session("local[2]", {"spark.sql.shuffle.partitions": "2"})
 for name in sys.argv[3:]:
     assert getattr(queries, name)(spark, sys.argv[2]).collect(), name
+assert collapse_runs(queries.read_table(spark, sys.argv[2], "documents")).collect()
 """
 
 
