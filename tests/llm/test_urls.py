@@ -1,3 +1,5 @@
+"""All hosts and pages here are made up for the tests."""
+
 import numpy as np
 import pytest
 
