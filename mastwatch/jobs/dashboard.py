@@ -41,8 +41,8 @@ class Dashboard:
         `filters` narrow all panels, and `panel_filters` only the one they are listed under: 'map', 'bar' or 'table'.
         `panel_names` are the cell names that a panel allows or denies; the others aren't part of its Other row either.
 
-        A DataFrame over files keeps the file list that it was opened with, so the panels agree with each
-        other even while new loads arrive.
+        Pass files or a table's `snapshot`. Those keep the file list that they were opened with, so the panels agree
+        with each other even while new loads arrive.
         """
         own, names = dict(panel_filters or {}), dict(panel_names or {})
         narrowed = {*own, *names}

@@ -10,8 +10,8 @@ from tests.odd_data import write_odd_folder
 
 # With these, a few dozen rows make a hot key and nothing may be broadcast, as on a large cluster.
 AS_IF_HUGE = {ROWS_PER_TASK: "60", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-# The tests are many short jobs, on which the optimising compiler only wastes time.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests are many short jobs, which generate much code and need no short pauses.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
