@@ -250,7 +250,8 @@ def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
 def _vocabularies(rows: DataFrame, categories: int, per_category: int, folds: int) -> list[np.ndarray]:
     """Each category's terms that are significantly more common in it than elsewhere, by the texts that have them.
 
-    One count serves a choice without each of the `folds`, and a last one on all rows.
+    A term must also be so in all categories together, or a category of one language would take that language's every
+    common word. One count serves a choice without each of the `folds`, and a last one on all rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,21 +278,22 @@ def _vocabularies(rows: DataFrame, categories: int, per_category: int, folds: in
         return groups.rename_columns({"count_all": "texts"}).to_batches(50_000)
 
     def sums(fold: Column, weight: Column, labels: list[Column]) -> Column:
-        """For each choice: its texts, and then those in each category."""
+        """For each choice: its texts, those in any category, and those in each."""
         counted = (F.when(fold != left_out, weight).otherwise(0) for left_out in range(folds + 1))
-        return F.array(*(F.array(F.sum(texts), *(F.sum(texts * label) for label in labels)) for texts in counted))
+        groups = [F.lit(1), F.greatest(F.lit(0), *labels), *labels]
+        return F.array(*(F.array(*(F.sum(texts * group) for group in groups)) for texts in counted))
+
+    def strength(group: Column) -> Column:
+        return _g_statistic(F.col("sums")[group], F.col("sums")[0], shares[F.col("choice")][group])
 
     links = range(categories)
     by_term = sums(F.shiftright("pattern", categories), F.col("texts"), [F.getbit("pattern", F.lit(n)) for n in links])
     counts = rows.mapInArrow(count, "term long, pattern long, texts long").groupBy("term").agg(by_term.alias("sums"))
     totals = rows.agg(sums(F.col("fold"), F.lit(1), [F.col("labels")[link] for link in links])).first()[0]
-    shares = F.lit([[(inside or 0) / (texts or 1) for inside in insides] for texts, *insides in totals])
-    choices = counts.where(F.array_max(F.slice(F.col("sums")[folds], 2, categories)) > 0).select(
-        "term", F.posexplode("sums").alias("choice", "sums")
-    )
-    tests = choices.select("*", F.posexplode(F.slice("sums", 2, categories)).alias("link", "inside"))
-    strength = _g_statistic(F.col("inside"), F.col("sums")[0], shares[F.col("choice")][F.col("link")])
-    strong = tests.select("choice", "link", "term", strength.alias("g")).where(F.col("g") >= _SIGNIFICANT)
+    shares = F.lit([[(inside or 0) / (groups[0] or 1) for inside in groups] for groups in totals])
+    toxic = counts.selectExpr("term", "posexplode(sums) AS (choice, sums)").where(strength(F.lit(1)) >= _SIGNIFICANT)
+    tests = toxic.withColumn("link", F.explode(F.lit(list(links)))).withColumn("g", strength(F.col("link") + 2))
+    strong = tests.where(F.col("g") >= _SIGNIFICANT).drop("sums")
     chosen = first_per_key(strong, ["choice", "link"], [F.desc("g"), F.asc("term")], per_category).toArrow()
     terms, choice = chosen["term"].to_numpy(), chosen["choice"].to_numpy()
     return [np.unique(terms[choice == number]) for number in range(folds + 1)]

@@ -109,7 +109,7 @@ def test_the_chain_equals_a_dense_one_that_chooses_terms_and_weights_out_of_fold
     draw, rows = random.Random(1), set()
     while len(rows) < 600:
         first, second = draw.random() < 0.2, draw.random() < 0.2
-        cues = [f"x{draw.choice('aaaaaaaaaaaaaabcdefghijklmnop')}" * first, "yy" * (second and draw.random() < 0.8)]
+        cues = [f"x{draw.choice('aaabcdefghij')}" * first, "yy" * (second and draw.random() < 0.8)]
         rows.add((" ".join([*cues, *prose(2, draw.random(), 900)]), int(first), int(first or second)))
     docs = frame(spark, sorted(rows), "text string, first int, any int")
     table = docs.selectExpr("*", "pmod(xxhash64(text), 4) AS fold").toPandas()
@@ -121,7 +121,7 @@ def test_the_chain_equals_a_dense_one_that_chooses_terms_and_weights_out_of_fold
         texts, inside, share = has[seen].sum(axis=0)[:, None], has[seen].T @ labels[seen], labels[seen].mean(axis=0)
         parts = ((inside, texts * share), (texts - inside, texts * (1 - share)))
         g = 2 * sum(found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-9)) for found, expected in parts)
-        return ((g >= 16) & (inside > texts * share)).any(axis=1)
+        return ((g >= 16) & (inside > texts * share))[:, 1]
 
     def fitted(seen, label, *earlier):
         def inputs(*probabilities):
