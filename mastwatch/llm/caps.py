@@ -209,14 +209,14 @@ def _verified(points: DataFrame, cosine: float, block_rows: int, entries: int) -
     """
 
     def compare(tile: pa.RecordBatch) -> Columns | None:
-        owners = np.repeat(np.arange(len(tile)), tile["earlier"].value_lengths().to_numpy())
-        earlier, block, ball = tile["earlier"].flatten().to_numpy(), tile["block"].to_numpy(), tile["ball"].to_numpy()
-        if len(tile) > _CROWDED and np.unique_counts(earlier).counts.max(initial=0) == len(tile):
+        if len(tile) > _CROWDED and len(tile) in np.unique_counts(tile["earlier"].flatten().to_numpy()).counts:
             return None
         units = unit_rows(matrix(tile["vector"]))
         near = np.triu(units @ units.T >= cosine, 1)
         if not near.any():
             return None
+        owners = np.repeat(np.arange(len(tile)), tile["earlier"].value_lengths().to_numpy())
+        earlier, block, ball = tile["earlier"].flatten().to_numpy(), tile["block"].to_numpy(), tile["ball"].to_numpy()
         near &= (ball[:, None] != ball) & (overlaps(len(tile), owners, earlier) == 0)
         if tile["low"][0] != tile["high"][0]:
             near &= block[:, None] != block
