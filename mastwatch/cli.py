@@ -12,6 +12,7 @@ from mastwatch.jobs import cleaning, compaction, experiments, loading, reconcili
 from mastwatch.jobs.dashboard import SAVED_START, Dashboard
 from mastwatch.jobs.publishing import ForecastPublisher
 from mastwatch.jobs.retraining import ModelRegistry
+from mastwatch.jobs.sweeping import LandingSweep
 from mastwatch.operators.cleaning import clean
 from mastwatch.operators.evaluation import actual_user_load, compare_forecasters
 from mastwatch.operators.filters import TimeRange
@@ -57,6 +58,13 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result().groupBy("folder").sum("n_stored", "n_rejected")
 
 
+def sweep(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """As `ingest`, but from a listing by the executors, which also finds empty files and those in subfolders."""
+    receipts = LandingSweep(spark, args.landing, args.work, args.store, args.table).run()
+    totals = (F.sum(name).alias(name) for name in ("n_stored", "n_rejected"))
+    return receipts.groupBy("folder").agg(F.count("*").alias("n_files"), *totals)
+
+
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add JSON lines to the store, setting aside those with bad JSON, a bad date or a bad location."""
     step = Step(args.name) if args.name else None
@@ -148,7 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for path in paths:
             options.add_argument(path)
-        if run in (load, ingest, index):
+        if run in (load, ingest, sweep, index):
             options.add_argument("--table", help="the name under which the catalog lists a new store")
         if named:
             options.add_argument("--name", help="running again under the same name adds nothing")
@@ -161,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     how.add_argument("--big-files", action="store_true", help="split each file between tasks; needed beyond 2 GB")
     options = command(ingest, "landing", "work", "store")
     options.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    command(sweep, "landing", "work", "store")
     command(index, "documents", "store", named=True)
     options = command(backfill, "archive", "store")
     options.add_argument("first", type=date.fromisoformat)

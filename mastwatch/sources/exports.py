@@ -1,6 +1,6 @@
 """Export files on disk, and JSON lines as the way out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.text import parse_line
@@ -13,6 +13,8 @@ from mastwatch.sources.listing import can_list, list_files, with_bodies
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BLANK = r"\A\p{IsWhite_Space}*+\z"
 _BYTES_PER_SPLIT_SUMMARY = 64
+# By default a stream silently ignores a file that is a week older than the newest, and moving a file keeps its age.
+_ANY_AGE = "36500d"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -85,14 +87,22 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """As `read_files`, but as a stream of the non-empty files that land in `folder`. Move them in when complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxBytesPerTrigger", bytes_per_batch)
-    return _as_deliveries(reader.load(folder))
+    """As `read_files`, but as a stream of the non-empty files that land in `folder`. Move them in when complete.
+
+    No file is too old, so the stream remembers every name. For a folder of millions, use a `LandingSweep`.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    return _as_deliveries(reader.load(folder, maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE))
+
+
+def delivery_id(path: Column, modified_at: Column) -> Column:
+    """The `batch_id` of a file on disk. One that is delivered again under the same name gets a new id."""
+    return F.xxhash64(path, modified_at)
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("batch_id"),
+        delivery_id(F.col("path"), F.col("modificationTime")).alias("batch_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         F.col("content").alias("body"),

@@ -70,18 +70,31 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_bodies(listed: DataFrame, folder: str) -> DataFrame:
-    """Add the `body` of each of the `list_files` of `folder`, in as many tasks as their sizes call for."""
+def with_bodies(listed: DataFrame, folder: str, null_if_changed: bool = False) -> DataFrame:
+    """Add the `body` of each of the `list_files` of `folder`, in as many tasks as their sizes call for.
+
+    A file that is gone is an error. With `null_if_changed` its body is null, as is that of one modified since.
+    """
     spark = listed.sparkSession
     files, root = FileSystem.from_uri(Folder(spark, folder).uri)
 
+    def body_of(path: str, listed_micros: int) -> bytes | None:
+        try:
+            with files.open_input_stream(path, compression=None) as stream:
+                body = stream.read()
+        except FileNotFoundError:
+            if null_if_changed:
+                return None
+            raise
+        is_changed = null_if_changed and (files.get_file_info(path).mtime_ns or 0) // 10**6 != listed_micros // 1000
+        return None if is_changed else body
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies, size = [], 0
-            for end, name in enumerate(batch["name"].to_pylist(), 1):
-                with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                    bodies.append(stream.read())
-                size += len(bodies[-1])
+            bodies, size, times = [], 0, batch["modified_at"].cast(pa.int64()).to_pylist()
+            for end, (name, modified) in enumerate(zip(batch["name"].to_pylist(), times), 1):
+                bodies.append(body_of(f"{root}/{name}", modified))
+                size += len(bodies[-1] or b"")
                 if size >= _BYTES_PER_BATCH or end == len(batch):
                     yield batch[end - len(bodies) : end].append_column("body", pa.array(bodies, pa.binary()))
                     bodies, size = [], 0

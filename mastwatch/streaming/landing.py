@@ -2,22 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.functions.values import finite
 from mastwatch.operators.cleaning import clean, row_to_json, with_day
 from mastwatch.operators.payloads import files_and_readings
 from mastwatch.session import run_together
 from mastwatch.sources.catalog import SCHEMAS
+from mastwatch.sources.folders import Folder
 from mastwatch.sources.store import REJECTED, ReadingStore
 from mastwatch.sources.table import OUTCOME, STORED, RoutedLoad, Step, Table
 from mastwatch.streaming.job import StreamJob
 
+# The table by which a work folder is known to be fed by sweeps.
+CLAIMS = "claims"
+
+_GONE = "the file was removed or replaced before it was read"
+
 
 class LandingIngest(StreamJob):
     """Cleans and stores a stream of deliveries, and files each one away. The landing folder isn't changed.
 
     Under `path`: `processed` has the cleaned rows as JSON lines, `archive` the original files,
-    `error/files` the undecodable ones, `error/readings` the readings that the store refused, and
+    `error/files` the undecodable and vanished ones, `error/readings` the readings that the store refused, and
     `receipts` one row per file. The store must be on the same file system.
 
     A batch reads and decodes each body once: a single write routes the files and their readings by outcome. The JSON
@@ -35,12 +42,18 @@ class LandingIngest(StreamJob):
             "n_stored bigint, n_rejected bigint, n_dated bigint, max_load double"
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if Folder(self.spark, self.path).has(CLAIMS):
+            raise ValueError(f"{self.path} is fed by sweeps, whose files a stream would store again.")
+        return super().start(stream, every)
+
     def write(self, batch: DataFrame, step: Step) -> None:
         if self.receipts.has_done(step):
             return
         folder = F.when(F.isnotnull("file.error"), "error").when(F.isnotnull("file"), "archive")
+        reason = F.when(F.isnotnull("file") & F.isnull("file.body"), _GONE).otherwise(F.col("file.error"))
         rows = clean(files_and_readings(batch, keep_bodies=True)).withColumns(
-            {OUTCOME: folder, "reason": F.col("file.error"), "body": F.col("file.body")}
+            {OUTCOME: folder, "reason": reason, "body": F.col("file.body")}
         )
         load = self.store.stage(rows, step, archive=self.archive, error=self.failed_files)
         readings = _labelled({STORED: load[STORED].rows(), REJECTED: with_day(load[REJECTED].rows())})

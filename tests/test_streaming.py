@@ -1,5 +1,6 @@
 """Streams fed in several batches, stopped in the middle of one and resumed, must equal SQL over all rows."""
 
+import os
 from datetime import date
 from operator import attrgetter
 
@@ -137,6 +138,16 @@ def test_a_landing_folder_can_feed_any_stream(spark, tmp_path):
     assert rows_of(daily, "governorate", "n_rows", "mean_load") == [("G", 2, 20.0)]
 
 
+def test_a_file_much_older_than_those_before_it_is_still_picked_up(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, modified in (("prompt.csv", 1_720_000_000), ("late.csv", 1_700_000_000)):
+        (landing / name).write_bytes(export(csv_line(date_text=date_text(0), governorate="G")))
+        os.utime(landing / name, (modified, modified))
+        daily = DailyKpis(spark, str(tmp_path / "job")).catch_up(parse_files(watch_files(spark, str(landing))))
+    assert rows_of(daily, "n_rows") == [(2,)]
+
+
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     landing, job = tmp_path / "landing", LandingIngest(spark, str(tmp_path / "job"))
     landing.mkdir()
