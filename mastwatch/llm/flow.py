@@ -1,4 +1,4 @@
-"""How many words each source should give, and from which documents: the small problem behind a mix."""
+"""From which documents each source takes its words: the flow within one group of overlapping sources."""
 
 from collections import defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
@@ -6,18 +6,6 @@ from collections.abc import Hashable, Mapping, Sequence
 Source = Hashable
 
 
-def capped_targets(weights: Mapping[Source, float], caps: Mapping[Source, float], budget: float) -> dict[Source, float]:
-    """Share `budget` by weight. No source gets more than its cap; the excess goes to the others, again by weight."""
-    targets = dict.fromkeys(caps, 0.0)
-    weighted = sorted((source for source in caps if weights[source] > 0), key=lambda s: caps[s] / weights[s])
-    open_weight = sum(weights[source] for source in weighted)
-    for source in weighted:
-        targets[source] = min(float(caps[source]), budget * (weights[source] / max(open_weight, weights[source])))
-        budget -= targets[source]
-        open_weight -= weights[source]
-    return targets
-
-
 def route(
     patterns: Sequence[tuple[Sequence[Source], int]], quotas: Mapping[Source, int], epochs: int, steps: int
 ) -> list[dict[Source, int]]:

@@ -1,19 +1,21 @@
 """Mixing sources, which may overlap, to target weights by minimum-cost flow."""
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, cycle
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from mastwatch.llm.flow import capped_targets, route
-from mastwatch.llm.frames import private_name, row_key, settle
+from mastwatch.llm.components import connected_components
+from mastwatch.llm.flow import route
+from mastwatch.llm.frames import Columns, for_each_group, private_name, row_key, settle
 from mastwatch.llm.words import word_counts
-from mastwatch.operators.skew import lookup_join, running_totals
+from mastwatch.operators.skew import lookup_join, rows_per_task, running_totals
 
 _DOCUMENTS_PER_BIN = 512
 _DRAWS = 2**62
@@ -27,16 +29,17 @@ _PLAN = {
     "quotas": pa.list_(pa.struct({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()})),
 }
 
-Weights = Callable[[Sequence[str | None]], Mapping[str | None, float]]
+Weights = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """`weights` gets the sources in code point order, null last, and weighs them; one left out weighs nothing.
+    """`weights` gets a source and its position in code point order, from 0 and null last, and weighs it to twelve
+    decimal places; a null or negative weight is none.
 
     The mix has `share` times the words of the corpus and repeats no document over `max_epochs` times. The cost of
-    repetition rises `cost_steps` times per epoch. The flow is solved on one row per membership pattern, and more
-    than `max_patterns` of those are refused.
+    repetition rises `cost_steps` times per epoch. There may be any number of sources. Those that are tied together by
+    shared documents have their flow solved in one task, which refuses over `max_patterns` membership patterns.
     """
 
     weights: Weights
@@ -48,7 +51,14 @@ class Recipe:
 
 
 def repeating_weights(*values: float) -> Weights:
-    return lambda sources: dict(zip(sources, cycle(values)))
+    return lambda _, position: F.get(F.lit(list(map(float, values))), (position % len(values)).cast("int"))
+
+
+def named_weights(weights: Mapping[str | None, float]) -> Weights:
+    """A source that isn't named weighs nothing."""
+    return lambda source, _: F.coalesce(
+        *(F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items()), F.lit(0.0)
+    )
 
 
 def mix_sources(
@@ -73,12 +83,14 @@ def mix_sources(
 
     row, choice, details = private_name(), private_name(), private_name()
     rows = docs.withColumn(row, F.struct(size.alias("size"), draw.alias("draw"))).withColumn(choice, F.to_json(sources))
-    rows = lookup_join(rows, choices.select(F.col("pattern").alias(choice), F.struct("*").alias(details)), [choice])
+    choices = choices.select(F.col("pattern").alias(choice), F.struct("*").alias(details))
+    rows = lookup_join(rows, choices, [choice], "left")
     own, told = F.col(row), F.col(details)
     bin_ = F.pmod(own["draw"], told["bins"])
     is_chosen = F.array_contains(told["picked"], own["draw"]) != told["picks_out"]
     drawn = (bin_ < told["last_bin"]) | ((bin_ == told["last_bin"]) & is_chosen)
-    copies = F.when(own["size"] > 0, told["epochs"] + F.coalesce(drawn, F.lit(False)).cast("int")).otherwise(0)
+    has_share = (own["size"] > 0) & told.isNotNull()
+    copies = F.when(has_share, told["epochs"] + F.coalesce(drawn, F.lit(False)).cast("int")).otherwise(0)
 
     def taker(copy: Column) -> Column:
         word = F.pmod(F.xxhash64(own["draw"], copy), F.greatest(told["flow"], F.lit(1)))
@@ -88,11 +100,37 @@ def mix_sources(
         "size": own["size"],
         "copies": copies,
         "taken_for": F.transform(F.array_repeat(F.lit(0), copies), lambda _, copy: taker(copy)),
-        "quotas": told["quotas"],
+        "quotas": F.coalesce(told["quotas"], F.array()),
     }
     return rows.withColumns(added).drop(row, choice, details)
 
 
+def source_targets(sizes: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
+    """Add to each `source` with its `source_size` the `target`: its share of `budget` words by weight.
+
+    No source gets over `max_epochs` times its size, and the excess goes to the others, again by weight. So the open
+    sources all get the same words per weight, and they are those with the most room per weight. Any other cut between
+    open and full sources would give fewer words per weight, which is how the right one is found.
+    """
+    sizes = settle(sizes.select("source", "source_size", F.lit(1).alias("n")))
+    n_sources = sizes.count()
+    all_fit = n_sources <= rows_per_task(sizes.sparkSession)
+    numbered = running_totals(sizes, [], [F.asc_nulls_last("source")], ["n"], all_fit)
+    # Decimals add up alike in any order.
+    weight = F.greatest(recipe.weights(F.col("source"), F.col("n_so_far") - 1), F.lit(0)).cast("decimal(28, 12)")
+    cap = F.col("source_size") * recipe.max_epochs
+    weighed = numbered.select("source", "source_size", weight.alias("weight"), cap.alias("cap"))
+
+    by_room = weighed.where("weight > 0").groupBy(F.expr("cap / double(weight)").alias("room"))
+    levels = by_room.agg(F.sum("cap").alias("cap"), F.sum("weight").alias("weight"))
+    cuts = running_totals(levels, [], [F.desc("room")], ["cap", "weight"], all_fit).select(
+        (float(budget) - F.expr("cap_total - cap_so_far")).alias("words"), F.expr("double(weight_so_far) AS weight")
+    )
+    open_words, open_weight = cuts.orderBy(F.desc(F.expr("words / weight")), "weight").first() or (0.0, 1.0)
+    target = F.least(F.col("cap").cast("double"), open_words * (F.col("weight").cast("double") / open_weight))
+    return settle(weighed.select("source", "source_size", target.alias("target")), n_sources)
+
+
 def _membership(docs: DataFrame, column: str) -> Column:
     if isinstance(docs.select(column).schema[0].dataType, ArrayType):
         listed = F.coalesce(F.col(column).cast("array<string>"), F.array().cast("array<string>"))
@@ -101,36 +139,63 @@ def _membership(docs: DataFrame, column: str) -> Column:
 
 
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per `pattern`: its `flow` in words, as full `epochs` and a `rest`, and the sources that take it."""
-    totals = sized.groupBy("sources").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
-    patterns = totals.withColumn("pattern", F.to_json("sources")).orderBy("pattern").take(recipe.max_patterns + 1)
-    if len(patterns) > recipe.max_patterns:
-        raise ValueError(f"The documents have over {recipe.max_patterns} combinations of sources; raise max_patterns.")
-    sizes = Counter()
-    for pattern in patterns:
-        sizes.update(dict.fromkeys(pattern.sources, pattern.words))
-    names = sorted(sizes, key=lambda source: (source is None, source or ""))
-    given = recipe.weights(names)
-    targets = capped_targets(
-        {source: given.get(source, 0) for source in names},
-        {source: recipe.max_epochs * sizes[source] for source in names},
-        recipe.share * sum(pattern.words for pattern in patterns),
+    """Per `pattern`: its `flow` in words, as full `epochs` and a `rest`, and the sources that take it.
+
+    No word can flow between sources that no chain of shared documents ties together, so each group is routed apart.
+    """
+    patterns = settle(sized.groupBy("sources").agg(F.sum("size").alias("words"), F.count("*").alias("documents")))
+    words, n_members, widest = patterns.agg(F.sum("words"), F.sum(F.size("sources")), F.max(F.size("sources"))).first()
+    members = patterns.select(
+        F.to_json("sources").alias("pattern"),
+        F.get("sources", 0).alias("first_source"),
+        "words",
+        "documents",
+        F.posexplode("sources").alias("place", "source"),
     )
-    quotas = {source: round(target) for source, target in targets.items()}
-    flows = route([(row.sources, row.words) for row in patterns], quotas, recipe.max_epochs, recipe.cost_steps)
+    sizes = members.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = source_targets(sizes, recipe.share * (words or 0), recipe).withColumnRenamed("source", "aimed")
+    members = members.join(targets, F.expr("source <=> aimed")).withColumn("group", row_key("source"))
+    if (widest or 0) > 1:
+        members = _with_merged_groups(members, n_members, recipe.max_patterns)
+    epochs, steps = recipe.max_epochs, recipe.cost_steps
+    routed = for_each_group(
+        members.drop("aimed", "first_source"),
+        ["group"],
+        lambda group: _routed(group, epochs, steps),
+        from_arrow_schema(pa.schema(_PLAN)).toDDL(),
+        (n_members or 0) // rows_per_task(sized.sparkSession),
+    )
+    return settle(routed, n_members)
+
+
+def _with_merged_groups(members: DataFrame, size: int, max_patterns: int) -> DataFrame:
+    """Give the sources that documents tie together the same `group`, and check that each fits in a task."""
+    tied = connected_components(members.select(row_key("first_source"), "group"), size).toDF("group", "merged")
+    merged = members.join(settle(tied, size), "group", "left").withColumn("group", F.coalesce("merged", "group"))
+    merged = settle(merged.drop("merged"), size)
+    if not merged.where("place = 0").groupBy("group").count().where(F.col("count") > max_patterns).isEmpty():
+        raise ValueError(f"Some sources overlap in over {max_patterns} combinations; raise max_patterns.")
+    return merged
+
+
+def _routed(group: pa.RecordBatch, epochs: int, steps: int) -> Columns:
+    """The plan of one group, from a row for each source of each of its patterns."""
+    members = sorted(group.to_pylist(), key=itemgetter("pattern", "place"))
+    patterns = [list(sources) for _, sources in groupby(members, itemgetter("pattern"))]
+    offers = [([member["source"] for member in pattern], pattern[0]["words"]) for pattern in patterns]
+    flows = route(offers, {member["source"]: round(member["target"]) for member in members}, epochs, steps)
     rows = [
         (
-            pattern.pattern,
+            pattern[0]["pattern"],
             sum(flow.values()),
-            *divmod(sum(flow.values()), pattern.words or 1),
-            max(1, pattern.documents // _DOCUMENTS_PER_BIN),
+            *divmod(sum(flow.values()), pattern[0]["words"] or 1),
+            max(1, pattern[0]["documents"] // _DOCUMENTS_PER_BIN),
             list(zip(flow, accumulate(flow.values()))),
-            [(source, sizes[source], targets[source]) for source in flow],
+            list(map(itemgetter("source", "source_size", "target"), pattern)),
         )
         for pattern, flow in zip(patterns, flows)
     ]
-    table = pa.Table.from_struct_array(pa.array(rows, pa.struct(_PLAN)))
-    return settle(sized.sparkSession.createDataFrame(table))
+    return dict(zip(_PLAN, pa.array(rows, pa.struct(_PLAN)).flatten()))
 
 
 def _last_epoch(sized: DataFrame, plan: DataFrame) -> DataFrame:
@@ -141,15 +206,14 @@ def _last_epoch(sized: DataFrame, plan: DataFrame) -> DataFrame:
     each document that still fits is picked, and then the smallest other one if that comes nearer. If over half
     of the bin is wanted it is those to leave out that are picked, so that small ones remain to close the gap.
     """
-    # Both broadcasts have a row per pattern, and `max_patterns` bounds those.
-    wanted = F.broadcast(plan.where("rest > 0").select("pattern", "rest", "bins"))
-    rows = sized.where("size > 0").withColumn("pattern", F.to_json("sources")).join(wanted, "pattern")
+    wanted = plan.where("rest > 0").select("pattern", "rest", "bins")
+    rows = lookup_join(sized.where("size > 0").withColumn("pattern", F.to_json("sources")), wanted, ["pattern"])
     rows = rows.withColumn("last_bin", F.pmod("draw", "bins"))
     bins = settle(rows.groupBy("pattern", "rest", "last_bin").agg(F.sum("size").alias("words")))
     summed = running_totals(bins, ["pattern"], [F.col("last_bin")], ["words"])
     last = summed.withColumn("left", F.expr("rest - words_so_far + words")).where("left > 0 AND left <= words")
     last = last.selectExpr("pattern", "last_bin", "2 * left > words AS picks_out", "least(left, words - left) AS left")
-    inside = rows.join(F.broadcast(last), ["pattern", "last_bin"])
+    inside = lookup_join(rows, last, ["pattern", "last_bin"])
     draws = inside.groupBy(*last.columns, "draw").agg(F.sum("size").alias("size"))
     listed = draws.groupBy(*last.columns).agg(F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("docs"))
 

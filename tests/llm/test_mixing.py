@@ -6,17 +6,65 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from mastwatch.llm.flow import capped_targets, route
-from mastwatch.llm.mixing import Recipe, mix_sources, repeating_weights
+from mastwatch.llm.flow import route
+from mastwatch.llm.mixing import Recipe, mix_sources, named_weights, repeating_weights, source_targets
 from tests.llm.samples import assert_clashes_pass_through, with_clashes
 from tests.support import frame, rows_of
 
 DDL = "doc_id long, text string, source string"
+OVERLAPPING = "doc_id long, text string, source array<string>"
+SIZES = "source string, source_size long"
 
 
-def test_the_excess_over_caps_is_shared_again_until_none_is_left():
+def reshared(weights, caps, budget):
+    """Share by weight, fill the sources that get too much, and start over with the others."""
+    full = {}
+    while open_weights := {source: weight for source, weight in weights.items() if source not in full}:
+        level = (budget - sum(full.values())) / sum(open_weights.values())
+        shares = {source: level * weight for source, weight in open_weights.items()}
+        if not (over := {source: caps[source] for source in shares if shares[source] > caps[source]}):
+            return full | shares
+        full |= over
+    return full
+
+
+def test_the_excess_over_caps_is_shared_again_until_none_is_left(spark):
     weights, caps = {"a": 1, "b": 2, "c": 3, "d": 0}, {"a": 900, "b": 50, "c": 30, "d": 70}
-    assert capped_targets(weights, caps, 120) == pytest.approx({"a": 40, "b": 50, "c": 30, "d": 0})
+    targets = source_targets(frame(spark, caps.items(), SIZES), 120, Recipe(named_weights(weights), max_epochs=1))
+    assert dict(rows_of(targets, "source", "target")) == pytest.approx({"a": 40, "b": 50, "c": 30, "d": 0})
+
+
+@pytest.mark.parametrize("share", [1, 4])
+def test_the_targets_of_more_sources_than_a_task_takes_equal_repeated_sharing(spark, as_if_huge, share):
+    draw, values = random.Random(4), (0.1, 2, 3.5)
+    sizes = {source: draw.choice([0, 7, draw.randrange(5000)]) for source in [*(f"{n:03}" for n in range(400)), None]}
+    weights = {source: values[position % 3] for position, source in enumerate(sizes)}
+    budget = share * sum(sizes.values())
+    targets = source_targets(frame(spark, sizes.items(), SIZES), budget, Recipe(repeating_weights(*values)))
+    expected = reshared(weights, {source: 3 * size for source, size in sizes.items()}, budget)
+    assert dict(rows_of(targets, "source", "target")) == pytest.approx(expected)
+
+
+def test_there_may_be_more_sources_than_one_flow_takes_patterns(spark):
+    n_sources, recipe = 120_000, Recipe(repeating_weights(1, 2, 3))
+    docs = spark.range(2 * n_sources).selectExpr(
+        "id AS doc_id", "'one two' AS text", f"format_string('site%06d', id % {n_sources}) AS source"
+    )
+    taken = mix_sources(docs, recipe).groupBy("source").sum("copies")
+    assert n_sources > recipe.max_patterns and [copies for _, copies in rows_of(taken)] == [1, 2, 3] * (n_sources // 3)
+
+
+def test_groups_routed_apart_take_what_one_flow_over_all_would(spark):
+    patterns = [(["a", "b"], 40), (["a"], 16), (["b", None], 24), (["c", "d"], 8), (["d"], 48), (["e"], 32)]
+    rows = enumerate(sources for sources, words in patterns for _ in range(words))
+    docs = frame(spark, [(n, "w", sources) for n, sources in rows], OVERLAPPING)
+    mixed = mix_sources(docs, Recipe(repeating_weights(1, 2, 3), max_patterns=3)).collect()
+    # Source c is full at three times its 8 words, which leaves 16 words per weight for the others.
+    flows = route(patterns, {"a": 16, "b": 32, "c": 24, "d": 16, "e": 32, None: 48}, epochs=3, steps=8)
+    taken = [sum(row.copies for row in mixed if row.source == sources) for sources, _ in patterns]
+    assert taken == [sum(flow.values()) for flow in flows] and sum(taken) == 168
+    with pytest.raises(ValueError, match="max_patterns"):
+        mix_sources(docs, Recipe(repeating_weights(1), max_patterns=2))
 
 
 @given(
@@ -66,12 +114,8 @@ def test_sources_come_near_their_targets_however_the_rows_are_split(spark, any_s
 
 def test_shared_documents_go_where_they_spare_repeats(spark):
     memberships = [["a"]] * 300 + [["b", "a", "b"]] * 200 + [["b"]] * 100 + [[], None]
-    docs = frame(
-        spark,
-        [(n, "w " * 10, sources) for n, sources in enumerate(memberships)],
-        "doc_id long, text string, source array<string>",
-    )
-    mixed = mix_sources(docs, Recipe(lambda _: {"a": 1, "b": 1}, share=600 / 602)).collect()
+    docs = frame(spark, [(n, "w " * 10, sources) for n, sources in enumerate(memberships)], OVERLAPPING)
+    mixed = mix_sources(docs, Recipe(named_weights({"a": 1, "b": 1}), share=600 / 602)).collect()
     assert Counter(row.copies for row in mixed) == {1: 600, 0: 2}
     assert Counter(source for row in mixed for source in row.taken_for) == {"a": 300, "b": 300}
 
@@ -83,5 +127,3 @@ def test_odd_rows_clashing_columns_and_no_rows(spark):
     assert_clashes_pass_through(mixed, "size", "copies")
     assert rows_of(mixed, "doc_id", "size", "copies") == [(1, 0, 0), (2, 0, 0), (3, 3, 1), (3, 3, 1), (None, 2, 1)]
     assert mix_sources(docs.limit(0), recipe).collect() == []
-    with pytest.raises(ValueError, match="max_patterns"):
-        mix_sources(docs, Recipe(repeating_weights(1), max_patterns=1))
