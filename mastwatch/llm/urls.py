@@ -6,7 +6,6 @@ Trust flows from trusted hosts along links (TrustRank), and distrust from blocke
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.llm.frames import attach, private_name, settle
+from mastwatch.llm.pagerank import personalised_ranks
 
 ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -32,8 +32,8 @@ class Rule(NamedTuple):
 class Propagation:
     """Every seed starts with a score of 1, and each link passes on its share of `damping` times a score.
 
-    Rounds go on until no host gains `tolerance`. A host is blocked if it is a blocked seed, or if its distrust
-    is at least `threshold` and above its trust.
+    Rounds go on until the errors of all hosts' trust, and of their distrust, add up to less than `tolerance`. A host
+    is blocked if it is a blocked seed, or if its distrust is at least `threshold` and above its trust.
     """
 
     damping: float = 0.85
@@ -82,25 +82,16 @@ def seed_hosts(hosts: DataFrame, rules: Sequence[Rule], listed: DataFrame) -> Da
 def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """`trust`, `distrust` and `blocked` of every `host` that a seed reaches. Null and repeated rows are ignored."""
     links = settle(links.select("source", "target").dropna().distinct())
-    size = 2 * links.count()
     arcs = links.select(F.lit(ALLOW), "source", "target").union(links.select(F.lit(BLOCK), "target", "source"))
-    arcs = arcs.toDF("verdict", "host", "next")
-    shares = arcs.groupBy("verdict", "host").agg((propagation.damping / F.count("*")).alias("share"))
-    # Spark splits a hub's links in this join, and in those of the rounds, because both sides are checkpoints.
-    arcs = settle(arcs.join(settle(shares, size), ["verdict", "host"]), size)
-
-    gains = [settle(seeds.select("verdict", "host").dropna().distinct().withColumn("gain", F.lit(1.0)))]
-    while not gains[-1].where(F.col("gain") >= propagation.tolerance).isEmpty():
-        passed = gains[-1].join(arcs, ["verdict", "host"]).groupBy("verdict", F.col("next").alias("host"))
-        gains.append(settle(passed.agg(F.sum(F.col("gain") * F.col("share")).alias("gain")), size))
+    seeds = seeds.select("verdict", "host").dropna().distinct()
+    ranks = personalised_ranks(arcs, seeds, propagation.damping, propagation.tolerance)
 
     def total(verdict: str) -> Column:
-        return F.sum(F.when(F.col("verdict") == verdict, F.col("gain")).otherwise(0.0))
+        return F.sum(F.when(F.col("walk") == verdict, F.col("rank")).otherwise(0.0))
 
-    rounds = reduce(DataFrame.union, (gain.withColumn("is_seed", F.lit(not step)) for step, gain in enumerate(gains)))
     suspect = (total(BLOCK) >= propagation.threshold) & (total(BLOCK) > total(ALLOW))
-    blocked = F.bool_or(F.col("is_seed") & (F.col("verdict") == BLOCK)) | suspect
-    return rounds.groupBy("host").agg(
+    blocked = F.bool_or(F.col("is_seed") & (F.col("walk") == BLOCK)) | suspect
+    return ranks.groupBy(F.col("node").alias("host")).agg(
         total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"), blocked.alias("blocked")
     )
 

@@ -48,6 +48,15 @@ def test_scores_solve_the_pagerank_equations_in_both_directions(spark):
         assert [scores.get(f"h{host:02}", {name: 0})[name] for host in range(12)] == pytest.approx(expected, abs=1e-3)
 
 
+def test_distrust_that_a_wide_farm_thins_out_still_reaches_the_host_that_feeds_it(spark):
+    farm = [f"farm{number}.net" for number in range(3000)]
+    links = frame(spark, [link for host in farm for link in ((host, "bad.net"), ("feeder.net", host))], LINKS)
+    scores = host_scores(links, frame(spark, [("bad.net", BLOCK)], SEEDS))
+    assert rows_of(scores.where("blocked"), "host", "distrust") == [
+        ("bad.net", 1), ("feeder.net", pytest.approx(0.85**2))
+    ]
+
+
 def test_a_link_farm_is_blocked_and_a_host_that_trusted_ones_link_to_is_not(spark):
     pages = [
         ("http://library.org/", '<a href="https://News.net/x">a</a> <a href="/own">b</a> <a data-href="//no.net">'),
