@@ -1,5 +1,7 @@
 """Export files on disk, and JSON lines as the way out."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ from mastwatch.sources.listing import can_list, list_files, with_bodies
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BLANK = r"\A\p{IsWhite_Space}*+\z"
 _BYTES_PER_SPLIT_SUMMARY = 64
+_COMPRESSED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)\z"
+_IN_PARTITION_FOLDER = r"\A(?:[^/=]++=[^/]++/)++[^/]++\z"
+# In bytes read as Latin-1: a line and its end, after the byte order mark that may start the file.
+_LINE = r"\G(?:\A\xEF\xBB\xBF)?+(?!\z)([^\r\n]*+)\r?+\n?+"
+_ESCAPED_IN_URI = r'\p{Z}\p{Cc}"#%<>?\[\\\]^`{|}'
 # By default a stream silently ignores a file that is a week older than the newest, and moving a file keeps its age.
 _ANY_AGE = "36500d"
 
@@ -23,8 +30,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     A file's first non-blank line, whatever it holds, and its exact copies are headers. `row_id` comes from the
     file and the line's number in it.
 
-    This is the reader for big exports: Spark splits a file between tasks, so it can be of any size. Lines end
-    at LF or CR only, and a byte order mark that starts the file is skipped. To judge a file as a whole, use
+    Spark splits a big file between tasks, so it can be of any size, and small ones are read many to a task. Lines
+    end at LF or CR only, and a byte order mark that starts the file is skipped. To judge a file as a whole, use
     `read_files`.
     """
     lines = _numbered_lines(spark, path).where(~F.col("value").rlike(_BLANK) & (F.xxhash64("value") != F.col("header")))
@@ -37,9 +44,47 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line's `value` and `row_id`, with its file's `batch_id`, `received_at` and the hash of its `header`.
 
+    Spark's reader keeps every name on the driver and pays for each file twice, so where a folder holds mostly small
+    files, the executors list those and read them once. The rows are the same either way.
+    """
+    place = Folder(spark, path)
+    # In the output of a stream, only Spark's reader knows which files are complete.
+    if not can_list(spark, path) or place.has("_spark_metadata"):
+        return _lines_by_split(spark, [path])
+    name, conf = F.col("name"), spark._jsparkSession.sessionState().conf()
+    never_split = min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
+    is_small = (F.col("n_bytes") <= never_split) & ~name.rlike(_COMPRESSED)
+    listed = list_files(spark, path).where(~name.endswith("._COPYING_"))
+    # In any other tree, Spark's reader leaves some of the files out.
+    is_flat_or_partitioned = F.bool_and(~name.contains("/")) | F.bool_and(name.rlike(_IN_PARTITION_FOLDER))
+    if not listed.agg(is_flat_or_partitioned & (F.count_if(is_small) > F.count_if(~is_small))).first()[0]:
+        return _lines_by_split(spark, [path])
+    lines = _lines_by_file(with_bodies(listed.where(is_small), path), place)
+    others = [_as_pattern(f"{place.path}/{row.name}") for row in listed.where(~is_small).select("name").collect()]
+    return _lines_by_split(spark, others).unionByName(lines) if others else lines
+
+
+def _lines_by_file(files: DataFrame, place: Folder) -> DataFrame:
+    """`_numbered_lines` of listed files with their bodies. Lines are found and numbered inside the file's own row."""
+    # Latin-1 has one character for each byte, so bytes that aren't UTF-8 stay as they are.
+    found = F.regexp_extract_all(F.decode("body", "ISO-8859-1"), F.lit(_LINE))
+    path = _as_uri(F.concat(F.lit(f"{place.path}/"), "name"))
+    whole = files.select(
+        delivery_id(path, F.col("modified_at")).alias("batch_id"),
+        F.col("modified_at").alias("received_at"),
+        computed_once(F.transform(found, lambda line: F.encode(line, "ISO-8859-1").cast("string"))).alias("lines"),
+    )
+    headed = whole.withColumn("header", F.xxhash64(F.get(F.filter("lines", lambda line: ~line.rlike(_BLANK)), 0)))
+    lines = headed.select("batch_id", "received_at", "header", F.posexplode("lines").alias("index", "value"))
+    return lines.withColumn("row_id", F.xxhash64("batch_id", F.col("index").cast("long") + 1)).drop("index")
+
+
+def _lines_by_split(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """`_numbered_lines` from Spark's reader, which splits big files and unpacks compressed ones.
+
     One scan sums up each split in a row, from which follow the lines before it and the file's first non-blank one.
     """
-    files = spark.read.text(path)
+    files = spark.read.text(paths)
     lines = files.select(
         "value",
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("batch_id"),
@@ -61,12 +106,28 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     most_splits = (
-        len(files.inputFiles()) + estimated_bytes(files) // split_bytes + spark.sparkContext.defaultParallelism
+        len(files._jdf.inputFiles()) + estimated_bytes(files) // split_bytes + spark.sparkContext.defaultParallelism
     )
     if most_splits * _BYTES_PER_SPLIT_SUMMARY <= broadcast_limit(spark):
         splits = F.broadcast(splits)
-    numbered = lines.join(splits, ["batch_id", "split"])
-    return numbered.withColumn("row_id", F.xxhash64("batch_id", F.col("place") + F.col("shift")))
+    row_id = F.xxhash64("batch_id", F.col("place") + F.col("shift"))
+    return lines.join(splits, ["batch_id", "split"]).withColumn("row_id", row_id).drop("split", "place", "shift")
+
+
+def _as_pattern(path: str) -> str:
+    """The pattern that matches this path alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _as_uri(path: Column) -> Column:
+    """The path as Spark's reader spells it in `_metadata.file_path`."""
+
+    def escaped(piece: Column) -> Column:
+        encoded = F.replace(F.url_encode(piece), F.lit("+"), F.lit("%20"))
+        return F.when(piece.rlike(rf"\A[{_ESCAPED_IN_URI}]"), encoded).otherwise(piece)
+
+    pieces = F.regexp_extract_all(path, F.lit(f"([{_ESCAPED_IN_URI}]|[^{_ESCAPED_IN_URI}]++)"))
+    return F.array_join(F.transform(pieces, escaped), "")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
