@@ -118,18 +118,21 @@ class ReadingStore:
         self.readings.replace(_with_origin(cleaned).where(F.col("day").between(first, last)), days)
 
     def _merge_keyed(self, incoming: DataFrame) -> None:
-        days = self.readings.partitions_of(incoming)
-        stored, has_key = self.readings.read(days), has_reading_key()
+        # A new store has nothing to replace, so its first readings aren't read just to list their days.
+        days = self.readings.partitions_of(incoming) if self.readings.has_loads() else []
+        # Stored readings without a key all stay: each is told apart by its place in the files.
+        place = F.when(~has_reading_key(), F.struct("_metadata.file_path", "_metadata.row_index"))
+        stored = self.readings.read(days).withColumn("place", place)
         newest_first = [
             F.desc("received_at"),
             (F.col("source") != "table").desc(),
             F.desc("source_id"),
             F.desc("line_no"),
         ]
+        versions, keys = stored.unionByName(incoming, allowMissingColumns=True), [*READING_KEY, "place"]
         # A sort is quickest when its first column tells most rows apart, which a hash does and the day doesn't.
-        versions = stored.where(has_key).unionByName(incoming).withColumn("key_hash", F.xxhash64(*READING_KEY))
-        winners = first_per_key(versions, ["key_hash", *READING_KEY], newest_first).drop("key_hash")
-        self.readings.replace(winners.unionByName(stored.where(~has_key)), days)
+        winners = first_per_key(versions.withColumn("key_hash", F.xxhash64(*keys)), ["key_hash", *keys], newest_first)
+        self.readings.replace(winners.drop("key_hash", "place"), days)
 
     def _reject_once(self, rejected: DataFrame) -> None:
         origin = F.struct(*_ORIGIN).alias("origin")

@@ -167,6 +167,10 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(new).toDDL()})")
         self._schema = StructType([column for column in self.spark.table(self.name).schema if column.name != LOAD])
 
+    def has_loads(self) -> bool:
+        """Whether any process has ever finished a load."""
+        return self._folder.has("loads")
+
     def has_done(self, step: Step | None) -> bool:
         """Whether a load of this name was ever finished. It costs the same however many loads there were."""
         if step is None or not self._folder.has(_marker(step.load)):

@@ -12,6 +12,8 @@ from mastwatch.sources.store import DataView, ReadingStore
 from mastwatch.sources.table import Step, Table
 from tests.odd_data import odd_readings
 from tests.support import (
+    INF,
+    NAN,
     RECEIVED,
     assert_same_rows,
     counting,
@@ -146,6 +148,36 @@ def test_merging_keeps_loaded_readings_that_have_no_key(spark, store):
     assert store.readings.read().count() == 3
 
 
+def test_filling_a_new_store_takes_one_pass_for_its_readings_and_one_for_its_rejects(spark, store):
+    rows, n_read = counting(three_days(spark, **CELL).union(three_days(spark)))
+    store.merge(rows)
+    assert n_read.value == 2 * 6
+    assert (store.readings.read().count(), store.rejects.read().count()) == (3, 3)
+
+
+def test_a_merge_scans_the_stored_days_once_and_cuts_repeated_keys_before_the_shuffle(spark, store, monkeypatch):
+    store.merge(three_days(spark, **CELL))
+    plans = []
+    monkeypatch.setattr(store.readings, "replace", lambda rows, days: plans.append(plan_of(rows)))
+    store.merge(three_days(spark, **CELL))
+    assert plans[0].count(") Scan parquet") == 1
+    assert "row_number(), 1, Partial" in plans[0]
+
+
+def test_merging_keeps_every_copy_of_a_keyless_reading_and_one_of_a_keyed_one(spark, store):
+    cells = [CELL, {"local_cell_id": 1.0}, *({**CELL, "local_cell_id": number} for number in (None, NAN, INF, -INF))]
+    rows = clean(readings(spark, [{**cell, "date_text": "07-15-2024"} for cell in cells] + [CELL]))
+    twice, keyless = rows.union(rows), rows.where("row_id > 1")
+    for _ in range(2):
+        store.append(twice)
+    for _ in range(2):
+        store.merge(twice)
+    columns = ["row_id", "day", *EXPORT_COLUMNS]
+    expected = rows.union(keyless).union(keyless).union(keyless)
+    assert_same_rows(store.readings.read().select(*columns), expected.select(*columns))
+    assert rows_of(store.rejects.read(), "row_id") == rows_of(keyless.union(keyless), "row_id")
+
+
 def test_backfill_replaces_its_days_even_with_nothing_and_survives_a_stop(spark, store, monkeypatch):
     store.append(three_days(spark, cell_name="old"))
     body = export(*(csv_line(date_text=f"07-{day}-2024", cell_name="new") for day in (14, 15, 15)))
