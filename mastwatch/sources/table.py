stream_dedup: drop resends in the task that writes their day, with one shuffle

Symptom: Every batch sent its readings, with all 68 fields, through two shuffles: by digest to drop resends, then by day for the write.
Evidence: On a million readings the two shuffles wrote 321 and 319 MB, and the sort ahead of the first took a task to 105 MB.
Fix: A counting pass gives each day a task per 100,000 readings, and rows are dealt out once by day and digest. That task drops the resends, meets the stored digests and writes the file. Only the list of days is broadcast, and a day flooded with copies is still cut down before it is shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1130 -> 989 s, shuffle 6.43 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.53 GB, longest task 49 -> 30 s, peak JVM execution memory of a task 705 -> 105 MB; at 6 GB of input CPU 3838 -> 3853 s, shuffle 38.82 -> 17.65 GB, spill 17.66 -> 16.50 GB, read 5.46 -> 9.50 GB, longest task 55 -> 50 s, peak JVM execution memory of a task 1040 -> 1107 MB; with hot keys, at 1 GB of input CPU 900 -> 942 s, shuffle 6.42 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.54 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 671 -> 105 MB.

@@ -195,13 +195,16 @@ class Table:
         finished = self._finished()
         return self._scan(finished[part] for part in _within(finished, partitions))
 
-    def stage(self, rows: DataFrame, step: Step | None = None) -> Staged:
-        """Write `rows` for a later `publish`. Columns that the table lacks are left out; an absent table is created."""
-        return self._save(self._gathered(rows), step)
+    def stage(self, rows: DataFrame, step: Step | None = None, arranged: bool = False) -> Staged:
+        """Write `rows` for a later `publish`. Columns that the table lacks are left out; an absent table is created.
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+        Rows that are `arranged` already aren't shuffled: each task writes a file per partition that it holds.
+        """
+        return self._save(self._gathered(rows, arranged), step)
+
+    def append(self, rows: DataFrame, step: Step | None = None, arranged: bool = False) -> None:
         if not self.has_done(step):
-            self.stage(rows, step).publish()
+            self.stage(rows, step, arranged).publish()
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, step: Step | None = None) -> None:
         """Put `rows` in place of the given partitions, or of everything. A partition without new rows ends up empty.
@@ -308,8 +311,10 @@ class Table:
         rows = reader.schema(StructType([*self.schema, *in_names])).load(paths)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
         rows = rows.to(self.create(rows.schema).schema)
+        if arranged:
+            return rows
         if self.partition_by:
             # One task per partition gives few files; the rebalance splits a partition too big for that.
             return rows.hint("rebalance", self.partition_by)

@@ -4,26 +4,35 @@ That is too much for a state store. Their memory is a table instead, and a batch
 the days and cells that it touches.
 """
 
+import math
+from collections import Counter
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.dates import week_of
 from mastwatch.functions.values import DIGEST, comparable, fingerprint
+from mastwatch.jobs.compaction import ROWS_PER_FILE
 from mastwatch.operators.cleaning import dated, with_day
 from mastwatch.operators.filters import TimeRange, in_time_range
 from mastwatch.operators.monitoring import LOAD, cell_loads, highest_medians, median_loads, with_other_row
 from mastwatch.operators.percentiles import merge_values
 from mastwatch.operators.series import measured
-from mastwatch.operators.skew import first_per_key, lookup_join
-from mastwatch.schema import EXPORT_COLUMNS, OVERLOAD
+from mastwatch.operators.skew import first_per_key, lookup_join, rows_per_task
+from mastwatch.schema import EXPORT_COLUMNS, OVERLOAD, RADIO_CELL
 from mastwatch.session import cached, checkpoint
 from mastwatch.sources.table import Step, Table
 from mastwatch.streaming.job import StreamJob
 
 _CELL = ["cell_name"]
 _WEEK = timedelta(7)
+# A day's readings are counted in this many groups of radio cells, which shows a flood of resends as one full group.
+_CELL_GROUPS = 256
+# A task holds this many stored digests in the room of one whole reading.
+_DIGESTS_PER_READING = 16
+_LAYOUT_DDL = "_day date, _first_task int, _n_tasks int, _flooded boolean"
 
 
 class DistinctReadings(StreamJob):
@@ -37,17 +46,52 @@ class DistinctReadings(StreamJob):
         return with_day(stream)
 
     def write(self, batch: DataFrame, step: Step) -> None:
-        digested = batch.select("*", fingerprint(EXPORT_COLUMNS))
-        fresh = first_per_key(digested, DIGEST, [F.asc("received_at"), F.asc("row_id")])
-        if self.table.exists():
-            # A resend has the date of its original, so only the batch's own days need to be searched.
-            seen = self.table.read(self.table.partitions_of(batch)).select(*DIGEST)
-            fresh = fresh.join(seen, list(DIGEST), "left_anti")
-        self.table.append(fresh, step)
+        """A resend has the date and digest of its original. Dealt out by those, whole rows need just one shuffle:
+        the task that writes a file of a day also drops its resends."""
+        if self.table.has_done(step):
+            return
+        digested, earliest = batch.select("*", fingerprint(EXPORT_COLUMNS)), [F.asc("received_at"), F.asc("row_id")]
+        if not (days := self._layout(batch)):
+            return self.table.append(digested, step)
+        layout = F.broadcast(self.spark.createDataFrame(pa.Table.from_pylist(days), _LAYOUT_DDL))
+        n_tasks, task = sum(day["_n_tasks"] for day in days), F.col("_first_task") + F.pmod(DIGEST[0], "_n_tasks")
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return rows.join(layout, F.col("day").eqNullSafe(F.col("_day"))).withColumn("_task", task.cast("int"))
+
+        rows = placed(digested)
+        if any(day["_flooded"] for day in days):
+            # All copies of a reading would meet in one task, so on such days they are cut down first.
+            rows = rows.where("NOT _flooded").unionByName(first_per_key(rows.where("_flooded"), DIGEST, earliest))
+        rows, keys = rows.select(*digested.columns, "_task").repartitionById(n_tasks, "_task"), ["_task", *DIGEST]
+        if self.table.has_loads():
+            stored = placed(self.table.read([day["_day"] for day in days])).select(*keys, F.lit(True).alias("_seen"))
+            # Spark would move an anti join ahead of the shuffle, and give it a second one.
+            rows = rows.join(stored.repartitionById(n_tasks, "_task"), keys, "left").where(F.isnull("_seen"))
+        fresh = first_per_key(rows, ["day", *keys], earliest)
+        self.table.append(fresh.select(*digested.columns), step, arranged=True)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(*DIGEST)
 
+    def _layout(self, batch: DataFrame) -> list[dict]:
+        """The tasks of each day in `batch`: enough for its new readings and for its stored digests.
+
+        A day is flooded if the copies of a single reading may be too many for a task.
+        """
+        limit = min(ROWS_PER_FILE, rows_per_task(self.spark))
+        groups = batch.groupBy("day", F.pmod(F.xxhash64(*RADIO_CELL), _CELL_GROUPS)).count()
+        sizes = groups.groupBy("day").agg(F.sum("count"), F.max("count")).collect()
+        n_stored = Counter()
+        if self.table.has_loads():
+            n_stored.update(dict(self.table.read([day for day, _, _ in sizes]).groupBy("day").count().collect()))
+        days, first_task = [], 0
+        for day, n_rows, fullest in sizes:
+            n_tasks = math.ceil((n_rows + n_stored[day] / _DIGESTS_PER_READING) / limit)
+            days.append({"_day": day, "_first_task": first_task, "_n_tasks": n_tasks, "_flooded": fullest > limit})
+            first_task += n_tasks
+        return days
+
 
 class TopCells(StreamJob):
     """The `n` most loaded cells of `period` and one row for the rest, republished after every batch.
